@@ -28,12 +28,13 @@ def parse_number(text: str, pattern: str = NUMBER_PATTERN) -> str:
 
 def number_or_null(text: str) -> str:
     """A field that is known to be a number or ``NA``."""
-    return f"try_cast(nullif({text}, 'NA') AS double)"
+    return f"CASE WHEN {text} != 'NA' THEN try_cast({text} AS double) END"
 
 
-def whole_number(number: str) -> str:
-    """A double as an int; null if it has a fraction or does not fit."""
-    return f"CASE WHEN {number} = rint({number}) THEN try_cast({number} AS int) END"
+def whole_number(text: str) -> str:
+    """Such a field as an int, whether it is written ``6`` or ``6.00``; null if it has a fraction or does not fit."""
+    number = number_or_null(text)
+    return f"coalesce(try_cast({text} AS int), CASE WHEN {number} % 1 = 0 THEN try_cast({number} AS int) END)"
 
 
 def two_decimals(number: str) -> str:

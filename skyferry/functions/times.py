@@ -15,10 +15,8 @@ TIME_FAULT = f"""CASE WHEN {_ANY_MISSING} THEN 'missing_field'
                       WHEN {_MIDNIGHT} IS NULL THEN 'no_such_date'
                       WHEN tim NOT BETWEEN 0 AND 24 THEN 'bad_hour' END"""
 
-# Both are null exactly where there is a fault.
+# Null exactly where there is a fault.
 VALID_TIME = f"CASE WHEN tim BETWEEN 0 AND 24 AND prog IS NOT NULL THEN {_MIDNIGHT} + tim * INTERVAL 1 HOUR END"
-REFERENCE_TIME = f"{VALID_TIME} - prog * INTERVAL 1 HOUR"
-ROW_TIMES = (f"{VALID_TIME} AS valid_time", f"{REFERENCE_TIME} AS reference_time")
 
 DATE_PATTERN = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 UTC_TIME_PATTERN = DATE_PATTERN + "T(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9][+]00"

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from skyferry.catalogs import Catalogs
 from skyferry.functions.sql import literal, quoted
-from skyferry.functions.times import REFERENCE_TIME, ROW_TIMES
+from skyferry.functions.times import VALID_TIME
 from skyferry.functions.units import LEVEL_IN_CATALOG_UNIT, TO_CATALOG_UNIT
 from skyferry.operators.lookup import Lookup, join_lookup
-from skyferry.operators.relational import aggregate
+from skyferry.operators.relational import aggregate, compute_once
 from skyferry.operators.screening import ACCEPTED, screen_tables
 from skyferry.schemas import FACT, LEVEL_COLUMN, TIME_COLUMNS
 from skyferry.settings import DEFAULTS, Settings
@@ -42,6 +42,12 @@ def count_copies(rows: DataFrame) -> DataFrame:
     return aggregate(rows, map(quoted, rows.columns), "count(*) AS copies")
 
 
+def with_times(rows: DataFrame) -> DataFrame:
+    """Add valid_time, and reference_time, when the run was issued. Both are null where the time is invalid."""
+    timed = compute_once(rows, f"{VALID_TIME} AS valid_time")
+    return timed.selectExpr("*", "valid_time - prog * INTERVAL 1 HOUR AS reference_time")
+
+
 def place_name(settings: Settings) -> str:
     """The store's name for a station. Only ASCII letters are lowered, so that names do not depend on a locale."""
     lower_case = "translate(geom, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
@@ -52,8 +58,9 @@ def place_rows(rows: DataFrame, catalogs: Catalogs, settings: Settings) -> DataF
     """Exchange ``TABLE_CONTEXT`` for ``ROW_CONTEXT``, keeping the rows issued strictly after their station's start."""
     own_columns = [quoted(column) for column in rows.columns if column not in TABLE_CONTEXT]
     return (
-        rows.join(catalogs.levels, "sixth_column", "left")
-        .selectExpr("*", *ROW_TIMES, f"{place_name(settings)} AS placename", f"{LEVEL_IN_CATALOG_UNIT} AS level_value")
+        with_times(rows)
+        .join(catalogs.levels, "sixth_column", "left")
+        .selectExpr("*", f"{place_name(settings)} AS placename", f"{LEVEL_IN_CATALOG_UNIT} AS level_value")
         .where(f"{AFTER_START} AND placename IS NOT NULL")
         .selectExpr(*own_columns, *ROW_CONTEXT)
     )
@@ -132,9 +139,7 @@ class Normalization:
         """Per table with rows, where its catalogued values go: rejected, repeated, too early, or into facts."""
         rows = self.source.rows
         filled = " + ".join(["0", *(f"int({quoted(name)} IS NOT NULL)" for name in catalogued_columns(rows, self.catalogs))])
-        distinct = count_copies(rows).selectExpr(
-            "table_name", "copies", f"{filled} AS cells", f"{REFERENCE_TIME} AS reference_time"
-        )
+        distinct = with_times(count_copies(rows)).selectExpr("table_name", "copies", f"{filled} AS cells", "reference_time")
         tables = self.tables.select("table_name", f"{ACCEPTED} AS accepted", "fromtime")
         return aggregate(
             join_lookup(distinct, tables, ["table_name"]),

@@ -12,8 +12,8 @@ from itertools import combinations_with_replacement
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from skyferry.functions.times import VALID_TIME
 from skyferry.operators.lookup import Lookup, join_lookup
+from skyferry.operators.normalize import with_times
 from skyferry.operators.relational import aggregate
 
 # A table's residual counts for half once it rests on this many rows.
@@ -71,8 +71,7 @@ def dew_point_rows(rows: DataFrame, columns: DataFrame) -> DataFrame:
 
 
 def _usable(rows: DataFrame) -> DataFrame:
-    timed = rows.where(plausible("tt")).selectExpr("*", f"{VALID_TIME} AS valid_time")
-    return timed.where("valid_time IS NOT NULL").distinct()
+    return with_times(rows.where(plausible("tt")).distinct()).where("valid_time IS NOT NULL")
 
 
 @dataclass(frozen=True)

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyferry.functions.sql import quoted
+from skyferry.functions.sql import commas, quoted
 from skyferry.schemas import Schema
 
 
@@ -39,6 +39,17 @@ def join_on(left: DataFrame, right: DataFrame, keys: Iterable[str], how: str = "
     return left.join(renamed, F.expr(condition), how).drop(*twins.values())
 
 
+def compute_once(rows: DataFrame, *expressions: str) -> DataFrame:
+    """Add named expressions that are costly to evaluate.
+
+    Spark pushes a filter below a projection by pasting the projection's expressions into it, once for every
+    mention. Passing the new columns through a one-row generator keeps later filters above them.
+    """
+    extended = rows.selectExpr("*", *expressions)
+    added = commas(map(quoted, extended.columns[-len(expressions) :]))
+    return extended.selectExpr(f"* EXCEPT ({added})", f"stack(1, {added}) AS ({added})")
+
+
 def conform(rows: DataFrame, schema: Schema) -> DataFrame:
     """Exactly the schema's columns; those that the rows lack are null."""
     present = set(rows.columns)

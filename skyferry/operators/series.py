@@ -70,17 +70,19 @@ def compare_providers(stored: DataFrame) -> DataFrame:
     Repeats are resolved first, so a forecast has one row per provider and its pairs do not grow with the data.
     """
     forecast = [column for column in FACT_KEY if column != "dataprovider"]
-    current = current_values(stored)
-    first, second = (
-        current.selectExpr(*forecast, f"dataprovider AS provider_{side}", f"value AS value_{side}") for side in "ab"
+    offers = aggregate(current_values(stored), forecast, "sort_array(collect_list(struct(dataprovider, value))) AS offers")
+    pairs = (
+        offers.where("size(offers) > 1")
+        .selectExpr("placename", "value_parameter", "offers", "posexplode(offers) AS (index, a)")
+        .selectExpr("placename", "value_parameter", "a", "explode(slice(offers, index + 2, size(offers))) AS b")
     )
     return aggregate(
-        join_on(first, second, forecast).where("provider_a < provider_b"),
-        ["provider_a", "provider_b", "placename", "value_parameter"],
+        pairs,
+        ["a.dataprovider AS provider_a", "b.dataprovider AS provider_b", "placename", "value_parameter"],
         "count(*) AS pair_count",
-        "avg(value_a) AS mean_a",
-        "avg(value_b) AS mean_b",
-        "avg(abs(value_a - value_b)) AS mean_abs_difference",
+        "avg(a.value) AS mean_a",
+        "avg(b.value) AS mean_b",
+        "avg(abs(a.value - b.value)) AS mean_abs_difference",
     )
 
 

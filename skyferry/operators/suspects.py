@@ -1 +1,112 @@
-def rank_suspect_series(a, b): raise NotImplementedError
+"""Finding faulty loads when the source is gone.
+
+A *series* is what one provider stored for one place, parameter, level and year. Three things betray a
+faulty load, and what is normal for each is learned from the other series:
+
+- ``wrong_unit``: its values lie far outside the range that most series of the parameter keep to;
+- ``loaded_twice``: its keys are stored more than once;
+- ``shifted``: it lies steadily to one side of what other providers say for the same place and hour, and of
+  what nearby stations say, by more than sound series do.
+"""
+
+from pyspark.sql import DataFrame
+
+from skyferry.catalogs import Catalogs
+from skyferry.functions.times import VALID_YEAR
+from skyferry.operators.lookup import Lookup, join_lookup
+from skyferry.operators.ranking import number_rows
+from skyferry.operators.relational import aggregate, join_on
+from skyferry.schemas import FACT_KEY, LEVEL_KEY
+from skyferry.sources.scratch import checkpoint
+
+# Stations are neighbours if they lie in the same cell of a grid this many degrees wide.
+NEIGHBOURHOOD_DEGREES = 5
+
+# A value is implausible this many times the usual variation away from the usual mean.
+PLAUSIBLE_REACH = 6
+
+# A shift of this many standard deviations counts as an even chance of a fault.
+EVEN_ODDS_DEVIATIONS = 6
+
+# A mean over this many hours counts for half.
+PRIOR_HOURS = 24
+
+_QUANTITY = ["value_parameter", *LEVEL_KEY]
+_SERIES = ["dataprovider", "placename", *_QUANTITY, "valid_year"]
+_HOUR = [*_QUANTITY, "valid_from", "valid_to"]
+
+
+def rank_suspect_series(stored: DataFrame, catalogs: Catalogs) -> DataFrame:
+    """One row per series with its ``rank``, a ``score`` from 0 to 1, the likeliest fault, and the evidence."""
+    keys = aggregate(stored, FACT_KEY, "count(*) AS copies", "avg(value) AS value")
+    hours = aggregate(
+        keys,
+        ["dataprovider", "placename", *_HOUR],
+        "avg(value) AS value",
+        "sum(copies) AS facts",
+        "count(*) AS keys",
+        "count_if(copies > 1) AS repeated",
+    )
+    hours = _mark_plausible(checkpoint(hours.selectExpr("*", f"{VALID_YEAR} AS valid_year")))
+    series = aggregate(
+        hours,
+        _SERIES,
+        "sum(facts) AS fact_count",
+        "avg(int(NOT plausible)) AS implausible_share",
+        "sum(repeated) / sum(keys) AS repeated_share",
+    )
+    shift = f"coalesce(pow(shift_deviations, 4) / (pow(shift_deviations, 4) + {EVEN_ODDS_DEVIATIONS**4}), 0)"
+    faults = f"""greatest(struct(implausible_share AS chance, 'wrong_unit' AS fault),
+                          struct(repeated_share AS chance, 'loaded_twice' AS fault),
+                          struct({shift} AS chance, 'shifted' AS fault))"""
+    scored = join_on(series, _shifts(hours.where("plausible"), catalogs), _SERIES, "left").selectExpr(
+        f"round((1 - implausible_share) * (1 - repeated_share) * (1 - {shift}), 6) AS soundness",
+        f"CASE WHEN {faults}.chance >= 0.5 THEN {faults}.fault END AS suspicion",
+        "*",
+    )
+    ranked = number_rows(scored.selectExpr("*", "0 AS everything"), ["everything"], ["soundness", *_SERIES], "rank")
+    return ranked.selectExpr("rank", "1 - soundness AS score", "* EXCEPT (rank, soundness, everything)")
+
+
+def _mark_plausible(hours: DataFrame) -> DataFrame:
+    """Each series has one vote on what is usual, so a huge faulty one cannot make itself the norm."""
+    series = aggregate(hours, _SERIES, "avg(value) AS mean", "stddev_pop(value) AS deviation")
+    usual = aggregate(
+        series,
+        _QUANTITY,
+        "percentile_approx(mean, array(0.25, 0.5, 0.75)) AS means",
+        "percentile_approx(deviation, 0.75) AS deviation",
+    ).selectExpr(*_QUANTITY, "means[1] AS centre", f"{PLAUSIBLE_REACH} * (means[2] - means[0] + deviation) AS reach")
+    return join_lookup(hours, Lookup.of(usual), _QUANTITY).selectExpr(
+        "* EXCEPT (centre, reach)", "reach = 0 OR abs(value - centre) <= reach AS plausible"
+    )
+
+
+def _shifts(hours: DataFrame, catalogs: Catalogs) -> DataFrame:
+    """Per series with peers: its mean distance from them, in stored units and in usual standard deviations.
+
+    The peers' mean is a group's sum less the series' own part, so series are never paired with each other.
+    """
+    cells = catalogs.stations.where("lat IS NOT NULL AND lon IS NOT NULL").selectExpr(
+        "station AS placename", f"floor(lat / {NEIGHBOURHOOD_DEGREES}) * 1000 + floor(lon / {NEIGHBOURHOOD_DEGREES}) AS cell"
+    )
+    places = aggregate(hours, ["placename", *_HOUR], "sum(value) AS place_sum", "count(*) AS place_count")
+    places = places.join(cells, "placename", "left")
+    areas = aggregate(places.where("cell IS NOT NULL"), ["cell", *_HOUR], "sum(place_sum) AS area_sum", "sum(place_count) AS area_count")
+    peers = join_on(hours, join_on(places, areas, ["cell", *_HOUR], "left"), ["placename", *_HOUR]).selectExpr(
+        *_SERIES,
+        """stack(2, 'providers', value - try_divide(place_sum - value, place_count - 1),
+                    'stations', value - try_divide(area_sum - place_sum, area_count - place_count)) AS (peers, distance)""",
+    )
+    biases = aggregate(peers.where("distance IS NOT NULL"), [*_SERIES, "peers"], "avg(distance) AS bias", "count(*) AS hours")
+    biases = checkpoint(biases.selectExpr("*", f"bias * sqrt(hours / (hours + {PRIOR_HOURS})) AS evidence"))
+    # Four in five normally distributed values lie within 1.28 standard deviations.
+    kind = ["value_parameter", "peers"]
+    usual = Lookup.of(aggregate(biases, kind, "percentile_approx(abs(evidence), 0.8) / 1.28 AS deviation"))
+    return aggregate(
+        join_lookup(biases, usual, kind),
+        _SERIES,
+        "max(hours) AS compared_hours",
+        "min_by(bias, peers) AS shift",
+        "sum(try_divide(evidence, deviation)) / sqrt(count(*)) AS shift_deviations",
+    )

@@ -9,7 +9,7 @@ from skyferry.functions.times import VALID_YEAR
 from skyferry.operators.diff import diff_facts
 from skyferry.operators.lookup import Lookup, join_lookup
 from skyferry.operators.normalize import AFTER_START, Normalization
-from skyferry.operators.relational import aggregate, tally, union_all
+from skyferry.operators.relational import aggregate, join_on, tally, union_all
 from skyferry.operators.series import compact
 from skyferry.schemas import FACT, FACT_KEY, PLACE_KEY
 from skyferry.settings import DEFAULTS, Settings
@@ -20,7 +20,9 @@ from skyferry.sources.store import FactStore, stamped
 
 def load_facts(store: FactStore, normalization: Normalization, dry_run: bool = True) -> DataFrame:
     """Append the source's facts whose key the store lacks, and return them. A dry run only returns them."""
-    new = store.mark_new(normalization.facts()).where("is_new").drop("is_new")
+    # Both sides are as large as the archive. Adaptive execution splits a hot key of the source.
+    known = normalization.own_part_of(store.read()).selectExpr(*FACT_KEY).distinct()
+    new = join_on(normalization.facts(), known.hint("merge"), FACT_KEY, "anti")
     if not dry_run:
         store.append(stamped(new, origin="table_name"))
     return new

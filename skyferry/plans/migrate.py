@@ -37,10 +37,10 @@ class Conversion:
 
     def write_load_files(self, load_files: TextFolder) -> None:
         """Write one load file per accepted spool, under the same batch, model and name."""
-        files = self.files.rows.where(ACCEPTED).selectExpr("*", f"{literal(self.settings.namespace)} AS namespace")
+        files = self.files.where(ACCEPTED).select("*", f"{literal(self.settings.namespace)} AS namespace")
         write_files(
             load_files,
-            files.selectExpr(
+            files.select(
                 "file_path AS spool",
                 f"{counterpart_path(FileKind.LOAD)} AS file_path",
                 f"{HEADER_LINE} AS header",

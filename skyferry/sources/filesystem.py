@@ -18,13 +18,10 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self._jvm = spark._jvm
-        self._configuration = spark._jsparkSession.sessionState().newHadoopConf()
-        self._new_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._new_path = self._java("org.apache.hadoop.fs.Path")
         given = self._new_path(path)
-        filesystem = given.getFileSystem(self._configuration)
-        self.path: str = filesystem.makeQualified(given).toString().rstrip("/")
-        # Local checksum files would make a staged file unreadable once someone corrects it by hand.
-        self._fs = filesystem.getRawFileSystem() if self.path.startswith("file:") else filesystem
+        self._fs = given.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self.path: str = self._fs.makeQualified(given).toString().rstrip("/")
 
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
@@ -34,20 +31,19 @@ class Folder:
 
     def glob(self, pattern: str) -> list[str]:
         """The names that match, in order."""
-        return [self._name_of(status) for status in self._fs.globStatus(self._at(pattern)) or []]
-
-    def last_match(self, pattern: str) -> str | None:
         found = self._fs.globStatus(self._at(pattern))
-        return self._name_of(found[len(found) - 1]) if found else None
+        if not found:
+            return []
+        # Fetched as one text, "{path,path}", because a call into the JVM for each file would be slow.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        text = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return sorted(f",{text[1:-1]}".split(f",{self.path}/")[1:])
 
     def size_and_time(self, name: str) -> tuple[int, int]:
         """A file's length in bytes and when it was written, in milliseconds since 1970."""
         status = self._fs.getFileStatus(self._at(name))
         return status.getLen(), status.getModificationTime()
 
-    def make_folder(self, name: str) -> None:
-        self._fs.mkdirs(self._at(name))
-
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._at(name))
         try:
@@ -55,30 +51,22 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
-        stream = self._fs.create(self._at(name), False)
+    def publish_text(self, name: str, text: str) -> None:
+        """Create a file that appears in one step, complete."""
+        draft = self._at(f"{name}.{uuid.uuid4().hex}.draft")
+        stream = self._fs.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-
-    def rename(self, name: str, new_name: str) -> None:
-        """Give a finished file its name in one step, as the next edition of any file that has it now."""
-        source, target = self._at(name), self._at(new_name)
-        if self._fs.exists(target):
-            hadoop = self._jvm.org.apache.hadoop.fs
-            overwrite = hadoop.Options.Rename.OVERWRITE
-            options = self._jvm.java.lang.reflect.Array.newInstance(overwrite.getClass(), 1)
-            options[0] = overwrite
-            hadoop.FileContext.getFileContext(self._fs.getUri(), self._configuration).rename(source, target, options)
-        elif not self._fs.rename(source, target):
-            raise OSError(f"Could not rename {self / name} to {self / new_name}")
+        if self._fs.exists(self._at(name)) or not self._fs.rename(draft, self._at(name)):
+            raise FileExistsError(self / name)
 
     @contextmanager
     def workbench(self) -> Iterator[str]:
         """The name of a new subfolder that readers ignore and that is removed again afterwards."""
         name = f"_writing-{uuid.uuid4().hex}"
-        self.make_folder(name)
+        self._fs.mkdirs(self._at(name))
         try:
             yield name
         finally:
@@ -87,5 +75,5 @@ class Folder:
     def _at(self, name: str):
         return self._new_path(self / name)
 
-    def _name_of(self, status) -> str:
-        return status.getPath().toString().removeprefix(self / "")
+    def _java(self, class_name: str):
+        return getattr(self._jvm, class_name)

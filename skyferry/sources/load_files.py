@@ -14,7 +14,7 @@ from skyferry.functions.sql import commas, matches
 from skyferry.functions.text import NUMBER_PATTERN, finite, number_or_null, or_na
 from skyferry.functions.times import UTC_TIME_PATTERN, parse_utc_time, utc_text
 from skyferry.operators.lookup import Lookup, join_lookup
-from skyferry.operators.relational import aggregate
+from skyferry.operators.relational import aggregate, compute_once
 from skyferry.schemas import FACT, FACT_KEY, LEVEL_KEY, PLACE_KEY
 from skyferry.sources.text_reader import TextFolder
 from skyferry.sources.text_writer import write_files
@@ -75,7 +75,7 @@ def staged_load_files(lines: DataFrame, models: Iterable[str]) -> DataFrame:
 def bad_load_lines(lines: DataFrame) -> DataFrame:
     """The lines that keep a file from being loaded, each with its reason."""
     return (
-        lines.selectExpr("*", _FIELDS)
+        compute_once(lines, _FIELDS)
         .where(f"IF(line_no = 1, NOT {_IS_HEADER}, {_IN_BODY} AND NOT ({_IS_FACT}))")
         .selectExpr("file_path", "line_no", "IF(line_no = 1, 'bad_header', 'malformed_line') AS reason", "line")
     )
@@ -120,16 +120,9 @@ class LoadFiles:
     def facts(self) -> DataFrame:
         """The facts of the good files, repeats included, with file_path, line_no and modified_at."""
         good = self.files.where(GOOD).select("file_path", *HEADER_FIELDS)
-        return (
-            join_lookup(self.lines.where(_IN_BODY), good, ["file_path"])
-            .selectExpr("*", _FIELDS)
-            .selectExpr(
-                "file_path",
-                "line_no",
-                *(name if name in HEADER_FIELDS else f"{_parsed(name)} AS {name}" for name in FACT),
-                "modified_at",
-            )
-        )
+        lines = compute_once(join_lookup(self.lines.where(_IN_BODY), good, ["file_path"]), _FIELDS)
+        facts = compute_once(lines, *(f"{_parsed(name)} AS {name}" for name in FACT_FIELDS))
+        return facts.selectExpr("file_path", "line_no", *FACT, "modified_at")
 
 
 def export_facts(target: TextFolder, facts: DataFrame) -> None:
@@ -148,7 +141,7 @@ def export_facts(target: TextFolder, facts: DataFrame) -> None:
         f"'load/' || {readable('dataprovider')} || '/' || {readable('placename')} || '.' || {digest} || '.load' AS file_path",
         f"{HEADER_LINE} AS header",
     )
-    write_files(target, files, writable.selectExpr(*PLACE_KEY, f"{FACT_LINE} AS line"), list(PLACE_KEY))
+    write_files(target, Lookup.of(files), writable.selectExpr(*PLACE_KEY, f"{FACT_LINE} AS line"), list(PLACE_KEY))
 
 
 def summarize_export(folder: TextFolder) -> DataFrame:

@@ -26,7 +26,7 @@ from skyferry.functions.text import (
 from skyferry.functions.times import VALID_TIME
 from skyferry.operators.lookup import Lookup, join_lookup
 from skyferry.operators.normalize import ROW_CONTEXT, TABLE_CONTEXT, cells_to_facts, place_rows, value_columns
-from skyferry.operators.relational import aggregate
+from skyferry.operators.relational import aggregate, compute_once
 from skyferry.operators.screening import ACCEPTED, NAME_FAULT, identify
 from skyferry.schemas import KEY_HEADER, LEVEL_COLUMN, TIME_COLUMNS, VALUE_COLUMNS
 from skyferry.settings import DEFAULTS, Settings
@@ -41,7 +41,7 @@ IS_DATA = f"(NOT {IS_HEADER} AND {trimmed('line')} != '')"
 
 _TOKENS = f"{tokens('line')} AS tokens"
 _BAD_TOKEN = "line RLIKE " + literal(rf"(?<![^ \t])(?=[^ \t])(?!(?:NA|{DECIMAL_PATTERN})(?![^ \t]))")
-_SIXTH_NUMBER = number_or_null(f"get(tokens, {len(KEY_HEADER)})")
+_SIXTH_TOKEN = f"get(tokens, {len(KEY_HEADER)})"
 _STARTS_RIGHTLY = f"slice(columns, 1, {len(KEY_HEADER)}) = {text_array(KEY_HEADER)}"
 _SOUND_HEADER = f"({_STARTS_RIGHTLY} AND size(array_distinct(columns)) = size(columns))"
 
@@ -52,12 +52,9 @@ def staged_spools(lines: DataFrame, models: Iterable[str]) -> DataFrame:
 
 def _with_time_columns(lines: DataFrame) -> DataFrame:
     """Add ``tokens``, and the first five as the time columns, null unless they are whole numbers."""
-    numbers = (f"{number_or_null(f'get(tokens, {index})')} AS {name}" for index, name in enumerate(TIME_COLUMNS))
-    return (
-        lines.selectExpr("*", _TOKENS)
-        .selectExpr("*", *numbers)
-        .selectExpr(*lines.columns, "tokens", *(f"{whole_number(name)} AS {name}" for name in TIME_COLUMNS))
-    )
+    words = (f"get(tokens, {index}) AS {name}_token" for index, name in enumerate(TIME_COLUMNS))
+    wholes = (f"{whole_number(f'{name}_token')} AS {name}" for name in TIME_COLUMNS)
+    return compute_once(compute_once(lines, _TOKENS).selectExpr("*", *words), *wholes).selectExpr(*lines.columns, "tokens", *TIME_COLUMNS)
 
 
 def first_headers(lines: DataFrame) -> Lookup:
@@ -68,17 +65,15 @@ def first_headers(lines: DataFrame) -> Lookup:
 
 def read_tokens(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """One row per token of the data lines that fit their file's header, and the data lines that do not."""
-    data = join_lookup(lines.where(IS_DATA), first_headers(lines), ["file_path"]).selectExpr("*", _TOKENS)
+    data = compute_once(join_lookup(lines.where(IS_DATA), first_headers(lines), ["file_path"]), _TOKENS)
     fits = "size(tokens) = size(columns)"
-    values = (
-        data.selectExpr("file_path", "line_no", f"posexplode(IF({fits}, arrays_zip(columns, tokens), NULL)) AS (index, cell)")
-        .selectExpr(
-            "file_path",
-            "line_no",
-            "index + 1 AS column_no",
-            "cell.columns AS column_name",
-            f"{parse_number('cell.tokens', DECIMAL_PATTERN)} AS value",
-        )
+    cells = data.where(fits).selectExpr("file_path", "line_no", "posexplode(arrays_zip(columns, tokens)) AS (index, cell)")
+    values = cells.selectExpr(
+        "file_path",
+        "line_no",
+        "index + 1 AS column_no",
+        "cell.columns AS column_name",
+        f"{parse_number('cell.tokens', DECIMAL_PATTERN)} AS value",
     )
     ragged = data.where(f"NOT {fits}").selectExpr(
         "file_path", "line_no", "line", "size(tokens) AS token_count", "size(columns) AS column_count"
@@ -138,9 +133,8 @@ def bad_spool_lines(lines: DataFrame) -> DataFrame:
         WHEN size(tokens) != size(columns) OR {_BAD_TOKEN} THEN 'malformed_row'
         WHEN {_STARTS_RIGHTLY} AND {VALID_TIME} IS NULL THEN 'invalid_time' END"""
     filled = join_lookup(lines.where(f"{trimmed('line')} != ''"), first_headers(lines), ["file_path"])
-    return _with_time_columns(filled).selectExpr(
-        "file_path", "line_no", f"explode(array_remove(array(coalesce({reason}, '')), '')) AS reason", "line"
-    )
+    judged = compute_once(_with_time_columns(filled), f"{reason} AS reason")
+    return judged.where("reason IS NOT NULL").selectExpr("file_path", "line_no", "reason", "line")
 
 
 def spool_facts(lines: DataFrame, files: Lookup, catalogs: Catalogs, settings: Settings = DEFAULTS) -> DataFrame:
@@ -148,7 +142,7 @@ def spool_facts(lines: DataFrame, files: Lookup, catalogs: Catalogs, settings: S
     accepted = files.where(ACCEPTED).select("file_path", "columns", *TABLE_CONTEXT)
     distinct = lines.where(IS_DATA).select("file_path", "line").distinct()
     rows = _with_time_columns(join_lookup(distinct, accepted, ["file_path"]))
-    placed = place_rows(rows.selectExpr("*", f"{_SIXTH_NUMBER} AS {LEVEL_COLUMN}"), catalogs, settings)
+    placed = place_rows(rows.selectExpr("*", f"{number_or_null(_SIXTH_TOKEN)} AS {LEVEL_COLUMN}"), catalogs, settings)
     cells = placed.selectExpr("file_path", *ROW_CONTEXT, "inline(arrays_zip(columns, tokens)) AS (code, token)")
     return cells_to_facts(cells.selectExpr("* EXCEPT (token)", f"{number_or_null('token')} AS source_value"), catalogs, settings)
 
@@ -163,7 +157,7 @@ def union_spools(lines: DataFrame, files: Lookup, catalogs: Catalogs) -> DataFra
         "table_name",
         "level_name IS NOT NULL AS upper_air",
         *TIME_COLUMNS,
-        f"IF(level_name IS NULL, NULL, {whole_number(_SIXTH_NUMBER)}) AS {LEVEL_COLUMN}",
+        f"IF(level_name IS NULL, NULL, {whole_number(_SIXTH_TOKEN)}) AS {LEVEL_COLUMN}",
         *(f"{_number_at(column)} AS {column}" for column in VALUE_COLUMNS),
     )
 
@@ -215,7 +209,7 @@ def write_spools(target: TextFolder, rows: DataFrame, columns: DataFrame, file_p
     lines = join_lookup(rows, spools.select("table_name", "line_format"), ["table_name"]).selectExpr(
         "table_name", f"format_string(line_format, {commas(fields.values())}) AS line"
     )
-    write_files(target, spools.rows.drop("line_format"), lines, ["table_name"])
+    write_files(target, spools, lines, ["table_name"])
     return spools.select("table_name", "file_path", "line_count")
 
 

@@ -116,13 +116,10 @@ class Table:
         return {folder: int(folder.rpartition("=")[2]) for folder in self.folder.glob(f"{name}/part=*")}
 
     def _listing(self) -> _Listing:
-        newest = self.folder.last_match("versions/*.json")
-        return _Listing(**json.loads(self.folder.read_text(newest))) if newest else _Listing()
+        versions = self.folder.glob("versions/*.json")
+        return _Listing(**json.loads(self.folder.read_text(versions[-1]))) if versions else _Listing()
 
     def _publish(self, listing: _Listing) -> None:
-        if self.version != listing.version:
-            raise RuntimeError(f"Another job changed {self.folder.path} meanwhile; run this one again")
+        """Fails with ``FileExistsError`` if another writer has published this version meanwhile."""
         listing.version += 1
-        draft = f"versions/{uuid.uuid4().hex}.draft"
-        self.folder.create_text(draft, json.dumps(asdict(listing)))
-        self.folder.rename(draft, f"versions/{listing.version:012d}.json")
+        self.folder.publish_text(f"versions/{listing.version:012d}.json", json.dumps(asdict(listing)))

@@ -18,8 +18,7 @@ from skyferry.operators.relational import aggregate, conform, union_all
 from skyferry.schemas import LINE
 from skyferry.sources.filesystem import Folder, glob_escape
 from skyferry.sources.scratch import materialize
-
-VOLUME_MARK = ".volume-"
+from skyferry.sources.text_tasks import VOLUME_MARK
 
 _OR_VOLUME = f"{{,{VOLUME_MARK}*}}"
 _SCHEME_AND_HOST = "^[^/]*:(//[^/]*)?"

@@ -1,41 +1,44 @@
 """Many text files with chosen names, written in one Spark job.
 
-Tasks write into a hidden folder, and each finished file is then renamed into place, so readers never see
+One stage writes drafts into a hidden folder, and the next renames them into place, so readers never see
 half a file and a rerun replaces it. A file with more lines than one task should handle is written by
 several tasks as volumes: ``T.out``, ``T.out.volume-1`` and so on, which in that order make up the file.
 """
 
-import posixpath
-import uuid
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from skyferry.operators.lookup import Lookup, join_lookup
-from skyferry.operators.relational import aggregate, union_all
+from skyferry.operators.relational import union_all
 from skyferry.settings import rows_per_task
-from skyferry.sources.filesystem import Folder, glob_escape
-from skyferry.sources.text_reader import VOLUME_MARK, TextFolder
+from skyferry.sources import text_tasks
+from skyferry.sources.text_reader import TextFolder
 
-RENAME_THREADS = 8
+# Executors then need no copy of the package.
+cloudpickle.register_pickle_by_value(text_tasks)
 
+# Lines are sorted by a hash of their target first, which is much faster than by long, similar paths.
+_TARGET = ("volume || ' ' || file_path AS target", "xxhash64(volume, file_path) AS target_hash")
 
-def write_files(target: TextFolder, files: DataFrame, lines: DataFrame, keys: Sequence[str]) -> None:
+
+def write_files(target: TextFolder, files: Lookup, lines: DataFrame, keys: Sequence[str]) -> None:
     """Write files that have a header and then their lines in any order.
 
     ``files`` has one row per file: the keys, file_path, header and about how many lines follow as
     line_count. ``lines`` has the keys and line. A file without lines gets only its header.
     """
-    volumes = f"greatest(int(ceil(line_count / {rows_per_task(target.spark)})), 1) AS volumes"
-    slots = _slots(files.selectExpr("*", volumes))
-    headers = slots.rows.selectExpr("slot", "0 AS volume", "0L AS position", "header AS line")
+    volumes = f"greatest(ceil(line_count / {rows_per_task(target.spark)}), 1) AS volumes"
+    headers = files.rows.selectExpr("file_path", "0L AS volume", "0L AS position", "header AS line")
     # Dealing by partition of origin, unlike by content, also spreads a flood of identical lines.
     dealt = lines.selectExpr(*keys, "line", "spark_partition_id() AS origin")
-    body = join_lookup(dealt, slots.select(*keys, "slot", "volumes"), keys).selectExpr(
-        "slot", "origin % volumes AS volume", "1L AS position", "line"
+    body = join_lookup(dealt, files.select(*keys, "file_path", volumes), keys).selectExpr(
+        "file_path", "origin % volumes AS volume", "1L AS position", "line"
     )
-    _write(target, slots, union_all(headers, body))
+    texts = union_all(headers, body).selectExpr(*_TARGET, "position", r"line || '\n' AS text")
+    _write(target, texts.repartition("target_hash"))
 
 
 def unpack_lines(target: TextFolder, lines: DataFrame, keep_numbers: bool = True) -> None:
@@ -45,76 +48,27 @@ def unpack_lines(target: TextFolder, lines: DataFrame, keep_numbers: bool = True
     keep their numbers; otherwise nothing, so that the file keeps its number of lines.
     """
     limit = rows_per_task(target.spark)
-    slots = _slots(aggregate(lines, ["file_path"], f"greatest(int(ceil(max(line_no) / {limit})), 1) AS volumes"))
-    present = lines.where("line_no > 0" if keep_numbers else "line IS NOT NULL")
-    body = join_lookup(present, slots.select("file_path", "slot"), ["file_path"]).selectExpr(
-        "slot", f"int((line_no - 1) DIV {limit}) AS volume", f"(line_no - 1) % {limit} AS position", "line"
+    placed = lines.selectExpr("*", f"greatest(line_no - 1, 0) DIV {limit} AS volume").selectExpr(
+        *_TARGET, f"line_no - volume * {limit} AS position", "line"
     )
-    if keep_numbers:
-        skipped = "position - lag(position, 1, -1) OVER (PARTITION BY slot, volume ORDER BY position) - 1"
-        body = body.selectExpr("* EXCEPT (line)", rf"repeat('\n', int({skipped})) || coalesce(line, '') AS line")
-    _write(target, slots, body)
-
-
-def _slots(files: DataFrame) -> Lookup:
-    """Number the files, so that lines are shuffled and sorted with a number instead of a path."""
-    return Lookup.of(files.selectExpr("*", "monotonically_increasing_id() AS slot"))
+    skipped = "position - lag(position, 1, 0) OVER (PARTITION BY target_hash, target ORDER BY position) - 1"
+    in_place = rf"IF(position = 0, '', repeat('\n', int({skipped})) || coalesce(line, '') || '\n')"
+    text = in_place if keep_numbers else r"coalesce(line || '\n', '')"
+    _write(target, placed.repartition("target_hash").selectExpr("* EXCEPT (line)", f"{text} AS text"))
 
 
-def _write(target: TextFolder, slots: Lookup, lines: DataFrame) -> None:
+def _write(target: TextFolder, texts: DataFrame) -> None:
+    """Write texts that are partitioned by their target."""
     folder = target.folder
-    names = {
-        f"{slot}-{volume}": _name_within_folder(path) + (f"{VOLUME_MARK}{volume}" if volume else "")
-        for slot, path, volumes in slots.rows.select("slot", "file_path", "volumes").toLocalIterator(True)
-        for volume in range(volumes)
-    }
     with folder.workbench() as bench:
         (
-            lines.repartition(_task_count(target, len(names)), "slot", "volume")
-            .sortWithinPartitions("slot", "volume", "position")
-            .select("slot", "volume", "line")
-            .write.partitionBy("slot", "volume")
-            .option("maxRecordsPerFile", 0)
-            .text(folder / f"{bench}/parts", compression="none")
+            texts.sortWithinPartitions("target_hash", "target", "position")
+            .selectExpr("target", "text")
+            .mapInArrow(partial(text_tasks.write_drafts, folder.path, bench), text_tasks.DRAFT)
+            .repartition("file_path")
+            .sortWithinPartitions("file_path")
+            .mapInArrow(partial(text_tasks.publish_drafts, folder.path), text_tasks.DRAFT)
+            .write.format("noop")
+            .mode("append")
+            .save()
         )
-        written = {}
-        for part in folder.glob(f"{bench}/parts/slot=*/volume=*/part-*"):
-            slot, volume = (segment.partition("=")[2] for segment in part.split("/")[-3:-1])
-            written[names[f"{slot}-{volume}"]] = part
-        _publish(folder, bench, list(names.values()), written)
-
-
-def _task_count(target: TextFolder, volumes: int) -> int:
-    """Opening files costs more than their few bytes suggest, so the number of tasks is not left to shrink."""
-    spark = target.spark
-    return max(1, min(volumes, max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)))
-
-
-def _publish(folder: Folder, bench: str, names: list[str], written: dict[str, str]) -> None:
-    """Rename the written parts into place. Volumes without lines, and those of a longer earlier edition, become empty."""
-    parents = {posixpath.dirname(name) or "." for name in names}
-    for parent in parents:
-        folder.make_folder(parent)
-    wanted = set(names)
-    earlier = [name for parent in parents for name in folder.glob(f"{glob_escape(parent)}/*{VOLUME_MARK}*")]
-    wanted.update(name for name in earlier if name.rpartition(VOLUME_MARK)[0] in wanted)
-
-    def publish(name: str) -> None:
-        part = written.get(name)
-        if part is None:
-            part = f"{bench}/empty-{uuid.uuid4().hex}"
-            folder.create_text(part, "")
-        folder.rename(part, name)
-
-    # A file's first volume comes last, so whoever sees it appear finds the others in place.
-    later_volumes = {name for name in wanted if name.rpartition(VOLUME_MARK)[0] in wanted}
-    with ThreadPoolExecutor(RENAME_THREADS) as pool:
-        for group in (later_volumes, wanted - later_volumes):
-            list(pool.map(publish, group))
-
-
-def _name_within_folder(file_path: str) -> str:
-    segments = file_path.split("/")[1:]
-    if not segments or {"", ".", ".."} & set(segments):
-        raise ValueError(f"{file_path!r} does not name a file inside the folder")
-    return "/".join(segments)

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyferry.catalogs import Catalogs
 from skyferry.functions.sql import commas
-from skyferry.functions.times import REFERENCE_TIME, VALID_YEAR
+from skyferry.functions.times import VALID_YEAR
 from skyferry.operators.lookup import Lookup, join_lookup
+from skyferry.operators.normalize import with_times
 from skyferry.operators.relational import aggregate, join_on, tally
 from skyferry.schemas import FACT_KEY, LINE, PLACE_KEY
 from skyferry.sources.load_files import LoadFiles
@@ -113,7 +114,7 @@ class RunCompleteness(StreamJob):
         self.runs = self.table("runs", self.SCHEMA, bucket)
 
     def apply(self, batch: DataFrame, step: Step) -> None:
-        timed = batch.selectExpr("*", f"{REFERENCE_TIME} AS reference_time").where("reference_time IS NOT NULL")
+        timed = with_times(batch).where("reference_time IS NOT NULL")
         arrived = aggregate(timed, self.SLOT, "count(*) AS row_count")
         buckets = merge_into(self.slots, arrived, lambda slots: tally(self.SLOT, slots), step)
         runs = aggregate(self.slots.read(buckets), self.RUN, "sum(row_count) AS row_count", "count(*) AS slot_count", "max(prog) AS max_lead")

@@ -1,10 +1,11 @@
 """Holding a Spark result against a DuckDB one."""
 
-import math
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from skyferry.queries.statements import statement
@@ -26,22 +27,22 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     """The same columns and the same rows in any order, with doubles equal up to their last digits."""
     actual, expected = (side if isinstance(side, pa.Table) else side.toArrow() for side in (actual, expected))
     assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
-    for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected), strict=False):
-        assert got == wanted or all(map(_close, got, wanted)), f"{actual.column_names}: got {got}, expected {wanted}"
+    shared = min(actual.num_rows, expected.num_rows)
+    got, wanted = (_sorted(side).slice(0, shared) for side in (actual, expected))
+    for name in got.column_names:
+        differing = np.flatnonzero(~_equal(got[name], wanted[name]))[:1]
+        assert not differing.size, f"{name}: got {got.take(differing).to_pylist()}, expected {wanted.take(differing).to_pylist()}"
     assert actual.num_rows == expected.num_rows
 
 
-def _sorted_rows(table: pa.Table):
+def _sorted(table: pa.Table) -> pa.Table:
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
-    ordered = table.sort_by([(field.name, "ascending") for field in exact_first])
-    return zip(*(_comparable(column).to_pylist() for column in ordered.columns), strict=True)
+    return table.sort_by([(field.name, "ascending") for field in exact_first])
 
 
-def _comparable(column: pa.ChunkedArray) -> pa.ChunkedArray:
-    return column.cast(pa.string()) if pa.types.is_temporal(column.type) else column
-
-
-def _close(got: object, wanted: object) -> bool:
-    if isinstance(got, float) and isinstance(wanted, float):
-        return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-6)
-    return got == wanted
+def _equal(got: pa.ChunkedArray, wanted: pa.ChunkedArray) -> np.ndarray:
+    if pa.types.is_floating(got.type):
+        same = np.isclose(got.to_numpy(), wanted.to_numpy(), rtol=1e-9, atol=1e-6)
+    else:
+        same = pc.equal(got, wanted).fill_null(False).to_numpy()
+    return same | (got.is_null().to_numpy() & wanted.is_null().to_numpy())
