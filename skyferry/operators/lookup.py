@@ -59,6 +59,11 @@ def join_lookup(rows: DataFrame, lookup: Lookup, keys: Iterable[str], how: str =
     return _join_splitting_hot_keys(rows, lookup.rows, list(keys), how)
 
 
+def narrow_to(rows: DataFrame, others: DataFrame, keys: Iterable[str]) -> DataFrame:
+    """The rows whose coarse key occurs in a smaller table, so that only these need to meet it on a finer key."""
+    return join_lookup(rows, Lookup.of(others.selectExpr(*keys).distinct()), keys, "semi")
+
+
 def _join_splitting_hot_keys(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
     """Deal the rows of each hot key into shares, and give every share a copy of the key's lookup rows.
 

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from skyferry.operators.relational import union_all
-from skyferry.plans.stations import USABLE_ENTRY, merge_stations, station_changes
+from skyferry.plans import stations
 from skyferry.queries.workspace import Workspace
+from skyferry.schemas import FACT
 from skyferry.sources.catalog_files import LEVELS, PARAMETERS, PROVIDERS, STATIONS, find_faults, read_catalog_lines, read_entries
 from skyferry.sources.text_writer import unpack_lines
 
@@ -35,15 +36,22 @@ def merge_station_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the edited station list into the catalog, setting aside entries without a usable id or start date."""
     work = Workspace(spark, data_dir)
     entries = read_entries(work["catalog_lines"], STATIONS)
-    work.reports.write("unusable_entries", entries.where(f"NOT ({USABLE_ENTRY})"))
-    return work.reports.write("station_catalog", merge_stations(work["station_catalog"], entries))
+    work.reports.write("unusable_entries", entries.where(f"NOT ({stations.USABLE_ENTRY})"))
+    return work.reports.write("station_catalog", stations.merge_stations(work["station_catalog"], entries))
 
 
 def backfill_station_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts to add or withdraw because the edited station list adds stations or moves their start dates."""
     work = Workspace(spark, data_dir)
-    merged = merge_stations(work["station_catalog"], read_entries(work["catalog_lines"], STATIONS))
-    return work.reports.write("station_changes", station_changes(work.source, work.catalogs, merged))
+    merged = stations.merge_stations(work["station_catalog"], read_entries(work["catalog_lines"], STATIONS))
+    return work.reports.write("station_changes", stations.station_changes(work.source, work.catalogs, merged))
+
+
+def apply_station_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the result of ``backfill_station_changes`` to the store, and return the whole store afterwards."""
+    store = Workspace(spark, data_dir).store_copy()
+    stations.apply_station_changes(store, backfill_station_changes(spark, data_dir))
+    return store.read().selectExpr(*FACT, "change IS NOT NULL AS backfilled")
 
 
 def _lines_from_disk(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,7 +42,7 @@ def union_spool_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def screen_spools(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each staged spool, whether it can be converted, or the first reason why not."""
     work = Workspace(spark, data_dir)
-    files = spools.screen_spools(spools.staged_spools(work["spool_lines"], work.catalogs.models), work.catalogs)
+    files = spools.screen_spools(work.staged_spools(), work.catalogs)
     return files.selectExpr("file_path", "table_name", "status", "data_lines")
 
 
@@ -58,7 +58,7 @@ def locate_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the lines that make staged spools and load files fail to a quarantine table, so that they can be corrected."""
     work = Workspace(spark, data_dir)
     bad_lines = union_all(
-        spools.bad_spool_lines(spools.staged_spools(work["spool_lines"], work.catalogs.models)),
+        spools.bad_spool_lines(work.staged_spools()),
         load_files.bad_load_lines(load_files.staged_load_files(work["load_lines"], work.catalogs.models)),
     )
     return work.reports.write("quarantined_lines", bad_lines)

@@ -2,11 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyferry.operators import diff, samples, staging
+from skyferry.operators import diff, samples, stages, staging
+from skyferry.operators.lookup import Lookup
 from skyferry.operators.reconcile import Reconciliation
+from skyferry.operators.screening import screen_tables
 from skyferry.plans.verify import Verdict, Verification
 from skyferry.queries.workspace import Workspace
 from skyferry.settings import DEFAULTS
+from skyferry.sources.scratch import checkpoint
+from skyferry.sources.spools import screen_spools, union_spools
 
 
 def verify_migration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,6 +88,32 @@ def learn_unit_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
     return diff.learn_conversions(work.normalization(), work["stored_facts"])
 
 
+def verify_spools(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per accepted spool, how many of its lines the source confirms, has other values for, or does not know."""
+    work = Workspace(spark, data_dir)
+    lines = work.staged_spools()
+    rows = union_spools(lines, Lookup.of(screen_spools(lines, work.catalogs)), work.catalogs)
+    return stages.compare_spools_with_source(checkpoint(rows), work["forecast_rows"])
+
+
+def verify_load_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per good load file, how many of its facts the store holds, holds with another value, or lacks."""
+    work = Workspace(spark, data_dir)
+    return stages.compare_load_files_with_store(checkpoint(work.staged_load_files().facts()), work["stored_facts"])
+
+
+def report_load_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One line per table that tells how far its migration has come and what, if anything, holds it up."""
+    work = Workspace(spark, data_dir)
+    return stages.load_status(
+        screen_tables(work["forecast_rows"], work["source_columns"], work.catalogs),
+        screen_spools(work.staged_spools(), work.catalogs),
+        work.staged_load_files().files.rows,
+        work["stored_facts"],
+        work.catalogs,
+    )
+
+
 def _reconcile(spark: SparkSession, data_dir: str) -> Reconciliation:
     work = Workspace(spark, data_dir)
     return Reconciliation(work.source, work["stored_facts"], work.catalogs)

@@ -47,6 +47,9 @@ class Workspace(Archive):
     def spools_on_disk(self) -> DataFrame:
         return staged_spools(self.unpacked(FileKind.SPOOL).read_lines(f"*.{FileKind.SPOOL}"), self.catalogs.models)
 
+    def staged_spools(self) -> DataFrame:
+        return staged_spools(self["spool_lines"], self.catalogs.models)
+
     def staged_load_files(self) -> LoadFiles:
         return LoadFiles.staged(self["load_lines"], self.catalogs.models)
 

@@ -31,12 +31,12 @@ LINE = {"file_path": "string", "line_no": "bigint", "line": "string", "modified_
 CATALOG_LINE = {"file_name": "string", "line_no": "bigint", "line": "string"}
 
 PLACE_KEY = {"dataprovider": "string", "namespace": "string", "placename": "string"}
+RUN_KEY = {**PLACE_KEY, "reference_time": "timestamp_ntz"}
 LEVEL_KEY = {"level_parameter": "string", "level_from": "double", "level_to": "double"}
 
 # Only the level may be null, and null equals null. Nothing makes the key unique.
 FACT_KEY = {
-    **PLACE_KEY,
-    "reference_time": "timestamp_ntz",
+    **RUN_KEY,
     "valid_from": "timestamp_ntz",
     "valid_to": "timestamp_ntz",
     "value_parameter": "string",

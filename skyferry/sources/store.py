@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyferry.functions.times import VALID_YEAR
 from skyferry.operators.lookup import Lookup, join_lookup
-from skyferry.schemas import FACT, FACT_KEY, GROUP, PLACE_KEY, STORED_FACT
+from skyferry.schemas import FACT, FACT_KEY, GROUP, RUN_KEY, STORED_FACT
 from skyferry.sources.table import Table
 
 # Where a row came from and how it got here; null in rows that other writers left. The last two are set
@@ -32,9 +32,8 @@ class FactStore(Table):
         Only the years that the facts touch are read, and only their runs are compared key by key, so a small
         load into a large store shuffles next to nothing of it.
         """
-        run = [*PLACE_KEY, "reference_time"]
-        runs = Lookup.of(facts.selectExpr(*run, f"{VALID_YEAR} AS year").distinct(), "collect_set(year) AS years")
-        nearby = join_lookup(self.read(runs.measures["years"]), runs, run, "semi")
+        runs = Lookup.of(facts.selectExpr(*RUN_KEY, f"{VALID_YEAR} AS year").distinct(), "collect_set(year) AS years")
+        nearby = join_lookup(self.read(runs.measures["years"]), runs, RUN_KEY, "semi")
         known = Lookup.of(nearby.selectExpr(*FACT_KEY).distinct().selectExpr("*", "true AS known"))
         return join_lookup(facts, known, FACT_KEY, "left").selectExpr("* EXCEPT (known)", "known IS NULL AS is_new")
 

@@ -5,10 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from skyferry.catalogs import Catalogs
 from skyferry.functions.sql import commas
 from skyferry.functions.times import VALID_YEAR
-from skyferry.operators.lookup import Lookup, join_lookup
+from skyferry.operators.lookup import Lookup, join_lookup, narrow_to
 from skyferry.operators.normalize import with_times
 from skyferry.operators.relational import aggregate, join_on, tally
-from skyferry.schemas import FACT_KEY, LINE, PLACE_KEY
+from skyferry.schemas import FACT_KEY, LINE, PLACE_KEY, RUN_KEY
 from skyferry.sources.load_files import LoadFiles
 from skyferry.sources.scratch import checkpoint
 from skyferry.sources.table import Step
@@ -174,8 +174,7 @@ class LoadConfirmation(StreamJob):
         ).selectExpr("*", "fact_count = confirmed_count AS ok")
 
     def _met_deadline(self, waiting: DataFrame, writes: DataFrame) -> DataFrame:
-        run = [*PLACE_KEY, "reference_time"]
-        nearby = join_lookup(writes, Lookup.of(waiting.selectExpr(*run).distinct()), run, "semi")
+        nearby = narrow_to(writes, waiting, RUN_KEY)
         periods = aggregate(nearby, [*FACT_KEY, "period"], "min(first_write) AS first_write", "max(last_write) AS last_write")
         first = _period("modified_at", self.DEADLINE)
         probes = waiting.selectExpr("*", f"explode(array({first}, {first} + 1)) AS period")
