@@ -42,6 +42,10 @@ class Lookup:
         observed = observation.get
         return cls(saved, observed.pop("row_count"), observed.pop("size"), observed)
 
+    @property
+    def fits_broadcast(self) -> bool:
+        return self.size <= broadcast_bytes(self.rows.sparkSession)
+
     def where(self, condition: str) -> "Lookup":
         return replace(self, rows=self.rows.where(condition))
 
@@ -54,7 +58,7 @@ class Lookup:
 
 def join_lookup(rows: DataFrame, lookup: Lookup, keys: Iterable[str], how: str = "inner") -> DataFrame:
     """Join like ``join_on``: by broadcast if the lookup measured small, else by a shuffle that splits hot keys."""
-    if lookup.size <= broadcast_bytes(rows.sparkSession):
+    if lookup.fits_broadcast:
         return join_on(rows, F.broadcast(lookup.rows), keys, how)
     return _join_splitting_hot_keys(rows, lookup.rows, list(keys), how)
 

@@ -39,6 +39,11 @@ def join_on(left: DataFrame, right: DataFrame, keys: Iterable[str], how: str = "
     return left.join(renamed, F.expr(condition), how).drop(*twins.values())
 
 
+def join_large(left: DataFrame, right: DataFrame, keys: Iterable[str], how: str = "inner") -> DataFrame:
+    """``join_on`` by shuffle. Facts compress so well that their files' size would talk Spark into broadcasting millions."""
+    return join_on(left, right.hint("merge"), keys, how)
+
+
 def compute_once(rows: DataFrame, *expressions: str) -> DataFrame:
     """Add named expressions that are costly to evaluate.
 

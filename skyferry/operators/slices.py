@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from skyferry.functions.sql import literal
 from skyferry.functions.times import VALID_YEAR
 from skyferry.operators.lookup import Lookup, join_lookup
-from skyferry.operators.relational import aggregate, join_on
+from skyferry.operators.relational import aggregate, join_large
 from skyferry.settings import DEFAULTS, Settings
 
 LOOK_BACK_HOURS = 300
@@ -84,7 +84,7 @@ def count_slices(requests: DataFrame, stored: DataFrame, settings: Settings = DE
     spans = aggregate(widened, [*series, "span_start", "span_end"], *totals)
 
     reads = requests.where("1 <= first_year AND first_year <= last_year AND last_year <= 9999").selectExpr(*read).distinct()
-    covered = join_on(reads, spans, series).where("span_start >= first_year AND span_end <= last_year")
+    covered = join_large(reads, spans, series).where("span_start >= first_year AND span_end <= last_year")
     answers = Lookup.of(aggregate(covered, read, *totals))
     return join_lookup(requests, answers, read, "left").selectExpr(
         "request_id", "coalesce(fact_count, 0) AS fact_count", "min_value", "max_value"

@@ -15,7 +15,7 @@ from skyferry.catalogs import Catalogs
 from skyferry.functions.times import VALID_YEAR
 from skyferry.operators.lookup import Lookup, join_lookup
 from skyferry.operators.ranking import number_rows
-from skyferry.operators.relational import aggregate, join_on
+from skyferry.operators.relational import aggregate, join_large
 from skyferry.schemas import FACT_KEY, LEVEL_KEY
 from skyferry.sources.scratch import checkpoint
 
@@ -26,10 +26,10 @@ NEIGHBOURHOOD_DEGREES = 5
 PLAUSIBLE_REACH = 6
 
 # A shift of this many standard deviations counts as an even chance of a fault.
-EVEN_ODDS_DEVIATIONS = 6
+EVEN_ODDS_DEVIATIONS = 4
 
 # A mean over this many hours counts for half.
-PRIOR_HOURS = 24
+PRIOR_HOURS = 8
 
 _QUANTITY = ["value_parameter", *LEVEL_KEY]
 _SERIES = ["dataprovider", "placename", *_QUANTITY, "valid_year"]
@@ -59,7 +59,7 @@ def rank_suspect_series(stored: DataFrame, catalogs: Catalogs) -> DataFrame:
     faults = f"""greatest(struct(implausible_share AS chance, 'wrong_unit' AS fault),
                           struct(repeated_share AS chance, 'loaded_twice' AS fault),
                           struct({shift} AS chance, 'shifted' AS fault))"""
-    scored = join_on(series, _shifts(hours.where("plausible"), catalogs), _SERIES, "left").selectExpr(
+    scored = join_large(series, _shifts(hours.where("plausible"), catalogs), _SERIES, "left").selectExpr(
         f"round((1 - implausible_share) * (1 - repeated_share) * (1 - {shift}), 6) AS soundness",
         f"CASE WHEN {faults}.chance >= 0.5 THEN {faults}.fault END AS suspicion",
         "*",
@@ -93,20 +93,22 @@ def _shifts(hours: DataFrame, catalogs: Catalogs) -> DataFrame:
     places = aggregate(hours, ["placename", *_HOUR], "sum(value) AS place_sum", "count(*) AS place_count")
     places = places.join(cells, "placename", "left")
     areas = aggregate(places.where("cell IS NOT NULL"), ["cell", *_HOUR], "sum(place_sum) AS area_sum", "sum(place_count) AS area_count")
-    peers = join_on(hours, join_on(places, areas, ["cell", *_HOUR], "left"), ["placename", *_HOUR]).selectExpr(
+    peers = join_large(hours, join_large(places, areas, ["cell", *_HOUR], "left"), ["placename", *_HOUR]).selectExpr(
         *_SERIES,
         """stack(2, 'providers', value - try_divide(place_sum - value, place_count - 1),
                     'stations', value - try_divide(area_sum - place_sum, area_count - place_count)) AS (peers, distance)""",
     )
-    biases = aggregate(peers.where("distance IS NOT NULL"), [*_SERIES, "peers"], "avg(distance) AS bias", "count(*) AS hours")
-    biases = checkpoint(biases.selectExpr("*", f"bias * sqrt(hours / (hours + {PRIOR_HOURS})) AS evidence"))
+    compared = peers.where("distance IS NOT NULL")
+    biases = checkpoint(aggregate(compared, [*_SERIES, "peers"], "avg(distance) AS bias", "var_pop(distance) AS scatter", "count(*) AS hours"))
     # Four in five normally distributed values lie within 1.28 standard deviations.
     kind = ["value_parameter", "peers"]
-    usual = Lookup.of(aggregate(biases, kind, "percentile_approx(abs(evidence), 0.8) / 1.28 AS deviation"))
+    usual = Lookup.of(aggregate(biases, kind, "percentile_approx(abs(bias), 0.8) / 1.28 AS usual_bias"))
+    # A load shifts all values alike, so a bias that scatters, as after one missed shower, counts for little.
+    deviations = f"try_divide(bias, sqrt(usual_bias * usual_bias + scatter)) * sqrt(hours / (hours + {PRIOR_HOURS}))"
     return aggregate(
         join_lookup(biases, usual, kind),
         _SERIES,
         "max(hours) AS compared_hours",
         "min_by(bias, peers) AS shift",
-        "sum(try_divide(evidence, deviation)) / sqrt(count(*)) AS shift_deviations",
+        f"sum({deviations}) / sqrt(count(*)) AS shift_deviations",
     )

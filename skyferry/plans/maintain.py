@@ -9,7 +9,7 @@ from skyferry.functions.times import VALID_YEAR
 from skyferry.operators.diff import diff_facts
 from skyferry.operators.lookup import Lookup, join_lookup
 from skyferry.operators.normalize import AFTER_START, Normalization
-from skyferry.operators.relational import aggregate, join_on, tally, union_all
+from skyferry.operators.relational import aggregate, empty, join_large, tally, union_all
 from skyferry.operators.series import compact
 from skyferry.schemas import FACT, FACT_KEY, PLACE_KEY
 from skyferry.settings import DEFAULTS, Settings
@@ -22,7 +22,7 @@ def load_facts(store: FactStore, normalization: Normalization, dry_run: bool = T
     """Append the source's facts whose key the store lacks, and return them. A dry run only returns them."""
     # Both sides are as large as the archive. Adaptive execution splits a hot key of the source.
     known = normalization.own_part_of(store.read()).selectExpr(*FACT_KEY).distinct()
-    new = join_on(normalization.facts(), known.hint("merge"), FACT_KEY, "anti")
+    new = join_large(normalization.facts(), known, FACT_KEY, "anti")
     if not dry_run:
         store.append(stamped(new, origin="table_name"))
     return new
@@ -33,10 +33,8 @@ def upsert_facts(store: FactStore, facts: DataFrame) -> None:
 
     The store's ``change`` column tells afterwards whether a fact 'replaced' something or was 'inserted'.
     """
-    winners, years = store.stage(newest_per_key(facts))
-    kept = join_lookup(store.read(years), winners, FACT_KEY, "anti")
-    merged = stamped(store.mark_new(winners.rows), "file_path", "IF(is_new, 'inserted', 'replaced')")
-    store.replace(union_all(kept, merged), years)
+    winners = Lookup.of(newest_per_key(facts))
+    store.replace_keys(winners, stamped(store.mark_new(winners.rows), "file_path", "IF(is_new, 'inserted', 'replaced')"))
 
 
 def repair_store(store: FactStore, normalization: Normalization) -> DataFrame:
@@ -46,11 +44,8 @@ def repair_store(store: FactStore, normalization: Normalization) -> DataFrame:
     """
     expected = normalization.traced_facts()
     problems = diff_facts(expected, normalization.own_part_of(store.read()), normalization.settings)
-    broken, years = store.stage(problems.where("problem != 'extra'"))
-    if years:
-        kept = join_lookup(store.read(years), broken, FACT_KEY, "anti")
-        restored = stamped(join_lookup(expected, broken, FACT_KEY, "semi"), "table_name", "'repaired'")
-        store.replace(union_all(kept, restored), years)
+    broken = Lookup.of(problems.where("problem != 'extra'"))
+    store.replace_keys(broken, stamped(join_lookup(expected, broken, FACT_KEY, "semi"), "table_name", "'repaired'"))
     return broken.rows
 
 
@@ -68,7 +63,7 @@ def reload_year(store: FactStore, normalization: Normalization, year: int) -> Da
     fresh = checkpoint(normalization.facts().where(f"{VALID_YEAR} = {year:d}").selectExpr("table_name", *FACT))
     renewed = Lookup.of(fresh.selectExpr(*series).distinct())
     before, that_year = store.read(), store.read([year])
-    store.replace(union_all(join_lookup(that_year, renewed, series, "anti"), stamped(fresh, "table_name", "'reloaded'")), [year])
+    store.replace(stamped(fresh, "table_name", "'reloaded'"), [year], kept=join_lookup(that_year, renewed, series, "anti"))
     counted = {
         "rows_before": before,
         "rows_deleted": join_lookup(that_year, renewed, series, "semi"),
@@ -93,7 +88,8 @@ def purge_before_start(store: FactStore, catalogs: Catalogs, settings: Settings
         aggregate(doomed, [*PLACE_KEY, f"{VALID_YEAR} AS year"], "count(*) AS deleted"), "collect_set(year) AS years"
     )
     if years := deleted.measures["years"]:
-        store.replace(store.read(years).join(starts, "placename", "left").where(f"{early} IS NOT TRUE"), years)
+        kept = store.read(years).join(starts, "placename", "left").where(f"{early} IS NOT TRUE")
+        store.replace(empty(store.spark, FACT), years, kept=kept)
     return aggregate(
         union_all(deleted.rows, store.read()),
         PLACE_KEY,

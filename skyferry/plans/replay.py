@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from skyferry.catalogs import Catalogs
 from skyferry.functions.names import FileKind
 from skyferry.functions.times import LEAD_HOURS
-from skyferry.operators.relational import aggregate, join_on
+from skyferry.operators.relational import aggregate, join_large
 from skyferry.operators.staging import models_without_files, staged_names
 from skyferry.plans.migrate import append_new, with_fact_counts
 from skyferry.schemas import FACT, GROUP
@@ -30,7 +30,7 @@ def register_groups(store: FactStore, facts: DataFrame) -> DataFrame:
     if not register.version:
         register.append(store.read().selectExpr(*_GROUP_OF_FACT).distinct())
     needed = aggregate(facts, ["file_path", *_GROUP_OF_FACT], "count(*) AS fact_count")
-    new = checkpoint(join_on(needed, register.read(), GROUP, "anti"))
+    new = checkpoint(join_large(needed, register.read(), GROUP, "anti"))
     register.append(new.selectExpr(*GROUP).distinct())
     return new
 

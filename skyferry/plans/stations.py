@@ -59,6 +59,5 @@ def station_changes(source: SourceCopy, catalogs: Catalogs, new_stations: DataFr
 
 def apply_station_changes(store: FactStore, changes: DataFrame) -> None:
     """Withdraw the keys of the 'remove' rows from the store, and store the 'add' rows in place of their keys."""
-    staged, years = store.stage(changes)
-    added = stamped(staged.rows.where("direction = 'add'"), "table_name", "'backfilled'")
-    store.replace(union_all(join_lookup(store.read(years), staged.select(*FACT_KEY).distinct(), FACT_KEY, "anti"), added), years)
+    added = stamped(changes.where("direction = 'add'"), "table_name", "'backfilled'")
+    store.replace_keys(Lookup.of(changes.selectExpr(*FACT_KEY).distinct()), added)

@@ -19,6 +19,7 @@ from skyferry.functions.text import parse_number, trimmed
 from skyferry.functions.times import parse_date
 from skyferry.functions.units import FACTOR
 from skyferry.operators.relational import aggregate, union_all
+from skyferry.sources.scratch import checkpoint
 from skyferry.sources.text_reader import TextFolder
 
 
@@ -55,7 +56,7 @@ def read_catalog_lines(spark: SparkSession, folder: str) -> DataFrame:
 def read_catalogs(spark: SparkSession, folder: str) -> Catalogs:
     """The catalogs in a folder, for a job to run with."""
     lines = read_catalog_lines(spark, folder)
-    return Catalogs({table: read_entries(lines, file) for table, file in FILES.items()})
+    return Catalogs({table: checkpoint(read_entries(lines, file)) for table, file in FILES.items()})
 
 
 def read_entries(lines: DataFrame, file: CatalogFile) -> DataFrame:

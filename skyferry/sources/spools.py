@@ -6,23 +6,14 @@ null. As every file has its own columns, a file's header is found by aggregation
 lines, so neither the order of lines nor the way in which files are split matters.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
 from skyferry.catalogs import Catalogs
 from skyferry.functions.names import FILE_TABLE, FileKind, is_staged, path_segment
-from skyferry.functions.sql import commas, literal, quoted, text_array
-from skyferry.functions.text import (
-    DECIMAL_PATTERN,
-    number_or_null,
-    or_na,
-    parse_number,
-    tokens,
-    trimmed,
-    two_decimals,
-    whole_number,
-)
+from skyferry.functions.sql import commas, literal, matches, quoted, text_array
+from skyferry.functions.text import DECIMAL_PATTERN, number_or_null, or_na, parse_number, tokens, two_decimals, whole_number
 from skyferry.functions.times import VALID_TIME
 from skyferry.operators.lookup import Lookup, join_lookup
 from skyferry.operators.normalize import ROW_CONTEXT, TABLE_CONTEXT, cells_to_facts, place_rows, value_columns
@@ -36,11 +27,15 @@ from skyferry.sources.text_writer import write_files
 # Columns that spools head differently from the source.
 HEADINGS = {"TT_K": "TT.K"}
 
-IS_HEADER = f"contains(line, '{KEY_HEADER[0]}')"
-IS_DATA = f"(NOT {IS_HEADER} AND {trimmed('line')} != '')"
+_INTEGER_COLUMNS = (*TIME_COLUMNS, LEVEL_COLUMN)
+
+_IS_HEADER = f"contains(line, '{KEY_HEADER[0]}')"
+_HAS_TOKEN = r"line RLIKE '[^ \t]'"
+_IS_DATA = f"(NOT {_IS_HEADER} AND {_HAS_TOKEN})"
 
 _TOKENS = f"{tokens('line')} AS tokens"
-_BAD_TOKEN = "line RLIKE " + literal(rf"(?<![^ \t])(?=[^ \t])(?!(?:NA|{DECIMAL_PATTERN})(?![^ \t]))")
+_NUMBERS = f"transform(tokens, token -> {number_or_null('token')}) AS numbers"
+_BAD_TOKEN = "NOT " + matches("line", rf"[ \t]*+(?:(?:NA|{DECIMAL_PATTERN})(?:[ \t]++|\z))*+")
 _SIXTH_TOKEN = f"get(tokens, {len(KEY_HEADER)})"
 _STARTS_RIGHTLY = f"slice(columns, 1, {len(KEY_HEADER)}) = {text_array(KEY_HEADER)}"
 _SOUND_HEADER = f"({_STARTS_RIGHTLY} AND size(array_distinct(columns)) = size(columns))"
@@ -59,13 +54,13 @@ def _with_time_columns(lines: DataFrame) -> DataFrame:
 
 def first_headers(lines: DataFrame) -> Lookup:
     """Per file with a header: the first header's line number and its names as ``columns``."""
-    first = aggregate(lines.where(IS_HEADER), ["file_path"], "min(line_no) AS header_no", "min_by(line, line_no) AS header")
+    first = aggregate(lines.where(_IS_HEADER), ["file_path"], "min(line_no) AS header_no", "min_by(line, line_no) AS header")
     return Lookup.of(first.selectExpr("file_path", "header_no", f"{tokens('header')} AS columns"))
 
 
 def read_tokens(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """One row per token of the data lines that fit their file's header, and the data lines that do not."""
-    data = compute_once(join_lookup(lines.where(IS_DATA), first_headers(lines), ["file_path"]), _TOKENS)
+    data = compute_once(join_lookup(lines.where(_IS_DATA), first_headers(lines), ["file_path"]), _TOKENS)
     fits = "size(tokens) = size(columns)"
     cells = data.where(fits).selectExpr("file_path", "line_no", "posexplode(arrays_zip(columns, tokens)) AS (index, cell)")
     values = cells.selectExpr(
@@ -87,7 +82,7 @@ def screen_spools(lines: DataFrame, catalogs: Catalogs, settings: Settings = DEF
     One pass is enough: every data line fits the header if the narrowest and the widest do.
     """
     parsed = _with_time_columns(
-        lines.selectExpr("file_path", "line_no", f"IF({IS_HEADER}, line, NULL) AS header", f"IF({IS_DATA}, line, NULL) AS line")
+        lines.selectExpr("file_path", "line_no", f"IF({_IS_HEADER}, line, NULL) AS header", f"IF({_IS_DATA}, line, NULL) AS line")
     )
     # Data lines fall into one group per file, and headers into one per spelling.
     parts = aggregate(
@@ -129,10 +124,10 @@ def bad_spool_lines(lines: DataFrame) -> DataFrame:
     """The lines for which ``screen_spools`` rejects a file that has a header, each with its reason."""
     reason = f"""CASE
         WHEN line_no = header_no THEN IF({_SOUND_HEADER}, NULL, 'bad_header')
-        WHEN {IS_HEADER} THEN IF(tokens = columns, NULL, 'bad_header')
+        WHEN {_IS_HEADER} THEN IF(tokens = columns, NULL, 'bad_header')
         WHEN size(tokens) != size(columns) OR {_BAD_TOKEN} THEN 'malformed_row'
         WHEN {_STARTS_RIGHTLY} AND {VALID_TIME} IS NULL THEN 'invalid_time' END"""
-    filled = join_lookup(lines.where(f"{trimmed('line')} != ''"), first_headers(lines), ["file_path"])
+    filled = join_lookup(lines.where(_HAS_TOKEN), first_headers(lines), ["file_path"])
     judged = compute_once(_with_time_columns(filled), f"{reason} AS reason")
     return judged.where("reason IS NOT NULL").selectExpr("file_path", "line_no", "reason", "line")
 
@@ -140,7 +135,7 @@ def bad_spool_lines(lines: DataFrame) -> DataFrame:
 def spool_facts(lines: DataFrame, files: Lookup, catalogs: Catalogs, settings: Settings = DEFAULTS) -> DataFrame:
     """The facts of the accepted files of ``screen_spools``, with file_path. Identical lines of a file count once."""
     accepted = files.where(ACCEPTED).select("file_path", "columns", *TABLE_CONTEXT)
-    distinct = lines.where(IS_DATA).select("file_path", "line").distinct()
+    distinct = lines.where(_IS_DATA).select("file_path", "line").distinct()
     rows = _with_time_columns(join_lookup(distinct, accepted, ["file_path"]))
     placed = place_rows(rows.selectExpr("*", f"{number_or_null(_SIXTH_TOKEN)} AS {LEVEL_COLUMN}"), catalogs, settings)
     cells = placed.selectExpr("file_path", *ROW_CONTEXT, "inline(arrays_zip(columns, tokens)) AS (code, token)")
@@ -150,7 +145,7 @@ def spool_facts(lines: DataFrame, files: Lookup, catalogs: Catalogs, settings: S
 def union_spools(lines: DataFrame, files: Lookup, catalogs: Catalogs) -> DataFrame:
     """The data lines of the accepted files of ``screen_spools`` as one wide table, whatever columns each has."""
     accepted = files.where(ACCEPTED).select("file_path", "table_name", "sixth_column", *_positions(VALUE_COLUMNS))
-    rows = _with_time_columns(join_lookup(lines.where(IS_DATA), accepted, ["file_path"]))
+    rows = compute_once(_with_time_columns(join_lookup(lines.where(_IS_DATA), accepted, ["file_path"])), _NUMBERS)
     return rows.join(catalogs.levels, "sixth_column", "left").selectExpr(
         "file_path",
         "line_no",
@@ -173,7 +168,7 @@ def _positions(columns: Iterable[str]) -> list[str]:
 
 
 def _number_at(column: str) -> str:
-    return number_or_null(f"get(tokens, at_{column} - 1)")
+    return f"get(numbers, at_{column} - 1)"
 
 
 def spool_path(folder: str) -> str:
@@ -187,40 +182,45 @@ def write_spools(target: TextFolder, rows: DataFrame, columns: DataFrame, file_p
     Values get two decimals. The earlier spool of a table that has no rows now is replaced by a bare header.
     Returns table_name, file_path and line_count of the spools.
     """
-    fields = {name: or_na(name) for name in (*TIME_COLUMNS, LEVEL_COLUMN)}
-    fields |= {name: or_na(two_decimals(quoted(name))) for name in value_columns(rows)}
-    # Each table gets a format such as '%1$s %2$s %9$s NA' that picks its columns from the fields of all tables.
-    argument = f"nullif(array_position({text_array(map(str.upper, fields))}, column_name), 0)"
-    heading = f"decode(column_name, {commas(literal(name) for pair in HEADINGS.items() for name in pair)}, column_name)"
-    layout = f"struct(column_no, {heading} AS heading, coalesce('%' || {argument} || '$s', 'NA') AS field)"
-    layouts = aggregate(columns, ["table_name"], f"array_sort(collect_list({layout})) AS layout")
-    tables = layouts.join(aggregate(rows, ["table_name"], "count(*) AS row_count"), "table_name", "left").selectExpr(
-        "table_name",
-        f"{file_path} AS file_path",
-        "coalesce(row_count, 0) AS line_count",
-        "array_join(layout.heading, ' ') AS header",
-        "array_join(layout.field, ' ') AS line_format",
-    )
+    names = [*_INTEGER_COLUMNS, *value_columns(rows)]
+    counts = aggregate(rows, ["table_name"], "count(*) AS row_count")
+    tables = _spool_layouts(columns, names).join(counts, "table_name", "left")
+    tables = tables.selectExpr("*", f"{file_path} AS file_path", "coalesce(row_count, 0) AS line_count")
     if target.folder.exists():
         earlier = target.list_files().selectExpr("file_path", "true AS has_spool")
         spools = Lookup.of(tables.join(earlier, "file_path", "left").where("line_count > 0 OR has_spool"))
     else:
         spools = Lookup.of(tables.where("line_count > 0"))
-    lines = join_lookup(rows, spools.select("table_name", "line_format"), ["table_name"]).selectExpr(
-        "table_name", f"format_string(line_format, {commas(fields.values())}) AS line"
+
+    number = "get(numbers, index)"
+    field = or_na(f"IF(index < {len(_INTEGER_COLUMNS)}, string(int({number})), {two_decimals(number)})")
+    laid_out = join_lookup(rows, spools.select("table_name", "indexes"), ["table_name"])
+    lines = compute_once(laid_out, f"CAST(array({commas(map(quoted, names))}) AS array<double>) AS numbers").selectExpr(
+        "table_name", f"array_join(transform(indexes, index -> {field}), ' ') AS line"
     )
     write_files(target, spools, lines, ["table_name"])
     return spools.select("table_name", "file_path", "line_count")
 
 
+def _spool_layouts(columns: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Per table, its header and the ``indexes`` of its columns among the names; -1 for a column that is none of them."""
+    index = f"int(array_position({text_array(map(str.upper, names))}, column_name)) - 1"
+    heading = f"decode(column_name, {commas(literal(name) for pair in HEADINGS.items() for name in pair)}, column_name)"
+    layout = f"sort_array(collect_list(struct(column_no, {heading} AS heading, {index} AS index))) AS layout"
+    return aggregate(columns, ["table_name"], layout).selectExpr(
+        "table_name", "array_join(layout.heading, ' ') AS header", "layout.index AS indexes"
+    )
+
+
 def read_written_spools(lines: DataFrame) -> DataFrame:
     """Spools whose first line is their only header, unscreened, as source rows with file_path and header."""
-    keys = (*TIME_COLUMNS, LEVEL_COLUMN)
     headers = lines.where("line_no = 1").selectExpr("file_path", f"{tokens('line')} AS columns")
-    headers = Lookup.of(headers.selectExpr("file_path", "array_join(columns, ' ') AS header", *_positions(keys + VALUE_COLUMNS)))
-    return join_lookup(lines.where("line_no > 1").selectExpr("file_path", _TOKENS), headers, ["file_path"]).selectExpr(
+    positions = _positions(_INTEGER_COLUMNS + VALUE_COLUMNS)
+    files = Lookup.of(headers.selectExpr("file_path", "array_join(columns, ' ') AS header", *positions))
+    data = compute_once(lines.where("line_no > 1").selectExpr("file_path", _TOKENS), _NUMBERS)
+    return join_lookup(data, files, ["file_path"]).selectExpr(
         "file_path",
         "header",
-        *(f"try_cast(get(tokens, at_{column} - 1) AS int) AS {column}" for column in keys),
+        *(f"int({_number_at(column)}) AS {column}" for column in _INTEGER_COLUMNS),
         *(f"{_number_at(column)} AS {column}" for column in VALUE_COLUMNS),
     )

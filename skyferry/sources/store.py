@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyferry.functions.times import VALID_YEAR
 from skyferry.operators.lookup import Lookup, join_lookup
-from skyferry.schemas import FACT, FACT_KEY, GROUP, RUN_KEY, STORED_FACT
+from skyferry.operators.relational import union_all
+from skyferry.schemas import FACT, FACT_KEY, GROUP, PLACE_KEY, RUN_KEY, STORED_FACT
 from skyferry.sources.table import Table
 
 # Where a row came from and how it got here; null in rows that other writers left. The last two are set
@@ -16,10 +17,10 @@ PROVENANCE = {"origin": "string", "change": "string", "row_count": "bigint", "di
 
 
 class FactStore(Table):
-    """Facts by valid year, sorted by provider and place so that a read of one series skips most of each file."""
+    """Facts by valid year, clustered by provider and place so that a read of one series skips most of each file."""
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, STORED_FACT | PROVENANCE, VALID_YEAR, sort_by=("dataprovider", "placename"))
+        super().__init__(spark, path, STORED_FACT | PROVENANCE, VALID_YEAR, cluster_by=PLACE_KEY)
 
     @property
     def groups(self) -> Table:
@@ -32,11 +33,31 @@ class FactStore(Table):
         Only the years that the facts touch are read, and only their runs are compared key by key, so a small
         load into a large store shuffles next to nothing of it.
         """
-        runs = Lookup.of(facts.selectExpr(*RUN_KEY, f"{VALID_YEAR} AS year").distinct(), "collect_set(year) AS years")
+        runs = self._runs_of(facts)
         nearby = join_lookup(self.read(runs.measures["years"]), runs, RUN_KEY, "semi")
         known = Lookup.of(nearby.selectExpr(*FACT_KEY).distinct().selectExpr("*", "true AS known"))
         return join_lookup(facts, known, FACT_KEY, "left").selectExpr("* EXCEPT (known)", "known IS NULL AS is_new")
 
+    def replace_keys(self, keys: Lookup, rows: DataFrame) -> None:
+        """Put rows in the place of all stored rows that have one of the fact keys, in one step.
+
+        Only the years of the keys are rewritten, and stored rows of other runs are never shuffled to meet them.
+        """
+        runs = self._runs_of(keys.rows)
+        if not runs.row_count:
+            return
+        stored = self.read(runs.measures["years"])
+        if keys.fits_broadcast:
+            kept = join_lookup(stored, keys, FACT_KEY, "anti")
+        else:
+            nearby, distant = (join_lookup(stored, runs, RUN_KEY, how) for how in ("semi", "anti"))
+            kept = union_all(distant, join_lookup(nearby, keys, FACT_KEY, "anti"))
+        self.replace(rows, runs.measures["years"], kept=kept)
+
+    @staticmethod
+    def _runs_of(facts: DataFrame) -> Lookup:
+        return Lookup.of(facts.selectExpr(*RUN_KEY, f"{VALID_YEAR} AS year").distinct(), "collect_set(year) AS years")
+
 
 def stamped(facts: DataFrame, origin: str, change: str = "'added'") -> DataFrame:
     """Facts as rows of the store, written now. ``origin`` and ``change`` are SQL expressions."""

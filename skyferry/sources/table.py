@@ -37,16 +37,16 @@ class _Listing:
 
 
 class Table:
-    """A table at ``path``, split by the integer expression ``partition_by`` and sorted by ``sort_by`` within files."""
+    """A table at ``path``, split by the integer expression ``partition_by``. Rows alike in ``cluster_by`` lie together."""
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: Schema, partition_by: str = "0", sort_by: Collection[str] = ()
+        self, spark: SparkSession, path: str, schema: Schema, partition_by: str = "0", cluster_by: Collection[str] = ()
     ):
         self.spark = spark
         self.schema = schema
         self.folder = Folder(spark, path)
         self._partition_by = partition_by
-        self._sort_by = sort_by
+        self._cluster_by = cluster_by
 
     @property
     def version(self) -> int:
@@ -82,8 +82,13 @@ class Table:
     def append(self, rows: DataFrame, step: Step | None = None) -> None:
         self.replace(rows, partitions=(), step=step)
 
-    def replace(self, rows: DataFrame, partitions: Collection[int] | None = None, step: Step | None = None) -> None:
-        """Put rows in the place of the given partitions, or of the whole table. Other partitions are not rewritten."""
+    def replace(
+        self, rows: DataFrame, partitions: Collection[int] | None = None, step: Step | None = None, kept: DataFrame | None = None
+    ) -> None:
+        """Put rows in the place of the given partitions, or of the whole table. Other partitions are not rewritten.
+
+        ``kept`` are earlier rows of these partitions that stay. They are well placed already and are not shuffled.
+        """
         listing = self._listing()
         if step:
             if listing.last_steps.get(step.writer, -1) >= step.number:
@@ -94,7 +99,7 @@ class Table:
         else:
             listing.folders = {name: part for name, part in listing.folders.items() if part not in partitions}
             listing.adopted_but_replaced = sorted({*listing.adopted_but_replaced, *partitions})
-        listing.folders |= self._write(rows)
+        listing.folders |= self._write(rows, kept)
         self._publish(listing)
 
     def unused_folders(self) -> list[str]:
@@ -102,17 +107,17 @@ class Table:
         used = self._listing().folders
         return [self.folder / name for name in self.folder.glob("data/*/part=*") if name not in used]
 
-    def _write(self, rows: DataFrame) -> dict[str, int]:
+    def _write(self, rows: DataFrame, kept: DataFrame | None) -> dict[str, int]:
+        def placed(part: DataFrame) -> DataFrame:
+            return conform(part, self.schema).selectExpr("*", f"{self._partition_by} AS part")
+
+        # Rebalancing gathers few rows into few files, and splits a large group over many tasks.
+        order = ("part", *self._cluster_by)
+        rows = placed(rows).hint("rebalance", *order)
+        if kept is not None:
+            rows = union_all(rows, placed(kept))
         name = f"data/{uuid.uuid4().hex}"
-        # Rebalancing gathers a small partition into one file and splits a large one over many tasks.
-        (
-            conform(rows, self.schema)
-            .selectExpr("*", f"{self._partition_by} AS part")
-            .hint("rebalance", "part")
-            .sortWithinPartitions("part", *self._sort_by)
-            .write.partitionBy("part")
-            .parquet(self.folder / name)
-        )
+        rows.sortWithinPartitions(*order).write.partitionBy("part").parquet(self.folder / name)
         return {folder: int(folder.rpartition("=")[2]) for folder in self.folder.glob(f"{name}/part=*")}
 
     def _listing(self) -> _Listing:

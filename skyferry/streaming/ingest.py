@@ -10,7 +10,7 @@ from skyferry.operators.normalize import ROW_CONTEXT, TABLE_CONTEXT, catalogued_
 from skyferry.operators.relational import aggregate
 from skyferry.operators.screening import NAME_FAULT, identify, table_layouts
 from skyferry.plans.migrate import Conversion
-from skyferry.schemas import FACT, SOURCE_ROW
+from skyferry.schemas import FACT, PLACE_KEY, SOURCE_ROW
 from skyferry.settings import DEFAULTS, Settings
 from skyferry.sources.load_files import LoadFiles, newest_per_key
 from skyferry.sources.scratch import checkpoint
@@ -54,7 +54,7 @@ class LoadUpsert(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, catalogs: Catalogs):
         super().__init__(spark, folder)
         self.models = catalogs.models
-        self.values = self.table("values", CURRENT_VALUE, VALID_YEAR)
+        self.values = self.table("values", CURRENT_VALUE, VALID_YEAR, PLACE_KEY)
         self.rejected = self.table("rejected", REJECTED_FILE)
 
     def apply(self, batch: DataFrame, step: Step) -> None:

@@ -1,7 +1,7 @@
 """What all streaming jobs share: a folder for their tables and checkpoint, and exactly-once batches."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -64,8 +64,8 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job knows so far."""
 
-    def table(self, name: str, schema: Schema, partition_by: str = "0") -> Table:
-        return Table(self.spark, f"{self.folder}/{name}", schema, partition_by)
+    def table(self, name: str, schema: Schema, partition_by: str = "0", cluster_by: Collection[str] = ()) -> Table:
+        return Table(self.spark, f"{self.folder}/{name}", schema, partition_by, cluster_by)
 
 
 def merge_into(table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], step: Step) -> list[int]:

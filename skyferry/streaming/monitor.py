@@ -7,7 +7,7 @@ from skyferry.functions.sql import commas
 from skyferry.functions.times import VALID_YEAR
 from skyferry.operators.lookup import Lookup, join_lookup, narrow_to
 from skyferry.operators.normalize import with_times
-from skyferry.operators.relational import aggregate, join_on, tally
+from skyferry.operators.relational import aggregate, join_large, tally
 from skyferry.schemas import FACT_KEY, LINE, PLACE_KEY, RUN_KEY
 from skyferry.sources.load_files import LoadFiles
 from skyferry.sources.scratch import checkpoint
@@ -142,9 +142,9 @@ class LoadConfirmation(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, catalogs: Catalogs):
         super().__init__(spark, folder)
         self.models = catalogs.models
-        self.staged = self.table("staged", self.STAGED, VALID_YEAR)
-        self.writes = self.table("writes", self.WRITES, VALID_YEAR)
-        self.confirmed = self.table("confirmed", self.STAGED, VALID_YEAR)
+        self.staged = self.table("staged", self.STAGED, VALID_YEAR, PLACE_KEY)
+        self.writes = self.table("writes", self.WRITES, VALID_YEAR, PLACE_KEY)
+        self.confirmed = self.table("confirmed", self.STAGED, VALID_YEAR, PLACE_KEY)
 
     def apply(self, batch: DataFrame, step: Step) -> None:
         fact = ["file_path", "modified_at", *FACT_KEY]
@@ -162,7 +162,7 @@ class LoadConfirmation(StreamJob):
         self.writes.append(writes.rows, step)
 
         years = {*staged_years, *written_years}
-        waiting = checkpoint(join_on(self.staged.read(years), self.confirmed.read(years), fact, "anti"))
+        waiting = checkpoint(join_large(self.staged.read(years), self.confirmed.read(years), fact, "anti"))
         self.confirmed.append(self._met_deadline(waiting, self.writes.read(years)), step)
 
     def result(self) -> DataFrame:

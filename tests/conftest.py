@@ -18,13 +18,13 @@ pytest.register_assert_rewrite("tests.comparison")
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    # The tests are many and short, so the JVM's optimizing compiler would cost more than it gains.
-    os.environ.setdefault("JAVA_TOOL_OPTIONS", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC")
-    os.environ.setdefault("_JAVA_OPTIONS", "-Xmx6g")
     session = build_session(
         "skyferry-tests",
         {
             "spark.master": "local[*]",
+            "spark.driver.memory": "6g",
+            # The tests are many and short, so the JVM's optimizing compiler would cost more than it gains.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
             "spark.sql.shuffle.partitions": "3",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             # No result may depend on the session's zone, so the tests run in one that has daylight saving.
