@@ -67,7 +67,9 @@ class Catalogs:
     @cached_property
     def stations(self) -> DataFrame:
         """station, fromtime, lat, lon, geom, and ``listed``, which tells a match in an outer join"""
-        return self._broadcast("station_catalog", "synop AS station", "fromtime", "lat", "lon", "geom", "true AS listed")
+        return self._broadcast(
+            "station_catalog", "synop AS station", "fromtime", "lat", "lon", "geom", "true AS listed"
+        )
 
     @cached_property
     def parameters(self) -> DataFrame:
@@ -105,7 +107,9 @@ class Catalogs:
 def _keys_and_faults(name: str, catalog: DataFrame) -> DataFrame:
     unknown = f"CASE WHEN {FACTOR} IS NULL THEN source_unit || ' to ' || unit END"
     return catalog.selectExpr(
-        f"'{name}' AS catalog", f"{KEYS[name]} AS key", f"{unknown if 'unit' in catalog.columns else 'NULL'} AS unknown_units"
+        f"'{name}' AS catalog",
+        f"{KEYS[name]} AS key",
+        f"{unknown if 'unit' in catalog.columns else 'NULL'} AS unknown_units",
     )
 
 

@@ -22,6 +22,7 @@ from skyferry.session import build_session
 from skyferry.sources.archive import SourceCopy
 from skyferry.sources.catalog_files import find_faults, read_catalog_lines
 from skyferry.sources.load_files import LoadFiles
+from skyferry.sources.scratch import temporary_scratch
 
 SHOWN_ROWS = 50
 
@@ -47,7 +48,9 @@ def extract(site: Deployment, arguments: Namespace) -> DataFrame:
 
 def migrate(site: Deployment, arguments: Namespace) -> DataFrame:
     """Convert spools into load files and, with --load, add their new facts to the store."""
-    job = Migration(site.spools(), site.catalogs, site.load_files, site.store, site.reports, site.settings, not arguments.load)
+    job = Migration(
+        site.spools(), site.catalogs, site.load_files, site.store, site.reports, site.settings, not arguments.load
+    )
     return _by_status(job.spool(arguments.spool) if arguments.spool else job.models(_models(site, arguments)))
 
 
@@ -86,15 +89,21 @@ def verify(site: Deployment, arguments: Namespace) -> DataFrame:
 
 def audit(site: Deployment, arguments: Namespace) -> DataFrame:
     """Check the line counts of the staged files against the store."""
-    files = list_staged_files(site.spools().read_lines(), site.load_files.read_lines(), _models(site, arguments))
-    tables = site.reports.write("file_audit", audit_files(files, site.store.read(), site.catalogs, site.settings), "tablemodelname")
+    files = list_staged_files(site.spools(), site.load_files, _models(site, arguments))
+    tables = site.reports.write(
+        "file_audit", audit_files(files, site.store.read(), site.catalogs, site.settings), "tablemodelname"
+    )
     _require_none(tables.where("NOT ok"))
     return tables
 
 
 def repair(site: Deployment, _: Namespace) -> DataFrame:
     """Store anew every fact key that is missing or wrong."""
-    return site.reports.write("repairs", maintain.repair_store(site.store, _normalization(site))).groupBy("problem").count()
+    return (
+        site.reports.write("repairs", maintain.repair_store(site.store, _normalization(site)))
+        .groupBy("problem")
+        .count()
+    )
 
 
 def reload_year(site: Deployment, arguments: Namespace) -> DataFrame:
@@ -104,7 +113,9 @@ def reload_year(site: Deployment, arguments: Namespace) -> DataFrame:
 
 def purge(site: Deployment, _: Namespace) -> DataFrame:
     """Delete the facts that were issued on or before their station's start."""
-    return site.reports.write("purge", maintain.purge_before_start(site.store, site.catalogs, site.settings)).where("rows_deleted > 0")
+    return site.reports.write(
+        "purge", maintain.purge_before_start(site.store, site.catalogs, site.settings)
+    ).where("rows_deleted > 0")
 
 
 def compact(site: Deployment, _: Namespace) -> DataFrame:
@@ -117,19 +128,23 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run a command. The exit status is 1 if a check found something wrong."""
     arguments = _parser().parse_args(argv)
     spark = build_session()
-    try:
-        if arguments.command == "query":
-            rows = all_queries()[arguments.name](spark, arguments.data_dir)
-        else:
-            rows = arguments.run(Deployment(spark, arguments.config), arguments)
-    except ChecksFailed as failure:
-        failure.rows.show(SHOWN_ROWS, truncate=False)
-        return 1
-    if arguments.output:
-        rows.write.parquet(arguments.output)
+    if arguments.command == "query":
+        _deliver(all_queries()[arguments.name](spark, arguments.data_dir), arguments.output)
+        return 0
+    with temporary_scratch(spark):
+        try:
+            _deliver(arguments.run(Deployment(spark, arguments.config), arguments), arguments.output)
+        except ChecksFailed as failure:
+            _deliver(failure.rows, arguments.output)
+            return 1
+    return 0
+
+
+def _deliver(rows: DataFrame, output: str | None) -> None:
+    if output:
+        rows.write.parquet(output)
     else:
         rows.show(SHOWN_ROWS, truncate=False)
-    return 0
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -147,7 +162,9 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     command(check_catalogs)
-    command(extract, "--models", "--table").add_argument("batch", help="the folder below the spools that this run fills")
+    command(extract, "--models", "--table").add_argument(
+        "batch", help="the folder below the spools that this run fills"
+    )
     command(migrate, "--models", "--spool").add_argument("--load", action="store_true", help="without this, a dry run")
     command(verify, "--models", "--table")
     command(reload_year).add_argument("year", type=int)

@@ -12,7 +12,7 @@ from skyferry.sources.scratch import checkpoint
 
 
 def least_connected_node(edges: DataFrame) -> DataFrame:
-    """For edges between the columns ``a`` and ``b``: each ``node`` that is linked to a lesser one, and the least as ``root``."""
+    """For edges between ``a`` and ``b``: each ``node`` that is linked to a lesser one, and the least as ``root``."""
     links = checkpoint(_downwards(edges))
     while not _only_stars(links):
         links = checkpoint(_small_star(_large_star(links)))

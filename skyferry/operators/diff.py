@@ -33,7 +33,7 @@ def diff_facts(expected: DataFrame, stored: DataFrame, settings: Settings = DEFA
 
     ``expected`` has facts and the ``factor`` of their conversion, since the tolerance is in source units.
     Values are paired in ascending order. One aggregation of both sides settles nearly every key from its
-    extremes; only keys with three or more different-looking values on each side are ranked and paired.
+    extremes; only keys with three or more values on each side, not all close, are ranked and paired.
     """
     sides = union_all(
         expected.selectExpr(*FACT, "true AS is_expected", f"abs(factor) * {settings.tolerance!r}D AS tolerance"),
@@ -58,10 +58,8 @@ def diff_facts(expected: DataFrame, stored: DataFrame, settings: Settings = DEFA
                       WHEN fact_count != expected_count THEN 'count'
                       WHEN outer_gap >= loosest THEN 'value'
                       WHEN IF(fact_count <= 2, outer_gap, spread) >= tightest THEN 'undecided' END"""
-    suspects = Lookup.of(
-        keys.selectExpr(*FACT_KEY, f"{problem} AS problem", "expected_count", "fact_count").where("problem IS NOT NULL"),
-        "count_if(problem = 'undecided') AS undecided",
-    )
+    problems = keys.selectExpr(*FACT_KEY, f"{problem} AS problem", "expected_count", "fact_count")
+    suspects = Lookup.of(problems.where("problem IS NOT NULL"), "count_if(problem = 'undecided') AS undecided")
     if not suspects.measures["undecided"]:
         return suspects.rows
     undecided = Lookup.of(suspects.rows.where("problem = 'undecided'").selectExpr(*FACT_KEY))
@@ -76,7 +74,9 @@ def _keys_with_distant_pairs(sides: DataFrame) -> DataFrame:
     return keys.selectExpr(*FACT_KEY, "'value' AS problem", "pairs AS expected_count", "pairs AS fact_count")
 
 
-def estimate_mismatch_rate(normalization: Normalization, stored: DataFrame, sample_size: int = SAMPLE_SIZE) -> DataFrame:
+def estimate_mismatch_rate(
+    normalization: Normalization, stored: DataFrame, sample_size: int = SAMPLE_SIZE
+) -> DataFrame:
     """Per provider, the share of expected facts that have no stored value within the tolerance, from a sample.
 
     A hash of its source row draws each fact on its own, so the sample is repeatable and spread over all
@@ -107,7 +107,9 @@ def estimate_mismatch_rate(normalization: Normalization, stored: DataFrame, samp
         ["dataprovider", "expected_count", "draw"],
         "count_if(least(abs(low - value), abs(high - value)) < tolerance) = 0 AS mismatch",
     )
-    return aggregate(draws, ["dataprovider", "expected_count"], "count(*) AS sample_size", "avg(int(mismatch)) AS mismatch_rate")
+    return aggregate(
+        draws, ["dataprovider", "expected_count"], "count(*) AS sample_size", "avg(int(mismatch)) AS mismatch_rate"
+    )
 
 
 def learn_conversions(normalization: Normalization, stored: DataFrame) -> DataFrame:
@@ -121,7 +123,10 @@ def learn_conversions(normalization: Normalization, stored: DataFrame) -> DataFr
         normalization.own_part_of(stored).selectExpr(*FACT_KEY, "value AS y"),
     )
     pairs = aggregate(
-        sides, FACT_KEY, "count(x) = 1 AND count(y) = 1 AS paired", *(f"max({name}) AS {name}" for name in [*column, "x", "y"])
+        sides,
+        FACT_KEY,
+        "count(x) = 1 AND count(y) = 1 AS paired",
+        *(f"max({name}) AS {name}" for name in [*column, "x", "y"]),
     ).where("paired")
     fits = aggregate(
         pairs,
@@ -132,5 +137,11 @@ def learn_conversions(normalization: Normalization, stored: DataFrame) -> DataFr
         "regr_intercept(y, x) AS unit_offset",
     )
     return fits.where(f"distinct_values >= {MIN_DISTINCT_FOR_FIT}").selectExpr(
-        "table_name", "code", "pair_count", "unit_scale", "unit_offset", "factor AS catalog_scale", "addend AS catalog_offset"
+        "table_name",
+        "code",
+        "pair_count",
+        "unit_scale",
+        "unit_offset",
+        "factor AS catalog_scale",
+        "addend AS catalog_offset",
     )

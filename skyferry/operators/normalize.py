@@ -67,7 +67,7 @@ def place_rows(rows: DataFrame, catalogs: Catalogs, settings: Settings) -> DataF
 
 
 def unpivot(rows: DataFrame, kept: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """One row per row and column: the kept columns, the column's name as ``code``, and ``source_value``, null or not."""
+    """One row per row and column: the kept columns, its name as ``code``, and ``source_value``, null or not."""
     if not columns:
         return rows.selectExpr(*kept, "string(NULL) AS code", "double(NULL) AS source_value").where("false")
     codes = [F.expr(f"{quoted(column)} AS {quoted(column.upper())}") for column in columns]
@@ -130,7 +130,7 @@ class Normalization:
         return cells_to_facts(cells, self.catalogs, self.settings)
 
     def own_part_of(self, stored: DataFrame) -> DataFrame:
-        """The stored rows that this migration answers for: its namespace, and an accepted table's provider and place."""
+        """The stored rows that this migration answers for: in its namespace, at an accepted table's place."""
         places = self.tables.where(ACCEPTED).select("dataprovider", f"{place_name(self.settings)} AS placename")
         in_namespace = stored.where(f"namespace = {literal(self.settings.namespace)}")
         return join_lookup(in_namespace, places, ["dataprovider", "placename"], "semi")
@@ -138,8 +138,12 @@ class Normalization:
     def account_for_cells(self) -> DataFrame:
         """Per table with rows, where its catalogued values go: rejected, repeated, too early, or into facts."""
         rows = self.source.rows
-        filled = " + ".join(["0", *(f"int({quoted(name)} IS NOT NULL)" for name in catalogued_columns(rows, self.catalogs))])
-        distinct = with_times(count_copies(rows)).selectExpr("table_name", "copies", f"{filled} AS cells", "reference_time")
+        filled = " + ".join(
+            ["0", *(f"int({quoted(name)} IS NOT NULL)" for name in catalogued_columns(rows, self.catalogs))]
+        )
+        distinct = with_times(count_copies(rows)).selectExpr(
+            "table_name", "copies", f"{filled} AS cells", "reference_time"
+        )
         tables = self.tables.select("table_name", f"{ACCEPTED} AS accepted", "fromtime")
         return aggregate(
             join_lookup(distinct, tables, ["table_name"]),

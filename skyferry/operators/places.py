@@ -32,7 +32,9 @@ def alias_groups(places: DataFrame, stored: DataFrame) -> DataFrame:
     members = with_group(places.select("place_id").distinct()).select("place_id", "group_id")
     named_facts = join_lookup(aggregate(stored, _NAME, "count(*) AS fact_count"), names, _NAME)
     facts = with_group(named_facts.selectExpr("first_id AS place_id", "fact_count"))
-    groups = tally(["group_id"], members.selectExpr("group_id", "1L AS group_size"), facts.select("group_id", "fact_count"))
+    groups = tally(
+        ["group_id"], members.selectExpr("group_id", "1L AS group_size"), facts.select("group_id", "fact_count")
+    )
     return join_lookup(members, Lookup.of(groups), ["group_id"])
 
 

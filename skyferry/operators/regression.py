@@ -95,7 +95,9 @@ class Model:
         """Add ``predicted``. A table that was not seen in training gets the common fit."""
         estimate = f"{_linear_part(self.task, self.weights)} + coalesce(bias, 0)"
         predicted = f"least({estimate}, tt)" if self.task.at_most_tt else estimate
-        return join_lookup(rows, self.biases, ["table_name"], "left").selectExpr("* EXCEPT (bias)", f"{predicted} AS predicted")
+        return join_lookup(rows, self.biases, ["table_name"], "left").selectExpr(
+            "* EXCEPT (bias)", f"{predicted} AS predicted"
+        )
 
     def errors(self, predictions: DataFrame) -> DataFrame:
         """One row that tells how far predictions are from the known targets, and how far ``tt`` itself is."""

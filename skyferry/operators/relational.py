@@ -40,7 +40,7 @@ def join_on(left: DataFrame, right: DataFrame, keys: Iterable[str], how: str = "
 
 
 def join_large(left: DataFrame, right: DataFrame, keys: Iterable[str], how: str = "inner") -> DataFrame:
-    """``join_on`` by shuffle. Facts compress so well that their files' size would talk Spark into broadcasting millions."""
+    """``join_on`` by shuffle. Facts compress so well that, going by file size, Spark would broadcast millions."""
     return join_on(left, right.hint("merge"), keys, how)
 
 
@@ -59,7 +59,10 @@ def conform(rows: DataFrame, schema: Schema) -> DataFrame:
     """Exactly the schema's columns; those that the rows lack are null."""
     present = set(rows.columns)
     return rows.selectExpr(
-        *(f"CAST({quoted(name) if name in present else 'NULL'} AS {kind}) AS {quoted(name)}" for name, kind in schema.items())
+        *(
+            f"CAST({quoted(name) if name in present else 'NULL'} AS {kind}) AS {quoted(name)}"
+            for name, kind in schema.items()
+        )
     )
 
 

@@ -90,7 +90,9 @@ def screen_tables(rows: DataFrame, columns: DataFrame, catalogs: Catalogs) -> Da
 
     A single invalid time rejects the whole table, since it suggests that the columns are not what they seem.
     """
-    contents = aggregate(rows, ["table_name"], "count(*) AS row_count", f"bool_or({VALID_TIME} IS NULL) AS invalid_time")
+    contents = aggregate(
+        rows, ["table_name"], "count(*) AS row_count", f"bool_or({VALID_TIME} IS NULL) AS invalid_time"
+    )
     status = f"""coalesce({NAME_FAULT}, CASE WHEN row_count IS NULL THEN 'no_rows'
                                              WHEN header_ok IS NOT TRUE THEN 'bad_header'
                                              WHEN invalid_time THEN 'invalid_time' ELSE 'accepted' END)"""

@@ -26,7 +26,9 @@ def current_values(stored: DataFrame) -> DataFrame:
 def compact(stored: DataFrame) -> DataFrame:
     """``current_values``, with the number of rows and of different values that each key had."""
     values = aggregate(stored, [*FACT_KEY, "value"], "max(stored_at) AS stored_at", "count(*) AS copies")
-    keys = aggregate(values, FACT_KEY, f"{_NEWEST} AS newest", "sum(copies) AS row_count", "count(*) AS distinct_values")
+    keys = aggregate(
+        values, FACT_KEY, f"{_NEWEST} AS newest", "sum(copies) AS row_count", "count(*) AS distinct_values"
+    )
     return keys.selectExpr(*FACT_KEY, "newest.value", "newest.stored_at", "row_count", "distinct_values")
 
 
@@ -70,7 +72,9 @@ def compare_providers(stored: DataFrame) -> DataFrame:
     Repeats are resolved first, so a forecast has one row per provider and its pairs do not grow with the data.
     """
     forecast = [column for column in FACT_KEY if column != "dataprovider"]
-    offers = aggregate(current_values(stored), forecast, "sort_array(collect_list(struct(dataprovider, value))) AS offers")
+    offers = aggregate(
+        current_values(stored), forecast, "sort_array(collect_list(struct(dataprovider, value))) AS offers"
+    )
     pairs = (
         offers.where("size(offers) > 1")
         .selectExpr("placename", "value_parameter", "offers", "posexplode(offers) AS (index, a)")
@@ -90,7 +94,9 @@ def find_run_gaps(stored: DataFrame) -> DataFrame:
     """The stretches in which a provider's runs for a place are further apart than its most usual step."""
     steps = checkpoint(_steps_between_runs(stored))
     frequencies = aggregate(steps.where("hours > 0"), ["dataprovider", "hours"], "count(*) AS times")
-    cadences = Lookup.of(aggregate(frequencies, ["dataprovider"], "max_by(hours, struct(times, -hours)) AS cadence_hours"))
+    cadences = Lookup.of(
+        aggregate(frequencies, ["dataprovider"], "max_by(hours, struct(times, -hours)) AS cadence_hours")
+    )
     return (
         join_lookup(steps, cadences, ["dataprovider"])
         .where("hours > cadence_hours")

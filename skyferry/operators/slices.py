@@ -83,7 +83,9 @@ def count_slices(requests: DataFrame, stored: DataFrame, settings: Settings = DE
         widened = widened.selectExpr(f"* EXCEPT ({field})", f"explode(array_distinct(array({field}, NULL))) AS {field}")
     spans = aggregate(widened, [*series, "span_start", "span_end"], *totals)
 
-    reads = requests.where("1 <= first_year AND first_year <= last_year AND last_year <= 9999").selectExpr(*read).distinct()
+    reads = (
+        requests.where("1 <= first_year AND first_year <= last_year AND last_year <= 9999").selectExpr(*read).distinct()
+    )
     covered = join_large(reads, spans, series).where("span_start >= first_year AND span_end <= last_year")
     answers = Lookup.of(aggregate(covered, read, *totals))
     return join_lookup(requests, answers, read, "left").selectExpr(
@@ -92,11 +94,18 @@ def count_slices(requests: DataFrame, stored: DataFrame, settings: Settings = DE
 
 
 def count_facts(stored: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Facts per provider, place, year, parameter and level: those that a read of that one year finds, and the others."""
+    """Facts per provider, place, year, parameter and level: those that a read of that year finds, and the others."""
     inside = f"{_SPAN_START} = {_SPAN_END}"
     return aggregate(
         in_namespace(stored, settings),
-        ["dataprovider", "placename", f"{VALID_YEAR} AS valid_year", "value_parameter", "level_parameter", "level_from"],
+        [
+            "dataprovider",
+            "placename",
+            f"{VALID_YEAR} AS valid_year",
+            "value_parameter",
+            "level_parameter",
+            "level_from",
+        ],
         f"count_if({inside}) AS fact_count",
         f"count_if(NOT {inside}) AS outside_count",
     )

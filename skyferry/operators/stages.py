@@ -51,7 +51,12 @@ def compare_load_files_with_store(facts: DataFrame, stored: DataFrame) -> DataFr
 
 
 def load_status(
-    tables: DataFrame, spools: DataFrame, load_files: DataFrame, stored: DataFrame, catalogs: Catalogs, settings: Settings = DEFAULTS
+    tables: DataFrame,
+    spools: DataFrame,
+    load_files: DataFrame,
+    stored: DataFrame,
+    catalogs: Catalogs,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Per table, from its screened source rows, spools and load files: how far it has come and its first ``problem``.
 
@@ -60,9 +65,13 @@ def load_status(
     """
     stages = aggregate(
         union_all(
-            tables.selectExpr("table_name", "row_count", "IF(status IN ('accepted', 'no_rows'), NULL, status) AS table_fault"),
+            tables.selectExpr(
+                "table_name", "row_count", "IF(status IN ('accepted', 'no_rows'), NULL, status) AS table_fault"
+            ),
             spools.selectExpr("table_name", f"{ACCEPTED} AS spool_ok", f"IF({ACCEPTED}, NULL, status) AS spool_fault"),
-            load_files.selectExpr(f"{FILE_TABLE} AS table_name", f"{GOOD} AS load_ok", f"IF({GOOD}, NULL, status) AS load_fault"),
+            load_files.selectExpr(
+                f"{FILE_TABLE} AS table_name", f"{GOOD} AS load_ok", f"IF({GOOD}, NULL, status) AS load_fault"
+            ),
         ),
         ["table_name"],
         "coalesce(sum(row_count), 0) AS source_rows",
@@ -70,7 +79,8 @@ def load_status(
         "count(spool_fault) AS rejected_spools",
         "count(load_ok) AS load_files",
         "count(load_fault) AS rejected_load_files",
-        "coalesce('source: ' || min(table_fault), 'spool: ' || min(spool_fault), 'load file: ' || min(load_fault)) AS problem",
+        """coalesce('source: ' || min(table_fault), 'spool: ' || min(spool_fault), 'load file: ' || min(load_fault))
+           AS problem""",
     )
     place = ["dataprovider", "placename"]
     stage = """CASE WHEN facts IS NOT NULL THEN 'loaded'

@@ -13,6 +13,8 @@ from skyferry.operators.screening import identify
 from skyferry.operators.slices import within_years
 from skyferry.settings import DEFAULTS, Settings
 from skyferry.sources.filesystem import glob_escape
+from skyferry.sources.scratch import checkpoint
+from skyferry.sources.text_reader import Lines
 
 
 def staged_names(kind: FileKind, models: Sequence[str]) -> str:
@@ -20,16 +22,14 @@ def staged_names(kind: FileKind, models: Sequence[str]) -> str:
     return f"{{{','.join(map(glob_escape, models))}}}_*.{kind}"
 
 
-def list_staged_files(spool_lines: DataFrame, load_lines: DataFrame, models: Sequence[str]) -> DataFrame:
-    """One row per staged file: kind ('spool' or 'load'), tablemodelname, batch, table_name, line_count, modified_at."""
+def list_staged_files(spools: Lines, load_files: Lines, models: Sequence[str]) -> DataFrame:
+    """Each staged file with kind ('spool' or 'load'), tablemodelname, batch, table_name, line_count and modified_at."""
 
-    def files(lines: DataFrame, kind: FileKind) -> DataFrame:
-        staged = lines.where(is_staged(kind, models))
-        return aggregate(staged, ["file_path"], "count(line) AS line_count", "max(modified_at) AS modified_at").selectExpr(
-            "*", f"'{kind.name.lower()}' AS kind"
-        )
+    def staged(source: Lines, kind: FileKind) -> DataFrame:
+        files = source.count_lines(staged_names(kind, models)).where(is_staged(kind, models))
+        return files.selectExpr("*", f"'{kind.name.lower()}' AS kind")
 
-    return union_all(files(spool_lines, FileKind.SPOOL), files(load_lines, FileKind.LOAD)).selectExpr(
+    return union_all(staged(spools, FileKind.SPOOL), staged(load_files, FileKind.LOAD)).selectExpr(
         "*", f"{FILE_FOLDER} AS tablemodelname", f"{FILE_BATCH} AS batch", f"{FILE_TABLE} AS table_name"
     )
 
@@ -37,8 +37,8 @@ def list_staged_files(spool_lines: DataFrame, load_lines: DataFrame, models: Seq
 def files_by_model(files: DataFrame, models: Sequence[str]) -> DataFrame:
     """Each model's staged files, with a row of nulls for a kind of which it has none."""
     expected = _model_names(files, models).selectExpr("*", "explode(array('spool', 'load')) AS kind")
-    lacking = expected.join(files.select(*expected.columns).distinct(), expected.columns, "anti")
-    return union_all(files.select(*expected.columns, "file_path", "table_name", "line_count"), lacking)
+    files = checkpoint(files.select(*expected.columns, "file_path", "table_name", "line_count"))
+    return union_all(files, expected.join(files.select(*expected.columns).distinct(), expected.columns, "anti"))
 
 
 def models_without_files(files: DataFrame, models: Sequence[str]) -> DataFrame:

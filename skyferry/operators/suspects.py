@@ -88,18 +88,29 @@ def _shifts(hours: DataFrame, catalogs: Catalogs) -> DataFrame:
     The peers' mean is a group's sum less the series' own part, so series are never paired with each other.
     """
     cells = catalogs.stations.where("lat IS NOT NULL AND lon IS NOT NULL").selectExpr(
-        "station AS placename", f"floor(lat / {NEIGHBOURHOOD_DEGREES}) * 1000 + floor(lon / {NEIGHBOURHOOD_DEGREES}) AS cell"
+        "station AS placename",
+        f"floor(lat / {NEIGHBOURHOOD_DEGREES}) * 1000 + floor(lon / {NEIGHBOURHOOD_DEGREES}) AS cell",
     )
     places = aggregate(hours, ["placename", *_HOUR], "sum(value) AS place_sum", "count(*) AS place_count")
     places = places.join(cells, "placename", "left")
-    areas = aggregate(places.where("cell IS NOT NULL"), ["cell", *_HOUR], "sum(place_sum) AS area_sum", "sum(place_count) AS area_count")
+    areas = aggregate(
+        places.where("cell IS NOT NULL"),
+        ["cell", *_HOUR],
+        "sum(place_sum) AS area_sum",
+        "sum(place_count) AS area_count",
+    )
     peers = join_large(hours, join_large(places, areas, ["cell", *_HOUR], "left"), ["placename", *_HOUR]).selectExpr(
         *_SERIES,
         """stack(2, 'providers', value - try_divide(place_sum - value, place_count - 1),
-                    'stations', value - try_divide(area_sum - place_sum, area_count - place_count)) AS (peers, distance)""",
+                    'stations', value - try_divide(area_sum - place_sum, area_count - place_count))
+                    AS (peers, distance)""",
     )
     compared = peers.where("distance IS NOT NULL")
-    biases = checkpoint(aggregate(compared, [*_SERIES, "peers"], "avg(distance) AS bias", "var_pop(distance) AS scatter", "count(*) AS hours"))
+    biases = checkpoint(
+        aggregate(
+            compared, [*_SERIES, "peers"], "avg(distance) AS bias", "var_pop(distance) AS scatter", "count(*) AS hours"
+        )
+    )
     # Four in five normally distributed values lie within 1.28 standard deviations.
     kind = ["value_parameter", "peers"]
     usual = Lookup.of(aggregate(biases, kind, "percentile_approx(abs(bias), 0.8) / 1.28 AS usual_bias"))

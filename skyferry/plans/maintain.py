@@ -34,7 +34,9 @@ def upsert_facts(store: FactStore, facts: DataFrame) -> None:
     The store's ``change`` column tells afterwards whether a fact 'replaced' something or was 'inserted'.
     """
     winners = Lookup.of(newest_per_key(facts))
-    store.replace_keys(winners, stamped(store.mark_new(winners.rows), "file_path", "IF(is_new, 'inserted', 'replaced')"))
+    store.replace_keys(
+        winners, stamped(store.mark_new(winners.rows), "file_path", "IF(is_new, 'inserted', 'replaced')")
+    )
 
 
 def repair_store(store: FactStore, normalization: Normalization) -> DataFrame:
@@ -63,7 +65,9 @@ def reload_year(store: FactStore, normalization: Normalization, year: int) -> Da
     fresh = checkpoint(normalization.facts().where(f"{VALID_YEAR} = {year:d}").selectExpr("table_name", *FACT))
     renewed = Lookup.of(fresh.selectExpr(*series).distinct())
     before, that_year = store.read(), store.read([year])
-    store.replace(stamped(fresh, "table_name", "'reloaded'"), [year], kept=join_lookup(that_year, renewed, series, "anti"))
+    store.replace(
+        stamped(fresh, "table_name", "'reloaded'"), [year], kept=join_lookup(that_year, renewed, series, "anti")
+    )
     counted = {
         "rows_before": before,
         "rows_deleted": join_lookup(that_year, renewed, series, "semi"),
@@ -72,7 +76,10 @@ def reload_year(store: FactStore, normalization: Normalization, year: int) -> Da
     }
     return tally(
         ["dataprovider", "valid_year"],
-        *(rows.selectExpr("dataprovider", f"{VALID_YEAR} AS valid_year", f"1L AS {name}") for name, rows in counted.items()),
+        *(
+            rows.selectExpr("dataprovider", f"{VALID_YEAR} AS valid_year", f"1L AS {name}")
+            for name, rows in counted.items()
+        ),
     )
 
 

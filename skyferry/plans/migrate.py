@@ -52,7 +52,9 @@ class Conversion:
 
     def read_back(self, load_files: TextFolder) -> LoadFiles:
         """The load files of the accepted spools as they are on disk, each under the path of its spool."""
-        spools = self.files.where(ACCEPTED).select("file_path AS spool", f"{counterpart_path(FileKind.LOAD)} AS file_path")
+        spools = self.files.where(ACCEPTED).select(
+            "file_path AS spool", f"{counterpart_path(FileKind.LOAD)} AS file_path"
+        )
         lines = join_lookup(load_files.read_lines(f"*.{FileKind.LOAD}"), spools, ["file_path"])
         return LoadFiles(lines.selectExpr("spool AS file_path", "line_no", "line", "modified_at"))
 
@@ -100,7 +102,9 @@ class Migration:
         else:
             facts = append_new(self.store, conversion.facts)
         status = f"IF({ACCEPTED}, '{'dry_run' if self.dry_run else 'loaded'}', status) AS status"
-        return self.reports.write("migration", with_fact_counts(conversion.files.rows.selectExpr("file_path", "table_name", status), facts))
+        return self.reports.write(
+            "migration", with_fact_counts(conversion.files.rows.selectExpr("file_path", "table_name", status), facts)
+        )
 
 
 def append_new(store: FactStore, facts: DataFrame) -> DataFrame:

@@ -63,4 +63,6 @@ class Replay:
         groups = aggregate(register_groups(self.store, facts), ["file_path"], "count(*) AS group_count")
         files = staged.files.rows.selectExpr("file_path", f"IF({GOOD}, 'loaded', status) AS status")
         outcomes = with_fact_counts(files, append_new(self.store, facts)).join(groups, "file_path", "left")
-        return self.reports.write("replay", outcomes.selectExpr("* EXCEPT (group_count)", "coalesce(group_count, 0) AS new_groups"))
+        return self.reports.write(
+            "replay", outcomes.selectExpr("* EXCEPT (group_count)", "coalesce(group_count, 0) AS new_groups")
+        )

@@ -28,7 +28,9 @@ class ResumableMigration:
     leaves each file either finished or untouched, and readers never see part of one.
     """
 
-    def __init__(self, store: FactStore, catalogs: Catalogs, settings: Settings = DEFAULTS, files_per_wave: int = 5_000):
+    def __init__(
+        self, store: FactStore, catalogs: Catalogs, settings: Settings = DEFAULTS, files_per_wave: int = 5_000
+    ):
         self.store = store
         self.catalogs = catalogs
         self.settings = settings
@@ -62,7 +64,10 @@ class ResumableMigration:
         step = Step(_WRITER, self.store.last_step(_WRITER) + 1)
         conversion = Conversion(lines, self.catalogs, self.settings)
         entries = conversion.files.rows.selectExpr(
-            "file_path", f"IF({ACCEPTED}, 'loaded', status) AS status", f"{run} AS finished_in", f"{step.number} AS wave"
+            "file_path",
+            f"IF({ACCEPTED}, 'loaded', status) AS status",
+            f"{run} AS finished_in",
+            f"{step.number} AS wave",
         )
         self._ledger.replace(entries, partitions=[step.number])
         self.store.append(stamped(conversion.facts, origin="file_path"), step)

@@ -7,7 +7,7 @@ from skyferry.functions.names import STATION as STATION_OF_TABLE
 from skyferry.functions.sql import commas
 from skyferry.operators.lookup import Lookup, join_lookup
 from skyferry.operators.normalize import Normalization
-from skyferry.operators.relational import aggregate, union_all
+from skyferry.operators.relational import aggregate
 from skyferry.schemas import FACT, FACT_KEY, STATION
 from skyferry.settings import DEFAULTS, Settings
 from skyferry.sources.archive import SourceCopy
@@ -26,10 +26,14 @@ def merge_stations(catalog: DataFrame, entries: DataFrame) -> DataFrame:
     edits = aggregate(entries.where(USABLE_ENTRY), ["synop"], f"max_by({_DETAILS}, line_no) AS new")
     both = catalog.selectExpr("synop", f"{_DETAILS} AS old").join(edits, "synop", "full")
     outcome = "CASE WHEN old IS NULL THEN 'inserted' WHEN new != old THEN 'updated' ELSE 'unchanged' END"
-    return both.selectExpr("synop", "coalesce(new, old) AS details", f"{outcome} AS outcome").select("synop", "details.*", "outcome")
+    return both.selectExpr("synop", "coalesce(new, old) AS details", f"{outcome} AS outcome").select(
+        "synop", "details.*", "outcome"
+    )
 
 
-def station_changes(source: SourceCopy, catalogs: Catalogs, new_stations: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def station_changes(
+    source: SourceCopy, catalogs: Catalogs, new_stations: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The facts that only one of two station catalogs yields, with the ``direction`` 'add' or 'remove'.
 
     They are the facts issued between a station's two start dates, where no date means never. So the source

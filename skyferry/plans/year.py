@@ -19,7 +19,13 @@ from skyferry.sources.text_reader import TextFolder
 
 
 def migrate_year(
-    source: Source, catalogs: Catalogs, year: int, staging: str, store: FactStore, reports: Reports, settings: Settings = DEFAULTS
+    source: Source,
+    catalogs: Catalogs,
+    year: int,
+    staging: str,
+    store: FactStore,
+    reports: Reports,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Extract, convert and load the source rows of one year. Each stage reads the files that the one before wrote.
 
@@ -29,7 +35,9 @@ def migrate_year(
     """
     catalogs.check()
     spools, load_files = (TextFolder(store.spark, f"{staging}/{year}/{kind}", kind) for kind in FileKind)
-    extracted = Extraction(source, catalogs, spools, reports, replace(settings, row_filter=f"aar = {year:d}")).all_models()
+    extracted = Extraction(
+        source, catalogs, spools, reports, replace(settings, row_filter=f"aar = {year:d}")
+    ).all_models()
 
     conversion = Conversion(staged_spools(spools.read_lines(), catalogs.models), catalogs, settings)
     conversion.write_load_files(load_files)
@@ -47,10 +55,13 @@ def migrate_year(
     )
     checked = reports.write("load_check", checked.selectExpr("*", "fact_count = stored_count AS ok"))
 
-    converted = conversion.files.rows.selectExpr("table_name", f"{origin} AS origin", f"IF({ACCEPTED}, 'loaded', status) AS outcome")
+    converted = conversion.files.rows.selectExpr(
+        "table_name", f"{origin} AS origin", f"IF({ACCEPTED}, 'loaded', status) AS outcome"
+    )
     outcomes = extracted.join(converted.join(checked, "origin", "left"), "table_name", "left").selectExpr(
         "table_name",
-        "CASE WHEN status != 'extracted' THEN status WHEN NOT ok THEN 'incomplete' ELSE coalesce(outcome, 'no_rows') END AS status",
+        """CASE WHEN status != 'extracted' THEN status
+                WHEN NOT ok THEN 'incomplete' ELSE coalesce(outcome, 'no_rows') END AS status""",
         "rows_written",
         "coalesce(stored_count, 0) AS fact_count",
     )

@@ -6,7 +6,15 @@ from skyferry.operators.relational import union_all
 from skyferry.plans import stations
 from skyferry.queries.workspace import Workspace
 from skyferry.schemas import FACT
-from skyferry.sources.catalog_files import LEVELS, PARAMETERS, PROVIDERS, STATIONS, find_faults, read_catalog_lines, read_entries
+from skyferry.sources.catalog_files import (
+    LEVELS,
+    PARAMETERS,
+    PROVIDERS,
+    STATIONS,
+    find_faults,
+    read_catalog_lines,
+    read_entries,
+)
 from skyferry.sources.text_writer import unpack_lines
 
 

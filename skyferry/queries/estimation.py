@@ -2,7 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyferry.operators.regression import DEW_POINT, TEMPERATURE_CORRECTION, Model, Task, correctable_rows, dew_point_rows
+from skyferry.operators.regression import (
+    DEW_POINT,
+    TEMPERATURE_CORRECTION,
+    Model,
+    Task,
+    correctable_rows,
+    dew_point_rows,
+)
 from skyferry.queries.workspace import Workspace
 from skyferry.sources.scratch import checkpoint
 

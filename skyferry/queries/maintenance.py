@@ -8,7 +8,7 @@ from skyferry.schemas import FACT, STORED_FACT
 
 
 def repair_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Restore missing facts and replace wrong or doubled ones from the source, and return the whole store afterwards."""
+    """Restore missing facts and replace wrong or doubled ones from the source, and return the whole store."""
     work = Workspace(spark, data_dir)
     store = work.store_copy()
     maintain.repair_store(store, work.normalization())
@@ -16,7 +16,7 @@ def repair_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the good load files into the store, the newest file's value winning, and return the whole store afterwards."""
+    """Merge the good load files into the store, the newest file's value winning, and return the whole store."""
     work = Workspace(spark, data_dir)
     store, staged = work.store_copy(), work.staged_load_files()
     work.reports.write("rejected_load_files", staged.rejected())

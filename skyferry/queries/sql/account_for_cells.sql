@@ -9,7 +9,8 @@ SELECT t.table_name,
        count(copy) AS cell_count,
        count(copy) FILTER (status != 'accepted') AS rejected_cells,
        count(copy) FILTER (status = 'accepted' AND copy > 1) AS repeated_cells,
-       count(copy) FILTER (status = 'accepted' AND copy = 1 AND (fromtime IS NULL OR reference_time <= fromtime)) AS early_cells,
+       count(copy) FILTER (status = 'accepted' AND copy = 1 AND (fromtime IS NULL OR reference_time <= fromtime))
+           AS early_cells,
        (SELECT count(*) FROM expected_facts e WHERE e.table_name = t.table_name) AS fact_count
 FROM screen_tables t
 LEFT JOIN cells USING (table_name)

@@ -5,4 +5,5 @@ FROM source_cells
 JOIN merge_station_catalog merged ON merged.synop = placename
 LEFT JOIN station_catalog earlier ON earlier.synop = placename
 WHERE all_times_valid
-  AND coalesce(reference_time > merged.fromtime::TIMESTAMP, false) != coalesce(reference_time > earlier.fromtime::TIMESTAMP, false)
+  AND coalesce(reference_time > merged.fromtime::TIMESTAMP,
+      false) != coalesce(reference_time > earlier.fromtime::TIMESTAMP, false)

@@ -7,7 +7,8 @@ SELECT file_name, line_no, len(raw) = first(len(raw)) OVER in_file AS complete,
        list_transform(raw, lambda field:
            nullif(nullif(if(file_name = 'stations.txt', trim(field, ' ' || chr(9)), field), ''), 'NA')) AS fields,
        list_transform(fields, lambda field: if(
-           regexp_full_match(field, ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *') AND isfinite(try_cast(field AS DOUBLE)),
+           regexp_full_match(field, ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *')
+               AND isfinite(try_cast(field AS DOUBLE)),
            try_cast(field AS DOUBLE), NULL)) AS numbers
 FROM content
 WINDOW in_file AS (PARTITION BY file_name ORDER BY line_no)

@@ -1,5 +1,6 @@
 -- uses: source_tables, count_source_rows, sliced_facts
-SELECT table_name, first_year, last_year, source_rows, coalesce(facts, 0) AS fact_count, fact_count > 0 OR source_rows = 0 AS ok
+SELECT table_name, first_year, last_year, source_rows, coalesce(facts, 0) AS fact_count,
+       fact_count > 0 OR source_rows = 0 AS ok
 FROM count_source_rows
 JOIN source_tables USING (table_name)
 LEFT JOIN (

@@ -3,7 +3,8 @@
 SELECT table_name, code, niva, factor, addend, level_name IS NOT NULL AS upper_air,
        {dataprovider: dataprovider, placename: station, value_parameter: valueparametername,
         level_parameter: if(upper_air, level_name, groundlevelparametername),
-        level_from: if(upper_air, level_value, groundlevel), level_to: if(upper_air, level_value, groundlevel)} AS series
+        level_from: if(upper_air, level_value, groundlevel), level_to: if(upper_air, level_value, groundlevel)}
+            AS series
 FROM source_tables
 JOIN source_columns USING (table_name)
 JOIN value_parameters ON code = column_name

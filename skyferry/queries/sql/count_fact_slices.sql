@@ -1,5 +1,6 @@
 WITH reads AS (
-    SELECT *, try(make_timestamp(first_year, 1, 1, 0, 0, 0)) AS opens, try(make_timestamp(last_year, 12, 31, 23, 0, 0)) AS closes
+    SELECT *, try(make_timestamp(first_year, 1, 1, 0, 0, 0)) AS opens,
+           try(make_timestamp(last_year, 12, 31, 23, 0, 0)) AS closes
     FROM slice_requests WHERE first_year BETWEEN 1 AND last_year AND last_year <= 9999
 )
 SELECT request_id, coalesce(facts, 0) AS fact_count, min_value, max_value

@@ -1,6 +1,7 @@
 -- uses: value_parameters
 SELECT * FROM (
-    SELECT dataprovider, placename, reference_time, valid_from AS valid_time, lower(code) AS name, (value - addend) / factor AS number
+    SELECT dataprovider, placename, reference_time, valid_from AS valid_time, lower(code) AS name,
+           (value - addend) / factor AS number
     FROM stored_facts JOIN value_parameters
         ON value_parameter = valueparametername AND level_parameter IS NOT DISTINCT FROM groundlevelparametername
         AND level_from IS NOT DISTINCT FROM groundlevel AND level_to IS NOT DISTINCT FROM groundlevel

@@ -7,5 +7,6 @@ WITH steps AS (
     SELECT dataprovider, step AS cadence_hours FROM steps WHERE step > 0 GROUP BY dataprovider, step
     QUALIFY row_number() OVER (PARTITION BY dataprovider ORDER BY count(*) DESC, step) = 1
 )
-SELECT dataprovider, placename, last_run, next_run, cadence_hours, ceil(step / cadence_hours)::BIGINT - 1 AS missing_runs
+SELECT dataprovider, placename, last_run, next_run, cadence_hours,
+       ceil(step / cadence_hours)::BIGINT - 1 AS missing_runs
 FROM steps JOIN cadences USING (dataprovider) WHERE step > cadence_hours

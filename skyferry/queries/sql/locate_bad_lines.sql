@@ -7,7 +7,8 @@ SELECT * FROM (
            line
     FROM parsed_spool_lines WHERE names IS NOT NULL
     UNION ALL
-    SELECT file_path, line_no, CASE WHEN line_no = 1 AND NOT is_header THEN 'bad_header' WHEN malformed THEN 'malformed_line' END, line
+    SELECT file_path, line_no, CASE WHEN line_no = 1 AND NOT is_header THEN 'bad_header'
+               WHEN malformed THEN 'malformed_line' END, line
     FROM parsed_load_lines
 )
 WHERE reason IS NOT NULL

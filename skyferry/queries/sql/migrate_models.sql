@@ -6,5 +6,6 @@ WITH facts AS (
 )
 SELECT file_path, table_name, if(status = 'accepted', 'loaded', status) AS status,
        (SELECT count(*) FROM facts WHERE facts.file_path = s.file_path) AS fact_count,
-       (SELECT count(*) FROM facts ANTI JOIN keyed_store USING (fact_key) WHERE facts.file_path = s.file_path) AS added_count
+       (SELECT count(*) FROM facts ANTI JOIN keyed_store USING (fact_key) WHERE facts.file_path = s.file_path)
+           AS added_count
 FROM screen_spools s

@@ -2,7 +2,8 @@
 -- uses: staged_lines
 SELECT file_path, line_no, line, modified_at, string_split(line, chr(9)) AS fields,
        list_transform(fields, lambda field: if(
-           regexp_full_match(field, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') AND isfinite(try_cast(field AS DOUBLE)),
+           regexp_full_match(field, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+               AND isfinite(try_cast(field AS DOUBLE)),
            try_cast(field AS DOUBLE), NULL)) AS numbers,
        list_transform(fields[3:5], lambda field: if(
            regexp_full_match(field, '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d\+00') AND field >= '0001',

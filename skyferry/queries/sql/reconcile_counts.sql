@@ -13,7 +13,8 @@ FROM (
 FULL JOIN (
     SELECT table_name, first_year AS valid_year, code, count(*) AS in_store
     FROM sliced_facts
-    JOIN checked_series ON series = struct_pack(dataprovider, placename, value_parameter, level_parameter, level_from, level_to)
+    JOIN checked_series ON series = struct_pack(dataprovider, placename, value_parameter, level_parameter, level_from,
+        level_to)
     WHERE first_year = last_year
     GROUP BY ALL
 ) USING (table_name, valid_year, code)

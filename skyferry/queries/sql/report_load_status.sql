@@ -9,7 +9,8 @@ WITH screened AS (
 )
 SELECT table_name, sum(row_count)::BIGINT AS source_rows,
        count(*) FILTER (step = 2) AS spools, count(*) FILTER (step = 2 AND status != 'accepted') AS rejected_spools,
-       count(*) FILTER (step = 3) AS load_files, count(*) FILTER (step = 3 AND status != 'accepted') AS rejected_load_files,
+       count(*) FILTER (step = 3) AS load_files,
+       count(*) FILTER (step = 3 AND status != 'accepted') AS rejected_load_files,
        first(kind || ': ' || status ORDER BY step, status) FILTER (status != 'accepted') AS problem,
        coalesce(max(facts), 0) AS stored_count,
        CASE WHEN stored_count > 0 THEN 'loaded'

@@ -9,4 +9,5 @@ SELECT table_name, model, station, dataprovider,
             ELSE 'accepted' END AS status,
        coalesce(all_rows, 0) AS row_count
 FROM source_tables
-LEFT JOIN (SELECT table_name, count(*) AS all_rows, count(valid_time) AS valid_rows FROM timed_rows GROUP BY ALL) USING (table_name)
+LEFT JOIN (SELECT table_name, count(*) AS all_rows, count(valid_time) AS valid_rows FROM timed_rows GROUP BY ALL)
+    USING (table_name)

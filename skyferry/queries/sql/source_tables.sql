@@ -7,7 +7,8 @@ FROM (
            regexp_extract(table_name, '^(.*)_', 1) AS model,
            regexp_extract(table_name, '[^_]*$') AS station,
            count(column_no) > 0 AS in_dictionary,
-           coalesce(list(column_name ORDER BY column_no) FILTER (column_no <= 5) = ['AAR', 'MND', 'DAG', 'TIM', 'PROG'], false)
+           coalesce(list(column_name ORDER BY column_no) FILTER (column_no <= 5) = ['AAR', 'MND', 'DAG', 'TIM',
+               'PROG'], false)
                AS header_ok,
            max(column_name) FILTER (column_no = 6) AS level_code
     FROM (SELECT table_name FROM source_columns UNION SELECT table_name FROM forecast_rows)

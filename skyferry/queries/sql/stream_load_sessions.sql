@@ -7,7 +7,8 @@ WITH instants AS (
 SELECT dataprovider, namespace, placename, min(stored_at) AS session_start, max(stored_at) AS session_end,
        sum(facts)::BIGINT AS fact_count
 FROM (
-    SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY dataprovider, namespace, placename ORDER BY stored_at) AS pauses
+    SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY dataprovider, namespace, placename ORDER BY stored_at)
+               AS pauses
     FROM instants
 )
 GROUP BY dataprovider, namespace, placename, pauses

@@ -9,8 +9,10 @@ UNION ALL
 SELECT * FROM (
     SELECT table_name, 'count', valid_year, code, NULL, source_rows, fact_count FROM reconcile_counts WHERE NOT ok
     UNION ALL
-    SELECT table_name, verdict, valid_year, code, niva, source_rows, fact_count FROM compare_values WHERE verdict != 'ok'
+    SELECT table_name, verdict, valid_year, code, niva, source_rows, fact_count FROM compare_values
+    WHERE verdict != 'ok'
 ) finer
 WHERE NOT EXISTS (
-    SELECT 1 FROM check_presence p WHERE NOT ok AND p.table_name = finer.table_name AND valid_year BETWEEN first_year AND last_year
+    SELECT 1 FROM check_presence p WHERE NOT ok AND p.table_name = finer.table_name AND valid_year BETWEEN first_year
+               AND last_year
 )

@@ -6,7 +6,8 @@ WITH source AS (
     FROM forecast_rows GROUP BY forecast
 )
 SELECT file_path, table_name, count(*) AS data_lines,
-       count(*) FILTER (list_contains(variants, [dd, ff, tt, tt_k, td, rr, p, n, ch, fg, cl, cm, uu, z, xx])) AS same_lines,
+       count(*) FILTER (list_contains(variants, [dd, ff, tt, tt_k, td, rr, p, n, ch, fg, cl, cm, uu, z, xx]))
+           AS same_lines,
        count(variants) - same_lines AS changed_lines, data_lines - count(variants) AS unknown_lines
 FROM union_spool_tables LEFT JOIN source ON forecast = struct_pack(table_name, aar, mnd, dag, tim, prog, niva)
 GROUP BY file_path, table_name

@@ -11,16 +11,15 @@ from skyferry.sources import load_files, spools
 
 
 def scan_model_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each model's spools and load files as found in its folders, with their line counts, and the models that have none."""
+    """Each model's spools and load files as found in its folders, with line counts, and the models without any."""
     work = Workspace(spark, data_dir)
-    spool_lines, load_lines = (work.unpacked(kind, keep_numbers=False).read_lines(f"*.{kind}") for kind in FileKind)
-    return files_by_model(list_staged_files(spool_lines, load_lines, work.catalogs.models), work.catalogs.models)
+    folders = (work.unpacked(kind, keep_numbers=False) for kind in FileKind)
+    return files_by_model(list_staged_files(*folders, work.catalogs.models), work.catalogs.models)
 
 
 def find_stale_load_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per batch and table, whether its load file is missing or older than its spool: the plan for an incremental conversion."""
-    work = Workspace(spark, data_dir)
-    return conversion_state(list_staged_files(work["spool_lines"], work["load_lines"], work.catalogs.models))
+    """Plan an incremental conversion: per batch and table, whether its load file is missing or out of date."""
+    return conversion_state(Workspace(spark, data_dir).staged_files())
 
 
 def read_spools(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,15 +46,17 @@ def screen_spools(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_load_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed facts of the good staged load files, each with its file's provider and namespace. Other files are reported."""
+    """The typed facts of the good load files, with their file's provider and namespace. Other files are reported."""
     work = Workspace(spark, data_dir)
-    staged = load_files.LoadFiles.staged(work.unpacked(FileKind.LOAD).read_lines(f"*.{FileKind.LOAD}"), work.catalogs.models)
+    staged = load_files.LoadFiles.staged(
+        work.unpacked(FileKind.LOAD).read_lines(f"*.{FileKind.LOAD}"), work.catalogs.models
+    )
     work.reports.write("rejected_load_files", staged.rejected())
     return staged.facts().drop("modified_at")
 
 
 def locate_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the lines that make staged spools and load files fail to a quarantine table, so that they can be corrected."""
+    """Quarantine the lines that make staged spools and load files fail, so that they can be corrected."""
     work = Workspace(spark, data_dir)
     bad_lines = union_all(
         spools.bad_spool_lines(work.staged_spools()),
@@ -75,7 +76,7 @@ def write_spools(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_load_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the store as one load file per provider, namespace and place, and return control figures read from the files."""
+    """Export the store as one load file per provider, namespace and place, and sum up what the files hold."""
     work = Workspace(spark, data_dir)
     folder = work.text_folder(FileKind.LOAD)
     load_files.export_facts(folder, work["stored_facts"])

@@ -19,7 +19,9 @@ def read_fact_slice(
 ) -> DataFrame:
     """The stored facts of one provider, place and range of years; optionally of one parameter and level only."""
     stored = Workspace(spark, data_dir)["stored_facts"]
-    return slices.read_slice(stored, dataprovider, placename, first_year, last_year, **parameter_and_level).selectExpr(*FACT)
+    return slices.read_slice(
+        stored, dataprovider, placename, first_year, last_year, **parameter_and_level
+    ).selectExpr(*FACT)
 
 
 def count_fact_slices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +66,7 @@ def clip_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def detect_suspect_loads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored series ranked by how likely a faulty load distorted them, judged by other providers and nearby stations."""
+    """Stored series ranked by how likely a faulty load distorted them, going by other providers and stations."""
     return suspects.rank_suspect_series(_migrated_facts(spark, data_dir), Workspace(spark, data_dir).catalogs)
 
 

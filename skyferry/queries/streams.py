@@ -29,13 +29,18 @@ def stream_normalize_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_load_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow a running migration by the facts stored per provider and hour."""
     work = Workspace(spark, data_dir)
-    return replay(LoadProgress(spark, work.output), work["stored_facts"].select("dataprovider", "valid_from", "stored_at"))
+    return replay(
+        LoadProgress(spark, work.output), work["stored_facts"].select("dataprovider", "valid_from", "stored_at")
+    )
 
 
 def stream_load_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The separate loads of each provider and place, which reveal reloads and interrupted loads."""
     work = Workspace(spark, data_dir)
-    return replay(LoadSessions(spark, work.output), work["stored_facts"].select("dataprovider", "namespace", "placename", "stored_at"))
+    return replay(
+        LoadSessions(spark, work.output),
+        work["stored_facts"].select("dataprovider", "namespace", "placename", "stored_at"),
+    )
 
 
 def stream_run_completeness(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,10 +56,9 @@ def preview_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spool lines, load file lines and stored facts per table, and whether they agree; written as one report per model."""
+    """Spool lines, load file lines and stored facts per table, and whether they agree; one report per model."""
     work = Workspace(spark, data_dir)
-    files = staging.list_staged_files(work["spool_lines"], work["load_lines"], work.catalogs.models)
-    audit = staging.audit_files(files, work["stored_facts"], work.catalogs)
+    audit = staging.audit_files(work.staged_files(), work["stored_facts"], work.catalogs)
     return work.reports.write("file_audit", audit, "tablemodelname").drop("tablemodelname")
 
 
@@ -77,13 +76,13 @@ def diff_source_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def estimate_mismatch_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per provider, the share of the source that is missing or wrong in the store, estimated from a sample of all of it."""
+    """Per provider, the share of the source that is missing or wrong in the store, estimated from a sample."""
     work = Workspace(spark, data_dir)
     return diff.estimate_mismatch_rate(work.normalization(), work["stored_facts"])
 
 
 def learn_unit_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The conversion that each table's load really applied, beside the catalog's, to expose forgotten ones and shifts."""
+    """The conversion that each load really applied, beside the catalog's, to expose forgotten ones and shifts."""
     work = Workspace(spark, data_dir)
     return diff.learn_conversions(work.normalization(), work["stored_facts"])
 

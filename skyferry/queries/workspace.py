@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 
 from skyferry.functions.names import FileKind
 from skyferry.operators.normalize import Normalization
+from skyferry.operators.staging import list_staged_files
 from skyferry.sources.archive import Archive
 from skyferry.sources.load_files import LoadFiles
 from skyferry.sources.scratch import scratch_path
 from skyferry.sources.spools import staged_spools
 from skyferry.sources.store import FactStore, Reports
-from skyferry.sources.text_reader import TextFolder
+from skyferry.sources.text_reader import LineTable, TextFolder
 from skyferry.sources.text_writer import unpack_lines
 
 LINE_TABLES = {FileKind.SPOOL: "spool_lines", FileKind.LOAD: "load_lines"}
@@ -47,6 +48,9 @@ class Workspace(Archive):
     def spools_on_disk(self) -> DataFrame:
         return staged_spools(self.unpacked(FileKind.SPOOL).read_lines(f"*.{FileKind.SPOOL}"), self.catalogs.models)
 
+    def staged_files(self) -> DataFrame:
+        return list_staged_files(*(LineTable(self[table]) for table in LINE_TABLES.values()), self.catalogs.models)
+
     def staged_spools(self) -> DataFrame:
         return staged_spools(self["spool_lines"], self.catalogs.models)
 

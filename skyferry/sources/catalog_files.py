@@ -50,7 +50,9 @@ FILES: Mapping[str, CatalogFile] = {
 def read_catalog_lines(spark: SparkSession, folder: str) -> DataFrame:
     """file_name, line_no and line of the catalog files in a folder."""
     lines = TextFolder(spark, folder, "catalogs").read_lines("*.txt")
-    return lines.where(f"file_path = 'catalogs/' || {FILE_NAME}").selectExpr(f"{FILE_NAME} AS file_name", "line_no", "line")
+    return lines.where(f"file_path = 'catalogs/' || {FILE_NAME}").selectExpr(
+        f"{FILE_NAME} AS file_name", "line_no", "line"
+    )
 
 
 def read_catalogs(spark: SparkSession, folder: str) -> Catalogs:

@@ -26,9 +26,6 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
-    def exists(self) -> bool:
-        return self._fs.exists(self._new_path(self.path))
-
     def glob(self, pattern: str) -> list[str]:
         """The names that match, in order."""
         found = self._fs.globStatus(self._at(pattern))
@@ -39,11 +36,6 @@ class Folder:
         text = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
         return sorted(f",{text[1:-1]}".split(f",{self.path}/")[1:])
 
-    def size_and_time(self, name: str) -> tuple[int, int]:
-        """A file's length in bytes and when it was written, in milliseconds since 1970."""
-        status = self._fs.getFileStatus(self._at(name))
-        return status.getLen(), status.getModificationTime()
-
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._at(name))
         try:
@@ -65,7 +57,7 @@ class Folder:
     @contextmanager
     def workbench(self) -> Iterator[str]:
         """The name of a new subfolder that readers ignore and that is removed again afterwards."""
-        name = f"_writing-{uuid.uuid4().hex}"
+        name = f"_temporary-{uuid.uuid4().hex}"
         self._fs.mkdirs(self._at(name))
         try:
             yield name

@@ -130,15 +130,12 @@ def export_facts(target: TextFolder, facts: DataFrame) -> None:
 
     A file's name ends in a digest of the three, so names that differ only in case or spacing stay apart.
     """
-
-    def readable(name: str) -> str:
-        return f"left(regexp_replace({name}, '[^A-Za-z0-9]+', '-'), 60)"
-
+    folder, name = (f"left(regexp_replace({text}, '[^A-Za-z0-9]+', '-'), 60)" for text in ("dataprovider", "placename"))
     digest = rf"left(sha2(concat_ws('\t', {commas(PLACE_KEY)}), 256), 24)"
     writable = facts.where(WRITABLE)
     files = aggregate(writable, PLACE_KEY, "count(*) AS line_count").selectExpr(
         "*",
-        f"'load/' || {readable('dataprovider')} || '/' || {readable('placename')} || '.' || {digest} || '.load' AS file_path",
+        f"format_string('load/%s/%s.%s.load', {folder}, {name}, {digest}) AS file_path",
         f"{HEADER_LINE} AS header",
     )
     write_files(target, Lookup.of(files), writable.selectExpr(*PLACE_KEY, f"{FACT_LINE} AS line"), list(PLACE_KEY))

@@ -4,9 +4,16 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyferry.sources.filesystem import Folder
+
+_temporary_scratch: ContextVar[str | None] = ContextVar("temporary_scratch", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names. Only a local session may do without the setting."""
@@ -27,7 +34,20 @@ def _temporary_folder(master: str) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder."""
-    return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    parent = _temporary_scratch.get() or shared_folder(spark).rstrip("/")
+    return f"{parent}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Put the block's scratch paths into a new subfolder that is removed afterwards. Use results before that."""
+    shared = Folder(spark, shared_folder(spark))
+    with shared.workbench() as name:
+        token = _temporary_scratch.set(shared / name)
+        try:
+            yield
+        finally:
+            _temporary_scratch.reset(token)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

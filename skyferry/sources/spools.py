@@ -13,7 +13,15 @@ from pyspark.sql import DataFrame
 from skyferry.catalogs import Catalogs
 from skyferry.functions.names import FILE_TABLE, FileKind, is_staged, path_segment
 from skyferry.functions.sql import commas, literal, matches, quoted, text_array
-from skyferry.functions.text import DECIMAL_PATTERN, number_or_null, or_na, parse_number, tokens, two_decimals, whole_number
+from skyferry.functions.text import (
+    DECIMAL_PATTERN,
+    number_or_null,
+    or_na,
+    parse_number,
+    tokens,
+    two_decimals,
+    whole_number,
+)
 from skyferry.functions.times import VALID_TIME
 from skyferry.operators.lookup import Lookup, join_lookup
 from skyferry.operators.normalize import ROW_CONTEXT, TABLE_CONTEXT, cells_to_facts, place_rows, value_columns
@@ -49,12 +57,16 @@ def _with_time_columns(lines: DataFrame) -> DataFrame:
     """Add ``tokens``, and the first five as the time columns, null unless they are whole numbers."""
     words = (f"get(tokens, {index}) AS {name}_token" for index, name in enumerate(TIME_COLUMNS))
     wholes = (f"{whole_number(f'{name}_token')} AS {name}" for name in TIME_COLUMNS)
-    return compute_once(compute_once(lines, _TOKENS).selectExpr("*", *words), *wholes).selectExpr(*lines.columns, "tokens", *TIME_COLUMNS)
+    return compute_once(compute_once(lines, _TOKENS).selectExpr("*", *words), *wholes).selectExpr(
+        *lines.columns, "tokens", *TIME_COLUMNS
+    )
 
 
 def first_headers(lines: DataFrame) -> Lookup:
     """Per file with a header: the first header's line number and its names as ``columns``."""
-    first = aggregate(lines.where(_IS_HEADER), ["file_path"], "min(line_no) AS header_no", "min_by(line, line_no) AS header")
+    first = aggregate(
+        lines.where(_IS_HEADER), ["file_path"], "min(line_no) AS header_no", "min_by(line, line_no) AS header"
+    )
     return Lookup.of(first.selectExpr("file_path", "header_no", f"{tokens('header')} AS columns"))
 
 
@@ -62,7 +74,9 @@ def read_tokens(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """One row per token of the data lines that fit their file's header, and the data lines that do not."""
     data = compute_once(join_lookup(lines.where(_IS_DATA), first_headers(lines), ["file_path"]), _TOKENS)
     fits = "size(tokens) = size(columns)"
-    cells = data.where(fits).selectExpr("file_path", "line_no", "posexplode(arrays_zip(columns, tokens)) AS (index, cell)")
+    cells = data.where(fits).selectExpr(
+        "file_path", "line_no", "posexplode(arrays_zip(columns, tokens)) AS (index, cell)"
+    )
     values = cells.selectExpr(
         "file_path",
         "line_no",
@@ -82,7 +96,9 @@ def screen_spools(lines: DataFrame, catalogs: Catalogs, settings: Settings = DEF
     One pass is enough: every data line fits the header if the narrowest and the widest do.
     """
     parsed = _with_time_columns(
-        lines.selectExpr("file_path", "line_no", f"IF({_IS_HEADER}, line, NULL) AS header", f"IF({_IS_DATA}, line, NULL) AS line")
+        lines.selectExpr(
+            "file_path", "line_no", f"IF({_IS_HEADER}, line, NULL) AS header", f"IF({_IS_DATA}, line, NULL) AS line"
+        )
     )
     # Data lines fall into one group per file, and headers into one per spelling.
     parts = aggregate(
@@ -139,7 +155,9 @@ def spool_facts(lines: DataFrame, files: Lookup, catalogs: Catalogs, settings: S
     rows = _with_time_columns(join_lookup(distinct, accepted, ["file_path"]))
     placed = place_rows(rows.selectExpr("*", f"{number_or_null(_SIXTH_TOKEN)} AS {LEVEL_COLUMN}"), catalogs, settings)
     cells = placed.selectExpr("file_path", *ROW_CONTEXT, "inline(arrays_zip(columns, tokens)) AS (code, token)")
-    return cells_to_facts(cells.selectExpr("* EXCEPT (token)", f"{number_or_null('token')} AS source_value"), catalogs, settings)
+    return cells_to_facts(
+        cells.selectExpr("* EXCEPT (token)", f"{number_or_null('token')} AS source_value"), catalogs, settings
+    )
 
 
 def union_spools(lines: DataFrame, files: Lookup, catalogs: Catalogs) -> DataFrame:
@@ -160,11 +178,13 @@ def union_spools(lines: DataFrame, files: Lookup, catalogs: Catalogs) -> DataFra
 def _positions(columns: Iterable[str]) -> list[str]:
     """Per file, where each column stands in the header, counted from 1; a spool's own heading comes first."""
 
-    def position(column: str) -> str:
-        names = (HEADINGS.get(column.upper(), column.upper()), column.upper())
-        return f"coalesce({commas(f'nullif(array_position(columns, {literal(name)}), 0)' for name in dict.fromkeys(names))})"
+    def position(name: str) -> str:
+        return f"int(nullif(array_position(columns, {literal(name)}), 0))"
+
+    def either_position(name: str) -> str:
+        return f"coalesce({position(HEADINGS[name])}, {position(name)})" if name in HEADINGS else position(name)
 
-    return [f"int({position(column)}) AS at_{column}" for column in columns]
+    return [f"{either_position(column.upper())} AS at_{column}" for column in columns]
 
 
 def _number_at(column: str) -> str:
@@ -186,11 +206,8 @@ def write_spools(target: TextFolder, rows: DataFrame, columns: DataFrame, file_p
     counts = aggregate(rows, ["table_name"], "count(*) AS row_count")
     tables = _spool_layouts(columns, names).join(counts, "table_name", "left")
     tables = tables.selectExpr("*", f"{file_path} AS file_path", "coalesce(row_count, 0) AS line_count")
-    if target.folder.exists():
-        earlier = target.list_files().selectExpr("file_path", "true AS has_spool")
-        spools = Lookup.of(tables.join(earlier, "file_path", "left").where("line_count > 0 OR has_spool"))
-    else:
-        spools = Lookup.of(tables.where("line_count > 0"))
+    earlier = target.list_files().selectExpr("file_path", "true AS has_spool")
+    spools = Lookup.of(tables.join(earlier, "file_path", "left").where("line_count > 0 OR has_spool"))
 
     number = "get(numbers, index)"
     field = or_na(f"IF(index < {len(_INTEGER_COLUMNS)}, string(int({number})), {two_decimals(number)})")
@@ -203,7 +220,7 @@ def write_spools(target: TextFolder, rows: DataFrame, columns: DataFrame, file_p
 
 
 def _spool_layouts(columns: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Per table, its header and the ``indexes`` of its columns among the names; -1 for a column that is none of them."""
+    """Per table, its header and the ``indexes`` of its columns among the names; -1 for any other column."""
     index = f"int(array_position({text_array(map(str.upper, names))}, column_name)) - 1"
     heading = f"decode(column_name, {commas(literal(name) for pair in HEADINGS.items() for name in pair)}, column_name)"
     layout = f"sort_array(collect_list(struct(column_no, {heading} AS heading, {index} AS index))) AS layout"

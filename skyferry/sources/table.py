@@ -37,7 +37,7 @@ class _Listing:
 
 
 class Table:
-    """A table at ``path``, split by the integer expression ``partition_by``. Rows alike in ``cluster_by`` lie together."""
+    """A table at ``path``, split by the integer expression ``partition_by`` and clustered by some columns."""
 
     def __init__(
         self, spark: SparkSession, path: str, schema: Schema, partition_by: str = "0", cluster_by: Collection[str] = ()
@@ -60,7 +60,9 @@ class Table:
         """The current rows, of all partitions or only of the given ones."""
         listing = self._listing()
         reader = self.spark.read.schema(ddl(self.schema))
-        paths = [self.folder / name for name, part in listing.folders.items() if partitions is None or part in partitions]
+        paths = [
+            self.folder / name for name, part in listing.folders.items() if partitions is None or part in partitions
+        ]
         parts = [reader.parquet(*paths)] if paths else []
         if listing.adopted_path:
             wanted = "true" if partitions is None else one_of(self._partition_by, partitions)
@@ -83,7 +85,11 @@ class Table:
         self.replace(rows, partitions=(), step=step)
 
     def replace(
-        self, rows: DataFrame, partitions: Collection[int] | None = None, step: Step | None = None, kept: DataFrame | None = None
+        self,
+        rows: DataFrame,
+        partitions: Collection[int] | None = None,
+        step: Step | None = None,
+        kept: DataFrame | None = None,
     ) -> None:
         """Put rows in the place of the given partitions, or of the whole table. Other partitions are not rewritten.
 

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from typing import Protocol
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from skyferry.functions.sql import literal
@@ -18,7 +19,10 @@ from skyferry.operators.relational import aggregate, conform, union_all
 from skyferry.schemas import LINE
 from skyferry.sources.filesystem import Folder, glob_escape
 from skyferry.sources.scratch import materialize
-from skyferry.sources.text_tasks import VOLUME_MARK
+from skyferry.sources.text_tasks import VOLUME_MARK, open_folder
+
+# Spark would not split a file of up to this size anyway.
+SMALL_FILE_BYTES = 4 * 2**20
 
 _OR_VOLUME = f"{{,{VOLUME_MARK}*}}"
 _SCHEME_AND_HOST = "^[^/]*:(//[^/]*)?"
@@ -28,10 +32,13 @@ _MODIFIED_AT = "TIMESTAMP_NTZ '1970-01-01' + modified_millis * INTERVAL '0.001'
 
 
 class Lines(Protocol):
-    """Text files, wherever they are kept."""
+    """Text files, wherever they are kept. Results cover at least the files whose name matches the glob ``names``."""
 
     def read_lines(self, names: str = "*") -> DataFrame:
-        """A line table with at least the files whose name matches the glob, empty files included."""
+        """The line table of the files, empty ones included."""
+
+    def count_lines(self, names: str = "*") -> DataFrame:
+        """file_path, line_count and modified_at of the files, empty ones included."""
 
 
 @dataclass(frozen=True)
@@ -43,6 +50,9 @@ class LineTable:
     def read_lines(self, names: str = "*") -> DataFrame:
         return self.lines
 
+    def count_lines(self, names: str = "*") -> DataFrame:
+        return aggregate(self.lines, ["file_path"], "count(line) AS line_count", "max(modified_at) AS modified_at")
+
 
 class TextFolder:
     """The files below ``path``. In line tables, their ``file_path`` is ``<label>/<path within the folder>``."""
@@ -53,16 +63,28 @@ class TextFolder:
         self.label = label
 
     def read_lines(self, names: str = "*") -> DataFrame:
-        scan = self._scan(names)
-        return self._number_lines(scan, self._paths(scan))
+        return self._read(names, [self.folder.path])
+
+    def count_lines(self, names: str = "*") -> DataFrame:
+        volumes = self.summarize("count(*) AS size", names=names)
+        files = aggregate(
+            union_all(volumes, self.list_files()),
+            ["file_path"],
+            "sum(size) AS size",
+            "max(bytes) AS bytes",
+            "max(modified_at) AS modified_at",
+        )
+        return files.where("size IS NOT NULL OR bytes = 0").selectExpr(
+            "file_path", "coalesce(size, 0) AS line_count", "modified_at"
+        )
 
-    def list_files(self, names: str = "*") -> DataFrame:
-        """The ``file_path`` of every file whose name matches the glob."""
-        return self._paths(self._scan(names))
+    def list_files(self) -> DataFrame:
+        """file_path, modified_at and the bytes of the first volume of every file."""
+        return self._as_table(self._listing())
 
     def summarize(self, *measures: str, columns: Sequence[str] = (), names: str = "*") -> DataFrame:
         """Aggregates over ``line`` and ``columns`` per non-empty volume, with its ``file_path``, in a single pass."""
-        lines = self._scan(names).selectExpr("uri", "line", *columns)
+        lines = self._scan(names, [self.folder.path]).selectExpr("uri", "line", *columns)
         return aggregate(lines, ["uri"], *measures).selectExpr(self._file_path(), "* EXCEPT (uri)")
 
     def arrivals(self, names: str, files_per_batch: int) -> DataFrame:
@@ -79,14 +101,30 @@ class TextFolder:
 
     def read_arrived(self, batch: DataFrame, names: str) -> DataFrame:
         """The lines of a batch of ``arrivals``, and all empty files, since those never show up in a stream."""
-        paths = [self.folder / glob_escape(self._name(path)) + _OR_VOLUME for (path,) in batch.selectExpr(self._file_path()).collect()]
-        return self._number_lines(self._scan(names, paths), self.list_files(names))
-
-    def _number_lines(self, scan: DataFrame, listed: DataFrame) -> DataFrame:
-        """Turn a scan into a line table, adding those of the listed files that are empty.
-
-        A line's number is its position in its block plus the sizes of the file's earlier blocks. The scan is
-        saved first, because another pass over the files might cut the blocks elsewhere.
+        arrived = (path.removeprefix(f"{self.label}/") for (path,) in batch.selectExpr(self._file_path()).collect())
+        return self._read(names, [self.folder / (glob_escape(name) + _OR_VOLUME) for name in arrived])
+
+    def _read(self, names: str, paths: list[str]) -> DataFrame:
+        files = self._listing()
+        if all(file.size <= SMALL_FILE_BYTES and VOLUME_MARK not in name for name, file in files.items()):
+            lines = self._number_small_files(self._scan(names, paths, row_per_file=True))
+        else:
+            lines = self._number_blocks(self._scan(names, paths))
+        # Spark's scans skip files without bytes.
+        if empty := {name: file for name, file in files.items() if not file.size}:
+            lines = union_all(lines, self._as_table(empty).selectExpr("*", "0L AS line_no"))
+        return conform(lines, LINE)
+
+    def _number_small_files(self, scan: DataFrame) -> DataFrame:
+        text = r"IF(endswith(line, '\n'), left(line, length(line) - 1), line)"
+        files = scan.selectExpr(self._file_path(), _MODIFIED_AT, f"{text} AS text")
+        lines = files.selectExpr("file_path", "modified_at", r"posexplode(split(text, '\n')) AS (index, line)")
+        return lines.selectExpr("*", "index + 1L AS line_no")
+
+    def _number_blocks(self, scan: DataFrame) -> DataFrame:
+        """A line's number is its position in its block plus the sizes of the file's earlier blocks.
+
+        The scan is saved first, because another pass over the files might cut the blocks elsewhere.
         """
         lines = materialize(scan.selectExpr("*", "monotonically_increasing_id() AS position"))
         sizes = aggregate(lines, ["uri", "block", "modified_millis"], "min(position) AS start", "count(*) AS size")
@@ -99,36 +137,31 @@ class TextFolder:
                 "max(modified_millis) OVER (PARTITION BY file_path) AS modified_millis",
             )
         )
-        numbered = join_lookup(lines.drop("modified_millis"), blocks, ["uri", "block"]).selectExpr(
+        return join_lookup(lines.drop("modified_millis"), blocks, ["uri", "block"]).selectExpr(
             "file_path", "position + shift AS line_no", "line", _MODIFIED_AT
         )
-        return conform(union_all(numbered, *self._empty_files(listed, blocks)), LINE)
-
-    def _empty_files(self, listed: DataFrame, blocks: Lookup) -> list[DataFrame]:
-        """Spark's scans skip files without bytes, so these are looked for among the listed files that gave no line."""
-        stamps = {}
-        for (path,) in join_lookup(listed, blocks, ["file_path"], "anti").collect():
-            size, modified_millis = self.folder.size_and_time(self._name(path))
-            if size == 0:
-                stamps[path] = modified_millis
-        if not stamps:
-            return []
-        found = pa.table({"file_path": list(stamps), "modified_millis": list(stamps.values())})
-        return [self.spark.createDataFrame(found).selectExpr("file_path", "0L AS line_no", _MODIFIED_AT)]
-
-    def _paths(self, scan: DataFrame) -> DataFrame:
-        """The listing that Spark has made to plan a scan."""
-        files = self.spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
-        return files.where(f"{_VOLUME} = 0").selectExpr(self._file_path())
-
-    def _name(self, file_path: str) -> str:
-        return file_path.removeprefix(f"{self.label}/")
-
-    def _scan(self, names: str, paths: list[str] | None = None) -> DataFrame:
+
+    def _listing(self) -> dict[str, fs.FileInfo]:
+        """The files that Spark's scans would not take for hidden, by their path within the folder."""
+        filesystem, root = open_folder(self.folder.path)
+        entries = filesystem.get_file_info(fs.FileSelector(root, allow_not_found=True, recursive=True))
+        named = ((entry.path.removeprefix(f"{root}/"), entry) for entry in entries if entry.is_file)
+        return {name: entry for name, entry in named if not re.search("(^|/)[._]", name)}
+
+    def _as_table(self, listing: dict[str, fs.FileInfo]) -> DataFrame:
+        files = {name: file for name, file in listing.items() if VOLUME_MARK not in file.base_name}
+        columns = {
+            "file_path": pa.array([f"{self.label}/{name}" for name in files], pa.string()),
+            "bytes": pa.array([file.size for file in files.values()], pa.int64()),
+            "modified_millis": pa.array([file.mtime_ns // 10**6 for file in files.values()], pa.int64()),
+        }
+        return self.spark.createDataFrame(pa.table(columns)).selectExpr("file_path", "bytes", _MODIFIED_AT)
+
+    def _scan(self, names: str, paths: list[str], row_per_file: bool = False) -> DataFrame:
         return (
             self.spark.read.schema("value string")
             .options(lineSep="\n", recursiveFileLookup=True, pathGlobFilter=names + _OR_VOLUME)
-            .text(self.folder.path if paths is None else paths)
+            .text(paths, wholetext=row_per_file)
             .selectExpr(
                 "_metadata.file_path AS uri",
                 "_metadata.file_block_start AS block",

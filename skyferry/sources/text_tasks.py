@@ -21,9 +21,18 @@ VOLUME_MARK = ".volume-"
 DRAFT = "file_path string, volume bigint, draft string"
 
 
+def open_folder(root: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system and path for a folder as Hadoop names it."""
+    scheme, host, path = re.fullmatch("([^:/]+):(?://([^/]*))?(.*)", root).groups()
+    if scheme == "file":
+        return fs.LocalFileSystem(), path
+    filesystem, bucket = fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{host}/")
+    return filesystem, bucket.rstrip("/") + path
+
+
 def write_drafts(root: str, bench: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Write each run of lines with the same ``target`` ("<volume> <file_path>") to a new file in the subfolder ``bench``."""
-    filesystem, folder = _open(root)
+    """Write each run of texts with the same ``target``, "<volume> <file_path>", to a new file in ``bench``."""
+    filesystem, folder = open_folder(root)
     for target, pieces in groupby(_pieces(batches), key=itemgetter(0)):
         draft = f"{bench}/{uuid.uuid4().hex}"
         with filesystem.open_output_stream(f"{folder}/{draft}", compression=None) as file:
@@ -39,17 +48,21 @@ def publish_drafts(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.
     A file's first volume comes last, so whoever sees it appear finds the others in place. Volumes that only
     an earlier edition of the file had are replaced by empty ones.
     """
-    filesystem, folder = _open(root)
+    filesystem, folder = open_folder(root)
 
     @cache
     def earlier_volumes(parent: str) -> list[str]:
         filesystem.create_dir(parent)
-        return [entry.path for entry in filesystem.get_file_info(fs.FileSelector(parent)) if VOLUME_MARK in entry.base_name]
+        return [
+            entry.path for entry in filesystem.get_file_info(fs.FileSelector(parent)) if VOLUME_MARK in entry.base_name
+        ]
 
     rows = (row for batch in batches for row in batch.to_pylist())
     for file_path, volumes in groupby(rows, key=itemgetter("file_path")):
         first = f"{folder}/{_name_within_folder(file_path)}"
-        drafts = {path: None for path in earlier_volumes(posixpath.dirname(first)) if path.rpartition(VOLUME_MARK)[0] == first}
+        drafts = {
+            path: None for path in earlier_volumes(posixpath.dirname(first)) if path.rpartition(VOLUME_MARK)[0] == first
+        }
         drafts[first] = None
         drafts |= {f"{first}{VOLUME_MARK}{row['volume']}" if row["volume"] else first: row["draft"] for row in volumes}
         for path, draft in sorted(drafts.items(), reverse=True):
@@ -70,15 +83,6 @@ def _pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer]
         yield from zip(runs.values.to_pylist(), (text.as_buffer() for text in joined), strict=True)
 
 
-def _open(root: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system and path for a folder as Hadoop names it."""
-    scheme, host, path = re.fullmatch("([^:/]+):(?://([^/]*))?(.*)", root).groups()
-    if scheme == "file":
-        return fs.LocalFileSystem(), path
-    filesystem, bucket = fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{host}/")
-    return filesystem, bucket.rstrip("/") + path
-
-
 def _name_within_folder(file_path: str) -> str:
     segments = file_path.split("/")[1:]
     if not segments or {"", ".", ".."} & set(segments):

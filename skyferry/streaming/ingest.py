@@ -6,7 +6,14 @@ from skyferry.catalogs import Catalogs
 from skyferry.functions.sql import quoted
 from skyferry.functions.times import TIME_FAULT, VALID_YEAR
 from skyferry.operators.lookup import Lookup, join_lookup
-from skyferry.operators.normalize import ROW_CONTEXT, TABLE_CONTEXT, catalogued_columns, cells_to_facts, place_rows, unpivot
+from skyferry.operators.normalize import (
+    ROW_CONTEXT,
+    TABLE_CONTEXT,
+    catalogued_columns,
+    cells_to_facts,
+    place_rows,
+    unpivot,
+)
 from skyferry.operators.relational import aggregate
 from skyferry.operators.screening import NAME_FAULT, identify, table_layouts
 from skyferry.plans.migrate import Conversion
@@ -76,7 +83,9 @@ class RowNormalizer(StreamJob):
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, folder: str, columns: DataFrame, catalogs: Catalogs, settings: Settings = DEFAULTS):
+    def __init__(
+        self, spark: SparkSession, folder: str, columns: DataFrame, catalogs: Catalogs, settings: Settings = DEFAULTS
+    ):
         super().__init__(spark, folder)
         catalogs.check()
         self.catalogs = catalogs

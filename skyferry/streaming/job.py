@@ -27,7 +27,9 @@ class StreamJob(ABC):
         self.spark = spark
         self.folder = folder.rstrip("/")
 
-    def start(self, *streams: DataFrame, inbox: TextFolder | None = None, interval: str | None = None) -> StreamingQuery:
+    def start(
+        self, *streams: DataFrame, inbox: TextFolder | None = None, interval: str | None = None
+    ) -> StreamingQuery:
         """Start on streaming DataFrames, on the text files that appear in ``inbox``, or on both.
 
         With an interval such as '1 minute' the job keeps running; without, it ends once it has caught up.

@@ -44,7 +44,11 @@ class LoadProgress(StreamJob):
     def apply(self, batch: DataFrame, step: Step) -> None:
         def latest_totals(hours: DataFrame) -> DataFrame:
             return aggregate(
-                hours, self.KEY, "max(fact_count) AS fact_count", "min(first_valid) AS first_valid", "max(last_valid) AS last_valid"
+                hours,
+                self.KEY,
+                "max(fact_count) AS fact_count",
+                "min(first_valid) AS first_valid",
+                "max(last_valid) AS last_valid",
             )
 
         merge_into(self.hours, batch, latest_totals, step)
@@ -117,10 +121,20 @@ class RunCompleteness(StreamJob):
         timed = with_times(batch).where("reference_time IS NOT NULL")
         arrived = aggregate(timed, self.SLOT, "count(*) AS row_count")
         buckets = merge_into(self.slots, arrived, lambda slots: tally(self.SLOT, slots), step)
-        runs = aggregate(self.slots.read(buckets), self.RUN, "sum(row_count) AS row_count", "count(*) AS slot_count", "max(prog) AS max_lead")
+        runs = aggregate(
+            self.slots.read(buckets),
+            self.RUN,
+            "sum(row_count) AS row_count",
+            "count(*) AS slot_count",
+            "max(prog) AS max_lead",
+        )
         runs = checkpoint(runs)
         fullest = Lookup.of(aggregate(runs, ["table_name"], "max(slot_count) AS most_slots"))
-        self.runs.replace(join_lookup(runs, fullest, ["table_name"]).selectExpr("*", "slot_count = most_slots AS complete"), buckets, step)
+        self.runs.replace(
+            join_lookup(runs, fullest, ["table_name"]).selectExpr("*", "slot_count = most_slots AS complete"),
+            buckets,
+            step,
+        )
 
     def result(self) -> DataFrame:
         return self.runs.read()
@@ -175,7 +189,9 @@ class LoadConfirmation(StreamJob):
 
     def _met_deadline(self, waiting: DataFrame, writes: DataFrame) -> DataFrame:
         nearby = narrow_to(writes, waiting, RUN_KEY)
-        periods = aggregate(nearby, [*FACT_KEY, "period"], "min(first_write) AS first_write", "max(last_write) AS last_write")
+        periods = aggregate(
+            nearby, [*FACT_KEY, "period"], "min(first_write) AS first_write", "max(last_write) AS last_write"
+        )
         first = _period("modified_at", self.DEADLINE)
         probes = waiting.selectExpr("*", f"explode(array({first}, {first} + 1)) AS period")
         return (

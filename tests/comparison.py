@@ -26,12 +26,14 @@ def stated_result(name: str, data_dir: str) -> pa.Table:
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """The same columns and the same rows in any order, with doubles equal up to their last digits."""
     actual, expected = (side if isinstance(side, pa.Table) else side.toArrow() for side in (actual, expected))
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert [(field.name, field.type) for field in actual.schema] == [
+        (field.name, field.type) for field in expected.schema
+    ]
     shared = min(actual.num_rows, expected.num_rows)
     got, wanted = (_sorted(side).slice(0, shared) for side in (actual, expected))
     for name in got.column_names:
         differing = np.flatnonzero(~_equal(got[name], wanted[name]))[:1]
-        assert not differing.size, f"{name}: got {got.take(differing).to_pylist()}, expected {wanted.take(differing).to_pylist()}"
+        assert not differing.size, f"{name}: {got.take(differing).to_pylist()} != {wanted.take(differing).to_pylist()}"
     assert actual.num_rows == expected.num_rows
 
 

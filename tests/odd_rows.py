@@ -58,8 +58,20 @@ def text_file(path: str, *lines: str | None, step: int = 1, written: datetime =
     return [{"file_path": path, "line_no": number, "line": line, "modified_at": written} for number, line in numbered]
 
 
-def load_line(value: str = "280", place: str = "800001", valid: str = "2001-01-03T06:00:00+00", level: str = "1.5") -> str:
-    fields = (value, place, "2001-01-03T00:00:00+00", valid, valid, "dry bulb temperature", "metres over ground", level, level)
+def load_line(
+    value: str = "280", place: str = "800001", valid: str = "2001-01-03T06:00:00+00", level: str = "1.5"
+) -> str:
+    fields = (
+        value,
+        place,
+        "2001-01-03T00:00:00+00",
+        valid,
+        valid,
+        "dry bulb temperature",
+        "metres over ground",
+        level,
+        level,
+    )
     return "".join(f"{field}\t" for field in fields)
 
 
@@ -85,15 +97,32 @@ def _source_rows() -> list[dict]:
         row(upper, 2001, 1, 3, 6, 6, niva=850, tt=-5.0, ch=10.0, cl=20.0),
         row(upper, 2001, 1, 3, 6, 6, niva=None, tt=-6.0),
         row("KORVIK1_800001", 2001, 1, 3, 6, 6, niva=850, tt=2.5),
-        *(row(f"VELDA1_80000{station}", 2001, 1, day, 6, 6, tt=1.0) for station in (2, 3, 4) for day in (1, 2, 3, 4, 5)),
+        *(
+            row(f"VELDA1_80000{station}", 2001, 1, day, 6, 6, tt=1.0)
+            for station in (2, 3, 4)
+            for day in (1, 2, 3, 4, 5)
+        ),
         row("ONDRA1_800001", 2001, 1, 3, 6, 6, tt=1.0),
         *(
             row("ONDRA1_800001", *time, tt=1.0)
-            for time in [(1900, 2, 29, 0, 0), (0, 1, 1, 0, 0), (10000, 1, 1, 0, 0), (2002, 1, 1, -1, 0), (2002, 13, 1, 25, None)]
+            for time in [
+                (1900, 2, 29, 0, 0),
+                (0, 1, 1, 0, 0),
+                (10000, 1, 1, 0, 0),
+                (2002, 1, 1, -1, 0),
+                (2002, 13, 1, 25, None),
+            ]
         ),
         *(
             row(table, 2001, 1, 3, 6, 6, tt=1.0)
-            for table in ("TESSAL1_800001", "SKARNET1_800001", "_odd.name/with:50%_800001", "NOUNDERSCORE", "", "800001")
+            for table in (
+                "TESSAL1_800001",
+                "SKARNET1_800001",
+                "_odd.name/with:50%_800001",
+                "NOUNDERSCORE",
+                "",
+                "800001",
+            )
         ),
     ]
 
@@ -109,13 +138,20 @@ def _spool_lines() -> list[dict]:
         "twice": [f"{header} TT", f"{line} 2"],
         "conflict": [header, line, f"{KEYS} FF", "2001 2 30 0 0 1"],
         "fraction": [header, "2001 1 3 6.5 6 1", "NA 1 3 6 6 1", "2001 1 3 6 99999999999 1"],
-        "tokens": [header, *(f"2001 1 3 6 6 {token}" for token in ("1e5", "NaN", "1d", ".", "-", "1.2.3", "NAN", "1\r", "١"))],
+        "tokens": [
+            header,
+            *(f"2001 1 3 6 6 {token}" for token in ("1e5", "NaN", "1d", ".", "-", "1.2.3", "NAN", "1\r", "١")),
+        ],
         "long": [header, "9 " * 20_000, "9" * 20_000 + "x"],
         "nulls": [None, None],
         "empty": [],
     }
     return [
-        *(row for name, lines in files.items() for row in text_file(f"out/odd/VELDA1/VELDA1_800001.{name}.out", *lines)),
+        *(
+            row
+            for name, lines in files.items()
+            for row in text_file(f"out/odd/VELDA1/VELDA1_800001.{name}.out", *lines)
+        ),
         *text_file("out/odd/VELDA1/VELDA1_800002.out", header, line, "2001 1 2 6 6 1", step=3),
         *text_file("out/odd/VELDA1/VELDA1_800003.out", header, line),
         *text_file("out/odd/VELDA1/VELDA1_.out", header, line),
@@ -154,7 +190,9 @@ def _load_lines() -> list[dict]:
             *(load_line(valid=time) for time in bad_times),
         ],
     }
-    return [row for name, lines in files.items() for row in text_file(f"load/odd/VELDA1/VELDA1_800001.{name}.load", *lines)]
+    return [
+        row for name, lines in files.items() for row in text_file(f"load/odd/VELDA1/VELDA1_800001.{name}.load", *lines)
+    ]
 
 
 def _stored_facts() -> list[dict]:
@@ -181,7 +219,10 @@ def _stored_facts() -> list[dict]:
         fact(270.0, level_to=None),
         fact(270.0, level_parameter=None),
         *(fact(275.0, dataprovider=name) for name in ("korvik", "Korvik", "_", "")),
-        *(fact(275.0, placename=name) for name in ("800002", "a/b", "a b", "A B", "..", "x" * 400, "", "a\tb", "a\nb", "NA")),
+        *(
+            fact(275.0, placename=name)
+            for name in ("800002", "a/b", "a b", "A B", "..", "x" * 400, "", "a\tb", "a\nb", "NA")
+        ),
         *(fact(275.0, datetime(2001, 1, 2, 6), lead, placename="800002") for lead in (5, 6, 7)),
     ]
 
@@ -190,7 +231,10 @@ def _requests() -> list[dict]:
     ranges = [(2001, 2001), (2001, 2002), (1995, 2012), (2002, 2001), (0, 2012), (1, 9999), (1995, 10_000)]
     options = [{}, {"level_value": 1.5}, {"level_value": -0.0}, {"level_parameter": "metres over ground"}]
     reads = [{"first_year": first, "last_year": last, **option} for first, last in ranges for option in options]
-    return [{"request_id": -number, "dataprovider": "velda40", "placename": "800001", **read} for number, read in enumerate(reads, 1)]
+    return [
+        {"request_id": -number, "dataprovider": "velda40", "placename": "800001", **read}
+        for number, read in enumerate(reads, 1)
+    ]
 
 
 def _catalog_lines() -> list[dict]:

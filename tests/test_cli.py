@@ -17,7 +17,12 @@ EXAMPLES = Path(__file__).parent.parent / "examples"
 def run(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
     shutil.copytree(EXAMPLES / "catalogs", tmp_path / "catalogs")
-    config = (EXAMPLES / "migration.toml").read_text().replace('"examples/', f'"{tmp_path}/').replace('"work/', f'"{tmp_path}/')
+    config = (
+        (EXAMPLES / "migration.toml")
+        .read_text()
+        .replace('"examples/', f'"{tmp_path}/')
+        .replace('"work/', f'"{tmp_path}/')
+    )
     (tmp_path / "migration.toml").write_text(config)
     return lambda command: cli.main(["--config", str(tmp_path / "migration.toml"), *command.split()])
 
@@ -29,7 +34,17 @@ def test_extract_migrate_verify_and_maintain(spark, run, tmp_path):
     frame(spark, SOURCE_COLUMN, columns).write.parquet(str(tmp_path / "source/source_columns.parquet"))
 
     assert [run(command) for command in ("extract first", "migrate", "audit")] == [0, 0, 1]
-    for command in ("replay --models ALPHA1", "audit", "resume", "compact", "upsert", "reload-year 2002", "repair", "purge", "verify"):
+    for command in (
+        "replay --models ALPHA1",
+        "audit",
+        "resume",
+        "compact",
+        "upsert",
+        "reload-year 2002",
+        "repair",
+        "purge",
+        "verify",
+    ):
         assert run(command) == 0, command
 
 

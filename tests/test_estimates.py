@@ -22,7 +22,8 @@ from tests.odd_rows import fact, row
 def test_cardinalities_are_close_and_blind_to_repeats(spark, larger_data_dir):
     estimates = store.approx_store_cardinality(spark, larger_data_dir)
     exact = duck(larger_data_dir).sql(
-        f"""SELECT dataprovider, namespace, count(*), count(DISTINCT fact_key), count(DISTINCT (placename, reference_time))
+        f"""SELECT dataprovider, namespace,
+                   count(*), count(DISTINCT fact_key), count(DISTINCT (placename, reference_time))
             FROM ({statement("keyed_store")}) GROUP BY ALL ORDER BY ALL"""
     )
     for estimated, counted in zip(tuples(estimates), exact.fetchall(), strict=True):
@@ -45,7 +46,9 @@ def test_quantiles_stand_near_their_rank(spark, larger_data_dir):
         values = values_of[estimate[:4]]
         assert estimate[4:7] == (len(values), values[0], values[-1])
         for share, quantile in zip((0.01, 0.5, 0.99), estimate[7:], strict=True):
-            assert quantile in values[max(0, int((share - 0.005) * len(values)) - 1) : int((share + 0.005) * len(values)) + 1]
+            assert quantile in values[
+                max(0, int((share - 0.005) * len(values)) - 1) : int((share + 0.005) * len(values)) + 1
+            ]
 
 
 def test_key_summary_never_misses_a_stored_key_and_seldom_invents_one(spark, larger_data_dir):
@@ -53,14 +56,18 @@ def test_key_summary_never_misses_a_stored_key_and_seldom_invents_one(spark, lar
         f"""SELECT file_path, line_no, found IS NOT NULL AS is_stored FROM ({statement("staged_facts")})
             LEFT JOIN (SELECT DISTINCT fact_key, 1 AS found FROM ({statement("keyed_store")})) USING (fact_key)"""
     )
-    answers = store.approx_already_stored(spark, larger_data_dir).toPandas().merge(truth.df(), how="outer", validate="1:1")
+    answers = (
+        store.approx_already_stored(spark, larger_data_dir).toPandas().merge(truth.df(), how="outer", validate="1:1")
+    )
     assert answers.is_stored.any() and not answers.isna().any(axis=None)
     assert answers[answers.is_stored].maybe_stored.all()
     assert answers[~answers.is_stored].maybe_stored.mean() < 0.012
 
 
 def test_key_summary_can_be_opened_again_and_tells_null_levels_apart(spark, tmp_path):
-    KeySummary.write(frame(spark, STORED_FACT, [fact(1.0, level_from=None), fact(2.0, level_to=0.0)]), str(tmp_path / "keys"))
+    KeySummary.write(
+        frame(spark, STORED_FACT, [fact(1.0, level_from=None), fact(2.0, level_to=0.0)]), str(tmp_path / "keys")
+    )
     asked = frame(spark, STORED_FACT, [fact(1.0, level_from=None), fact(2.0, level_to=-0.0), fact(3.0, level_to=None)])
     marked = KeySummary(spark, str(tmp_path / "keys")).mark(asked)
     assert tuples(marked, "value", "maybe_stored") == [(1.0, True), (2.0, True), (3.0, False)]
@@ -76,7 +83,9 @@ def test_mismatch_rate_from_a_sample_is_close_and_repeatable(spark, larger_data_
     normalization = Normalization(archive.source, archive.catalogs)
     first, second = (estimate_mismatch_rate(normalization, archive["stored_facts"], 3000).toArrow() for _ in range(2))
     assert_same_rows(first, second)
-    rates = first.to_pandas().merge(stated_result("true_mismatch_rates", larger_data_dir).to_pandas(), on="dataprovider")
+    rates = first.to_pandas().merge(
+        stated_result("true_mismatch_rates", larger_data_dir).to_pandas(), on="dataprovider"
+    )
     assert (rates.expected_count_x == rates.expected_count_y).all()
     assert (rates.sample_size < rates.expected_count_x).any()
     assert (rates.mismatch_rate_x - rates.mismatch_rate_y).abs().max() < 0.03
@@ -84,22 +93,33 @@ def test_mismatch_rate_from_a_sample_is_close_and_repeatable(spark, larger_data_
 
 def clip_one_by_one(values: list[float]) -> tuple:
     kept, passes = np.array(values), 0
-    while passes < 10 and kept.min() < kept.max() and (far := np.abs(kept - kept.mean()) > 4 * kept.std() * (1 + 1e-12)).any():
+    while passes < 10 and kept.min() < kept.max() and (
+        far := np.abs(kept - kept.mean()) > 4 * kept.std() * (1 + 1e-12)
+    ).any():
         kept, passes = kept[~far], passes + 1
     return passes, len(kept), len(values) - len(kept), kept.mean(), kept.min(), kept.max()
 
 
 def test_clipping_equals_brute_force(spark, larger_data_dir):
     groups = duck(larger_data_dir).sql(
-        "SELECT value_parameter, level_parameter, level_from, list(value) FROM stored_facts WHERE namespace = '1,2,3' GROUP BY ALL"
+        """SELECT value_parameter, level_parameter, level_from, list(value)
+           FROM stored_facts WHERE namespace = '1,2,3' GROUP BY ALL"""
     )
     expected = {group[:3]: pytest.approx(clip_one_by_one(group[3])) for group in groups.fetchall()}
     assert {clipped[:3]: clipped[3:] for clipped in store.clip_outliers(spark, larger_data_dir).collect()} == expected
 
 
 def test_clipping_of_constant_borderline_and_endless_series(spark):
-    series = {"constant": [0.1] * 30, "on the limit": [0.1] * 16 + [7.3], "endless": [0.0] * 40 + [100.0**power for power in range(14)]}
-    stored = frame(spark, STORED_FACT, [fact(value, value_parameter=name, level_from=None) for name in series for value in series[name]])
+    series = {
+        "constant": [0.1] * 30,
+        "on the limit": [0.1] * 16 + [7.3],
+        "endless": [0.0] * 40 + [100.0**power for power in range(14)],
+    }
+    stored = frame(
+        spark,
+        STORED_FACT,
+        [fact(value, value_parameter=name, level_from=None) for name in series for value in series[name]],
+    )
     clipped = tuples(clip_outliers(stored), "value_parameter", "rounds", "removed_count")
     assert clipped == [("constant", 0, 0), ("endless", 10, 10), ("on the limit", 0, 0)]
 
@@ -118,7 +138,8 @@ def test_clipping_of_constant_borderline_and_endless_series(spark):
 )
 def test_model_beats_a_plain_linear_fit_on_held_out_days(spark, larger_data_dir, query, target, condition, features):
     rows = duck(larger_data_dir).sql(
-        f"SELECT DISTINCT * FROM ({statement('timed_rows')}) WHERE valid_time IS NOT NULL AND tt BETWEEN -100 AND 100 AND {condition}"
+        f"""SELECT DISTINCT * FROM ({statement("timed_rows")})
+            WHERE valid_time IS NOT NULL AND tt BETWEEN -100 AND 100 AND {condition}"""
     )
     rows = rows.df().assign(one=1.0)
     rows[["uu", "n"]] = rows[["uu", "n"]].where(lambda percent: (percent >= 0) & (percent <= 100), 75)
@@ -143,7 +164,11 @@ def test_model_without_training_rows_predicts_the_raw_temperature(spark, task):
 
 
 def test_saved_model_predicts_alike(spark, tmp_path):
-    rows = frame(spark, SOURCE_ROW, [row(f"A_{day % 2}", 2001, 1, day, 0, 0, tt=day, ff=2, tt_k=2 * day + day % 2) for day in range(1, 29)])
+    rows = frame(
+        spark,
+        SOURCE_ROW,
+        [row(f"A_{day % 2}", 2001, 1, day, 0, 0, tt=day, ff=2, tt_k=2 * day + day % 2) for day in range(1, 29)],
+    )
     model = Model.fit(TEMPERATURE_CORRECTION, rows)
     model.save(str(tmp_path))
     assert model.weights["temperature"] == pytest.approx(1, abs=0.02)
@@ -163,7 +188,9 @@ def test_planted_faults_lead_the_ranking_of_suspects(spark, catalogs):
         for hour, value in zip(hours, weather, strict=True)
         for error in errors.get((provider, place), [0])
     ]
-    stations = spark.sql("SELECT string(id) AS synop, NULL AS fromtime, 61D AS lat, 11D AS lon, NULL AS geom FROM range(1, 8)")
+    stations = spark.sql(
+        "SELECT string(id) AS synop, NULL AS fromtime, 61D AS lat, 11D AS lon, NULL AS geom FROM range(1, 8)"
+    )
     ranked = rank_suspect_series(frame(spark, STORED_FACT, facts), catalogs.with_stations(stations))
     assert tuples(ranked, "rank") == [(rank,) for rank in range(1, 33)]
     assert tuples(ranked.where("rank <= 3"), "dataprovider", "placename", "suspicion") == [
@@ -177,11 +204,11 @@ def test_suspects_are_the_series_that_the_source_shows_to_be_wrong(spark, larger
     truth = duck(larger_data_dir).sql(
         f"""SELECT * EXCLUDE (namespace, reference_time, valid_from, valid_to, problem), year(valid_from) AS valid_year,
                    avg((problem IS NOT NULL)::INT) > 0.5 AS faulty
-            FROM (SELECT fact_key.*, problem FROM ({statement("key_problems")}) WHERE expected_count > 0 AND fact_count > 0)
+            FROM (SELECT fact_key.*, problem FROM ({statement("key_problems")})
+                  WHERE expected_count > 0 AND fact_count > 0)
             GROUP BY ALL"""
     )
     series = store.detect_suspect_loads(spark, larger_data_dir).toPandas().merge(truth.df())
     faulty, sound = series[series.faulty].score.to_numpy(), series[~series.faulty].score.to_numpy()
-    print("AUC", (faulty[:, None] > sound).mean(), series[series.suspicion.notna()].faulty.mean(), len(faulty), len(sound), series.groupby("suspicion", dropna=False).faulty.agg(["mean", "size"]))
     assert (faulty[:, None] > sound).mean() > 0.8
     assert series[series.suspicion.notna()].faulty.mean() > 0.7

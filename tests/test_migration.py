@@ -55,12 +55,17 @@ def test_migration_is_a_dry_run_by_default(spark, migration, tmp_path):
 def test_models_of_one_provider_add_to_each_other_and_a_second_run_adds_nothing(migration):
     loading = replace(migration, dry_run=False)
     assert tuples(loading.spool("out/b/VELDA2/VELDA2_800001.out"), "status", "added_count") == [("loaded", 1)]
-    assert tuples(loading.all_models().where("fact_count > 0"), "table_name", "added_count") == [("VELDA1_800001", 2), ("VELDA2_800001", 0)]
+    assert tuples(loading.all_models().where("fact_count > 0"), "table_name", "added_count") == [
+        ("VELDA1_800001", 2),
+        ("VELDA2_800001", 0),
+    ]
     assert tuples(loading.store.read(), "level_from") == [(1.5,), (10.0,), (85000.0,)]
 
 
 def test_replay_registers_groups_before_values_and_adds_each_once(spark, catalogs, store, reports, tmp_path):
-    put_file(tmp_path / "load/b/VELDA1/VELDA1_1.load", "velda40\t1,2,3\t", load_line(), load_line(), load_line(level="1e+05"))
+    put_file(
+        tmp_path / "load/b/VELDA1/VELDA1_1.load", "velda40\t1,2,3\t", load_line(), load_line(), load_line(level="1e+05")
+    )
     put_file(tmp_path / "load/b/VELDA1/VELDA1_2.load", "velda40\t1,2,3\t", load_line(place="2"), "cut\t")
     put_file(tmp_path / "load/b/VELDA1/VELDA1_3.load")
     replay = Replay(TextFolder(spark, str(tmp_path / "load"), "load"), catalogs, store, reports)
@@ -70,7 +75,11 @@ def test_replay_registers_groups_before_values_and_adds_each_once(spark, catalog
     assert (store.groups.read().count(), store.read().count()) == (2, 0)
 
     for added in (3, 0):
-        assert tuples(replay.all_models(), "status", "added_count") == [("loaded", added), ("malformed_line", 0), ("no_header", 0)]
+        assert tuples(replay.all_models(), "status", "added_count") == [
+            ("loaded", added),
+            ("malformed_line", 0),
+            ("no_header", 0),
+        ]
         assert (store.groups.read().count(), store.read().count()) == (2, 3)
     assert spark.read.parquet(reports.paths["models_without_load_files"]).count() == len(catalogs.models) - 1
 
@@ -110,8 +119,10 @@ def test_migration_that_stops_between_ledger_and_store_is_finished_exactly(archi
 def test_rehearsed_restart_settles_files_in_both_runs(spark, data_dir):
     outcomes = resume_migration(spark, data_dir)
     expected = duck(data_dir).sql(
-        f"""SELECT file_path, replace(status, 'accepted', 'loaded') AS status, count(value) AS fact_count, sum(value) AS value_sum
-            FROM ({statement("screen_spools")}) LEFT JOIN ({statement("create_load_files")}) USING (file_path) GROUP BY ALL"""
+        f"""SELECT file_path, replace(status, 'accepted', 'loaded') AS status,
+                   count(value) AS fact_count, sum(value) AS value_sum
+            FROM ({statement("screen_spools")}) LEFT JOIN ({statement("create_load_files")}) USING (file_path)
+            GROUP BY ALL"""
     )
     assert_same_rows(outcomes.drop("finished_in"), expected.to_arrow_table())
     assert tuples(outcomes.where("fact_count > 0").select("finished_in").distinct()) == [(1,), (2,)]

@@ -24,7 +24,9 @@ def skewed(spark, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.shuffle.partitions", 24)
     configure(ROWS_PER_TASK, 200)
-    return spark.range(ROWS, numPartitions=12).selectExpr("IF(id % 2 = 0, NULL, id % 101) AS key", "nullif(id % 3, 0) AS value")
+    return spark.range(ROWS, numPartitions=12).selectExpr(
+        "IF(id % 2 = 0, NULL, id % 101) AS key", "nullif(id % 3, 0) AS value"
+    )
 
 
 def largest_task(rows):
@@ -54,7 +56,9 @@ def test_lookup_is_measured_by_its_bytes(spark):
 
 def test_large_group_of_equal_rows_is_numbered_in_blocks(skewed):
     numbered = number_rows(skewed, ["key"], ["value"], "number")
-    by_window = skewed.selectExpr("*", "bigint(row_number() OVER (PARTITION BY key ORDER BY value NULLS LAST)) AS number")
+    by_window = skewed.selectExpr(
+        "*", "bigint(row_number() OVER (PARTITION BY key ORDER BY value NULLS LAST)) AS number"
+    )
     assert_same_rows(numbered, by_window)
     assert largest_task(numbered.where("number > 0")) < ROWS / 5
 
@@ -62,7 +66,10 @@ def test_large_group_of_equal_rows_is_numbered_in_blocks(skewed):
 def test_components_equal_those_of_union_find(spark):
     generator = random.Random(3)
     chain = generator.sample(range(1000, 1300), 300)
-    edges = [*zip(chain, chain[1:], strict=False), *((generator.randrange(200), generator.randrange(200)) for _ in range(130))]
+    edges = [
+        *zip(chain, chain[1:], strict=False),
+        *((generator.randrange(200), generator.randrange(200)) for _ in range(130)),
+    ]
     parent = {}
 
     def root(node):

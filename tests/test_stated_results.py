@@ -35,7 +35,9 @@ def split_results(request, spark, data_dir):
     session = spark.newSession()
     session.conf.set(BROADCAST_BYTES, "0")
     session.conf.set(ROWS_PER_TASK, "7")
-    return run_side_by_side(session, data_dir, selected(request, "test_result_is_the_same_when_everything_counts_as_large"))
+    return run_side_by_side(
+        session, data_dir, selected(request, "test_result_is_the_same_when_everything_counts_as_large")
+    )
 
 
 @pytest.mark.parametrize("name", QUERIES)
@@ -52,7 +54,12 @@ def test_result_is_the_same_when_everything_counts_as_large(name, split_results,
 
 @pytest.mark.parametrize(
     "other",
-    [{"a": ["x", None], "b": [1.0, 2.001]}, {"a": ["x", ""], "b": [1.0, 2.0]}, {"a": ["x"], "b": [1.0]}, {"a": ["x", None], "b": [1, 2]}],
+    [
+        {"a": ["x", None], "b": [1.0, 2.001]},
+        {"a": ["x", ""], "b": [1.0, 2.0]},
+        {"a": ["x"], "b": [1.0]},
+        {"a": ["x", None], "b": [1, 2]},
+    ],
 )
 def test_comparison_notices_a_difference(other):
     with pytest.raises(AssertionError):

@@ -55,8 +55,12 @@ def test_spools_are_picked_up_from_a_folder_however_old_they_are(spark, catalogs
 
 def test_late_older_file_adds_keys_but_overwrites_nothing(spark, catalogs, tmp_path):
     job, feed = LoadUpsert(spark, str(tmp_path / "job"), catalogs), Feed(spark, tmp_path / "in", LINE)
-    catch_up(job, feed.deliver(*text_file("load/a/VELDA1/VELDA1_1.load", HEADER, load_line("1"))), failing_at=job.rejected)
-    older = text_file("load/b/VELDA1/VELDA1_1.load", HEADER, load_line("2"), load_line("3", "9"), written=WRITTEN - timedelta(days=99))
+    catch_up(
+        job, feed.deliver(*text_file("load/a/VELDA1/VELDA1_1.load", HEADER, load_line("1"))), failing_at=job.rejected
+    )
+    older = text_file(
+        "load/b/VELDA1/VELDA1_1.load", HEADER, load_line("2"), load_line("3", "9"), written=WRITTEN - timedelta(days=99)
+    )
     catch_up(job, feed.deliver(*older, *text_file("load/b/VELDA1/VELDA1_2.load", load_line("4"))))
     assert tuples(job.result(), "value") == [(1.0,), (3.0,)]
     assert tuples(job.rejected.read()) == [("load/b/VELDA1/VELDA1_2.load", "no_header")]
@@ -67,7 +71,11 @@ def test_row_counts_once_across_batches_and_a_bad_one_is_set_aside_alone(spark,
     feed, table = Feed(spark, tmp_path / "in", SOURCE_ROW), "VELDA1_800001"
     first = row(table, 2001, 1, 3, 6, 6, ff=0.0)
     catch_up(job, feed.deliver(first, first, row(table, 2001, 2, 30, 6, 6, ff=5.0)), failing_at=job.quarantine)
-    catch_up(job, feed.deliver(first, first | {"ff": -0.0}, first | {"ff": 1.0}, first | {"table_name": "NEW_800001"}), failing_at=job.store)
+    catch_up(
+        job,
+        feed.deliver(first, first | {"ff": -0.0}, first | {"ff": 1.0}, first | {"table_name": "NEW_800001"}),
+        failing_at=job.store,
+    )
     assert tuples(job.result(), "value") == [(0.0,), (1.0,)]
     assert tuples(job.quarantine.read(), "reason") == [("no_such_date",), ("unknown_model",)]
 
@@ -109,5 +117,7 @@ def test_fact_is_confirmed_once_whichever_side_comes_first(spark, catalogs, tmp_
     catch_up(job, writes.deliver(fact(1.0, placename="2")), inbox=inbox)
     assert tuples(job.result(), "fact_count", "confirmed_count") == [(2, 0)]
     stage("2")
-    catch_up(job, writes.deliver(fact(1.0, placename="1"), fact(2.0, placename="1")), inbox=inbox, failing_at=job.confirmed)
+    catch_up(
+        job, writes.deliver(fact(1.0, placename="1"), fact(2.0, placename="1")), inbox=inbox, failing_at=job.confirmed
+    )
     assert tuples(job.result(), "fact_count", "confirmed_count") == [(2, 2), (2, 2)]

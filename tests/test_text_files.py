@@ -10,6 +10,7 @@ from skyferry.functions.names import MODEL
 from skyferry.plans.migrate import Conversion
 from skyferry.schemas import FACT, LINE, SOURCE_COLUMN, SOURCE_ROW, STORED_FACT
 from skyferry.settings import ROWS_PER_TASK, Settings
+from skyferry.sources import text_reader
 from skyferry.sources.load_files import WRITABLE, LoadFiles, export_facts
 from skyferry.sources.spools import read_tokens, spool_path, write_spools
 from skyferry.sources.text_reader import TextFolder
@@ -24,9 +25,21 @@ def test_paginated_spool_becomes_this_load_file(spark, catalogs, tmp_path):
     repeated = " 2001   1   2  12    6       5.50         NA     180.00        .50    1013.25         NA 1.00"
     issued_at_start = " 2001   1   2   6    6       4.00       4.50      90.00        .00    1010.00      70.00 1.00"
     last = " 2001  12  31  24   48         NA      -1.00         NA         NA         NA      80.00   NA"
-    put_file(tmp_path / "out/b1/VELDA1/VELDA1_800002.v2.out", "", header, issued_at_start, repeated, "", header, repeated, last)
-
-    conversion = Conversion(TextFolder(spark, str(tmp_path / "out"), "out").read_lines(), catalogs, Settings(namespace="9,9"))
+    put_file(
+        tmp_path / "out/b1/VELDA1/VELDA1_800002.v2.out",
+        "",
+        header,
+        issued_at_start,
+        repeated,
+        "",
+        header,
+        repeated,
+        last,
+    )
+
+    conversion = Conversion(
+        TextFolder(spark, str(tmp_path / "out"), "out").read_lines(), catalogs, Settings(namespace="9,9")
+    )
     conversion.write_load_files(TextFolder(spark, str(tmp_path / "load"), "load"))
 
     assert files_in(tmp_path / "load") == ["b1/VELDA1/VELDA1_800002.v2.load"]
@@ -45,7 +58,9 @@ def test_paginated_spool_becomes_this_load_file(spark, catalogs, tmp_path):
 
 
 def test_source_table_becomes_this_spool_and_a_rerun_replaces_it(spark, tmp_path):
-    columns = frame(spark, SOURCE_COLUMN, [("M_1", number, name) for number, name in enumerate(["AAR", "P", "TT_K", "NIVA"], 1)])
+    columns = frame(
+        spark, SOURCE_COLUMN, [("M_1", number, name) for number, name in enumerate(["AAR", "P", "TT_K", "NIVA"], 1)]
+    )
     folder = TextFolder(spark, str(tmp_path), "out")
     editions = [
         ([row("M_1", 2001, 1, 1, 0, 0, p=1e31, tt_k=-1.005)], f"2001 1{'0' * 31}.00 -1.01 NA\n"),
@@ -58,14 +73,23 @@ def test_source_table_becomes_this_spool_and_a_rerun_replaces_it(spark, tmp_path
         assert (tmp_path / "M/M_1.out").read_text() == f"AAR P TT.K NIVA\n{text}"
 
 
-def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path, configure):
+@pytest.mark.parametrize("small_file_bytes", [100, 10_000])
+def test_lines_are_numbered_alike_in_small_and_in_split_files(
+    spark, tmp_path, configure, monkeypatch, small_file_bytes
+):
+    monkeypatch.setattr(text_reader, "SMALL_FILE_BYTES", small_file_bytes)
     configure("spark.sql.files.maxPartitionBytes", 300)
     put_file(tmp_path / "a b+c%20/å.txt", *map(str, range(1, 1001)))
     put_file(tmp_path / "empty.txt")
+    (tmp_path / "unended.txt").write_bytes(b"\n\r\nlast")
     for path in tmp_path.rglob("*.txt"):
         os.utime(path, (86_400, 86_400))
     day = datetime(1970, 1, 2)
-    expected = [("x/a b+c%20/å.txt", number, str(number), day) for number in range(1, 1001)] + [("x/empty.txt", 0, None, day)]
+    expected = [
+        *(("x/a b+c%20/å.txt", number, str(number), day) for number in range(1, 1001)),
+        ("x/empty.txt", 0, None, day),
+        *(("x/unended.txt", number, line, day) for number, line in enumerate(["", "\r", "last"], 1)),
+    ]
     assert tuples(TextFolder(spark, str(tmp_path), "x").read_lines()) == expected
 
 
@@ -82,7 +106,9 @@ def test_oversized_file_is_written_in_volumes_that_a_shorter_edition_supersedes(
 def test_exported_store_reads_back_exactly(spark, archive, tmp_path):
     folder = TextFolder(spark, str(tmp_path), "load")
     export_facts(folder, archive["stored_facts"])
-    read_back, written = LoadFiles(folder.read_lines()).facts().select(*FACT), archive["stored_facts"].where(WRITABLE).select(*FACT)
+    read_back, written = (
+        LoadFiles(folder.read_lines()).facts().select(*FACT), archive["stored_facts"].where(WRITABLE).select(*FACT)
+    )
     assert read_back.count() == written.count() and written.exceptAll(read_back).isEmpty()
 
 
@@ -94,5 +120,7 @@ def test_lines_of_the_wrong_width_are_set_aside(spark):
 
 def test_path_in_the_data_cannot_leave_the_folder(spark, tmp_path):
     with pytest.raises(PythonException, match="inside the folder"):
-        unpack_lines(TextFolder(spark, str(tmp_path / "inner"), "out"), frame(spark, LINE, text_file("out/../escaped", "x")))
+        unpack_lines(
+            TextFolder(spark, str(tmp_path / "inner"), "out"), frame(spark, LINE, text_file("out/../escaped", "x"))
+        )
     assert files_in(tmp_path) == []
