@@ -9,7 +9,6 @@ from skyferry.operators.normalize import Normalization
 from skyferry.operators.ranking import number_rows
 from skyferry.operators.relational import aggregate, join_on, tally, union_all
 from skyferry.schemas import FACT, FACT_KEY
-from skyferry.settings import DEFAULTS, Settings
 
 # The standard error of an estimated share is then at most 0.005.
 SAMPLE_SIZE = 10_000
@@ -28,23 +27,24 @@ def compare_counts(normalization: Normalization, stored: DataFrame) -> DataFrame
     ).selectExpr("*", "fact_count - expected_count AS difference", "fact_count = expected_count AS ok")
 
 
-def diff_facts(expected: DataFrame, stored: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def diff_facts(normalization: Normalization, stored: DataFrame) -> DataFrame:
     """The fact keys that are 'missing', 'extra', or differ in 'count' or 'value', with both sides' counts.
 
-    ``expected`` has facts and the ``factor`` of their conversion, since the tolerance is in source units.
     Values are paired in ascending order. One aggregation of both sides settles nearly every key from its
     extremes; only keys with three or more values on each side, not all close, are ranked and paired.
     """
-    sides = union_all(
-        expected.selectExpr(*FACT, "true AS is_expected", f"abs(factor) * {settings.tolerance!r}D AS tolerance"),
-        stored.selectExpr(*FACT, "false AS is_expected"),
-    )
+
+    def both_sides(expected: DataFrame, found: DataFrame) -> DataFrame:
+        return union_all(
+            expected.selectExpr(*FACT, "true AS is_expected", _tolerance(normalization)),
+            found.selectExpr(*FACT, "false AS is_expected"),
+        )
 
     def gap(extreme: str) -> str:
         return f"abs({extreme}(IF(is_expected, value, NULL)) - {extreme}(IF(is_expected, NULL, value)))"
 
     keys = aggregate(
-        sides,
+        both_sides(normalization.traced_facts(), normalization.own_part_of(stored)),
         FACT_KEY,
         "count_if(is_expected) AS expected_count",
         "count_if(NOT is_expected) AS fact_count",
@@ -63,8 +63,13 @@ def diff_facts(expected: DataFrame, stored: DataFrame, settings: Settings = DEFA
     if not suspects.measures["undecided"]:
         return suspects.rows
     undecided = Lookup.of(suspects.rows.where("problem = 'undecided'").selectExpr(*FACT_KEY))
-    distant = _keys_with_distant_pairs(join_lookup(sides, undecided, FACT_KEY, "semi"))
-    return union_all(suspects.rows.where("problem != 'undecided'"), distant)
+    sides = both_sides(normalization.facts_with_keys(undecided), join_lookup(stored, undecided, FACT_KEY, "semi"))
+    return union_all(suspects.rows.where("problem != 'undecided'"), _keys_with_distant_pairs(sides))
+
+
+def _tolerance(normalization: Normalization) -> str:
+    """The tolerance is given in source units: in metres, 0.01 would hide ten millimetres of rain."""
+    return f"abs(factor) * {normalization.settings.tolerance!r}D AS tolerance"
 
 
 def _keys_with_distant_pairs(sides: DataFrame) -> DataFrame:
@@ -91,7 +96,7 @@ def estimate_mismatch_rate(
         .selectExpr(
             *FACT,
             "expected_count",
-            f"abs(factor) * {normalization.settings.tolerance!r}D AS tolerance",
+            _tolerance(normalization),
             "monotonically_increasing_id() AS draw",
         )
     )

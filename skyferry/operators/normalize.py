@@ -14,10 +14,10 @@ from skyferry.catalogs import Catalogs
 from skyferry.functions.sql import literal, quoted
 from skyferry.functions.times import VALID_TIME
 from skyferry.functions.units import LEVEL_IN_CATALOG_UNIT, TO_CATALOG_UNIT
-from skyferry.operators.lookup import Lookup, join_lookup
+from skyferry.operators.lookup import Lookup, join_lookup, narrow_to
 from skyferry.operators.relational import aggregate, compute_once
 from skyferry.operators.screening import ACCEPTED, screen_tables
-from skyferry.schemas import FACT, LEVEL_COLUMN, TIME_COLUMNS
+from skyferry.schemas import FACT, FACT_KEY, LEVEL_COLUMN, TIME_COLUMNS
 from skyferry.settings import DEFAULTS, Settings
 from skyferry.sources.archive import SourceCopy
 
@@ -113,6 +113,7 @@ class Normalization:
         self.catalogs = catalogs
         self.settings = settings
         self.tables = Lookup.of(screen_tables(source.rows, source.columns, catalogs))
+        self._columns = catalogued_columns(source.rows, catalogs)
 
     def rejected_tables(self) -> DataFrame:
         return self.tables.rows.where(f"NOT {ACCEPTED}").selectExpr("table_name", "status AS reason", "row_count")
@@ -122,12 +123,12 @@ class Normalization:
 
     def traced_facts(self) -> DataFrame:
         """The facts with their source: table_name, code, source_value, factor, addend, and a hash of the row."""
-        rows = self.source.rows
-        accepted = self.tables.where(ACCEPTED).select("table_name", *TABLE_CONTEXT)
-        loadable = place_rows(join_lookup(rows, accepted, ["table_name"]), self.catalogs, self.settings).distinct()
-        hashed = loadable.selectExpr("*", "xxhash64(*) AS row_hash")
-        cells = unpivot(hashed, ["table_name", "row_hash", *ROW_CONTEXT], catalogued_columns(rows, self.catalogs))
-        return cells_to_facts(cells, self.catalogs, self.settings)
+        return self._facts_of(self._placed_rows())
+
+    def facts_with_keys(self, keys: Lookup) -> DataFrame:
+        """The traced facts that have one of the fact keys. Only the rows of their runs are shuffled and converted."""
+        nearby = narrow_to(self._placed_rows(), keys.rows, ["dataprovider", "placename", "reference_time"])
+        return join_lookup(self._facts_of(nearby), keys, FACT_KEY, "semi")
 
     def own_part_of(self, stored: DataFrame) -> DataFrame:
         """The stored rows that this migration answers for: in its namespace, at an accepted table's place."""
@@ -137,13 +138,8 @@ class Normalization:
 
     def account_for_cells(self) -> DataFrame:
         """Per table with rows, where its catalogued values go: rejected, repeated, too early, or into facts."""
-        rows = self.source.rows
-        filled = " + ".join(
-            ["0", *(f"int({quoted(name)} IS NOT NULL)" for name in catalogued_columns(rows, self.catalogs))]
-        )
-        distinct = with_times(count_copies(rows)).selectExpr(
-            "table_name", "copies", f"{filled} AS cells", "reference_time"
-        )
+        filled = " + ".join(["0", *(f"int({quoted(name)} IS NOT NULL)" for name in self._columns)])
+        distinct = with_times(count_copies(self.source.rows)).selectExpr("*", f"{filled} AS cells")
         tables = self.tables.select("table_name", f"{ACCEPTED} AS accepted", "fromtime")
         return aggregate(
             join_lookup(distinct, tables, ["table_name"]),
@@ -154,3 +150,12 @@ class Normalization:
             f"sum(IF(accepted AND ({AFTER_START}) IS NOT TRUE, cells, 0)) AS early_cells",
             f"sum(IF(accepted AND {AFTER_START}, cells, 0)) AS fact_count",
         )
+
+    def _placed_rows(self) -> DataFrame:
+        accepted = self.tables.where(ACCEPTED).select("table_name", *TABLE_CONTEXT)
+        return place_rows(join_lookup(self.source.rows, accepted, ["table_name"]), self.catalogs, self.settings)
+
+    def _facts_of(self, placed: DataFrame) -> DataFrame:
+        distinct = placed.distinct().selectExpr("*", "xxhash64(*) AS row_hash")
+        cells = unpivot(distinct, ["table_name", "row_hash", *ROW_CONTEXT], self._columns)
+        return cells_to_facts(cells, self.catalogs, self.settings)

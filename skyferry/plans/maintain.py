@@ -44,10 +44,8 @@ def repair_store(store: FactStore, normalization: Normalization) -> DataFrame:
 
     Keys that the source does not explain may be another writer's, and stay.
     """
-    expected = normalization.traced_facts()
-    problems = diff_facts(expected, normalization.own_part_of(store.read()), normalization.settings)
-    broken = Lookup.of(problems.where("problem != 'extra'"))
-    store.replace_keys(broken, stamped(join_lookup(expected, broken, FACT_KEY, "semi"), "table_name", "'repaired'"))
+    broken = Lookup.of(diff_facts(normalization, store.read()).where("problem != 'extra'"))
+    store.replace_keys(broken, stamped(normalization.facts_with_keys(broken), "table_name", "'repaired'"))
     return broken.rows
 
 

@@ -71,8 +71,7 @@ def reconcile_expected_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def diff_source_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every migrated value against the source: the fact keys that are missing, extra, or differ in count or value."""
     work = Workspace(spark, data_dir)
-    normalization = work.normalization()
-    return diff.diff_facts(normalization.traced_facts(), normalization.own_part_of(work["stored_facts"]))
+    return diff.diff_facts(work.normalization(), work["stored_facts"])
 
 
 def estimate_mismatch_rate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ class FactStore(Table):
     @property
     def groups(self) -> Table:
         """The register of the metadata combinations that facts may have."""
-        return Table(self.spark, self.folder / "groups", GROUP)
+        return Table(self.spark, self.folder / "groups", GROUP, cluster_by=PLACE_KEY)
 
     def mark_new(self, facts: DataFrame) -> DataFrame:
         """Add ``is_new``: whether no stored row has the fact's key.

@@ -14,11 +14,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from skyferry.functions.sql import one_of
-from skyferry.operators.lookup import Lookup
 from skyferry.operators.relational import conform, empty, union_all
 from skyferry.schemas import Schema, ddl
 from skyferry.sources.filesystem import Folder
 
+_SHARES_PER_CLUSTER = 8
+
 
 class Step(NamedTuple):
     """A writer's numbered piece of work. A table takes each step once, however often it is retried."""
@@ -33,6 +34,7 @@ class _Listing:
     folders: dict[str, int] = field(default_factory=dict)
     adopted_path: str | None = None
     adopted_but_replaced: list[int] = field(default_factory=list)
+    last_written: list[int] = field(default_factory=list)
     last_steps: dict[str, int] = field(default_factory=dict)
 
 
@@ -45,7 +47,7 @@ class Table:
         self.spark = spark
         self.schema = schema
         self.folder = Folder(spark, path)
-        self._partition_by = partition_by
+        self.partition_by = partition_by
         self._cluster_by = cluster_by
 
     @property
@@ -65,16 +67,11 @@ class Table:
         ]
         parts = [reader.parquet(*paths)] if paths else []
         if listing.adopted_path:
-            wanted = "true" if partitions is None else one_of(self._partition_by, partitions)
-            replaced = one_of(self._partition_by, listing.adopted_but_replaced)
+            wanted = "true" if partitions is None else one_of(self.partition_by, partitions)
+            replaced = one_of(self.partition_by, listing.adopted_but_replaced)
             parts.append(reader.parquet(listing.adopted_path).where(f"{wanted} AND NOT {replaced}"))
         return union_all(*parts) if parts else empty(self.spark, self.schema)
 
-    def stage(self, rows: DataFrame) -> tuple[Lookup, list[int]]:
-        """Compute incoming rows once, and tell their partitions: years, months or buckets, so always a short list."""
-        staged = Lookup.of(rows, f"collect_set({self._partition_by}) AS partitions")
-        return staged, sorted(staged.measures["partitions"])
-
     def adopt(self, parquet_path: str) -> None:
         """Start a new table with the rows of existing Parquet files, which are neither copied nor ever changed."""
         if self.version:
@@ -84,6 +81,10 @@ class Table:
     def append(self, rows: DataFrame, step: Step | None = None) -> None:
         self.replace(rows, partitions=(), step=step)
 
+    def last_written(self) -> list[int]:
+        """The partitions that the latest change wrote rows to."""
+        return self._listing().last_written
+
     def replace(
         self,
         rows: DataFrame,
@@ -105,7 +106,9 @@ class Table:
         else:
             listing.folders = {name: part for name, part in listing.folders.items() if part not in partitions}
             listing.adopted_but_replaced = sorted({*listing.adopted_but_replaced, *partitions})
-        listing.folders |= self._write(rows, kept)
+        written = self._write(rows, kept)
+        listing.folders |= written
+        listing.last_written = sorted(written.values())
         self._publish(listing)
 
     def unused_folders(self) -> list[str]:
@@ -115,11 +118,12 @@ class Table:
 
     def _write(self, rows: DataFrame, kept: DataFrame | None) -> dict[str, int]:
         def placed(part: DataFrame) -> DataFrame:
-            return conform(part, self.schema).selectExpr("*", f"{self._partition_by} AS part")
+            return conform(part, self.schema).selectExpr("*", f"{self.partition_by} AS part")
 
-        # Rebalancing gathers few rows into few files, and splits a large group over many tasks.
+        # Rebalancing gathers few rows into few files, and splits a share that is still too large.
         order = ("part", *self._cluster_by)
-        rows = placed(rows).hint("rebalance", *order)
+        rows = placed(rows).selectExpr("*", f"spark_partition_id() % {_SHARES_PER_CLUSTER} AS _share")
+        rows = rows.hint("rebalance", *order, "_share").drop("_share")
         if kept is not None:
             rows = union_all(rows, placed(kept))
         name = f"data/{uuid.uuid4().hex}"

@@ -6,6 +6,7 @@ from collections.abc import Callable, Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from skyferry.operators.lookup import Lookup
 from skyferry.operators.relational import union_all
 from skyferry.schemas import Schema
 from skyferry.sources.table import Step, Table
@@ -71,8 +72,11 @@ class StreamJob(ABC):
 
 
 def merge_into(table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], step: Step) -> list[int]:
-    """Rewrite the partitions that the rows touch as ``combine`` of their old and new rows; return the partitions."""
-    staged, partitions = table.stage(rows)
-    if partitions:
-        table.replace(combine(union_all(table.read(partitions), staged.rows)), partitions, step)
+    """Rewrite the partitions that the rows touch as ``combine`` of their old and new rows.
+
+    Returns these partitions. They are years, months or buckets, so always few.
+    """
+    arrived = Lookup.of(rows, f"collect_set({table.partition_by}) AS partitions")
+    if partitions := arrived.measures["partitions"]:
+        table.replace(combine(union_all(table.read(partitions), arrived.rows)), partitions, step)
     return partitions

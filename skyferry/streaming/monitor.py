@@ -121,20 +121,11 @@ class RunCompleteness(StreamJob):
         timed = with_times(batch).where("reference_time IS NOT NULL")
         arrived = aggregate(timed, self.SLOT, "count(*) AS row_count")
         buckets = merge_into(self.slots, arrived, lambda slots: tally(self.SLOT, slots), step)
-        runs = aggregate(
-            self.slots.read(buckets),
-            self.RUN,
-            "sum(row_count) AS row_count",
-            "count(*) AS slot_count",
-            "max(prog) AS max_lead",
-        )
-        runs = checkpoint(runs)
+        totals = ("sum(row_count) AS row_count", "count(*) AS slot_count", "max(prog) AS max_lead")
+        runs = checkpoint(aggregate(self.slots.read(buckets), self.RUN, *totals))
         fullest = Lookup.of(aggregate(runs, ["table_name"], "max(slot_count) AS most_slots"))
-        self.runs.replace(
-            join_lookup(runs, fullest, ["table_name"]).selectExpr("*", "slot_count = most_slots AS complete"),
-            buckets,
-            step,
-        )
+        verdicts = join_lookup(runs, fullest, ["table_name"]).selectExpr("*", "slot_count = most_slots AS complete")
+        self.runs.replace(verdicts, buckets, step)
 
     def result(self) -> DataFrame:
         return self.runs.read()
@@ -163,19 +154,16 @@ class LoadConfirmation(StreamJob):
     def apply(self, batch: DataFrame, step: Step) -> None:
         fact = ["file_path", "modified_at", *FACT_KEY]
         files = LoadFiles.staged(batch.where("file_path IS NOT NULL").selectExpr(*LINE), self.models)
-        staged, staged_years = self.staged.stage(aggregate(files.facts(), fact, "count(*) AS copies"))
-        self.staged.append(staged.rows, step)
-        writes, written_years = self.writes.stage(
-            aggregate(
-                batch.where("stored_at IS NOT NULL"),
-                [*FACT_KEY, f"{_period('stored_at', self.DEADLINE)} AS period"],
-                "min(stored_at) AS first_write",
-                "max(stored_at) AS last_write",
-            )
+        self.staged.append(aggregate(files.facts(), fact, "count(*) AS copies"), step)
+        writes = aggregate(
+            batch.where("stored_at IS NOT NULL"),
+            [*FACT_KEY, f"{_period('stored_at', self.DEADLINE)} AS period"],
+            "min(stored_at) AS first_write",
+            "max(stored_at) AS last_write",
         )
-        self.writes.append(writes.rows, step)
+        self.writes.append(writes, step)
 
-        years = {*staged_years, *written_years}
+        years = {*self.staged.last_written(), *self.writes.last_written()}
         waiting = checkpoint(join_large(self.staged.read(years), self.confirmed.read(years), fact, "anti"))
         self.confirmed.append(self._met_deadline(waiting, self.writes.read(years)), step)
 

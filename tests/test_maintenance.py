@@ -51,7 +51,7 @@ def test_dry_run_finds_new_facts_and_stores_none(filled_store, normalization):
 
 def test_repaired_store_differs_only_by_what_the_source_does_not_explain(filled_store, normalization):
     maintain.repair_store(filled_store, normalization)
-    problems = diff_facts(normalization.traced_facts(), normalization.own_part_of(filled_store.read()))
+    problems = diff_facts(normalization, filled_store.read())
     assert tuples(problems.select("problem").distinct()) == [("extra",)]
 
 
