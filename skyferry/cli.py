@@ -23,6 +23,7 @@ from skyferry.sources.archive import SourceCopy
 from skyferry.sources.catalog_files import find_faults, read_catalog_lines
 from skyferry.sources.load_files import LoadFiles
 from skyferry.sources.scratch import temporary_scratch
+from skyferry.streaming.ingest import SpoolIngest
 
 SHOWN_ROWS = 50
 
@@ -61,6 +62,13 @@ def resume(site: Deployment, _: Namespace) -> DataFrame:
     return _by_status(job.finished())
 
 
+def watch(site: Deployment, arguments: Namespace) -> DataFrame:
+    """Load the spools that have appeared since this command last ran and, with --every, keep doing so."""
+    job = SpoolIngest(site.spark, site.store.folder / "watch", site.catalogs, site.settings, site.store)
+    job.start(inbox=site.spools(), interval=arguments.every).awaitTermination()
+    return job.rejected.read()
+
+
 def replay(site: Deployment, arguments: Namespace) -> DataFrame:
     """Add the new facts of staged load files to the store."""
     return _by_status(Replay(site.load_files, site.catalogs, site.store, site.reports).models(_models(site, arguments)))
@@ -167,6 +175,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     command(migrate, "--models", "--spool").add_argument("--load", action="store_true", help="without this, a dry run")
     command(verify, "--models", "--table")
+    command(watch).add_argument("--every", help="an interval such as '5 minutes'")
     command(reload_year).add_argument("year", type=int)
     for run in (replay, upsert, load_database, audit):
         command(run, "--models")

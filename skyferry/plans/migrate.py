@@ -32,6 +32,10 @@ class Conversion:
         self.files = Lookup.of(screen_spools(lines, catalogs, settings))
         self.facts = spool_facts(lines, self.files, catalogs, settings).selectExpr("file_path", *FACT)
 
+    def save_facts(self) -> None:
+        """Convert now and keep the result, for a job that uses the facts more than once."""
+        self.facts = checkpoint(self.facts)
+
     def rejected(self) -> DataFrame:
         return self.files.rows.where(f"NOT {ACCEPTED}").selectExpr("file_path", "table_name", "status AS reason")
 
@@ -95,16 +99,15 @@ class Migration:
 
     def _migrate(self, lines: DataFrame) -> DataFrame:
         conversion = Conversion(lines, self.catalogs, self.settings)
-        conversion.facts = checkpoint(conversion.facts)
+        conversion.save_facts()
         conversion.write_load_files(self.load_files)
         if self.dry_run:
-            facts = conversion.facts.selectExpr("*", "false AS is_new")
+            outcome, facts = "dry_run", conversion.facts.selectExpr("*", "false AS is_new")
         else:
-            facts = append_new(self.store, conversion.facts)
-        status = f"IF({ACCEPTED}, '{'dry_run' if self.dry_run else 'loaded'}', status) AS status"
-        return self.reports.write(
-            "migration", with_fact_counts(conversion.files.rows.selectExpr("file_path", "table_name", status), facts)
-        )
+            outcome, facts = "loaded", append_new(self.store, conversion.facts)
+        status = f"IF({ACCEPTED}, '{outcome}', status) AS status"
+        files = conversion.files.rows.selectExpr("file_path", "table_name", status)
+        return self.reports.write("migration", with_fact_counts(files, facts))
 
 
 def append_new(store: FactStore, facts: DataFrame) -> DataFrame:

@@ -57,12 +57,11 @@ def _with_time_columns(lines: DataFrame) -> DataFrame:
     """Add ``tokens``, and the first five as the time columns, null unless they are whole numbers."""
     words = (f"get(tokens, {index}) AS {name}_token" for index, name in enumerate(TIME_COLUMNS))
     wholes = (f"{whole_number(f'{name}_token')} AS {name}" for name in TIME_COLUMNS)
-    return compute_once(compute_once(lines, _TOKENS).selectExpr("*", *words), *wholes).selectExpr(
-        *lines.columns, "tokens", *TIME_COLUMNS
-    )
+    split = compute_once(lines, _TOKENS).selectExpr("*", *words)
+    return compute_once(split, *wholes).selectExpr(*lines.columns, "tokens", *TIME_COLUMNS)
 
 
-def first_headers(lines: DataFrame) -> Lookup:
+def _first_headers(lines: DataFrame) -> Lookup:
     """Per file with a header: the first header's line number and its names as ``columns``."""
     first = aggregate(
         lines.where(_IS_HEADER), ["file_path"], "min(line_no) AS header_no", "min_by(line, line_no) AS header"
@@ -72,7 +71,7 @@ def first_headers(lines: DataFrame) -> Lookup:
 
 def read_tokens(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """One row per token of the data lines that fit their file's header, and the data lines that do not."""
-    data = compute_once(join_lookup(lines.where(_IS_DATA), first_headers(lines), ["file_path"]), _TOKENS)
+    data = compute_once(join_lookup(lines.where(_IS_DATA), _first_headers(lines), ["file_path"]), _TOKENS)
     fits = "size(tokens) = size(columns)"
     cells = data.where(fits).selectExpr(
         "file_path", "line_no", "posexplode(arrays_zip(columns, tokens)) AS (index, cell)"
@@ -143,9 +142,9 @@ def bad_spool_lines(lines: DataFrame) -> DataFrame:
         WHEN {_IS_HEADER} THEN IF(tokens = columns, NULL, 'bad_header')
         WHEN size(tokens) != size(columns) OR {_BAD_TOKEN} THEN 'malformed_row'
         WHEN {_STARTS_RIGHTLY} AND {VALID_TIME} IS NULL THEN 'invalid_time' END"""
-    filled = join_lookup(lines.where(_HAS_TOKEN), first_headers(lines), ["file_path"])
-    judged = compute_once(_with_time_columns(filled), f"{reason} AS reason")
-    return judged.where("reason IS NOT NULL").selectExpr("file_path", "line_no", "reason", "line")
+    filled = join_lookup(lines.where(_HAS_TOKEN), _first_headers(lines), ["file_path"])
+    checked = compute_once(_with_time_columns(filled), f"{reason} AS reason")
+    return checked.where("reason IS NOT NULL").selectExpr("file_path", "line_no", "reason", "line")
 
 
 def spool_facts(lines: DataFrame, files: Lookup, catalogs: Catalogs, settings: Settings = DEFAULTS) -> DataFrame:

@@ -38,12 +38,19 @@ def record_rejected(table: Table, files: DataFrame, step: Step) -> None:
 class SpoolIngest(StreamJob):
     """Convert spools as they arrive. A file's facts reach ``store`` all at once; others are noted in ``rejected``."""
 
-    def __init__(self, spark: SparkSession, folder: str, catalogs: Catalogs, settings: Settings = DEFAULTS):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        catalogs: Catalogs,
+        settings: Settings = DEFAULTS,
+        store: FactStore | None = None,
+    ):
         super().__init__(spark, folder)
         catalogs.check()
         self.catalogs = catalogs
         self.settings = settings
-        self.store = FactStore(spark, f"{self.folder}/store")
+        self.store = store or FactStore(spark, f"{self.folder}/store")
         self.rejected = self.table("rejected", REJECTED_FILE)
 
     def apply(self, batch: DataFrame, step: Step) -> None:

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from skyferry.operators.lookup import Lookup
 from skyferry.operators.relational import union_all
 from skyferry.schemas import Schema
+from skyferry.sources.scratch import temporary_scratch
 from skyferry.sources.table import Step, Table
 from skyferry.sources.text_reader import TextFolder
 
@@ -42,9 +43,11 @@ class StreamJob(ABC):
         def handle(batch: DataFrame, number: int) -> None:
             # The id lasts as long as the checkpoint does, and so do the numbers of the batches.
             step = Step(self.spark.sparkContext.getLocalProperty("sql.streaming.queryId"), number)
-            if inbox:
-                batch = union_all(inbox.read_arrived(batch.where("uri IS NOT NULL"), names), batch.where("uri IS NULL"))
-            self.apply(batch, step)
+            with temporary_scratch(self.spark):
+                if inbox:
+                    lines = inbox.read_arrived(batch.where("uri IS NOT NULL"), names)
+                    batch = union_all(lines, batch.where("uri IS NULL"))
+                self.apply(batch, step)
 
         return (
             self.prepare(union_all(*streams, *arrivals))

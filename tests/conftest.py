@@ -49,7 +49,7 @@ def data_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 @pytest.fixture(scope="session")
 def larger_data_dir() -> str:
-    """An archive that is large enough for estimates and models to be judged on."""
+    """An archive that is large enough for estimates and models to be measured on."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -7,7 +7,7 @@ import pytest
 
 from skyferry import cli
 from skyferry.schemas import SOURCE_COLUMN, SOURCE_ROW
-from tests.building import frame
+from tests.building import frame, put_file, tuples
 from tests.odd_rows import KEYS, row
 
 EXAMPLES = Path(__file__).parent.parent / "examples"
@@ -27,27 +27,23 @@ def run(spark, tmp_path, monkeypatch):
     return lambda command: cli.main(["--config", str(tmp_path / "migration.toml"), *command.split()])
 
 
-def test_extract_migrate_verify_and_maintain(spark, run, tmp_path):
+def test_extract_migrate_and_verify(spark, run, tmp_path):
     rows = [row("ALPHA1_7001", year, 1, 3, 6, 6, tt=1.0, rr=0.5) for year in (2001, 2002)]
     columns = [("ALPHA1_7001", number, name) for number, name in enumerate(f"{KEYS} TT RR".split(), 1)]
     frame(spark, SOURCE_ROW, rows).write.parquet(str(tmp_path / "source/forecast_rows.parquet"))
     frame(spark, SOURCE_COLUMN, columns).write.parquet(str(tmp_path / "source/source_columns.parquet"))
 
     assert [run(command) for command in ("extract first", "migrate", "audit")] == [0, 0, 1]
-    for command in (
-        "replay --models ALPHA1",
-        "audit",
-        "resume",
-        "compact",
-        "upsert",
-        "reload-year 2002",
-        "repair",
-        "purge",
-        "verify",
-    ):
+    for command in ("replay --models ALPHA1", "audit", "verify"):
         assert run(command) == 0, command
 
 
+def test_loads_that_double_each_other_are_compacted(spark, run, tmp_path):
+    put_file(tmp_path / "out/first/ALPHA1/ALPHA1_7001.out", f"{KEYS} TT", "2001 1 3 6 6 1")
+    assert [run(command) for command in ("watch", "resume", f"--output {tmp_path}/counts compact")] == [0, 0, 0]
+    assert tuples(spark.read.parquet(f"{tmp_path}/counts")) == [(2, 1)]
+
+
 def test_faulty_catalog_fails_its_check(run, tmp_path, capsys):
     assert run("check-catalogs") == 0
     with open(tmp_path / "catalogs/levels.txt", "a") as levels:

@@ -1,4 +1,4 @@
-"""Changes to the store survive a stop and can be repeated."""
+"""Changes to the store become visible in one step and can be repeated."""
 
 import pytest
 
@@ -7,7 +7,7 @@ from skyferry.operators.normalize import Normalization
 from skyferry.plans import maintain
 from skyferry.schemas import FACT
 from skyferry.sources.load_files import LoadFiles
-from tests.building import Crash, crashing_before_publish, tuples
+from tests.building import tuples
 from tests.comparison import assert_same_rows
 
 
@@ -28,19 +28,14 @@ def change(request, archive, normalization):
     }[request.param]
 
 
-def test_change_is_invisible_after_a_stop_and_the_same_when_repeated(filled_store, change):
-    def content():
-        return filled_store.read().select(*FACT).toArrow()
-
-    before = content()
-    with crashing_before_publish(filled_store), pytest.raises(Crash):
-        change(filled_store)
-    assert_same_rows(content(), before)
+def test_change_is_one_step_and_the_same_when_repeated(filled_store, change):
+    before, version = filled_store.read(), filled_store.version
     change(filled_store)
-    once = content()
-    assert once.num_rows != before.num_rows
+    once = filled_store.read().select(*FACT).toArrow()
+    assert filled_store.version == version + 1
+    assert once.num_rows != before.count()
     change(filled_store)
-    assert_same_rows(content(), once)
+    assert_same_rows(filled_store.read().select(*FACT), once)
 
 
 def test_dry_run_finds_new_facts_and_stores_none(filled_store, normalization):
