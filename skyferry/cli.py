@@ -91,8 +91,10 @@ def verify(site: Deployment, arguments: Namespace) -> DataFrame:
     """Check the store against the source by presence, counts and sampled values."""
     job = Verification(site.source, site.store.read(), site.catalogs, site.reports, site.settings)
     verdict = job.table(arguments.table) if arguments.table else job.models(_models(site, arguments))
-    _require_none(verdict.summary.where("grain != 'table' AND NOT ok"))
-    return verdict.summary.where("grain != 'table'")
+    overview = verdict.summary.where("grain != 'table'")
+    if not verdict.ok:
+        raise ChecksFailed(overview)
+    return overview
 
 
 def audit(site: Deployment, arguments: Namespace) -> DataFrame:

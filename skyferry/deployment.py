@@ -58,4 +58,4 @@ class Deployment:
     def _database(self, section: Mapping[str, Any]) -> Database:
         """Options may name environment variables, which keeps passwords out of the file."""
         options = {name: os.path.expandvars(str(value)) for name, value in section.get("options", {}).items()}
-        return Database(self.spark, section["url"], options)
+        return Database(self.spark, section["url"], options, section.get("connections", Database.connections))

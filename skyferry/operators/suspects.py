@@ -35,6 +35,9 @@ _QUANTITY = ["value_parameter", *LEVEL_KEY]
 _SERIES = ["dataprovider", "placename", *_QUANTITY, "valid_year"]
 _HOUR = [*_QUANTITY, "valid_from", "valid_to"]
 
+# Such facts may be from any height, so their values cannot be compared.
+_LEVEL_UNKNOWN = "(level_parameter IS NOT NULL AND level_from IS NULL)"
+
 
 def rank_suspect_series(stored: DataFrame, catalogs: Catalogs) -> DataFrame:
     """One row per series with its ``rank``, a ``score`` from 0 to 1, the likeliest fault, and the evidence."""
@@ -59,7 +62,8 @@ def rank_suspect_series(stored: DataFrame, catalogs: Catalogs) -> DataFrame:
     faults = f"""greatest(struct(implausible_share AS chance, 'wrong_unit' AS fault),
                           struct(repeated_share AS chance, 'loaded_twice' AS fault),
                           struct({shift} AS chance, 'shifted' AS fault))"""
-    scored = join_large(series, _shifts(hours.where("plausible"), catalogs), _SERIES, "left").selectExpr(
+    comparable = hours.where(f"plausible AND NOT {_LEVEL_UNKNOWN}")
+    scored = join_large(series, _shifts(comparable, catalogs), _SERIES, "left").selectExpr(
         f"round((1 - implausible_share) * (1 - repeated_share) * (1 - {shift}), 6) AS soundness",
         f"CASE WHEN {faults}.chance >= 0.5 THEN {faults}.fault END AS suspicion",
         "*",
@@ -78,7 +82,7 @@ def _mark_plausible(hours: DataFrame) -> DataFrame:
         "percentile_approx(deviation, 0.75) AS deviation",
     ).selectExpr(*_QUANTITY, "means[1] AS centre", f"{PLAUSIBLE_REACH} * (means[2] - means[0] + deviation) AS reach")
     return join_lookup(hours, Lookup.of(usual), _QUANTITY).selectExpr(
-        "* EXCEPT (centre, reach)", "reach = 0 OR abs(value - centre) <= reach AS plausible"
+        "* EXCEPT (centre, reach)", f"reach = 0 OR abs(value - centre) <= reach OR {_LEVEL_UNKNOWN} AS plausible"
     )
 
 

@@ -26,9 +26,8 @@ def merge_stations(catalog: DataFrame, entries: DataFrame) -> DataFrame:
     edits = aggregate(entries.where(USABLE_ENTRY), ["synop"], f"max_by({_DETAILS}, line_no) AS new")
     both = catalog.selectExpr("synop", f"{_DETAILS} AS old").join(edits, "synop", "full")
     outcome = "CASE WHEN old IS NULL THEN 'inserted' WHEN new != old THEN 'updated' ELSE 'unchanged' END"
-    return both.selectExpr("synop", "coalesce(new, old) AS details", f"{outcome} AS outcome").select(
-        "synop", "details.*", "outcome"
-    )
+    merged = both.selectExpr("synop", "coalesce(new, old) AS details", f"{outcome} AS outcome")
+    return merged.select("synop", "details.*", "outcome")
 
 
 def station_changes(
@@ -40,6 +39,7 @@ def station_changes(
     is converted once, and only for the stations whose date differs.
     """
     old = catalogs.stations.selectExpr("station AS synop", "fromtime AS old", "geom AS old_geom")
+    starts_later = "least(fromtime, old) = old"
     moved = Lookup.of(
         new_stations.join(old, "synop", "full")
         .where("fromtime IS DISTINCT FROM old")
@@ -47,10 +47,10 @@ def station_changes(
             "synop",
             "lat",
             "lon",
-            "IF(least(fromtime, old) = old, old_geom, geom) AS geom",
-            "least(fromtime, old) AS fromtime",
-            "IF(least(fromtime, old) = old, fromtime, old) AS until",
-            "IF(least(fromtime, old) = old, 'remove', 'add') AS direction",
+            f"IF({starts_later}, old_geom, geom) AS geom",
+            f"IF({starts_later}, old, fromtime) AS fromtime",
+            f"IF({starts_later}, fromtime, old) AS until",
+            f"IF({starts_later}, 'remove', 'add') AS direction",
         )
     )
     facts = Normalization(source, catalogs.with_stations(moved.rows), settings).facts()

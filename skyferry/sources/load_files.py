@@ -26,9 +26,12 @@ GOOD = "status = 'good'"
 
 _TEXT_PATTERN = r"[^\t]++"
 _FIELDS = r"split(line, '\t') AS fields"
+_FROM_HEADER = [rf"split_part(max(header), '\t', {index}) AS {name}" for index, name in enumerate(HEADER_FIELDS, 1)]
 
 
 def _pattern(names: Iterable[str]) -> str:
+    """The regular expression for a line with these fields."""
+
     def field(name: str) -> str:
         number = f"(?:NA|{NUMBER_PATTERN})" if name in LEVEL_KEY else NUMBER_PATTERN
         return {"string": _TEXT_PATTERN, "double": number, "timestamp_ntz": UTC_TIME_PATTERN}[FACT[name]]
@@ -37,12 +40,14 @@ def _pattern(names: Iterable[str]) -> str:
 
 
 def _parsed(name: str) -> str:
+    """A fact's column, typed, from the ``fields`` of a line that matches the pattern."""
     text = f"get(fields, {FACT_FIELDS.index(name)})"
     plain = f"nullif({text}, 'NA')" if name in LEVEL_KEY else text
     return {"string": plain, "double": number_or_null(text), "timestamp_ntz": parse_utc_time(text)}[FACT[name]]
 
 
 def _formatted(names: Iterable[str]) -> str:
+    """The line that holds these columns."""
     fields = (utc_text(name) if FACT[name] == "timestamp_ntz" else or_na(name) for name in names)
     return rf"concat_ws('\t', {commas(fields)}, '')"
 
@@ -106,7 +111,7 @@ class LoadFiles:
                 f"{status} AS status",
                 f"IF({status} = 'good', sum(fact_lines), 0) AS fact_count",
                 "max(modified_at) AS modified_at",
-                *(rf"split_part(max(header), '\t', {index}) AS {name}" for index, name in enumerate(HEADER_FIELDS, 1)),
+                *_FROM_HEADER,
             )
         )
 
@@ -160,7 +165,7 @@ def summarize_export(folder: TextFolder) -> DataFrame:
     return aggregate(
         volumes,
         ["file_path"],
-        *(rf"split_part(max(header), '\t', {index}) AS {name}" for index, name in enumerate(HEADER_FIELDS, 1)),
+        *_FROM_HEADER,
         "max(placename) AS placename",
         "max(header) AS header",
         "sum(line_count) AS line_count",

@@ -17,7 +17,7 @@ from skyferry.operators.normalize import (
 from skyferry.operators.relational import aggregate
 from skyferry.operators.screening import NAME_FAULT, identify, table_layouts
 from skyferry.plans.migrate import Conversion
-from skyferry.schemas import FACT, PLACE_KEY, SOURCE_ROW
+from skyferry.schemas import FACT, PLACE_KEY, RUN_KEY, SOURCE_ROW
 from skyferry.settings import DEFAULTS, Settings
 from skyferry.sources.load_files import LoadFiles, newest_per_key
 from skyferry.sources.scratch import checkpoint
@@ -73,7 +73,7 @@ class LoadUpsert(StreamJob):
 
     def apply(self, batch: DataFrame, step: Step) -> None:
         files = LoadFiles.staged(batch, self.models)
-        merge_into(self.values, files.facts(), newest_per_key, step)
+        merge_into(self.values, files.facts(), RUN_KEY, newest_per_key, step)
         record_rejected(self.rejected, files.rejected(), step)
 
     def result(self) -> DataFrame:
@@ -88,7 +88,7 @@ class RowNormalizer(StreamJob):
     distinct row: use the RocksDB state store, as ``skyferry.session`` does.
     """
 
-    output_mode = "update"
+    keeps_state = True
 
     def __init__(
         self, spark: SparkSession, folder: str, columns: DataFrame, catalogs: Catalogs, settings: Settings = DEFAULTS

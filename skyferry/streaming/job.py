@@ -1,7 +1,8 @@
 """What all streaming jobs share: a folder for their tables and checkpoint, and exactly-once batches."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -23,19 +24,24 @@ class StreamJob(ABC):
     taken together with the data, and skips it the second time, so nothing is lost or doubled.
     """
 
-    output_mode = "append"
+    keeps_state = False
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
 
     def start(
-        self, *streams: DataFrame, inbox: TextFolder | None = None, interval: str | None = None
+        self,
+        *streams: DataFrame,
+        inbox: TextFolder | None = None,
+        interval: str | None = None,
+        state_partitions: int | None = None,
     ) -> StreamingQuery:
         """Start on streaming DataFrames, on the text files that appear in ``inbox``, or on both.
 
         With an interval such as '1 minute' the job keeps running; without, it ends once it has caught up.
-        A stream of lines must deliver each file within one batch.
+        A stream of lines must deliver each file within one batch. Every partition of state costs a commit in
+        every batch, so there is one per core unless the job's first start says otherwise.
         """
         names = f"*.{inbox.label}" if inbox else ""
         arrivals = [inbox.arrivals(names, FILES_PER_BATCH)] if inbox else []
@@ -49,14 +55,18 @@ class StreamJob(ABC):
                     batch = union_all(lines, batch.where("uri IS NULL"))
                 self.apply(batch, step)
 
-        return (
-            self.prepare(union_all(*streams, *arrivals))
-            .writeStream.outputMode(self.output_mode)
+        stream = self.prepare(union_all(*streams, *arrivals))
+        writer = (
+            stream.writeStream.outputMode("update" if self.keeps_state else "append")
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
             .foreachBatch(handle)
-            .start()
         )
+        if not self.keeps_state:
+            return writer.start()
+        # A query takes a copy of the session's settings when it starts.
+        with _shuffle_partitions(stream.sparkSession, state_partitions or self.spark.sparkContext.defaultParallelism):
+            return writer.start()
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the job that runs on the stream itself and may keep state."""
@@ -74,12 +84,29 @@ class StreamJob(ABC):
         return Table(self.spark, f"{self.folder}/{name}", schema, partition_by, cluster_by)
 
 
-def merge_into(table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], step: Step) -> list[int]:
-    """Rewrite the partitions that the rows touch as ``combine`` of their old and new rows.
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    setting = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, str(count))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, usual)
 
-    Returns these partitions. They are years, months or buckets, so always few.
+
+def merge_into(
+    table: Table, rows: DataFrame, scope: Collection[str], combine: Callable[[DataFrame], DataFrame], step: Step
+) -> list[int]:
+    """Put ``combine`` of the new rows, and of the old ones that share their ``scope``, in the place of those old ones.
+
+    Returns the partitions that were rewritten. They are years, months or buckets, so always few.
     """
-    arrived = Lookup.of(rows, f"collect_set({table.partition_by}) AS partitions")
-    if partitions := arrived.measures["partitions"]:
-        table.replace(combine(union_all(table.read(partitions), arrived.rows)), partitions, step)
+    arrived = checkpoint(rows)
+    scopes = arrived.selectExpr(*scope, f"{table.partition_by} AS part").distinct()
+    touched = Lookup.of(scopes, "collect_set(part) AS partitions")
+    if partitions := touched.measures["partitions"]:
+        old = table.read(partitions)
+        affected, kept = (join_lookup(old, touched, scope, how) for how in ("semi", "anti"))
+        table.replace(combine(union_all(affected, arrived)), partitions, step, kept)
     return partitions

@@ -23,7 +23,7 @@ def _period(time: str, length: str) -> str:
 class LoadProgress(StreamJob):
     """Count the facts that each provider has stored in each clock hour, with the valid times that they cover."""
 
-    output_mode = "update"
+    keeps_state = True
 
     KEY = {"dataprovider": "string", "window_start": "timestamp_ntz"}
     SCHEMA = {**KEY, "fact_count": "bigint", "first_valid": "timestamp_ntz", "last_valid": "timestamp_ntz"}
@@ -51,7 +51,7 @@ class LoadProgress(StreamJob):
                 "max(last_valid) AS last_valid",
             )
 
-        merge_into(self.hours, batch, latest_totals, step)
+        merge_into(self.hours, batch, self.KEY, latest_totals, step)
 
     def result(self) -> DataFrame:
         return self.hours.read()
@@ -80,7 +80,7 @@ class LoadSessions(StreamJob):
             "max(stored_at) AS session_end",
             "count(*) AS fact_count",
         )
-        merge_into(self.sessions, spans.drop("stretch"), self._join_spans, step)
+        merge_into(self.sessions, spans.drop("stretch"), PLACE_KEY, self._join_spans, step)
 
     def result(self) -> DataFrame:
         return self.sessions.read()
@@ -120,7 +120,7 @@ class RunCompleteness(StreamJob):
     def apply(self, batch: DataFrame, step: Step) -> None:
         timed = with_times(batch).where("reference_time IS NOT NULL")
         arrived = aggregate(timed, self.SLOT, "count(*) AS row_count")
-        buckets = merge_into(self.slots, arrived, lambda slots: tally(self.SLOT, slots), step)
+        buckets = merge_into(self.slots, arrived, self.RUN, lambda slots: tally(self.SLOT, slots), step)
         totals = ("sum(row_count) AS row_count", "count(*) AS slot_count", "max(prog) AS max_lead")
         runs = checkpoint(aggregate(self.slots.read(buckets), self.RUN, *totals))
         fullest = Lookup.of(aggregate(runs, ["table_name"], "max(slot_count) AS most_slots"))
@@ -134,15 +134,15 @@ class RunCompleteness(StreamJob):
 class LoadConfirmation(StreamJob):
     """Confirm staged facts by the store's writes. Start it on a stream of load lines and a stream of stored facts.
 
-    A fact is confirmed by a write of its key within ``DEADLINE`` after its file was written. Writes are kept
-    only as the first and last in each period of that length: a deadline spans two periods, and is met if the
+    A fact is confirmed by a write of its key within ``DEADLINE`` after its file was written. Writes are cut
+    down to the first and last in each period of that length: a deadline spans two periods, and is met if the
     last write of the one or the first write of the other lies inside. Facts and writes are thus never paired
     one by one, however often a key occurs on both sides.
     """
 
     DEADLINE = "INTERVAL 14 DAYS"
     STAGED = {"file_path": "string", "modified_at": "timestamp_ntz", **FACT_KEY, "copies": "bigint"}
-    WRITES = {**FACT_KEY, "period": "bigint", "first_write": "timestamp_ntz", "last_write": "timestamp_ntz"}
+    WRITES = {**FACT_KEY, "stored_at": "timestamp_ntz"}
 
     def __init__(self, spark: SparkSession, folder: str, catalogs: Catalogs):
         super().__init__(spark, folder)
@@ -155,13 +155,7 @@ class LoadConfirmation(StreamJob):
         fact = ["file_path", "modified_at", *FACT_KEY]
         files = LoadFiles.staged(batch.where("file_path IS NOT NULL").selectExpr(*LINE), self.models)
         self.staged.append(aggregate(files.facts(), fact, "count(*) AS copies"), step)
-        writes = aggregate(
-            batch.where("stored_at IS NOT NULL"),
-            [*FACT_KEY, f"{_period('stored_at', self.DEADLINE)} AS period"],
-            "min(stored_at) AS first_write",
-            "max(stored_at) AS last_write",
-        )
-        self.writes.append(writes, step)
+        self.writes.append(batch.where("stored_at IS NOT NULL"), step)
 
         years = {*self.staged.last_written(), *self.writes.last_written()}
         waiting = checkpoint(join_large(self.staged.read(years), self.confirmed.read(years), fact, "anti"))
@@ -176,9 +170,11 @@ class LoadConfirmation(StreamJob):
         ).selectExpr("*", "fact_count = confirmed_count AS ok")
 
     def _met_deadline(self, waiting: DataFrame, writes: DataFrame) -> DataFrame:
-        nearby = narrow_to(writes, waiting, RUN_KEY)
         periods = aggregate(
-            nearby, [*FACT_KEY, "period"], "min(first_write) AS first_write", "max(last_write) AS last_write"
+            narrow_to(writes, waiting, RUN_KEY),
+            [*FACT_KEY, f"{_period('stored_at', self.DEADLINE)} AS period"],
+            "min(stored_at) AS first_write",
+            "max(stored_at) AS last_write",
         )
         first = _period("modified_at", self.DEADLINE)
         probes = waiting.selectExpr("*", f"explode(array({first}, {first} + 1)) AS period")

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from skyferry import cli
+from skyferry.queries.index import all_queries
 from skyferry.schemas import SOURCE_COLUMN, SOURCE_ROW
 from tests.building import frame, put_file, tuples
 from tests.odd_rows import KEYS, row
@@ -55,3 +56,8 @@ def test_faulty_catalog_fails_its_check(run, tmp_path, capsys):
 def test_query_result_can_be_written(spark, run, data_dir, tmp_path):
     assert run(f"--output {tmp_path}/leads query distinct_lead_times {data_dir}") == 0
     assert spark.read.parquet(f"{tmp_path}/leads").columns == ["table_name", "prog"]
+
+
+def test_every_query_is_documented():
+    listing = (EXAMPLES.parent / "docs/queries.md").read_text()
+    assert [name for name in all_queries() if f"| `{name}` |" not in listing] == []

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from skyferry.operators.components import least_connected_node
 from skyferry.operators.lookup import Lookup, join_lookup
+from skyferry.operators.normalize import Normalization
 from skyferry.operators.ranking import number_rows
 from skyferry.operators.relational import compute_once, join_on
 from skyferry.queries.store import read_fact_slice
@@ -93,3 +94,9 @@ def test_slice_read_reaches_the_scan(spark, data_dir, capsys):
     plan = plan_of(read_fact_slice(spark, data_dir, "korvik", "800001", level_value=1.5), capsys)
     assert "Exchange" not in plan and "stored_at" not in plan
     assert all(f"EqualTo({pair})" in plan for pair in ("dataprovider,korvik", "placename,800001", "level_from,1.5"))
+
+
+def test_normalization_shuffles_only_the_wide_rows_and_only_once(archive, capsys):
+    plan = plan_of(Normalization(archive.source, archive.catalogs).facts(), capsys)
+    assert plan.count(") Exchange") == 1
+    assert plan.index(") Exchange") < plan.index(") Expand")

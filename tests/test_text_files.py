@@ -3,6 +3,7 @@
 import os
 from datetime import datetime
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
 
@@ -10,7 +11,7 @@ from skyferry.functions.names import MODEL
 from skyferry.plans.migrate import Conversion
 from skyferry.schemas import FACT, LINE, SOURCE_COLUMN, SOURCE_ROW, STORED_FACT
 from skyferry.settings import ROWS_PER_TASK, Settings
-from skyferry.sources import text_reader
+from skyferry.sources import text_reader, text_tasks
 from skyferry.sources.load_files import WRITABLE, LoadFiles, export_facts
 from skyferry.sources.spools import read_tokens, spool_path, write_spools
 from skyferry.sources.text_reader import TextFolder
@@ -124,3 +125,16 @@ def test_path_in_the_data_cannot_leave_the_folder(spark, tmp_path):
             TextFolder(spark, str(tmp_path / "inner"), "out"), frame(spark, LINE, text_file("out/../escaped", "x"))
         )
     assert files_in(tmp_path) == []
+
+
+def test_task_that_publishes_files_may_run_twice(tmp_path):
+    (tmp_path / "_bench").mkdir()
+    batches = [
+        pa.record_batch({"target": ["0 out/a", "1 out/a"], "text": ["1\n", "2\n"]}),
+        pa.record_batch({"target": ["1 out/a", "0 out/b"], "text": ["3\n", ""]}),
+    ]
+    drafts = list(text_tasks.write_drafts(f"file:{tmp_path}", "_bench", batches))
+    for _ in range(2):
+        list(text_tasks.publish_drafts(f"file:{tmp_path}", drafts))
+    texts = {name: (tmp_path / name).read_text() for name in files_in(tmp_path)}
+    assert texts == {"a": "1\n", "a.volume-1": "2\n3\n", "b": ""}
