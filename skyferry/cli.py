@@ -7,11 +7,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from skyferry.deployment import Deployment
+from skyferry.functions.names import FileKind
 from skyferry.operators.lookup import Lookup
 from skyferry.operators.normalize import Normalization
 from skyferry.operators.staging import audit_files, list_staged_files
 from skyferry.plans import maintain
-from skyferry.plans.database_load import load_into_database
+from skyferry.plans.database_load import load_into_database, read_loaded_facts
 from skyferry.plans.extract import Extraction
 from skyferry.plans.migrate import Migration
 from skyferry.plans.replay import Replay
@@ -21,8 +22,9 @@ from skyferry.queries.index import all_queries
 from skyferry.session import build_session
 from skyferry.sources.archive import SourceCopy
 from skyferry.sources.catalog_files import find_faults, read_catalog_lines
-from skyferry.sources.load_files import LoadFiles
-from skyferry.sources.scratch import temporary_scratch
+from skyferry.sources.load_files import LoadFiles, export_facts, summarize_export
+from skyferry.sources.scratch import materialize, temporary_scratch
+from skyferry.sources.text_reader import TextFolder
 from skyferry.streaming.ingest import SpoolIngest
 
 SHOWN_ROWS = 50
@@ -89,7 +91,8 @@ def load_database(site: Deployment, arguments: Namespace) -> DataFrame:
 
 def verify(site: Deployment, arguments: Namespace) -> DataFrame:
     """Check the store against the source by presence, counts and sampled values."""
-    job = Verification(site.source, site.store.read(), site.catalogs, site.reports, site.settings)
+    stored = materialize(read_loaded_facts(site.target_database)) if arguments.database else site.store.read()
+    job = Verification(site.source, stored, site.catalogs, site.reports, site.settings)
     verdict = job.table(arguments.table) if arguments.table else job.models(_models(site, arguments))
     overview = verdict.summary.where("grain != 'table'")
     if not verdict.ok:
@@ -134,6 +137,19 @@ def compact(site: Deployment, _: Namespace) -> DataFrame:
     return site.store.read().selectExpr("sum(row_count) AS rows_before", "count(*) AS rows_after")
 
 
+def adopt(site: Deployment, arguments: Namespace) -> DataFrame:
+    """Start the store with the facts in existing Parquet files, without copying or changing them."""
+    site.store.adopt(arguments.folder)
+    return site.store.read().selectExpr("count(*) AS fact_count")
+
+
+def export(site: Deployment, arguments: Namespace) -> DataFrame:
+    """Write the store as load files that another store can load."""
+    folder = TextFolder(site.spark, arguments.folder, FileKind.LOAD)
+    export_facts(folder, site.store.read())
+    return site.reports.write("export", summarize_export(folder))
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     """Run a command. The exit status is 1 if a check found something wrong."""
     arguments = _parser().parse_args(argv)
@@ -176,11 +192,13 @@ def _parser() -> argparse.ArgumentParser:
         "batch", help="the folder below the spools that this run fills"
     )
     command(migrate, "--models", "--spool").add_argument("--load", action="store_true", help="without this, a dry run")
-    command(verify, "--models", "--table")
+    command(verify, "--models", "--table").add_argument("--database", action="store_true", help="the target database")
     command(watch).add_argument("--every", help="an interval such as '5 minutes'")
     command(reload_year).add_argument("year", type=int)
     for run in (replay, upsert, load_database, audit):
         command(run, "--models")
+    for run in (adopt, export):
+        command(run).add_argument("folder")
     for run in (resume, repair, purge, compact):
         command(run)
     query = commands.add_parser("query", help="Run a query on a folder of Parquet tables.")

@@ -8,6 +8,7 @@ NUMBER_PATTERN = DECIMAL_PATTERN + "(?:[eE][+-]?+[0-9]++)?+"
 
 
 def trimmed(text: str) -> str:
+    """A text without the spaces and tabs around it."""
     return rf"btrim({text}, ' \t')"
 
 
@@ -44,4 +45,5 @@ def two_decimals(number: str) -> str:
 
 
 def or_na(value: str) -> str:
+    """A value as text, with ``NA`` for null."""
     return f"coalesce(CAST({value} AS string), 'NA')"

@@ -23,6 +23,7 @@ UTC_TIME_PATTERN = DATE_PATTERN + "T(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9][+
 
 
 def whole_hours(start: str, end: str) -> str:
+    """The complete hours from one time to another; negative if the end comes first."""
     return f"(({end} - {start}) DIV INTERVAL 1 HOUR)"
 
 

@@ -34,6 +34,7 @@ def value_columns(rows: DataFrame) -> list[str]:
 
 
 def catalogued_columns(rows: DataFrame, catalogs: Catalogs) -> list[str]:
+    """The value columns whose name, in upper case, is a code of the parameter catalog."""
     return [column for column in value_columns(rows) if column.upper() in catalogs.codes]
 
 

@@ -19,6 +19,8 @@ LINE_TABLES = {FileKind.SPOOL: "spool_lines", FileKind.LOAD: "load_lines"}
 
 
 class Workspace(Archive):
+    """An archive to read, and below ``output`` the reports, text folders and store that one query writes."""
+
     @cached_property
     def output(self) -> str:
         return scratch_path(self.spark, "job")

@@ -57,8 +57,11 @@ def read_catalog_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_catalogs(spark: SparkSession, folder: str) -> Catalogs:
     """The catalogs in a folder, for a job to run with."""
-    lines = read_catalog_lines(spark, folder)
-    return Catalogs({table: checkpoint(read_entries(lines, file)) for table, file in FILES.items()})
+    lines = checkpoint(read_catalog_lines(spark, folder))
+    entries = checkpoint(union_all(*(read_entries(lines, file) for file in FILES.values())))
+    return Catalogs(
+        {table: entries.where(f"file_name = '{file.name}'").selectExpr(*file.schema) for table, file in FILES.items()}
+    )
 
 
 def read_entries(lines: DataFrame, file: CatalogFile) -> DataFrame:

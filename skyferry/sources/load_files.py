@@ -74,6 +74,7 @@ WRITABLE = " AND ".join(
 
 
 def staged_load_files(lines: DataFrame, models: Iterable[str]) -> DataFrame:
+    """The lines of the models' own load files, without those of stray files."""
     return lines.where(is_staged(FileKind.LOAD, models))
 
 

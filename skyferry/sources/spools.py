@@ -50,6 +50,7 @@ _SOUND_HEADER = f"({_STARTS_RIGHTLY} AND size(array_distinct(columns)) = size(co
 
 
 def staged_spools(lines: DataFrame, models: Iterable[str]) -> DataFrame:
+    """The lines of the models' own spools, without those of stray files."""
     return lines.where(is_staged(FileKind.SPOOL, models))
 
 

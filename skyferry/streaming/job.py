@@ -7,10 +7,10 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from skyferry.operators.lookup import Lookup
+from skyferry.operators.lookup import Lookup, join_lookup
 from skyferry.operators.relational import union_all
 from skyferry.schemas import Schema
-from skyferry.sources.scratch import temporary_scratch
+from skyferry.sources.scratch import checkpoint, temporary_scratch
 from skyferry.sources.table import Step, Table
 from skyferry.sources.text_reader import TextFolder
 

@@ -18,7 +18,10 @@ WRITTEN = datetime(2014, 3, 1, 12)
 SKIPPED_HOUR = datetime(2001, 3, 25, 2)
 SKIPPED_WRITE = datetime(2014, 3, 30, 2, 30)
 
+ODD_MODEL = "Ø'L ${1}"
+
 LAYOUTS = {
+    f"{ODD_MODEL}_800001": f"{KEYS} TT",
     "VELDA1_800001": f"{KEYS} TT TT_K TD FF RR UU XX",
     "VELDA2_800001": f"{KEYS} NIVA TT CH CL",
     "KORVIK1_800001": f"{KEYS} TT NIVA",
@@ -96,6 +99,7 @@ def _source_rows() -> list[dict]:
         row(surface, 1, 1, 2, 0, 0, tt=4.0),
         row(upper, 2001, 1, 3, 6, 6, niva=850, tt=-5.0, ch=10.0, cl=20.0),
         row(upper, 2001, 1, 3, 6, 6, niva=None, tt=-6.0),
+        row(f"{ODD_MODEL}_800001", 2001, 1, 3, 6, 6, tt=2.5),
         row("KORVIK1_800001", 2001, 1, 3, 6, 6, niva=850, tt=2.5),
         *(
             row(f"VELDA1_80000{station}", 2001, 1, day, 6, 6, tt=1.0)
@@ -282,6 +286,10 @@ def odd_rows() -> dict[str, list[dict]]:
             {"synop": "800002", "fromtime": date(2001, 1, 2), "geom": "Point(Å 1)"},
             {"synop": "800003"},
         ],
+        "provider_catalog": [
+            {"tablemodelname": "VELDA1_EXP", "dataprovider": "experiment"},
+            {"tablemodelname": ODD_MODEL, "dataprovider": "it's ${odd}"},
+        ],
         "catalog_lines": _catalog_lines(),
         "store_places": _places(),
     }

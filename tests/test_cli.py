@@ -7,9 +7,10 @@ import pytest
 
 from skyferry import cli
 from skyferry.queries.index import all_queries
-from skyferry.schemas import SOURCE_COLUMN, SOURCE_ROW
+from skyferry.schemas import SOURCE_COLUMN, SOURCE_ROW, STORED_FACT
+from skyferry.sources.embedded import embedded_database
 from tests.building import frame, put_file, tuples
-from tests.odd_rows import KEYS, row
+from tests.odd_rows import KEYS, fact, row
 
 EXAMPLES = Path(__file__).parent.parent / "examples"
 
@@ -35,8 +36,11 @@ def test_extract_migrate_and_verify(spark, run, tmp_path):
     frame(spark, SOURCE_COLUMN, columns).write.parquet(str(tmp_path / "source/source_columns.parquet"))
 
     assert [run(command) for command in ("extract first", "migrate", "audit")] == [0, 0, 1]
-    for command in ("replay --models ALPHA1", "audit", "verify"):
-        assert run(command) == 0, command
+    with embedded_database(spark) as database:
+        with open(tmp_path / "migration.toml", "a") as config:
+            config.write(f'[target_database]\nurl = "{database.url}"\nconnections = 2\n')
+        for command in ("replay --models ALPHA1", "audit", "load-database", "verify --database"):
+            assert run(command) == 0, command
 
 
 def test_loads_that_double_each_other_are_compacted(spark, run, tmp_path):
@@ -45,6 +49,12 @@ def test_loads_that_double_each_other_are_compacted(spark, run, tmp_path):
     assert tuples(spark.read.parquet(f"{tmp_path}/counts")) == [(2, 1)]
 
 
+def test_adopted_store_is_exported(spark, run, tmp_path):
+    frame(spark, STORED_FACT, [fact(1.0), fact(2.0)]).write.parquet(f"{tmp_path}/old")
+    assert [run(f"adopt {tmp_path}/old"), run(f"export {tmp_path}/exported")] == [0, 0]
+    assert [len(path.read_text().splitlines()) for path in tmp_path.glob("exported/velda40/*.load")] == [3]
+
+
 def test_faulty_catalog_fails_its_check(run, tmp_path, capsys):
     assert run("check-catalogs") == 0
     with open(tmp_path / "catalogs/levels.txt", "a") as levels:
