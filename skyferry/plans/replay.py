@@ -29,7 +29,8 @@ def register_groups(store: FactStore, facts: DataFrame) -> DataFrame:
     register = store.groups
     if not register.version:
         register.append(store.read().selectExpr(*_GROUP_OF_FACT).distinct())
-    needed = aggregate(facts, ["file_path", *_GROUP_OF_FACT], "count(*) AS fact_count")
+    # Saved, or Spark may move the join below the aggregation and send all facts of a group to one task.
+    needed = checkpoint(aggregate(facts, ["file_path", *_GROUP_OF_FACT], "count(*) AS fact_count"))
     new = checkpoint(join_large(needed, register.read(), GROUP, "anti"))
     register.append(new.selectExpr(*GROUP).distinct())
     return new
