@@ -6,6 +6,7 @@ so it imports nothing from the package.
 
 import posixpath
 import re
+import sys
 import uuid
 from collections.abc import Iterable, Iterator
 from functools import cache
@@ -15,6 +16,9 @@ from operator import itemgetter
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 VOLUME_MARK = ".volume-"
 

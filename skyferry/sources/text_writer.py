@@ -8,7 +8,6 @@ several tasks as volumes: ``T.out``, ``T.out.volume-1`` and so on, which in that
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from skyferry.operators.lookup import Lookup, join_lookup
@@ -17,9 +16,6 @@ from skyferry.settings import rows_per_task
 from skyferry.sources import text_tasks
 from skyferry.sources.text_reader import TextFolder
 
-# Executors then need no copy of the package.
-cloudpickle.register_pickle_by_value(text_tasks)
-
 # Lines are sorted by a hash of their target first, which is much faster than by long, similar paths.
 _TARGET = ("volume || ' ' || file_path AS target", "xxhash64(volume, file_path) AS target_hash")
 
