@@ -1,13 +1,15 @@
 """Scoring documents with a weighted lexicon, and learning such a lexicon from labelled documents."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import replace
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from skyferry.functions.sql import commas
 from skyferry.llm.frames import Carried, id_and_text
@@ -22,6 +24,10 @@ LENGTH_EXPONENTS = (0.125, 0.25, 0.5, 1.0)
 _CLEAN_COST = 3
 _LEAST_GAIN = 3
 
+_EXAMPLES_PER_TASK = 500
+
+_MEASURED = pa.struct({"evidence": pa.float64(), "entries": pa.list_(pa.string()), "words": pa.int64()})
+
 
 def score_toxicity(documents: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Add to every row a ``score`` from 0 to 1 and the lexicon's ``entries`` that were hit, in one pass.
@@ -30,7 +36,7 @@ def score_toxicity(documents: DataFrame, lexicon: Lexicon) -> DataFrame:
     columns stay, repeated ones and those without an id too; the two new columns replace any of the same name.
     """
     carried = Carried(documents)
-    measured = documents.select(*carried.hidden(), _measure(lexicon, F.col("text")).alias("measured"))
+    measured = documents.select(*carried.hidden(), _measure(lexicon).alias("measured"))
     length = F.pow(1 + F.col("measured.words") / PIVOT_WORDS, lexicon.length_exponent)
     score = 1 / (1 + F.exp(-lexicon.bias - F.col("measured.evidence") / length))
     scored = measured.withColumns({"score": score, "entries": F.col("measured.entries")})
@@ -62,33 +68,40 @@ def learn_lexicon(
     known = aggregate(filled, ["doc_id"], "max(toxic) AS toxic")
     sample = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     labelled = aggregate(id_and_text(documents).join(F.broadcast(sample), "doc_id"), ["text"], "max(toxic) AS toxic")
-    folded = F.pandas_udf(lambda texts: texts.map(fold), "string")
-    examples = materialize(labelled.select(F.xxhash64("text").alias("example"), "toxic", folded("text").alias("text")))
+    folded = _per_text(Lexicon({}), lambda _, text: text, pa.string())
+    examples = materialize(labelled.select(F.xxhash64("text").alias("example"), "toxic", folded.alias("text")))
     toxic, clean = examples.selectExpr("count_if(toxic = 1)", "count_if(toxic = 0)").first()
     if not toxic or not clean:
         return Lexicon({})
 
-    chosen = _choose_entries(_candidates(examples, max_candidates), max_entries)
+    dealt = examples.repartition(math.ceil((toxic + clean) / _EXAMPLES_PER_TASK), "example")
+    chosen = _choose_entries(_candidates(dealt, max_candidates), max_entries)
     # The log odds ratio, drawn towards zero by two examples that are as often toxic as all.
     share = toxic / (toxic + clean)
     weights = {row.entry: math.log((row.toxic / share + 2) / (row.clean / (1 - share) + 2)) for row in chosen}
     weights = {entry: weight for entry, weight in weights.items() if weight > 0}
-    draft = Lexicon(weights, _exceptions(examples, list(weights), share, max_entries))
-    return _calibrated(draft, examples.select("toxic", _measure(draft, F.col("text")).alias("measured")))
+    draft = Lexicon(weights, _exceptions(examples, Lexicon(weights), share, max_entries))
+    return _calibrated(draft, examples.select("toxic", _measure(draft).alias("measured")))
 
 
-def _measure(lexicon: Lexicon, text: Column) -> Column:
-    """The ``evidence`` in a text, the ``entries`` that give it, and the number of its ``words``."""
+def _per_text(lexicon: Lexicon, describe: Callable[[Matcher, str], object], result: pa.DataType) -> Column:
+    """What ``describe`` makes of each folded ``text``. A task compiles the lexicon once and decodes text by text."""
 
-    @F.pandas_udf("evidence double, entries array<string>, words long")
-    def measure(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf(from_arrow_type(result))
+    def described(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         matcher = Matcher(lexicon.weights, lexicon.exceptions)
         for texts in batches:
-            rows = [(*matcher.evidence(folded, lexicon.weights), folded.count(" ") - 1) for folded in map(fold, texts)]
-            yield pd.DataFrame(rows, columns=["evidence", "entries", "words"])
+            yield pa.array((describe(matcher, fold(text.as_py())) for text in texts), result, size=len(texts))
 
     # Marked so, the function is not evaluated once more for a filter on its result.
-    return measure.asNondeterministic()(text)
+    return described.asNondeterministic()("text")
+
+
+def _measure(lexicon: Lexicon) -> Column:
+    """The ``evidence`` in a text, the ``entries`` that give it, and the number of its ``words``."""
+    return _per_text(
+        lexicon, lambda matcher, text: (*matcher.evidence(text, lexicon.weights), text.count(" ") - 1), _MEASURED
+    )
 
 
 def _candidates(examples: DataFrame, count: int) -> pd.DataFrame:
@@ -98,7 +111,7 @@ def _candidates(examples: DataFrame, count: int) -> pd.DataFrame:
     says little once. ``explained`` lists the toxic ones of these, and ``cost`` is that of the clean ones.
     """
     stems = commas(f"if(length(word) < {length}, NULL, left(word, {length}) || '{STEM}')" for length in STEM_LENGTHS)
-    words = examples.repartition("example").selectExpr("example", "toxic", "explode(split(text, ' ')) AS word")
+    words = examples.selectExpr("example", "toxic", "explode(split(text, ' ')) AS word")
     forms = words.selectExpr("example", "toxic", f"explode(array(word, {stems})) AS entry").where("entry != ''")
     held = aggregate(forms, ["example", "toxic", "entry"], "count(*) AS hits")
     counts = aggregate(
@@ -143,16 +156,10 @@ def _overlap(entry: str, other: str) -> bool:
     return any(stem.endswith(STEM) and word.startswith(stem[:-1]) for stem, word in ((entry, other), (other, entry)))
 
 
-def _exceptions(examples: DataFrame, entries: list[str], toxic_share: float, count: int) -> list[str]:
+def _exceptions(examples: DataFrame, lexicon: Lexicon, toxic_share: float, count: int) -> list[str]:
     """Words and pairs of words around a hit that recur, yet are no more often toxic than the examples as a whole."""
-
-    @F.pandas_udf("array<string>")
-    def phrases(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        matcher = Matcher(entries)
-        for texts in batches:
-            yield texts.map(lambda folded: _phrases_around_hits(matcher, folded))
-
-    held = examples.select("toxic", F.explode(phrases("text")).alias("phrase"))
+    phrases = _per_text(lexicon, _phrases_around_hits, pa.list_(pa.string()))
+    held = examples.select("toxic", phrases.alias("phrases")).selectExpr("toxic", "explode(phrases) AS phrase")
     counts = aggregate(held, ["phrase"], "count(*) AS examples", "avg(toxic) AS toxic_share")
     harmless = counts.where((F.col("examples") > 1) & (F.col("toxic_share") <= toxic_share))
     return [row.phrase for row in harmless.orderBy(F.desc("examples"), "phrase").take(count)]
