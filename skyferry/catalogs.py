@@ -1,6 +1,6 @@
 """The four small tables that steer a migration: stations, providers, parameters and levels."""
 
-from collections import ChainMap, Counter
+from collections import ChainMap
 from collections.abc import Mapping
 from functools import cached_property
 
@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from skyferry.functions.units import ADDEND, FACTOR
-from skyferry.operators.relational import union_all
-
-MAX_ENTRIES = 200_000
+from skyferry.operators.relational import aggregate, union_all
+from skyferry.settings import broadcast_bytes
 
 KEYS = {
     "station_catalog": "synop",
@@ -25,31 +24,34 @@ class CatalogError(ValueError):
 
 
 class Catalogs:
-    """Checked catalogs, ready to be broadcast.
+    """Checked and measured catalogs, ready to be joined.
 
     ``tables`` maps ``station_catalog``, ``provider_catalog``, ``parameter_catalog`` and ``level_catalog``
-    to DataFrames. Each is checked when a job first builds on it, so a repeated key, an unknown pair of
-    units or more than ``MAX_ENTRIES`` rows stop the job before it has read any forecast.
+    to DataFrames. Each is checked when a job first builds on it, so a repeated key or an unknown pair of
+    units stops the job before it has read any forecast. A catalog's size decides only whether it is broadcast.
     """
 
     def __init__(self, tables: Mapping[str, DataFrame]):
         self._tables = tables
-        self._checked: dict[str, tuple[DataFrame, list[str]]] = {}
+        self._checked: dict[str, tuple[DataFrame, Row]] = {}
 
     def with_stations(self, stations: DataFrame) -> "Catalogs":
         return Catalogs(ChainMap({"station_catalog": stations}, self._tables))
 
+    def with_parameters(self, parameters: DataFrame) -> "Catalogs":
+        return Catalogs(ChainMap({"parameter_catalog": parameters}, self._tables))
+
     def check(self, *names: str) -> None:
         """Check the named catalogs now, or all four, in one small job."""
         tables = {name: self._tables[name] for name in names or KEYS if name not in self._checked}
         if not tables:
             return
         entries = union_all(*(_keys_and_faults(name, table) for name, table in tables.items()))
-        found = entries.coalesce(1).take(MAX_ENTRIES + 1)
-        if len(found) > MAX_ENTRIES:
-            raise CatalogError(f"More than {MAX_ENTRIES} entries in {', '.join(tables)}")
+        for summary in _summarize(entries).collect():
+            _require_sound(summary)
+            self._checked[summary.catalog] = (tables[summary.catalog], summary)
         for name, table in tables.items():
-            self._checked[name] = (table, _sound_keys(name, [entry for entry in found if entry.catalog == name]))
+            self._checked.setdefault(name, (table, Row(size=0, keys=[])))
 
     @property
     def models(self) -> list[str]:
@@ -62,19 +64,19 @@ class Catalogs:
     @cached_property
     def providers(self) -> DataFrame:
         """model, dataprovider"""
-        return self._broadcast("provider_catalog", "tablemodelname AS model", "dataprovider")
+        return self._for_join("provider_catalog", "tablemodelname AS model", "dataprovider")
 
     @cached_property
     def stations(self) -> DataFrame:
         """station, fromtime, lat, lon, geom, and ``listed``, which tells a match in an outer join"""
-        return self._broadcast(
+        return self._for_join(
             "station_catalog", "synop AS station", "fromtime", "lat", "lon", "geom", "true AS listed"
         )
 
     @cached_property
     def parameters(self) -> DataFrame:
         """code, value_parameter, its level in a surface table, and the coefficients of its conversion"""
-        return self._broadcast(
+        return self._for_join(
             "parameter_catalog",
             "code",
             "valueparametername AS value_parameter",
@@ -87,7 +89,7 @@ class Catalogs:
     @cached_property
     def levels(self) -> DataFrame:
         """The names that make a table upper-air as its ``sixth_column``, with level name and conversion"""
-        return self._broadcast(
+        return self._for_join(
             "level_catalog",
             "code AS sixth_column",
             "levelparametername AS level_name",
@@ -97,11 +99,13 @@ class Catalogs:
 
     def _keys(self, name: str) -> list[str]:
         self.check(name)
-        return self._checked[name][1]
+        return sorted(self._checked[name][1]["keys"])
 
-    def _broadcast(self, name: str, *columns: str) -> DataFrame:
+    def _for_join(self, name: str, *columns: str) -> DataFrame:
         self.check(name)
-        return F.broadcast(self._checked[name][0].selectExpr(*columns))
+        table, summary = self._checked[name]
+        rows = table.selectExpr(*columns)
+        return F.broadcast(rows) if summary["size"] <= broadcast_bytes(rows.sparkSession) else rows.hint("merge")
 
 
 def _keys_and_faults(name: str, catalog: DataFrame) -> DataFrame:
@@ -109,16 +113,32 @@ def _keys_and_faults(name: str, catalog: DataFrame) -> DataFrame:
     return catalog.selectExpr(
         f"'{name}' AS catalog",
         f"{KEYS[name]} AS key",
-        f"{unknown if 'unit' in catalog.columns else 'NULL'} AS unknown_units",
+        f"{unknown if 'unit' in catalog.columns else 'string(NULL)'} AS unknown_units",
+        f"octet_length(string(struct(*))) + {8 * (len(catalog.columns) + 1)} AS size",
+    )
+
+
+def _summarize(entries: DataFrame) -> DataFrame:
+    """One row per catalog. Only models and codes are listed, because plans are built from these names."""
+    keys = aggregate(
+        entries.coalesce(1), ["catalog", "key"], "count(*) AS uses", "sum(size) AS size", "min(unknown_units) AS units"
+    )
+    return aggregate(
+        keys,
+        ["catalog"],
+        "sum(size) AS size",
+        "bool_or(key IS NULL) AS lacks_key",
+        "min(key) FILTER (WHERE uses > 1) AS repeated_key",
+        "min(units) AS unknown_units",
+        "collect_list(key) FILTER (WHERE catalog IN ('provider_catalog', 'parameter_catalog')) AS keys",
     )
 
 
-def _sound_keys(name: str, entries: list[Row]) -> list[str]:
-    keys = Counter(entry.key for entry in entries)
-    if None in keys:
+def _require_sound(summary: Row) -> None:
+    name = summary.catalog
+    if summary.lacks_key:
         raise CatalogError(f"{name} has an entry without {KEYS[name]}")
-    if repeated := sorted(key for key, count in keys.items() if count > 1):
-        raise CatalogError(f"{name} repeats {KEYS[name]} {', '.join(repeated)}")
-    if unknown := sorted({entry.unknown_units for entry in entries} - {None}):
-        raise CatalogError(f"{name} needs an unknown conversion: {', '.join(unknown)}")
-    return sorted(keys)
+    if summary.repeated_key is not None:
+        raise CatalogError(f"{name} repeats {KEYS[name]} {summary.repeated_key}")
+    if summary.unknown_units:
+        raise CatalogError(f"{name} needs an unknown conversion: {summary.unknown_units}")

@@ -10,7 +10,7 @@ from skyferry.deployment import Deployment
 from skyferry.functions.names import FileKind
 from skyferry.operators.lookup import Lookup
 from skyferry.operators.normalize import Normalization
-from skyferry.operators.staging import audit_files, list_staged_files
+from skyferry.operators.staging import audit_files, list_staged_files, staged_names
 from skyferry.plans import maintain
 from skyferry.plans.database_load import load_into_database, read_loaded_facts
 from skyferry.plans.extract import Extraction
@@ -20,6 +20,7 @@ from skyferry.plans.resume import ResumableMigration
 from skyferry.plans.verify import Verification
 from skyferry.queries.index import all_queries
 from skyferry.session import build_session
+from skyferry.settings import OUTPUT_DIR
 from skyferry.sources.archive import SourceCopy
 from skyferry.sources.catalog_files import find_faults, read_catalog_lines
 from skyferry.sources.load_files import LoadFiles, export_facts, summarize_export
@@ -60,7 +61,7 @@ def migrate(site: Deployment, arguments: Namespace) -> DataFrame:
 def resume(site: Deployment, _: Namespace) -> DataFrame:
     """Load every spool that no earlier run of this command has finished."""
     job = ResumableMigration(site.store, site.catalogs, site.settings)
-    job.run(site.spools().read_lines())
+    job.run(site.spools().read_lines(staged_names(FileKind.SPOOL, site.catalogs.models), numbered=False))
     return _by_status(job.finished())
 
 
@@ -78,20 +79,20 @@ def replay(site: Deployment, arguments: Namespace) -> DataFrame:
 
 def upsert(site: Deployment, arguments: Namespace) -> DataFrame:
     """Merge staged load files into the store, the newest file's value winning."""
-    staged = LoadFiles.staged(site.load_files.read_lines(), _models(site, arguments))
+    staged = _load_files(site, _models(site, arguments))
     maintain.upsert_facts(site.store, staged.facts())
     return _by_status(site.reports.write("upsert", staged.files.rows))
 
 
 def load_database(site: Deployment, arguments: Namespace) -> DataFrame:
     """Bulk-load staged load files into the target database."""
-    staged = LoadFiles.staged(site.load_files.read_lines(), _models(site, arguments))
+    staged = _load_files(site, _models(site, arguments))
     return _by_status(site.reports.write("database_load", load_into_database(site.target_database, staged)))
 
 
 def verify(site: Deployment, arguments: Namespace) -> DataFrame:
     """Check the store against the source by presence, counts and sampled values."""
-    stored = materialize(read_loaded_facts(site.target_database)) if arguments.database else site.store.read()
+    stored = materialize(read_loaded_facts(site.target_database)) if arguments.database else _checked_years(site)
     job = Verification(site.source, stored, site.catalogs, site.reports, site.settings)
     verdict = job.table(arguments.table) if arguments.table else job.models(_models(site, arguments))
     overview = verdict.summary.where("grain != 'table'")
@@ -104,7 +105,7 @@ def audit(site: Deployment, arguments: Namespace) -> DataFrame:
     """Check the line counts of the staged files against the store."""
     files = list_staged_files(site.spools(), site.load_files, _models(site, arguments))
     tables = site.reports.write(
-        "file_audit", audit_files(files, site.store.read(), site.catalogs, site.settings), "tablemodelname"
+        "file_audit", audit_files(files, _checked_years(site), site.catalogs, site.settings), "tablemodelname"
     )
     _require_none(tables.where("NOT ok"))
     return tables
@@ -155,6 +156,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = _parser().parse_args(argv)
     spark = build_session()
     if arguments.command == "query":
+        if arguments.keep_in:
+            spark.conf.set(OUTPUT_DIR, arguments.keep_in)
         _deliver(all_queries()[arguments.name](spark, arguments.data_dir), arguments.output)
         return 0
     with temporary_scratch(spark):
@@ -204,6 +207,7 @@ def _parser() -> argparse.ArgumentParser:
     query = commands.add_parser("query", help="Run a query on a folder of Parquet tables.")
     query.add_argument("name", choices=sorted(all_queries()), metavar="name")
     query.add_argument("data_dir")
+    query.add_argument("--keep-in", help="a new folder for the reports, files, models and store that the query writes")
     return parser
 
 
@@ -211,6 +215,14 @@ def _models(site: Deployment, arguments: Namespace) -> list[str]:
     return arguments.models or site.catalogs.models
 
 
+def _load_files(site: Deployment, models: Sequence[str]) -> LoadFiles:
+    return LoadFiles.staged(site.load_files.read_lines(staged_names(FileKind.LOAD, models)), models)
+
+
+def _checked_years(site: Deployment) -> DataFrame:
+    return site.store.read(range(site.settings.first_year, site.settings.last_year + 1))
+
+
 def _normalization(site: Deployment) -> Normalization:
     tables = Lookup.of(site.source.columns.select("table_name").distinct())
     return Normalization(SourceCopy(site.source.read(tables), site.source.columns), site.catalogs, site.settings)

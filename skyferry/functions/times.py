@@ -4,7 +4,9 @@ Everything stays in ``timestamp_ntz``. Spark's ``date_format``, ``date_trunc`` a
 through the session's zone and shift the hour that daylight saving skips, so they are not used.
 """
 
-from skyferry.functions.sql import matches
+from collections.abc import Collection
+
+from skyferry.functions.sql import commas, matches
 from skyferry.schemas import TIME_COLUMNS
 
 _MIDNIGHT = "CASE WHEN aar BETWEEN 1 AND 9999 THEN try_make_timestamp_ntz(aar, mnd, dag, 0, 0, 0) END"
@@ -49,3 +51,12 @@ def parse_utc_time(text: str) -> str:
 def parse_date(text: str) -> str:
     """An existing date written ``yyyy-MM-dd``; null for any other text."""
     return f"CASE WHEN {matches(text, DATE_PATTERN)} THEN try_cast({text} AS date) END"
+
+
+def on_days(month: str, day: str, days: Collection[tuple[int, int]]) -> str:
+    """Whether a month and a day are one of the given pairs, in SQL that Spark and any database understand."""
+    tests = (
+        f"({month} = {number} AND {day} IN ({commas(sorted(of for within, of in days if within == number))}))"
+        for number in sorted({within for within, _ in days})
+    )
+    return f"({' OR '.join(tests) or '1 = 0'})"

@@ -32,8 +32,20 @@ def in_namespace(stored: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 
 
 def within_years(stored: DataFrame, first_year: int, last_year: int, settings: Settings = DEFAULTS) -> DataFrame:
-    """The slices of all providers and places for these years."""
-    return in_namespace(stored, settings).where(f"{_SPAN_START} >= {first_year:d} AND {_SPAN_END} <= {last_year:d}")
+    """The slices of all providers and places for these years, by plain bounds that reach the scan."""
+    start, end = _new_year(first_year), f"{_new_year(last_year + 1)} - INTERVAL 1 HOUR"
+    return in_namespace(stored, settings).where(
+        f"""valid_from >= {start} AND valid_from <= {end} AND valid_to >= {start} AND valid_to <= {end}
+            AND reference_time >= {start} - INTERVAL {LOOK_BACK_HOURS} HOURS AND reference_time <= {end}"""
+    )
+
+
+def valid_in_years(first_year: int, last_year: int) -> str:
+    return f"valid_from >= {_new_year(first_year)} AND valid_from < {_new_year(last_year + 1)}"
+
+
+def _new_year(year: int) -> str:
+    return f"make_timestamp_ntz({year:d}, 1, 1, 0, 0, 0)"
 
 
 def read_slice(

@@ -2,16 +2,20 @@
 
 from pyspark.sql import DataFrame
 
-from skyferry.catalogs import Catalogs
 from skyferry.functions.names import FILE_TABLE
 from skyferry.operators.lookup import Lookup, join_lookup, narrow_to
-from skyferry.operators.normalize import place_name
-from skyferry.operators.relational import aggregate, union_all
-from skyferry.operators.screening import ACCEPTED, identify
-from skyferry.operators.series import current_values
-from skyferry.operators.slices import in_namespace
-from skyferry.schemas import FACT_KEY, LEVEL_COLUMN, RUN_KEY, SOURCE_ROW, TIME_COLUMNS, VALUE_COLUMNS
-from skyferry.settings import DEFAULTS, Settings
+from skyferry.operators.relational import aggregate, join_large, union_all
+from skyferry.operators.screening import ACCEPTED
+from skyferry.schemas import (
+    FACT_KEY,
+    LEVEL_COLUMN,
+    LEVEL_KEY,
+    PLACE_KEY,
+    RUN_KEY,
+    SOURCE_ROW,
+    TIME_COLUMNS,
+    VALUE_COLUMNS,
+)
 from skyferry.sources.load_files import GOOD
 
 # A store keeps about seven digits.
@@ -37,34 +41,45 @@ def compare_spools_with_source(spool_rows: DataFrame, source_rows: DataFrame) ->
 
 
 def compare_load_files_with_store(facts: DataFrame, stored: DataFrame) -> DataFrame:
-    """Per load file, its facts by what the store now holds for their key: the same value, another, or nothing."""
-    current = current_values(narrow_to(stored, facts, RUN_KEY)).selectExpr(*FACT_KEY, "value AS stored")
-    same = f"abs(stored - value) <= {STORE_PRECISION!r}D * abs(value)"
+    """Per load file, its facts by what the store holds for their key: a row with that value, only others, or nothing.
+
+    Values fall into bands as wide as the precision, and a fact meets only the extremes of its own and the two
+    neighbouring bands. So a key with very many values on both sides never has them all paired.
+    """
+    band = f"coalesce(floor(ln(abs(value)) / {STORE_PRECISION!r}D) + 1000000000, 0) * bigint(signum(value)) AS band"
+    extremes = "array(min(value), max(value)) AS ends"
+    bands = Lookup.of(aggregate(narrow_to(stored, facts, RUN_KEY), [*FACT_KEY, band], extremes))
+    around = bands.rows.selectExpr(*FACT_KEY, "ends", "explode(sequence(band - 1, band + 1)) AS band")
+    near = Lookup.of(aggregate(around, [*FACT_KEY, "band"], "flatten(collect_list(ends)) AS near"))
+    matched = join_lookup(facts.selectExpr("*", band), near, [*FACT_KEY, "band"], "left")
+    same = f"count_if(exists(near, held -> abs(held - value) <= {STORE_PRECISION!r}D * abs(value)))"
     return aggregate(
-        join_lookup(facts, Lookup.of(current), FACT_KEY, "left"),
+        join_lookup(matched, bands.select(*FACT_KEY, "true AS known").distinct(), FACT_KEY, "left"),
         ["file_path"],
         "count(*) AS fact_count",
-        f"count_if({same}) AS same_count",
-        f"count_if(NOT {same}) AS changed_count",
-        "count_if(stored IS NULL) AS missing_count",
+        f"{same} AS same_count",
+        f"count(known) - {same} AS changed_count",
+        "count(*) - count(known) AS missing_count",
     )
 
 
 def load_status(
-    tables: DataFrame,
-    spools: DataFrame,
-    load_files: DataFrame,
-    stored: DataFrame,
-    catalogs: Catalogs,
-    settings: Settings = DEFAULTS,
+    tables: DataFrame, spools: DataFrame, load_files: DataFrame, facts: DataFrame, stored: DataFrame
 ) -> DataFrame:
     """Per table, from its screened source rows, spools and load files: how far it has come and its first ``problem``.
 
-    The ``stage`` is 'loaded' once the store has facts of the table's provider and place, 'converted' once there
-    is a good load file, 'extracted' once there is a spool, and otherwise 'waiting'.
+    ``facts`` are those that these three would give, with table_name. They tell a table's *series*: its parameters
+    and levels at its place. The ``stage`` is 'loaded' once the store has facts of all of them and 'partly_loaded' if
+    of some, so the facts of another model of the same provider do not pass for the table's. Before that it is
+    'converted' once there is a good load file, 'extracted' once there is a spool, and otherwise 'waiting'.
     """
+    series = [*PLACE_KEY, "value_parameter", *LEVEL_KEY]
+    held = join_large(
+        facts.select("table_name", *series).distinct(), aggregate(stored, series, "count(*) AS facts"), series, "left"
+    )
     stages = aggregate(
         union_all(
+            held.selectExpr("table_name", "coalesce(facts, 0) AS facts"),
             tables.selectExpr(
                 "table_name", "row_count", "IF(status IN ('accepted', 'no_rows'), NULL, status) AS table_fault"
             ),
@@ -81,14 +96,11 @@ def load_status(
         "count(load_fault) AS rejected_load_files",
         """coalesce('source: ' || min(table_fault), 'spool: ' || min(spool_fault), 'load file: ' || min(load_fault))
            AS problem""",
+        "coalesce(sum(facts), 0) AS stored_count",
+        "min(facts) AS fewest",
     )
-    place = ["dataprovider", "placename"]
-    stage = """CASE WHEN facts IS NOT NULL THEN 'loaded'
+    stage = """CASE WHEN fewest > 0 THEN 'loaded'
+                    WHEN stored_count > 0 THEN 'partly_loaded'
                     WHEN load_files > rejected_load_files THEN 'converted'
                     WHEN spools > 0 THEN 'extracted' ELSE 'waiting' END"""
-    return (
-        identify(stages, catalogs)
-        .selectExpr("*", f"{place_name(settings)} AS placename")
-        .join(aggregate(in_namespace(stored, settings), place, "count(*) AS facts"), place, "left")
-        .selectExpr(*stages.columns, "coalesce(facts, 0) AS stored_count", f"{stage} AS stage")
-    )
+    return stages.selectExpr("* EXCEPT (fewest)", f"{stage} AS stage")

@@ -18,8 +18,9 @@ from skyferry.sources.text_reader import Lines
 
 
 def staged_names(kind: FileKind, models: Sequence[str]) -> str:
-    """A glob for the names of the models' staged files, so that no others are opened."""
-    return f"{{{','.join(map(glob_escape, models))}}}_*.{kind}"
+    """A glob for the models' folders and staged files, so that no others are listed or opened."""
+    any_model = f"{{{','.join(map(glob_escape, models))}}}"
+    return f"{any_model}/{any_model}_*.{kind}"
 
 
 def list_staged_files(spools: Lines, load_files: Lines, models: Sequence[str]) -> DataFrame:

@@ -9,7 +9,7 @@ from skyferry.catalogs import Catalogs
 from skyferry.functions.names import FileKind, counterpart_path
 from skyferry.functions.sql import literal
 from skyferry.operators.lookup import Lookup, join_lookup
-from skyferry.operators.relational import aggregate
+from skyferry.operators.relational import tally
 from skyferry.operators.screening import ACCEPTED
 from skyferry.operators.staging import models_without_files, staged_names
 from skyferry.schemas import FACT, KEY_HEADER
@@ -29,6 +29,7 @@ class Conversion:
     def __init__(self, lines: DataFrame, catalogs: Catalogs, settings: Settings = DEFAULTS):
         catalogs.check()
         self.settings = settings
+        self._load_file_names = staged_names(FileKind.LOAD, catalogs.models)
         self.files = Lookup.of(screen_spools(lines, catalogs, settings))
         self.facts = spool_facts(lines, self.files, catalogs, settings).selectExpr("file_path", *FACT)
 
@@ -40,18 +41,26 @@ class Conversion:
         return self.files.rows.where(f"NOT {ACCEPTED}").selectExpr("file_path", "table_name", "status AS reason")
 
     def write_load_files(self, load_files: TextFolder) -> None:
-        """Write one load file per accepted spool, under the same batch, model and name."""
-        files = self.files.where(ACCEPTED).select("*", f"{literal(self.settings.namespace)} AS namespace")
+        """Write one load file per accepted spool, under the same batch, model and name.
+
+        If an earlier edition of a rejected spool has left a load file, a notice with the reason takes its place. That
+        has no header, so no loader accepts it. Files of spools outside this conversion stay as they are.
+        """
+        files = self.files.select(
+            "* EXCEPT (file_path)",
+            "file_path AS spool",
+            f"{counterpart_path(FileKind.LOAD)} AS file_path",
+            f"{literal(self.settings.namespace)} AS namespace",
+        )
+        earlier = load_files.list_files(self._load_file_names)
+        outdated = join_lookup(earlier, files.where(f"NOT {ACCEPTED}"), ["file_path"])
+        line_count = f"data_lines * (size(columns) - {len(KEY_HEADER)}) AS line_count"
         write_files(
             load_files,
-            files.select(
-                "file_path AS spool",
-                f"{counterpart_path(FileKind.LOAD)} AS file_path",
-                f"{HEADER_LINE} AS header",
-                f"data_lines * (size(columns) - {len(KEY_HEADER)}) AS line_count",
-            ),
+            files.where(ACCEPTED).select("spool", "file_path", f"{HEADER_LINE} AS header", line_count),
             self.facts.selectExpr("file_path AS spool", f"{FACT_LINE} AS line"),
             ["spool"],
+            notices=outdated.selectExpr("file_path", "'withdrawn: ' || status AS header"),
         )
 
     def read_back(self, load_files: TextFolder) -> LoadFiles:
@@ -59,7 +68,7 @@ class Conversion:
         spools = self.files.where(ACCEPTED).select(
             "file_path AS spool", f"{counterpart_path(FileKind.LOAD)} AS file_path"
         )
-        lines = join_lookup(load_files.read_lines(f"*.{FileKind.LOAD}"), spools, ["file_path"])
+        lines = join_lookup(load_files.read_lines(self._load_file_names), spools, ["file_path"])
         return LoadFiles(lines.selectExpr("spool AS file_path", "line_no", "line", "modified_at"))
 
 
@@ -81,7 +90,7 @@ class Migration:
     dry_run: bool = True
 
     def spool(self, file_path: str) -> DataFrame:
-        lines = self.spools.read_lines(glob_escape(file_path.rpartition("/")[2]))
+        lines = self.spools.read_lines(glob_escape("/".join(file_path.split("/")[1:][-2:])), numbered=False)
         return self._migrate(lines.where(f"file_path = {literal(file_path)}"))
 
     def model(self, name: str) -> DataFrame:
@@ -89,7 +98,8 @@ class Migration:
 
     def models(self, names: Sequence[str]) -> DataFrame:
         """Models that have no staged spool are listed in the report ``models_without_spools``."""
-        outcomes = self._migrate(staged_spools(self.spools.read_lines(staged_names(FileKind.SPOOL, names)), names))
+        lines = self.spools.read_lines(staged_names(FileKind.SPOOL, names), numbered=False)
+        outcomes = self._migrate(staged_spools(lines, names))
         self.reports.write("models_without_spools", models_without_files(outcomes, names))
         return outcomes
 
@@ -102,24 +112,29 @@ class Migration:
         conversion.save_facts()
         conversion.write_load_files(self.load_files)
         if self.dry_run:
-            outcome, facts = "dry_run", conversion.facts.selectExpr("*", "false AS is_new")
+            outcome, counts = "dry_run", _count_per_file(conversion.facts, conversion.facts.limit(0))
         else:
-            outcome, facts = "loaded", append_new(self.store, conversion.facts)
+            outcome, counts = "loaded", append_new(self.store, conversion.facts)
         status = f"IF({ACCEPTED}, '{outcome}', status) AS status"
         files = conversion.files.rows.selectExpr("file_path", "table_name", status)
-        return self.reports.write("migration", with_fact_counts(files, facts))
+        return self.reports.write("migration", with_fact_counts(files, counts))
+
 
+def append_new(store: FactStore, facts: DataFrame, groups_known: bool = False) -> DataFrame:
+    """Add the saved facts of files whose key the store lacks, and count each file's ``facts`` and those ``added``."""
+    new = stamped(store.mark_new(facts).where("is_new"), origin="file_path")
+    store.replace(new, partitions=(), groups_known=groups_known)
+    return _count_per_file(facts, store.last_written().selectExpr("origin AS file_path"))
 
-def append_new(store: FactStore, facts: DataFrame) -> DataFrame:
-    """Add the facts of files whose key the store lacks, and return all the facts with ``is_new``."""
-    marked = checkpoint(store.mark_new(facts))
-    store.append(stamped(marked.where("is_new"), origin="file_path"))
-    return marked
+
+def _count_per_file(facts: DataFrame, added: DataFrame) -> DataFrame:
+    return tally(
+        ["file_path"], facts.selectExpr("file_path", "1L AS facts"), added.selectExpr("file_path", "1L AS added")
+    )
 
 
-def with_fact_counts(files: DataFrame, marked: DataFrame) -> DataFrame:
+def with_fact_counts(files: DataFrame, counts: DataFrame) -> DataFrame:
     """Add to each file how many facts it has and how many of them were new."""
-    counts = aggregate(marked, ["file_path"], "count(*) AS facts", "count_if(is_new) AS added")
     return files.join(counts, "file_path", "left").selectExpr(
         *files.columns, "coalesce(facts, 0) AS fact_count", "coalesce(added, 0) AS added_count"
     )

@@ -7,30 +7,24 @@ from pyspark.sql import DataFrame
 
 from skyferry.catalogs import Catalogs
 from skyferry.functions.names import FileKind
-from skyferry.functions.times import LEAD_HOURS
 from skyferry.operators.relational import aggregate, join_large
 from skyferry.operators.staging import models_without_files, staged_names
 from skyferry.plans.migrate import append_new, with_fact_counts
 from skyferry.schemas import FACT, GROUP
 from skyferry.sources.load_files import GOOD, LoadFiles
 from skyferry.sources.scratch import checkpoint
-from skyferry.sources.store import FactStore, Reports
+from skyferry.sources.store import GROUP_OF_FACT, FactStore, Reports
 from skyferry.sources.text_reader import Lines
 
-_GROUP_OF_FACT = [f"{LEAD_HOURS} AS {column}" if column == "lead_hours" else column for column in GROUP]
-
 
 def register_groups(store: FactStore, facts: DataFrame) -> DataFrame:
     """Add the groups of the facts to the store's register, each once, without loading any value.
 
-    A register that does not exist yet starts with the groups of the stored facts. Returns the groups that
-    were new, once for each ``file_path`` that needs them, with its ``fact_count`` in them.
+    Returns the groups that were new, once for each ``file_path`` that needs them, with its ``fact_count`` in them.
     """
     register = store.groups
-    if not register.version:
-        register.append(store.read().selectExpr(*_GROUP_OF_FACT).distinct())
     # Saved, or Spark may move the join below the aggregation and send all facts of a group to one task.
-    needed = checkpoint(aggregate(facts, ["file_path", *_GROUP_OF_FACT], "count(*) AS fact_count"))
+    needed = checkpoint(aggregate(facts, ["file_path", *GROUP_OF_FACT], "count(*) AS fact_count"))
     new = checkpoint(join_large(needed, register.read(), GROUP, "anti"))
     register.append(new.selectExpr(*GROUP).distinct())
     return new
@@ -63,7 +57,8 @@ class Replay:
         facts = checkpoint(staged.facts().selectExpr("file_path", *FACT))
         groups = aggregate(register_groups(self.store, facts), ["file_path"], "count(*) AS group_count")
         files = staged.files.rows.selectExpr("file_path", f"IF({GOOD}, 'loaded', status) AS status")
-        outcomes = with_fact_counts(files, append_new(self.store, facts)).join(groups, "file_path", "left")
+        counts = append_new(self.store, facts, groups_known=True)
+        outcomes = with_fact_counts(files, counts).join(groups, "file_path", "left")
         return self.reports.write(
             "replay", outcomes.selectExpr("* EXCEPT (group_count)", "coalesce(group_count, 0) AS new_groups")
         )

@@ -39,7 +39,7 @@ def migrate_year(
         source, catalogs, spools, reports, replace(settings, row_filter=f"aar = {year:d}")
     ).all_models()
 
-    conversion = Conversion(staged_spools(spools.read_lines(), catalogs.models), catalogs, settings)
+    conversion = Conversion(staged_spools(spools.read_lines(numbered=False), catalogs.models), catalogs, settings)
     conversion.write_load_files(load_files)
 
     written = conversion.read_back(load_files)

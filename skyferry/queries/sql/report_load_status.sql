@@ -1,4 +1,4 @@
--- uses: screen_tables, screen_spools, load_file_status
+-- uses: screen_tables, screen_spools, load_file_status, normalize_forecasts, create_load_files, read_load_files
 WITH screened AS (
     SELECT table_name, 1 AS step, 'source' AS kind, nullif(status, 'no_rows') AS status, row_count FROM screen_tables
     UNION ALL
@@ -13,15 +13,21 @@ SELECT table_name, sum(row_count)::BIGINT AS source_rows,
        count(*) FILTER (step = 3 AND status != 'accepted') AS rejected_load_files,
        first(kind || ': ' || status ORDER BY step, status) FILTER (status != 'accepted') AS problem,
        coalesce(max(facts), 0) AS stored_count,
-       CASE WHEN stored_count > 0 THEN 'loaded'
+       CASE WHEN bool_or(whole) THEN 'loaded'
+            WHEN stored_count > 0 THEN 'partly_loaded'
             WHEN load_files > rejected_load_files THEN 'converted'
             WHEN spools > 0 THEN 'extracted'
             ELSE 'waiting' END AS stage
 FROM screened
 LEFT JOIN (
-    SELECT tablemodelname || '_' || placename AS table_name, count(*) AS facts
-    FROM stored_facts JOIN provider_catalog USING (dataprovider)
-    WHERE namespace = '1,2,3' AND NOT contains(placename, '_')
-    GROUP BY ALL
+    SELECT table_name, count(stored_at) AS facts, bool_and(stored_at IS NOT NULL) AS whole
+    FROM (
+        SELECT DISTINCT coalesce(table_name, split_part(split_part(file_path, '/', -1), '.', 1)) AS table_name,
+            struct_pack(dataprovider, namespace, placename, value_parameter, level_parameter, level_from, level_to) AS s
+        FROM (FROM normalize_forecasts UNION ALL BY NAME FROM create_load_files UNION ALL BY NAME FROM read_load_files)
+    )
+    LEFT JOIN stored_facts
+        ON s = struct_pack(dataprovider, namespace, placename, value_parameter, level_parameter, level_from, level_to)
+    GROUP BY table_name
 ) USING (table_name)
 GROUP BY table_name

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skyferry.functions.names import MODEL, FileKind
 from skyferry.operators.lookup import Lookup, join_lookup
 from skyferry.operators.relational import union_all
-from skyferry.operators.staging import conversion_state, files_by_model, list_staged_files
+from skyferry.operators.staging import conversion_state, files_by_model, list_staged_files, staged_names
 from skyferry.queries.workspace import Workspace
 from skyferry.sources import load_files, spools
 
@@ -48,9 +48,8 @@ def screen_spools(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_load_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed facts of the good load files, with their file's provider and namespace. Other files are reported."""
     work = Workspace(spark, data_dir)
-    staged = load_files.LoadFiles.staged(
-        work.unpacked(FileKind.LOAD).read_lines(f"*.{FileKind.LOAD}"), work.catalogs.models
-    )
+    lines = work.unpacked(FileKind.LOAD).read_lines(staged_names(FileKind.LOAD, work.catalogs.models))
+    staged = load_files.LoadFiles.staged(lines, work.catalogs.models)
     work.reports.write("rejected_load_files", staged.rejected())
     return staged.facts().drop("modified_at")
 
@@ -69,7 +68,7 @@ def write_spools(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every source table as a spool in its model's folder, and return the rows as read back from the files."""
     work = Workspace(spark, data_dir)
     folder = work.text_folder(FileKind.SPOOL)
-    written = spools.write_spools(folder, work["forecast_rows"], work["source_columns"], spools.spool_path(MODEL))
+    written = spools.write_spools(folder, work.source.rows, work.source.columns, spools.spool_path(MODEL))
     rows = spools.read_written_spools(folder.read_lines())
     named = join_lookup(rows, written.select("file_path", "table_name"), ["file_path"])
     return named.selectExpr("table_name", "* EXCEPT (table_name, file_path)")

@@ -2,15 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyferry.functions.names import FILE_TABLE
 from skyferry.operators import diff, samples, stages, staging
 from skyferry.operators.lookup import Lookup
 from skyferry.operators.reconcile import Reconciliation
-from skyferry.operators.screening import screen_tables
+from skyferry.operators.relational import union_all
+from skyferry.plans.migrate import Conversion
 from skyferry.plans.verify import Verdict, Verification
 from skyferry.queries.workspace import Workspace
 from skyferry.settings import DEFAULTS
 from skyferry.sources.scratch import checkpoint
-from skyferry.sources.spools import screen_spools, union_spools
+from skyferry.sources.spools import screen_spools, spool_rows_by_name
 
 
 def verify_migration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +92,7 @@ def verify_spools(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per accepted spool, how many of its lines the source confirms, has other values for, or does not know."""
     work = Workspace(spark, data_dir)
     lines = work.staged_spools()
-    rows = union_spools(lines, Lookup.of(screen_spools(lines, work.catalogs)), work.catalogs)
+    rows = spool_rows_by_name(lines, Lookup.of(screen_spools(lines, work.catalogs)))
     return stages.compare_spools_with_source(checkpoint(rows), work["forecast_rows"])
 
 
@@ -103,13 +105,11 @@ def verify_load_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_load_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """One line per table that tells how far its migration has come and what, if anything, holds it up."""
     work = Workspace(spark, data_dir)
-    return stages.load_status(
-        screen_tables(work["forecast_rows"], work["source_columns"], work.catalogs),
-        screen_spools(work.staged_spools(), work.catalogs),
-        work.staged_load_files().files.rows,
-        work["stored_facts"],
-        work.catalogs,
-    )
+    source, load_files = work.normalization(), work.staged_load_files()
+    spools = Conversion(work.staged_spools(), work.catalogs)
+    from_files = union_all(spools.facts, load_files.facts()).selectExpr("*", f"{FILE_TABLE} AS table_name")
+    facts = union_all(source.facts(), from_files)
+    return stages.load_status(source.tables.rows, spools.files.rows, load_files.files.rows, facts, work["stored_facts"])
 
 
 def _reconcile(spark: SparkSession, data_dir: str) -> Reconciliation:

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 
 from skyferry.functions.names import FileKind
 from skyferry.operators.normalize import Normalization
-from skyferry.operators.staging import list_staged_files
+from skyferry.operators.staging import list_staged_files, staged_names
+from skyferry.settings import OUTPUT_DIR
 from skyferry.sources.archive import Archive
 from skyferry.sources.load_files import LoadFiles
 from skyferry.sources.scratch import scratch_path
@@ -23,7 +24,8 @@ class Workspace(Archive):
 
     @cached_property
     def output(self) -> str:
-        return scratch_path(self.spark, "job")
+        """The new folder that the session names in ``spark.skyferry.outputDir``, or else one in its shared folder."""
+        return self.spark.conf.get(OUTPUT_DIR, "").rstrip("/") or scratch_path(self.spark, "job")
 
     @cached_property
     def reports(self) -> Reports:
@@ -47,8 +49,9 @@ class Workspace(Archive):
         unpack_lines(folder, self[LINE_TABLES[kind]], keep_numbers)
         return folder
 
-    def spools_on_disk(self) -> DataFrame:
-        return staged_spools(self.unpacked(FileKind.SPOOL).read_lines(f"*.{FileKind.SPOOL}"), self.catalogs.models)
+    def spools_on_disk(self, numbered: bool = True) -> DataFrame:
+        names = staged_names(FileKind.SPOOL, self.catalogs.models)
+        return staged_spools(self.unpacked(FileKind.SPOOL).read_lines(names, numbered), self.catalogs.models)
 
     def staged_files(self) -> DataFrame:
         return list_staged_files(*(LineTable(self[table]) for table in LINE_TABLES.values()), self.catalogs.models)

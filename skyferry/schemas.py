@@ -16,7 +16,7 @@ KEY_HEADER = tuple(column.upper() for column in TIME_COLUMNS)
 LEVEL_COLUMN = "niva"
 
 # Wind direction and speed, raw and corrected temperature, dew point, precipitation, pressure, total
-# cloud, four cloud layers, humidity, height and a quality mark.
+# cloud, four cloud layers, humidity, height and a quality mark. A source may have any further numeric columns.
 VALUE_COLUMNS = ("dd", "ff", "tt", "tt_k", "td", "rr", "p", "n", "ch", "fg", "cl", "cm", "uu", "z", "xx")
 
 SOURCE_ROW = {

@@ -34,6 +34,9 @@ class Settings:
 
 DEFAULTS = Settings()
 
+# The session setting that tells a ready-made query where to leave its reports, files, models and store.
+OUTPUT_DIR = "spark.skyferry.outputDir"
+
 # Session settings that change only how the work is spread, never its result.
 BROADCAST_BYTES = "spark.skyferry.broadcastBytes"
 ROWS_PER_TASK = "spark.skyferry.rowsPerTask"

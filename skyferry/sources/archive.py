@@ -1,15 +1,18 @@
 """A folder of Parquet tables that holds a copy of the source, the staged files, the store and the catalogs."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import NumericType
 
 from skyferry import schemas
 from skyferry.catalogs import Catalogs
+from skyferry.functions.times import on_days
 from skyferry.operators.lookup import Lookup, join_lookup
+from skyferry.operators.relational import aggregate, conform
 
 TABLES = {
     "forecast_rows": schemas.SOURCE_ROW,
@@ -37,6 +40,12 @@ class Source(Protocol):
     def read(self, tables: Lookup, row_filter: str | None = None) -> DataFrame:
         """The rows of the named tables that meet the filter, in one DataFrame with a ``table_name`` column."""
 
+    def read_days(self, tables: Lookup, days: Collection[tuple[int, int]]) -> DataFrame:
+        """``read`` for the rows of any year that have one of these pairs of month and day."""
+
+    def count_rows(self, tables: Lookup) -> DataFrame:
+        """The named tables' ``source_rows`` per table_name, aar, niva and prog, counted where they live."""
+
 
 @dataclass(frozen=True)
 class SourceCopy:
@@ -48,6 +57,12 @@ class SourceCopy:
     def read(self, tables: Lookup, row_filter: str | None = None) -> DataFrame:
         return join_lookup(self.rows.where(row_filter or "true"), tables.select("table_name"), ["table_name"], "semi")
 
+    def read_days(self, tables: Lookup, days: Collection[tuple[int, int]]) -> DataFrame:
+        return self.read(tables, on_days("mnd", "dag", days))
+
+    def count_rows(self, tables: Lookup) -> DataFrame:
+        return aggregate(self.read(tables), ["table_name", "aar", "niva", "prog"], "count(*) AS source_rows")
+
 
 class Archive(Mapping[str, DataFrame]):
     """The tables ``<folder>/<name>.parquet`` by name. A table need not exist until it is asked for."""
@@ -74,4 +89,9 @@ class Archive(Mapping[str, DataFrame]):
 
     @cached_property
     def source(self) -> SourceCopy:
-        return SourceCopy(self["forecast_rows"], self["source_columns"])
+        """The source with its usual columns and with every further numeric one that its files have."""
+        found = self.spark.read.parquet(self.path("forecast_rows"))
+        rows = found.toDF(*map(str.lower, found.columns))
+        numeric = (field.name for field in rows.schema if isinstance(field.dataType, NumericType))
+        further = {name: "double" for name in numeric if name not in schemas.SOURCE_ROW}
+        return SourceCopy(conform(rows, schemas.SOURCE_ROW | further), self["source_columns"])

@@ -5,7 +5,7 @@ whose fields are separated by commas and known by their position. Readers keep e
 they cannot use into null; ``find_faults`` tells what that was.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -92,9 +92,9 @@ def _typed_field(file: CatalogFile, position: int, name: str) -> str:
     return f"CASE WHEN {text} NOT IN ('', 'NA') THEN {text} END"
 
 
-def find_faults(lines: DataFrame) -> DataFrame:
+def find_faults(lines: DataFrame, files: Iterable[CatalogFile] = FILES.values()) -> DataFrame:
     """file_name, line_no and problem for everything in the catalogs that would break or distort a migration."""
-    entries = union_all(*(_checked_entries(lines, file) for file in FILES.values()))
+    entries = union_all(*(_checked_entries(lines, file) for file in files))
     uses = aggregate(entries, ["file_name", "key"], "count(*) > 1 AS repeated_key")
     problems = ("field_count", "missing_key", "repeated_key", "missing_value", "unknown_conversion")
     checks = commas(f"'{problem}', {problem}" for problem in problems)
@@ -106,6 +106,13 @@ def find_faults(lines: DataFrame) -> DataFrame:
     )
 
 
+def screen_entries(lines: DataFrame, *files: CatalogFile) -> tuple[DataFrame, DataFrame]:
+    """The entries of these files that have no fault, and the faults of the others."""
+    faults = checkpoint(find_faults(lines, files))
+    entries = union_all(*(read_entries(lines, file) for file in files))
+    return checkpoint(entries.join(faults, ["file_name", "line_no"], "anti")), faults
+
+
 def _checked_entries(lines: DataFrame, file: CatalogFile) -> DataFrame:
     return read_entries(lines, file).selectExpr(
         "file_name",

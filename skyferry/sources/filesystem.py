@@ -7,6 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+WORKBENCH = "_temporary-"
+
 
 def glob_escape(name: str) -> str:
     """A pattern that matches only this name."""
@@ -57,7 +59,7 @@ class Folder:
     @contextmanager
     def workbench(self) -> Iterator[str]:
         """The name of a new subfolder that readers ignore and that is removed again afterwards."""
-        name = f"_temporary-{uuid.uuid4().hex}"
+        name = f"{WORKBENCH}{uuid.uuid4().hex}"
         self._fs.mkdirs(self._at(name))
         try:
             yield name

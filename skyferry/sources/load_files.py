@@ -26,7 +26,10 @@ GOOD = "status = 'good'"
 
 _TEXT_PATTERN = r"[^\t]++"
 _FIELDS = r"split(line, '\t') AS fields"
-_FROM_HEADER = [rf"split_part(max(header), '\t', {index}) AS {name}" for index, name in enumerate(HEADER_FIELDS, 1)]
+
+
+def _from_header(line: str) -> list[str]:
+    return [rf"split_part({line}, '\t', {index}) AS {name}" for index, name in enumerate(HEADER_FIELDS, 1)]
 
 
 def _pattern(names: Iterable[str]) -> str:
@@ -112,7 +115,7 @@ class LoadFiles:
                 f"{status} AS status",
                 f"IF({status} = 'good', sum(fact_lines), 0) AS fact_count",
                 "max(modified_at) AS modified_at",
-                *_FROM_HEADER,
+                *_from_header("max(header)"),
             )
         )
 
@@ -153,7 +156,7 @@ def summarize_export(folder: TextFolder) -> DataFrame:
     def field(name: str) -> str:
         return f"IF(is_header, NULL, get(fields, {FACT_FIELDS.index(name)}))"
 
-    volumes = folder.summarize(
+    files = folder.summarize(
         "max(line) FILTER (WHERE is_header) AS header",
         f"max({field('placename')}) AS placename",
         "count(*) AS line_count",
@@ -163,17 +166,7 @@ def summarize_export(folder: TextFolder) -> DataFrame:
         columns=(_FIELDS, f"size(fields) = {len(HEADER_FIELDS) + 1} AS is_header"),
         names="*.load",
     )
-    return aggregate(
-        volumes,
-        ["file_path"],
-        *_FROM_HEADER,
-        "max(placename) AS placename",
-        "max(header) AS header",
-        "sum(line_count) AS line_count",
-        "min(first_valid_text) AS first_valid_text",
-        "sum(na_levels) AS na_levels",
-        "sum(value_sum) AS value_sum",
-    ).drop("file_path")
+    return files.selectExpr(*_from_header("header"), "placename", "* EXCEPT (file_path, placename)")
 
 
 def newest_per_key(facts: DataFrame) -> DataFrame:

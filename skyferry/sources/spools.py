@@ -175,6 +175,19 @@ def union_spools(lines: DataFrame, files: Lookup, catalogs: Catalogs) -> DataFra
     )
 
 
+def spool_rows_by_name(lines: DataFrame, files: Lookup) -> DataFrame:
+    """The data lines of the accepted files as the source rows that they were written from, with file_path.
+
+    Unlike ``union_spools``, this takes the level from wherever its column stands, as the source does.
+    """
+    named = (LEVEL_COLUMN, *VALUE_COLUMNS)
+    accepted = files.where(ACCEPTED).select("file_path", "table_name", *_positions(named))
+    rows = compute_once(_with_time_columns(join_lookup(lines.where(_IS_DATA), accepted, ["file_path"])), _NUMBERS)
+    return rows.selectExpr(
+        "file_path", "table_name", *TIME_COLUMNS, *(f"{_number_at(column)} AS {column}" for column in named)
+    )
+
+
 def _positions(columns: Iterable[str]) -> list[str]:
     """Per file, where each column stands in the header, counted from 1; a spool's own heading comes first."""
 
@@ -211,8 +224,9 @@ def write_spools(target: TextFolder, rows: DataFrame, columns: DataFrame, file_p
 
     number = "get(numbers, index)"
     field = or_na(f"IF(index < {len(_INTEGER_COLUMNS)}, string(int({number})), {two_decimals(number)})")
-    laid_out = join_lookup(rows, spools.select("table_name", "indexes"), ["table_name"])
-    lines = compute_once(laid_out, f"CAST(array({commas(map(quoted, names))}) AS array<double>) AS numbers").selectExpr(
+    numbers = f"CAST(array({commas(map(quoted, names))}) AS array<double>) AS _numbers"
+    packed = compute_once(rows, numbers).selectExpr("table_name", "_numbers AS numbers")
+    lines = join_lookup(packed, spools.select("table_name", "indexes"), ["table_name"]).selectExpr(
         "table_name", f"array_join(transform(indexes, index -> {field}), ' ') AS line"
     )
     write_files(target, spools, lines, ["table_name"])

@@ -1,31 +1,59 @@
 """The fact store and the reports that jobs leave beside it."""
 
 import uuid
+from collections.abc import Collection
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyferry.functions.times import VALID_YEAR
+from skyferry.functions.times import LEAD_HOURS, VALID_YEAR
 from skyferry.operators.lookup import Lookup, join_lookup
-from skyferry.operators.relational import union_all
+from skyferry.operators.relational import join_large, union_all
 from skyferry.schemas import FACT, FACT_KEY, GROUP, PLACE_KEY, RUN_KEY, STORED_FACT
-from skyferry.sources.table import Table
+from skyferry.sources.table import Step, Table
 
 # Where a row came from and how it got here; null in rows that other writers left. The last two are set
 # by compaction and tell what the row stands for.
 PROVENANCE = {"origin": "string", "change": "string", "row_count": "bigint", "distinct_values": "bigint"}
 
+GROUP_OF_FACT = [f"{LEAD_HOURS} AS {column}" if column == "lead_hours" else column for column in GROUP]
+
 
 class FactStore(Table):
     """Facts by valid year, clustered by provider and place so that a read of one series skips most of each file."""
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, STORED_FACT | PROVENANCE, VALID_YEAR, cluster_by=PLACE_KEY)
+        self._register = Table(spark, self.folder / "groups", GROUP, cluster_by=PLACE_KEY)
 
     @property
     def groups(self) -> Table:
-        """The register of the metadata combinations that facts may have."""
-        return Table(self.spark, self.folder / "groups", GROUP, cluster_by=PLACE_KEY)
+        """The register of the metadata combinations that facts may have. It holds the group of every stored fact.
+
+        It is filled from the store when it is first asked for. From then on, every change registers its groups
+        before its values appear.
+        """
+        if not self._register.version:
+            self._register.append(self.read().selectExpr(*GROUP_OF_FACT).distinct())
+        return self._register
+
+    def replace(
+        self,
+        rows: DataFrame,
+        partitions: Collection[int] | None = None,
+        step: Step | None = None,
+        kept: DataFrame | None = None,
+        *,
+        groups_known: bool = False,
+    ) -> None:
+        """``Table.replace`` that keeps the register complete, unless the caller has seen to that already."""
+
+        def register(written: DataFrame) -> None:
+            # An aggregate keeps Spark from joining the facts themselves, as it might after a plain distinct.
+            needed = written.selectExpr(*GROUP_OF_FACT).groupBy(*GROUP).count().where("count > 0")
+            self._register.append(join_large(needed, self._register.read(), GROUP, "anti"))
+
+        super().replace(rows, partitions, step, kept, None if groups_known or not self._register.version else register)
 
     def mark_new(self, facts: DataFrame) -> DataFrame:
         """Add ``is_new``: whether no stored row has the fact's key.
@@ -41,17 +69,19 @@ class FactStore(Table):
     def replace_keys(self, keys: Lookup, rows: DataFrame) -> None:
         """Put rows in the place of all stored rows that have one of the fact keys, in one step.
 
-        Only the years of the keys are rewritten, and stored rows of other runs are never shuffled to meet them.
+        Only the years of the keys are rewritten, and they are scanned twice at most. If the keys are too many to
+        broadcast but their runs are not, only the stored rows of these runs are shuffled to meet them.
         """
         runs = self._runs_of(keys.rows)
         if not runs.row_count:
             return
         stored = self.read(runs.measures["years"])
-        if keys.fits_broadcast:
+        if keys.fits_broadcast or not runs.fits_broadcast:
             kept = join_lookup(stored, keys, FACT_KEY, "anti")
         else:
             nearby, distant = (join_lookup(stored, runs, RUN_KEY, how) for how in ("semi", "anti"))
-            kept = union_all(distant, join_lookup(nearby, keys, FACT_KEY, "anti"))
+            # Adaptive execution splits a hot key here.
+            kept = union_all(distant, join_large(nearby, keys.rows, FACT_KEY, "anti"))
         self.replace(rows, runs.measures["years"], kept=kept)
 
     @staticmethod

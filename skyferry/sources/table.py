@@ -7,7 +7,7 @@ DataFrame keeps reading the state that it was made from. A table takes one write
 
 import json
 import uuid
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 
@@ -34,7 +34,7 @@ class _Listing:
     folders: dict[str, int] = field(default_factory=dict)
     adopted_path: str | None = None
     adopted_but_replaced: list[int] = field(default_factory=list)
-    last_written: list[int] = field(default_factory=list)
+    last_written: list[str] = field(default_factory=list)
     last_steps: dict[str, int] = field(default_factory=dict)
 
 
@@ -81,9 +81,9 @@ class Table:
     def append(self, rows: DataFrame, step: Step | None = None) -> None:
         self.replace(rows, partitions=(), step=step)
 
-    def last_written(self) -> list[int]:
-        """The partitions that the latest change wrote rows to."""
-        return self._listing().last_written
+    def last_written(self) -> DataFrame:
+        """The rows that the latest change wrote."""
+        return self._read_folders(self._listing().last_written)
 
     def replace(
         self,
@@ -91,10 +91,12 @@ class Table:
         partitions: Collection[int] | None = None,
         step: Step | None = None,
         kept: DataFrame | None = None,
+        before_publish: Callable[[DataFrame], None] | None = None,
     ) -> None:
         """Put rows in the place of the given partitions, or of the whole table. Other partitions are not rewritten.
 
         ``kept`` are earlier rows of these partitions that stay. They are well placed already and are not shuffled.
+        ``before_publish`` gets the rows when they have been written but no reader can see them yet.
         """
         listing = self._listing()
         if step:
@@ -108,7 +110,9 @@ class Table:
             listing.adopted_but_replaced = sorted({*listing.adopted_but_replaced, *partitions})
         written = self._write(rows, kept)
         listing.folders |= written
-        listing.last_written = sorted(written.values())
+        listing.last_written = sorted(written)
+        if before_publish and written:
+            before_publish(self._read_folders(written))
         self._publish(listing)
 
     def unused_folders(self) -> list[str]:
@@ -116,6 +120,10 @@ class Table:
         used = self._listing().folders
         return [self.folder / name for name in self.folder.glob("data/*/part=*") if name not in used]
 
+    def _read_folders(self, names: Collection[str]) -> DataFrame:
+        paths = [self.folder / name for name in names]
+        return self.spark.read.schema(ddl(self.schema)).parquet(*paths) if paths else empty(self.spark, self.schema)
+
     def _write(self, rows: DataFrame, kept: DataFrame | None) -> dict[str, int]:
         def placed(part: DataFrame) -> DataFrame:
             return conform(part, self.schema).selectExpr("*", f"{self.partition_by} AS part")

@@ -1,41 +1,39 @@
 """Folders of text files as tables of numbered lines.
 
-Large files are read in parallel blocks. A file that was written in volumes (``T.out``, ``T.out.volume-1``
-and so on) is read as the one file that it stands for.
+Files of any size are read in parallel blocks by the same reader. Lines end at line feeds only, and a byte-order
+mark at the very start of a file is not part of its text.
+
+Files are chosen by a glob ``names``. If it has the form ``<folders>/<files>``, only those folders are listed, at the
+top and in every batch, whatever the batch is called. Otherwise the whole tree is, except for names that start with
+``_`` or ``.``, which by Hadoop's convention are hidden.
 """
 
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Protocol
 
-import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
-from skyferry.functions.sql import literal
+from skyferry.functions.sql import literal, text_array
 from skyferry.operators.lookup import Lookup, join_lookup
-from skyferry.operators.relational import aggregate, conform, union_all
+from skyferry.operators.relational import aggregate, union_all
 from skyferry.schemas import LINE
-from skyferry.sources.filesystem import Folder, glob_escape
+from skyferry.sources import text_tasks
+from skyferry.sources.filesystem import WORKBENCH, Folder, glob_escape
 from skyferry.sources.scratch import materialize
-from skyferry.sources.text_tasks import VOLUME_MARK, open_folder
-
-# Spark would not split a file of up to this size anyway.
-SMALL_FILE_BYTES = 4 * 2**20
 
-_OR_VOLUME = f"{{,{VOLUME_MARK}*}}"
+_FOLDERS_PER_TASK = 32
 _SCHEME_AND_HOST = "^[^/]*:(//[^/]*)?"
-_VOLUME_ENDING = literal(re.escape(VOLUME_MARK) + "([0-9]+)$")
-_VOLUME = f"coalesce(try_cast(regexp_extract(uri, {_VOLUME_ENDING}) AS int), 0)"
 _MODIFIED_AT = "TIMESTAMP_NTZ '1970-01-01' + modified_millis * INTERVAL '0.001' SECOND AS modified_at"
 
 
 class Lines(Protocol):
     """Text files, wherever they are kept. Results cover at least the files whose name matches the glob ``names``."""
 
-    def read_lines(self, names: str = "*") -> DataFrame:
-        """The line table of the files, empty ones included."""
+    def read_lines(self, names: str = "*", numbered: bool = True) -> DataFrame:
+        """The line table of the files, empty ones included. Unless ``numbered``, line_no tells only the order."""
 
     def count_lines(self, names: str = "*") -> DataFrame:
         """file_path, line_count and modified_at of the files, empty ones included."""
@@ -47,7 +45,7 @@ class LineTable:
 
     lines: DataFrame
 
-    def read_lines(self, names: str = "*") -> DataFrame:
+    def read_lines(self, names: str = "*", numbered: bool = True) -> DataFrame:
         return self.lines
 
     def count_lines(self, names: str = "*") -> DataFrame:
@@ -62,106 +60,88 @@ class TextFolder:
         self.folder = Folder(spark, path)
         self.label = label
 
-    def read_lines(self, names: str = "*") -> DataFrame:
-        return self._read(names, [self.folder.path])
+    def read_lines(self, names: str = "*", numbered: bool = True) -> DataFrame:
+        subfolders = self._subfolders(names)
+        return self._lines(self._scan(names, subfolders), subfolders, numbered)
 
     def count_lines(self, names: str = "*") -> DataFrame:
-        volumes = self.summarize("count(*) AS size", names=names)
-        files = aggregate(
-            union_all(volumes, self.list_files()),
-            ["file_path"],
-            "sum(size) AS size",
-            "max(bytes) AS bytes",
-            "max(modified_at) AS modified_at",
-        )
-        return files.where("size IS NOT NULL OR bytes = 0").selectExpr(
-            "file_path", "coalesce(size, 0) AS line_count", "modified_at"
-        )
+        filled = self.summarize("count(*) AS line_count", "max(modified_at) AS modified_at", names=names)
+        return union_all(filled, self.list_files(names).where("bytes = 0").withColumnRenamed("bytes", "line_count"))
 
-    def list_files(self) -> DataFrame:
-        """file_path, modified_at and the bytes of the first volume of every file."""
-        return self._as_table(self._listing())
+    def list_files(self, names: str = "*") -> DataFrame:
+        """file_path, bytes and modified_at of at least the files that match. Tasks do the listing."""
+        return self._listing(self._subfolders(names))
 
     def summarize(self, *measures: str, columns: Sequence[str] = (), names: str = "*") -> DataFrame:
-        """Aggregates over ``line`` and ``columns`` per non-empty volume, with its ``file_path``, in a single pass."""
-        lines = self._scan(names, [self.folder.path]).selectExpr("uri", "line", *columns)
+        """Aggregates over line, modified_at and ``columns`` per non-empty file, with its file_path, in one pass."""
+        lines = self._scan(names, self._subfolders(names)).selectExpr("uri", "line", _MODIFIED_AT, *columns)
         return aggregate(lines, ["uri"], *measures).selectExpr(self._file_path(), "* EXCEPT (uri)")
 
     def arrivals(self, names: str, files_per_batch: int) -> DataFrame:
-        """A stream of the ``uri`` of each file that appears; ``read_arrived`` turns a batch of it into lines."""
+        """A stream of the ``uri`` of each file that appears in a subfolder; ``read_arrived`` gives a batch's lines."""
         return (
             self.spark.readStream.format("binaryFile")
             .schema("path string, modificationTime timestamp, length bigint, content binary")
             .options(recursiveFileLookup=True, pathGlobFilter=names, maxFilesPerTrigger=files_per_batch)
             # By default Spark ignores a file that is a week older than the newest one it has seen.
             .option("maxFileAge", "36500d")
-            .load(self.folder.path)
+            .load(f"{glob_escape(self.folder.path)}/*/*")
             .selectExpr("_metadata.file_path AS uri")
         )
 
     def read_arrived(self, batch: DataFrame, names: str) -> DataFrame:
         """The lines of a batch of ``arrivals``, and all empty files, since those never show up in a stream."""
         arrived = (path.removeprefix(f"{self.label}/") for (path,) in batch.selectExpr(self._file_path()).collect())
-        return self._read(names, [self.folder / (glob_escape(name) + _OR_VOLUME) for name in arrived])
-
-    def _read(self, names: str, paths: list[str]) -> DataFrame:
-        files = self._listing()
-        if all(file.size <= SMALL_FILE_BYTES and VOLUME_MARK not in name for name, file in files.items()):
-            lines = self._number_small_files(self._scan(names, paths, row_per_file=True))
-        else:
-            lines = self._number_blocks(self._scan(names, paths))
+        return self._lines(self._scan(names, list(arrived)), self._found("*"), numbered=True)
+
+    def _subfolders(self, names: str) -> list[str]:
+        """Where the files can be, with no subfolder inside another."""
+        folders = names.rpartition("/")[0]
+        if not folders:
+            return [""]
+        at_top = self._found(folders)
+        found = at_top + [name for name in self._found(f"*/{folders}") if name.partition("/")[0] not in at_top]
+        if hidden := [name for name in found if name.rpartition("/")[2].startswith(("_", "."))]:
+            raise ValueError(f"Spark cannot read {self.folder / hidden[0]}, because its name starts with '_' or '.'")
+        return found
+
+    def _found(self, pattern: str) -> list[str]:
+        return [name for name in self.folder.glob(pattern) if not name.startswith(WORKBENCH)]
+
+    def _lines(self, scan: DataFrame, subfolders: list[str], numbered: bool) -> DataFrame:
+        placed = scan.selectExpr("*", "monotonically_increasing_id() AS position")
+        order = f"CAST(block AS decimal(17, 0)) * {2**63}BD + position AS line_no"
+        lines = self._number(placed) if numbered else placed.selectExpr(self._file_path(), order, "line", _MODIFIED_AT)
         # Spark's scans skip files without bytes.
-        if empty := {name: file for name, file in files.items() if not file.size}:
-            lines = union_all(lines, self._as_table(empty).selectExpr("*", "0L AS line_no"))
-        return conform(lines, LINE)
-
-    def _number_small_files(self, scan: DataFrame) -> DataFrame:
-        text = r"IF(endswith(line, '\n'), left(line, length(line) - 1), line)"
-        files = scan.selectExpr(self._file_path(), _MODIFIED_AT, f"{text} AS text")
-        lines = files.selectExpr("file_path", "modified_at", r"posexplode(split(text, '\n')) AS (index, line)")
-        return lines.selectExpr("*", "index + 1L AS line_no")
+        empty = self._listing(subfolders).where("bytes = 0").selectExpr("*", "0L AS line_no")
+        return union_all(lines, empty).select(*LINE)
 
-    def _number_blocks(self, scan: DataFrame) -> DataFrame:
+    def _number(self, placed: DataFrame) -> DataFrame:
         """A line's number is its position in its block plus the sizes of the file's earlier blocks.
 
         The scan is saved first, because another pass over the files might cut the blocks elsewhere.
         """
-        lines = materialize(scan.selectExpr("*", "monotonically_increasing_id() AS position"))
-        sizes = aggregate(lines, ["uri", "block", "modified_millis"], "min(position) AS start", "count(*) AS size")
-        blocks = Lookup.of(
-            sizes.selectExpr("*", self._file_path()).selectExpr(
-                "uri",
-                "block",
-                "file_path",
-                f"sum(size) OVER (PARTITION BY file_path ORDER BY {_VOLUME}, block) - size - start + 1 AS shift",
-                "max(modified_millis) OVER (PARTITION BY file_path) AS modified_millis",
-            )
-        )
-        return join_lookup(lines.drop("modified_millis"), blocks, ["uri", "block"]).selectExpr(
+        lines = materialize(placed)
+        sizes = aggregate(lines, ["uri", "block"], "min(position) AS start", "count(*) AS size")
+        shift = "sum(size) OVER (PARTITION BY uri ORDER BY block) - size - start + 1 AS shift"
+        blocks = Lookup.of(sizes.selectExpr("uri", "block", self._file_path(), shift))
+        return join_lookup(lines, blocks, ["uri", "block"]).selectExpr(
             "file_path", "position + shift AS line_no", "line", _MODIFIED_AT
         )
 
-    def _listing(self) -> dict[str, fs.FileInfo]:
-        """The files that Spark's scans would not take for hidden, by their path within the folder."""
-        filesystem, root = open_folder(self.folder.path)
-        entries = filesystem.get_file_info(fs.FileSelector(root, allow_not_found=True, recursive=True))
-        named = ((entry.path.removeprefix(f"{root}/"), entry) for entry in entries if entry.is_file)
-        return {name: entry for name, entry in named if not re.search("(^|/)[._]", name)}
-
-    def _as_table(self, listing: dict[str, fs.FileInfo]) -> DataFrame:
-        files = {name: file for name, file in listing.items() if VOLUME_MARK not in file.base_name}
-        columns = {
-            "file_path": pa.array([f"{self.label}/{name}" for name in files], pa.string()),
-            "bytes": pa.array([file.size for file in files.values()], pa.int64()),
-            "modified_millis": pa.array([file.mtime_ns // 10**6 for file in files.values()], pa.int64()),
-        }
-        return self.spark.createDataFrame(pa.table(columns)).selectExpr("file_path", "bytes", _MODIFIED_AT)
-
-    def _scan(self, names: str, paths: list[str], row_per_file: bool = False) -> DataFrame:
+    def _listing(self, subfolders: list[str]) -> DataFrame:
+        tasks = max(1, min(len(subfolders) // _FOLDERS_PER_TASK, self.spark.sparkContext.defaultParallelism))
+        wanted = self.spark.range(len(subfolders), numPartitions=tasks).selectExpr(
+            f"get({text_array(subfolders)}, int(id)) AS subfolder"
+        )
+        files = wanted.mapInArrow(partial(text_tasks.list_files, self.folder.path), text_tasks.LISTED)
+        return files.selectExpr(f"{literal(self.label + '/')} || name AS file_path", "bytes", _MODIFIED_AT)
+
+    def _scan(self, names: str, places: list[str]) -> DataFrame:
         return (
             self.spark.read.schema("value string")
-            .options(lineSep="\n", recursiveFileLookup=True, pathGlobFilter=names + _OR_VOLUME)
-            .text(paths, wholetext=row_per_file)
+            .options(lineSep="\n", recursiveFileLookup=True, pathGlobFilter=names.rpartition("/")[2])
+            .text([glob_escape(self.folder / place) for place in places])
             .selectExpr(
                 "_metadata.file_path AS uri",
                 "_metadata.file_block_start AS block",
@@ -173,5 +153,4 @@ class TextFolder:
     def _file_path(self) -> str:
         root = re.sub(_SCHEME_AND_HOST, "", self.folder / "")
         path = f"url_decode(replace(regexp_replace(uri, '{_SCHEME_AND_HOST}', ''), '+', '%2B'))"
-        name = f"regexp_replace(substring({path}, {len(root) + 1}), {_VOLUME_ENDING}, '')"
-        return f"{literal(self.label + '/')} || {name} AS file_path"
+        return f"{literal(self.label + '/')} || substring({path}, {len(root) + 1}) AS file_path"

@@ -1,4 +1,4 @@
-"""What tasks do to write text files under names of our choice, which Spark's own writer cannot.
+"""What tasks do for text files where Spark's own source cannot: write under chosen names, and see empty files.
 
 Lines arrive as Arrow batches and are written buffer by buffer. This module is sent along with the tasks,
 so it imports nothing from the package.
@@ -6,10 +6,10 @@ so it imports nothing from the package.
 
 import posixpath
 import re
+import shutil
 import sys
 import uuid
 from collections.abc import Iterable, Iterator
-from functools import cache
 from itertools import groupby
 from operator import itemgetter
 
@@ -20,9 +20,10 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-VOLUME_MARK = ".volume-"
+DRAFT = "file_path string, part bigint, draft string"
+LISTED = "name string, bytes bigint, modified_millis bigint"
 
-DRAFT = "file_path string, volume bigint, draft string"
+_COPY_BYTES = 8 * 2**20
 
 
 def open_folder(root: str) -> tuple[fs.FileSystem, str]:
@@ -34,50 +35,61 @@ def open_folder(root: str) -> tuple[fs.FileSystem, str]:
     return filesystem, bucket.rstrip("/") + path
 
 
+def list_files(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The files below each ``subfolder``, by their path from the root, without those that a scan of it would hide."""
+    filesystem, folder = open_folder(root)
+    for subfolder in (name for batch in batches for name in batch["subfolder"].to_pylist()):
+        start = f"{folder}/{subfolder}".rstrip("/")
+        if filesystem.get_file_info(start).type != fs.FileType.Directory:
+            continue
+        entries = filesystem.get_file_info(fs.FileSelector(start, recursive=True))
+        if files := [entry for entry in entries if entry.is_file and not re.search("/[._]", entry.path[len(start) :])]:
+            yield pa.record_batch(
+                {
+                    "name": [file.path.removeprefix(f"{folder}/") for file in files],
+                    "bytes": [file.size for file in files],
+                    "modified_millis": [file.mtime_ns // 10**6 for file in files],
+                }
+            )
+
+
 def write_drafts(root: str, bench: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Write each run of texts with the same ``target``, "<volume> <file_path>", to a new file in ``bench``."""
+    """Write each run of texts with the same ``target``, "<part> <file_path>", to a new file in ``bench``."""
     filesystem, folder = open_folder(root)
     for target, pieces in groupby(_pieces(batches), key=itemgetter(0)):
         draft = f"{bench}/{uuid.uuid4().hex}"
         with filesystem.open_output_stream(f"{folder}/{draft}", compression=None) as file:
             for _, text in pieces:
                 file.write(text)
-        volume, file_path = target.split(" ", 1)
-        yield pa.record_batch({"file_path": [file_path], "volume": [int(volume)], "draft": [draft]})
+        part, file_path = target.split(" ", 1)
+        yield pa.record_batch({"file_path": [file_path], "part": [int(part)], "draft": [draft]})
 
 
 def publish_drafts(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Give the drafts, which come sorted by file, their names.
-
-    A file's first volume comes last, so whoever sees it appear finds the others in place. Volumes that only
-    an earlier edition of the file had are replaced by empty ones.
-    """
+    """Join the drafts of each file, which come sorted by file and part, and give the result its name."""
     filesystem, folder = open_folder(root)
-
-    @cache
-    def earlier_volumes(parent: str) -> list[str]:
-        filesystem.create_dir(parent)
-        return [
-            entry.path for entry in filesystem.get_file_info(fs.FileSelector(parent)) if VOLUME_MARK in entry.base_name
-        ]
-
     rows = (row for batch in batches for row in batch.to_pylist())
-    for file_path, volumes in groupby(rows, key=itemgetter("file_path")):
-        first = f"{folder}/{_name_within_folder(file_path)}"
-        drafts = {
-            path: None for path in earlier_volumes(posixpath.dirname(first)) if path.rpartition(VOLUME_MARK)[0] == first
-        }
-        drafts[first] = None
-        drafts |= {f"{first}{VOLUME_MARK}{row['volume']}" if row["volume"] else first: row["draft"] for row in volumes}
-        for path, draft in sorted(drafts.items(), reverse=True):
-            if draft is None:
-                filesystem.open_output_stream(path, compression=None).close()
-            # A draft that is gone has been moved by an earlier attempt of this task.
-            elif filesystem.get_file_info(f"{folder}/{draft}").is_file or not filesystem.get_file_info(path).is_file:
-                filesystem.move(f"{folder}/{draft}", path)
+    for file_path, parts in groupby(rows, key=itemgetter("file_path")):
+        path = f"{folder}/{_name_within_folder(file_path)}"
+        drafts = [f"{folder}/{part['draft']}" for part in parts]
+        whole = drafts[0] if len(drafts) == 1 else _joined(filesystem, drafts)
+        filesystem.create_dir(posixpath.dirname(path))
+        # A draft that is gone has been moved by an earlier attempt of this task.
+        if filesystem.get_file_info(whole).is_file or not filesystem.get_file_info(path).is_file:
+            filesystem.move(whole, path)
     yield from ()
 
 
+def _joined(filesystem: fs.FileSystem, drafts: list[str]) -> str:
+    """A new draft with the bytes of all these."""
+    whole = f"{posixpath.dirname(drafts[0])}/{uuid.uuid4().hex}"
+    with filesystem.open_output_stream(whole, compression=None) as file:
+        for draft in drafts:
+            with filesystem.open_input_stream(draft, compression=None) as part:
+                shutil.copyfileobj(part, file, _COPY_BYTES)
+    return whole
+
+
 def _pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer]]:
     """Each target with the joined text that one batch has for it."""
     for batch in batches:

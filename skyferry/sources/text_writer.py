@@ -1,8 +1,8 @@
 """Many text files with chosen names, written in one Spark job.
 
 One stage writes drafts into a hidden folder, and the next renames them into place, so readers never see
-half a file and a rerun replaces it. A file with more lines than one task should handle is written by
-several tasks as volumes: ``T.out``, ``T.out.volume-1`` and so on, which in that order make up the file.
+half a file and a rerun replaces it. A file with more lines than one task should handle is formatted and
+sorted in parts by several tasks, and their bytes are joined into the one file before it gets its name.
 """
 
 from collections.abc import Sequence
@@ -17,21 +17,28 @@ from skyferry.sources import text_tasks
 from skyferry.sources.text_reader import TextFolder
 
 # Lines are sorted by a hash of their target first, which is much faster than by long, similar paths.
-_TARGET = ("volume || ' ' || file_path AS target", "xxhash64(volume, file_path) AS target_hash")
+_TARGET = ("part || ' ' || file_path AS target", "xxhash64(part, file_path) AS target_hash")
 
+# Readers drop a byte-order mark at the start of a file, so one that belongs to the first line needs another before it.
+_KEEPING_MARK = r"IF(line_no = 1 AND startswith(line, '\uFEFF'), '\uFEFF' || line, line) AS line"
 
-def write_files(target: TextFolder, files: Lookup, lines: DataFrame, keys: Sequence[str]) -> None:
+
+def write_files(
+    target: TextFolder, files: Lookup, lines: DataFrame, keys: Sequence[str], notices: DataFrame | None = None
+) -> None:
     """Write files that have a header and then their lines in any order.
 
     ``files`` has one row per file: the keys, file_path, header and about how many lines follow as
-    line_count. ``lines`` has the keys and line. A file without lines gets only its header.
+    line_count. ``lines`` has the keys and line. A file without lines gets only its header, and so does
+    each file_path of ``notices``.
     """
-    volumes = f"greatest(ceil(line_count / {rows_per_task(target.spark)}), 1) AS volumes"
-    headers = files.rows.selectExpr("file_path", "0L AS volume", "0L AS position", "header AS line")
+    parts = f"greatest(ceil(line_count / {rows_per_task(target.spark)}), 1) AS parts"
+    headed = files.rows if notices is None else union_all(files.rows, notices)
+    headers = headed.selectExpr("file_path", "0L AS part", "0L AS position", "header AS line")
     # Dealing by partition of origin, unlike by content, also spreads a flood of identical lines.
     dealt = lines.selectExpr(*keys, "line", "spark_partition_id() AS origin")
-    body = join_lookup(dealt, files.select(*keys, "file_path", volumes), keys).selectExpr(
-        "file_path", "origin % volumes AS volume", "1L AS position", "line"
+    body = join_lookup(dealt, files.select(*keys, "file_path", parts), keys).selectExpr(
+        "file_path", "origin % parts AS part", "1L AS position", "line"
     )
     texts = union_all(headers, body).selectExpr(*_TARGET, "position", r"line || '\n' AS text")
     _write(target, texts.repartition("target_hash"))
@@ -44,8 +51,8 @@ def unpack_lines(target: TextFolder, lines: DataFrame, keep_numbers: bool = True
     keep their numbers; otherwise nothing, so that the file keeps its number of lines.
     """
     limit = rows_per_task(target.spark)
-    placed = lines.selectExpr("*", f"greatest(line_no - 1, 0) DIV {limit} AS volume").selectExpr(
-        *_TARGET, f"line_no - volume * {limit} AS position", "line"
+    placed = lines.selectExpr("*", f"greatest(line_no - 1, 0) DIV {limit} AS part").selectExpr(
+        *_TARGET, f"line_no - part * {limit} AS position", _KEEPING_MARK
     )
     skipped = "position - lag(position, 1, 0) OVER (PARTITION BY target_hash, target ORDER BY position) - 1"
     in_place = rf"IF(position = 0, '', repeat('\n', int({skipped})) || coalesce(line, '') || '\n')"
@@ -62,7 +69,7 @@ def _write(target: TextFolder, texts: DataFrame) -> None:
             .selectExpr("target", "text")
             .mapInArrow(partial(text_tasks.write_drafts, folder.path, bench), text_tasks.DRAFT)
             .repartition("file_path")
-            .sortWithinPartitions("file_path")
+            .sortWithinPartitions("file_path", "part")
             .mapInArrow(partial(text_tasks.publish_drafts, folder.path), text_tasks.DRAFT)
             .write.format("noop")
             .mode("append")

@@ -17,14 +17,14 @@ from skyferry.operators.normalize import (
 from skyferry.operators.relational import aggregate
 from skyferry.operators.screening import NAME_FAULT, identify, table_layouts
 from skyferry.plans.migrate import Conversion
-from skyferry.schemas import FACT, PLACE_KEY, RUN_KEY, SOURCE_ROW
+from skyferry.schemas import FACT, PLACE_KEY, SOURCE_ROW
 from skyferry.settings import DEFAULTS, Settings
 from skyferry.sources.load_files import LoadFiles, newest_per_key
 from skyferry.sources.scratch import checkpoint
 from skyferry.sources.spools import staged_spools
 from skyferry.sources.store import FactStore, stamped
 from skyferry.sources.table import Step, Table
-from skyferry.streaming.job import StreamJob, merge_into
+from skyferry.streaming.job import StreamJob, append_delta
 
 REJECTED_FILE = {"file_path": "string", "reason": "string"}
 CURRENT_VALUE = {**FACT, "file_path": "string", "modified_at": "timestamp_ntz", "line_no": "bigint"}
@@ -63,7 +63,10 @@ class SpoolIngest(StreamJob):
 
 
 class LoadUpsert(StreamJob):
-    """Keep in ``values`` the newest file's value for each fact key. A late, older file only adds its new keys."""
+    """Keep the newest file's value for each fact key. A late, older file only adds its new keys.
+
+    A batch appends its own winners to ``values``, and ``result`` lets the newest of all batches win.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, catalogs: Catalogs):
         super().__init__(spark, folder)
@@ -73,11 +76,11 @@ class LoadUpsert(StreamJob):
 
     def apply(self, batch: DataFrame, step: Step) -> None:
         files = LoadFiles.staged(batch, self.models)
-        merge_into(self.values, files.facts(), RUN_KEY, newest_per_key, step)
+        append_delta(self.values, newest_per_key(files.facts()), newest_per_key, step)
         record_rejected(self.rejected, files.rejected(), step)
 
     def result(self) -> DataFrame:
-        return self.values.read().drop("line_no")
+        return newest_per_key(self.values.read()).select(*CURRENT_VALUE).drop("line_no")
 
 
 class RowNormalizer(StreamJob):

@@ -15,6 +15,7 @@ from skyferry.sources.table import Step, Table
 from skyferry.sources.text_reader import TextFolder
 
 FILES_PER_BATCH = 2_000
+FIRST_COMPACTION = 16
 
 
 class StreamJob(ABC):
@@ -95,6 +96,18 @@ def _shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
         spark.conf.set(setting, usual)
 
 
+def append_delta(table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], step: Step) -> None:
+    """Add a batch's rows to a table whose content is ``combine`` of all its rows, without reading the earlier ones.
+
+    The table is compacted each time the number of batches has doubled, so all compactions together write no more than
+    about twice what the batches did.
+    """
+    table.append(rows, step)
+    batches = step.number + 1
+    if batches >= FIRST_COMPACTION and batches.bit_count() == 1:
+        table.replace(combine(table.read()))
+
+
 def merge_into(
     table: Table, rows: DataFrame, scope: Collection[str], combine: Callable[[DataFrame], DataFrame], step: Step
 ) -> list[int]:

@@ -5,14 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from skyferry.catalogs import Catalogs
 from skyferry.functions.sql import commas
 from skyferry.functions.times import VALID_YEAR
-from skyferry.operators.lookup import Lookup, join_lookup, narrow_to
+from skyferry.operators.lookup import Lookup, join_lookup
 from skyferry.operators.normalize import with_times
-from skyferry.operators.relational import aggregate, join_large, tally
+from skyferry.operators.relational import aggregate, join_large, tally, union_all
 from skyferry.schemas import FACT_KEY, LINE, PLACE_KEY, RUN_KEY
 from skyferry.sources.load_files import LoadFiles
 from skyferry.sources.scratch import checkpoint
 from skyferry.sources.table import Step
-from skyferry.streaming.job import StreamJob, merge_into
+from skyferry.streaming.job import StreamJob, append_delta, merge_into
 
 
 def _period(time: str, length: str) -> str:
@@ -104,31 +104,39 @@ class RunCompleteness(StreamJob):
     """Track how much of each forecast run has reached the source.
 
     A *slot* is a lead and a level. A run is complete if no run of its table has more slots, so one row can
-    change the verdict on all runs of a table; the tables are therefore split by a hash of the table's name.
+    change the verdict on all runs of a table. A batch therefore appends only its slots and the new totals
+    of its runs, and the verdicts are drawn when the result is read.
     """
 
     RUN = {"table_name": "string", "reference_time": "timestamp_ntz"}
     SLOT = {**RUN, "prog": "int", "niva": "int"}
-    SCHEMA = {**RUN, "row_count": "bigint", "slot_count": "bigint", "max_lead": "int", "complete": "boolean"}
+    SCHEMA = {**RUN, "row_count": "bigint", "slot_count": "bigint", "max_lead": "int"}
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = 8):
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        bucket = f"int(pmod(xxhash64(table_name), {buckets}))"
-        self.slots = self.table("slots", {**self.SLOT, "row_count": "bigint"}, bucket)
-        self.runs = self.table("runs", self.SCHEMA, bucket)
+        self.slots = self.table("slots", {**self.SLOT, "row_count": "bigint"}, "year(reference_time)", ["table_name"])
+        self.runs = self.table("runs", self.SCHEMA, cluster_by=["table_name"])
 
     def apply(self, batch: DataFrame, step: Step) -> None:
         timed = with_times(batch).where("reference_time IS NOT NULL")
-        arrived = aggregate(timed, self.SLOT, "count(*) AS row_count")
-        buckets = merge_into(self.slots, arrived, self.RUN, lambda slots: tally(self.SLOT, slots), step)
+        years = "collect_set(year(reference_time)) AS years"
+        arrived = Lookup.of(aggregate(timed, self.SLOT, "count(*) AS row_count"), years)
+        append_delta(self.slots, arrived.rows, lambda slots: tally(self.SLOT, slots), step)
+        touched = arrived.select(*self.RUN).distinct()
+        slots = tally(self.SLOT, join_lookup(self.slots.read(arrived.measures["years"]), touched, self.RUN, "semi"))
         totals = ("sum(row_count) AS row_count", "count(*) AS slot_count", "max(prog) AS max_lead")
-        runs = checkpoint(aggregate(self.slots.read(buckets), self.RUN, *totals))
-        fullest = Lookup.of(aggregate(runs, ["table_name"], "max(slot_count) AS most_slots"))
-        verdicts = join_lookup(runs, fullest, ["table_name"]).selectExpr("*", "slot_count = most_slots AS complete")
-        self.runs.replace(verdicts, buckets, step)
+        append_delta(self.runs, aggregate(slots, self.RUN, *totals), self._latest, step)
 
     def result(self) -> DataFrame:
-        return self.runs.read()
+        runs = self.runs.read()
+        fullest = Lookup.of(aggregate(runs, ["table_name"], "max(slot_count) AS most_slots"))
+        return join_lookup(self._latest(runs), fullest, ["table_name"]).selectExpr(
+            *self.SCHEMA, "slot_count = most_slots AS complete"
+        )
+
+    def _latest(self, runs: DataFrame) -> DataFrame:
+        """A run's totals only grow, so the greatest are the latest."""
+        return aggregate(runs, self.RUN, *(f"max({name}) AS {name}" for name in self.SCHEMA if name not in self.RUN))
 
 
 class LoadConfirmation(StreamJob):
@@ -157,9 +165,15 @@ class LoadConfirmation(StreamJob):
         self.staged.append(aggregate(files.facts(), fact, "count(*) AS copies"), step)
         self.writes.append(batch.where("stored_at IS NOT NULL"), step)
 
-        years = {*self.staged.last_written(), *self.writes.last_written()}
-        waiting = checkpoint(join_large(self.staged.read(years), self.confirmed.read(years), fact, "anti"))
-        self.confirmed.append(self._met_deadline(waiting, self.writes.read(years)), step)
+        arrived = union_all(self.staged.last_written(), self.writes.last_written())
+        touched = arrived.selectExpr(*RUN_KEY, f"{VALID_YEAR} AS year").distinct()
+        runs = Lookup.of(touched, "collect_set(year) AS years")
+        staged, confirmed, writes = (
+            join_lookup(table.read(runs.measures["years"]), runs, RUN_KEY, "semi")
+            for table in (self.staged, self.confirmed, self.writes)
+        )
+        waiting = checkpoint(join_large(staged, confirmed, fact, "anti"))
+        self.confirmed.append(self._met_deadline(waiting, writes), step)
 
     def result(self) -> DataFrame:
         """Per good load file with facts: how many it has, how many are confirmed, and whether that is all."""
@@ -171,7 +185,7 @@ class LoadConfirmation(StreamJob):
 
     def _met_deadline(self, waiting: DataFrame, writes: DataFrame) -> DataFrame:
         periods = aggregate(
-            narrow_to(writes, waiting, RUN_KEY),
+            writes,
             [*FACT_KEY, f"{_period('stored_at', self.DEADLINE)} AS period"],
             "min(stored_at) AS first_write",
             "max(stored_at) AS last_write",

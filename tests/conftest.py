@@ -16,6 +16,12 @@ from tests.odd_rows import write_archive_with_odd_rows
 pytest.register_assert_rewrite("tests.comparison")
 
 
+def given_tables(scale: str) -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"]) / scale
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = build_session(
@@ -44,14 +50,14 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 def data_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     """The smallest archive, with the odd rows added."""
     folder = tmp_path_factory.mktemp("archive")
-    write_archive_with_odd_rows(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001", folder)
+    write_archive_with_odd_rows(given_tables("sf0.001"), folder)
     return str(folder)
 
 
 @pytest.fixture(scope="session")
 def larger_data_dir() -> str:
     """An archive that is large enough for estimates and models to be measured on."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return str(given_tables("sf0.01"))
 
 
 @pytest.fixture(scope="session")

@@ -2,10 +2,10 @@
 
 import pytest
 
-from skyferry import catalogs as catalog_module
 from skyferry.catalogs import CatalogError, Catalogs
 from skyferry.operators.normalize import Normalization
 from skyferry.plans.stations import merge_stations
+from skyferry.settings import BROADCAST_BYTES
 from skyferry.sources.catalog_files import STATIONS, read_entries
 from tests.building import tuples
 from tests.comparison import assert_same_rows
@@ -25,10 +25,14 @@ def test_faulty_catalog_is_refused(archive, name, change, message):
         Normalization(archive.source, Catalogs({**archive, name: change(archive[name])}))
 
 
-def test_catalog_that_is_too_large_to_broadcast_is_refused(archive, monkeypatch):
-    monkeypatch.setattr(catalog_module, "MAX_ENTRIES", 10)
-    with pytest.raises(CatalogError, match="More than 10 entries"):
-        Catalogs(archive).check()
+def test_size_of_a_catalog_changes_only_how_it_is_joined(archive, configure, capsys):
+    places, results = archive["stored_facts"].selectExpr("placename AS station"), []
+    for limit, strategy in [(2**20, "BroadcastHashJoin"), (1000, "SortMergeJoin")]:
+        configure(BROADCAST_BYTES, limit)
+        results.append(places.join(Catalogs(archive).stations, "station"))
+        results[-1].explain()
+        assert strategy in capsys.readouterr().out
+    assert_same_rows(*results)
 
 
 def test_second_merge_of_stations_changes_nothing(archive):

@@ -62,6 +62,26 @@ def test_models_of_one_provider_add_to_each_other_and_a_second_run_adds_nothing(
     assert tuples(loading.store.read(), "level_from") == [(1.5,), (10.0,), (85000.0,)]
 
 
+def test_spoiled_spool_leaves_nothing_to_replay_and_other_load_files_stay(migration, tmp_path):
+    migration.all_models()
+    other = (tmp_path / "load/b/VELDA2/VELDA2_800001.load").read_text()
+    put_file(tmp_path / "out/b/VELDA1/VELDA1_800001.out", f"{KEYS} TT FF", "2001 2 30 6 6 1 2")
+    migration.model("VELDA1")
+    assert (tmp_path / "load/b/VELDA1/VELDA1_800001.load").read_text() == "withdrawn: invalid_time\n"
+    assert (tmp_path / "load/b/VELDA2/VELDA2_800001.load").read_text() == other
+    Replay(migration.load_files, migration.catalogs, migration.store, migration.reports).model("VELDA1")
+    assert migration.store.read().isEmpty()
+
+
+def test_register_follows_a_migration_between_two_replays(migration):
+    replay = Replay(migration.load_files, migration.catalogs, migration.store, migration.reports)
+    migration.model("VELDA2")
+    assert tuples(replay.all_models(), "sum(added_count)", "sum(new_groups)") == [(1, 1)]
+    replace(migration, dry_run=False).model("VELDA1")
+    assert migration.store.groups.read().count() == 3
+    assert tuples(replay.all_models(), "sum(added_count)", "sum(new_groups)") == [(0, 0)]
+
+
 def test_replay_registers_groups_before_values_and_adds_each_once(spark, catalogs, store, reports, tmp_path):
     put_file(
         tmp_path / "load/b/VELDA1/VELDA1_1.load", "velda40\t1,2,3\t", load_line(), load_line(), load_line(level="1e+05")

@@ -7,7 +7,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from skyferry.schemas import LINE, SOURCE_ROW, STORED_FACT, ddl
+from skyferry.sources.table import Step
 from skyferry.sources.text_reader import TextFolder
+from skyferry.streaming import job as job_module
 from skyferry.streaming.ingest import LoadUpsert, RowNormalizer, SpoolIngest
 from skyferry.streaming.monitor import LoadConfirmation, LoadProgress, LoadSessions, RunCompleteness
 from tests.building import crashing_before_publish, frame, put_file, tuples
@@ -38,10 +40,10 @@ def catch_up(job, *streams, failing_at=None, inbox=None):
 
 
 def test_spools_are_picked_up_from_a_folder_however_old_they_are(spark, catalogs, tmp_path):
-    job, folder = SpoolIngest(spark, str(tmp_path / "job"), catalogs), tmp_path / "out/b/VELDA1"
+    job, folder = SpoolIngest(spark, str(tmp_path / "job"), catalogs), tmp_path / "out/_redo/VELDA1"
     inbox = TextFolder(spark, str(tmp_path / "out"), "out")
-    put_file(folder / "VELDA1_800001.out.volume-1", "2001 1 3 6 6 1", "2001 1 3 9 9 2")
-    put_file(folder / "VELDA1_800001.out", f"{KEYS} FF", "2001 1 3 6 6 1")
+    put_file(folder / "VELDA1_800001.out.volume-1", "2001 1 3 12 12 9")
+    put_file(folder / "VELDA1_800001.out", f"{KEYS} FF", "2001 1 3 6 6 1", "2001 1 3 6 6 1", "2001 1 3 9 9 2")
     put_file(folder / "VELDA1_800003.out")
     catch_up(job, inbox=inbox, failing_at=job.rejected)
 
@@ -121,3 +123,17 @@ def test_fact_is_confirmed_once_whichever_side_comes_first(spark, catalogs, tmp_
         job, writes.deliver(fact(1.0, placename="1"), fact(2.0, placename="1")), inbox=inbox, failing_at=job.confirmed
     )
     assert tuples(job.result(), "fact_count", "confirmed_count") == [(2, 2), (2, 2)]
+
+
+def test_small_batch_after_a_long_history_writes_only_its_own_rows(spark, catalogs, tmp_path, monkeypatch):
+    runs, upsert = RunCompleteness(spark, str(tmp_path / "runs")), LoadUpsert(spark, str(tmp_path / "upsert"), catalogs)
+    monkeypatch.setattr(job_module, "FIRST_COMPACTION", 4)
+    for number, places, written in [(0, range(300), 300), (2, [7], 1), (3, [7], 300)]:
+        rows = [row(f"A_{place}", 2001, 1, 1, 0, 0) for place in places]
+        lines = (load_line(str(number), str(place)) for place in places)
+        runs.apply(frame(spark, SOURCE_ROW, rows), Step("test", number))
+        file = text_file(f"load/{number}/VELDA1/VELDA1_1.load", HEADER, *lines)
+        upsert.apply(frame(spark, LINE, file), Step("test", number))
+        assert [table.last_written().count() for table in (runs.slots, runs.runs, upsert.values)] == [written] * 3
+    assert tuples(runs.result(), "count(*)", "sum(row_count)") == [(300, 302)]
+    assert tuples(upsert.result(), "count(*)", "sum(value)") == [(300, 3.0)]

@@ -7,11 +7,12 @@ import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
 
-from skyferry.functions.names import MODEL
+from skyferry.functions.names import MODEL, FileKind
+from skyferry.operators.staging import staged_names
 from skyferry.plans.migrate import Conversion
 from skyferry.schemas import FACT, LINE, SOURCE_COLUMN, SOURCE_ROW, STORED_FACT
 from skyferry.settings import ROWS_PER_TASK, Settings
-from skyferry.sources import text_reader, text_tasks
+from skyferry.sources import text_tasks
 from skyferry.sources.load_files import WRITABLE, LoadFiles, export_facts
 from skyferry.sources.spools import read_tokens, spool_path, write_spools
 from skyferry.sources.text_reader import TextFolder
@@ -74,12 +75,10 @@ def test_source_table_becomes_this_spool_and_a_rerun_replaces_it(spark, tmp_path
         assert (tmp_path / "M/M_1.out").read_text() == f"AAR P TT.K NIVA\n{text}"
 
 
-@pytest.mark.parametrize("small_file_bytes", [100, 10_000])
-def test_lines_are_numbered_alike_in_small_and_in_split_files(
-    spark, tmp_path, configure, monkeypatch, small_file_bytes
-):
-    monkeypatch.setattr(text_reader, "SMALL_FILE_BYTES", small_file_bytes)
-    configure("spark.sql.files.maxPartitionBytes", 300)
+@pytest.mark.parametrize("block_bytes", [300, 2**20])
+def test_lines_are_read_alike_in_whole_and_in_split_files(spark, tmp_path, configure, block_bytes):
+    configure("spark.sql.files.maxPartitionBytes", block_bytes)
+    put_file(tmp_path / "marked.txt", "\ufefffirst", "\ufeffsecond")
     put_file(tmp_path / "a b+c%20/å.txt", *map(str, range(1, 1001)))
     put_file(tmp_path / "empty.txt")
     (tmp_path / "unended.txt").write_bytes(b"\n\r\nlast")
@@ -89,19 +88,30 @@ def test_lines_are_numbered_alike_in_small_and_in_split_files(
     expected = [
         *(("x/a b+c%20/å.txt", number, str(number), day) for number in range(1, 1001)),
         ("x/empty.txt", 0, None, day),
+        ("x/marked.txt", 1, "first", day),
+        ("x/marked.txt", 2, "\ufeffsecond", day),
         *(("x/unended.txt", number, line, day) for number, line in enumerate(["", "\r", "last"], 1)),
     ]
     assert tuples(TextFolder(spark, str(tmp_path), "x").read_lines()) == expected
 
 
-def test_oversized_file_is_written_in_volumes_that_a_shorter_edition_supersedes(spark, tmp_path, configure):
+def test_one_model_is_read_from_all_its_batches_and_from_nowhere_else(spark, tmp_path):
+    staged = [*text_file("out/_redo/M/M_1.out", "\ufeffa", "b"), *text_file("out/.old/M/M_2.out")]
+    others = [*text_file("out/_redo/M/M_1.out.volume-1", "stray"), *text_file("out/b/N/N_1.out")]
+    folder, names = TextFolder(spark, str(tmp_path), "out"), staged_names(FileKind.SPOOL, ["M"])
+    unpack_lines(folder, frame(spark, LINE, staged + others))
+    assert_same_rows(folder.read_lines(names).drop("modified_at"), frame(spark, LINE, staged).drop("modified_at"))
+    assert tuples(folder.count_lines(names), "line_count") == [(0,), (2,)]
+
+
+def test_file_of_many_parts_is_one_file_that_a_shorter_edition_replaces(spark, tmp_path, configure):
     configure(ROWS_PER_TASK, 10)
-    folder = TextFolder(spark, str(tmp_path), "load")
-    for copies, filled_volumes in [(40, 4), (3, 1)]:
+    for copies in (40, 3):
         facts = frame(spark, STORED_FACT, [fact(1.0)] * copies).repartition(4)
-        export_facts(folder, facts)
-        assert sum((tmp_path / name).stat().st_size > 0 for name in files_in(tmp_path)) == filled_volumes
-        assert_same_rows(LoadFiles(folder.read_lines()).facts().select(*FACT), facts.select(*FACT))
+        export_facts(TextFolder(spark, str(tmp_path), "load"), facts)
+        (name,) = files_in(tmp_path)
+        header, *lines = (tmp_path / name).read_text().splitlines()
+        assert (header, len(lines), len(set(lines))) == ("velda40\t1,2,3\t", copies, 1)
 
 
 def test_exported_store_reads_back_exactly(spark, archive, tmp_path):
@@ -136,5 +146,5 @@ def test_task_that_publishes_files_may_run_twice(tmp_path):
     drafts = list(text_tasks.write_drafts(f"file:{tmp_path}", "_bench", batches))
     for _ in range(2):
         list(text_tasks.publish_drafts(f"file:{tmp_path}", drafts))
-    texts = {name: (tmp_path / name).read_text() for name in files_in(tmp_path)}
-    assert texts == {"a": "1\n", "a.volume-1": "2\n3\n", "b": ""}
+    texts = {name: (tmp_path / name).read_text() for name in files_in(tmp_path) if not name.startswith("_bench")}
+    assert texts == {"a": "1\n2\n3\n", "b": ""}
