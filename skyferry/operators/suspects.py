@@ -6,7 +6,7 @@ faulty load, and what is normal for each is learned from the other series:
 - ``wrong_unit``: its values lie far outside the range that most series of the parameter keep to;
 - ``loaded_twice``: its keys are stored more than once;
 - ``shifted``: it lies steadily to one side of what other providers say for the same place and hour, and of
-  what nearby stations say, by more than sound series do.
+  what nearby stations say, by more than its provider's other series do.
 """
 
 from pyspark.sql import DataFrame
@@ -34,6 +34,7 @@ PRIOR_HOURS = 8
 _QUANTITY = ["value_parameter", *LEVEL_KEY]
 _SERIES = ["dataprovider", "placename", *_QUANTITY, "valid_year"]
 _HOUR = [*_QUANTITY, "valid_from", "valid_to"]
+_HABIT = ["dataprovider", "value_parameter"]
 
 # Such facts may be from any height, so their values cannot be compared.
 _LEVEL_UNKNOWN = "(level_parameter IS NOT NULL AND level_from IS NULL)"
@@ -63,7 +64,8 @@ def rank_suspect_series(stored: DataFrame, catalogs: Catalogs) -> DataFrame:
                           struct(repeated_share AS chance, 'loaded_twice' AS fault),
                           struct({shift} AS chance, 'shifted' AS fault))"""
     comparable = hours.where(f"plausible AND NOT {_LEVEL_UNKNOWN}")
-    scored = join_large(series, _shifts(comparable, catalogs), _SERIES, "left").selectExpr(
+    shifts = _shifts(_without_provider_bias(comparable), catalogs)
+    scored = join_large(series, shifts, _SERIES, "left").selectExpr(
         f"round((1 - implausible_share) * (1 - repeated_share) * (1 - {shift}), 6) AS soundness",
         f"CASE WHEN {faults}.chance >= 0.5 THEN {faults}.fault END AS suspicion",
         "*",
@@ -86,6 +88,17 @@ def _mark_plausible(hours: DataFrame) -> DataFrame:
     )
 
 
+def _without_provider_bias(hours: DataFrame) -> DataFrame:
+    """Take out how far each provider usually lies from the consensus, as the median over its places and years."""
+    meeting = ["placename", *_HOUR]
+    consensus = aggregate(hours, meeting, "avg(value) AS consensus", "count(*) AS providers").where("providers > 1")
+    series = aggregate(join_large(hours, consensus, meeting), _SERIES, "avg(value - consensus) AS offset")
+    usual = Lookup.of(aggregate(series, _HABIT, "percentile_approx(offset, 0.5) AS offset"))
+    return join_lookup(hours, usual, _HABIT, "left").selectExpr(
+        "* EXCEPT (value, offset)", "value - coalesce(offset, 0) AS value"
+    )
+
+
 def _shifts(hours: DataFrame, catalogs: Catalogs) -> DataFrame:
     """Per series with peers: its mean distance from them, in stored units and in usual standard deviations.
 
@@ -118,8 +131,9 @@ def _shifts(hours: DataFrame, catalogs: Catalogs) -> DataFrame:
     # Four in five normally distributed values lie within 1.28 standard deviations.
     kind = ["value_parameter", "peers"]
     usual = Lookup.of(aggregate(biases, kind, "percentile_approx(abs(bias), 0.8) / 1.28 AS usual_bias"))
-    # A load shifts all values alike, so a bias that scatters, as after one missed shower, counts for little.
-    deviations = f"try_divide(bias, sqrt(usual_bias * usual_bias + scatter)) * sqrt(hours / (hours + {PRIOR_HOURS}))"
+    # A load shifts all values alike, so a bias that rests on few or scattered hours counts for little.
+    spread = "sqrt(usual_bias * usual_bias + scatter / hours)"
+    deviations = f"try_divide(bias, {spread}) * sqrt(hours / (hours + {PRIOR_HOURS}))"
     return aggregate(
         join_lookup(biases, usual, kind),
         _SERIES,

@@ -180,10 +180,11 @@ def test_planted_faults_lead_the_ranking_of_suspects(spark, catalogs):
     hours = pd.date_range("2001-05-01", periods=60, freq="3h").to_pydatetime()
     weather = 280 + 4 * np.sin(np.arange(len(hours)) / 5)
     places = [str(number) for number in range(1, 9)]
-    errors = {("a", "1"): [-273.15], ("b", "2"): [0, 0], ("c", "3"): [3.0]}
+    errors = {("a", "1"): [-273.15], ("b", "2"): [0, 0], ("c", "3"): [0.5]}
+    habits = {"a": -1.2, "b": 0.9, "c": -0.4, "d": 0.3}
     facts = [
-        fact(value + error + random.normal(0, 0.5), hour, dataprovider=provider, placename=place)
-        for provider in "abcd"
+        fact(value + habit + error + random.normal(0, 0.5), hour, dataprovider=provider, placename=place)
+        for provider, habit in habits.items()
         for place in places
         for hour, value in zip(hours, weather, strict=True)
         for error in errors.get((provider, place), [0])
