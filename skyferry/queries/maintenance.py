@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyferry.plans import maintain
+from skyferry.operators.lookup import Lookup, join_lookup
+from skyferry.plans import maintain, restate
 from skyferry.queries.workspace import Workspace
-from skyferry.schemas import FACT, STORED_FACT
+from skyferry.schemas import FACT, FACT_KEY, STORED_FACT
+from skyferry.sources.catalog_files import LEVELS, PARAMETERS, screen_entries
 
 
 def repair_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,3 +43,23 @@ def purge_before_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete the stored facts that were issued on or before their station's start, and count what went and stayed."""
     work = Workspace(spark, data_dir)
     return maintain.purge_before_start(work.store_copy(), work.catalogs)
+
+
+def rename_places_by_geometry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the store's places by geometry instead of station id, and return it with old names and clashing keys."""
+    work = Workspace(spark, data_dir)
+    store = work.store_copy()
+    clashes = restate.rename_places(store, work.catalogs, work.reports).selectExpr(*FACT_KEY, "true AS clash")
+    return join_lookup(store.read(), Lookup.of(clashes), FACT_KEY, "left").selectExpr(
+        *STORED_FACT, f"{restate.OLD_PLACENAME} AS old_placename", "clash IS NOT NULL AS clash"
+    )
+
+
+def restate_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give stored facts the names, default levels and units of the draft catalogs, and return them with their codes."""
+    work = Workspace(spark, data_dir)
+    store = work.store_copy()
+    edits, faults = screen_entries(work["catalog_lines"], PARAMETERS, LEVELS)
+    work.reports.write("refused_entries", faults)
+    restate.Restatement(store, work["parameter_catalog"], work["level_catalog"]).apply(edits)
+    return store.read().selectExpr(*STORED_FACT, f"{restate.RESTATED_CODE} AS code")
