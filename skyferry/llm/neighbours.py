@@ -2,6 +2,9 @@
 
 Vectors are dealt into shards by their id, so copies of one vector spread evenly. Each tree is built once. Queries
 travel in blocks, every block meets every tree, and only the best of each meeting are ranked.
+
+The square root of the number of shards is searched first. A query's last score there is its *bar* in the others, which
+prune by it from the start and report only what reaches it. The rows to rank thus grow only with that square root.
 """
 
 import math
@@ -19,6 +22,8 @@ from skyferry.sources.scratch import materialize
 _SMALLEST_USEFUL_SHARD = 1024
 _QUERIES_PER_WALK = 1024
 
+_QUERY_BLOCK = "length int, block int, ids binary, vectors binary, bars binary"
+
 
 class VectorIndex:
     """An index of all ``vectors``, which have an integer ``vec_id`` and an array ``embedding``.
@@ -38,8 +43,8 @@ class VectorIndex:
         self._shards = max(1, math.ceil(count / shard_rows), min(cores, count // _SMALLEST_USEFUL_SHARD))
 
         def build(key, rows):
-            ids, held = _distinct_rows(rows)
-            tree = VantageTree.build(ids, held, leaf_size)
+            rows, held = _distinct_rows(rows)
+            tree = VantageTree.build(rows["vec_id"].to_numpy(), held, leaf_size)
             return _packed_row(key, "shard", ids=tree.ids, vectors=tree.vectors, nodes=tree.nodes)
 
         shards = _dealt(usable, "shard", self._shards)
@@ -61,22 +66,31 @@ class VectorIndex:
         usable = _usable(queries)
         blocks = max(1, math.ceil(usable.count() / block_rows))
 
-        def gather(key, rows):
-            ids, asked = _distinct_rows(rows)
-            return _packed_row(key, "block", ids=ids, vectors=asked)
-
-        dealt = _dealt(usable, "block", blocks)
-        packed = dealt.applyInArrow(gather, "length int, block int, ids binary, vectors binary")
-        asking = packed.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(self._shards - 1))))
-        trees = self.trees.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-        meetings = trees.groupBy("length", "shard", "block").cogroup(asking.groupBy("length", "shard", "block"))
-        found = meetings.applyInArrow(
-            lambda tree, block: _search_block(tree, block, count, relaxation),
-            "query_id long, vec_id long, score double",
-        )
-        best = found.repartition("query_id").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-        return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= count)
+        def meet(askers: DataFrame, first_shard: int, last_shard: int) -> DataFrame:
+            packed = _dealt(askers, "block", blocks).applyInArrow(_pack_queries, _QUERY_BLOCK)
+            asking = packed.withColumn("shard", F.explode(F.sequence(F.lit(first_shard), F.lit(last_shard))))
+            trees = self.trees.where(F.col("shard").between(first_shard, last_shard))
+            trees = trees.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+            meetings = trees.groupBy("length", "shard", "block").cogroup(asking.groupBy("length", "shard", "block"))
+            return meetings.applyInArrow(
+                lambda tree, block: _search_block(tree, block, count, relaxation),
+                "query_id long, vec_id long, score double",
+            )
+
+        pilots = math.isqrt(self._shards)
+        best = _ranked(meet(usable.withColumn("bar", F.lit(-math.inf)), 0, pilots - 1), count)
+        if pilots == self._shards:
+            return best
+        best = materialize(best)
+        bars = best.where(F.col("rank") == count).selectExpr("query_id AS vec_id", "score AS bar")
+        better = meet(usable.join(bars.hint("merge"), "vec_id", "left"), pilots, self._shards - 1)
+        return _ranked(better.unionByName(best.drop("rank")), count)
+
+
+def _ranked(found: DataFrame, count: int) -> DataFrame:
+    best = found.repartition("query_id").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= count)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -94,11 +108,17 @@ def _dealt(vectors: DataFrame, name: str, piles: int):
     return vectors.withColumns({"length": F.size("embedding"), name: pile}).groupBy("length", name)
 
 
-def _distinct_rows(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+def _distinct_rows(rows: pa.Table) -> tuple[pa.Table, np.ndarray]:
+    """Of the rows that differ in id or vector: their other columns, and their vectors as a matrix."""
     ids = rows["vec_id"].to_numpy()
     vectors = pc.list_flatten(rows["embedding"]).to_numpy().reshape(len(ids), -1)
     places = list({(key, vector.tobytes()): place for place, (key, vector) in enumerate(zip(ids, vectors))}.values())
-    return ids[places], vectors[places]
+    return rows.drop_columns("embedding").take(places), vectors[places]
+
+
+def _pack_queries(key: tuple[pa.Scalar, pa.Scalar], rows: pa.Table) -> pa.Table:
+    rows, asked = _distinct_rows(rows)
+    return _packed_row(key, "block", ids=rows["vec_id"].to_numpy(), vectors=asked, bars=rows["bar"].to_numpy())
 
 
 def _packed_row(key: tuple[pa.Scalar, pa.Scalar], pile: str, **arrays: np.ndarray) -> pa.Table:
@@ -116,10 +136,12 @@ def _search_block(stored: pa.Table, block: pa.Table, count: int, relaxation: flo
         unpack(stored["nodes"], np.float64).reshape(-1, length + 2),
     )
     query_ids, queries = unpack(block["ids"], np.int64), unpack(block["vectors"], np.float64).reshape(-1, length)
+    bars = unpack(block["bars"], np.float64)
     # Room for the query's own row, and for the further rows of ids that have several.
     wanted = count + 1 + len(tree.ids) - len(np.unique(tree.ids))
     for start in range(0, len(queries), _QUERIES_PER_WALK):
-        asking, ids, scores = tree.search(queries[start : start + _QUERIES_PER_WALK], wanted, relaxation)
+        walk = slice(start, start + _QUERIES_PER_WALK)
+        asking, ids, scores = tree.search(queries[walk], wanted, relaxation, bars[walk])
         askers = query_ids[start + asking]
         found.append(pa.table({"query_id": askers, "vec_id": ids, "score": scores}).filter(askers != ids))
     return pa.concat_tables(found)

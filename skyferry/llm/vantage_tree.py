@@ -13,6 +13,7 @@ from skyferry.llm.arrays import changes
 # Margins for rounding errors, so that these never prune a branch or settle a tie.
 _DISTANCE_SLACK = 1e-6
 _COSINE_SLACK = 1e-12
+_SMALLEST_SCALE = np.finfo(float).tiny / _COSINE_SLACK
 
 
 @dataclass(frozen=True)
@@ -29,7 +30,7 @@ class VantageTree:
 
     @classmethod
     def build(cls, ids: np.ndarray, vectors: np.ndarray, leaf_size: int) -> "VantageTree":
-        scaled = _into_unit_ball(vectors)
+        scaled, _ = _into_unit_ball(vectors)
         points = np.column_stack([scaled, np.sqrt(np.maximum(1 - (scaled**2).sum(axis=1), 0))])
         depth = ((len(ids) - 1) // leaf_size).bit_length()
         nodes = np.zeros((2**depth - 1, points.shape[1] + 1))
@@ -51,9 +52,14 @@ class VantageTree:
         split(0, 0, len(ids))
         return cls(ids[order], vectors[order], nodes)
 
-    def search(self, queries: np.ndarray, count: int, relaxation: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Query numbers, ids and inner products of the ``count`` best found per query; ties go to the smaller id."""
-        asking, rows = _Search(self, queries, count, relaxation).contenders()
+    def search(
+        self, queries: np.ndarray, count: int, relaxation: float, bars: np.ndarray | float = -np.inf
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Query numbers, ids and inner products of the ``count`` best found per query; ties go to the smaller id.
+
+        A query whose entry in ``bars`` is finite does not look for products below it.
+        """
+        asking, rows = _Search(self, queries, count, relaxation, bars).contenders()
         # Summed in the order of the components, so that equal vectors get equal scores in every shard.
         scores = np.zeros(len(rows))
         for asked, held in zip(queries.T, self.vectors.T):
@@ -67,12 +73,19 @@ class VantageTree:
 class _Search:
     """One walk of a batch of queries through a tree."""
 
-    def __init__(self, tree: VantageTree, queries: np.ndarray, count: int, relaxation: float):
-        self._nodes, self._points, self._relaxation = tree.nodes, _into_unit_ball(tree.vectors), relaxation
-        shrunk = queries / np.abs(queries).max(axis=1, keepdims=True)
-        self._directions = shrunk / np.linalg.norm(shrunk, axis=1, keepdims=True)
+    def __init__(self, tree: VantageTree, queries: np.ndarray, count: int, relaxation: float, bars: np.ndarray | float):
+        self._nodes, self._relaxation = tree.nodes, relaxation
+        self._points, longest = _into_unit_ball(tree.vectors)
+        largest = np.abs(queries).max(axis=1, keepdims=True)
+        norms = np.linalg.norm(queries / largest, axis=1, keepdims=True)
+        self._directions = queries / largest / norms
+        with np.errstate(all="ignore"):
+            scales = (largest * norms)[:, 0] * longest
+            least = bars / scales
+        # Where products overflow or lose their digits, a bar says nothing about cosines.
+        telling = np.isfinite(least) & np.isfinite(scales) & (scales >= _SMALLEST_SCALE)
         # Each query's best cosines so far, with the least of them in the first column.
-        self._best = np.full((len(queries), count), -np.inf)
+        self._best = np.where(telling, least, -np.inf)[:, None].repeat(count, axis=1)
         self._home = np.full(len(queries), -1)
         self._found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
 
@@ -107,14 +120,18 @@ class _Search:
     def _scan(self, start: int, stop: int, asking: np.ndarray) -> None:
         count = self._best.shape[1]
         cosines = self._directions[asking] @ self._points[start:stop].T
+        reached = cosines.max(axis=1) >= self._best[asking, 0] - _COSINE_SLACK
+        asking, cosines = asking[reached], cosines[reached]
         self._best[asking] = np.partition(np.hstack([self._best[asking], cosines]), -count, axis=1)[:, -count:]
         queries, rows = np.nonzero(cosines >= self._best[asking, :1] - _COSINE_SLACK)
         self._found.append((asking[queries], start + rows, cosines[queries, rows]))
 
 
-def _into_unit_ball(vectors: np.ndarray) -> np.ndarray:
-    shrunk = vectors / np.abs(vectors).max()
-    return shrunk / np.linalg.norm(shrunk, axis=1).max()
+def _into_unit_ball(vectors: np.ndarray) -> tuple[np.ndarray, float]:
+    """The vectors divided by the length of the longest, and that length."""
+    largest = float(np.abs(vectors).max())
+    norm = float(np.linalg.norm(vectors / largest, axis=1).max())
+    return vectors / largest / norm, largest * norm
 
 
 def _chord(cosines: np.ndarray) -> np.ndarray:

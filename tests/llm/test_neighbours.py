@@ -57,6 +57,30 @@ def test_relaxation_trades_scanned_vectors_for_recall(monkeypatch):
     assert len(found[8] & found[1]) < 0.9 * 2000 <= len(found[2] & found[1])
 
 
+def test_a_bar_leaves_out_exactly_the_products_below_it():
+    chance = np.random.default_rng(6)
+    vectors = chance.integers(1, 6, size=(500, 3)) * chance.choice([-0.1, 0.1, 7.0], size=(500, 1))
+    tree = VantageTree.build(np.arange(len(vectors)), vectors, leaf_size=8)
+    asking, ids, scores = tree.search(vectors[:40], 10, 1)
+    bars = scores[4::10].copy()
+    bars[:3] = np.nan, -np.inf, 1e9
+    reached = ~(scores < bars[asking])
+    found = set(zip(*tree.search(vectors[:40], 10, 1, bars)))
+    assert found >= set(zip(asking[reached], ids[reached], scores[reached]))
+    assert not any(score < bars[query] - 1e-9 for query, _, score in found)
+    assert not len(tree.search(vectors[:40], 10, 1, 1e9)[0])
+
+
+def test_recall_holds_over_many_shards_where_trees_prune_much(spark):
+    points = np.random.default_rng(7).normal(size=(6000, 5))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    table = frame(spark, enumerate(points.tolist()), SCHEMA)
+    found = VectorIndex(table, shard_rows=400, leaf_size=32).search(table.where("vec_id < 200"), count=10).collect()
+    best = np.argsort(-points[:200] @ points.T)[:, 1:11]
+    assert len(found) == best.size
+    assert sum(row.vec_id in best[row.query_id] for row in found) >= 0.9 * best.size
+
+
 def test_recall_on_the_embeddings(spark, larger_data_dir):
     vectors = dict(read_table(spark, larger_data_dir, "embeddings").select("vec_id", "embedding").collect())
     exact = {(row[0], row[2]): row[3] for row in by_full_scan(vectors, [key for key in vectors if key % 20 == 0], 20)}
