@@ -3,10 +3,13 @@
 import pytest
 
 from skyferry.operators.diff import diff_facts
+from skyferry.operators.lookup import Lookup
 from skyferry.operators.normalize import Normalization
 from skyferry.plans import maintain
-from skyferry.schemas import FACT
+from skyferry.schemas import FACT, FACT_KEY
+from skyferry.settings import BROADCAST_BYTES
 from skyferry.sources.load_files import LoadFiles
+from skyferry.sources.store import stamped
 from tests.building import tuples
 from tests.comparison import assert_same_rows
 
@@ -38,6 +41,25 @@ def test_change_is_one_step_and_the_same_when_repeated(filled_store, change):
     assert_same_rows(filled_store.read().select(*FACT), once)
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 2**25])
+def test_replacing_keys_scans_only_their_years_and_at_most_twice(
+    spark, archive, filled_store, configure, monkeypatch, broadcast_bytes
+):
+    configure(BROADCAST_BYTES, broadcast_bytes)
+    scanned, read = spark.sparkContext.accumulator(0), filled_store.read
+
+    def counting(batches):
+        for batch in batches:
+            scanned.add(batch.num_rows)
+            yield batch
+
+    monkeypatch.setattr(filled_store, "read", lambda *years: read(*years).mapInArrow(counting, read().schema))
+    of_one_year = archive["stored_facts"].where("year(valid_from) = 2001")
+    changed = of_one_year.where("hour(valid_from) = 6")
+    filled_store.replace_keys(Lookup.of(changed.select(*FACT_KEY).distinct()), stamped(changed, "'revision'"))
+    assert 0 < scanned.value <= 2 * of_one_year.count()
+
+
 def test_dry_run_finds_new_facts_and_stores_none(filled_store, normalization):
     version = filled_store.version
     assert not maintain.load_facts(filled_store, normalization).isEmpty()

@@ -4,9 +4,14 @@ from skyferry.functions.names import MODEL
 from skyferry.operators import stages
 from skyferry.operators.lookup import Lookup
 from skyferry.operators.slices import within_years
+from skyferry.plans.replay import Replay
+from skyferry.queries.migration import extract_models
 from skyferry.schemas import FACT, SOURCE_COLUMN, SOURCE_ROW, STORED_FACT
+from skyferry.settings import OUTPUT_DIR
+from skyferry.sources.archive import Archive
+from skyferry.sources.load_files import LoadFiles
 from skyferry.sources.spools import screen_spools, spool_path, spool_rows_by_name, write_spools
-from skyferry.sources.text_reader import TextFolder
+from skyferry.sources.text_reader import LineTable, TextFolder
 from tests.building import frame, tuples
 from tests.odd_rows import KEYS, fact, row
 
@@ -31,6 +36,25 @@ def test_fact_is_held_if_any_stored_row_of_its_key_has_its_value(spark):
         assert tuples(compared, "same_count", "changed_count", "missing_count") == [counts]
 
 
+def test_fresh_extraction_of_all_models_raises_no_alarm(spark, larger_data_dir, tmp_path, configure):
+    configure(OUTPUT_DIR, tmp_path / "job")
+    archive = Archive(spark, larger_data_dir)
+    extract_models(spark, larger_data_dir)
+    lines = TextFolder(spark, str(tmp_path / "job" / "out"), "out").read_lines()
+    spooled = spool_rows_by_name(lines, Lookup.of(screen_spools(lines, archive.catalogs)))
+    compared = stages.compare_spools_with_source(spooled, archive["forecast_rows"])
+    extracted = archive["forecast_rows"].where("aar = 2001").join(spooled, "table_name", "semi").count()
+    assert tuples(compared, "sum(same_lines)", "sum(changed_lines)", "sum(unknown_lines)") == [(extracted, 0, 0)]
+
+
+def test_fresh_load_of_a_whole_archive_raises_no_alarm(spark, larger_data_dir, store, reports):
+    archive = Archive(spark, larger_data_dir)
+    Replay(LineTable(archive["load_lines"]), archive.catalogs, store, reports).all_models()
+    facts = LoadFiles.staged(archive["load_lines"], archive.catalogs.models).facts()
+    compared = stages.compare_load_files_with_store(facts, store.read())
+    assert tuples(compared, "sum(same_count)", "sum(changed_count)", "sum(missing_count)") == [(facts.count(), 0, 0)]
+
+
 def test_facts_of_a_sibling_model_do_not_make_a_table_loaded(spark):
     own = {
         "SURFACE_1": [fact(1.0)],
