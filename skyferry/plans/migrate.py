@@ -68,7 +68,7 @@ class Conversion:
         spools = self.files.where(ACCEPTED).select(
             "file_path AS spool", f"{counterpart_path(FileKind.LOAD)} AS file_path"
         )
-        lines = join_lookup(load_files.read_lines(self._load_file_names), spools, ["file_path"])
+        lines = join_lookup(load_files.read_lines(self._load_file_names, numbered=False), spools, ["file_path"])
         return LoadFiles(lines.selectExpr("spool AS file_path", "line_no", "line", "modified_at"))
 
 

@@ -13,7 +13,6 @@ from skyferry.plans.migrate import Conversion
 from skyferry.schemas import FACT
 from skyferry.settings import DEFAULTS, Settings
 from skyferry.sources.archive import Source
-from skyferry.sources.scratch import checkpoint
 from skyferry.sources.spools import staged_spools
 from skyferry.sources.store import FactStore, Reports, stamped
 from skyferry.sources.text_reader import TextFolder
@@ -42,7 +41,7 @@ def migrate_parameters(
     reports.write("rejected_tables", union_all(skipped, conversion.rejected().drop("file_path")))
     conversion.write_load_files(load_files)
 
-    facts = checkpoint(conversion.read_back(load_files).facts().selectExpr(f"{FILE_TABLE} AS table_name", *FACT))
+    facts = conversion.read_back(load_files).facts().selectExpr(f"{FILE_TABLE} AS table_name", *FACT)
     marked = store.mark_new(facts).withColumnRenamed("is_new", "added")
     store.append(stamped(marked.where("added"), origin="table_name"))
     return marked

@@ -52,9 +52,10 @@ class Replay:
 
     def models(self, names: Sequence[str]) -> DataFrame:
         """Models that have no staged load file are listed in the report ``models_without_load_files``."""
-        staged = LoadFiles.staged(self.load_files.read_lines(staged_names(FileKind.LOAD, names)), names)
+        lines = self.load_files.read_lines(staged_names(FileKind.LOAD, names), numbered=False)
+        staged = LoadFiles.staged(lines, names)
         self.reports.write("models_without_load_files", models_without_files(staged.files.rows, names))
-        facts = checkpoint(staged.facts().selectExpr("file_path", *FACT))
+        facts = staged.facts().selectExpr("file_path", *FACT)
         groups = aggregate(register_groups(self.store, facts), ["file_path"], "count(*) AS group_count")
         files = staged.files.rows.selectExpr("file_path", f"IF({GOOD}, 'loaded', status) AS status")
         counts = append_new(self.store, facts, groups_known=True)

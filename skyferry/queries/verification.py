@@ -99,7 +99,7 @@ def verify_spools(spark: SparkSession, data_dir: str) -> DataFrame:
 def verify_load_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per good load file, how many of its facts the store holds, holds with another value, or lacks."""
     work = Workspace(spark, data_dir)
-    return stages.compare_load_files_with_store(checkpoint(work.staged_load_files().facts()), work["stored_facts"])
+    return stages.compare_load_files_with_store(work.staged_load_files().facts(), work["stored_facts"])
 
 
 def report_load_status(spark: SparkSession, data_dir: str) -> DataFrame:

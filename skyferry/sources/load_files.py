@@ -16,6 +16,7 @@ from skyferry.functions.times import UTC_TIME_PATTERN, parse_utc_time, utc_text
 from skyferry.operators.lookup import Lookup, join_lookup
 from skyferry.operators.relational import aggregate, compute_once
 from skyferry.schemas import FACT, FACT_KEY, LEVEL_KEY, PLACE_KEY
+from skyferry.sources.scratch import materialize
 from skyferry.sources.text_reader import TextFolder
 from skyferry.sources.text_writer import write_files
 
@@ -59,13 +60,6 @@ HEADER_LINE = _formatted(HEADER_FIELDS)
 FACT_LINE = _formatted(FACT_FIELDS)
 
 _IS_HEADER = matches("line", _pattern(HEADER_FIELDS))
-_IS_FACT = " AND ".join(
-    [
-        matches("line", _pattern(FACT_FIELDS)),
-        *(f"{_parsed(name)} IS NOT NULL" for name in FACT_FIELDS if FACT[name] == "timestamp_ntz"),
-        *(f"({finite(_parsed(name))}) IS NOT FALSE" for name in FACT_FIELDS if FACT[name] == "double"),
-    ]
-)
 _IN_BODY = "line_no > 1 AND line != ''"
 
 # A text that is empty or holds a separator could not be read back.
@@ -81,41 +75,70 @@ def staged_load_files(lines: DataFrame, models: Iterable[str]) -> DataFrame:
     return lines.where(is_staged(FileKind.LOAD, models))
 
 
+def _parse(lines: DataFrame) -> DataFrame:
+    """Add the typed ``FACT_FIELDS`` of each line, and ``is_fact``: whether it is in the body and all are valid."""
+    well_formed = matches("line", _pattern(FACT_FIELDS))
+    split = compute_once(lines, rf"IF({_IN_BODY} AND {well_formed}, split(line, '\t'), NULL) AS fields")
+    typed = compute_once(split, *(f"{_parsed(name)} AS {name}" for name in FACT_FIELDS))
+    valid = [
+        *(f"{name} IS NOT NULL" for name in FACT_FIELDS if FACT[name] == "timestamp_ntz"),
+        *(f"({finite(name)}) IS NOT FALSE" for name in FACT_FIELDS if FACT[name] == "double"),
+    ]
+    return typed.selectExpr("* EXCEPT (fields)", f"{' AND '.join(valid)} AS is_fact")
+
+
 def bad_load_lines(lines: DataFrame) -> DataFrame:
     """The lines that keep a file from being loaded, each with its reason."""
     return (
-        compute_once(lines, _FIELDS)
-        .where(f"IF(line_no = 1, NOT {_IS_HEADER}, {_IN_BODY} AND NOT ({_IS_FACT}))")
+        _parse(lines)
+        .where(f"IF(line_no = 1, NOT {_IS_HEADER}, {_IN_BODY} AND NOT is_fact)")
         .selectExpr("file_path", "line_no", "IF(line_no = 1, 'bad_header', 'malformed_line') AS reason", "line")
     )
 
 
 class LoadFiles:
-    """A line table of load files, screened once.
+    """A line table of load files, read and parsed once. Its line_no need only tell the order of the lines.
 
     ``files`` has one row per file: dataprovider, namespace, modified_at, fact_count, and as status 'good',
     'no_header' or 'malformed_line'.
     """
 
     def __init__(self, lines: DataFrame):
-        self.lines = lines
+        self._lines = materialize(
+            _parse(lines).selectExpr(
+                "file_path",
+                "line_no",
+                "modified_at",
+                *FACT_FIELDS,
+                "is_fact",
+                "line = '' AS is_blank",
+                f"CASE WHEN NOT is_fact AND {_IS_HEADER} THEN line END AS header",
+            )
+        )
         # The header is a grouping key rather than an aggregate, which lets Spark aggregate without sorting.
         parts = aggregate(
-            lines.selectExpr("*", _FIELDS),
-            ["file_path", "modified_at", f"CASE WHEN line_no = 1 AND {_IS_HEADER} THEN line END AS header"],
-            f"count_if({_IN_BODY}) AS body_lines",
-            f"count_if({_IN_BODY} AND {_IS_FACT}) AS fact_lines",
+            self._lines,
+            ["file_path", "modified_at", "header"],
+            "min(line_no) FILTER (WHERE line_no > 0) AS first_line",
+            "max(line_no) FILTER (WHERE NOT is_fact AND NOT is_blank) AS last_other_line",
+            "count_if(is_fact) AS fact_lines",
         )
-        status = """CASE WHEN max(header) IS NULL THEN 'no_header'
-                         WHEN sum(fact_lines) < sum(body_lines) THEN 'malformed_line' ELSE 'good' END"""
+        files = aggregate(
+            parts,
+            ["file_path"],
+            "max(struct(-first_line, header)).header AS header",
+            "max(last_other_line) > min(first_line) AS malformed",
+            "sum(fact_lines) AS fact_lines",
+            "max(modified_at) AS modified_at",
+        )
+        status = "CASE WHEN header IS NULL THEN 'no_header' WHEN malformed THEN 'malformed_line' ELSE 'good' END"
         self.files = Lookup.of(
-            aggregate(
-                parts,
-                ["file_path"],
+            files.selectExpr(
+                "file_path",
                 f"{status} AS status",
-                f"IF({status} = 'good', sum(fact_lines), 0) AS fact_count",
-                "max(modified_at) AS modified_at",
-                *_from_header("max(header)"),
+                f"IF({status} = 'good', fact_lines, 0) AS fact_count",
+                "modified_at",
+                *_from_header("header"),
             )
         )
 
@@ -127,11 +150,14 @@ class LoadFiles:
         return self.files.rows.where(f"NOT {GOOD}").selectExpr("file_path", "status AS reason")
 
     def facts(self) -> DataFrame:
-        """The facts of the good files, repeats included, with file_path, line_no and modified_at."""
+        """The facts of the good files, repeats included, with file_path, line_no and modified_at.
+
+        Reading the result again takes neither parsing nor a shuffle.
+        """
         good = self.files.where(GOOD).select("file_path", *HEADER_FIELDS)
-        lines = compute_once(join_lookup(self.lines.where(_IN_BODY), good, ["file_path"]), _FIELDS)
-        facts = compute_once(lines, *(f"{_parsed(name)} AS {name}" for name in FACT_FIELDS))
-        return facts.selectExpr("file_path", "line_no", *FACT, "modified_at")
+        joined = join_lookup(self._lines.where("is_fact"), good, ["file_path"])
+        facts = joined.selectExpr("file_path", "line_no", *FACT, "modified_at")
+        return facts if good.fits_broadcast else materialize(facts)
 
 
 def export_facts(target: TextFolder, facts: DataFrame) -> None:

@@ -33,7 +33,7 @@ class Lines(Protocol):
     """Text files, wherever they are kept. Results cover at least the files whose name matches the glob ``names``."""
 
     def read_lines(self, names: str = "*", numbered: bool = True) -> DataFrame:
-        """The line table of the files, empty ones included. Unless ``numbered``, line_no tells only the order."""
+        """The line table of the files, empty ones included. Unless ``numbered``, line_no may skip numbers."""
 
     def count_lines(self, names: str = "*") -> DataFrame:
         """file_path, line_count and modified_at of the files, empty ones included."""
@@ -110,7 +110,7 @@ class TextFolder:
 
     def _lines(self, scan: DataFrame, subfolders: list[str], numbered: bool) -> DataFrame:
         placed = scan.selectExpr("*", "monotonically_increasing_id() AS position")
-        order = f"CAST(block AS decimal(17, 0)) * {2**63}BD + position AS line_no"
+        order = f"CAST(block AS decimal(17, 0)) * {2**63}BD + (position + 1) AS line_no"
         lines = self._number(placed) if numbered else placed.selectExpr(self._file_path(), order, "line", _MODIFIED_AT)
         # Spark's scans skip files without bytes.
         empty = self._listing(subfolders).where("bytes = 0").selectExpr("*", "0L AS line_no")

@@ -114,6 +114,35 @@ def test_file_of_many_parts_is_one_file_that_a_shorter_edition_replaces(spark, t
         assert (header, len(lines), len(set(lines))) == ("velda40\t1,2,3\t", copies, 1)
 
 
+@pytest.mark.parametrize("numbered", [True, False])
+def test_only_the_first_line_of_a_load_file_is_its_header(spark, tmp_path, configure, numbered):
+    configure("spark.sql.files.maxPartitionBytes", 1000)
+    header, time = "velda40\t1,2,3\t", "2001-01-03T06:00:00+00"
+    body = [f"1.5\t800001\t{time}\t{time}\t{time}\twind\tNA\tNA\tNA\t"] * 30
+    files = {
+        "blank_first": ["", header, *body],
+        "empty": [],
+        "good": [header, *body, "", *body],
+        "header_again": [header, *body, header],
+        "header_last": [*body, header],
+        "header_only": [header],
+        "no_such_day": [header, body[0].replace("01-03", "02-30")],
+    }
+    for name, lines in files.items():
+        put_file(tmp_path / name, *lines)
+    staged = LoadFiles(TextFolder(spark, str(tmp_path), "load").read_lines(numbered=numbered))
+    assert tuples(staged.files.rows, "file_path", "status", "dataprovider", "fact_count") == [
+        ("load/blank_first", "no_header", None, 0),
+        ("load/empty", "no_header", None, 0),
+        ("load/good", "good", "velda40", 60),
+        ("load/header_again", "malformed_line", "velda40", 0),
+        ("load/header_last", "no_header", None, 0),
+        ("load/header_only", "good", "velda40", 0),
+        ("load/no_such_day", "malformed_line", "velda40", 0),
+    ]
+    assert tuples(staged.facts(), "file_path", "value") == [("load/good", 1.5)] * 60
+
+
 def test_exported_store_reads_back_exactly(spark, archive, tmp_path):
     folder = TextFolder(spark, str(tmp_path), "load")
     export_facts(folder, archive["stored_facts"])
