@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
-from skyferry.functions.sql import quoted
+from skyferry.functions.sql import literal, quoted
 from skyferry.operators.relational import aggregate, join_on
+from skyferry.schemas import Schema
 from skyferry.settings import broadcast_bytes, rows_per_task
 from skyferry.sources.scratch import checkpoint
 
@@ -68,6 +69,24 @@ def narrow_to(rows: DataFrame, others: DataFrame, keys: Iterable[str]) -> DataFr
     return join_lookup(rows, Lookup.of(others.selectExpr(*keys).distinct()), keys, "semi")
 
 
+def key_ranges(keys: Iterable[str]) -> list[str]:
+    """The measures that ``with_keys_of`` needs: both ends of each key column, as text if text can hold them."""
+    return [
+        f"transform(array(min({key}), max({key})), bound -> try_validate_utf8(string(bound))) AS {key}_range"
+        for key in keys
+    ]
+
+
+def with_keys_of(rows: DataFrame, lookup: Lookup, keys: Schema) -> DataFrame:
+    """The stored rows whose key is in a lookup with ``key_ranges``. The scan skips row groups outside these ranges."""
+    for key, kind in keys.items():
+        bounds = lookup.measures[f"{key}_range"]
+        if None not in bounds:
+            least, greatest = (f"CAST({literal(bound)} AS {kind})" for bound in bounds)
+            rows = rows.where(f"{key} IS NULL OR {key} >= {least} AND {key} <= {greatest}")
+    return join_lookup(rows, lookup, keys, "semi")
+
+
 def _join_splitting_hot_keys(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
     """Deal the rows of each hot key into shares, and give every share a copy of the key's lookup rows.
 

@@ -7,7 +7,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from skyferry.functions.times import LEAD_HOURS, VALID_YEAR
-from skyferry.operators.lookup import Lookup, join_lookup
+from skyferry.operators.lookup import Lookup, join_lookup, key_ranges, with_keys_of
 from skyferry.operators.relational import join_large, union_all
 from skyferry.schemas import FACT, FACT_KEY, GROUP, PLACE_KEY, RUN_KEY, STORED_FACT
 from skyferry.sources.table import Step, Table
@@ -58,11 +58,11 @@ class FactStore(Table):
     def mark_new(self, facts: DataFrame) -> DataFrame:
         """Add ``is_new``: whether no stored row has the fact's key.
 
-        Only the years that the facts touch are read, and only their runs are compared key by key, so a small
-        load into a large store shuffles next to nothing of it.
+        Only the years, providers and places that the facts span are read, and only their runs are compared key by
+        key, so a small load into a large store scans little and shuffles next to nothing of it.
         """
-        runs = self._runs_of(facts)
-        nearby = join_lookup(self.read(runs.measures["years"]), runs, RUN_KEY, "semi")
+        runs = runs_of(facts)
+        nearby = with_keys_of(self.read(runs.measures["years"]), runs, RUN_KEY)
         known = Lookup.of(nearby.selectExpr(*FACT_KEY).distinct().selectExpr("*", "true AS known"))
         return join_lookup(facts, known, FACT_KEY, "left").selectExpr("* EXCEPT (known)", "known IS NULL AS is_new")
 
@@ -72,21 +72,23 @@ class FactStore(Table):
         Only the years of the keys are rewritten, and they are scanned twice at most. If the keys are too many to
         broadcast but their runs are not, only the stored rows of these runs are shuffled to meet them.
         """
-        runs = self._runs_of(keys.rows)
+        runs = runs_of(keys.rows)
         if not runs.row_count:
             return
         stored = self.read(runs.measures["years"])
         if keys.fits_broadcast or not runs.fits_broadcast:
             kept = join_lookup(stored, keys, FACT_KEY, "anti")
         else:
-            nearby, distant = (join_lookup(stored, runs, RUN_KEY, how) for how in ("semi", "anti"))
+            nearby, distant = with_keys_of(stored, runs, RUN_KEY), join_lookup(stored, runs, RUN_KEY, "anti")
             # Adaptive execution splits a hot key here.
             kept = union_all(distant, join_large(nearby, keys.rows, FACT_KEY, "anti"))
         self.replace(rows, runs.measures["years"], kept=kept)
 
-    @staticmethod
-    def _runs_of(facts: DataFrame) -> Lookup:
-        return Lookup.of(facts.selectExpr(*RUN_KEY, f"{VALID_YEAR} AS year").distinct(), "collect_set(year) AS years")
+
+def runs_of(facts: DataFrame) -> Lookup:
+    """The runs that the facts belong to, measured for their valid ``years`` and for ``with_keys_of``."""
+    runs = facts.selectExpr(*RUN_KEY, f"{VALID_YEAR} AS year").distinct()
+    return Lookup.of(runs, "collect_set(year) AS years", *key_ranges(RUN_KEY))
 
 
 def stamped(facts: DataFrame, origin: str, change: str = "'added'") -> DataFrame:

@@ -5,12 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from skyferry.catalogs import Catalogs
 from skyferry.functions.sql import commas
 from skyferry.functions.times import VALID_YEAR
-from skyferry.operators.lookup import Lookup, join_lookup
+from skyferry.operators.lookup import Lookup, join_lookup, key_ranges, with_keys_of
 from skyferry.operators.normalize import with_times
 from skyferry.operators.relational import aggregate, join_large, tally, union_all
 from skyferry.schemas import FACT_KEY, LINE, PLACE_KEY, RUN_KEY
 from skyferry.sources.load_files import LoadFiles
 from skyferry.sources.scratch import checkpoint
+from skyferry.sources.store import runs_of
 from skyferry.sources.table import Step
 from skyferry.streaming.job import StreamJob, append_delta, merge_into
 
@@ -120,10 +121,10 @@ class RunCompleteness(StreamJob):
     def apply(self, batch: DataFrame, step: Step) -> None:
         timed = with_times(batch).where("reference_time IS NOT NULL")
         years = "collect_set(year(reference_time)) AS years"
-        arrived = Lookup.of(aggregate(timed, self.SLOT, "count(*) AS row_count"), years)
+        arrived = Lookup.of(aggregate(timed, self.SLOT, "count(*) AS row_count"), years, *key_ranges(self.RUN))
         append_delta(self.slots, arrived.rows, lambda slots: tally(self.SLOT, slots), step)
         touched = arrived.select(*self.RUN).distinct()
-        slots = tally(self.SLOT, join_lookup(self.slots.read(arrived.measures["years"]), touched, self.RUN, "semi"))
+        slots = tally(self.SLOT, with_keys_of(self.slots.read(arrived.measures["years"]), touched, self.RUN))
         totals = ("sum(row_count) AS row_count", "count(*) AS slot_count", "max(prog) AS max_lead")
         append_delta(self.runs, aggregate(slots, self.RUN, *totals), self._latest, step)
 
@@ -165,11 +166,9 @@ class LoadConfirmation(StreamJob):
         self.staged.append(aggregate(files.facts(), fact, "count(*) AS copies"), step)
         self.writes.append(batch.where("stored_at IS NOT NULL"), step)
 
-        arrived = union_all(self.staged.last_written(), self.writes.last_written())
-        touched = arrived.selectExpr(*RUN_KEY, f"{VALID_YEAR} AS year").distinct()
-        runs = Lookup.of(touched, "collect_set(year) AS years")
+        runs = runs_of(union_all(self.staged.last_written(), self.writes.last_written()))
         staged, confirmed, writes = (
-            join_lookup(table.read(runs.measures["years"]), runs, RUN_KEY, "semi")
+            with_keys_of(table.read(runs.measures["years"]), runs, RUN_KEY)
             for table in (self.staged, self.confirmed, self.writes)
         )
         waiting = checkpoint(join_large(staged, confirmed, fact, "anti"))

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyferry.operators.components import least_connected_node
-from skyferry.operators.lookup import Lookup, join_lookup
+from skyferry.operators.lookup import Lookup, join_lookup, key_ranges, with_keys_of
 from skyferry.operators.normalize import Normalization
 from skyferry.operators.ranking import number_rows
 from skyferry.operators.relational import compute_once, join_on
@@ -55,6 +55,21 @@ def test_lookup_is_measured_by_its_bytes(spark):
     assert 3000 <= lookup.size < 3100
 
 
+@pytest.mark.parametrize("wanted", [[], [0], [0, 1], [2], [3], [4]])
+def test_key_ranges_reach_the_scan_and_lose_no_row(spark, tmp_path, capsys, wanted):
+    keys = {"place": "string", "run": "timestamp_ntz"}
+    # Made up: an hour that daylight saving skips, a quote, nulls, a name that is not UTF-8, and the first year.
+    made_up = r"""VALUES (0, 'a', TIMESTAMP_NTZ '2001-03-25 02:30:00.000001'), (1, 'b\'s', TIMESTAMP_NTZ '2001-04-01'),
+                         (2, NULL, NULL), (3, string(X'54F8'), NULL), (4, '', TIMESTAMP_NTZ '0001-01-01')
+                  AS made_up(id, place, run)"""
+    spark.sql(made_up).write.partitionBy("id").parquet(str(tmp_path / "rows"))
+    stored = spark.read.parquet(str(tmp_path / "rows"))
+    lookup = Lookup.of(stored.where(F.col("id").isin(wanted)).select(*keys), *key_ranges(keys))
+    found = with_keys_of(stored, lookup, keys)
+    assert tuples(found, "id") == [(number,) for number in wanted]
+    assert ("GreaterThanOrEqual(run,2001-03-25T02:30:00.000001)" in plan_of(found, capsys)) == (0 in wanted)
+
+
 def test_large_group_of_equal_rows_is_numbered_in_blocks(skewed):
     numbered = number_rows(skewed, ["key"], ["value"], "number")
     by_window = skewed.selectExpr(
