@@ -4,7 +4,9 @@ Inner products are no metric, so the vectors are scaled into the unit ball and l
 coordinate (Bachrach et al., 2014). There, the nearer a point is to a query's direction, the larger their product.
 """
 
+from collections import Counter
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
@@ -52,6 +54,16 @@ class VantageTree:
         split(0, 0, len(ids))
         return cls(ids[order], vectors[order], nodes)
 
+    @cached_property
+    def earlier_copies(self) -> np.ndarray:
+        """For each vector, how many equal ones have a smaller id and so come before it for every query."""
+        earlier, seen = np.zeros(len(self.ids), dtype=np.int64), Counter()
+        for row in np.argsort(self.ids):
+            content = self.vectors[row].tobytes()
+            earlier[row] = seen[content]
+            seen[content] += 1
+        return earlier
+
     def search(
         self, queries: np.ndarray, count: int, relaxation: float, bars: np.ndarray | float = -np.inf
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -76,6 +88,7 @@ class _Search:
     def __init__(self, tree: VantageTree, queries: np.ndarray, count: int, relaxation: float, bars: np.ndarray | float):
         self._nodes, self._relaxation = tree.nodes, relaxation
         self._points, longest = _into_unit_ball(tree.vectors)
+        self._eligible = tree.earlier_copies < count
         largest = np.abs(queries).max(axis=1, keepdims=True)
         norms = np.linalg.norm(queries / largest, axis=1, keepdims=True)
         self._directions = queries / largest / norms
@@ -119,12 +132,13 @@ class _Search:
 
     def _scan(self, start: int, stop: int, asking: np.ndarray) -> None:
         count = self._best.shape[1]
-        cosines = self._directions[asking] @ self._points[start:stop].T
-        reached = cosines.max(axis=1) >= self._best[asking, 0] - _COSINE_SLACK
+        rows = start + np.flatnonzero(self._eligible[start:stop])
+        cosines = self._directions[asking] @ self._points[rows].T
+        reached = (cosines >= self._best[asking, :1] - _COSINE_SLACK).any(axis=1)
         asking, cosines = asking[reached], cosines[reached]
         self._best[asking] = np.partition(np.hstack([self._best[asking], cosines]), -count, axis=1)[:, -count:]
-        queries, rows = np.nonzero(cosines >= self._best[asking, :1] - _COSINE_SLACK)
-        self._found.append((asking[queries], start + rows, cosines[queries, rows]))
+        queries, places = np.nonzero(cosines >= self._best[asking, :1] - _COSINE_SLACK)
+        self._found.append((asking[queries], rows[places], cosines[queries, places]))
 
 
 def _into_unit_ball(vectors: np.ndarray) -> tuple[np.ndarray, float]:

@@ -71,6 +71,14 @@ def test_a_bar_leaves_out_exactly_the_products_below_it():
     assert not len(tree.search(vectors[:40], 10, 1, 1e9)[0])
 
 
+def test_of_a_flood_of_equal_vectors_only_the_first_contend():
+    vectors = np.random.default_rng(8).normal(size=(3000, 4))
+    vectors[::3] = 9.0
+    tree = VantageTree.build(np.arange(len(vectors))[::-1], vectors, leaf_size=16)
+    assert tree.search(vectors[:1], 5, 1)[1].tolist() == [2, 5, 8, 11, 14]
+    assert len(vantage_tree._Search(tree, vectors[:1], 5, 1, -np.inf).contenders()[0]) == 5
+
+
 def test_recall_holds_over_many_shards_where_trees_prune_much(spark):
     points = np.random.default_rng(7).normal(size=(6000, 5))
     points /= np.linalg.norm(points, axis=1, keepdims=True)
