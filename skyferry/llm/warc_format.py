@@ -6,6 +6,7 @@ from typing import BinaryIO
 
 _CRLF = b"\r\n"
 _MAX_LINE = 2**24
+_READ_BYTES = 2**24
 _CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]+)[ \t]*(?:;[^\r\n]*)?\r\n")
 
 
@@ -33,10 +34,17 @@ def read_records(file: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
         length = number(fields, "content-length")
         if length is None or length < 0:
             raise Damaged("bad_record")
-        block = file.read(length)
-        if len(block) < length:
+        yield fields, b"".join(_pieces(file, length))
+
+
+def _pieces(file: BinaryIO, length: int) -> Iterator[bytes]:
+    """The next ``length`` bytes. A damaged length may be enormous, so no room is set aside for all of it at once."""
+    while length:
+        piece = file.read(min(length, _READ_BYTES))
+        if not piece:
             raise Damaged("truncated_file")
-        yield fields, block
+        length -= len(piece)
+        yield piece
 
 
 def parse_fields(header: bytes) -> dict[str, str]:

@@ -94,6 +94,14 @@ def test_hand_written_segments_are_joined_and_damage_is_named(spark, tmp_path):
     )
 
 
+def test_an_impossible_length_spoils_only_the_rest_of_its_file(spark, tmp_path):
+    endless = record(b"text").replace(b"length: 4", b"length: %d" % 2**62)
+    (tmp_path / "a.warc").write_bytes(record(b"before") + endless)
+    (tmp_path / "b.warc.gz").write_bytes(gzip.compress(endless))
+    records = read_warc(spark, str(tmp_path)).select("payload", "fault")
+    assert in_any_order(records.collect()) == in_any_order([(b"before", None), *[(None, "truncated_file")] * 2])
+
+
 @pytest.mark.parametrize("body", [b"", b"3\r\nabc\r\n", b"4\r\nabc\r\n0\r\n\r\n", b"-1\r\n\r\n0\r\n\r\n"])
 def test_broken_framing_is_refused(body):
     with pytest.raises(Damaged, match="bad_chunk"):
