@@ -109,8 +109,11 @@ def _candidates(examples: DataFrame, count: int) -> pd.DataFrame:
 
     An entry is judged by the examples that have it or, if that gains more, by those that have it twice: a mild word
     says little once. ``explained`` lists the toxic ones of these, and ``cost`` is that of the clean ones.
+
+    A stem is judged only by the longer words that start with it. If it is a harmless word by itself, that word
+    becomes an exception later.
     """
-    stems = commas(f"if(length(word) < {length}, NULL, left(word, {length}) || '{STEM}')" for length in STEM_LENGTHS)
+    stems = commas(f"if(length(word) > {length}, left(word, {length}) || '{STEM}', NULL)" for length in STEM_LENGTHS)
     words = examples.selectExpr("example", "toxic", "explode(split(text, ' ')) AS word")
     forms = words.selectExpr("example", "toxic", f"explode(array(word, {stems})) AS entry").where("entry != ''")
     held = aggregate(forms, ["example", "toxic", "entry"], "count(*) AS hits")

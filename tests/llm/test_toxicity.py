@@ -66,6 +66,21 @@ def test_words_stems_and_exceptions_are_learned(spark):
     assert sorted(row.doc_id for row in drop_toxic(frame(spark, enumerate(unseen)), lexicon).collect()) == [2, 3]
 
 
+def test_a_stem_is_learned_although_it_is_a_harmless_word(spark):
+    chance = random.Random(11)
+
+    def text(planted):
+        return " ".join([*invented_words(chance, 20, 50), planted, *invented_words(chance, 20, 50)])
+
+    toxic = [text(f"muck{letter}") for letter in "abcdefghjk" * 2]
+    clean = [text("muck") for _ in range(60)] + [text("") for _ in range(100)]
+    labels = [(number, int(number < len(toxic))) for number in range(len(toxic + clean))]
+    lexicon = learn_lexicon(frame(spark, enumerate(toxic + clean)), frame(spark, labels, LABEL))
+    assert set(lexicon.weights) == {"muck*"}
+    unseen = [text("muckz"), text("muck"), text("muck and muck")]
+    assert sorted(row.doc_id for row in drop_toxic(frame(spark, enumerate(unseen)), lexicon).collect()) == [1, 2]
+
+
 def test_nothing_is_learned_from_nothing(spark):
     lexicon = learn_lexicon(frame(spark, []), frame(spark, [], LABEL))
     assert not lexicon.weights
