@@ -17,6 +17,8 @@ from skyferry.sources.scratch import checkpoint
 MAX_HOT_KEYS = 100_000
 PROBES_PER_TASK = 1_000
 
+_EXPECTED = "_expected"
+
 
 @dataclass(frozen=True)
 class Lookup:
@@ -57,11 +59,21 @@ class Lookup:
         return replace(self, rows=self.rows.distinct())
 
 
+def expecting(count: str) -> str:
+    """A column for a lookup that knows about how many rows will meet each key. ``join_lookup`` uses it up."""
+    return f"{count} AS {_EXPECTED}"
+
+
 def join_lookup(rows: DataFrame, lookup: Lookup, keys: Iterable[str], how: str = "inner") -> DataFrame:
-    """Join like ``join_on``: by broadcast if the lookup measured small, else by a shuffle that splits hot keys."""
+    """Join like ``join_on``: by broadcast if the lookup measured small, else by a shuffle that splits hot keys.
+
+    Finding these keys takes one more pass over the rows, unless the lookup tells what it is ``expecting``.
+    """
+    keys, table = list(keys), lookup.rows.drop(_EXPECTED)
     if lookup.fits_broadcast:
-        return join_on(rows, F.broadcast(lookup.rows), keys, how)
-    return _join_splitting_hot_keys(rows, lookup.rows, list(keys), how)
+        return join_on(rows, F.broadcast(table), keys, how)
+    expected = lookup.rows if _EXPECTED in lookup.rows.columns else _sampled_counts(rows, keys)
+    return _join_splitting_hot_keys(rows, table, _hot_keys(expected, keys), keys, how)
 
 
 def narrow_to(rows: DataFrame, others: DataFrame, keys: Iterable[str]) -> DataFrame:
@@ -87,24 +99,28 @@ def with_keys_of(rows: DataFrame, lookup: Lookup, keys: Schema) -> DataFrame:
     return join_lookup(rows, lookup, keys, "semi")
 
 
-def _join_splitting_hot_keys(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
+def _join_splitting_hot_keys(rows: DataFrame, table: DataFrame, hot: DataFrame, keys: list[str], how: str) -> DataFrame:
     """Deal the rows of each hot key into shares, and give every share a copy of the key's lookup rows.
 
     A row's share follows from the partition that it comes from, so a task that runs again deals alike.
     """
-    hot = F.broadcast(_hot_keys(rows, keys))
 
     def with_share(side: DataFrame, share: str) -> DataFrame:
-        return join_on(side, hot, keys, "left").selectExpr("* EXCEPT (_shares)", f"{share} AS _share")
+        return join_on(side, F.broadcast(hot), keys, "left").selectExpr("* EXCEPT (_shares)", f"{share} AS _share")
 
     dealt = with_share(rows, "spark_partition_id() % coalesce(_shares, 1)")
-    copied = with_share(lookup, "explode(sequence(0, coalesce(_shares, 1) - 1))")
+    copied = with_share(table, "explode(sequence(0, coalesce(_shares, 1) - 1))")
     return join_on(dealt, copied, [*keys, "_share"], how).drop("_share")
 
 
-def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Estimate which keys need more than one task. A wrong estimate costs balance, never rows."""
+def _sampled_counts(rows: DataFrame, keys: list[str]) -> DataFrame:
     limit = rows_per_task(rows.sparkSession)
     probes = min(PROBES_PER_TASK, limit)
-    shares = aggregate(rows.sample(probes / limit, seed=0), keys, f"int(ceil(count(*) / {probes})) AS _shares")
+    return aggregate(rows.sample(probes / limit, seed=0), keys, expecting(f"count(*) * {limit} / {probes}"))
+
+
+def _hot_keys(expected: DataFrame, keys: list[str]) -> DataFrame:
+    """The keys that need more than one task. A wrong estimate costs balance, never rows."""
+    limit = rows_per_task(expected.sparkSession)
+    shares = aggregate(expected, keys, f"int(ceil(max({_EXPECTED}) / {limit})) AS _shares")
     return checkpoint(shares.where("_shares > 1").orderBy(F.desc("_shares")).limit(MAX_HOT_KEYS))

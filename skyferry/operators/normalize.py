@@ -14,7 +14,7 @@ from skyferry.catalogs import Catalogs
 from skyferry.functions.sql import literal, quoted
 from skyferry.functions.times import VALID_TIME
 from skyferry.functions.units import LEVEL_IN_CATALOG_UNIT, TO_CATALOG_UNIT
-from skyferry.operators.lookup import Lookup, join_lookup, narrow_to
+from skyferry.operators.lookup import Lookup, expecting, join_lookup, narrow_to
 from skyferry.operators.relational import aggregate, compute_once
 from skyferry.operators.screening import ACCEPTED, screen_tables
 from skyferry.schemas import FACT, FACT_KEY, LEVEL_COLUMN, TIME_COLUMNS
@@ -141,7 +141,7 @@ class Normalization:
         """Per table with rows, where its catalogued values go: rejected, repeated, too early, or into facts."""
         filled = " + ".join(["0", *(f"int({quoted(name)} IS NOT NULL)" for name in self._columns)])
         distinct = with_times(count_copies(self.source.rows)).selectExpr("*", f"{filled} AS cells")
-        tables = self.tables.select("table_name", f"{ACCEPTED} AS accepted", "fromtime")
+        tables = self.tables.select("table_name", f"{ACCEPTED} AS accepted", "fromtime", expecting("row_count"))
         return aggregate(
             join_lookup(distinct, tables, ["table_name"]),
             ["table_name"],
@@ -153,7 +153,7 @@ class Normalization:
         )
 
     def _placed_rows(self) -> DataFrame:
-        accepted = self.tables.where(ACCEPTED).select("table_name", *TABLE_CONTEXT)
+        accepted = self.tables.where(ACCEPTED).select("table_name", *TABLE_CONTEXT, expecting("row_count"))
         return place_rows(join_lookup(self.source.rows, accepted, ["table_name"]), self.catalogs, self.settings)
 
     def _facts_of(self, placed: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from skyferry.catalogs import Catalogs
 from skyferry.functions.names import FileKind, counterpart_path
 from skyferry.functions.sql import literal
-from skyferry.operators.lookup import Lookup, join_lookup
+from skyferry.operators.lookup import Lookup, expecting, join_lookup
 from skyferry.operators.relational import tally
 from skyferry.operators.screening import ACCEPTED
 from skyferry.operators.staging import models_without_files, staged_names
@@ -22,6 +22,8 @@ from skyferry.sources.store import FactStore, Reports, stamped
 from skyferry.sources.text_reader import Lines, TextFolder
 from skyferry.sources.text_writer import write_files
 
+_MOST_FACTS = f"data_lines * (size(columns) - {len(KEY_HEADER)})"
+
 
 class Conversion:
     """Spools, screened once: ``files`` tells what became of each, and ``facts`` are those of the accepted ones."""
@@ -54,7 +56,7 @@ class Conversion:
         )
         earlier = load_files.list_files(self._load_file_names)
         outdated = join_lookup(earlier, files.where(f"NOT {ACCEPTED}"), ["file_path"])
-        line_count = f"data_lines * (size(columns) - {len(KEY_HEADER)}) AS line_count"
+        line_count = f"{_MOST_FACTS} AS line_count"
         write_files(
             load_files,
             files.where(ACCEPTED).select("spool", "file_path", f"{HEADER_LINE} AS header", line_count),
@@ -66,7 +68,7 @@ class Conversion:
     def read_back(self, load_files: TextFolder) -> LoadFiles:
         """The load files of the accepted spools as they are on disk, each under the path of its spool."""
         spools = self.files.where(ACCEPTED).select(
-            "file_path AS spool", f"{counterpart_path(FileKind.LOAD)} AS file_path"
+            "file_path AS spool", f"{counterpart_path(FileKind.LOAD)} AS file_path", expecting(_MOST_FACTS)
         )
         lines = join_lookup(load_files.read_lines(self._load_file_names, numbered=False), spools, ["file_path"])
         return LoadFiles(lines.selectExpr("spool AS file_path", "line_no", "line", "modified_at"))

@@ -13,7 +13,7 @@ from skyferry.functions.names import FileKind, is_staged
 from skyferry.functions.sql import commas, matches
 from skyferry.functions.text import NUMBER_PATTERN, finite, number_or_null, or_na
 from skyferry.functions.times import UTC_TIME_PATTERN, parse_utc_time, utc_text
-from skyferry.operators.lookup import Lookup, join_lookup
+from skyferry.operators.lookup import Lookup, expecting, join_lookup
 from skyferry.operators.relational import aggregate, compute_once
 from skyferry.schemas import FACT, FACT_KEY, LEVEL_KEY, PLACE_KEY
 from skyferry.sources.scratch import materialize
@@ -154,7 +154,7 @@ class LoadFiles:
 
         Reading the result again takes neither parsing nor a shuffle.
         """
-        good = self.files.where(GOOD).select("file_path", *HEADER_FIELDS)
+        good = self.files.where(GOOD).select("file_path", *HEADER_FIELDS, expecting("fact_count"))
         joined = join_lookup(self._lines.where("is_fact"), good, ["file_path"])
         facts = joined.selectExpr("file_path", "line_no", *FACT, "modified_at")
         return facts if good.fits_broadcast else materialize(facts)

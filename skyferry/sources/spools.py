@@ -23,7 +23,7 @@ from skyferry.functions.text import (
     whole_number,
 )
 from skyferry.functions.times import VALID_TIME
-from skyferry.operators.lookup import Lookup, join_lookup
+from skyferry.operators.lookup import Lookup, expecting, join_lookup
 from skyferry.operators.normalize import ROW_CONTEXT, TABLE_CONTEXT, cells_to_facts, place_rows, value_columns
 from skyferry.operators.relational import aggregate, compute_once
 from skyferry.operators.screening import ACCEPTED, NAME_FAULT, identify
@@ -44,6 +44,7 @@ _IS_DATA = f"(NOT {_IS_HEADER} AND {_HAS_TOKEN})"
 _TOKENS = f"{tokens('line')} AS tokens"
 _NUMBERS = f"transform(tokens, token -> {number_or_null('token')}) AS numbers"
 _BAD_TOKEN = "NOT " + matches("line", rf"[ \t]*+(?:(?:NA|{DECIMAL_PATTERN})(?:[ \t]++|\z))*+")
+_EXPECTED_LINES = expecting("data_lines")
 _SIXTH_TOKEN = f"get(tokens, {len(KEY_HEADER)})"
 _STARTS_RIGHTLY = f"slice(columns, 1, {len(KEY_HEADER)}) = {text_array(KEY_HEADER)}"
 _SOUND_HEADER = f"({_STARTS_RIGHTLY} AND size(array_distinct(columns)) = size(columns))"
@@ -150,7 +151,7 @@ def bad_spool_lines(lines: DataFrame) -> DataFrame:
 
 def spool_facts(lines: DataFrame, files: Lookup, catalogs: Catalogs, settings: Settings = DEFAULTS) -> DataFrame:
     """The facts of the accepted files of ``screen_spools``, with file_path. Identical lines of a file count once."""
-    accepted = files.where(ACCEPTED).select("file_path", "columns", *TABLE_CONTEXT)
+    accepted = files.where(ACCEPTED).select("file_path", "columns", *TABLE_CONTEXT, _EXPECTED_LINES)
     distinct = lines.where(_IS_DATA).select("file_path", "line").distinct()
     rows = _with_time_columns(join_lookup(distinct, accepted, ["file_path"]))
     placed = place_rows(rows.selectExpr("*", f"{number_or_null(_SIXTH_TOKEN)} AS {LEVEL_COLUMN}"), catalogs, settings)
@@ -162,7 +163,9 @@ def spool_facts(lines: DataFrame, files: Lookup, catalogs: Catalogs, settings: S
 
 def union_spools(lines: DataFrame, files: Lookup, catalogs: Catalogs) -> DataFrame:
     """The data lines of the accepted files of ``screen_spools`` as one wide table, whatever columns each has."""
-    accepted = files.where(ACCEPTED).select("file_path", "table_name", "sixth_column", *_positions(VALUE_COLUMNS))
+    accepted = files.where(ACCEPTED).select(
+        "file_path", "table_name", "sixth_column", *_positions(VALUE_COLUMNS), _EXPECTED_LINES
+    )
     rows = compute_once(_with_time_columns(join_lookup(lines.where(_IS_DATA), accepted, ["file_path"])), _NUMBERS)
     return rows.join(catalogs.levels, "sixth_column", "left").selectExpr(
         "file_path",
@@ -181,7 +184,7 @@ def spool_rows_by_name(lines: DataFrame, files: Lookup) -> DataFrame:
     Unlike ``union_spools``, this takes the level from wherever its column stands, as the source does.
     """
     named = (LEVEL_COLUMN, *VALUE_COLUMNS)
-    accepted = files.where(ACCEPTED).select("file_path", "table_name", *_positions(named))
+    accepted = files.where(ACCEPTED).select("file_path", "table_name", *_positions(named), _EXPECTED_LINES)
     rows = compute_once(_with_time_columns(join_lookup(lines.where(_IS_DATA), accepted, ["file_path"])), _NUMBERS)
     return rows.selectExpr(
         "file_path", "table_name", *TIME_COLUMNS, *(f"{_number_at(column)} AS {column}" for column in named)
@@ -226,7 +229,8 @@ def write_spools(target: TextFolder, rows: DataFrame, columns: DataFrame, file_p
     field = or_na(f"IF(index < {len(_INTEGER_COLUMNS)}, string(int({number})), {two_decimals(number)})")
     numbers = f"CAST(array({commas(map(quoted, names))}) AS array<double>) AS _numbers"
     packed = compute_once(rows, numbers).selectExpr("table_name", "_numbers AS numbers")
-    lines = join_lookup(packed, spools.select("table_name", "indexes"), ["table_name"]).selectExpr(
+    layouts = spools.select("table_name", "indexes", expecting("line_count"))
+    lines = join_lookup(packed, layouts, ["table_name"]).selectExpr(
         "table_name", f"array_join(transform(indexes, index -> {field}), ' ') AS line"
     )
     write_files(target, spools, lines, ["table_name"])

@@ -17,7 +17,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 
 from skyferry.functions.sql import literal, text_array
-from skyferry.operators.lookup import Lookup, join_lookup
+from skyferry.operators.lookup import Lookup, expecting, join_lookup
 from skyferry.operators.relational import aggregate, union_all
 from skyferry.schemas import LINE
 from skyferry.sources import text_tasks
@@ -124,7 +124,7 @@ class TextFolder:
         lines = materialize(placed)
         sizes = aggregate(lines, ["uri", "block"], "min(position) AS start", "count(*) AS size")
         shift = "sum(size) OVER (PARTITION BY uri ORDER BY block) - size - start + 1 AS shift"
-        blocks = Lookup.of(sizes.selectExpr("uri", "block", self._file_path(), shift))
+        blocks = Lookup.of(sizes.selectExpr("uri", "block", self._file_path(), shift, expecting("size")))
         return join_lookup(lines, blocks, ["uri", "block"]).selectExpr(
             "file_path", "position + shift AS line_no", "line", _MODIFIED_AT
         )

@@ -10,7 +10,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from skyferry.operators.lookup import Lookup, join_lookup
+from skyferry.operators.lookup import Lookup, expecting, join_lookup
 from skyferry.operators.relational import union_all
 from skyferry.settings import rows_per_task
 from skyferry.sources import text_tasks
@@ -37,7 +37,7 @@ def write_files(
     headers = headed.selectExpr("file_path", "0L AS part", "0L AS position", "header AS line")
     # Dealing by partition of origin, unlike by content, also spreads a flood of identical lines.
     dealt = lines.selectExpr(*keys, "line", "spark_partition_id() AS origin")
-    body = join_lookup(dealt, files.select(*keys, "file_path", parts), keys).selectExpr(
+    body = join_lookup(dealt, files.select(*keys, "file_path", parts, expecting("line_count")), keys).selectExpr(
         "file_path", "origin % parts AS part", "1L AS position", "line"
     )
     texts = union_all(headers, body).selectExpr(*_TARGET, "position", r"line || '\n' AS text")

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyferry.operators.components import least_connected_node
-from skyferry.operators.lookup import Lookup, join_lookup, key_ranges, with_keys_of
+from skyferry.operators.lookup import Lookup, expecting, join_lookup, key_ranges, with_keys_of
 from skyferry.operators.normalize import Normalization
 from skyferry.operators.ranking import number_rows
 from skyferry.operators.relational import compute_once, join_on
@@ -49,6 +49,24 @@ def test_large_lookup_is_shuffled_with_its_hot_key_split(spark, skewed, configur
     assert largest_task(joined) < ROWS / 5
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 2**20])
+def test_lookup_that_knows_its_hot_keys_reads_the_rows_once(spark, skewed, configure, broadcast_bytes):
+    configure(BROADCAST_BYTES, broadcast_bytes)
+    scanned = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            scanned.add(batch.num_rows)
+            yield batch
+
+    names = Lookup.of(skewed.groupBy("key").count().selectExpr("*", "explode(array('a', 'b')) AS name"))
+    counted = skewed.mapInArrow(counting, skewed.schema)
+    joined = join_lookup(counted, names.select("key", "name", expecting("count")), ["key"])
+    assert largest_task(joined) < 2 * ROWS / 5
+    assert scanned.value == ROWS
+    assert_same_rows(joined, join_on(skewed, names.rows.drop("count"), ["key"]))
+
+
 def test_lookup_is_measured_by_its_bytes(spark):
     lookup = Lookup.of(spark.range(3).selectExpr("repeat('x', 1000) AS text"), "max(length(text)) AS longest")
     assert (lookup.row_count, lookup.measures) == (3, {"longest": 1000})
