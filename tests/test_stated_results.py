@@ -13,7 +13,14 @@ from tests.comparison import assert_same_rows, stated_result
 QUERIES = {name: query for name, query in all_queries().items() if has_statement(name)}
 
 # Between them, these use every way of splitting a key, a group or a file.
-SPLITTING = ["migrate_year_end_to_end", "read_load_files", "write_load_files", "preview_samples", "repair_store"]
+SPLITTING = [
+    "migrate_year_end_to_end",
+    "create_load_files",
+    "read_load_files",
+    "write_load_files",
+    "preview_samples",
+    "repair_store",
+]
 
 
 def run_side_by_side(spark, data_dir, names):
