@@ -6,14 +6,16 @@ faulty load, and what is normal for each is learned from the other series:
 - ``wrong_unit``: its values lie far outside the range that most series of the parameter keep to;
 - ``loaded_twice``: its keys are stored more than once;
 - ``shifted``: it lies steadily to one side of what other providers say for the same place and hour, and of
-  what nearby stations say, by more than its provider's other series do.
+  what nearby stations say, by more than its provider's other series do. Or it has an *echo*: where the
+  quantity rests on a natural bound, such as no rain, the load piles up on a value that is none.
 """
 
 from pyspark.sql import DataFrame
 
 from skyferry.catalogs import Catalogs
+from skyferry.functions.sql import commas
 from skyferry.functions.times import VALID_YEAR
-from skyferry.operators.lookup import Lookup, join_lookup
+from skyferry.operators.lookup import Lookup, expecting, join_lookup
 from skyferry.operators.ranking import number_rows
 from skyferry.operators.relational import aggregate, join_large
 from skyferry.schemas import FACT_KEY, LEVEL_KEY
@@ -31,8 +33,21 @@ EVEN_ODDS_DEVIATIONS = 4
 # A mean over this many hours counts for half.
 PRIOR_HOURS = 8
 
+# A value is a provider's natural bound if it has this share of the pairs of hours that are equal within its loads.
+BOUND_SHARE = 0.2
+
+# Values within this share of a load's range from a bound differ from it only by rounding.
+NEGLIGIBLE_SHIFT = 0.01
+
+# An echo of this Poisson deviance counts as an even chance of a fault.
+EVEN_ODDS_DEVIANCE = 6
+
+# The chance that a series is shifted, given only that another of its load is.
+SHARED_SHIFT = 0.25
+
+_LOAD = ["dataprovider", "placename"]
 _QUANTITY = ["value_parameter", *LEVEL_KEY]
-_SERIES = ["dataprovider", "placename", *_QUANTITY, "valid_year"]
+_SERIES = [*_LOAD, *_QUANTITY, "valid_year"]
 _HOUR = [*_QUANTITY, "valid_from", "valid_to"]
 _HABIT = ["dataprovider", "value_parameter"]
 
@@ -45,7 +60,7 @@ def rank_suspect_series(stored: DataFrame, catalogs: Catalogs) -> DataFrame:
     keys = aggregate(stored, FACT_KEY, "count(*) AS copies", "avg(value) AS value")
     hours = aggregate(
         keys,
-        ["dataprovider", "placename", *_HOUR],
+        [*_LOAD, *_HOUR],
         "avg(value) AS value",
         "sum(copies) AS facts",
         "count(*) AS keys",
@@ -59,14 +74,16 @@ def rank_suspect_series(stored: DataFrame, catalogs: Catalogs) -> DataFrame:
         "avg(int(NOT plausible)) AS implausible_share",
         "sum(repeated) / sum(keys) AS repeated_share",
     )
-    shift = f"coalesce(pow(shift_deviations, 4) / (pow(shift_deviations, 4) + {EVEN_ODDS_DEVIATIONS**4}), 0)"
-    faults = f"""greatest(struct(implausible_share AS chance, 'wrong_unit' AS fault),
-                          struct(repeated_share AS chance, 'loaded_twice' AS fault),
-                          struct({shift} AS chance, 'shifted' AS fault))"""
     comparable = hours.where(f"plausible AND NOT {_LEVEL_UNKNOWN}")
-    shifts = _shifts(_without_provider_bias(comparable), catalogs)
-    scored = join_large(series, shifts, _SERIES, "left").selectExpr(
-        f"round((1 - implausible_share) * (1 - repeated_share) * (1 - {shift}), 6) AS soundness",
+    series = join_large(series, _shifts(_without_provider_bias(comparable), catalogs), _SERIES, "left")
+    series = join_large(series, _echoes(stored), [*_LOAD, *_QUANTITY], "left")
+    by_peers = f"coalesce(pow(shift_deviations, 4) / (pow(shift_deviations, 4) + {EVEN_ODDS_DEVIATIONS**4}), 0)"
+    by_echo = f"greatest(echo_chance, {SHARED_SHIFT} * max(echo_chance) OVER (PARTITION BY {commas(_LOAD)}), 0)"
+    faults = """greatest(struct(implausible_share AS chance, 'wrong_unit' AS fault),
+                         struct(repeated_share AS chance, 'loaded_twice' AS fault),
+                         struct(shift_chance AS chance, 'shifted' AS fault))"""
+    scored = series.selectExpr("*", f"1 - (1 - {by_peers}) * (1 - {by_echo}) AS shift_chance").selectExpr(
+        "round((1 - implausible_share) * (1 - repeated_share) * (1 - shift_chance), 6) AS soundness",
         f"CASE WHEN {faults}.chance >= 0.5 THEN {faults}.fault END AS suspicion",
         "*",
     )
@@ -88,6 +105,36 @@ def _mark_plausible(hours: DataFrame) -> DataFrame:
     )
 
 
+def _echoes(stored: DataFrame) -> DataFrame:
+    """Per load and quantity with a natural bound: its most frequent other value, and the chance that this is an echo.
+
+    A shift moves all hours that rest on the bound to one new value, even if it hits only some of the facts. That value
+    is held against the load's next most frequent one, so neither peers nor a usual climate are needed. A load's
+    greatest value is passed over, since it may be a ceiling that is seldom reached elsewhere.
+    """
+    own, value = [*_LOAD, *_QUANTITY], [*_HABIT, "value"]
+    counts = checkpoint(aggregate(stored, [*own, "value"], "double(count(DISTINCT valid_from)) AS hours"))
+    pairs = aggregate(counts.where("hours > 1"), value, "sum(hours * (hours - 1)) AS pairs", "count(*) AS loads")
+    totals = Lookup.of(aggregate(pairs, _HABIT, "sum(pairs) AS total"))
+    natural = join_lookup(pairs, totals, _HABIT).where(f"pairs >= {BOUND_SHARE} * total AND loads > 1")
+    bounded = join_lookup(counts, Lookup.of(aggregate(natural, _HABIT, "collect_list(value) AS bounds")), _HABIT)
+    margin = f"{NEGLIGIBLE_SHIFT} * (max(value) - min(value)) AS margin"
+    ranges = Lookup.of(aggregate(bounded, own, "max(value) AS top", margin, expecting("count(*)")))
+    others = join_lookup(bounded, ranges, own).where("value < top AND forall(bounds, it -> abs(value - it) > margin)")
+    place = f"row_number() OVER (PARTITION BY {commas(own)} ORDER BY hours DESC, value) AS place"
+    leading = aggregate(
+        others.selectExpr("*", place).where("place <= 2"),
+        own,
+        "min_by(value, place) AS echo_value",
+        "max(hours) AS most",
+        "IF(count(*) > 1, min(hours), 1) AS next_most",
+    )
+    deviance = "2 * (most * ln(most / next_most) - most + next_most)"
+    return leading.where("most > next_most + 1").selectExpr(
+        *own, "echo_value", f"1 / (1 + exp({EVEN_ODDS_DEVIANCE} - {deviance})) AS echo_chance"
+    )
+
+
 def _without_provider_bias(hours: DataFrame) -> DataFrame:
     """Take out how far each provider usually lies from the consensus, as the median over its places and years."""
     meeting = ["placename", *_HOUR]

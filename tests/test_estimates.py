@@ -201,6 +201,30 @@ def test_planted_faults_lead_the_ranking_of_suspects(spark, catalogs):
     ]
 
 
+@pytest.mark.parametrize("every", [1, 2])
+def test_dry_hours_betray_a_load_that_shifted_all_or_some_of_its_facts(spark, catalogs, every):
+    random = np.random.default_rng(2)
+    hours = pd.date_range("2001-05-01", periods=30, freq="3h").to_pydatetime()
+    facts = []
+    for place in map(str, range(1, 21)):
+        rain = random.uniform(0.01, 8, len(hours)).round(2)
+        # Place 2 is merely wet and place 3 merely dry; only place 1 is shifted.
+        rain[: {"2": 0, "3": len(hours)}.get(place, 14)] = 0
+        rain[::every] += 2 * (place == "1")
+        series = {"rain": rain, "warmth": random.normal(280, 3, len(hours)).round(2)}
+        facts += [
+            fact(value, hour, placename=place, value_parameter=parameter)
+            for parameter, values in series.items()
+            for hour, value in zip(hours, values, strict=True)
+        ]
+    ranked = rank_suspect_series(frame(spark, STORED_FACT, facts), catalogs)
+    leading = ranked.where("rank <= 2 OR suspicion IS NOT NULL")
+    assert tuples(leading, "rank", "placename", "value_parameter", "suspicion") == [
+        (1, "1", "rain", "shifted"),
+        (2, "1", "warmth", None),
+    ]
+
+
 def test_suspects_are_the_series_that_the_source_shows_to_be_wrong(spark, larger_data_dir):
     truth = duck(larger_data_dir).sql(
         f"""SELECT * EXCLUDE (namespace, reference_time, valid_from, valid_to, problem), year(valid_from) AS valid_year,
