@@ -6,6 +6,8 @@
 3. Each match is extended backwards and forwards over its neighbouring lines, in every way that reaches the
    guaranteed length. Positions whose extensions agree form a class, so they are never paired with each other.
 4. All of a class but its first are deleted. Overlapping extensions add up to the whole repeated run.
+
+Unless a least length is asked for, the window is one line, so every line is a fingerprint and no repeat is missed.
 """
 
 from pyspark.sql import DataFrame
@@ -20,8 +22,10 @@ from skyferry.sources.scratch import materialize
 _DOCUMENT = ["document", "edition"]
 
 
-def remove_repeated_lines(documents: DataFrame, min_lines: int = 3, gram: int = 1) -> DataFrame:
-    """Delete every run of ``min_lines`` or more lines that a smaller ``doc_id``, or the same text further up, has.
+def remove_repeated_lines(documents: DataFrame, min_lines: int | None = None, gram: int = 1) -> DataFrame:
+    """Delete every line, and every run of lines, that a smaller ``doc_id``, or the same text further up, has.
+
+    With ``min_lines``, only what lies in a repeated run of that many lines is deleted, so shorter texts stay whole.
 
     Lines end at line feeds and are compared by 64-bit hashes, without the spaces, tabs and carriage returns around
     them. Blank lines do not count, and go only if they lie inside a deleted run. Within one text, the earlier
@@ -33,8 +37,10 @@ def remove_repeated_lines(documents: DataFrame, min_lines: int = 3, gram: int =
     of any length are taken whole. Rows equal in id and text are one document and get the same result; different texts
     under one id are ordered by their hash, and rows without an id come last. An empty table gives an empty result.
     """
-    if not 1 <= gram <= min_lines:
-        raise ValueError("A fingerprint has at least one line and at most min_lines")
+    # A repeated run of any length consists of repeated lines, and its blank lines lie inside repeated pairs.
+    lengths = [1, 2] if min_lines is None else [min_lines]
+    if not 1 <= gram <= min(lengths):
+        raise ValueError("A fingerprint has at least one line and at most min_lines, or just one without min_lines")
     carried = Carried(documents)
     rows = documents.select(
         *carried.hidden(),
@@ -42,10 +48,10 @@ def remove_repeated_lines(documents: DataFrame, min_lines: int = 3, gram: int =
         F.xxhash64("text").alias("edition"),
         "text",
     )
-    positions = materialize(_fingerprints(rows.select(*_DOCUMENT, "text"), min_lines, gram))
+    positions = materialize(_fingerprints(rows.select(*_DOCUMENT, "text"), lengths, gram))
     recurring = aggregate(positions, ["fingerprint"], "count(*) AS holders").where("holders > 1").drop("holders")
     matches = join_spread(positions, recurring, ["fingerprint"], _DOCUMENT)
-    removed = _later_lines(materialize(_extensions(matches, min_lines, gram)))
+    removed = _later_lines(materialize(_extensions(matches, lengths, gram)))
 
     joined = rows.join(removed, _DOCUMENT, "left")
     lines = compute_once(joined, r"split(text, '\n') AS lines")
@@ -59,34 +65,36 @@ def remove_repeated_lines(documents: DataFrame, min_lines: int = 3, gram: int =
     ).select(*carried.restored("text", "n_lines", "removed_lines"))
 
 
-def _fingerprints(texts: DataFrame, min_lines: int, gram: int) -> DataFrame:
+def _fingerprints(texts: DataFrame, lengths: list[int], gram: int) -> DataFrame:
     """One row per chosen position: its ``fingerprint``, and the numbers and hashes of the lines ``around`` it."""
-    reach = min_lines - gram
+    window = min(lengths)
+    reach = window - gram
     hashed = r"transform(split(text, '\n'), (line, n) -> struct(n AS number, xxhash64(btrim(line, ' \t\r')) AS hash))"
     lines = compute_once(texts, f"filter({hashed}, line -> line.hash != xxhash64('')) AS lines")
 
     gram_hash = f"xxhash64({commas(f'lines[at + {step}].hash' for step in range(gram))})"
     grams = compute_once(
-        lines.drop("text").where(f"size(lines) >= {min_lines}"),
+        lines.drop("text").where(f"size(lines) >= {window}"),
         f"transform(sequence(0, size(lines) - {gram}), at -> struct({gram_hash} AS hash, at)) AS grams",
     )
     least = f"array_min(array({commas(f'grams[start + {step}]' for step in range(reach + 1))})).at"
-    chosen = f"array_distinct(transform(sequence(0, size(lines) - {min_lines}), start -> {least}))"
-    around = f"array({commas(f'get(lines, at + {step})' for step in range(-reach, min_lines))})"
+    chosen = f"array_distinct(transform(sequence(0, size(lines) - {window}), start -> {least}))"
+    around = f"array({commas(f'get(lines, at + {step})' for step in range(-reach, max(lengths)))})"
     return grams.selectExpr(
         *_DOCUMENT, f"inline(transform({chosen}, at -> struct(grams[at].hash AS fingerprint, {around} AS around)))"
     )
 
 
-def _extensions(matches: DataFrame, min_lines: int, gram: int) -> DataFrame:
-    """Each match extended to ``min_lines``, by every split into lines before and after that fits the text."""
+def _extensions(matches: DataFrame, lengths: list[int], gram: int) -> DataFrame:
+    """Each match extended to all ``lengths`` that fit the text, from the start of every window that holds it."""
 
-    def extension(first: int) -> str:
-        last = first + min_lines - 1
+    def extension(first: int, length: int) -> str:
+        last = first + length - 1
         content = f"xxhash64({first}, {commas(f'around[{at}].hash' for at in range(first, last + 1))})"
         return f"struct({content} AS content, around[{first}].number AS first_line, around[{last}].number AS last_line)"
 
-    extensions = f"inline(array({commas(map(extension, range(min_lines - gram + 1)))}))"
+    starts = range(min(lengths) - gram + 1)
+    extensions = f"inline(array({commas(extension(first, length) for first in starts for length in lengths)}))"
     return matches.selectExpr(*_DOCUMENT, "fingerprint", extensions).where("first_line <= last_line")
 
 

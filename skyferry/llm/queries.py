@@ -53,8 +53,8 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the runs of three lines or more that occurred before, and the numbers of these lines."""
-    return remove_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"), min_lines=3)
+    """Each document without the lines and runs of lines that occurred before, and the numbers of these lines."""
+    return remove_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ import random
 import pytest
 
 from skyferry.llm.lines import remove_repeated_lines
+from skyferry.llm.queries import repeated_lines
 from tests.llm.corpus import CLASHING, ODD_TEXTS, frame, in_any_order, numbered, runs
 
 
@@ -39,9 +40,40 @@ def test_deleted_lines_are_those_of_a_dictionary(spark, min_lines, gram):
     assert in_any_order(found) == in_any_order(by_dictionary(rows, min_lines))
 
 
-def test_repeated_rows_missing_ids_and_other_columns(spark):
+def test_without_a_least_length_the_runs_of_all_lengths_are_deleted(spark):
+    rows = corpus()
+    expected = {doc_id: set() for doc_id, _ in rows}
+    for length in range(1, 6):
+        for doc_id, _, _, gone in by_dictionary(rows, length):
+            expected[doc_id].update(gone)
+    found = remove_repeated_lines(frame(spark, rows)).select("doc_id", "removed_lines").collect()
+    assert in_any_order(found) == in_any_order((doc_id, sorted(gone)) for doc_id, gone in expected.items())
+
+
+def test_query_deletes_short_repeats_and_copies_of_short_texts(spark, tmp_path):
+    long = " ".join(f"w{number}" for number in range(2000))
+    # Made up for the test: each text, what is left of it, and the lines that go.
+    cases = [
+        (long, long, []),
+        (long, "", [0]),
+        (f"a\n{long}\nb\nfooter", "a\nb\nfooter", [1]),
+        ("c\nd", "c\nd", []),
+        ("c\n\nd", "", [0, 1, 2]),
+        ("e\nc\nd\nf\nfooter", "e\nf", [1, 2, 4]),
+        ("footer", "", [0]),
+        ("g\ng", "g", [1]),
+        ("h\nd\n\na\ni", "h\n\ni", [1, 3]),
+    ]
+    frame(spark, enumerate(text for text, _, _ in cases)).write.parquet(str(tmp_path / "documents.parquet"))
+    found = repeated_lines(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [(row.text, row.removed_lines) for row in found] == [(left, gone) for _, left, gone in cases]
+
+
+@pytest.mark.parametrize("min_lines", [3, None])
+def test_repeated_rows_missing_ids_and_other_columns(spark, min_lines):
     text = "a\nb\nc"
-    cleaned = remove_repeated_lines(frame(spark, [(1, text), (1, text), (None, text + "\nd"), (2, text), (2, "e")]))
+    rows = [(1, text), (1, text), (None, text + "\nd"), (2, text), (2, "e")]
+    cleaned = remove_repeated_lines(frame(spark, rows), min_lines)
     assert cleaned.columns == ["doc_id", *CLASHING, "text", "n_lines", "removed_lines"]
     expected = [(1, text, 7), (1, text, 7), (None, "d", 7), (2, "", 7), (2, "e", 7)]
     assert in_any_order(cleaned.select("doc_id", "text", "lines").collect()) == in_any_order(expected)
