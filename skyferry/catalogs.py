@@ -121,7 +121,7 @@ def _keys_and_faults(name: str, catalog: DataFrame) -> DataFrame:
 def _summarize(entries: DataFrame) -> DataFrame:
     """One row per catalog. Only models and codes are listed, because plans are built from these names."""
     keys = aggregate(
-        entries.coalesce(1), ["catalog", "key"], "count(*) AS uses", "sum(size) AS size", "min(unknown_units) AS units"
+        entries, ["catalog", "key"], "count(*) AS uses", "sum(size) AS size", "min(unknown_units) AS units"
     )
     return aggregate(
         keys,

@@ -1,6 +1,7 @@
 """Faulty catalogs stop a job before it starts."""
 
 import pytest
+from pyspark import TaskContext
 
 from skyferry.catalogs import CatalogError, Catalogs
 from skyferry.operators.normalize import Normalization
@@ -35,6 +36,23 @@ def test_size_of_a_catalog_changes_only_how_it_is_joined(archive, configure, cap
     assert_same_rows(*results)
 
 
+def test_large_catalog_is_checked_by_many_tasks(spark):
+    read, read_by_first_task = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            if TaskContext.get().partitionId() == 0:
+                read_by_first_task.add(batch.num_rows)
+            yield batch
+
+    # Only the first and the last entry share a key, so no task sees the repeat by itself.
+    stations = spark.range(8000, numPartitions=8).selectExpr("string(id % 7999 + 1) AS synop")
+    with pytest.raises(CatalogError, match="repeats synop 1$"):
+        Catalogs({"station_catalog": stations.mapInArrow(counting, stations.schema)}).check("station_catalog")
+    assert (read.value, read_by_first_task.value) == (8000, 1000)
+
+
 def test_second_merge_of_stations_changes_nothing(archive):
     entries = read_entries(archive["catalog_lines"], STATIONS)
     once = merge_stations(archive["station_catalog"], entries)
