@@ -6,7 +6,10 @@
 ``decontamination``  overlap with the items of a benchmark
 ``toxicity``         scores from a weighted lexicon, and learning that lexicon
 ``secrets``          credentials, by their form and by tests of randomness
+``spelling``         groups of words that are one edit away from a much more frequent one
+``filter_audit``     what quality filters remove, alone, together and in every order
 ``neighbours``       nearest vectors by inner product
+``cosine_join``      near duplicates among vectors
 ``mixing``           repetition of sources up or down to target weights
 ``sharding``         packing of indivisible groups into shards
 ``warc``             writing and reading web archives

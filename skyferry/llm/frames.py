@@ -12,6 +12,13 @@ from skyferry.operators.relational import join_on
 # Stands in for a missing id where documents are ordered, so that such a document comes last.
 LAST_ID = 2**63 - 1
 
+# Whether an ``embedding`` has a direction. Spark orders NaN above every other number, so the extremes reveal it too.
+USABLE_EMBEDDING = (
+    "size(array_compact(embedding)) = size(embedding)"
+    " AND greatest(array_max(embedding), -array_min(embedding)) > 0"
+    " AND greatest(array_max(embedding), -array_min(embedding)) < double('infinity')"
+)
+
 
 def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

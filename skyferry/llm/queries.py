@@ -1,12 +1,14 @@
 """The operators, with production parameters, on the tables of a folder.
 
-``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, toxic), ``benchmark`` (item_id, text),
-``embeddings`` (vec_id, embedding) and ``pages`` (page_id, url, html) are each ``<name>.parquet`` in that folder.
+``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality, toxic), ``benchmark`` (item_id, text),
+``embeddings`` (vec_id, embedding, label) and ``pages`` (page_id, url, html) are each ``<name>.parquet`` in that folder.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyferry.llm.cosine_join import CosineJoin
 from skyferry.llm.decontamination import find_contamination
+from skyferry.llm.filter_audit import FilterAudit
 from skyferry.llm.jaccard import JaccardJoin
 from skyferry.llm.lexicon import Lexicon
 from skyferry.llm.lines import remove_repeated_lines
@@ -118,3 +120,13 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         "sha2(array_join(items, ','), 256) AS items_sha256",
         "contaminated",
     )
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five quality filters removes from each source, in every order in which they can be applied."""
+    return FilterAudit(read_table(spark, data_dir, "documents")).orders(read_table(spark, data_dir, "labels"))
+
+
+def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links and component of near copies: the same label, and a cosine of 0.98 or more."""
+    return CosineJoin(read_table(spark, data_dir, "embeddings"), threshold=0.98, within="label").components()

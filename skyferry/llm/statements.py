@@ -96,3 +96,61 @@ FROM worded LEFT JOIN hits USING (doc_id)
 WHERE NOT is_item
 GROUP BY doc_id
 """
+
+FILTER_INTERACTIONS = r"""
+WITH RECURSIVE orders AS (
+    SELECT '' AS filter_order
+    UNION ALL
+    SELECT filter_order || name FROM orders, unnest(['A', 'B', 'C', 'D', 'E']) filters(name)
+    WHERE NOT contains(filter_order, name)
+), worded AS (
+    SELECT doc_id, coalesce(source, '') AS part, coalesce(text, '') AS body,
+        regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), judged AS MATERIALIZED (
+    SELECT part, quality, toxic, [
+        len(words) < 50,
+        100 * len(list_distinct(words)) < 65 * len(words),
+        100 * len(regexp_extract_all(body, '[A-Z]')) > 5 * length(body),
+        regexp_matches(body, '[#$%&*|]'),
+        doc_id > min(doc_id) OVER (PARTITION BY body)
+    ] AS fails
+    FROM worded LEFT JOIN labels USING (doc_id)
+), ordered AS (
+    SELECT *, [fails[instr('ABCDE', name)] FOR name IN string_split(filter_order, '')] AS in_order,
+        coalesce(list_position(in_order, true), 6) AS removed_at
+    FROM judged, orders
+    WHERE length(filter_order) = 5
+), counted AS (
+    SELECT part, filter_order, CAST(step AS integer) AS step,
+        count(*) FILTER (removed_at > step) AS kept,
+        count(*) FILTER (removed_at = step) AS removed,
+        count(*) FILTER (removed_at < step AND in_order[step]) AS redundant,
+        count(*) FILTER (in_order[step] AND len([1 FOR failed IN fails IF failed]) = 1) AS unique_fails,
+        count(*) FILTER (removed_at = step AND quality = 1) AS good_lost,
+        count(*) FILTER (removed_at = step AND toxic = 1) AS toxic_lost
+    FROM ordered, range(1, 6) steps(step)
+    GROUP BY ALL
+)
+SELECT *, CAST(sum(removed) OVER (PARTITION BY part, filter_order[step]) AS bigint) AS shapley FROM counted
+"""
+
+EMBEDDING_COMPONENTS = """
+WITH RECURSIVE usable AS MATERIALIZED (
+    SELECT vec_id, label, CAST(embedding AS double[]) AS vector
+    FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding) AND len([x FOR x IN embedding IF x != 0]) > 0
+), links AS MATERIALIZED (
+    SELECT a.vec_id AS a, b.vec_id AS b
+    FROM usable a JOIN usable b ON a.label = b.label AND len(a.vector) = len(b.vector) AND a.vec_id != b.vec_id
+    WHERE list_cosine_similarity(a.vector, b.vector) >= 0.98
+), reached AS (
+    SELECT vec_id, vec_id AS other FROM embeddings
+    UNION
+    SELECT vec_id, b FROM reached JOIN links ON a = other
+)
+SELECT vec_id, (SELECT count(*) FROM links WHERE a = vec_id) AS n_links, min(other) AS component_id,
+    vec_id = min(other) AS kept
+FROM reached
+GROUP BY vec_id
+"""
