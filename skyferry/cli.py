@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from skyferry.deployment import Deployment
-from skyferry.functions.names import FileKind
+from skyferry.functions.names import FileKind, is_staged
 from skyferry.operators.lookup import Lookup
 from skyferry.operators.normalize import Normalization
 from skyferry.operators.staging import audit_files, list_staged_files, staged_names
@@ -72,6 +72,12 @@ def watch(site: Deployment, arguments: Namespace) -> DataFrame:
     return job.rejected.read()
 
 
+def list_load_files(site: Deployment, arguments: Namespace) -> DataFrame:
+    """Tell where the load files of the current edition lie, for a loader other than this one."""
+    models = _models(site, arguments)
+    return site.load_files.list_files(staged_names(FileKind.LOAD, models)).where(is_staged(FileKind.LOAD, models))
+
+
 def replay(site: Deployment, arguments: Namespace) -> DataFrame:
     """Add the new facts of staged load files to the store."""
     return _by_status(Replay(site.load_files, site.catalogs, site.store, site.reports).models(_models(site, arguments)))
@@ -198,7 +204,7 @@ def _parser() -> argparse.ArgumentParser:
     command(verify, "--models", "--table").add_argument("--database", action="store_true", help="the target database")
     command(watch).add_argument("--every", help="an interval such as '5 minutes'")
     command(reload_year).add_argument("year", type=int)
-    for run in (replay, upsert, load_database, audit):
+    for run in (list_load_files, replay, upsert, load_database, audit):
         command(run, "--models")
     for run in (adopt, export):
         command(run).add_argument("folder")

@@ -20,7 +20,7 @@ from skyferry.sources.scratch import checkpoint
 from skyferry.sources.spools import screen_spools, spool_facts, staged_spools
 from skyferry.sources.store import FactStore, Reports, stamped
 from skyferry.sources.text_reader import Lines, TextFolder
-from skyferry.sources.text_writer import write_files
+from skyferry.sources.text_writer import write_edition
 
 _MOST_FACTS = f"data_lines * (size(columns) - {len(KEY_HEADER)})"
 
@@ -43,10 +43,10 @@ class Conversion:
         return self.files.rows.where(f"NOT {ACCEPTED}").selectExpr("file_path", "table_name", "status AS reason")
 
     def write_load_files(self, load_files: TextFolder) -> None:
-        """Write one load file per accepted spool, under the same batch, model and name.
+        """Publish an edition with one load file per accepted spool, under the same batch, model and name.
 
-        If an earlier edition of a rejected spool has left a load file, a notice with the reason takes its place. That
-        has no header, so no loader accepts it. Files of spools outside this conversion stay as they are.
+        A rejected spool has no load file in it, even if it had one before. The files of spools outside this
+        conversion stay as they are. If the job fails, the edition before stays in force, whole.
         """
         files = self.files.select(
             "* EXCEPT (file_path)",
@@ -54,15 +54,13 @@ class Conversion:
             f"{counterpart_path(FileKind.LOAD)} AS file_path",
             f"{literal(self.settings.namespace)} AS namespace",
         )
-        earlier = load_files.list_files(self._load_file_names)
-        outdated = join_lookup(earlier, files.where(f"NOT {ACCEPTED}"), ["file_path"])
         line_count = f"{_MOST_FACTS} AS line_count"
-        write_files(
+        write_edition(
             load_files,
             files.where(ACCEPTED).select("spool", "file_path", f"{HEADER_LINE} AS header", line_count),
             self.facts.selectExpr("file_path AS spool", f"{FACT_LINE} AS line"),
             ["spool"],
-            notices=outdated.selectExpr("file_path", "'withdrawn: ' || status AS header"),
+            withdrawn=files.rows.where(f"NOT {ACCEPTED}").selectExpr("file_path", "status AS reason"),
         )
 
     def read_back(self, load_files: TextFolder) -> LoadFiles:

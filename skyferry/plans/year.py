@@ -8,6 +8,7 @@ from skyferry.catalogs import Catalogs
 from skyferry.functions.names import FileKind
 from skyferry.operators.relational import aggregate, tally
 from skyferry.operators.screening import ACCEPTED
+from skyferry.operators.staging import staged_names
 from skyferry.plans.extract import Extraction
 from skyferry.plans.migrate import Conversion
 from skyferry.settings import DEFAULTS, Settings
@@ -39,7 +40,8 @@ def migrate_year(
         source, catalogs, spools, reports, replace(settings, row_filter=f"aar = {year:d}")
     ).all_models()
 
-    conversion = Conversion(staged_spools(spools.read_lines(numbered=False), catalogs.models), catalogs, settings)
+    lines = spools.read_lines(staged_names(FileKind.SPOOL, catalogs.models), numbered=False)
+    conversion = Conversion(staged_spools(lines, catalogs.models), catalogs, settings)
     conversion.write_load_files(load_files)
 
     written = conversion.read_back(load_files)

@@ -2,7 +2,7 @@
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -19,6 +19,7 @@ class Folder:
     """A folder and the names below it. Names are relative; only metadata and small notes pass through here."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
         self._jvm = spark._jvm
         self._new_path = self._java("org.apache.hadoop.fs.Path")
         given = self._new_path(path)
@@ -28,9 +29,27 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    @property
+    def is_mounted(self) -> bool:
+        """Whether tasks can open the files like local ones, and so write at any place in them."""
+        return self.path.startswith("file:")
+
+    @property
+    def can_concatenate(self) -> bool:
+        return self._fs.hasPathCapability(self._at(""), "fs.capability.paths.concat")
+
+    def concatenate(self, parts: Sequence[str], name: str) -> None:
+        """Have the file system join drafts into a new file, which HDFS does without copying a byte."""
+        sources = self.spark.sparkContext._gateway.new_array(self._new_path, len(parts))
+        for place, part in enumerate(parts):
+            sources[place] = self._at(part)
+        self._fs.create(self._at(name), False).close()
+        if parts:
+            self._fs.concat(self._at(name), sources)
+
     def glob(self, pattern: str) -> list[str]:
         """The names that match, in order."""
-        found = self._fs.globStatus(self._at(pattern))
+        found = self._fs.globStatus(self._new_path(f"{glob_escape(self.path)}/{pattern}"))
         if not found:
             return []
         # Fetched as one text, "{path,path}", because a call into the JVM for each file would be slow.

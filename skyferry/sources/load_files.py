@@ -18,7 +18,7 @@ from skyferry.operators.relational import aggregate, compute_once
 from skyferry.schemas import FACT, FACT_KEY, LEVEL_KEY, PLACE_KEY
 from skyferry.sources.scratch import materialize
 from skyferry.sources.text_reader import TextFolder
-from skyferry.sources.text_writer import write_files
+from skyferry.sources.text_writer import write_edition
 
 HEADER_FIELDS = ("dataprovider", "namespace")
 FACT_FIELDS = ("value", "placename", "reference_time", "valid_from", "valid_to", "value_parameter", *LEVEL_KEY)
@@ -164,6 +164,7 @@ def export_facts(target: TextFolder, facts: DataFrame) -> None:
     """Write one load file per provider, namespace and place, leaving out facts that are not ``WRITABLE``.
 
     A file's name ends in a digest of the three, so names that differ only in case or spacing stay apart.
+    The files are one edition, so a rerun replaces them all at once and has none for a place that is gone.
     """
     folder, name = (f"left(regexp_replace({text}, '[^A-Za-z0-9]+', '-'), 60)" for text in ("dataprovider", "placename"))
     digest = rf"left(sha2(concat_ws('\t', {commas(PLACE_KEY)}), 256), 24)"
@@ -173,7 +174,7 @@ def export_facts(target: TextFolder, facts: DataFrame) -> None:
         f"format_string('load/%s/%s.%s.load', {folder}, {name}, {digest}) AS file_path",
         f"{HEADER_LINE} AS header",
     )
-    write_files(target, Lookup.of(files), writable.selectExpr(*PLACE_KEY, f"{FACT_LINE} AS line"), list(PLACE_KEY))
+    write_edition(target, Lookup.of(files), writable.selectExpr(*PLACE_KEY, f"{FACT_LINE} AS line"), list(PLACE_KEY))
 
 
 def summarize_export(folder: TextFolder) -> DataFrame:

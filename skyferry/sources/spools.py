@@ -216,14 +216,12 @@ def write_spools(target: TextFolder, rows: DataFrame, columns: DataFrame, file_p
     """Write one spool per table that is in the dictionary and has rows, with the table's own columns in order.
 
     Values get two decimals. The earlier spool of a table that has no rows now is replaced by a bare header.
-    Returns table_name, file_path and line_count of the spools.
+    Returns table_name, file_path and line_count of the spools with rows.
     """
     names = [*_INTEGER_COLUMNS, *value_columns(rows)]
     counts = aggregate(rows, ["table_name"], "count(*) AS row_count")
     tables = _spool_layouts(columns, names).join(counts, "table_name", "left")
-    tables = tables.selectExpr("*", f"{file_path} AS file_path", "coalesce(row_count, 0) AS line_count")
-    earlier = target.list_files().selectExpr("file_path", "true AS has_spool")
-    spools = Lookup.of(tables.join(earlier, "file_path", "left").where("line_count > 0 OR has_spool"))
+    spools = Lookup.of(tables.selectExpr("*", f"{file_path} AS file_path", "coalesce(row_count, 0) AS line_count"))
 
     number = "get(numbers, index)"
     field = or_na(f"IF(index < {len(_INTEGER_COLUMNS)}, string(int({number})), {two_decimals(number)})")
@@ -234,7 +232,7 @@ def write_spools(target: TextFolder, rows: DataFrame, columns: DataFrame, file_p
         "table_name", f"array_join(transform(indexes, index -> {field}), ' ') AS line"
     )
     write_files(target, spools, lines, ["table_name"])
-    return spools.select("table_name", "file_path", "line_count")
+    return spools.where("line_count > 0").select("table_name", "file_path", "line_count")
 
 
 def _spool_layouts(columns: DataFrame, names: Sequence[str]) -> DataFrame:

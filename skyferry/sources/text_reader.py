@@ -5,13 +5,15 @@ mark at the very start of a file is not part of its text.
 
 Files are chosen by a glob ``names``. If it has the form ``<folders>/<files>``, only those folders are listed, at the
 top and in every batch, whatever the batch is called. Otherwise the whole tree is, except for names that start with
-``_`` or ``.``, which by Hadoop's convention are hidden.
+``_`` or ``.``, which by Hadoop's convention are hidden. Of a folder with ``editions``, each read sees the one that
+was newest when it was asked for.
 """
 
+import math
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,11 +22,13 @@ from skyferry.functions.sql import literal, text_array
 from skyferry.operators.lookup import Lookup, expecting, join_lookup
 from skyferry.operators.relational import aggregate, union_all
 from skyferry.schemas import LINE
-from skyferry.sources import text_tasks
+from skyferry.sources.editions import NOTE_SUFFIX, Edition
 from skyferry.sources.filesystem import WORKBENCH, Folder, glob_escape
 from skyferry.sources.scratch import materialize
+from skyferry.sources.text_tasks import EDITIONS, LISTED, list_entries
 
-_FOLDERS_PER_TASK = 32
+_FOLDERS_PER_TASK = 8
+_USUAL_LINE_BYTES = 100
 _SCHEME_AND_HOST = "^[^/]*:(//[^/]*)?"
 _MODIFIED_AT = "TIMESTAMP_NTZ '1970-01-01' + modified_millis * INTERVAL '0.001' SECOND AS modified_at"
 
@@ -60,88 +64,125 @@ class TextFolder:
         self.folder = Folder(spark, path)
         self.label = label
 
+    @property
+    def edition(self) -> Edition:
+        return Edition.newest(self.folder)
+
     def read_lines(self, names: str = "*", numbered: bool = True) -> DataFrame:
-        subfolders = self._subfolders(names)
-        return self._lines(self._scan(names, subfolders), subfolders, numbered)
+        files = self._select(names)
+        return union_all(files.lines(numbered), files.empty("line_no")).select(*LINE)
 
     def count_lines(self, names: str = "*") -> DataFrame:
-        filled = self.summarize("count(*) AS line_count", "max(modified_at) AS modified_at", names=names)
-        return union_all(filled, self.list_files(names).where("bytes = 0").withColumnRenamed("bytes", "line_count"))
+        files = self._select(names)
+        filled = files.summarize(["count(*) AS line_count", "max(modified_at) AS modified_at"])
+        return union_all(filled, files.empty("line_count"))
 
     def list_files(self, names: str = "*") -> DataFrame:
-        """file_path, bytes and modified_at of at least the files that match. Tasks do the listing."""
-        return self._listing(self._subfolders(names))
+        """file_path, bytes, modified_at and the ``location`` for other programs, of at least the files that match."""
+        return self._select(names).listing()
 
     def summarize(self, *measures: str, columns: Sequence[str] = (), names: str = "*") -> DataFrame:
         """Aggregates over line, modified_at and ``columns`` per non-empty file, with its file_path, in one pass."""
-        lines = self._scan(names, self._subfolders(names)).selectExpr("uri", "line", _MODIFIED_AT, *columns)
-        return aggregate(lines, ["uri"], *measures).selectExpr(self._file_path(), "* EXCEPT (uri)")
+        return self._select(names).summarize(measures, columns)
 
     def arrivals(self, names: str, files_per_batch: int) -> DataFrame:
-        """A stream of the ``uri`` of each file that appears in a subfolder; ``read_arrived`` gives a batch's lines."""
+        """A stream with a ``uri`` for each loose file in a subfolder and for each edition; see ``read_arrived``."""
         return (
             self.spark.readStream.format("binaryFile")
             .schema("path string, modificationTime timestamp, length bigint, content binary")
-            .options(recursiveFileLookup=True, pathGlobFilter=names, maxFilesPerTrigger=files_per_batch)
+            .options(recursiveFileLookup=True, pathGlobFilter=f"{{{names},*{NOTE_SUFFIX}}}")
             # By default Spark ignores a file that is a week older than the newest one it has seen.
-            .option("maxFileAge", "36500d")
+            .options(maxFileAge="36500d", maxFilesPerTrigger=files_per_batch)
             .load(f"{glob_escape(self.folder.path)}/*/*")
             .selectExpr("_metadata.file_path AS uri")
         )
 
     def read_arrived(self, batch: DataFrame, names: str) -> DataFrame:
-        """The lines of a batch of ``arrivals``, and all empty files, since those never show up in a stream."""
-        arrived = (path.removeprefix(f"{self.label}/") for (path,) in batch.selectExpr(self._file_path()).collect())
-        return self._lines(self._scan(names, list(arrived)), self._found("*"), numbered=True)
+        """The lines of a batch of ``arrivals``, and all empty files, since those never show up in a stream.
 
-    def _subfolders(self, names: str) -> list[str]:
+        The files of an edition arrive with its note, except those that a later one has replaced or withdrawn by now.
+        """
+        edition, arrived = self.edition, [name for (name,) in batch.selectExpr(_name_within(self.folder)).collect()]
+        loose = [name for name in arrived if not name.startswith(f"{EDITIONS}/")]
+        notes = [name for name in arrived if re.fullmatch(rf"{EDITIONS}/\d+{NOTE_SUFFIX}", name)]
+        homes = {Edition.noted(self.folder, note).home for note in notes} & set(edition.homes)
+        lines = _Selection(edition, self.label, names, [*loose, *homes]).lines(numbered=True)
+        return union_all(lines, _Selection(edition, self.label, names, self._found("", "*")).empty("line_no"))
+
+    def _select(self, names: str) -> "_Selection":
+        edition, (folders, _, files) = self.edition, names.rpartition("/")
+        roots = ["", *(f"{home}/" for home in edition.homes)]
+        places = [root + name for root in roots for name in self._subfolders(root, folders)]
+        return _Selection(edition, self.label, files, places)
+
+    def _subfolders(self, root: str, folders: str) -> list[str]:
         """Where the files can be, with no subfolder inside another."""
-        folders = names.rpartition("/")[0]
         if not folders:
             return [""]
-        at_top = self._found(folders)
-        found = at_top + [name for name in self._found(f"*/{folders}") if name.partition("/")[0] not in at_top]
+        at_top = self._found(root, folders)
+        found = at_top + [name for name in self._found(root, f"*/{folders}") if name.partition("/")[0] not in at_top]
         if hidden := [name for name in found if name.rpartition("/")[2].startswith(("_", "."))]:
             raise ValueError(f"Spark cannot read {self.folder / hidden[0]}, because its name starts with '_' or '.'")
         return found
 
-    def _found(self, pattern: str) -> list[str]:
-        return [name for name in self.folder.glob(pattern) if not name.startswith(WORKBENCH)]
+    def _found(self, root: str, pattern: str) -> list[str]:
+        names = (name.removeprefix(root) for name in self.folder.glob(root + pattern))
+        return [name for name in names if not name.startswith(WORKBENCH) and name.partition("/")[0] != EDITIONS]
 
-    def _lines(self, scan: DataFrame, subfolders: list[str], numbered: bool) -> DataFrame:
-        placed = scan.selectExpr("*", "monotonically_increasing_id() AS position")
+
+@dataclass(frozen=True)
+class _Selection:
+    """The files of one edition that lie at or below some ``places`` and match the glob ``names``."""
+
+    edition: Edition
+    label: str
+    names: str
+    places: Sequence[str]
+
+    def lines(self, numbered: bool) -> DataFrame:
+        """The line table without the empty files, which Spark's scans skip."""
+        placed = self._scan().selectExpr("*", "monotonically_increasing_id() AS position")
+        if numbered:
+            return self._numbered(placed)
         order = f"CAST(block AS decimal(17, 0)) * {2**63}BD + (position + 1) AS line_no"
-        lines = self._number(placed) if numbered else placed.selectExpr(self._file_path(), order, "line", _MODIFIED_AT)
-        # Spark's scans skip files without bytes.
-        empty = self._listing(subfolders).where("bytes = 0").selectExpr("*", "0L AS line_no")
-        return union_all(lines, empty).select(*LINE)
+        return self._in_force(placed.selectExpr(_name_within(self._folder), order, "line", _MODIFIED_AT))
 
-    def _number(self, placed: DataFrame) -> DataFrame:
-        """A line's number is its position in its block plus the sizes of the file's earlier blocks.
+    def summarize(self, measures: Sequence[str], columns: Sequence[str] = ()) -> DataFrame:
+        files = aggregate(self._scan().selectExpr("uri", "line", _MODIFIED_AT, *columns), ["uri"], *measures)
+        return self._in_force(files.selectExpr(_name_within(self._folder), "* EXCEPT (uri)"))
 
-        The scan is saved first, because another pass over the files might cut the blocks elsewhere.
-        """
-        lines = materialize(placed)
-        sizes = aggregate(lines, ["uri", "block"], "min(position) AS start", "count(*) AS size")
-        shift = "sum(size) OVER (PARTITION BY uri ORDER BY block) - size - start + 1 AS shift"
-        blocks = Lookup.of(sizes.selectExpr("uri", "block", self._file_path(), shift, expecting("size")))
-        return join_lookup(lines, blocks, ["uri", "block"]).selectExpr(
-            "file_path", "position + shift AS line_no", "line", _MODIFIED_AT
-        )
+    def empty(self, zero_column: str) -> DataFrame:
+        return self.listing().where("bytes = 0").selectExpr("file_path", f"bytes AS {zero_column}", "modified_at")
 
-    def _listing(self, subfolders: list[str]) -> DataFrame:
-        tasks = max(1, min(len(subfolders) // _FOLDERS_PER_TASK, self.spark.sparkContext.defaultParallelism))
-        wanted = self.spark.range(len(subfolders), numPartitions=tasks).selectExpr(
-            f"get({text_array(subfolders)}, int(id)) AS subfolder"
-        )
-        files = wanted.mapInArrow(partial(text_tasks.list_files, self.folder.path), text_tasks.LISTED)
-        return files.selectExpr(f"{literal(self.label + '/')} || name AS file_path", "bytes", _MODIFIED_AT)
+    def listing(self) -> DataFrame:
+        """Walk down the tree level by level. The folders that one level finds are dealt over the tasks of the next."""
+        spark, levels = self._folder.spark, []
 
-    def _scan(self, names: str, places: list[str]) -> DataFrame:
+        def tasks(count: int) -> int:
+            return max(1, min(math.ceil(count / _FOLDERS_PER_TASK), spark.sparkContext.defaultParallelism))
+
+        folders = spark.range(len(self.places), numPartitions=tasks(len(self.places))).selectExpr(
+            f"get({text_array(self.places)}, int(id)) AS name"
+        )
+        while True:
+            entries = folders.mapInArrow(partial(list_entries, self._folder.path), LISTED)
+            level = Lookup.of(entries, "count_if(is_folder) AS folders")
+            levels.append(level.rows.where("NOT is_folder"))
+            if not level.measures["folders"]:
+                break
+            folders = level.rows.where("is_folder").select("name").repartition(tasks(level.measures["folders"]))
+        location = f"{literal(self._folder / '')} || name AS location"
+        return self._in_force(union_all(*levels).selectExpr("name", "bytes", _MODIFIED_AT, location))
+
+    @property
+    def _folder(self) -> Folder:
+        return self.edition.folder
+
+    def _scan(self) -> DataFrame:
         return (
-            self.spark.read.schema("value string")
-            .options(lineSep="\n", recursiveFileLookup=True, pathGlobFilter=names.rpartition("/")[2])
-            .text([glob_escape(self.folder / place) for place in places])
+            self._folder.spark.read.schema("value string")
+            .options(lineSep="\n", recursiveFileLookup=True, pathGlobFilter=self.names)
+            .text([glob_escape(self._folder / place) for place in self.places])
             .selectExpr(
                 "_metadata.file_path AS uri",
                 "_metadata.file_block_start AS block",
@@ -150,7 +191,39 @@ class TextFolder:
             )
         )
 
-    def _file_path(self) -> str:
-        root = re.sub(_SCHEME_AND_HOST, "", self.folder / "")
-        path = f"url_decode(replace(regexp_replace(uri, '{_SCHEME_AND_HOST}', ''), '+', '%2B'))"
-        return f"{literal(self.label + '/')} || substring({path}, {len(root) + 1}) AS file_path"
+    def _numbered(self, placed: DataFrame) -> DataFrame:
+        """A line's number is its position in its block plus the sizes of the file's earlier blocks.
+
+        The scan is saved first, because another pass over the files might cut the blocks elsewhere.
+        """
+        lines = materialize(placed)
+        sizes = aggregate(lines, ["uri", "block"], "min(position) AS start", "count(*) AS size")
+        shift = "sum(size) OVER (PARTITION BY uri ORDER BY block) - size - start + 1 AS shift"
+        named = self._in_force(sizes.selectExpr(_name_within(self._folder), "uri", "block", shift, "size"))
+        blocks = Lookup.of(named.selectExpr("* EXCEPT (size)", expecting("size")))
+        return join_lookup(lines, blocks, ["uri", "block"]).selectExpr(
+            "file_path", "position + shift AS line_no", "line", _MODIFIED_AT
+        )
+
+    def _in_force(self, rows: DataFrame) -> DataFrame:
+        """Exchange each row's ``name`` on disk for its file_path, and drop those of replaced and withdrawn files."""
+        home = f"IF(startswith(name, '{EDITIONS}/'), substring_index(name, '/', 2), NULL) AS found_in"
+        file_path = f"{literal(self.label + '/')} || IF(found_in IS NULL, name, substr(name, length(found_in) + 2))"
+        named = rows.selectExpr("*", home).selectExpr(f"{file_path} AS file_path", "* EXCEPT (name)")
+        if not self.edition.number or all(place.startswith(self.edition.home) for place in self.places):
+            return named.drop("found_in")
+        listed = join_lookup(named, self._manifest, ["file_path"], "left")
+        return listed.where("IF(decided, found_in = home, found_in IS NULL)").drop("found_in", "home", "decided")
+
+    @cached_property
+    def _manifest(self) -> Lookup:
+        lines = expecting(f"bytes DIV {_USUAL_LINE_BYTES}")
+        return Lookup.of(self.edition.manifest().selectExpr("file_path", "home", "true AS decided", lines))
+
+
+def _name_within(folder: Folder) -> str:
+    """The ``name`` of the file at ``uri``. Most need no decoding, which would cost more than reading a line does."""
+    root = folder / ""
+    path = f"url_decode(replace(regexp_replace(uri, '{_SCHEME_AND_HOST}', ''), '+', '%2B'))"
+    return f"""IF(startswith(uri, {literal(root)}) AND NOT contains(uri, '%'), substr(uri, {len(root) + 1}),
+                  substr({path}, {len(re.sub(_SCHEME_AND_HOST, "", root)) + 1})) AS name"""

@@ -1,9 +1,10 @@
 """What tasks do for text files where Spark's own source cannot: write under chosen names, and see empty files.
 
 Lines arrive as Arrow batches and are written buffer by buffer. This module is sent along with the tasks,
-so it imports nothing from the package.
+so it imports nothing from the package. Every function may run twice on the same rows without harm.
 """
 
+import os
 import posixpath
 import re
 import shutil
@@ -20,8 +21,14 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-DRAFT = "file_path string, part bigint, draft string"
-LISTED = "name string, bytes bigint, modified_millis bigint"
+DRAFT = "file_path string, part bigint, draft string, bytes bigint"
+LISTED = "name string, is_folder boolean, bytes bigint, modified_millis bigint"
+
+# The subfolder that holds a folder's editions.
+EDITIONS = "_editions"
+
+# The part number of a text that is written only to replace a file that is there.
+IF_PRESENT = -1
 
 _COPY_BYTES = 8 * 2**20
 
@@ -35,20 +42,21 @@ def open_folder(root: str) -> tuple[fs.FileSystem, str]:
     return filesystem, bucket.rstrip("/") + path
 
 
-def list_files(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The files below each ``subfolder``, by their path from the root, without those that a scan of it would hide."""
+def list_entries(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What lies directly in each folder ``name``, by its path from the root, without what a scan would hide."""
     filesystem, folder = open_folder(root)
-    for subfolder in (name for batch in batches for name in batch["subfolder"].to_pylist()):
-        start = f"{folder}/{subfolder}".rstrip("/")
+    for row in _rows(batches):
+        start = f"{folder}/{row['name']}".rstrip("/")
         if filesystem.get_file_info(start).type != fs.FileType.Directory:
             continue
-        entries = filesystem.get_file_info(fs.FileSelector(start, recursive=True))
-        if files := [entry for entry in entries if entry.is_file and not re.search("/[._]", entry.path[len(start) :])]:
+        found = filesystem.get_file_info(fs.FileSelector(start))
+        if entries := [entry for entry in found if not entry.base_name.startswith(("_", "."))]:
             yield pa.record_batch(
                 {
-                    "name": [file.path.removeprefix(f"{folder}/") for file in files],
-                    "bytes": [file.size for file in files],
-                    "modified_millis": [file.mtime_ns // 10**6 for file in files],
+                    "name": [entry.path.removeprefix(f"{folder}/") for entry in entries],
+                    "is_folder": [not entry.is_file for entry in entries],
+                    "bytes": pa.array([entry.size for entry in entries], pa.int64()),
+                    "modified_millis": [(entry.mtime_ns or 0) // 10**6 for entry in entries],
                 }
             )
 
@@ -56,38 +64,65 @@ def list_files(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Reco
 def write_drafts(root: str, bench: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Write each run of texts with the same ``target``, "<part> <file_path>", to a new file in ``bench``."""
     filesystem, folder = open_folder(root)
+    drafts = []
     for target, pieces in groupby(_pieces(batches), key=itemgetter(0)):
-        draft = f"{bench}/{uuid.uuid4().hex}"
+        part, file_path = target.split(" ", 1)
+        path, draft = f"{folder}/{_name_within_folder(file_path)}", f"{bench}/{uuid.uuid4().hex}"
+        if int(part) == IF_PRESENT and not filesystem.get_file_info(path).is_file:
+            continue
         with filesystem.open_output_stream(f"{folder}/{draft}", compression=None) as file:
             for _, text in pieces:
                 file.write(text)
-        part, file_path = target.split(" ", 1)
-        yield pa.record_batch({"file_path": [file_path], "part": [int(part)], "draft": [draft]})
+            drafts.append({"file_path": file_path, "part": int(part), "draft": draft, "bytes": file.tell()})
+    if drafts:
+        yield pa.RecordBatch.from_pylist(drafts)
+
+
+def place_parts(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Copy each ``draft`` to its ``offset`` in the file ``whole``, on a mounted file system, while others do so too."""
+    _, folder = open_folder(root)
+    for part in _rows(batches):
+        shared = os.open(f"{folder}/{part['whole']}", os.O_WRONLY | os.O_CREAT, 0o666)
+        with open(shared, "wb") as whole, open(f"{folder}/{part['draft']}", "rb") as draft:
+            whole.seek(part["offset"])
+            shutil.copyfileobj(draft, whole, _COPY_BYTES)
+    yield from ()
+
+
+def join_parts(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Write each file ``whole`` from its drafts, which come together and in order."""
+    filesystem, folder = open_folder(root)
+    for whole, parts in groupby(_rows(batches), key=itemgetter("whole")):
+        attempt = f"{folder}/{whole}-{uuid.uuid4().hex}"
+        with filesystem.open_output_stream(attempt, compression=None) as file:
+            for part in parts:
+                with filesystem.open_input_stream(f"{folder}/{part['draft']}", compression=None) as draft:
+                    shutil.copyfileobj(draft, file, _COPY_BYTES)
+        filesystem.move(attempt, f"{folder}/{whole}")
+    yield from ()
 
 
 def publish_drafts(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join the drafts of each file, which come sorted by file and part, and give the result its name."""
+    """Give each ``draft`` its ``file_path``, in the place of any file of that name."""
+    for batch in batches:
+        name_drafts(root, "", batch)
+    yield from ()
+
+
+def name_drafts(root: str, subfolder: str, drafts: pa.RecordBatch) -> None:
+    """Move each ``draft`` to its ``file_path`` below a subfolder."""
     filesystem, folder = open_folder(root)
-    rows = (row for batch in batches for row in batch.to_pylist())
-    for file_path, parts in groupby(rows, key=itemgetter("file_path")):
-        path = f"{folder}/{_name_within_folder(file_path)}"
-        drafts = [f"{folder}/{part['draft']}" for part in parts]
-        whole = drafts[0] if len(drafts) == 1 else _joined(filesystem, drafts)
+    for row in drafts.to_pylist():
+        draft = f"{folder}/{row['draft']}"
+        path = posixpath.join(folder, subfolder, _name_within_folder(row["file_path"]))
         filesystem.create_dir(posixpath.dirname(path))
         # A draft that is gone has been moved by an earlier attempt of this task.
-        if filesystem.get_file_info(whole).is_file or not filesystem.get_file_info(path).is_file:
-            filesystem.move(whole, path)
-    yield from ()
+        if filesystem.get_file_info(draft).is_file or not filesystem.get_file_info(path).is_file:
+            filesystem.move(draft, path)
 
 
-def _joined(filesystem: fs.FileSystem, drafts: list[str]) -> str:
-    """A new draft with the bytes of all these."""
-    whole = f"{posixpath.dirname(drafts[0])}/{uuid.uuid4().hex}"
-    with filesystem.open_output_stream(whole, compression=None) as file:
-        for draft in drafts:
-            with filesystem.open_input_stream(draft, compression=None) as part:
-                shutil.copyfileobj(part, file, _COPY_BYTES)
-    return whole
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    return (row for batch in batches for row in batch.to_pylist())
 
 
 def _pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer]]:
@@ -103,4 +138,6 @@ def _name_within_folder(file_path: str) -> str:
     segments = file_path.split("/")[1:]
     if not segments or {"", ".", ".."} & set(segments):
         raise ValueError(f"{file_path!r} does not name a file inside the folder")
+    if segments[0] == EDITIONS:
+        raise ValueError(f"{file_path!r} would lie among the folder's editions")
     return "/".join(segments)

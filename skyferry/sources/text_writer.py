@@ -1,19 +1,20 @@
-"""Many text files with chosen names, written in one Spark job.
+"""Many text files with chosen names, written together.
 
-One stage writes drafts into a hidden folder, and the next renames them into place, so readers never see
-half a file and a rerun replaces it. A file with more lines than one task should handle is formatted and
-sorted in parts by several tasks, and their bytes are joined into the one file before it gets its name.
+All files are drafted in a hidden folder before the first gets its name, so readers never see half a file. A file with
+more lines than one task should handle is formatted and sorted in parts by several tasks, and put together afterwards.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from skyferry.operators.lookup import Lookup, expecting, join_lookup
-from skyferry.operators.relational import union_all
+from skyferry.operators.relational import aggregate, union_all
 from skyferry.settings import rows_per_task
 from skyferry.sources import text_tasks
+from skyferry.sources.filesystem import Folder
 from skyferry.sources.text_reader import TextFolder
 
 # Lines are sorted by a hash of their target first, which is much faster than by long, similar paths.
@@ -23,29 +24,34 @@ _TARGET = ("part || ' ' || file_path AS target", "xxhash64(part, file_path) AS t
 _KEEPING_MARK = r"IF(line_no = 1 AND startswith(line, '\uFEFF'), '\uFEFF' || line, line) AS line"
 
 
-def write_files(
-    target: TextFolder, files: Lookup, lines: DataFrame, keys: Sequence[str], notices: DataFrame | None = None
+def write_files(target: TextFolder, files: Lookup, lines: DataFrame, keys: Sequence[str]) -> None:
+    """Write loose files that have a header and then their lines in any order. Each replaces any file of its name.
+
+    ``files`` has one row per file: the keys, file_path, header and about how many lines follow as line_count.
+    ``lines`` has the keys and line. A line_count of 0 makes no new file, but leaves an earlier one only its header.
+    """
+    header_part = f"IF(line_count = 0, {text_tasks.IF_PRESENT}L, 0L)"
+    _write_loose(target.folder, _headed_texts(files, lines, keys, header_part))
+
+
+def write_edition(
+    target: TextFolder, files: Lookup, lines: DataFrame, keys: Sequence[str], withdrawn: DataFrame | None = None
 ) -> None:
-    """Write files that have a header and then their lines in any order.
+    """Publish the files, given as for ``write_files``, all in one step. A file without lines gets only its header.
 
-    ``files`` has one row per file: the keys, file_path, header and about how many lines follow as
-    line_count. ``lines`` has the keys and line. A file without lines gets only its header, and so does
-    each file_path of ``notices``.
+    With ``withdrawn`` (file_path and reason), the new edition has no file under these names and keeps the other files
+    of the edition before. Without, it has nothing of earlier editions.
     """
-    parts = f"greatest(ceil(line_count / {rows_per_task(target.spark)}), 1) AS parts"
-    headed = files.rows if notices is None else union_all(files.rows, notices)
-    headers = headed.selectExpr("file_path", "0L AS part", "0L AS position", "header AS line")
-    # Dealing by partition of origin, unlike by content, also spreads a flood of identical lines.
-    dealt = lines.selectExpr(*keys, "line", "spark_partition_id() AS origin")
-    body = join_lookup(dealt, files.select(*keys, "file_path", parts, expecting("line_count")), keys).selectExpr(
-        "file_path", "origin % parts AS part", "1L AS position", "line"
-    )
-    texts = union_all(headers, body).selectExpr(*_TARGET, "position", r"line || '\n' AS text")
-    _write(target, texts.repartition("target_hash"))
+    edition = target.edition
+    with _drafted(target.folder, _headed_texts(files, lines, keys, "0L")) as drafts:
+        if withdrawn is None:
+            edition.succeed(drafts, keep_others=False)
+        else:
+            edition.succeed(union_all(drafts, withdrawn), keep_others=True)
 
 
 def unpack_lines(target: TextFolder, lines: DataFrame, keep_numbers: bool = True) -> None:
-    """Write a line table out as the files that it describes.
+    """Write a line table out as the loose files that it describes.
 
     Where a number has no line, a blank one is written if ``keep_numbers`` is set, so that the other lines
     keep their numbers; otherwise nothing, so that the file keeps its number of lines.
@@ -57,21 +63,57 @@ def unpack_lines(target: TextFolder, lines: DataFrame, keep_numbers: bool = True
     skipped = "position - lag(position, 1, 0) OVER (PARTITION BY target_hash, target ORDER BY position) - 1"
     in_place = rf"IF(position = 0, '', repeat('\n', int({skipped})) || coalesce(line, '') || '\n')"
     text = in_place if keep_numbers else r"coalesce(line || '\n', '')"
-    _write(target, placed.repartition("target_hash").selectExpr("* EXCEPT (line)", f"{text} AS text"))
+    _write_loose(target.folder, placed.repartition("target_hash").selectExpr("* EXCEPT (line)", f"{text} AS text"))
+
+
+def _headed_texts(files: Lookup, lines: DataFrame, keys: Sequence[str], header_part: str) -> DataFrame:
+    parts = f"greatest(ceil(line_count / {rows_per_task(lines.sparkSession)}), 1) AS parts"
+    headers = files.rows.selectExpr("file_path", f"{header_part} AS part", "0L AS position", "header AS line")
+    # Dealing by partition of origin, unlike by content, also spreads a flood of identical lines.
+    dealt = lines.selectExpr(*keys, "line", "spark_partition_id() AS origin")
+    body = join_lookup(dealt, files.select(*keys, "file_path", parts, expecting("line_count")), keys).selectExpr(
+        "file_path", "origin % parts AS part", "1L AS position", "line"
+    )
+    texts = union_all(headers, body).selectExpr(*_TARGET, "position", r"line || '\n' AS text")
+    return texts.repartition("target_hash")
+
+
+def _write_loose(folder: Folder, texts: DataFrame) -> None:
+    with _drafted(folder, texts) as drafts:
+        _in_tasks(text_tasks.publish_drafts, folder, drafts)
 
 
-def _write(target: TextFolder, texts: DataFrame) -> None:
-    """Write texts that are partitioned by their target."""
-    folder = target.folder
+@contextmanager
+def _drafted(folder: Folder, texts: DataFrame) -> Iterator[DataFrame]:
+    """Write texts that are partitioned by their target, and give file_path, draft and bytes of each whole file."""
     with folder.workbench() as bench:
-        (
-            texts.sortWithinPartitions("target_hash", "target", "position")
-            .selectExpr("target", "text")
-            .mapInArrow(partial(text_tasks.write_drafts, folder.path, bench), text_tasks.DRAFT)
-            .repartition("file_path")
-            .sortWithinPartitions("file_path", "part")
-            .mapInArrow(partial(text_tasks.publish_drafts, folder.path), text_tasks.DRAFT)
-            .write.format("noop")
-            .mode("append")
-            .save()
-        )
+        ordered = texts.sortWithinPartitions("target_hash", "target", "position").select("target", "text")
+        drafts = ordered.mapInArrow(partial(text_tasks.write_drafts, folder.path, bench), text_tasks.DRAFT)
+        parts = Lookup.of(drafts, "count_if(part > 0) AS later_parts")
+        yield _put_together(folder, bench, parts.rows) if parts.measures["later_parts"] else parts.rows
+
+
+def _put_together(folder: Folder, bench: str, parts: DataFrame) -> DataFrame:
+    """Make one draft of the parts of each file, in the way that leaves least to a single task.
+
+    On a mounted file system, the sizes of the earlier parts add up to each part's offset, and all are put there side
+    by side. HDFS joins files by itself. Only where neither works does one task copy all the parts of a file.
+    """
+    whole = f"IF(count(*) OVER (PARTITION BY file_path) > 1, '{bench}/' || sha2(file_path, 256), draft) AS whole"
+    offset = "sum(bytes) OVER (PARTITION BY file_path ORDER BY part) - bytes AS offset"
+    placed = Lookup.of(parts.selectExpr("*", whole, offset), "count_if(whole != draft) AS moving")
+    moving, tasks = placed.rows.where("whole != draft"), max(placed.measures["moving"], 1)
+    if folder.is_mounted:
+        _in_tasks(text_tasks.place_parts, folder, moving.repartitionByRange(tasks, "whole", "part"))
+    elif folder.can_concatenate:
+        in_order = "sort_array(collect_list(struct(part, draft)) FILTER (WHERE bytes > 0)).draft"
+        for name, drafts in aggregate(moving, ["whole"], in_order).toLocalIterator():
+            folder.concatenate(drafts, name)
+    else:
+        together = moving.repartition(tasks, "whole").sortWithinPartitions("whole", "part")
+        _in_tasks(text_tasks.join_parts, folder, together)
+    return aggregate(placed.rows, ["file_path", "whole AS draft"], "sum(bytes) AS bytes")
+
+
+def _in_tasks(work: Callable, folder: Folder, rows: DataFrame) -> None:
+    rows.mapInArrow(partial(work, folder.path), text_tasks.DRAFT).write.format("noop").mode("append").save()

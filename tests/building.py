@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from skyferry.schemas import Schema, ddl
 from skyferry.sources.table import Table
+from skyferry.sources.text_reader import TextFolder
 
 
 class Crash(Exception):
@@ -40,6 +41,12 @@ def files_in(folder: Path) -> list[str]:
     return sorted(str(path.relative_to(folder)) for path in folder.rglob("*") if path.is_file())
 
 
+def texts_in(folder: TextFolder) -> dict[str, str]:
+    """The files that are in force, by their path within the folder, as another program would read them."""
+    files = tuples(folder.list_files(), "file_path", "location")
+    return {path.partition("/")[2]: Path(location.removeprefix("file:")).read_text() for path, location in files}
+
+
 @contextmanager
 def crashing_before_publish(table: Table) -> Iterator[None]:
     """Let changes to the table fail at the last moment, when all their files have been written."""

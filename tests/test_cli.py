@@ -36,6 +36,8 @@ def test_extract_migrate_and_verify(spark, run, tmp_path):
     frame(spark, SOURCE_COLUMN, columns).write.parquet(str(tmp_path / "source/source_columns.parquet"))
 
     assert [run(command) for command in ("extract first", "migrate", "audit")] == [0, 0, 1]
+    assert run(f"--output {tmp_path}/listed list-load-files") == 0
+    assert tuples(spark.read.parquet(f"{tmp_path}/listed"), "file_path") == [("load/first/ALPHA1/ALPHA1_7001.load",)]
     with embedded_database(spark) as database:
         with open(tmp_path / "migration.toml", "a") as config:
             config.write(f'[target_database]\nurl = "{database.url}"\nconnections = 2\n')
@@ -52,7 +54,7 @@ def test_loads_that_double_each_other_are_compacted(spark, run, tmp_path):
 def test_adopted_store_is_exported(spark, run, tmp_path):
     frame(spark, STORED_FACT, [fact(1.0), fact(2.0)]).write.parquet(f"{tmp_path}/old")
     assert [run(f"adopt {tmp_path}/old"), run(f"export {tmp_path}/exported")] == [0, 0]
-    assert [len(path.read_text().splitlines()) for path in tmp_path.glob("exported/velda40/*.load")] == [3]
+    assert [len(path.read_text().splitlines()) for path in tmp_path.glob("exported/**/velda40/*.load")] == [3]
 
 
 def test_faulty_catalog_fails_its_check(run, tmp_path, capsys):

@@ -5,6 +5,7 @@ from unittest.mock import patch
 
 import pytest
 
+from skyferry.operators.staging import audit_files, conversion_state, list_staged_files
 from skyferry.plans.extract import Extraction
 from skyferry.plans.migrate import Migration
 from skyferry.plans.replay import Replay
@@ -15,7 +16,7 @@ from skyferry.queries.statements import statement
 from skyferry.schemas import FACT
 from skyferry.settings import Settings
 from skyferry.sources.text_reader import TextFolder
-from tests.building import Crash, crashing_before_publish, files_in, put_file, tuples
+from tests.building import Crash, crashing_before_publish, files_in, put_file, texts_in, tuples
 from tests.comparison import assert_same_rows, duck, stated_result
 from tests.odd_rows import KEYS, load_line
 
@@ -46,8 +47,9 @@ def test_migration_is_a_dry_run_by_default(spark, migration, tmp_path):
         ("VELDA1_800002", "invalid_time", 0, 0),
         ("VELDA1_800003", "dry_run", 0, 0),
     ]
-    assert files_in(tmp_path / "load") == ["b/VELDA1/VELDA1_800001.load", "b/VELDA1/VELDA1_800003.load"]
-    assert (tmp_path / "load/b/VELDA1/VELDA1_800003.load").read_text() == "velda40\t1,2,3\t\n"
+    texts = texts_in(migration.load_files)
+    assert list(texts) == ["b/VELDA1/VELDA1_800001.load", "b/VELDA1/VELDA1_800003.load"]
+    assert texts["b/VELDA1/VELDA1_800003.load"] == "velda40\t1,2,3\t\n"
     assert tuples(spark.read.parquet(migration.reports.paths["models_without_spools"])) == [("KORVIK1",)]
     assert not (tmp_path / "store").exists()
 
@@ -62,15 +64,20 @@ def test_models_of_one_provider_add_to_each_other_and_a_second_run_adds_nothing(
     assert tuples(loading.store.read(), "level_from") == [(1.5,), (10.0,), (85000.0,)]
 
 
-def test_spoiled_spool_leaves_nothing_to_replay_and_other_load_files_stay(migration, tmp_path):
+def test_spoiled_spool_has_no_load_file_for_any_reader_and_other_load_files_stay(migration, tmp_path):
     migration.all_models()
-    other = (tmp_path / "load/b/VELDA2/VELDA2_800001.load").read_text()
+    others = texts_in(migration.load_files)
+    del others["b/VELDA1/VELDA1_800001.load"]
     put_file(tmp_path / "out/b/VELDA1/VELDA1_800001.out", f"{KEYS} TT FF", "2001 2 30 6 6 1 2")
     migration.model("VELDA1")
-    assert (tmp_path / "load/b/VELDA1/VELDA1_800001.load").read_text() == "withdrawn: invalid_time\n"
-    assert (tmp_path / "load/b/VELDA2/VELDA2_800001.load").read_text() == other
-    Replay(migration.load_files, migration.catalogs, migration.store, migration.reports).model("VELDA1")
-    assert migration.store.read().isEmpty()
+    assert texts_in(migration.load_files) == others
+
+    catalogs, store = migration.catalogs, migration.store
+    Replay(migration.load_files, catalogs, store, migration.reports).model("VELDA1")
+    assert store.read().isEmpty()
+    files = list_staged_files(migration.spools, migration.load_files, ["VELDA1"]).where("table_name = 'VELDA1_800001'")
+    assert tuples(conversion_state(files), "status") == [("unconverted",)]
+    assert tuples(audit_files(files, store.read(), catalogs), "load_files", "ok") == [(0, False)]
 
 
 def test_register_follows_a_migration_between_two_replays(migration):

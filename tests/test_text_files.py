@@ -1,10 +1,12 @@
 """Text files against literal text, so that reader and writer cannot agree on a mistake. The content is made up."""
 
 import os
+import uuid
 from datetime import datetime
 
 import pyarrow as pa
 import pytest
+from pyspark import SparkContext
 from pyspark.errors import PythonException
 
 from skyferry.functions.names import MODEL, FileKind
@@ -12,12 +14,13 @@ from skyferry.operators.staging import staged_names
 from skyferry.plans.migrate import Conversion
 from skyferry.schemas import FACT, LINE, SOURCE_COLUMN, SOURCE_ROW, STORED_FACT
 from skyferry.settings import ROWS_PER_TASK, Settings
-from skyferry.sources import text_tasks
+from skyferry.sources import text_reader, text_tasks
+from skyferry.sources.filesystem import Folder
 from skyferry.sources.load_files import WRITABLE, LoadFiles, export_facts
 from skyferry.sources.spools import read_tokens, spool_path, write_spools
 from skyferry.sources.text_reader import TextFolder
 from skyferry.sources.text_writer import unpack_lines
-from tests.building import files_in, frame, put_file, tuples
+from tests.building import files_in, frame, put_file, texts_in, tuples
 from tests.comparison import assert_same_rows
 from tests.odd_rows import fact, row, text_file
 
@@ -42,10 +45,12 @@ def test_paginated_spool_becomes_this_load_file(spark, catalogs, tmp_path):
     conversion = Conversion(
         TextFolder(spark, str(tmp_path / "out"), "out").read_lines(), catalogs, Settings(namespace="9,9")
     )
-    conversion.write_load_files(TextFolder(spark, str(tmp_path / "load"), "load"))
+    load_files = TextFolder(spark, str(tmp_path / "load"), "load")
+    conversion.write_load_files(load_files)
 
-    assert files_in(tmp_path / "load") == ["b1/VELDA1/VELDA1_800002.v2.load"]
-    first, *facts = (tmp_path / "load/b1/VELDA1/VELDA1_800002.v2.load").read_text().replace("\t", "|").splitlines()
+    texts = texts_in(load_files)
+    assert list(texts) == ["b1/VELDA1/VELDA1_800002.v2.load"]
+    first, *facts = texts["b1/VELDA1/VELDA1_800002.v2.load"].replace("\t", "|").splitlines()
     noon = "800002|2001-01-02T06:00:00+00|2001-01-02T12:00:00+00|2001-01-02T12:00:00+00"
     new_year = "800002|2001-12-30T00:00:00+00|2002-01-01T00:00:00+00|2002-01-01T00:00:00+00"
     assert first == "velda40|9,9|"
@@ -108,9 +113,10 @@ def test_file_of_many_parts_is_one_file_that_a_shorter_edition_replaces(spark, t
     configure(ROWS_PER_TASK, 10)
     for copies in (40, 3):
         facts = frame(spark, STORED_FACT, [fact(1.0)] * copies).repartition(4)
-        export_facts(TextFolder(spark, str(tmp_path), "load"), facts)
-        (name,) = files_in(tmp_path)
-        header, *lines = (tmp_path / name).read_text().splitlines()
+        folder = TextFolder(spark, str(tmp_path), "load")
+        export_facts(folder, facts)
+        (text,) = texts_in(folder).values()
+        header, *lines = text.splitlines()
         assert (header, len(lines), len(set(lines))) == ("velda40\t1,2,3\t", copies, 1)
 
 
@@ -166,14 +172,68 @@ def test_path_in_the_data_cannot_leave_the_folder(spark, tmp_path):
     assert files_in(tmp_path) == []
 
 
-def test_task_that_publishes_files_may_run_twice(tmp_path):
+@pytest.mark.parametrize("put_together", [text_tasks.place_parts, text_tasks.join_parts])
+def test_tasks_that_put_files_together_and_publish_them_may_run_twice(tmp_path, put_together):
     (tmp_path / "_bench").mkdir()
+    root = f"file:{tmp_path}"
     batches = [
         pa.record_batch({"target": ["0 out/a", "1 out/a"], "text": ["1\n", "2\n"]}),
         pa.record_batch({"target": ["1 out/a", "0 out/b"], "text": ["3\n", ""]}),
     ]
-    drafts = list(text_tasks.write_drafts(f"file:{tmp_path}", "_bench", batches))
-    for _ in range(2):
-        list(text_tasks.publish_drafts(f"file:{tmp_path}", drafts))
+    (drafts,) = text_tasks.write_drafts(root, "_bench", batches)
+    parts = pa.record_batch({"draft": drafts["draft"][:2], "whole": ["_bench/a"] * 2, "offset": [0, 2]})
+    wholes = pa.record_batch({"file_path": ["out/a", "out/b"], "draft": ["_bench/a", drafts["draft"][2].as_py()]})
+    for task, rows in [(put_together, parts)] * 2 + [(text_tasks.publish_drafts, wholes)] * 2:
+        list(task(root, [rows]))
     texts = {name: (tmp_path / name).read_text() for name in files_in(tmp_path) if not name.startswith("_bench")}
     assert texts == {"a": "1\n2\n3\n", "b": ""}
+
+
+@pytest.mark.parametrize("way", ["in_place", "by_the_file_system", "by_copying"])
+def test_parts_make_the_same_bytes_in_every_way(spark, tmp_path, configure, monkeypatch, way):
+    configure(ROWS_PER_TASK, 10)
+    folder = TextFolder(spark, str(tmp_path), "out")
+    monkeypatch.setattr(Folder, "is_mounted", way == "in_place")
+    if way == "by_the_file_system":
+        # Without its checksums, Hadoop's local file system offers the same operation as HDFS.
+        folder.folder._fs = folder.folder._fs.getRawFileSystem()
+    assert folder.folder.can_concatenate == (way == "by_the_file_system")
+    files = {"large": [f"{number} {'é' * number}" for number in range(125)], "small": ["x"], "two": ["y"] * 11}
+    lines = [line for name in files for line in text_file(f"out/{name}", *files[name])]
+    unpack_lines(folder, frame(spark, LINE, lines))
+    assert {name: (tmp_path / name).read_text().splitlines() for name in files_in(tmp_path)} == files
+
+
+def noting_each_call(task, notes):
+    """The task, which now also leaves a file with the number of rows that it was given."""
+
+    def noted(root, batches):
+        batches = list(batches)
+        (notes / uuid.uuid4().hex).write_text(str(sum(batch.num_rows for batch in batches)))
+        return task(root, batches)
+
+    notes.mkdir()
+    return noted
+
+
+def test_each_part_of_a_large_spool_is_placed_by_a_task_of_its_own(spark, tmp_path, configure, monkeypatch):
+    configure(ROWS_PER_TASK, 100)
+    monkeypatch.setattr(text_tasks, "place_parts", noting_each_call(text_tasks.place_parts, tmp_path / "notes"))
+    rows = frame(spark, SOURCE_ROW, [row("M_1", year, 1, 1, 0, 0) for year in range(1000)]).repartition(10)
+    folder = TextFolder(spark, str(tmp_path / "out"), "out")
+    write_spools(folder, rows, frame(spark, SOURCE_COLUMN, [("M_1", 1, "AAR")]), spool_path(MODEL))
+    header, *lines = (tmp_path / "out/M/M_1.out").read_text().splitlines()
+    assert (header, sorted(map(int, lines))) == ("AAR", list(range(1000)))
+    assert [note.read_text() for note in (tmp_path / "notes").iterdir()] == ["1"] * 10
+
+
+def test_whole_tree_is_listed_by_many_tasks_and_empty_files_are_seen(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 16)
+    monkeypatch.setattr(text_reader, "list_entries", noting_each_call(text_tasks.list_entries, tmp_path / "notes"))
+    names = ["top", "a/very/deep/one", *(f"b{batch}/M{model}/M_1.out" for batch in range(3) for model in range(40))]
+    for name in [*names, "_hidden/M/x", "b0/.x"]:
+        put_file(tmp_path / "out" / name)
+    listed = TextFolder(spark, str(tmp_path / "out"), "out").list_files()
+    assert tuples(listed, "file_path", "bytes") == sorted((f"out/{name}", 0) for name in names)
+    folders_per_task = [int(note.read_text()) for note in (tmp_path / "notes").iterdir()]
+    assert len(folders_per_task) >= 16 and max(folders_per_task) <= 8
