@@ -30,6 +30,13 @@ from skyferry.streaming.ingest import SpoolIngest
 
 SHOWN_ROWS = 50
 
+SELECTORS = {
+    "--models": {"nargs": "+", "help": "only these models; by default all"},
+    "--table": {"help": "only this table"},
+    "--spool": {"help": "only this spool"},
+    "--failed": {"action": "store_true", "help": "only the tables that could not be read for this batch before"},
+}
+
 
 class ChecksFailed(Exception):
     """A check found something wrong; ``rows`` tell what."""
@@ -45,9 +52,15 @@ def check_catalogs(site: Deployment, _: Namespace) -> DataFrame:
 
 
 def extract(site: Deployment, arguments: Namespace) -> DataFrame:
-    """Write the source's tables as a batch of spools."""
+    """Write the source's tables as a batch of spools, carrying on past those that cannot be read."""
     job = Extraction(site.source, site.catalogs, site.spools(arguments.batch), site.reports, site.settings)
-    return _by_status(job.table(arguments.table) if arguments.table else job.models(_models(site, arguments)))
+    if arguments.failed:
+        outcomes = job.failed_tables()
+    else:
+        outcomes = job.table(arguments.table) if arguments.table else job.models(_models(site, arguments))
+    if not outcomes.where("status = 'failed'").isEmpty():
+        raise ChecksFailed(_by_status(outcomes))
+    return _by_status(outcomes)
 
 
 def migrate(site: Deployment, arguments: Namespace) -> DataFrame:
@@ -193,11 +206,11 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(run=run)
         selection = subparser.add_mutually_exclusive_group()
         for selector in selectors:
-            selection.add_argument(selector, nargs="+" if selector == "--models" else None, help="default: all models")
+            selection.add_argument(selector, **SELECTORS[selector])
         return subparser
 
     command(check_catalogs)
-    command(extract, "--models", "--table").add_argument(
+    command(extract, "--models", "--table", "--failed").add_argument(
         "batch", help="the folder below the spools that this run fills"
     )
     command(migrate, "--models", "--spool").add_argument("--load", action="store_true", help="without this, a dry run")

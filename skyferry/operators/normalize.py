@@ -19,7 +19,7 @@ from skyferry.operators.relational import aggregate, compute_once
 from skyferry.operators.screening import ACCEPTED, screen_tables
 from skyferry.schemas import FACT, FACT_KEY, LEVEL_COLUMN, TIME_COLUMNS
 from skyferry.settings import DEFAULTS, Settings
-from skyferry.sources.archive import SourceCopy
+from skyferry.sources.archive import StackedSource
 
 # What the conversion needs to know about a row's table, and what ``place_rows`` makes of it.
 TABLE_CONTEXT = ("dataprovider", "station", "fromtime", "geom", "sixth_column")
@@ -108,7 +108,7 @@ def cells_to_facts(cells: DataFrame, catalogs: Catalogs, settings: Settings) ->
 class Normalization:
     """A source, screened once, and the facts that the load rules make of it."""
 
-    def __init__(self, source: SourceCopy, catalogs: Catalogs, settings: Settings = DEFAULTS):
+    def __init__(self, source: StackedSource, catalogs: Catalogs, settings: Settings = DEFAULTS):
         catalogs.check()
         self.source = source
         self.catalogs = catalogs

@@ -1,13 +1,16 @@
 """Short forms for the relational steps that every operator uses."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from skyferry.functions.sql import commas, quoted
-from skyferry.schemas import Schema
+from skyferry.schemas import Schema, ddl
 
 
 def aggregate(rows: DataFrame, keys: Iterable[str], *measures: str) -> DataFrame:
@@ -68,3 +71,11 @@ def conform(rows: DataFrame, schema: Schema) -> DataFrame:
 
 def empty(spark: SparkSession, schema: Schema) -> DataFrame:
     return conform(spark.range(0).limit(0), schema)
+
+
+def small_table(spark: SparkSession, schema: Schema, rows: Sequence[Sequence]) -> DataFrame:
+    """Rows of names or settings, given in the schema's order."""
+    if not rows:
+        return empty(spark, schema)
+    struct = StructType.fromDDL(ddl(schema))
+    return spark.createDataFrame(pa.table(list(map(list, zip(*rows))), schema=to_arrow_schema(struct)), struct)

@@ -3,19 +3,12 @@
 from pyspark.sql import DataFrame
 
 from skyferry.functions.names import FILE_TABLE
+from skyferry.functions.sql import commas, quoted
 from skyferry.operators.lookup import Lookup, join_lookup, narrow_to
+from skyferry.operators.normalize import value_columns
 from skyferry.operators.relational import aggregate, join_large, union_all
 from skyferry.operators.screening import ACCEPTED
-from skyferry.schemas import (
-    FACT_KEY,
-    LEVEL_COLUMN,
-    LEVEL_KEY,
-    PLACE_KEY,
-    RUN_KEY,
-    SOURCE_ROW,
-    TIME_COLUMNS,
-    VALUE_COLUMNS,
-)
+from skyferry.schemas import FACT_KEY, LEVEL_COLUMN, LEVEL_KEY, PLACE_KEY, RUN_KEY, TIME_COLUMNS
 from skyferry.sources.load_files import GOOD
 
 # A store keeps about seven digits.
@@ -23,12 +16,21 @@ STORE_PRECISION = 1e-6
 
 
 def compare_spools_with_source(spool_rows: DataFrame, source_rows: DataFrame) -> DataFrame:
-    """Per spool, its lines by what the source says: the same to two decimals, other values, or no such forecast."""
+    """Per spool, its lines by what the source says: the same to two decimals, other values, or no such forecast.
+
+    Every value column of either side is compared; one that the other side lacks is null there.
+    """
     forecast = ["table_name", *TIME_COLUMNS, LEVEL_COLUMN]
+    names = sorted({*value_columns(spool_rows.drop("file_path")), *value_columns(source_rows)})
+
+    def numbers(rows: DataFrame, form: str) -> str:
+        columns = (form.format(quoted(name)) if name in rows.columns else "double(NULL)" for name in names)
+        return f"array({commas(columns)}) AS numbers"
+
     same_days = narrow_to(source_rows, spool_rows, ["table_name", "aar", "mnd", "dag"])
-    rounded = same_days.selectExpr(*forecast, *(f"round({column}, 2) AS {column}" for column in VALUE_COLUMNS))
-    known = Lookup.of(rounded.distinct())
-    lines = join_lookup(spool_rows, known.select("*", "true AS same"), SOURCE_ROW, "left")
+    known = Lookup.of(same_days.selectExpr(*forecast, numbers(source_rows, "round({}, 2)")).distinct())
+    lines = spool_rows.selectExpr("file_path", *forecast, numbers(spool_rows, "{}"))
+    lines = join_lookup(lines, known.select("*", "true AS same"), [*forecast, "numbers"], "left")
     lines = join_lookup(lines, known.select(*forecast, "true AS in_source").distinct(), forecast, "left")
     return aggregate(
         lines,

@@ -6,13 +6,14 @@ from functools import cached_property
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import NumericType
 
 from skyferry import schemas
 from skyferry.catalogs import Catalogs
 from skyferry.functions.times import on_days
 from skyferry.operators.lookup import Lookup, join_lookup
-from skyferry.operators.relational import aggregate, conform
+from skyferry.operators.relational import aggregate
+from skyferry.sources.isolation import Fetched, with_read_columns
+from skyferry.sources.source_files import SourceFiles
 
 TABLES = {
     "forecast_rows": schemas.SOURCE_ROW,
@@ -40,6 +41,9 @@ class Source(Protocol):
     def read(self, tables: Lookup, row_filter: str | None = None) -> DataFrame:
         """The rows of the named tables that meet the filter, in one DataFrame with a ``table_name`` column."""
 
+    def fetch(self, tables: Lookup, row_filter: str | None = None) -> Fetched:
+        """``read`` that carries on past what cannot be read, and tells what that was. Other tables may be included."""
+
     def read_days(self, tables: Lookup, days: Collection[tuple[int, int]]) -> DataFrame:
         """``read`` for the rows of any year that have one of these pairs of month and day."""
 
@@ -47,8 +51,7 @@ class Source(Protocol):
         """The named tables' ``source_rows`` per table_name, aar, niva and prog, counted where they live."""
 
 
-@dataclass(frozen=True)
-class SourceCopy:
+class StackedSource:
     """All source tables stacked into ``rows``, with their dictionary."""
 
     rows: DataFrame
@@ -64,6 +67,26 @@ class SourceCopy:
         return aggregate(self.read(tables), ["table_name", "aar", "niva", "prog"], "count(*) AS source_rows")
 
 
+@dataclass(frozen=True)
+class SourceCopy(StackedSource):
+    """A source whose rows are at hand."""
+
+    rows: DataFrame
+    columns: DataFrame
+
+    def fetch(self, tables: Lookup, row_filter: str | None = None) -> Fetched:
+        rows = self.read(tables, row_filter)
+        return Fetched(rows, with_read_columns(aggregate(rows, ["table_name"], "count(*) AS row_count"), rows.columns))
+
+
+class ParquetSource(SourceFiles, StackedSource):
+    """A source in the Parquet files at or below ``path``."""
+
+    def __init__(self, spark: SparkSession, path: str, columns: DataFrame):
+        super().__init__(spark, path)
+        self.columns = columns
+
+
 class Archive(Mapping[str, DataFrame]):
     """The tables ``<folder>/<name>.parquet`` by name. A table need not exist until it is asked for."""
 
@@ -75,6 +98,8 @@ class Archive(Mapping[str, DataFrame]):
         return f"{self.folder}/{name}.parquet"
 
     def __getitem__(self, name: str) -> DataFrame:
+        if name == "forecast_rows":
+            return SourceFiles(self.spark, self.path(name)).rows
         return self.spark.read.schema(schemas.ddl(TABLES[name])).parquet(self.path(name))
 
     def __iter__(self) -> Iterator[str]:
@@ -88,10 +113,5 @@ class Archive(Mapping[str, DataFrame]):
         return Catalogs(self)
 
     @cached_property
-    def source(self) -> SourceCopy:
-        """The source with its usual columns and with every further numeric one that its files have."""
-        found = self.spark.read.parquet(self.path("forecast_rows"))
-        rows = found.toDF(*map(str.lower, found.columns))
-        numeric = (field.name for field in rows.schema if isinstance(field.dataType, NumericType))
-        further = {name: "double" for name in numeric if name not in schemas.SOURCE_ROW}
-        return SourceCopy(conform(rows, schemas.SOURCE_ROW | further), self["source_columns"])
+    def source(self) -> ParquetSource:
+        return ParquetSource(self.spark, self.path("forecast_rows"), self["source_columns"])

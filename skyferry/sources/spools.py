@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from skyferry.catalogs import Catalogs
 from skyferry.functions.names import FILE_TABLE, FileKind, is_staged, path_segment
-from skyferry.functions.sql import commas, literal, matches, quoted, text_array
+from skyferry.functions.sql import commas, literal, matches, one_of, quoted, text_array
 from skyferry.functions.text import (
     DECIMAL_PATTERN,
     number_or_null,
@@ -29,6 +29,7 @@ from skyferry.operators.relational import aggregate, compute_once
 from skyferry.operators.screening import ACCEPTED, NAME_FAULT, identify
 from skyferry.schemas import KEY_HEADER, LEVEL_COLUMN, TIME_COLUMNS, VALUE_COLUMNS
 from skyferry.settings import DEFAULTS, Settings
+from skyferry.sources.scratch import checkpoint
 from skyferry.sources.text_reader import TextFolder
 from skyferry.sources.text_writer import write_files
 
@@ -181,16 +182,25 @@ def union_spools(lines: DataFrame, files: Lookup, catalogs: Catalogs) -> DataFra
 def spool_rows_by_name(lines: DataFrame, files: Lookup) -> DataFrame:
     """The data lines of the accepted files as the source rows that they were written from, with file_path.
 
-    Unlike ``union_spools``, this takes the level from wherever its column stands, as the source does.
+    There is a column for every name in any header. Unlike ``union_spools``, this takes the level from wherever its
+    column stands, as the source does.
     """
-    named = (LEVEL_COLUMN, *VALUE_COLUMNS)
-    accepted = files.where(ACCEPTED).select("file_path", "table_name", *_positions(named), _EXPECTED_LINES)
+    accepted = files.where(ACCEPTED)
+    named = (LEVEL_COLUMN, *_value_columns_of(accepted.rows))
+    accepted = accepted.select("file_path", "table_name", *_positions(named), _EXPECTED_LINES)
     rows = compute_once(_with_time_columns(join_lookup(lines.where(_IS_DATA), accepted, ["file_path"])), _NUMBERS)
     return rows.selectExpr(
-        "file_path", "table_name", *TIME_COLUMNS, *(f"{_number_at(column)} AS {column}" for column in named)
+        "file_path", "table_name", *TIME_COLUMNS, *(f"{_number_at(column)} AS {quoted(column)}" for column in named)
     )
 
 
+def _value_columns_of(files: DataFrame) -> list[str]:
+    """The usual value columns, and the source's name for each further one that some file has among its ``columns``."""
+    known = [*_INTEGER_COLUMNS, *VALUE_COLUMNS, *map(str.lower, HEADINGS.values())]
+    names = files.selectExpr("explode(columns) AS name").selectExpr("lower(name) AS name").distinct()
+    return [*VALUE_COLUMNS, *sorted(name for (name,) in names.where(f"NOT {one_of('name', known)}").collect())]
+
+
 def _positions(columns: Iterable[str]) -> list[str]:
     """Per file, where each column stands in the header, counted from 1; a spool's own heading comes first."""
 
@@ -200,11 +210,11 @@ def _positions(columns: Iterable[str]) -> list[str]:
     def either_position(name: str) -> str:
         return f"coalesce({position(HEADINGS[name])}, {position(name)})" if name in HEADINGS else position(name)
 
-    return [f"{either_position(column.upper())} AS at_{column}" for column in columns]
+    return [f"{either_position(column.upper())} AS {quoted('at_' + column)}" for column in columns]
 
 
 def _number_at(column: str) -> str:
-    return f"get(numbers, at_{column} - 1)"
+    return f"get(numbers, {quoted('at_' + column)} - 1)"
 
 
 def spool_path(folder: str) -> str:
@@ -212,16 +222,23 @@ def spool_path(folder: str) -> str:
     return f"'out/' || {path_segment(folder)} || '/' || {path_segment('table_name')} || '.out'"
 
 
-def write_spools(target: TextFolder, rows: DataFrame, columns: DataFrame, file_path: str) -> Lookup:
+def write_spools(
+    target: TextFolder, rows: DataFrame, columns: DataFrame, file_path: str, counts: DataFrame | None = None
+) -> Lookup:
     """Write one spool per table that is in the dictionary and has rows, with the table's own columns in order.
 
-    Values get two decimals. The earlier spool of a table that has no rows now is replaced by a bare header.
+    Values get two decimals. The earlier spool of a table that has no rows now is replaced by a bare header. A caller
+    that knows table_name and line_count already may pass these ``counts``; then only their tables are written.
     Returns table_name, file_path and line_count of the spools with rows.
     """
     names = [*_INTEGER_COLUMNS, *value_columns(rows)]
-    counts = aggregate(rows, ["table_name"], "count(*) AS row_count")
-    tables = _spool_layouts(columns, names).join(counts, "table_name", "left")
-    spools = Lookup.of(tables.selectExpr("*", f"{file_path} AS file_path", "coalesce(row_count, 0) AS line_count"))
+    tables = _spool_layouts(columns, names)
+    if counts is None:
+        found = aggregate(rows, ["table_name"], "count(*) AS line_count")
+        tables = tables.join(found, "table_name", "left").fillna(0, ["line_count"])
+    else:
+        tables = tables.join(counts, "table_name")
+    spools = Lookup.of(tables.selectExpr("*", f"{file_path} AS file_path"))
 
     number = "get(numbers, index)"
     field = or_na(f"IF(index < {len(_INTEGER_COLUMNS)}, string(int({number})), {two_decimals(number)})")
@@ -247,13 +264,14 @@ def _spool_layouts(columns: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def read_written_spools(lines: DataFrame) -> DataFrame:
     """Spools whose first line is their only header, unscreened, as source rows with file_path and header."""
-    headers = lines.where("line_no = 1").selectExpr("file_path", f"{tokens('line')} AS columns")
-    positions = _positions(_INTEGER_COLUMNS + VALUE_COLUMNS)
+    headers = checkpoint(lines.where("line_no = 1").selectExpr("file_path", f"{tokens('line')} AS columns"))
+    values = _value_columns_of(headers)
+    positions = _positions([*_INTEGER_COLUMNS, *values])
     files = Lookup.of(headers.selectExpr("file_path", "array_join(columns, ' ') AS header", *positions))
     data = compute_once(lines.where("line_no > 1").selectExpr("file_path", _TOKENS), _NUMBERS)
     return join_lookup(data, files, ["file_path"]).selectExpr(
         "file_path",
         "header",
         *(f"int({_number_at(column)}) AS {column}" for column in _INTEGER_COLUMNS),
-        *(f"{_number_at(column)} AS {column}" for column in VALUE_COLUMNS),
+        *(f"{_number_at(column)} AS {quoted(column)}" for column in values),
     )

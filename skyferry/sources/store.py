@@ -6,10 +6,12 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyferry.functions.sql import quoted
 from skyferry.functions.times import LEAD_HOURS, VALID_YEAR
 from skyferry.operators.lookup import Lookup, join_lookup, key_ranges, with_keys_of
-from skyferry.operators.relational import join_large, union_all
-from skyferry.schemas import FACT, FACT_KEY, GROUP, PLACE_KEY, RUN_KEY, STORED_FACT
+from skyferry.operators.relational import empty, join_large, union_all
+from skyferry.schemas import FACT, FACT_KEY, GROUP, PLACE_KEY, RUN_KEY, STORED_FACT, Schema, ddl
+from skyferry.sources.filesystem import Folder, glob_escape
 from skyferry.sources.table import Step, Table
 
 # Where a row came from and how it got here; null in rows that other writers left. The last two are set
@@ -106,7 +108,14 @@ class Reports:
 
     def write(self, name: str, rows: DataFrame, *partition_by: str) -> DataFrame:
         """Write a report and return it as read from its files."""
-        path = f"{self._folder}/{name}/run={datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        path = f"{self._folder}/{name}/run={datetime.now(UTC):%Y%m%dT%H%M%S.%f}-{uuid.uuid4().hex[:8]}"
         rows.write.partitionBy(*partition_by).parquet(path)
         self.paths[name] = path
-        return rows.sparkSession.read.schema(rows.schema).parquet(path).selectExpr(*rows.columns)
+        return rows.sparkSession.read.schema(rows.schema).parquet(path).selectExpr(*map(quoted, rows.columns))
+
+    def history(self, spark: SparkSession, name: str, schema: Schema) -> DataFrame:
+        """The rows of all runs of a report. Of two runs, the later has the greater ``run``."""
+        runs, schema = Folder(spark, f"{self._folder}/{name}"), {**schema, "run": "string"}
+        if not runs.glob("run=*"):
+            return empty(spark, schema)
+        return spark.read.schema(ddl(schema)).parquet(glob_escape(runs.path))

@@ -110,6 +110,7 @@ class RowNormalizer(StreamJob):
         Unlike ``dropDuplicates``, an aggregation merges copies before the shuffle, so a row that is repeated
         without end does not swamp a task. The clock is the batch's, and the same when a batch runs again.
         """
+        self.quarantine = self.table("quarantine", {**dict(stream.dtypes), "reason": "string"})
         timed = stream.selectExpr("*", "current_timestamp() AS batch_time")
         seen = aggregate(timed, map(quoted, stream.columns), "min(batch_time) = max(batch_time) AS is_new")
         return seen.where("is_new").drop("is_new")

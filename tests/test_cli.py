@@ -3,6 +3,8 @@
 import shutil
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from skyferry import cli
@@ -45,6 +47,17 @@ def test_extract_migrate_and_verify(spark, run, tmp_path):
             assert run(command) == 0, command
 
 
+def test_unreadable_table_fails_the_extraction_until_it_is_fetched(spark, run, tmp_path):
+    columns = [("ALPHA1_7001", number, name) for number, name in enumerate(KEYS.split(), 1)]
+    frame(spark, SOURCE_COLUMN, columns).write.parquet(str(tmp_path / "source/source_columns.parquet"))
+    file = tmp_path / "source/forecast_rows.parquet/table_name=ALPHA1_7001/0.parquet"
+    put_file(file, "not Parquet, on purpose")
+    assert run("extract first") == 1
+    pq.write_table(pa.table({"aar": [2001]}), file)
+    assert run("extract first --failed") == 0
+    assert (tmp_path / "out/first/ALPHA1/ALPHA1_7001.out").read_text() == f"{KEYS}\n2001 NA NA NA NA\n"
+
+
 def test_loads_that_double_each_other_are_compacted(spark, run, tmp_path):
     put_file(tmp_path / "out/first/ALPHA1/ALPHA1_7001.out", f"{KEYS} TT", "2001 1 3 6 6 1")
     assert [run(command) for command in ("watch", "resume", f"--output {tmp_path}/counts compact")] == [0, 0, 0]
