@@ -1,4 +1,4 @@
-"""The four small tables that steer a migration: stations, providers, parameters and levels."""
+"""The small tables that steer a migration: stations, providers, parameters, levels and, optionally, unit rules."""
 
 from collections import ChainMap
 from collections.abc import Mapping
@@ -7,9 +7,11 @@ from functools import cached_property
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from skyferry.functions.units import ADDEND, FACTOR
+from skyferry.functions.units import STANDARD_ADDEND, STANDARD_FACTOR
 from skyferry.operators.relational import aggregate, union_all
 from skyferry.settings import broadcast_bytes
+from skyferry.sources.scratch import checkpoint
+from skyferry.units import CatalogError, Units
 
 KEYS = {
     "station_catalog": "synop",
@@ -19,16 +21,13 @@ KEYS = {
 }
 
 
-class CatalogError(ValueError):
-    """A catalog would break or distort a migration."""
-
-
 class Catalogs:
     """Checked and measured catalogs, ready to be joined.
 
     ``tables`` maps ``station_catalog``, ``provider_catalog``, ``parameter_catalog`` and ``level_catalog``
-    to DataFrames. Each is checked when a job first builds on it, so a repeated key or an unknown pair of
-    units stops the job before it has read any forecast. A catalog's size decides only whether it is broadcast.
+    to DataFrames, and ``unit_catalog`` too if there are rules beyond the standard ones. Each is checked when a job
+    first builds on it, so a repeated key, a pair of units that no rules connect or a contradiction among these stops
+    the job before it has read any forecast. A catalog's size decides only whether it is broadcast.
     """
 
     def __init__(self, tables: Mapping[str, DataFrame]):
@@ -41,6 +40,11 @@ class Catalogs:
     def with_parameters(self, parameters: DataFrame) -> "Catalogs":
         return Catalogs(ChainMap({"parameter_catalog": parameters}, self._tables))
 
+    def with_more_parameters(self, parameters: DataFrame) -> "Catalogs":
+        """These parameters, and those of the present catalog that have other codes."""
+        others = self._tables["parameter_catalog"].join(parameters, "code", "anti")
+        return self.with_parameters(union_all(others, parameters))
+
     def check(self, *names: str) -> None:
         """Check the named catalogs now, or all four, in one small job."""
         tables = {name: self._tables[name] for name in names or KEYS if name not in self._checked}
@@ -49,9 +53,14 @@ class Catalogs:
         entries = union_all(*(_keys_and_faults(name, table) for name, table in tables.items()))
         for summary in _summarize(entries).collect():
             _require_sound(summary)
-            self._checked[summary.catalog] = (tables[summary.catalog], summary)
+            self._checked[summary.catalog] = (self._with_conversions(tables.pop(summary.catalog), summary), summary)
         for name, table in tables.items():
-            self._checked.setdefault(name, (table, Row(size=0, keys=[])))
+            summary = Row(catalog=name, size=0, keys=[], other_units=False)
+            self._checked[name] = (self._with_conversions(table, summary), summary)
+
+    @cached_property
+    def units(self) -> Units:
+        return Units(self._tables["parameter_catalog"].sparkSession, self._unit_rules)
 
     @property
     def models(self) -> list[str]:
@@ -82,8 +91,8 @@ class Catalogs:
             "valueparametername AS value_parameter",
             "groundlevelparametername AS ground_name",
             "groundlevel AS ground_level",
-            f"{FACTOR} AS factor",
-            f"{ADDEND} AS addend",
+            "factor",
+            "addend",
         )
 
     @cached_property
@@ -93,10 +102,40 @@ class Catalogs:
             "level_catalog",
             "code AS sixth_column",
             "levelparametername AS level_name",
-            f"{FACTOR} AS level_factor",
-            f"{ADDEND} AS level_addend",
+            "factor AS level_factor",
+            "addend AS level_addend",
         )
 
+    @property
+    def value_units(self) -> DataFrame:
+        """Each value parameter's ``name``, and as ``source_unit`` the unit that its least code is stored in"""
+        return self._stored_units("parameter_catalog", "valueparametername")
+
+    @property
+    def level_units(self) -> DataFrame:
+        """The same for the level parameters"""
+        return self._stored_units("level_catalog", "levelparametername")
+
+    @cached_property
+    def _unit_rules(self) -> DataFrame | None:
+        return self._tables.get("unit_catalog")
+
+    def _with_conversions(self, table: DataFrame, summary: Row) -> DataFrame:
+        """Add factor and addend. Nothing is derived if there are only the standard rules and these suffice."""
+        if "unit" not in table.columns:
+            return table
+        if self._unit_rules is None and not summary.other_units:
+            return table.selectExpr("*", f"{STANDARD_FACTOR} AS factor", f"{STANDARD_ADDEND} AS addend")
+        converted = checkpoint(self.units.attach(table))
+        if entry := converted.where("factor IS NULL").orderBy("source_unit", "unit").first():
+            raise CatalogError(f"{summary.catalog} needs an unknown conversion: {entry.source_unit} to {entry.unit}")
+        return converted
+
+    def _stored_units(self, catalog: str, name: str) -> DataFrame:
+        self.check(catalog)
+        least = "min_by(coalesce(unit, source_unit), code) AS source_unit"
+        return aggregate(self._checked[catalog][0], [f"{name} AS name"], least)
+
     def _keys(self, name: str) -> list[str]:
         self.check(name)
         return sorted(self._checked[name][1]["keys"])
@@ -109,11 +148,11 @@ class Catalogs:
 
 
 def _keys_and_faults(name: str, catalog: DataFrame) -> DataFrame:
-    unknown = f"CASE WHEN {FACTOR} IS NULL THEN source_unit || ' to ' || unit END"
+    other_units = f"{STANDARD_FACTOR} IS NULL" if "unit" in catalog.columns else "false"
     return catalog.selectExpr(
         f"'{name}' AS catalog",
         f"{KEYS[name]} AS key",
-        f"{unknown if 'unit' in catalog.columns else 'string(NULL)'} AS unknown_units",
+        f"{other_units} AS other_units",
         f"octet_length(string(struct(*))) + {8 * (len(catalog.columns) + 1)} AS size",
     )
 
@@ -121,7 +160,7 @@ def _keys_and_faults(name: str, catalog: DataFrame) -> DataFrame:
 def _summarize(entries: DataFrame) -> DataFrame:
     """One row per catalog. Only models and codes are listed, because plans are built from these names."""
     keys = aggregate(
-        entries, ["catalog", "key"], "count(*) AS uses", "sum(size) AS size", "min(unknown_units) AS units"
+        entries, ["catalog", "key"], "count(*) AS uses", "sum(size) AS size", "bool_or(other_units) AS other_units"
     )
     return aggregate(
         keys,
@@ -129,7 +168,7 @@ def _summarize(entries: DataFrame) -> DataFrame:
         "sum(size) AS size",
         "bool_or(key IS NULL) AS lacks_key",
         "min(key) FILTER (WHERE uses > 1) AS repeated_key",
-        "min(units) AS unknown_units",
+        "bool_or(other_units) AS other_units",
         "collect_list(key) FILTER (WHERE catalog IN ('provider_catalog', 'parameter_catalog')) AS keys",
     )
 
@@ -140,5 +179,3 @@ def _require_sound(summary: Row) -> None:
         raise CatalogError(f"{name} has an entry without {KEYS[name]}")
     if summary.repeated_key is not None:
         raise CatalogError(f"{name} repeats {KEYS[name]} {summary.repeated_key}")
-    if summary.unknown_units:
-        raise CatalogError(f"{name} needs an unknown conversion: {summary.unknown_units}")

@@ -13,6 +13,7 @@ from skyferry.operators.normalize import Normalization
 from skyferry.operators.staging import audit_files, list_staged_files, staged_names
 from skyferry.plans import maintain
 from skyferry.plans.database_load import load_into_database, read_loaded_facts
+from skyferry.plans.export import export_in_units
 from skyferry.plans.extract import Extraction
 from skyferry.plans.migrate import Migration
 from skyferry.plans.replay import Replay
@@ -22,7 +23,7 @@ from skyferry.queries.index import all_queries
 from skyferry.session import build_session
 from skyferry.settings import OUTPUT_DIR
 from skyferry.sources.archive import SourceCopy
-from skyferry.sources.catalog_files import find_faults, read_catalog_lines
+from skyferry.sources.catalog_files import check_catalog_files, read_catalog_lines
 from skyferry.sources.load_files import LoadFiles, export_facts, summarize_export
 from skyferry.sources.scratch import materialize, temporary_scratch
 from skyferry.sources.text_reader import TextFolder
@@ -48,7 +49,7 @@ class ChecksFailed(Exception):
 
 def check_catalogs(site: Deployment, _: Namespace) -> DataFrame:
     """Find the faults in the catalog files."""
-    return _require_none(find_faults(read_catalog_lines(site.spark, site.config["catalogs"])))
+    return _require_none(check_catalog_files(read_catalog_lines(site.spark, site.config["catalogs"])))
 
 
 def extract(site: Deployment, arguments: Namespace) -> DataFrame:
@@ -170,6 +171,13 @@ def export(site: Deployment, arguments: Namespace) -> DataFrame:
     return site.reports.write("export", summarize_export(folder))
 
 
+def deliver(site: Deployment, arguments: Namespace) -> DataFrame:
+    """Write the migrated facts as a table in the given units."""
+    stored = site.store.read()
+    facts = export_in_units(stored, site.catalogs, arguments.units, arguments.folder, site.reports, site.settings)
+    return facts.groupBy("value_parameter", "value_unit").count()
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     """Run a command. The exit status is 1 if a check found something wrong."""
     arguments = _parser().parse_args(argv)
@@ -177,18 +185,18 @@ def main(argv: Sequence[str] | None = None) -> int:
     if arguments.command == "query":
         if arguments.keep_in:
             spark.conf.set(OUTPUT_DIR, arguments.keep_in)
-        _deliver(all_queries()[arguments.name](spark, arguments.data_dir), arguments.output)
+        _output(all_queries()[arguments.name](spark, arguments.data_dir), arguments.output)
         return 0
     with temporary_scratch(spark):
         try:
-            _deliver(arguments.run(Deployment(spark, arguments.config), arguments), arguments.output)
+            _output(arguments.run(Deployment(spark, arguments.config), arguments), arguments.output)
         except ChecksFailed as failure:
-            _deliver(failure.rows, arguments.output)
+            _output(failure.rows, arguments.output)
             return 1
     return 0
 
 
-def _deliver(rows: DataFrame, output: str | None) -> None:
+def _output(rows: DataFrame, output: str | None) -> None:
     if output:
         rows.write.parquet(output)
     else:
@@ -221,6 +229,9 @@ def _parser() -> argparse.ArgumentParser:
         command(run, "--models")
     for run in (adopt, export):
         command(run).add_argument("folder")
+    delivery = command(deliver)
+    delivery.add_argument("folder")
+    delivery.add_argument("units", nargs="+", help="the wanted units; of two that a value can reach, the first")
     for run in (resume, repair, purge, compact):
         command(run)
     query = commands.add_parser("query", help="Run a query on a folder of Parquet tables.")

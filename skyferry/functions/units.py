@@ -4,27 +4,30 @@ import math
 
 from skyferry.functions.sql import literal
 
-# (source unit, catalog unit): (factor, addend). Add a line to support another pair.
-CONVERSIONS = {
-    ("celsius", "kelvin"): (1.0, 273.15),
-    ("degrees", "radians"): (math.pi / 180, 0.0),
-    ("mm", "m"): (0.001, 0.0),
-    ("hPa", "Pa"): (100.0, 0.0),
-}
+# The rules that every unit catalog starts with: source unit, unit, factor and addend.
+STANDARD_RULES = [
+    ("celsius", "kelvin", 1.0, 273.15),
+    ("degrees", "radians", math.pi / 180, 0.0),
+    ("mm", "m", 0.001, 0.0),
+    ("hPa", "Pa", 100.0, 0.0),
+]
 
+# Equal units or a missing one mean no change.
+UNCHANGED = "coalesce(source_unit = unit, true)"
 
-def _coefficient(position: int, unchanged: float) -> str:
+
+def _standard(position: int, unchanged: float) -> str:
     known = " ".join(
         f"WHEN source_unit = {literal(source)} AND unit = {literal(target)} THEN {coefficients[position]!r}D"
-        for (source, target), coefficients in CONVERSIONS.items()
+        for source, target, *coefficients in STANDARD_RULES
     )
-    return f"CASE WHEN coalesce(source_unit = unit, true) THEN {unchanged!r}D {known} END"
+    return f"CASE WHEN {UNCHANGED} THEN {unchanged!r}D {known} END"
 
 
-# The coefficients for a catalog row's source_unit and unit. Equal units or a missing one mean no change;
-# an unknown pair gives null.
-FACTOR = _coefficient(0, 1.0)
-ADDEND = _coefficient(1, 0.0)
+# The coefficients for a catalog row's source_unit and unit if a standard rule gives them as it stands, and else null.
+# ``skyferry.units`` derives all others.
+STANDARD_FACTOR = _standard(0, 1.0)
+STANDARD_ADDEND = _standard(1, 0.0)
 
 TO_CATALOG_UNIT = "source_value * factor + addend"
 TO_SOURCE_UNIT = "(value - addend) / factor"

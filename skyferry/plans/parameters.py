@@ -13,7 +13,8 @@ from skyferry.plans.migrate import Conversion
 from skyferry.schemas import FACT
 from skyferry.settings import DEFAULTS, Settings
 from skyferry.sources.archive import Source
-from skyferry.sources.spools import staged_spools
+from skyferry.sources.scratch import checkpoint
+from skyferry.sources.spools import spool_facts, staged_spools
 from skyferry.sources.store import FactStore, Reports, stamped
 from skyferry.sources.text_reader import TextFolder
 
@@ -29,19 +30,25 @@ def migrate_parameters(
 ) -> DataFrame:
     """Take the columns that the catalog rows ``parameters`` name, of all years, through ``staging`` into the store.
 
-    The spools hold every column, since all of them decide which rows are repeats. The load files hold only the new
-    parameters, so the others can gain nothing. Returns their facts with table_name and whether each was ``added``,
+    The spools hold every column, since all of them decide which rows are repeats. The load files hold old and new
+    parameters alike, but only the new are loaded. Returns their facts with table_name and whether each was ``added``,
     which it is unless its key was stored before. Tables that give nothing are in the report ``rejected_tables``.
     """
     spools, load_files = (TextFolder(store.spark, f"{staging}/{kind}", kind) for kind in FileKind)
     extracted = Extraction(source, catalogs, spools, reports, replace(settings, row_filter=None)).all_models()
-    lines = spools.read_lines(staged_names(FileKind.SPOOL, catalogs.models), numbered=False)
-    conversion = Conversion(staged_spools(lines, catalogs.models), catalogs.with_parameters(parameters), settings)
+    names = staged_names(FileKind.SPOOL, catalogs.models)
+    lines = staged_spools(spools.read_lines(names, numbered=False), catalogs.models)
+    conversion = Conversion(lines, catalogs.with_more_parameters(parameters), settings)
     skipped = extracted.where("status != 'extracted'").selectExpr("table_name", "status AS reason")
     reports.write("rejected_tables", union_all(skipped, conversion.rejected().drop("file_path")))
     conversion.write_load_files(load_files)
 
-    facts = conversion.read_back(load_files).facts().selectExpr(f"{FILE_TABLE} AS table_name", *FACT)
+    # A load file has no codes, and a new parameter may share its name and level with an old one.
+    new = catalogs.with_parameters(parameters)
+    written = conversion.read_back(load_files).facts().join(new.parameters, "value_parameter", "semi")
+    from_new_columns = spool_facts(lines, conversion.files, new, settings)
+    chosen = written.select("file_path", *FACT).intersectAll(from_new_columns.select("file_path", *FACT))
+    facts = checkpoint(chosen.selectExpr(f"{FILE_TABLE} AS table_name", *FACT))
     marked = store.mark_new(facts).withColumnRenamed("is_new", "added")
     store.append(stamped(marked.where("added"), origin="table_name"))
     return marked

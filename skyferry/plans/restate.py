@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from skyferry.catalogs import Catalogs
 from skyferry.functions.sql import literal
 from skyferry.functions.times import VALID_YEAR
-from skyferry.functions.units import ADDEND, FACTOR
 from skyferry.operators.lookup import Lookup, join_lookup
 from skyferry.operators.normalize import place_name
 from skyferry.operators.relational import aggregate, conform, union_all
@@ -19,6 +18,7 @@ from skyferry.settings import DEFAULTS, Settings
 from skyferry.sources.catalog_files import LEVELS, PARAMETERS
 from skyferry.sources.store import FactStore, Reports
 from skyferry.sources.table import Step, Table
+from skyferry.units import CatalogError, Units
 
 _RENAMED = "renamed from "
 _RESTATED = "restated as "
@@ -75,6 +75,7 @@ class Restatement:
     parameters: DataFrame
     levels: DataFrame
     settings: Settings = DEFAULTS
+    unit_rules: DataFrame | None = None
 
     @property
     def _editions(self) -> Table:
@@ -90,11 +91,14 @@ class Restatement:
 
     def apply(self, edits: DataFrame) -> None:
         """Let each edited entry replace that of the same file and code. New codes are ignored."""
-        entry = f"struct(*, {FACTOR} AS factor, {ADDEND} AS addend)"
-        old = self.followed().selectExpr("file_name", "code", f"{entry} AS old")
-        new = conform(edits, ENTRY).selectExpr("file_name", "code", f"{entry} AS new")
+        units = Units(self.store.spark, self.unit_rules)
+        old = units.attach(self.followed()).selectExpr("file_name", "code", "struct(*) AS old")
+        new = units.attach(conform(edits, ENTRY)).selectExpr("file_name", "code", "struct(*) AS new")
         both = old.join(new, ["file_name", "code"], "left").selectExpr("old", "coalesce(new, old) AS new")
-        pairs = Lookup.of(both, "count_if(old != new) AS changed")
+        unknown = "min(IF(old.factor IS NULL OR new.factor IS NULL, old.code, NULL)) AS unknown"
+        pairs = Lookup.of(both, "count_if(old != new) AS changed", unknown)
+        if code := pairs.measures["unknown"]:
+            raise CatalogError(f"{code} needs an unknown conversion")
         edition = self.store.last_step(_WRITER) + 1
         if edition and not pairs.measures["changed"]:
             return

@@ -1,12 +1,28 @@
 """Reading the store, and looking for faults in it without the source."""
 
+from collections import ChainMap
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from skyferry.catalogs import Catalogs
 from skyferry.operators import outliers, places, series, sketches, slices, suspects
+from skyferry.operators.relational import small_table, union_all
+from skyferry.plans import export
 from skyferry.queries.workspace import Workspace
-from skyferry.schemas import FACT
+from skyferry.schemas import FACT, UNIT_RULE
 from skyferry.settings import DEFAULTS
 
+# The units of aviation and shipping, and the rules that lead to them: source unit, unit, factor and addend.
+NAVIGATION_UNITS = ("fahrenheit", "inches", "knots", "hPa", "degrees")
+NAVIGATION_RULES = (
+    ("cm", "m", 0.01, 0.0),
+    ("inches", "cm", 2.54, 0.0),
+    ("knots", "km/h", 1.852, 0.0),
+    ("m/s", "km/h", 3.6, 0.0),
+    ("celsius", "fahrenheit", 1.8, 32.0),
+)
+
 
 def read_fact_slice(
     spark: SparkSession,
@@ -40,6 +56,19 @@ def facts_to_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.surface_tables(_migrated_facts(spark, data_dir), Workspace(spark, data_dir).catalogs)
 
 
+def export_in_units(
+    spark: SparkSession,
+    data_dir: str,
+    wanted: Sequence[str] = NAVIGATION_UNITS,
+    rules: Sequence[tuple[str, str, float, float]] = NAVIGATION_RULES,
+) -> DataFrame:
+    """Write the migrated facts in the units that their readers want, by these rules and the archive's own."""
+    work = Workspace(spark, data_dir)
+    given = small_table(spark, UNIT_RULE, rules)
+    catalogs = Catalogs(ChainMap({"unit_catalog": union_all(given, work.get("unit_catalog", given.limit(0)))}, work))
+    return export.export_in_units(work["stored_facts"], catalogs, wanted, f"{work.output}/export", work.reports)
+
+
 def latest_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each provider's best-known time series: for every valid time, the most recently issued forecast."""
     return series.latest_forecasts(_migrated_facts(spark, data_dir)).drop("namespace")

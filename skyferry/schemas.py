@@ -74,6 +74,9 @@ PARAMETER = {
 }
 LEVEL = {"code": "string", "source_unit": "string", "levelparametername": "string", "unit": "string"}
 
+# A number in ``unit`` is that in ``source_unit`` times the factor, plus the addend.
+UNIT_RULE = {"source_unit": "string", "unit": "string", "factor": "double", "addend": "double"}
+
 
 def ddl(schema: Schema) -> str:
     """The schema as a string that Spark's readers accept."""

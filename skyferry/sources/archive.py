@@ -12,6 +12,7 @@ from skyferry.catalogs import Catalogs
 from skyferry.functions.times import on_days
 from skyferry.operators.lookup import Lookup, join_lookup
 from skyferry.operators.relational import aggregate
+from skyferry.sources.filesystem import Folder
 from skyferry.sources.isolation import Fetched, with_read_columns
 from skyferry.sources.source_files import SourceFiles
 
@@ -29,6 +30,7 @@ TABLES = {
     "level_catalog": schemas.LEVEL,
     "catalog_lines": schemas.CATALOG_LINE,
 }
+OPTIONAL_TABLES = {"unit_catalog": schemas.UNIT_RULE}
 
 
 class Source(Protocol):
@@ -100,7 +102,9 @@ class Archive(Mapping[str, DataFrame]):
     def __getitem__(self, name: str) -> DataFrame:
         if name == "forecast_rows":
             return SourceFiles(self.spark, self.path(name)).rows
-        return self.spark.read.schema(schemas.ddl(TABLES[name])).parquet(self.path(name))
+        if name in OPTIONAL_TABLES and not Folder(self.spark, self.folder).glob(f"{name}.parquet"):
+            raise KeyError(name)
+        return self.spark.read.schema(schemas.ddl((TABLES | OPTIONAL_TABLES)[name])).parquet(self.path(name))
 
     def __iter__(self) -> Iterator[str]:
         return iter(TABLES)

@@ -17,10 +17,12 @@ from skyferry.functions.names import FILE_NAME
 from skyferry.functions.sql import commas, literal, matches
 from skyferry.functions.text import parse_number, trimmed
 from skyferry.functions.times import parse_date
-from skyferry.functions.units import FACTOR
+from skyferry.functions.units import STANDARD_FACTOR
+from skyferry.operators.lookup import Lookup
 from skyferry.operators.relational import aggregate, union_all
 from skyferry.sources.scratch import checkpoint
 from skyferry.sources.text_reader import TextFolder
+from skyferry.units import Units
 
 
 @dataclass(frozen=True)
@@ -38,6 +40,7 @@ STATIONS = CatalogFile("stations.txt", schemas.STATION, key="synop", required="f
 PROVIDERS = CatalogFile("providers.txt", schemas.PROVIDER, key="tablemodelname", required="dataprovider")
 PARAMETERS = CatalogFile("parameters.txt", schemas.PARAMETER, key="code", required="valueparametername")
 LEVELS = CatalogFile("levels.txt", schemas.LEVEL, key="code", required="levelparametername")
+UNITS = CatalogFile("units.txt", schemas.UNIT_RULE, key="source_unit", required="factor")
 
 FILES: Mapping[str, CatalogFile] = {
     "station_catalog": STATIONS,
@@ -58,12 +61,30 @@ def read_catalog_lines(spark: SparkSession, folder: str) -> DataFrame:
 def read_catalogs(spark: SparkSession, folder: str) -> Catalogs:
     """The catalogs in a folder, for a job to run with."""
     lines = checkpoint(read_catalog_lines(spark, folder))
-    entries = checkpoint(union_all(*(read_entries(lines, file) for file in FILES.values())))
+    entries = Lookup.of(
+        union_all(*(read_entries(lines, file) for file in FILES.values()), _unit_rules(lines)),
+        f"count_if(file_name = '{UNITS.name}') AS rules",
+    )
+    files = {**FILES, "unit_catalog": UNITS} if entries.measures["rules"] else FILES
     return Catalogs(
-        {table: entries.where(f"file_name = '{file.name}'").selectExpr(*file.schema) for table, file in FILES.items()}
+        {table: entries.rows.where(f"file_name = '{file.name}'").select(*file.schema) for table, file in files.items()}
     )
 
 
+def check_catalog_files(lines: DataFrame) -> DataFrame:
+    """The faults of the unit rules or, if these have none, ``find_faults`` with all conversions that follow."""
+    lines = checkpoint(lines)
+    units = Units(lines.sparkSession, _unit_rules(lines))
+    rules = units.with_faults(_unit_rules(lines)).selectExpr("file_name", "line_no", "fault AS problem").dropna()
+    return find_faults(lines, units=units) if rules.isEmpty() else rules
+
+
+def _unit_rules(lines: DataFrame) -> DataFrame:
+    """A rule must spell out all four fields. One that does not loses its factor, and so cannot pass unnoticed."""
+    factor = "IF(complete AND addend IS NOT NULL, factor, NULL) AS factor"
+    return read_entries(lines, UNITS).selectExpr("* EXCEPT (factor)", factor)
+
+
 def read_entries(lines: DataFrame, file: CatalogFile) -> DataFrame:
     """One typed row per entry, with file_name, line_no, and whether it has as many fields as the header."""
     content = lines.where(f"file_name = {literal(file.name)}").selectExpr(
@@ -92,9 +113,14 @@ def _typed_field(file: CatalogFile, position: int, name: str) -> str:
     return f"CASE WHEN {text} NOT IN ('', 'NA') THEN {text} END"
 
 
-def find_faults(lines: DataFrame, files: Iterable[CatalogFile] = FILES.values()) -> DataFrame:
-    """file_name, line_no and problem for everything in the catalogs that would break or distort a migration."""
-    entries = union_all(*(_checked_entries(lines, file) for file in files))
+def find_faults(
+    lines: DataFrame, files: Iterable[CatalogFile] = FILES.values(), units: Units | None = None
+) -> DataFrame:
+    """file_name, line_no and problem for everything in the catalogs that would break or distort a migration.
+
+    Without ``units``, every conversion counts as unknown that is not a standard rule as it stands.
+    """
+    entries = union_all(*(_checked_entries(lines, file, units) for file in files))
     uses = aggregate(entries, ["file_name", "key"], "count(*) > 1 AS repeated_key")
     problems = ("field_count", "missing_key", "repeated_key", "missing_value", "unknown_conversion")
     checks = commas(f"'{problem}', {problem}" for problem in problems)
@@ -113,13 +139,16 @@ def screen_entries(lines: DataFrame, *files: CatalogFile) -> tuple[DataFrame, Da
     return checkpoint(entries.join(faults, ["file_name", "line_no"], "anti")), faults
 
 
-def _checked_entries(lines: DataFrame, file: CatalogFile) -> DataFrame:
-    return read_entries(lines, file).selectExpr(
+def _checked_entries(lines: DataFrame, file: CatalogFile, units: Units | None) -> DataFrame:
+    entries = read_entries(lines, file)
+    if "unit" in file.schema:
+        entries = units.attach(entries) if units else entries.selectExpr("*", f"{STANDARD_FACTOR} AS factor")
+    return entries.selectExpr(
         "file_name",
         "line_no",
         f"{file.key} AS key",
         "NOT complete AS field_count",
         f"{file.key} IS NULL AS missing_key",
         f"{file.required} IS NULL AS missing_value",
-        f"{FACTOR} IS NULL AS unknown_conversion" if "unit" in file.schema else "false AS unknown_conversion",
+        "factor IS NULL AS unknown_conversion" if "unit" in file.schema else "false AS unknown_conversion",
     )

@@ -61,7 +61,7 @@ def _with_time_columns(lines: DataFrame) -> DataFrame:
     words = (f"get(tokens, {index}) AS {name}_token" for index, name in enumerate(TIME_COLUMNS))
     wholes = (f"{whole_number(f'{name}_token')} AS {name}" for name in TIME_COLUMNS)
     split = compute_once(lines, _TOKENS).selectExpr("*", *words)
-    return compute_once(split, *wholes).selectExpr(*lines.columns, "tokens", *TIME_COLUMNS)
+    return compute_once(split, *wholes).selectExpr(*map(quoted, lines.columns), "tokens", *TIME_COLUMNS)
 
 
 def _first_headers(lines: DataFrame) -> Lookup:

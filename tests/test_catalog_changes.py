@@ -5,8 +5,9 @@ import pytest
 from skyferry.plans.parameters import migrate_parameters
 from skyferry.plans.restate import ENTRY, Restatement, rename_places
 from skyferry.schemas import PARAMETER, SOURCE_COLUMN, SOURCE_ROW, STATION, STORED_FACT
-from skyferry.sources.archive import Archive
-from tests.building import Crash, crashing_before_publish, frame, tuples
+from skyferry.sources.archive import Archive, SourceCopy
+from skyferry.sources.text_reader import TextFolder
+from tests.building import Crash, crashing_before_publish, frame, texts_in, tuples
 from tests.odd_rows import KEYS, fact, row
 
 
@@ -24,6 +25,18 @@ def test_column_of_any_name_needs_only_its_catalog_row(spark, catalogs, store, r
     assert (tmp_path / f"out/VELDA1/{table}.out").read_text() == f"{KEYS} TT SN\n2001 1 3 6 6 1.00 120.00\n"
 
 
+def test_load_files_keep_old_parameters_and_only_the_new_are_loaded(spark, catalogs, store, reports, tmp_path):
+    table = "VELDA1_800001"
+    rows = [row(table, 2001, 1, day, 6, 6, tt=1.0, ff=2.0, t2=t2) for day, t2 in ((3, 1.0), (4, None))]
+    columns = [(table, *column) for column in enumerate(f"{KEYS} TT FF T2".split(), 1)]
+    source = SourceCopy(frame(spark, SOURCE_ROW | {"t2": "double"}, rows), frame(spark, SOURCE_COLUMN, columns))
+    twin = ("T2", "celsius", "dry bulb temperature", None, "metres over ground", 1.5, "kelvin")
+    migrate_parameters(source, catalogs, frame(spark, PARAMETER, [twin]), str(tmp_path), store, reports)
+    assert tuples(store.read(), "day(valid_from)", "value") == [(3, 274.15)]
+    (text,) = texts_in(TextFolder(spark, str(tmp_path / "load"), "load")).values()
+    assert (text.count("dry bulb temperature"), text.count("wind strength")) == (3, 2)
+
+
 def test_restatement_converts_nothing_twice(spark, archive, store):
     store.append(frame(spark, STORED_FACT, [fact(283.15), fact(283.15, namespace="other")]))
     job = Restatement(store, archive["parameter_catalog"], archive["level_catalog"])

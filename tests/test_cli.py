@@ -76,6 +76,18 @@ def test_faulty_catalog_fails_its_check(run, tmp_path, capsys):
         levels.write("ALT,feet,height,m\n")
     assert run("check-catalogs") == 1
     assert "unknown_conversion" in capsys.readouterr().out
+    for rule, problem in [("feet,inches,12,0", ""), ("feet,m,0.3,0", "contradiction")]:
+        with open(tmp_path / "catalogs/units.txt", "a") as units:
+            units.write(f"{rule}\n")
+        assert run("check-catalogs") == bool(problem)
+        assert problem in capsys.readouterr().out
+
+
+def test_store_is_delivered_in_other_units(spark, run, tmp_path):
+    frame(spark, STORED_FACT, [fact(0.254, value_parameter="precipitation")]).write.parquet(f"{tmp_path}/old")
+    assert [run(f"adopt {tmp_path}/old"), run(f"deliver {tmp_path}/delivered inches cm")] == [0, 0]
+    delivered = spark.read.parquet(f"{tmp_path}/delivered/data", recursiveFileLookup=True)
+    assert tuples(delivered, "round(value, 9)", "value_unit") == [(10.0, "inches")]
 
 
 def test_query_result_can_be_written(spark, run, data_dir, tmp_path):
