@@ -33,6 +33,21 @@ LEAD_HOURS = whole_hours("reference_time", "valid_from")
 VALID_YEAR = "year(valid_from)"
 
 
+def new_year(year: int) -> str:
+    return f"make_timestamp_ntz({year:d}, 1, 1, 0, 0, 0)"
+
+
+def valid_in_years(first_year: int, last_year: int) -> str:
+    return f"valid_from >= {new_year(first_year)} AND valid_from < {new_year(last_year + 1)}"
+
+
+def consecutive(years: Collection[int]) -> list[tuple[int, int]]:
+    """The first and the last of every unbroken run of the years."""
+    years = set(years)
+    firsts, lasts = (sorted(year for year in years if year + step not in years) for step in (-1, 1))
+    return list(zip(firsts, lasts, strict=True))
+
+
 def iso_text(time: str) -> str:
     """A time written like ``2004-03-09T06:00:00``."""
     return f"replace(substring_index(CAST({time} AS string), '.', 1), ' ', 'T')"

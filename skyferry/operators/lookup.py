@@ -91,12 +91,16 @@ def key_ranges(keys: Iterable[str]) -> list[str]:
 
 def with_keys_of(rows: DataFrame, lookup: Lookup, keys: Schema) -> DataFrame:
     """The stored rows whose key is in a lookup with ``key_ranges``. The scan skips row groups outside these ranges."""
+    return join_lookup(within_ranges(rows, lookup.measures, keys), lookup, keys, "semi")
+
+
+def within_ranges(rows: DataFrame, measures: Mapping[str, Any], keys: Schema) -> DataFrame:
     for key, kind in keys.items():
-        bounds = lookup.measures[f"{key}_range"]
+        bounds = measures[f"{key}_range"]
         if None not in bounds:
             least, greatest = (f"CAST({literal(bound)} AS {kind})" for bound in bounds)
             rows = rows.where(f"{key} IS NULL OR {key} >= {least} AND {key} <= {greatest}")
-    return join_lookup(rows, lookup, keys, "semi")
+    return rows
 
 
 def _join_splitting_hot_keys(rows: DataFrame, table: DataFrame, hot: DataFrame, keys: list[str], how: str) -> DataFrame:

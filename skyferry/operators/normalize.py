@@ -7,17 +7,17 @@ streams all pass through the same three steps: ``place_rows``, ``unpivot`` and `
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from skyferry.catalogs import Catalogs
 from skyferry.functions.sql import literal, quoted
 from skyferry.functions.times import VALID_TIME
 from skyferry.functions.units import LEVEL_IN_CATALOG_UNIT, TO_CATALOG_UNIT
-from skyferry.operators.lookup import Lookup, expecting, join_lookup, narrow_to
+from skyferry.operators.lookup import Lookup, expecting, join_lookup, key_ranges, narrow_to
 from skyferry.operators.relational import aggregate, compute_once
 from skyferry.operators.screening import ACCEPTED, screen_tables
-from skyferry.schemas import FACT, FACT_KEY, LEVEL_COLUMN, TIME_COLUMNS
+from skyferry.schemas import FACT, FACT_KEY, LEVEL_COLUMN, RUN_KEY, TIME_COLUMNS
 from skyferry.settings import DEFAULTS, Settings
 from skyferry.sources.archive import StackedSource
 
@@ -131,6 +131,13 @@ class Normalization:
         nearby = narrow_to(self._placed_rows(), keys.rows, ["dataprovider", "placename", "reference_time"])
         return join_lookup(self._facts_of(nearby), keys, FACT_KEY, "semi")
 
+    def extent(self) -> Row:
+        """The valid ``years`` and ``key_ranges`` of the runs that give facts, and the rows of the ``largest_run``."""
+        placed = self._placed_rows().selectExpr(*ROW_CONTEXT, f"{literal(self.settings.namespace)} AS namespace")
+        runs = aggregate(placed, [*RUN_KEY, "year(valid_time) AS year"], "count(*) AS row_count")
+        largest = "coalesce(max(row_count), 0) AS largest_run"
+        return runs.selectExpr("collect_set(year) AS years", largest, *key_ranges(RUN_KEY)).first()
+
     def own_part_of(self, stored: DataFrame) -> DataFrame:
         """The stored rows that this migration answers for: in its namespace, at an accepted table's place."""
         places = self.tables.where(ACCEPTED).select("dataprovider", f"{place_name(self.settings)} AS placename")

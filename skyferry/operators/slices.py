@@ -8,14 +8,20 @@ that one aggregation of the store answers any number of reads.
 
 from pyspark.sql import DataFrame
 
-from skyferry.functions.sql import literal
-from skyferry.functions.times import VALID_YEAR
-from skyferry.operators.lookup import Lookup, join_lookup
+from skyferry.functions.sql import commas, literal
+from skyferry.functions.times import VALID_YEAR, new_year, valid_in_years
+from skyferry.operators.lookup import Lookup, join_lookup, key_ranges, with_keys_of
 from skyferry.operators.relational import aggregate, join_large
 from skyferry.settings import DEFAULTS, Settings
+from skyferry.sources.table import Table
 
 LOOK_BACK_HOURS = 300
 
+# Up to so many requested places are named to the scan one by one. Of more it gets the range, and a join follows.
+MAX_NAMED_PLACES = 64
+
+_PLACE = {"dataprovider": "string", "placename": "string"}
+
 # A slice holds a fact if it starts in or before the first of these years and ends in or after the second.
 # A time in the last hour of a year, after 23:00, belongs only to slices that go on into the next.
 _SPAN_START = f"year(least(valid_from, valid_to, reference_time + INTERVAL {LOOK_BACK_HOURS} HOURS))"
@@ -33,21 +39,13 @@ def in_namespace(stored: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 
 def within_years(stored: DataFrame, first_year: int, last_year: int, settings: Settings = DEFAULTS) -> DataFrame:
     """The slices of all providers and places for these years, by plain bounds that reach the scan."""
-    start, end = _new_year(first_year), f"{_new_year(last_year + 1)} - INTERVAL 1 HOUR"
+    start, end = new_year(first_year), f"{new_year(last_year + 1)} - INTERVAL 1 HOUR"
     return in_namespace(stored, settings).where(
         f"""valid_from >= {start} AND valid_from <= {end} AND valid_to >= {start} AND valid_to <= {end}
             AND reference_time >= {start} - INTERVAL {LOOK_BACK_HOURS} HOURS AND reference_time <= {end}"""
     )
 
 
-def valid_in_years(first_year: int, last_year: int) -> str:
-    return f"valid_from >= {_new_year(first_year)} AND valid_from < {_new_year(last_year + 1)}"
-
-
-def _new_year(year: int) -> str:
-    return f"make_timestamp_ntz({year:d}, 1, 1, 0, 0, 0)"
-
-
 def read_slice(
     stored: DataFrame,
     dataprovider: str,
@@ -72,39 +70,66 @@ def read_slice(
     return within_years(stored.where(" AND ".join(conditions)), first_year, last_year, settings)
 
 
-def count_slices(requests: DataFrame, stored: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def count_slices(requests: DataFrame, stored: DataFrame | Table, settings: Settings = DEFAULTS) -> DataFrame:
     """The size and value range of the slice of every request.
 
-    The store is summed up per series and span of years, once for each way of leaving optional fields open.
-    Each distinct request then meets only the spans of its own series, whose number the calendar limits.
+    Only the requested places and years are read. They are summed up per series and span of years, once for each way
+    in which requests leave optional fields open. Each distinct request then meets only the spans of its own series,
+    whose number the calendar limits.
     """
-    place = ["dataprovider", "placename"]
-    series = [*place, *_OPTIONAL_FIELDS]
+    series = [*_PLACE, *_OPTIONAL_FIELDS]
     read = [*series, "first_year", "last_year"]
     totals = ("sum(fact_count) AS fact_count", "min(min_value) AS min_value", "max(max_value) AS max_value")
+    possible = requests.where("1 <= first_year AND first_year <= last_year AND last_year <= 9999")
+    given = f"array({commas(f'{field} IS NOT NULL' for field in _OPTIONAL_FIELDS)})"
+    reads = Lookup.of(possible.select(*read).dropna(subset=[*_PLACE]).distinct(), f"collect_set({given}) AS ways")
 
     finest = aggregate(
-        in_namespace(stored, settings),
-        [*place, "value_parameter", "level_parameter", f"{_LEVEL_VALUE} AS level_value", *YEAR_SPAN],
+        in_namespace(requested_part(stored, reads.rows), settings),
+        [*_PLACE, "value_parameter", "level_parameter", f"{_LEVEL_VALUE} AS level_value", *YEAR_SPAN],
         "count(*) AS fact_count",
         "min(value) AS min_value",
         "max(value) AS max_value",
     )
-    widened = finest
-    for field in _OPTIONAL_FIELDS:
-        widened = widened.selectExpr(f"* EXCEPT ({field})", f"explode(array_distinct(array({field}, NULL))) AS {field}")
+    ways = commas(
+        f"struct({commas(f'IF({kept}, {field}, NULL) AS {field}' for field, kept in zip(_OPTIONAL_FIELDS, way))})"
+        for way in reads.measures["ways"] or [[False] * len(_OPTIONAL_FIELDS)]
+    )
+    widened = finest.selectExpr(f"* EXCEPT ({commas(_OPTIONAL_FIELDS)})", f"inline(array_distinct(array({ways})))")
     spans = aggregate(widened, [*series, "span_start", "span_end"], *totals)
 
-    reads = (
-        requests.where("1 <= first_year AND first_year <= last_year AND last_year <= 9999").selectExpr(*read).distinct()
-    )
-    covered = join_large(reads, spans, series).where("span_start >= first_year AND span_end <= last_year")
+    covered = join_large(reads.rows, spans, series).where("span_start >= first_year AND span_end <= last_year")
     answers = Lookup.of(aggregate(covered, read, *totals))
     return join_lookup(requests, answers, read, "left").selectExpr(
         "request_id", "coalesce(fact_count, 0) AS fact_count", "min_value", "max_value"
     )
 
 
+def requested_part(stored: DataFrame | Table, reads: DataFrame) -> DataFrame:
+    """At least the stored facts that reads (dataprovider, placename, first_year, last_year) can find, and few others.
+
+    The reads are measured first, and what they ask for is pushed into the scan. Of a store, only the folders of their
+    years are opened. Within files, statistics, dictionaries and Bloom filters then skip row groups and pages.
+    """
+    extremes = ("min(first_year) AS first_year", "max(last_year) AS last_year")
+    places = Lookup.of(aggregate(reads, _PLACE, *extremes), *extremes, *key_ranges(_PLACE))
+    if places.row_count > MAX_NAMED_PLACES:
+        spans = [(places.measures["first_year"], places.measures["last_year"])]
+        return with_keys_of(_of_years(stored, spans).where(valid_in_years(*spans[0])), places.select(*_PLACE), _PLACE)
+    named = places.rows.collect()
+    tests = (
+        f"dataprovider = {literal(provider)} AND placename = {literal(place)} AND {valid_in_years(*span)}"
+        for provider, place, *span in named
+    )
+    return _of_years(stored, [(row.first_year, row.last_year) for row in named]).where(" OR ".join(tests) or "false")
+
+
+def _of_years(stored: DataFrame | Table, spans: list[tuple[int, int]]) -> DataFrame:
+    if isinstance(stored, Table):
+        return stored.read({year for first, last in spans for year in range(first, last + 1)})
+    return stored
+
+
 def count_facts(stored: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Facts per provider, place, year, parameter and level: those that a read of that year finds, and the others."""
     inside = f"{_SPAN_START} = {_SPAN_END}"

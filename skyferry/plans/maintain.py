@@ -7,25 +7,35 @@ from skyferry.catalogs import Catalogs
 from skyferry.functions.sql import literal
 from skyferry.functions.times import VALID_YEAR
 from skyferry.operators.diff import diff_facts
-from skyferry.operators.lookup import Lookup, join_lookup
+from skyferry.operators.lookup import Lookup, join_lookup, within_ranges
 from skyferry.operators.normalize import AFTER_START, Normalization
 from skyferry.operators.relational import aggregate, empty, join_large, tally, union_all
 from skyferry.operators.series import compact
-from skyferry.schemas import FACT, FACT_KEY, PLACE_KEY
-from skyferry.settings import DEFAULTS, Settings
+from skyferry.schemas import FACT, FACT_KEY, PLACE_KEY, RUN_KEY
+from skyferry.settings import DEFAULTS, Settings, rows_per_task
 from skyferry.sources.load_files import newest_per_key
 from skyferry.sources.scratch import checkpoint
 from skyferry.sources.store import FactStore, stamped
 
 
 def load_facts(store: FactStore, normalization: Normalization, dry_run: bool = True) -> DataFrame:
-    """Append the source's facts whose key the store lacks, and return them. A dry run only returns them."""
-    # Both sides are as large as the archive. Adaptive execution splits a hot key of the source.
-    known = normalization.own_part_of(store.read()).selectExpr(*FACT_KEY).distinct()
-    new = join_large(normalization.facts(), known, FACT_KEY, "anti")
-    if not dry_run:
-        store.append(stamped(new, origin="table_name"))
-    return new
+    """Append the source's facts whose key the store lacks, and return them. A dry run only returns them.
+
+    Only the years that the source touches are compared, through the store's bucketed keys. The first load into a year
+    builds these; later ones add what has been stored since. A dry run writes nothing, so it goes without them.
+    """
+    extent, facts = normalization.extent(), normalization.facts()
+    stored = store.read(extent.years) if dry_run else store.keys.read(extent.years)
+    keys = within_ranges(stored, extent.asDict(), RUN_KEY)
+    if dry_run or extent.largest_run > rows_per_task(store.spark):
+        # A run of that size may have a hot key, which adaptive execution can split only if both sides are shuffled.
+        new = join_large(facts, normalization.own_part_of(keys).select(*FACT_KEY).distinct(), FACT_KEY, "anti")
+    else:
+        new = store.keys.unstored(facts, keys)
+    if dry_run:
+        return new
+    store.append(stamped(new, origin="table_name"))
+    return store.last_written().selectExpr("origin AS table_name", *FACT)
 
 
 def upsert_facts(store: FactStore, facts: DataFrame) -> None:

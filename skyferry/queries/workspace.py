@@ -24,7 +24,7 @@ class Workspace(Archive):
 
     @cached_property
     def output(self) -> str:
-        """The new folder that the session names in ``spark.skyferry.outputDir``, or else one in its shared folder."""
+        """The folder that the session names in ``spark.skyferry.outputDir``, or else a new one in its shared folder."""
         return self.spark.conf.get(OUTPUT_DIR, "").rstrip("/") or scratch_path(self.spark, "job")
 
     @cached_property
@@ -35,9 +35,13 @@ class Workspace(Archive):
         return FactStore(self.spark, f"{self.output}/store")
 
     def store_copy(self) -> FactStore:
-        """A store that starts as ``stored_facts``. Years are copied only when they change."""
+        """A store that starts as ``stored_facts``. Years are copied only when they change.
+
+        If an earlier query has left such a store in ``output``, that is used as it is now.
+        """
         store = self.empty_store()
-        store.adopt(self.path("stored_facts"))
+        if not store.started_as(self.path("stored_facts")):
+            store.adopt(self.path("stored_facts"))
         return store
 
     def text_folder(self, label: str) -> TextFolder:

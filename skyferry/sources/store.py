@@ -7,11 +7,12 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from skyferry.functions.sql import quoted
-from skyferry.functions.times import LEAD_HOURS, VALID_YEAR
+from skyferry.functions.times import LEAD_HOURS, VALID_YEAR, consecutive, valid_in_years
 from skyferry.operators.lookup import Lookup, join_lookup, key_ranges, with_keys_of
 from skyferry.operators.relational import empty, join_large, union_all
 from skyferry.schemas import FACT, FACT_KEY, GROUP, PLACE_KEY, RUN_KEY, STORED_FACT, Schema, ddl
 from skyferry.sources.filesystem import Folder, glob_escape
+from skyferry.sources.key_index import KeyIndex
 from skyferry.sources.table import Step, Table
 
 # Where a row came from and how it got here; null in rows that other writers left. The last two are set
@@ -24,9 +25,18 @@ GROUP_OF_FACT = [f"{LEAD_HOURS} AS {column}" if column == "lead_hours" else colu
 class FactStore(Table):
     """Facts by valid year, clustered by provider and place so that a read of one series skips most of each file."""
 
+    # Small pages let a read skip within a row group. The Bloom filter lets it skip a row group that spans a place
+    # without holding it, even where places are too many for Parquet's dictionary to tell.
+    parquet_options = {
+        "parquet.page.row.count.limit": 4096,
+        "parquet.bloom.filter.enabled#placename": True,
+        "parquet.bloom.filter.expected.ndv#placename": 50_000,
+    }
+
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, STORED_FACT | PROVENANCE, VALID_YEAR, cluster_by=PLACE_KEY)
         self._register = Table(spark, self.folder / "groups", GROUP, cluster_by=PLACE_KEY)
+        self.keys = KeyIndex(self)
 
     @property
     def groups(self) -> Table:
@@ -86,6 +96,10 @@ class FactStore(Table):
             kept = union_all(distant, join_large(nearby, keys.rows, FACT_KEY, "anti"))
         self.replace(rows, runs.measures["years"], kept=kept)
 
+    def _in_partitions(self, partitions: Collection[int]) -> str:
+        """Unlike a test of the year, these bounds reach the scan of adopted files."""
+        return f"({' OR '.join(valid_in_years(*span) for span in consecutive(partitions)) or 'false'})"
+
 
 def runs_of(facts: DataFrame) -> Lookup:
     """The runs that the facts belong to, measured for their valid ``years`` and for ``with_keys_of``."""

@@ -7,7 +7,7 @@ DataFrame keeps reading the state that it was made from. A table takes one write
 
 import json
 import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 
@@ -19,6 +19,7 @@ from skyferry.schemas import Schema, ddl
 from skyferry.sources.filesystem import Folder
 
 _SHARES_PER_CLUSTER = 8
+_ADOPTED = "adopted"
 
 
 class Step(NamedTuple):
@@ -41,6 +42,8 @@ class _Listing:
 class Table:
     """A table at ``path``, split by the integer expression ``partition_by`` and clustered by some columns."""
 
+    parquet_options: Mapping[str, object] = {}
+
     def __init__(
         self, spark: SparkSession, path: str, schema: Schema, partition_by: str = "0", cluster_by: Collection[str] = ()
     ):
@@ -61,16 +64,24 @@ class Table:
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The current rows, of all partitions or only of the given ones."""
         listing = self._listing()
-        reader = self.spark.read.schema(ddl(self.schema))
-        paths = [
-            self.folder / name for name, part in listing.folders.items() if partitions is None or part in partitions
-        ]
-        parts = [reader.parquet(*paths)] if paths else []
-        if listing.adopted_path:
-            wanted = "true" if partitions is None else one_of(self.partition_by, partitions)
-            replaced = one_of(self.partition_by, listing.adopted_but_replaced)
-            parts.append(reader.parquet(listing.adopted_path).where(f"{wanted} AND NOT {replaced}"))
-        return union_all(*parts) if parts else empty(self.spark, self.schema)
+        folders = [name for name, part in listing.folders.items() if partitions is None or part in partitions]
+        wanted = "true" if partitions is None else self._in_partitions(partitions)
+        replaced = one_of(self.partition_by, listing.adopted_but_replaced)
+        return self._read_folders(folders, listing.adopted_path, f"{wanted} AND NOT {replaced}")
+
+    def pieces(self, partitions: Collection[int]) -> dict[int, set[str]]:
+        """The names of what each partition consists of now. The rows under such a name never change."""
+        listing = self._listing()
+        adopted = set(partitions) - set(listing.adopted_but_replaced) if listing.adopted_path else ()
+        pieces = {part: {_ADOPTED} if part in adopted else set() for part in partitions}
+        for name, part in listing.folders.items():
+            pieces.get(part, set()).add(name)
+        return pieces
+
+    def read_pieces(self, pieces: Mapping[int, Collection[str]]) -> DataFrame:
+        folders = {name for names in pieces.values() for name in names} - {_ADOPTED}
+        adopted = self._in_partitions([part for part, names in pieces.items() if _ADOPTED in names])
+        return self._read_folders(sorted(folders), self._listing().adopted_path, adopted)
 
     def adopt(self, parquet_path: str) -> None:
         """Start a new table with the rows of existing Parquet files, which are neither copied nor ever changed."""
@@ -78,6 +89,9 @@ class Table:
             raise ValueError(f"{self.folder.path} already holds a table")
         self._publish(_Listing(adopted_path=Folder(self.spark, parquet_path).path))
 
+    def started_as(self, parquet_path: str) -> bool:
+        return self._listing(first=True).adopted_path == Folder(self.spark, parquet_path).path
+
     def append(self, rows: DataFrame, step: Step | None = None) -> None:
         self.replace(rows, partitions=(), step=step)
 
@@ -120,9 +134,16 @@ class Table:
         used = self._listing().folders
         return [self.folder / name for name in self.folder.glob("data/*/part=*") if name not in used]
 
-    def _read_folders(self, names: Collection[str]) -> DataFrame:
-        paths = [self.folder / name for name in names]
-        return self.spark.read.schema(ddl(self.schema)).parquet(*paths) if paths else empty(self.spark, self.schema)
+    def _in_partitions(self, partitions: Collection[int]) -> str:
+        return one_of(self.partition_by, partitions)
+
+    def _read_folders(self, names: Collection[str], adopted_path: str | None = None, where: str = "true") -> DataFrame:
+        """The rows of own folders, and those of the adopted files that meet a condition."""
+        reader = self.spark.read.schema(ddl(self.schema))
+        parts = [reader.parquet(*(self.folder / name for name in names))] if names else []
+        if adopted_path:
+            parts.append(reader.parquet(adopted_path).where(where))
+        return union_all(*parts) if parts else empty(self.spark, self.schema)
 
     def _write(self, rows: DataFrame, kept: DataFrame | None) -> dict[str, int]:
         def placed(part: DataFrame) -> DataFrame:
@@ -135,12 +156,13 @@ class Table:
         if kept is not None:
             rows = union_all(rows, placed(kept))
         name = f"data/{uuid.uuid4().hex}"
-        rows.sortWithinPartitions(*order).write.partitionBy("part").parquet(self.folder / name)
+        writer = rows.sortWithinPartitions(*order).write.options(**self.parquet_options)
+        writer.partitionBy("part").parquet(self.folder / name)
         return {folder: int(folder.rpartition("=")[2]) for folder in self.folder.glob(f"{name}/part=*")}
 
-    def _listing(self) -> _Listing:
+    def _listing(self, first: bool = False) -> _Listing:
         versions = self.folder.glob("versions/*.json")
-        return _Listing(**json.loads(self.folder.read_text(versions[-1]))) if versions else _Listing()
+        return _Listing(**json.loads(self.folder.read_text(versions[0 if first else -1]))) if versions else _Listing()
 
     def _publish(self, listing: _Listing) -> None:
         """Fails with ``FileExistsError`` if another writer has published this version meanwhile."""

@@ -13,6 +13,7 @@ from skyferry.settings import OUTPUT_DIR
         ("create_load_files_by_geometry", "rejected_spools", "reason = 'no_geometry'"),
         ("read_load_files", "rejected_load_files", "reason = 'malformed_line'"),
         ("merge_station_catalog", "unusable_entries", "fromtime IS NULL"),
+        ("restate_store", "refused_entries", "file_name = 'levels.txt' AND problem = 'unknown_conversion'"),
         ("impute_dew_point", "held_out_error", "true"),
     ],
 )
@@ -20,3 +21,8 @@ def test_report_is_in_the_named_folder(spark, data_dir, configure, tmp_path, que
     configure(OUTPUT_DIR, tmp_path)
     all_queries()[query](spark, data_dir)
     assert not spark.read.parquet(str(tmp_path / "reports" / report)).where(expected_row).isEmpty()
+
+
+def test_second_run_into_one_folder_adds_nothing(spark, data_dir, configure, tmp_path):
+    configure(OUTPUT_DIR, tmp_path)
+    assert [all_queries()["register_groups"](spark, data_dir).isEmpty() for _ in range(2)] == [False, True]
