@@ -1,19 +1,18 @@
 """Removal of repeated runs of lines, by winnowing over line hashes. Everything is a built-in expression.
 
-1. In every window of lines, the least hash is chosen as a fingerprint. Equal runs choose alike, so a run of the
-   guaranteed length cannot be missed, while only about ``2 / (window + 1)`` of all positions are shuffled.
+A *window* is a shortest run of lines that starts or ends at some line and has the guaranteed length.
+
+1. Of every window that holds no other, the least hash is chosen as a fingerprint. Equal runs choose alike, so a run
+   of the guaranteed length cannot be missed. A line of that length is always chosen, and of short lines only a few.
 2. Positions are joined with the fingerprints that occur more than once.
-3. Each match is extended backwards and forwards over its neighbouring lines, in every way that reaches the
-   guaranteed length. Positions whose extensions agree form a class, so they are never paired with each other.
+3. Each match is extended backwards and forwards, to every window that holds it. Positions whose extensions agree form
+   a class, so they are never paired with each other.
 4. All of a class but its first are deleted. Overlapping extensions add up to the whole repeated run.
-
-Unless a least length is asked for, the window is one line, so every line is a fingerprint and no repeat is missed.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyferry.functions.sql import commas
 from skyferry.llm.frames import LAST_ID, Carried, join_spread
 from skyferry.operators.relational import aggregate, compute_once
 from skyferry.sources.scratch import materialize
@@ -22,25 +21,35 @@ from skyferry.sources.scratch import materialize
 _DOCUMENT = ["document", "edition"]
 
 
-def remove_repeated_lines(documents: DataFrame, min_lines: int | None = None, gram: int = 1) -> DataFrame:
-    """Delete every line, and every run of lines, that a smaller ``doc_id``, or the same text further up, has.
+def remove_repeated_lines(
+    documents: DataFrame,
+    min_lines: int | None = None,
+    gram: int = 1,
+    *,
+    min_words: int = 1,
+    min_copies: int | None = None,
+) -> DataFrame:
+    """Delete every run of lines of ``min_words`` or more that a smaller ``doc_id``, or the same text further up, has.
 
-    With ``min_lines``, only what lies in a repeated run of that many lines is deleted, so shorter texts stay whole.
+    A text of fewer words is one window, and goes if it repeats an earlier text. With ``min_lines``, runs are measured
+    in lines instead, and shorter texts stay whole. With ``min_copies``, a line that occurs so often in all rows
+    together stays only where it comes first, however short it is.
 
     Lines end at line feeds and are compared by 64-bit hashes, without the spaces, tabs and carriage returns around
-    them. Blank lines do not count, and go only if they lie inside a deleted run. Within one text, the earlier
-    occurrence must end before the later begins. Runs are judged on the input, not on what is left. ``gram`` is the
-    number of lines in a fingerprint; it does not change the result.
+    them; these also separate words. Blank lines do not count, and go only if they lie inside a deleted run. Within one
+    text, the earlier occurrence must end before the later begins. Runs are judged on the input, not on what is left.
+    ``gram`` is the number of lines in a fingerprint; it does not change the result.
 
     Every row is returned with its other columns, the ``text`` that is left, ``n_lines`` before and the numbers of the
     ``removed_lines``, from 0. These replace columns of the same name. A null text stays null and has no lines. Texts
     of any length are taken whole. Rows equal in id and text are one document and get the same result; different texts
     under one id are ordered by their hash, and rows without an id come last. An empty table gives an empty result.
     """
-    # A repeated run of any length consists of repeated lines, and its blank lines lie inside repeated pairs.
-    lengths = [1, 2] if min_lines is None else [min_lines]
-    if not 1 <= gram <= min(lengths):
+    if not 1 <= gram <= (min_lines or 1):
         raise ValueError("A fingerprint has at least one line and at most min_lines, or just one without min_lines")
+    if min_words < 1 or min_words > 1 and min_lines is not None:
+        raise ValueError("Give the least length of a run as a positive number of either lines or words")
+    in_words, length = min_lines is None, min_lines or min_words
     carried = Carried(documents)
     rows = documents.select(
         *carried.hidden(),
@@ -48,12 +57,15 @@ def remove_repeated_lines(documents: DataFrame, min_lines: int | None = None, gr
         F.xxhash64("text").alias("edition"),
         "text",
     )
-    positions = materialize(_fingerprints(rows.select(*_DOCUMENT, "text"), lengths, gram))
-    recurring = aggregate(positions, ["fingerprint"], "count(*) AS holders").where("holders > 1").drop("holders")
-    matches = join_spread(positions, recurring, ["fingerprint"], _DOCUMENT)
-    removed = _later_lines(materialize(_extensions(matches, lengths, gram)))
-
-    joined = rows.join(removed, _DOCUMENT, "left")
+    hashed = materialize(_hashed_lines(rows, length if in_words else 1))
+    positions = materialize(_fingerprints(_with_windows(hashed, length, in_words), length, gram))
+    repeats = _extensions(_recurring(positions, "fingerprint", 2), bridging=in_words)
+    if min_copies is not None:
+        short = hashed.selectExpr(*_DOCUMENT, "inline(lines)").where(F.col("weight") < length)
+        alone = short.selectExpr(*_DOCUMENT, "hash AS content", "number AS first_line", "number AS last_line")
+        repeats = repeats.unionByName(_recurring(alone, "content", min_copies))
+
+    joined = rows.join(_later_lines(materialize(repeats)), _DOCUMENT, "left")
     lines = compute_once(joined, r"split(text, '\n') AS lines")
     kept = "transform(array_except(sequence(0, size(lines) - 1), removed_lines), number -> lines[number])"
     return lines.withColumns(
@@ -65,44 +77,71 @@ def remove_repeated_lines(documents: DataFrame, min_lines: int | None = None, gr
     ).select(*carried.restored("text", "n_lines", "removed_lines"))
 
 
-def _fingerprints(texts: DataFrame, lengths: list[int], gram: int) -> DataFrame:
-    """One row per chosen position: its ``fingerprint``, and the numbers and hashes of the lines ``around`` it."""
-    window = min(lengths)
-    reach = window - gram
-    hashed = r"transform(split(text, '\n'), (line, n) -> struct(n AS number, xxhash64(btrim(line, ' \t\r')) AS hash))"
-    lines = compute_once(texts, f"filter({hashed}, line -> line.hash != xxhash64('')) AS lines")
+def _hashed_lines(texts: DataFrame, most_words: int) -> DataFrame:
+    """Each document's ``lines`` that are not blank: their number, hash and, up to a limit, words as ``weight``."""
+    trimmed = r"transform(split(text, '\n'), line -> btrim(line, ' \t\r'))"
+    weight = rf"if(line = '', 0, size(split(line, '[ \t\r]+', {most_words})))"
+    described = f"transform({trimmed}, (line, n) -> struct(n AS number, xxhash64(line) AS hash, {weight} AS weight))"
+    return texts.selectExpr(*_DOCUMENT, f"filter({described}, line -> line.weight > 0) AS lines")
 
-    gram_hash = f"xxhash64({commas(f'lines[at + {step}].hash' for step in range(gram))})"
-    grams = compute_once(
-        lines.drop("text").where(f"size(lines) >= {window}"),
-        f"transform(sequence(0, size(lines) - {gram}), at -> struct({gram_hash} AS hash, at)) AS grams",
-    )
-    least = f"array_min(array({commas(f'grams[start + {step}]' for step in range(reach + 1))})).at"
-    chosen = f"array_distinct(transform(sequence(0, size(lines) - {window}), start -> {least}))"
-    around = f"array({commas(f'get(lines, at + {step})' for step in range(-reach, max(lengths)))})"
-    return grams.selectExpr(
-        *_DOCUMENT, f"inline(transform({chosen}, at -> struct(grams[at].hash AS fingerprint, {around} AS around)))"
+
+def _with_windows(hashed: DataFrame, length: int, whole_if_short: bool) -> DataFrame:
+    """Tell of each line how many lines ``ahead`` its window ends, and how many ``behind`` the one up to it starts.
+
+    ``owners`` has the line of each unit of weight, and ``starts`` the first unit of each line.
+    """
+    units = "flatten(transform(lines, (line, at) -> array_repeat(at, line.weight))) AS owners"
+    starts = "filter(sequence(0, size(owners) - 1), unit -> unit = 0 OR owners[unit] != owners[unit - 1]) AS starts"
+    span = f"least({length}, size(owners))" if whole_if_short else length
+    windowed = f"""transform(lines, (line, at) -> struct(line.number, line.hash,
+        get(owners, starts[at] + {span} - 1) - at AS ahead,
+        at - get(owners, starts[at] + line.weight - {span}) AS behind)) AS windowed"""
+    return compute_once(compute_once(compute_once(hashed.where("size(lines) > 0"), units), starts), windowed)
+
+
+def _fingerprints(texts: DataFrame, length: int, gram: int) -> DataFrame:
+    """One row per chosen position: its ``fingerprint``, the lines ``around`` it, and its place there as ``centre``."""
+    hashes = f"transform(lines, (line, at) -> struct(xxhash64(slice(lines, at + 1, {gram}).hash) AS hash, at)) AS grams"
+    least = f"array_min(slice(grams, at + 1, line.ahead + {2 - gram})).at"
+    chosen = f"transform(windowed, (line, at) -> if(windowed[at + line.ahead].behind = line.ahead, {least}, NULL))"
+    first = f"owners[greatest(starts[at] - {length - 1}, 0)]"
+    last = f"owners[least(starts[at] + lines[at].weight + {length - 2}, size(owners) - 1)] + 1"
+    position = f"""struct(grams[at].hash AS fingerprint, at - {first} AS centre,
+                          slice(windowed, {first} + 1, {last} - {first} + 1) AS around)"""
+    return compute_once(texts, hashes).selectExpr(
+        *_DOCUMENT, f"inline(transform(array_distinct(array_compact({chosen})), at -> {position}))"
     )
 
 
-def _extensions(matches: DataFrame, lengths: list[int], gram: int) -> DataFrame:
-    """Each match extended to all ``lengths`` that fit the text, from the start of every window that holds it."""
+def _recurring(rows: DataFrame, key: str, least: int) -> DataFrame:
+    keys = aggregate(rows, [key], "count(*) AS holders").where(F.col("holders") >= least).drop("holders")
+    return join_spread(rows, keys, [key], _DOCUMENT)
+
 
-    def extension(first: int, length: int) -> str:
-        last = first + length - 1
-        content = f"xxhash64({first}, {commas(f'around[{at}].hash' for at in range(first, last + 1))})"
-        return f"struct({content} AS content, around[{first}].number AS first_line, around[{last}].number AS last_line)"
+def _extensions(matches: DataFrame, bridging: bool) -> DataFrame:
+    """The content, first_line and last_line of every window that holds a match.
 
-    starts = range(min(lengths) - gram + 1)
-    extensions = f"inline(array({commas(extension(first, length) for first in starts for length in lengths)}))"
-    return matches.selectExpr(*_DOCUMENT, "fingerprint", extensions).where("first_line <= last_line")
+    Two windows of one run may share no line. ``bridging`` adds each with one line more, for the blank lines between.
+    """
+    forwards = "transform(around, (line, at) -> struct(at AS low, at + line.ahead AS high))"
+    backwards = "transform(around, (line, at) -> struct(at - line.behind AS low, at AS high))"
+    holding = f"array_distinct(filter({forwards} || {backwards}, it -> it.low <= centre AND centre <= it.high))"
+    windows = matches.selectExpr(*_DOCUMENT, "around", f"inline({holding})")
+    if bridging:
+        windows = windows.selectExpr("* EXCEPT (high)", "explode(array(high, high + 1)) AS high")
+    return windows.where("high < size(around)").selectExpr(
+        *_DOCUMENT,
+        "xxhash64(slice(around.hash, low + 1, high - low + 1)) AS content",
+        "around[low].number AS first_line",
+        "around[high].number AS last_line",
+    )
 
 
-def _later_lines(extensions: DataFrame) -> DataFrame:
-    """Per document, the ``removed_lines``: those of every extension that is not the first of its class."""
-    alike = ["fingerprint", "content"]
-    classes = aggregate(extensions, alike, "min(struct(document, edition, last_line)) AS first", "count(*) AS holders")
-    later = join_spread(extensions, classes.where("holders > 1"), alike, _DOCUMENT).where(
+def _later_lines(repeats: DataFrame) -> DataFrame:
+    """Per document, the ``removed_lines``: those of every repeat that is not the first of its class."""
+    first = "min(struct(document, edition, last_line)) AS first"
+    classes = aggregate(repeats, ["content"], first, "count(*) AS holders").where("holders > 1")
+    later = join_spread(repeats, classes, ["content"], _DOCUMENT).where(
         "first < struct(document, edition, first_line AS last_line)"
     )
     numbers = "flatten(collect_set(sequence(first_line, last_line)))"

@@ -55,8 +55,12 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the lines and runs of lines that occurred before, and the numbers of these lines."""
-    return remove_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    """Each document without the runs of lines of 30 words that occurred before, and the numbers of these lines.
+
+    Later copies of shorter texts go too, as do the repeats of any line that occurs six times or more.
+    """
+    texts = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return remove_repeated_lines(texts, min_words=30, min_copies=6)
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:

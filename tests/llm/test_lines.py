@@ -1,11 +1,14 @@
 """Line removal deletes exactly the runs that a dictionary of all runs would."""
 
 import random
+import re
+from collections import Counter
 
 import pytest
 
+from skyferry.llm import lines as line_removal
 from skyferry.llm.lines import remove_repeated_lines
-from skyferry.llm.queries import repeated_lines
+from skyferry.llm.queries import read_table, repeated_lines
 from tests.llm.corpus import CLASHING, ODD_TEXTS, frame, in_any_order, numbered, runs
 
 
@@ -50,7 +53,7 @@ def test_without_a_least_length_the_runs_of_all_lengths_are_deleted(spark):
     assert in_any_order(found) == in_any_order((doc_id, sorted(gone)) for doc_id, gone in expected.items())
 
 
-def test_query_deletes_short_repeats_and_copies_of_short_texts(spark, tmp_path):
+def test_without_a_least_length_short_repeats_and_copies_of_short_texts_go(spark):
     long = " ".join(f"w{number}" for number in range(2000))
     # Made up for the test: each text, what is left of it, and the lines that go.
     cases = [
@@ -64,11 +67,56 @@ def test_query_deletes_short_repeats_and_copies_of_short_texts(spark, tmp_path):
         ("g\ng", "g", [1]),
         ("h\nd\n\na\ni", "h\n\ni", [1, 3]),
     ]
-    frame(spark, enumerate(text for text, _, _ in cases)).write.parquet(str(tmp_path / "documents.parquet"))
-    found = repeated_lines(spark, str(tmp_path)).orderBy("doc_id").collect()
+    found = remove_repeated_lines(frame(spark, enumerate(text for text, _, _ in cases))).orderBy("doc_id").collect()
     assert [(row.text, row.removed_lines) for row in found] == [(left, gone) for _, left, gone in cases]
 
 
+def by_runs_of_every_length(rows, min_words, min_copies):
+    def filled_lines(text):
+        trimmed = (line.strip(" \t\r") for line in (text or "").split("\n"))
+        return [(number, line, len(re.findall("[^ \t\r]+", line))) for number, line in enumerate(trimmed) if line]
+
+    copies, first = Counter(line for _, text in rows for _, line, _ in filled_lines(text)), {}
+    for doc_id, text in sorted(rows):
+        filled, gone = filled_lines(text), set()
+        # Runs of more lines than these add nothing, because they consist of overlapping shorter ones.
+        every_run = (run for length in range(1, min_words + 2) for run in runs(filled, length))
+        judged = [("run", run) for run in every_run if sum(words for _, _, words in run) >= min_words]
+        judged += [("line", [line]) for line in filled if copies[line[1]] >= min_copies]
+        for kind, run in [*judged, ("text", filled)] if filled else []:
+            numbers, content, _ = zip(*run)
+            if first.setdefault((kind, content), (doc_id, numbers[-1])) < (doc_id, numbers[0]):
+                gone.update(range(numbers[0], numbers[-1] + 1))
+        yield doc_id, sorted(gone)
+
+
+@pytest.mark.parametrize("min_words", [2, 7, 16])
+def test_runs_measured_in_words_are_those_of_a_dictionary(spark, min_words):
+    chance = random.Random(min_words)
+    lines = [*(" \t".join([f"w{number}"] * chance.choice([1, 1, 2, 3, 6, 20])) for number in range(40)), "", " w1\r"]
+    pool = chance.choices(lines, k=150)
+
+    def stretch():
+        start = chance.randrange(len(pool))
+        return [*pool[start : start + chance.randrange(12)], *chance.choices([*lines, "", "", "footer"], k=2)]
+
+    texts = ["\n".join(line for _ in range(chance.randrange(1, 4)) for line in stretch()) for _ in range(50)]
+    rows = numbered(chance, [*texts, *texts[:9], *ODD_TEXTS, *ODD_TEXTS, "a\nb", "a\n\nb", "a\nb\nc", "footer\n" * 50])
+    cleaned = remove_repeated_lines(frame(spark, rows), min_words=min_words, min_copies=45)
+    found = cleaned.select("doc_id", "removed_lines").collect()
+    assert in_any_order(found) == in_any_order(by_runs_of_every_length(rows, min_words, 45))
+
+
+def test_query_equals_a_dictionary_with_fewer_fingerprints_than_lines(spark, larger_data_dir, monkeypatch):
+    chosen, choose = [], line_removal._fingerprints
+    monkeypatch.setattr(line_removal, "_fingerprints", lambda *given: chosen.append(choose(*given)) or chosen[0])
+    found = repeated_lines(spark, larger_data_dir).collect()
+    rows = read_table(spark, larger_data_dir, "documents").select("doc_id", "text").collect()
+    expected = by_runs_of_every_length(rows, min_words=30, min_copies=6)
+    assert in_any_order((row.doc_id, row.removed_lines) for row in found) == in_any_order(expected)
+    assert chosen[0].count() < 0.8 * sum(row.n_lines for row in found)
+
+
 @pytest.mark.parametrize("min_lines", [3, None])
 def test_repeated_rows_missing_ids_and_other_columns(spark, min_lines):
     text = "a\nb\nc"
