@@ -6,7 +6,8 @@ The filter is that of Wang, Li and Feng, "Can We Beat the Prefix Filtering?" (20
 2. Shingles are counted over all representatives, and each picks its prefix and the matches that it asks for.
 3. Candidates are gathered into *cells*. On rare tokens, matches are counted on ids alone, and only pairs with enough
    of them enter a cell. The holders of a frequent token enter its cell without being paired.
-4. Cells are cut into *tiles* of bounded size. A task counts matches within a tile and verifies the survivors.
+4. Cells are cut into *tiles* of bounded size. Matches are counted within each tile on the prefixes alone. Only the
+   documents that have enough with some other then fetch their texts, to be verified.
 
 Finding components needs only some of the links. The parts of a large cell first meet along a tree, which connects
 a family of near copies at linear cost. Only documents still outside the cell's main component then meet all others.
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from skyferry.llm.blocks import BLOCK_BYTES, ROW_BYTES, Layout, corpus_counts, count_recurring, visit_blocks
 from skyferry.llm.frames import Carried, id_and_text, join_measured, join_spread
-from skyferry.llm.prefixes import Similarity, choose_prefixes, link_tile
+from skyferry.llm.prefixes import Similarity, choose_prefixes, have_candidates, link_tile
 from skyferry.operators.components import least_connected_node
 from skyferry.operators.lookup import Lookup, join_lookup
 from skyferry.operators.relational import aggregate, union_all
@@ -208,16 +209,28 @@ class JaccardJoin:
         return least_connected_node(union_all(further.rows, roots.selectExpr("node AS a", "root AS b")))
 
     def _compare(self, cells: DataFrame, tiles: Column, every_link: bool = False) -> DataFrame:
-        """Send each member of a cell to its ``tiles``, and find the links within each tile."""
+        """Find the links within each of the ``tiles`` of the cells."""
         similarity = self._similarity
-        described = cells.join(self._linkable.drop("weight").hint("merge"), "doc_id")
-        tiled = described.select(
-            "cell", F.explode(tiles).alias("tile"), "doc_id", "label", "n_recurring", "matches", "prefix", "text"
-        )
-        return tiled.groupBy("cell", "tile").applyInArrow(
+        texts = self._linkable.select("doc_id", "n_recurring", "matches", "prefix", "text")
+        described = self._candidates(cells, tiles).join(texts.hint("merge"), "doc_id")
+        return described.groupBy("cell", "tile").applyInArrow(
             lambda tile: link_tile(tile, similarity, every_link), "a long, b long, jaccard double"
         )
 
+    def _candidates(self, cells: DataFrame, tiles: Column) -> DataFrame:
+        """cell, tile, doc_id and label of the members of each tile that its prefixes leave a partner for."""
+        similarity = self._similarity
+        prefixes = self._linkable.select("doc_id", "n_shingles", "n_recurring", "matches", "prefix")
+        tiled = cells.join(prefixes.hint("merge"), "doc_id").select(
+            "cell", F.explode(tiles).alias("tile"), "label", *prefixes.columns
+        )
+
+        def screen(tile):
+            kept = ["cell", "tile", "doc_id", "label"]
+            return tile.filter(have_candidates(tile, similarity)).group_by(kept, use_threads=False).aggregate([])
+
+        return tiled.groupBy("cell", "tile").applyInArrow(screen, "cell long, tile long, doc_id long, label long")
+
     @staticmethod
     def _with_label(rows: DataFrame, roots: DataFrame) -> DataFrame:
         joined = rows.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")

@@ -85,6 +85,22 @@ def choose_prefixes(
     }
 
 
+def have_candidates(tile: pa.Table, similarity: Similarity) -> np.ndarray:
+    """Marks the documents that ``link_tile`` might verify a pair for, judging by sizes and prefixes alone."""
+    labels, matches, sizes, recurring = (
+        tile[name].to_numpy() for name in ("label", "matches", "n_shingles", "n_recurring")
+    )
+    index, marks = _PrefixIndex(tile["prefix"].combine_chunks()), np.zeros(tile.num_rows, dtype=bool)
+    for row in range(tile.num_rows - 1):
+        if marks[row:].all():
+            break
+        wanted = similarity.reached(np.minimum(recurring, recurring[row]), sizes, sizes[row]) & (labels != labels[row])
+        partners = wanted & (index.shared_with_later(row) >= np.minimum(matches, matches[row]))
+        marks |= partners
+        marks[row] |= partners.any()
+    return marks
+
+
 def link_tile(tile: pa.Table, similarity: Similarity, every_link: bool) -> pa.Table:
     """The links ``a`` < ``b`` among a tile's documents, with their ``jaccard`` similarity.
 

@@ -7,6 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from skyferry.llm import jaccard
 from skyferry.llm.jaccard import JaccardJoin, drop_near_duplicates
 from skyferry.llm.prefixes import Similarity, choose_prefixes
 from tests.llm.corpus import (
@@ -67,6 +68,17 @@ def test_components_are_those_of_all_pairs(spark, size, threshold, spread):
     assert in_any_order(found.collect()) == all_components(rows, size, threshold)
 
 
+def test_texts_stay_put_where_frequent_tokens_are_shared_by_chance(spark):
+    chance = random.Random(2)
+    texts = [invented_words(chance, 300, vocabulary=16) for _ in range(300)]
+    rows = numbered(chance, [" ".join(words) for words in [*texts, *(edited(chance, texts[0], 2) for _ in range(5))]])
+    join = JaccardJoin(frame(spark, rows), 3, 0.9, rare_holders=4)
+    cells = join._in_parts.selectExpr("*", "doc_id AS label")
+    assert cells.count() > 10 * len(rows)
+    assert join._candidates(cells, jaccard._tiles_along_tree()).count() < 2 * len(rows)
+    assert in_any_order(join.components().collect()) == all_components(rows, 3, 0.9)
+
+
 def test_links_between_representatives_are_those_of_all_pairs(spark):
     rows = corpus()
     join = JaccardJoin(frame(spark, rows), 3, 0.8, **TINY_PIECES)
