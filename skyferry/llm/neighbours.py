@@ -1,13 +1,17 @@
 """Nearest neighbours by inner product, from one vantage-point tree per shard.
 
-Vectors are dealt into shards by their id, so copies of one vector spread evenly. Each tree is built once. Queries
-travel in blocks, every block meets every tree, and only the best of each meeting are ranked.
+Vectors are dealt into shards by their id, so copies of one vector spread evenly. Each tree is built once, and queries
+are packed into blocks. Every block meets every tree, but neither is shuffled for that: the larger side stays in its
+files, and the smaller is broadcast to it in waves of measured size.
 
-The square root of the number of shards is searched first. A query's last score there is its *bar* in the others, which
-prune by it from the start and report only what reaches it. The rows to rank thus grow only with that square root.
+Shards are searched in rounds, each of which quadruples their number. A query's last score so far is its *bar* in the
+next round, whose trees prune by it from the start and report only what reaches it. The rows to rank for a query thus
+grow only with the logarithm of the number of shards.
 """
 
 import math
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,13 +20,22 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyferry.llm.arrays import unpack
+from skyferry.llm.frames import USABLE_EMBEDDING
 from skyferry.llm.vantage_tree import VantageTree
-from skyferry.sources.scratch import materialize
+from skyferry.operators.relational import aggregate
+from skyferry.settings import broadcast_bytes
+from skyferry.sources.scratch import materialize, scratch_path
 
-_SMALLEST_USEFUL_SHARD = 1024
+# A small table is split into up to so many shards or blocks, if each then has a useful size.
+_PILES_OF_A_SMALL_TABLE = 8
+_SMALLEST_USEFUL_PILE = 1024
+
+_GROWTH_PER_ROUND = 4
 _QUERIES_PER_WALK = 1024
 
-_QUERY_BLOCK = "length int, block int, ids binary, vectors binary, bars binary"
+_TREE = "length int, pile int, bytes long, ids binary, vectors binary, nodes binary"
+_QUERY_BLOCK = "length int, pile int, bytes long, query_ids binary, queries binary, bars binary"
+_FOUND = "query_id long, vec_id long, score double"
 
 
 class VectorIndex:
@@ -32,25 +45,22 @@ class VectorIndex:
     here or as queries. Vectors are compared only with those of their own length. Repeated rows count once, and an id
     with several vectors is ranked by its best. Other columns are ignored; an empty table gives an empty result.
 
-    ``shard_rows`` bounds the vectors in one tree, and ``leaf_size`` those in one leaf.
+    ``shard_rows`` bounds the vectors in one tree, and ``leaf_size`` those in one leaf. The trees, and so the
+    results, follow from these and the rows alone, whatever the cluster is like.
     """
 
     def __init__(self, vectors: DataFrame, shard_rows: int = 16_384, leaf_size: int = 128):
         if leaf_size < 2:
             raise ValueError("A leaf must have room for two vectors")
         usable = _usable(vectors)
-        count, cores = usable.count(), vectors.sparkSession.sparkContext.defaultParallelism
-        self._shards = max(1, math.ceil(count / shard_rows), min(cores, count // _SMALLEST_USEFUL_SHARD))
+        self._shards = _number_of_piles(usable.count(), shard_rows)
 
         def build(key, rows):
             rows, held = _distinct_rows(rows)
             tree = VantageTree.build(rows["vec_id"].to_numpy(), held, leaf_size)
-            return _packed_row(key, "shard", ids=tree.ids, vectors=tree.vectors, nodes=tree.nodes)
+            return _packed_row(key, ids=tree.ids, vectors=tree.vectors, nodes=tree.nodes)
 
-        shards = _dealt(usable, "shard", self._shards)
-        self.trees = materialize(
-            shards.applyInArrow(build, "length int, shard int, ids binary, vectors binary, nodes binary")
-        )
+        self.trees = materialize(_dealt(usable, self._shards).applyInArrow(build, _TREE))
 
     def search(
         self, queries: DataFrame, count: int = 20, relaxation: float = 2.0, block_rows: int = 16_384
@@ -64,27 +74,50 @@ class VectorIndex:
         if relaxation < 1 or count < 1:
             raise ValueError("count and relaxation must be 1 or more")
         usable = _usable(queries)
-        blocks = max(1, math.ceil(usable.count() / block_rows))
-
-        def meet(askers: DataFrame, first_shard: int, last_shard: int) -> DataFrame:
-            packed = _dealt(askers, "block", blocks).applyInArrow(_pack_queries, _QUERY_BLOCK)
-            asking = packed.withColumn("shard", F.explode(F.sequence(F.lit(first_shard), F.lit(last_shard))))
-            trees = self.trees.where(F.col("shard").between(first_shard, last_shard))
-            trees = trees.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-            meetings = trees.groupBy("length", "shard", "block").cogroup(asking.groupBy("length", "shard", "block"))
-            return meetings.applyInArrow(
-                lambda tree, block: _search_block(tree, block, count, relaxation),
-                "query_id long, vec_id long, score double",
-            )
-
-        pilots = math.isqrt(self._shards)
-        best = _ranked(meet(usable.withColumn("bar", F.lit(-math.inf)), 0, pilots - 1), count)
-        if pilots == self._shards:
-            return best
-        best = materialize(best)
-        bars = best.where(F.col("rank") == count).selectExpr("query_id AS vec_id", "score AS bar")
-        better = meet(usable.join(bars.hint("merge"), "vec_id", "left"), pilots, self._shards - 1)
-        return _ranked(better.unionByName(best.drop("rank")), count)
+        blocks = _number_of_piles(usable.count(), block_rows)
+
+        def meet(askers: DataFrame, first_shard: int, stop_shard: int) -> DataFrame:
+            packed = materialize(_dealt(askers, blocks).applyInArrow(_pack_queries, _QUERY_BLOCK))
+            trees = self.trees.where(F.col("pile").between(first_shard, stop_shard - 1))
+            return _meet_in_waves(trees, packed, partial(_search_meetings, count, relaxation))
+
+        def best_of_first(shards: int) -> DataFrame:
+            if not (earlier := shards // _GROWTH_PER_ROUND):
+                return _ranked(meet(usable.withColumn("bar", F.lit(-math.inf)), 0, shards), count)
+            best = materialize(best_of_first(earlier))
+            bars = best.where(F.col("rank") == count).selectExpr("query_id AS vec_id", "score AS bar")
+            better = meet(usable.join(bars.hint("merge"), "vec_id", "left"), earlier, shards)
+            return _ranked(better.unionByName(best.drop("rank")), count)
+
+        return best_of_first(self._shards)
+
+
+def _meet_in_waves(trees: DataFrame, blocks: DataFrame, search: Callable) -> DataFrame:
+    """What ``search`` finds for each tree and block of equal length. Only one wave is in memory at a time."""
+    spark, paths = trees.sparkSession, []
+    measured = ((side, sorted(aggregate(side, ["pile"], "sum(bytes)").collect())) for side in (trees, blocks))
+    (sent, sizes), (staying, _) = sorted(measured, key=lambda side: sum(size for _, size in side[1]))
+    for wave in _waves(sizes, broadcast_bytes(spark)):
+        visitors = sent.where(F.col("pile").isin(wave)).drop("pile", "bytes")
+        paths.append(scratch_path(spark, "found"))
+        staying.join(F.broadcast(visitors), "length").mapInArrow(search, _FOUND).write.parquet(paths[-1])
+    return spark.read.schema(_FOUND).parquet(*paths)
+
+
+def _waves(sizes: Iterable[tuple[int, int]], limit: int) -> list[list[int]]:
+    """Groups of piles of at most ``limit`` bytes. A pile beyond that, whose rows are bounded, goes by itself."""
+    waves, room = [], 0
+    for pile, size in sizes:
+        if size > room:
+            waves.append([])
+            room = limit
+        waves[-1].append(pile)
+        room -= size
+    return waves
+
+
+def _number_of_piles(rows: int, rows_per_pile: int) -> int:
+    return max(1, math.ceil(rows / rows_per_pile), min(_PILES_OF_A_SMALL_TABLE, rows // _SMALLEST_USEFUL_PILE))
 
 
 def _ranked(found: DataFrame, count: int) -> DataFrame:
@@ -95,17 +128,12 @@ def _ranked(found: DataFrame, count: int) -> DataFrame:
 
 def _usable(vectors: DataFrame) -> DataFrame:
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
-    # Spark orders NaN above every other number, so the extremes reveal it too.
-    return rows.where(
-        "vec_id IS NOT NULL AND size(array_compact(embedding)) = size(embedding)"
-        " AND greatest(array_max(embedding), -array_min(embedding)) > 0"
-        " AND greatest(array_max(embedding), -array_min(embedding)) < double('infinity')"
-    )
+    return rows.where(f"vec_id IS NOT NULL AND {USABLE_EMBEDDING}")
 
 
-def _dealt(vectors: DataFrame, name: str, piles: int):
+def _dealt(vectors: DataFrame, piles: int):
     pile = F.pmod(F.xxhash64("vec_id"), F.lit(piles)).cast("int")
-    return vectors.withColumns({"length": F.size("embedding"), name: pile}).groupBy("length", name)
+    return vectors.withColumns({"length": F.size("embedding"), "pile": pile}).groupBy("length", "pile")
 
 
 def _distinct_rows(rows: pa.Table) -> tuple[pa.Table, np.ndarray]:
@@ -118,30 +146,28 @@ def _distinct_rows(rows: pa.Table) -> tuple[pa.Table, np.ndarray]:
 
 def _pack_queries(key: tuple[pa.Scalar, pa.Scalar], rows: pa.Table) -> pa.Table:
     rows, asked = _distinct_rows(rows)
-    return _packed_row(key, "block", ids=rows["vec_id"].to_numpy(), vectors=asked, bars=rows["bar"].to_numpy())
-
-
-def _packed_row(key: tuple[pa.Scalar, pa.Scalar], pile: str, **arrays: np.ndarray) -> pa.Table:
-    return pa.table({"length": [key[0]], pile: [key[1]]} | {name: [array.tobytes()] for name, array in arrays.items()})
-
-
-def _search_block(stored: pa.Table, block: pa.Table, count: int, relaxation: float) -> pa.Table:
-    found = [pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()}).empty_table()]
-    if not stored.num_rows or not block.num_rows:
-        return found[0]
-    length = block["length"][0].as_py()
-    tree = VantageTree(
-        unpack(stored["ids"], np.int64),
-        unpack(stored["vectors"], np.float64).reshape(-1, length),
-        unpack(stored["nodes"], np.float64).reshape(-1, length + 2),
-    )
-    query_ids, queries = unpack(block["ids"], np.int64), unpack(block["vectors"], np.float64).reshape(-1, length)
-    bars = unpack(block["bars"], np.float64)
-    # Room for the query's own row, and for the further rows of ids that have several.
-    wanted = count + 1 + len(tree.ids) - len(np.unique(tree.ids))
-    for start in range(0, len(queries), _QUERIES_PER_WALK):
-        walk = slice(start, start + _QUERIES_PER_WALK)
-        asking, ids, scores = tree.search(queries[walk], wanted, relaxation, bars[walk])
-        askers = query_ids[start + asking]
-        found.append(pa.table({"query_id": askers, "vec_id": ids, "score": scores}).filter(askers != ids))
-    return pa.concat_tables(found)
+    return _packed_row(key, query_ids=rows["vec_id"].to_numpy(), queries=asked, bars=rows["bar"].to_numpy())
+
+
+def _packed_row(key: tuple[pa.Scalar, pa.Scalar], **arrays: np.ndarray) -> pa.Table:
+    described = {"length": [key[0]], "pile": [key[1]], "bytes": [sum(array.nbytes for array in arrays.values())]}
+    return pa.table(described | {name: [array.tobytes()] for name, array in arrays.items()})
+
+
+def _search_meetings(count: int, relaxation: float, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for meeting in (batch.slice(row, 1) for batch in batches for row in range(batch.num_rows)):
+        length = meeting["length"][0].as_py()
+        tree = VantageTree(
+            unpack(meeting["ids"], np.int64),
+            unpack(meeting["vectors"], np.float64).reshape(-1, length),
+            unpack(meeting["nodes"], np.float64).reshape(-1, length + 2),
+        )
+        query_ids, bars = unpack(meeting["query_ids"], np.int64), unpack(meeting["bars"], np.float64)
+        queries = unpack(meeting["queries"], np.float64).reshape(-1, length)
+        # Room for the query's own row, and for the further rows of ids that have several.
+        wanted = count + 1 + len(tree.ids) - len(np.unique(tree.ids))
+        for start in range(0, len(queries), _QUERIES_PER_WALK):
+            walk = slice(start, start + _QUERIES_PER_WALK)
+            asking, ids, scores = tree.search(queries[walk], wanted, relaxation, bars[walk])
+            askers = query_ids[start + asking]
+            yield pa.record_batch({"query_id": askers, "vec_id": ids, "score": scores}).filter(askers != ids)

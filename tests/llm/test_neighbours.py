@@ -2,11 +2,13 @@
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 
 from skyferry.llm import vantage_tree
 from skyferry.llm.neighbours import VectorIndex
 from skyferry.llm.queries import nearest_neighbours, read_table
 from skyferry.llm.vantage_tree import VantageTree
+from skyferry.settings import BROADCAST_BYTES
 from tests.llm.corpus import frame
 
 SCHEMA = "vec_id long, embedding array<double>"
@@ -89,6 +91,28 @@ def test_recall_holds_over_many_shards_where_trees_prune_much(spark):
     assert sum(row.vec_id in best[row.query_id] for row in found) >= 0.9 * best.size
 
 
+def test_relaxed_results_do_not_depend_on_cores_blocks_or_waves(spark, configure, monkeypatch):
+    points = np.random.default_rng(9).normal(size=(9000, 5))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    table, found = frame(spark, enumerate(points.tolist()), SCHEMA), []
+    for cores, block_rows, wave_bytes in [(1, 16_384, 2**25), (64, 100, 12_000)]:
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        configure("spark.sql.shuffle.partitions", min(cores, 5))
+        configure(BROADCAST_BYTES, wave_bytes)
+        best = VectorIndex(table, leaf_size=16).search(table.where("vec_id < 400"), 10, 8, block_rows)
+        found.append(sorted(best.collect()))
+    exact = np.argsort(-points[:400] @ points.T)[:, 1:11]
+    assert found[0] == found[1]
+    assert any(row.vec_id not in exact[row.query_id] for row in found[0])
+
+
+def test_an_id_with_several_vectors_is_ranked_by_its_best(spark):
+    rows = [(1, [1.0, 0.0]), *((2, [float(length), 0.0]) for length in range(5, 10)), (3, [4.0, 1.0]), (4, [3.0, 0.0])]
+    table = frame(spark, rows, SCHEMA)
+    found = VectorIndex(table, shard_rows=3).search(table.where("vec_id = 1"), count=2, relaxation=1)
+    assert sorted(map(tuple, found.collect())) == [(1, 1, 2, 9.0), (1, 2, 3, 4.0)]
+
+
 def test_recall_on_the_embeddings(spark, larger_data_dir):
     vectors = dict(read_table(spark, larger_data_dir, "embeddings").select("vec_id", "embedding").collect())
     exact = {(row[0], row[2]): row[3] for row in by_full_scan(vectors, [key for key in vectors if key % 20 == 0], 20)}
