@@ -1,21 +1,23 @@
 """Scoring documents with a weighted lexicon, and learning such a lexicon from labelled documents."""
 
+import heapq
 import math
+from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import replace
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from skyferry.functions.sql import commas
 from skyferry.llm.frames import Carried, id_and_text
 from skyferry.llm.lexicon import PIVOT_WORDS, STEM, Lexicon, Matcher, fold
+from skyferry.operators.lookup import Lookup, expecting, join_lookup
 from skyferry.operators.relational import aggregate
-from skyferry.sources.scratch import materialize
+from skyferry.sources.scratch import checkpoint, materialize
 
 STEM_LENGTHS = range(4, 9)
 LENGTH_EXPONENTS = (0.125, 0.25, 0.5, 1.0)
@@ -50,19 +52,13 @@ def drop_toxic(documents: DataFrame, lexicon: Lexicon, threshold: float = 0.5) -
     return scored.where(F.col("score") < threshold).select(*carried.restored())
 
 
-def learn_lexicon(
-    documents: DataFrame,
-    labels: DataFrame,
-    max_examples: int = 20_000,
-    max_candidates: int = 20_000,
-    max_entries: int = 2_000,
-) -> Lexicon:
+def learn_lexicon(documents: DataFrame, labels: DataFrame, max_examples: int = 20_000) -> Lexicon:
     """Fit entries, weights, exceptions and the correction for length to ``labels`` (doc_id, and toxic as 0 or 1).
 
-    The examples are a repeatable sample of at most ``max_examples`` labelled ids, with their whole texts. Of their
-    words and stems, the ``max_candidates`` most telling compete for at most ``max_entries`` places; as many
-    exceptions may follow. Labels with a null, or without a document, are ignored. Equal texts count once, and as toxic
-    if any label says so. Without examples of both kinds, the lexicon is empty and finds nothing toxic.
+    The examples are a repeatable sample of at most ``max_examples`` labelled ids, with their whole texts. All their
+    words and stems compete, and each that gains enough becomes an entry, however many there are. Labels with a null,
+    or without a document, are ignored. Equal texts count once, and as toxic if any label says so. Without examples of
+    both kinds, the lexicon is empty and finds nothing toxic.
     """
     filled = labels.selectExpr("bigint(doc_id) AS doc_id", "int(toxic) AS toxic").dropna()
     known = aggregate(filled, ["doc_id"], "max(toxic) AS toxic")
@@ -75,12 +71,12 @@ def learn_lexicon(
         return Lexicon({})
 
     dealt = examples.repartition(math.ceil((toxic + clean) / _EXAMPLES_PER_TASK), "example")
-    chosen = _choose_entries(_candidates(dealt, max_candidates), max_entries)
+    chosen = _choose_entries(_candidates(dealt))
     # The log odds ratio, drawn towards zero by two examples that are as often toxic as all.
     share = toxic / (toxic + clean)
     weights = {row.entry: math.log((row.toxic / share + 2) / (row.clean / (1 - share) + 2)) for row in chosen}
     weights = {entry: weight for entry, weight in weights.items() if weight > 0}
-    draft = Lexicon(weights, _exceptions(examples, Lexicon(weights), share, max_entries))
+    draft = Lexicon(weights, _exceptions(examples, Lexicon(weights), share))
     return _calibrated(draft, examples.select("toxic", _measure(draft).alias("measured")))
 
 
@@ -104,11 +100,13 @@ def _measure(lexicon: Lexicon) -> Column:
     )
 
 
-def _candidates(examples: DataFrame, count: int) -> pd.DataFrame:
-    """The words and stems that promise most, with their numbers of ``toxic`` and ``clean`` examples.
+def _candidates(examples: DataFrame) -> Iterator[Row]:
+    """The words and stems that gain enough, with their numbers of ``toxic`` and ``clean`` examples.
+
+    They come in the order of ``_rank``, and are fetched page by page.
 
     An entry is judged by the examples that have it or, if that gains more, by those that have it twice: a mild word
-    says little once. ``explained`` lists the toxic ones of these, and ``cost`` is that of the clean ones.
+    says little once. ``explained`` lists the toxic ones of these.
 
     A stem is judged only by the longer words that start with it. If it is a harmless word by itself, that word
     becomes an exception later.
@@ -125,47 +123,59 @@ def _candidates(examples: DataFrame, count: int) -> pd.DataFrame:
         f"sum(if(toxic = 1, 1, -{_CLEAN_COST})) AS once",
         f"sum(int(hits > 1) * if(toxic = 1, 1, -{_CLEAN_COST})) AS twice",
     ).selectExpr("entry", "toxic", "clean", "greatest(once, twice) AS gain", "if(twice > once, 2, 1) AS needed")
-    best = counts.where(F.col("gain") >= _LEAST_GAIN).orderBy(F.desc("gain"), "entry").limit(count)
-    holders = held.where("toxic = 1").drop("toxic").join(F.broadcast(best), "entry").where("hits >= needed")
-    listed = aggregate(holders, best.columns, "collect_list(example) AS explained")
-    return listed.selectExpr("*", "size(explained) - gain AS cost").toArrow().to_pandas()
+    best = Lookup.of(counts.where(F.col("gain") >= _LEAST_GAIN)).select("*", expecting("toxic"))
+    holders = join_lookup(held.where("toxic = 1").drop("toxic"), best, ["entry"]).where("hits >= needed")
+    listed = checkpoint(aggregate(holders, counts.columns, "collect_list(example) AS explained"))
+    is_stem = F.col("entry").endswith(STEM)
+    return listed.orderBy(F.desc("gain"), is_stem, F.length("entry").desc(), "entry").toLocalIterator()
+
+
+def _rank(entry: str, gain: int) -> tuple:
+    """Of equally good entries the narrowest comes first: a word before a stem, and a longer stem before a shorter."""
+    return -gain, entry.endswith(STEM), -len(entry), entry
 
 
-def _choose_entries(candidates: pd.DataFrame, count: int) -> list[tuple]:
+def _choose_entries(candidates: Iterator[Row]) -> list[Row]:
     """Greedily take the candidates that gain most beyond what any one of those taken explains.
 
-    A word that merely stands beside an insult, however often that text was copied, then gains nothing. Of equally
-    good entries the narrowest wins: a word before a stem, and a longer stem before a shorter one.
+    A word that merely stands beside an insult, however often that text was copied, then gains nothing. Gains only
+    fall, so a candidate is looked at when its last known gain is the best, and forgotten once that is too small.
     """
-    rows = sorted(candidates.itertuples(), key=lambda row: (row.entry.endswith(STEM), -len(row.entry), row.entry))
-    if not rows:
-        return []
-    owners = np.repeat(np.arange(len(rows)), [len(row.explained) for row in rows])
-    examples = np.unique(np.concatenate([row.explained for row in rows]), return_inverse=True)[1]
-    gains = np.array([len(row.explained) - row.cost for row in rows])
-    shared = np.zeros_like(gains)
-    chosen = []
-    while len(chosen) < count and (gains - shared).max() >= _LEAST_GAIN:
-        best = np.argmax(gains - shared)
-        gains[best] = 0
-        if not any(_overlap(rows[best].entry, taken.entry) for taken in chosen):
-            chosen.append(rows[best])
-            explained = np.isin(examples, examples[owners == best])
-            shared = np.maximum(shared, np.bincount(owners[explained], minlength=len(rows)))
-    return chosen
-
-
-def _overlap(entry: str, other: str) -> bool:
-    return any(stem.endswith(STEM) and word.startswith(stem[:-1]) for stem, word in ((entry, other), (other, entry)))
-
-
-def _exceptions(examples: DataFrame, lexicon: Lexicon, toxic_share: float, count: int) -> list[str]:
+    chosen: dict[str, Row] = {}
+    stems_of_chosen: set[str] = set()
+    explainers: dict[int, list[str]] = {}
+    waiting: list[tuple[tuple, Row]] = []
+
+    def settle(rank: tuple, row: Row) -> None:
+        shared = Counter(entry for example in row.explained for entry in explainers.get(example, ()))
+        gain = row.gain - max(shared.values(), default=0)
+        stems = {row.entry[:length] + STEM for length in STEM_LENGTHS}
+        if gain < _LEAST_GAIN or row.entry in stems_of_chosen or any(stem in chosen for stem in stems):
+            return
+        if _rank(row.entry, gain) > rank:
+            heapq.heappush(waiting, (_rank(row.entry, gain), row))
+            return
+        chosen[row.entry] = row
+        stems_of_chosen.update(stems)
+        for example in row.explained:
+            explainers.setdefault(example, []).append(row.entry)
+
+    for candidate in candidates:
+        while waiting and waiting[0][0] < _rank(candidate.entry, candidate.gain):
+            settle(*heapq.heappop(waiting))
+        settle(_rank(candidate.entry, candidate.gain), candidate)
+    while waiting:
+        settle(*heapq.heappop(waiting))
+    return list(chosen.values())
+
+
+def _exceptions(examples: DataFrame, lexicon: Lexicon, toxic_share: float) -> list[str]:
     """Words and pairs of words around a hit that recur, yet are no more often toxic than the examples as a whole."""
     phrases = _per_text(lexicon, _phrases_around_hits, pa.list_(pa.string()))
     held = examples.select("toxic", phrases.alias("phrases")).selectExpr("toxic", "explode(phrases) AS phrase")
     counts = aggregate(held, ["phrase"], "count(*) AS examples", "avg(toxic) AS toxic_share")
     harmless = counts.where((F.col("examples") > 1) & (F.col("toxic_share") <= toxic_share))
-    return [row.phrase for row in harmless.orderBy(F.desc("examples"), "phrase").take(count)]
+    return sorted(harmless.select("phrase").toArrow()[0].to_pylist())
 
 
 def _phrases_around_hits(matcher: Matcher, folded: str) -> list[str]:

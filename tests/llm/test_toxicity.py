@@ -3,11 +3,14 @@
 The insults and their disguises are made up for the tests.
 """
 
+import math
 import random
+from collections import Counter
+from itertools import product
 
 import pytest
 
-from skyferry.llm.lexicon import Lexicon, Matcher, fold
+from skyferry.llm.lexicon import PIVOT_WORDS, Lexicon, Matcher, fold
 from skyferry.llm.queries import read_table, toxicity_scores
 from skyferry.llm.toxicity import drop_toxic, learn_lexicon, score_toxicity
 from tests.llm.corpus import ODD_TEXTS, frame, in_any_order, invented_words
@@ -34,6 +37,42 @@ def test_hits(text, entries):
     assert [entry for _, _, entry in Matcher(LEXICON.weights, LEXICON.exceptions).hits(fold(text))] == entries
 
 
+def score_by_naive_scan(text, lexicon):
+    """Try every entry and exception at every word."""
+
+    def fits(word, wanted):
+        stem = wanted.removesuffix("*")
+        letters = zip(word, stem)
+        right_length = len(word) == len(stem) or stem != wanted and len(word) > len(stem)
+        return right_length and all(seen == letter or seen == "1" and letter in "il" for seen, letter in letters)
+
+    words = fold(text).split()
+    found = [
+        (range(start, start + len(parts)), phrase)
+        for phrase in [*lexicon.weights, *lexicon.exceptions]
+        for parts in [phrase.split()]
+        for start in range(len(words) - len(parts) + 1)
+        if all(map(fits, words[start : start + len(parts)], parts))
+    ]
+    counts = Counter(
+        phrase
+        for span, phrase in found
+        if phrase in lexicon.weights
+        and not any(set(span) < set(wider) or span == wider and other in lexicon.exceptions for wider, other in found)
+    )
+    evidence = sum(lexicon.weights[phrase] * (1 + math.log2(count)) for phrase, count in counts.items())
+    return 1 / (1 + math.exp(-lexicon.bias - evidence / (1 + len(words) / PIVOT_WORDS) ** lexicon.length_exponent))
+
+
+def test_scores_equal_those_of_a_naive_scan(spark):
+    chance = random.Random(9)
+    words = "idiot 1d1ot ldiot total t0ta1 loser 1o$er ioser trash TRASH, can dolt dolts Dolton doltons a".split()
+    texts = [" ".join(chance.choices(words, k=chance.randrange(9))) for _ in range(1500)] + ODD_TEXTS
+    scored = score_toxicity(frame(spark, enumerate(texts)), LEXICON).orderBy("doc_id").collect()
+    expected = [score_by_naive_scan(text, LEXICON) for text in texts]
+    assert [row.score for row in scored] == pytest.approx(expected, rel=1e-12)
+
+
 def test_scores_rise_with_hits_and_fall_with_length(spark):
     texts = ["idiot loser trash", "idiot idiot idiot", "idiot", "word " * 300 + "idiot", "word " * 50_000 + "idiot"]
     scored = score_toxicity(frame(spark, enumerate(texts + ODD_TEXTS)), LEXICON)
@@ -81,6 +120,24 @@ def test_a_stem_is_learned_although_it_is_a_harmless_word(spark):
     assert sorted(row.doc_id for row in drop_toxic(frame(spark, enumerate(unseen)), lexicon).collect()) == [1, 2]
 
 
+def test_thousands_of_terms_are_all_learned(spark):
+    chance = random.Random(12)
+    terms = ["".join(letters) for letters in product("bcdfghjk", repeat=4)][:2500]
+    planted = [*terms * 3, *[""] * 4000]
+    texts = [" ".join([term, str(number), *invented_words(chance, 3, 10)]) for number, term in enumerate(planted)]
+    labels = [(number, int(bool(term))) for number, term in enumerate(planted)]
+    assert set(learn_lexicon(frame(spark, enumerate(texts)), frame(spark, labels, LABEL)).weights) == set(terms)
+
+
+def test_held_out_labels_change_no_score(spark, larger_data_dir, tmp_path):
+    read_table(spark, larger_data_dir, "documents").write.parquet(str(tmp_path / "documents.parquet"))
+    flipped = "if(crc32(string(doc_id)) % 5 = 0, 1 - toxic, toxic) AS toxic"
+    labels = read_table(spark, larger_data_dir, "labels").selectExpr("doc_id", flipped)
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    scores = [in_any_order(toxicity_scores(spark, folder).collect()) for folder in (larger_data_dir, str(tmp_path))]
+    assert scores[0] == scores[1]
+
+
 def test_nothing_is_learned_from_nothing(spark):
     lexicon = learn_lexicon(frame(spark, []), frame(spark, [], LABEL))
     assert not lexicon.weights
