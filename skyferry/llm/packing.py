@@ -5,6 +5,7 @@ one step. The plan is the same as if items came one by one, but its cost depends
 """
 
 import random
+from collections import Counter
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import NamedTuple
@@ -41,7 +42,8 @@ def best_fit_decreasing(histogram: Mapping[int, int], capacity: int) -> list[Quo
 def pack_into(histogram: Mapping[int, int], shards: int) -> list[Quota]:
     """Search the least capacity at which ``best_fit_decreasing`` needs no more than ``shards`` bins.
 
-    This is the MULTIFIT scheme of Coffman, Garey and Johnson (1978), and it leaves the bins about equally full.
+    This is the MULTIFIT scheme of Coffman, Garey and Johnson (1978). It keeps the fullest bin low but may leave the
+    last ones short or empty, so the bins are evened out afterwards.
     """
 
     def fitting(capacity: int) -> list[Quota] | None:
@@ -58,7 +60,38 @@ def pack_into(histogram: Mapping[int, int], shards: int) -> list[Quota]:
             too_small = middle
         else:
             enough, best = middle, quotas
-    return best
+    return _evened_out(best, shards)
+
+
+def _evened_out(quotas: list[Quota], shards: int) -> list[Quota]:
+    """Move items into the emptiest bin, from the fullest that can spare any, for as long as that narrows their gap."""
+    bins, loads = [Counter() for _ in range(shards)], [0] * shards
+
+    def put(shard: int, size: int, count: int) -> None:
+        bins[shard][size] += count
+        loads[shard] += size * count
+
+    def next_move() -> tuple[int, int, int, int] | None:
+        taker, *givers = sorted(range(shards), key=loads.__getitem__)
+        for giver in reversed(givers):
+            gap = loads[giver] - loads[taker]
+            if sizes := [size for size, count in bins[giver].items() if count and size < gap]:
+                size = min(sizes, key=lambda size: (abs(gap - 2 * size), size))
+                return giver, taker, size, min(bins[giver][size], max(gap // (2 * size), 1))
+        return None
+
+    for quota in quotas:
+        put(quota.shard, quota.size, quota.stop - quota.first)
+    for giver, taker, size, count in iter(next_move, None):
+        put(giver, size, -count)
+        put(taker, size, count)
+
+    evened, placed = [], Counter()
+    for shard, held in enumerate(bins):
+        for size, count in sorted((+held).items(), reverse=True):
+            evened.append(Quota(size, placed[size], placed[size] + count, shard))
+            placed[size] += count
+    return evened
 
 
 def _even_share(histogram: Mapping[int, int], shards: int) -> int:

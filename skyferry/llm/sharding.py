@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from skyferry.functions.sql import quoted
 from skyferry.llm.frames import Carried, join_spread, with_offsets
 from skyferry.llm.packing import Quota, best_fit_decreasing, pack_into
-from skyferry.operators.relational import aggregate, union_all
+from skyferry.operators.lookup import Lookup, expecting, join_lookup
+from skyferry.operators.relational import aggregate, join_large, union_all
 from skyferry.sources.scratch import materialize
 
 # Rows of one size or shard are numbered in lanes. Their number follows from the data alone, and so does the result.
@@ -22,6 +23,9 @@ _ROWS_PER_LANE = 1_000_000
 # Groups of one size meet their quotas in pages of this many.
 _PAGE = 256
 
+# A row that is repeated more often than this has its copies numbered in lanes too.
+MOST_COPIES_PER_TASK = 1000
+
 _DOCUMENT = ["digest", "doc_id"]
 
 
@@ -57,7 +61,14 @@ def assign_shards(
     placed = join_spread(members, _place_groups(groups, quotas, lanes), ["digest"], ["doc_id"])
     seats = materialize(placed.selectExpr(*_DOCUMENT, "shard", "explode(sequence(1L, copies)) AS copy"))
     slots = with_offsets(seats, "shard", [*_DOCUMENT, "copy"], F.lit(1), lanes).withColumnRenamed("offset", "slot")
-    return _hand_out(slots, rows).select(*carried.restored("size", "shard", "slot"))
+    floods = Lookup.of(members.where(f"copies > {MOST_COPIES_PER_TASK}").selectExpr(*_DOCUMENT, expecting("copies")))
+    if floods.row_count:
+        usual = (join_lookup(side, floods, _DOCUMENT, "anti") for side in (slots, rows))
+        flooded = (join_lookup(side, floods, _DOCUMENT, "semi") for side in (slots, rows))
+        seated = union_all(_hand_out(*usual), _hand_out_in_lanes(*flooded, lanes))
+    else:
+        seated = _hand_out(slots, rows)
+    return seated.select(*carried.restored("size", "shard", "slot"))
 
 
 def write_shards(assigned: DataFrame, path: str, rows_per_part: int = 100_000) -> None:
@@ -89,3 +100,14 @@ def _hand_out(slots: DataFrame, rows: DataFrame) -> DataFrame:
         .withColumns({"shard": F.max("shard").over(pair), "slot": F.max("slot").over(pair)})
         .where("size IS NOT NULL")
     )
+
+
+def _hand_out_in_lanes(slots: DataFrame, rows: DataFrame, lanes: int) -> DataFrame:
+    """``_hand_out`` for rows with very many copies. Saved with a serial number, these can be dealt over all tasks."""
+    saved = materialize(rows.withColumn("serial", F.monotonically_increasing_id()))
+    serials = saved.select(F.struct(*_DOCUMENT).alias("document"), "serial")
+    copies = with_offsets(serials, "document", ["serial"], F.lit(1), lanes).selectExpr(
+        "document.*", "serial", "offset + 1 AS copy"
+    )
+    seats = join_large(copies, slots, [*_DOCUMENT, "copy"]).select("serial", "shard", "slot")
+    return saved.join(seats.hint("merge"), "serial")

@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from skyferry.llm import sharding
 from skyferry.llm.packing import best_fit_decreasing, pack_into
 from skyferry.llm.sharding import assign_shards, write_shards
 from tests.llm.corpus import ODD_TEXTS, frame, in_any_order, numbered
@@ -80,6 +81,27 @@ def test_a_number_of_shards_is_filled_evenly_and_repeatably(spark, configure, tm
     assert in_any_order(written.collect()) == in_any_order(first)
 
 
+@pytest.mark.parametrize("count", [5, 17, 100, 1000, 10**9 + 1])
+def test_equal_sizes_leave_shards_one_group_apart_at_most(count):
+    held = Counter(dict.fromkeys(range(16), 0))
+    for quota in pack_into({7: count}, 16):
+        held[quota.shard] += quota.stop - quota.first
+    assert held.total() == count and max(held.values()) - min(held.values()) == 1
+
+
+def test_a_flood_of_one_row_is_spread_over_many_tasks_and_gets_the_same_slots(spark, configure, monkeypatch):
+    configure("spark.sql.shuffle.partitions", 8)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rows, found = [*corpus(), *[(10**6, "flood")] * 4000, *[(None, "flood")] * 1500], []
+    for most_copies in (sharding.MOST_COPIES_PER_TASK, len(rows)):
+        monkeypatch.setattr(sharding, "MOST_COPIES_PER_TASK", most_copies)
+        assigned = assign_shards(frame(spark, rows), shards=4)
+        found.append(assigned.selectExpr("doc_id", "text", "size", "shard", "slot", "spark_partition_id()").collect())
+    checked_loads(found[0], rows)
+    assert in_any_order(row[:5] for row in found[0]) == in_any_order(row[:5] for row in found[1])
+    assert max(Counter(row[5] for row in found[0]).values()) < 1000
+
+
 def test_an_oversized_group_leaves_the_other_shards_even():
     assert [sum(held) for held in contents(pack_into({1000: 1, 10: 30}, 4))] == [1000, 100, 100, 100]
 
