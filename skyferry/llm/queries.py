@@ -100,11 +100,11 @@ def packed_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the web archives hold for each page, read back after writing them."""
+    """What the web archives hold for each page, read back after writing them, and any ``fault`` of its record."""
     archives = scratch_path(spark, "archives")
     write_warc(read_table(spark, data_dir, "pages"), archives, revisit_bytes=1000)
     return read_warc(spark, archives).selectExpr(
-        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to_page_id AS refers_to"
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to_page_id AS refers_to", "fault"
     )
 
 

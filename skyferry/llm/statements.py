@@ -60,7 +60,7 @@ WITH payloads AS (
     FROM payloads
 )
 SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS payload_digest,
-    if(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to
+    if(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to, CAST(NULL AS varchar) AS fault
 FROM compared
 """
 

@@ -222,6 +222,8 @@ def _whole_records(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
             for fields, block in _file_records(file):
                 if "warc-segment-number" not in fields:
                     yield _logical_record(file, fields, [block])
+                elif not _origin(fields):
+                    yield _logical_record(file, fields, [block], "missing_segment")
         except Damaged as damage:
             yield {"file": file, "fault": str(damage)}
 
@@ -230,10 +232,10 @@ def _segments(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     for file in map(itemgetter("path"), _rows(batches)):
         try:
             for fields, block in _file_records(file):
-                if "warc-segment-number" in fields:
+                if "warc-segment-number" in fields and _origin(fields):
                     segment = number(fields, "warc-segment-number")
                     yield {
-                        "origin": fields.get("warc-segment-origin-id") or fields.get("warc-record-id"),
+                        "origin": _origin(fields),
                         "number": segment,
                         "total_length": number(fields, "warc-segment-total-length"),
                         "file": file,
@@ -245,6 +247,11 @@ def _segments(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
             continue
 
 
+def _origin(fields: dict[str, str]) -> str | None:
+    """What a segment is joined by. One that has nothing is reported where it is read, instead of being shuffled."""
+    return fields.get("warc-segment-origin-id") or fields.get("warc-record-id")
+
+
 def _reassembled(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     """Join the segments of each origin, which arrive in order."""
     for origin, segments in groupby(_rows(batches), itemgetter("origin")):

@@ -94,6 +94,13 @@ def test_hand_written_segments_are_joined_and_damage_is_named(spark, tmp_path):
     )
 
 
+def test_segments_without_an_origin_are_reported_one_by_one(spark, tmp_path):
+    strays = [record(b"x", f"WARC-Segment-Number: {number}", "WARC-Segment-Total-Length: 2") for number in (1, 2, 2)]
+    (tmp_path / "strays.warc").write_bytes(b"".join(strays))
+    found = read_warc(spark, str(tmp_path)).collect()
+    assert [(row.fault, row.payload) for row in found] == [("missing_segment", None)] * 3
+
+
 def test_an_impossible_length_spoils_only_the_rest_of_its_file(spark, tmp_path):
     endless = record(b"text").replace(b"length: 4", b"length: %d" % 2**62)
     (tmp_path / "a.warc").write_bytes(record(b"before") + endless)
