@@ -3,10 +3,16 @@
 Every credential here is made up for the test.
 """
 
+import math
 import random
 import re
+from collections import defaultdict
+from itertools import pairwise
+from statistics import NormalDist, mean, pvariance
 
-from skyferry.llm.randomness import ENCODINGS, with_randomness
+import pytest
+
+from skyferry.llm.randomness import ENCODINGS, RANDOM_LIMIT, WRITTEN_DEPARTURE, with_randomness
 from skyferry.llm.secrets import find_secrets
 from tests.llm.corpus import ODD_TEXTS, frame, in_any_order, numbered
 
@@ -94,3 +100,44 @@ def test_many_written_tokens_raise_the_bar_only_for_their_own_length(spark):
 
 def test_an_empty_table_stays_empty(spark):
     assert find_secrets(frame(spark, [])).collect() == []
+
+
+def p_value_from_the_definitions(token):
+    encoding = next(encoding for encoding in ENCODINGS if set(token) <= set(encoding.plain + encoding.others))
+    alphabet, n = encoding.plain + encoding.others, len(token)
+    expected, freedom = n / len(alphabet), len(alphabet) - 1
+    chi_squared = sum((token.count(symbol) - expected) ** 2 / expected for symbol in alphabet)
+    cube_roots = NormalDist(1 - 2 / (9 * freedom), math.sqrt(2 / (9 * freedom)))
+    uniformity = cube_roots.zscore(math.cbrt(chi_squared / freedom))
+
+    plain = len(encoding.plain) / len(alphabet)
+    change, two_changes = 2 * plain * (1 - plain), plain * (1 - plain)
+    variance = (n - 1) * change * (1 - change) + 2 * (n - 2) * (two_changes - change**2)
+    changes = sum((a in encoding.plain) != (b in encoding.plain) for a, b in pairwise(token))
+    runs = NormalDist((n - 1) * change, math.sqrt(variance)).zscore(changes)
+
+    codes = range(len(alphabet))
+    centred = [alphabet.index(symbol) - mean(codes) for symbol in token]
+    correlation = mean(a * b for a, b in pairwise(centred)) / pvariance(codes)
+    departure = math.hypot(max(uniformity, 0), runs, correlation * math.sqrt(n - 1))
+    return 1.0 if departure > RANDOM_LIMIT else NormalDist(WRITTEN_DEPARTURE * math.sqrt(n)).cdf(departure)
+
+
+def test_statistics_and_discoveries_equal_a_plain_recomputation(spark):
+    chance, rate = random.Random(10), 0.05
+    drawn = [drawn_token(chance, chance.choice(ENCODINGS), chance.randrange(20, 70)) for _ in range(200)]
+    blurred = [written_token(chance)[: chance.randrange(14, 24)] + token[: chance.randrange(6, 20)] for token in drawn]
+    tokens = drawn + blurred + [written_token(chance) for _ in range(600)]
+    tested = with_randomness(spark.createDataFrame(list(enumerate(tokens)), "doc_id long, token string")).collect()
+    assert [row.p_value for row in tested] == pytest.approx(list(map(p_value_from_the_definitions, tokens)), abs=2e-4)
+
+    classes, discoveries = defaultdict(list), set()
+    for row in tested:
+        rounded_up = 10 ** (-math.floor(-20 * math.log10(row.p_value + 1e-50)) / 20)
+        classes[int(2 * math.log2(len(row.token)))].append((rounded_up, row.doc_id))
+    for ranked in map(sorted, classes.values()):
+        passing = [rank for rank, (p_value, _) in enumerate(ranked, 1) if p_value <= rate * rank / len(ranked)]
+        discoveries.update(doc_id for _, doc_id in ranked[: max(passing, default=0)])
+    found = find_secrets(frame(spark, enumerate(tokens)), rate).where("exists(secrets, it -> it.kind = 'random')")
+    assert {row.doc_id for row in found.collect()} == discoveries
+    assert 0 < len(discoveries) < sum(row.p_value <= rate for row in tested)
