@@ -2,6 +2,7 @@
 
 Every stage takes a session, the documents that the stage before kept, and the folder with the side tables. All but
 the last return the columns that they were given, whatever their names, and an empty table stays empty throughout.
+Every stage takes texts whole, however long they are.
 
     spark-submit --conf spark.checkpoint.dir=<shared folder> corpus_pipeline.py <folder of tables> <output folder>
 """
@@ -18,36 +19,48 @@ from skyferry.llm.queries import SHARDS, read_table, toxicity_lexicon
 from skyferry.llm.sharding import assign_shards, write_shards
 from skyferry.llm.toxicity import drop_toxic
 from skyferry.session import build_session
-from skyferry.sources.scratch import materialize
+from skyferry.sources.scratch import scratch_path, temporary_scratch
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the lexicon learned from the folder's labels scores 0.5 or more. Null and empty texts stay."""
+    """Drop what the lexicon learned from the folder's labels scores 0.5 or more.
+
+    Null and empty texts stay, a very long text is scored whole, and repeated rows all stay or all go.
+    """
     return drop_toxic(docs, toxicity_lexicon(spark, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least id of each group linked by a Jaccard similarity of 0.8 on five words, and of repeated rows one.
 
-    Texts without words and rows without an id are in no group and stay.
+    Texts without words and rows without an id are in no group and stay. Very long texts are compared whole.
     """
     return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents of which a twentieth or more repeats 13 words of the benchmark. Null and empty texts stay."""
+    """Drop documents of which a twentieth or more repeats 13 words of the benchmark.
+
+    Null and empty texts stay, a very long text is searched whole, and repeated rows all stay or all go.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until sources weigh as the square roots of their sizes. Null is a source too."""
+    """Repeat or leave out documents until sources weigh as the square roots of their sizes.
+
+    Null is a source too. A text is never cut, however long, and null, empty and repeated ones are drawn like others.
+    """
     carried = Carried(docs)
     mixed = mix_sources(docs.select(*carried.hidden(), "doc_id", "text", "source"), temperature=2.0)
     return mixed.select(*carried.restored())
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add size, shard and slot to every row. Equal texts share a shard, and each repeat has a slot of its own."""
+    """Add size, shard and slot to every row. Equal texts share a shard, and each repeat has a slot of its own.
+
+    A null text counts as empty, and a group that is larger than an even share gets a shard to itself.
+    """
     return assign_shards(docs, shards=SHARDS)
 
 
@@ -61,10 +74,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written to the shared folder and read again."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    """Apply the stages to the folder's documents. Each result is written to the shared folder and read again.
+
+    A stage's own working tables are removed when it ends, and the results before the last when all have.
+    """
+    docs, last = read_table(spark, sf_dir, "documents"), scratch_path(spark, "shards")
+    with temporary_scratch(spark):
+        paths = [*(scratch_path(spark, name) for name, _ in STAGES[:-1]), last]
+        for (_, stage), path in zip(STAGES, paths, strict=True):
+            with temporary_scratch(spark):
+                result = stage(spark, docs, sf_dir)
+                result.write.parquet(path)
+            docs = spark.read.schema(result.schema).parquet(path)
     return docs
 
 
