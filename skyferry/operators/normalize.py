@@ -14,6 +14,7 @@ from skyferry.catalogs import Catalogs
 from skyferry.functions.sql import literal, quoted
 from skyferry.functions.times import VALID_TIME
 from skyferry.functions.units import LEVEL_IN_CATALOG_UNIT, TO_CATALOG_UNIT
+from skyferry.operators.columns import code_of, shielded, value_columns
 from skyferry.operators.lookup import Lookup, expecting, join_lookup, key_ranges, narrow_to
 from skyferry.operators.relational import aggregate, compute_once
 from skyferry.operators.screening import ACCEPTED, screen_tables
@@ -28,14 +29,9 @@ ROW_CONTEXT = ("dataprovider", "placename", "reference_time", "valid_time", "lev
 AFTER_START = "reference_time > CAST(fromtime AS timestamp_ntz)"
 
 
-def value_columns(rows: DataFrame) -> list[str]:
-    """The columns of source rows that are neither the table's name, a time nor the level."""
-    return [column for column in rows.columns if column not in ("table_name", *TIME_COLUMNS, LEVEL_COLUMN)]
-
-
 def catalogued_columns(rows: DataFrame, catalogs: Catalogs) -> list[str]:
     """The value columns whose name, in upper case, is a code of the parameter catalog."""
-    return [column for column in value_columns(rows) if column.upper() in catalogs.codes]
+    return [column for column in value_columns(rows) if code_of(column) in catalogs.codes]
 
 
 def count_copies(rows: DataFrame) -> DataFrame:
@@ -71,7 +67,7 @@ def unpivot(rows: DataFrame, kept: Sequence[str], columns: Sequence[str]) -> Dat
     """One row per row and column: the kept columns, its name as ``code``, and ``source_value``, null or not."""
     if not columns:
         return rows.selectExpr(*kept, "string(NULL) AS code", "double(NULL) AS source_value").where("false")
-    codes = [F.expr(f"{quoted(column)} AS {quoted(column.upper())}") for column in columns]
+    codes = [F.expr(f"{quoted(column)} AS {quoted(code_of(column))}") for column in columns]
     return rows.unpivot(list(kept), codes, "code", "source_value")
 
 
@@ -113,8 +109,9 @@ class Normalization:
         self.source = source
         self.catalogs = catalogs
         self.settings = settings
-        self.tables = Lookup.of(screen_tables(source.rows, source.columns, catalogs))
-        self._columns = catalogued_columns(source.rows, catalogs)
+        self._rows = shielded(source.rows)
+        self.tables = Lookup.of(screen_tables(self._rows, source.columns, catalogs))
+        self._columns = catalogued_columns(self._rows, catalogs)
 
     def rejected_tables(self) -> DataFrame:
         return self.tables.rows.where(f"NOT {ACCEPTED}").selectExpr("table_name", "status AS reason", "row_count")
@@ -147,7 +144,7 @@ class Normalization:
     def account_for_cells(self) -> DataFrame:
         """Per table with rows, where its catalogued values go: rejected, repeated, too early, or into facts."""
         filled = " + ".join(["0", *(f"int({quoted(name)} IS NOT NULL)" for name in self._columns)])
-        distinct = with_times(count_copies(self.source.rows)).selectExpr("*", f"{filled} AS cells")
+        distinct = with_times(count_copies(self._rows)).selectExpr("*", f"{filled} AS cells")
         tables = self.tables.select("table_name", f"{ACCEPTED} AS accepted", "fromtime", expecting("row_count"))
         return aggregate(
             join_lookup(distinct, tables, ["table_name"]),
@@ -161,7 +158,7 @@ class Normalization:
 
     def _placed_rows(self) -> DataFrame:
         accepted = self.tables.where(ACCEPTED).select("table_name", *TABLE_CONTEXT, expecting("row_count"))
-        return place_rows(join_lookup(self.source.rows, accepted, ["table_name"]), self.catalogs, self.settings)
+        return place_rows(join_lookup(self._rows, accepted, ["table_name"]), self.catalogs, self.settings)
 
     def _facts_of(self, placed: DataFrame) -> DataFrame:
         distinct = placed.distinct().selectExpr("*", "xxhash64(*) AS row_hash")

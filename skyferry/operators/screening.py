@@ -8,6 +8,7 @@ from skyferry.catalogs import Catalogs
 from skyferry.functions.names import MODEL, NUMERIC_STATION, STATION, claiming_models
 from skyferry.functions.sql import text_array
 from skyferry.functions.times import TIME_FAULT, VALID_TIME
+from skyferry.operators.columns import shielded, unshielded
 from skyferry.operators.relational import aggregate
 from skyferry.schemas import KEY_HEADER
 
@@ -111,4 +112,4 @@ def screen_tables(rows: DataFrame, columns: DataFrame, catalogs: Catalogs) -> Da
 
 def rows_with_invalid_time(rows: DataFrame) -> DataFrame:
     """The rows that make their table fail, in full, with a ``reason``."""
-    return rows.selectExpr("*", f"{TIME_FAULT} AS reason").where("reason IS NOT NULL")
+    return unshielded(shielded(rows).selectExpr("*", f"{TIME_FAULT} AS reason").where("reason IS NOT NULL"))

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 
 from skyferry.functions.names import FILE_TABLE
 from skyferry.functions.sql import commas, quoted
+from skyferry.operators.columns import shielded, value_columns
 from skyferry.operators.lookup import Lookup, join_lookup, narrow_to
-from skyferry.operators.normalize import value_columns
 from skyferry.operators.relational import aggregate, join_large, union_all
 from skyferry.operators.screening import ACCEPTED
 from skyferry.schemas import FACT_KEY, LEVEL_COLUMN, LEVEL_KEY, PLACE_KEY, RUN_KEY, TIME_COLUMNS
@@ -20,7 +20,7 @@ def compare_spools_with_source(spool_rows: DataFrame, source_rows: DataFrame) ->
 
     Every value column of either side is compared; one that the other side lacks is null there.
     """
-    forecast = ["table_name", *TIME_COLUMNS, LEVEL_COLUMN]
+    source_rows, forecast = shielded(source_rows), ["table_name", *TIME_COLUMNS, LEVEL_COLUMN]
     names = sorted({*value_columns(spool_rows.drop("file_path")), *value_columns(source_rows)})
 
     def numbers(rows: DataFrame, form: str) -> str:

@@ -111,30 +111,20 @@ class Migration:
         conversion = Conversion(lines, self.catalogs, self.settings)
         conversion.save_facts()
         conversion.write_load_files(self.load_files)
-        if self.dry_run:
-            outcome, counts = "dry_run", _count_per_file(conversion.facts, conversion.facts.limit(0))
-        else:
-            outcome, counts = "loaded", append_new(self.store, conversion.facts)
-        status = f"IF({ACCEPTED}, '{outcome}', status) AS status"
+        status = f"IF({ACCEPTED}, '{'dry_run' if self.dry_run else 'loaded'}', status) AS status"
         files = conversion.files.rows.selectExpr("file_path", "table_name", status)
-        return self.reports.write("migration", with_fact_counts(files, counts))
+        facts = conversion.facts.selectExpr("file_path", "1L AS fact_count", "0L AS added_count")
+        added = [] if self.dry_run else [append_new(self.store, conversion.facts)]
+        return self.reports.write("migration", with_counts(files, facts, *added))
 
 
 def append_new(store: FactStore, facts: DataFrame, groups_known: bool = False) -> DataFrame:
-    """Add the saved facts of files whose key the store lacks, and count each file's ``facts`` and those ``added``."""
+    """Add the saved facts of files whose key the store lacks. Returns a file_path and an added_count of 1 for each."""
     new = stamped(store.mark_new(facts).where("is_new"), origin="file_path")
     store.replace(new, partitions=(), groups_known=groups_known)
-    return _count_per_file(facts, store.last_written().selectExpr("origin AS file_path"))
+    return store.last_written().selectExpr("origin AS file_path", "1L AS added_count")
 
 
-def _count_per_file(facts: DataFrame, added: DataFrame) -> DataFrame:
-    return tally(
-        ["file_path"], facts.selectExpr("file_path", "1L AS facts"), added.selectExpr("file_path", "1L AS added")
-    )
-
-
-def with_fact_counts(files: DataFrame, counts: DataFrame) -> DataFrame:
-    """Add to each file how many facts it has and how many of them were new."""
-    return files.join(counts, "file_path", "left").selectExpr(
-        *files.columns, "coalesce(facts, 0) AS fact_count", "coalesce(added, 0) AS added_count"
-    )
+def with_counts(files: DataFrame, *counted: DataFrame) -> DataFrame:
+    """Add to each file the sum of every other column that the counted rows have for its file_path."""
+    return files.join(tally(["file_path"], *counted), "file_path", "left").fillna(0)

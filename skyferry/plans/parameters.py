@@ -46,8 +46,8 @@ def migrate_parameters(
     # A load file has no codes, and a new parameter may share its name and level with an old one.
     new = catalogs.with_parameters(parameters)
     written = conversion.read_back(load_files).facts().join(new.parameters, "value_parameter", "semi")
-    from_new_columns = spool_facts(lines, conversion.files, new, settings)
-    chosen = written.select("file_path", *FACT).intersectAll(from_new_columns.select("file_path", *FACT))
+    from_new_columns = checkpoint(spool_facts(lines, conversion.files, new, settings).select("file_path", *FACT))
+    chosen = written.select("file_path", *FACT).intersectAll(from_new_columns)
     facts = checkpoint(chosen.selectExpr(f"{FILE_TABLE} AS table_name", *FACT))
     marked = store.mark_new(facts).withColumnRenamed("is_new", "added")
     store.append(stamped(marked.where("added"), origin="table_name"))

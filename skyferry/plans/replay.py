@@ -9,7 +9,7 @@ from skyferry.catalogs import Catalogs
 from skyferry.functions.names import FileKind
 from skyferry.operators.relational import aggregate, join_large
 from skyferry.operators.staging import models_without_files, staged_names
-from skyferry.plans.migrate import append_new, with_fact_counts
+from skyferry.plans.migrate import append_new, with_counts
 from skyferry.schemas import FACT, GROUP
 from skyferry.sources.load_files import GOOD, LoadFiles
 from skyferry.sources.scratch import checkpoint
@@ -23,8 +23,8 @@ def register_groups(store: FactStore, facts: DataFrame) -> DataFrame:
     Returns the groups that were new, once for each ``file_path`` that needs them, with its ``fact_count`` in them.
     """
     register = store.groups
-    # Saved, or Spark may move the join below the aggregation and send all facts of a group to one task.
-    needed = checkpoint(aggregate(facts, ["file_path", *GROUP_OF_FACT], "count(*) AS fact_count"))
+    # Without the filter, Spark may move the join below the aggregation and send all facts of a group to one task.
+    needed = aggregate(facts, ["file_path", *GROUP_OF_FACT], "count(*) AS fact_count").where("fact_count > 0")
     new = checkpoint(join_large(needed, register.read(), GROUP, "anti"))
     register.append(new.selectExpr(*GROUP).distinct())
     return new
@@ -56,10 +56,7 @@ class Replay:
         staged = LoadFiles.staged(lines, names)
         self.reports.write("models_without_load_files", models_without_files(staged.files.rows, names))
         facts = staged.facts().selectExpr("file_path", *FACT)
-        groups = aggregate(register_groups(self.store, facts), ["file_path"], "count(*) AS group_count")
-        files = staged.files.rows.selectExpr("file_path", f"IF({GOOD}, 'loaded', status) AS status")
-        counts = append_new(self.store, facts, groups_known=True)
-        outcomes = with_fact_counts(files, counts).join(groups, "file_path", "left")
-        return self.reports.write(
-            "replay", outcomes.selectExpr("* EXCEPT (group_count)", "coalesce(group_count, 0) AS new_groups")
-        )
+        groups = register_groups(self.store, facts).selectExpr("file_path", "1L AS new_groups")
+        added = append_new(self.store, facts, groups_known=True)
+        files = staged.files.rows.selectExpr("file_path", f"IF({GOOD}, 'loaded', status) AS status", "fact_count")
+        return self.reports.write("replay", with_counts(files, added, groups))

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyferry.operators.columns import shielded
 from skyferry.operators.regression import (
     DEW_POINT,
     TEMPERATURE_CORRECTION,
@@ -18,7 +19,7 @@ def fit_temperature_correction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the corrected temperature from raw model output, and predict it where it is missing or was held out."""
     work = Workspace(spark, data_dir)
     shown = ["table_name", "valid_time", "prog", "tt", "tt_k"]
-    rows = correctable_rows(work["forecast_rows"]).selectExpr(*shown, "dag", "ff")
+    rows = correctable_rows(shielded(work["forecast_rows"])).selectExpr(*shown, "dag", "ff")
     return _fit_and_predict(work, TEMPERATURE_CORRECTION, rows).selectExpr(*shown, "predicted")
 
 
@@ -26,7 +27,7 @@ def impute_dew_point(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the dew point from the rest of each row, and predict it where it is missing or was held out."""
     work = Workspace(spark, data_dir)
     shown = ["table_name", "valid_time", "prog", "niva", "tt", "td"]
-    rows = dew_point_rows(work["forecast_rows"], work["source_columns"]).selectExpr(*shown, "dag", "uu", "n")
+    rows = dew_point_rows(shielded(work["forecast_rows"]), work["source_columns"]).selectExpr(*shown, "dag", "uu", "n")
     return _fit_and_predict(work, DEW_POINT, rows).selectExpr(*shown, "predicted")
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from skyferry.operators import profile, screening
+from skyferry.operators.columns import shielded, unshielded
 from skyferry.operators.normalize import count_copies
 from skyferry.operators.relational import aggregate
 from skyferry.queries.workspace import Workspace
@@ -37,7 +38,7 @@ def quarantine_source_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedupe_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct row of each source table once, with its number of copies."""
-    return count_copies(Workspace(spark, data_dir)["forecast_rows"])
+    return unshielded(count_copies(shielded(Workspace(spark, data_dir)["forecast_rows"])))
 
 
 def count_source_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from skyferry.functions.names import MODEL, FileKind
+from skyferry.operators.columns import unshielded, value_columns
 from skyferry.operators.lookup import Lookup, join_lookup
 from skyferry.operators.relational import union_all
 from skyferry.operators.staging import conversion_state, files_by_model, list_staged_files, staged_names
@@ -69,9 +70,9 @@ def write_spools(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir)
     folder = work.text_folder(FileKind.SPOOL)
     written = spools.write_spools(folder, work.source.rows, work.source.columns, spools.spool_path(MODEL))
-    rows = spools.read_written_spools(folder.read_lines())
+    rows = spools.read_written_spools(folder.read_lines(), value_columns(work.source.rows))
     named = join_lookup(rows, written.select("file_path", "table_name"), ["file_path"])
-    return named.selectExpr("table_name", "* EXCEPT (table_name, file_path)")
+    return unshielded(named.selectExpr("table_name", "* EXCEPT (table_name, file_path)"))
 
 
 def write_load_files(spark: SparkSession, data_dir: str) -> DataFrame:

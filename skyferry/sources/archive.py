@@ -1,8 +1,8 @@
 """A folder of Parquet tables that holds a copy of the source, the staged files, the store and the catalogs."""
 
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +13,7 @@ from skyferry.functions.times import on_days
 from skyferry.operators.lookup import Lookup, join_lookup
 from skyferry.operators.relational import aggregate
 from skyferry.sources.filesystem import Folder
-from skyferry.sources.isolation import Fetched, with_read_columns
+from skyferry.sources.isolation import Failure, Fetched, with_read_columns
 from skyferry.sources.source_files import SourceFiles
 
 TABLES = {
@@ -46,6 +46,9 @@ class Source(Protocol):
     def fetch(self, tables: Lookup, row_filter: str | None = None) -> Fetched:
         """``read`` that carries on past what cannot be read, and tells what that was. Other tables may be included."""
 
+    def salvage(self, tables: Lookup) -> tuple["Source", Sequence[Failure]]:
+        """What cannot be read of these tables, and a source that gives all the others. No rows are copied."""
+
     def read_days(self, tables: Lookup, days: Collection[tuple[int, int]]) -> DataFrame:
         """``read`` for the rows of any year that have one of these pairs of month and day."""
 
@@ -80,14 +83,28 @@ class SourceCopy(StackedSource):
         rows = self.read(tables, row_filter)
         return Fetched(rows, with_read_columns(aggregate(rows, ["table_name"], "count(*) AS row_count"), rows.columns))
 
+    def salvage(self, tables: Lookup) -> tuple[Source, Sequence[Failure]]:
+        return self, ()
+
 
-class ParquetSource(SourceFiles, StackedSource):
-    """A source in the Parquet files at or below ``path``."""
+class ParquetSource(StackedSource):
+    """A source in the Parquet files at or below ``path``. Every fetch looks at them anew."""
 
     def __init__(self, spark: SparkSession, path: str, columns: DataFrame):
-        super().__init__(spark, path)
+        self._files = partial(SourceFiles, spark, path)
         self.columns = columns
 
+    @cached_property
+    def rows(self) -> DataFrame:
+        return self._files().read()
+
+    def fetch(self, tables: Lookup, row_filter: str | None = None) -> Fetched:
+        return self._files().fetch(tables, row_filter)
+
+    def salvage(self, tables: Lookup) -> tuple[Source, Sequence[Failure]]:
+        fetched = self.fetch(tables)
+        return SourceCopy(fetched.rows, self.columns), fetched.failures
+
 
 class Archive(Mapping[str, DataFrame]):
     """The tables ``<folder>/<name>.parquet`` by name. A table need not exist until it is asked for."""
@@ -101,7 +118,7 @@ class Archive(Mapping[str, DataFrame]):
 
     def __getitem__(self, name: str) -> DataFrame:
         if name == "forecast_rows":
-            return SourceFiles(self.spark, self.path(name)).rows
+            return SourceFiles(self.spark, self.path(name)).read()
         if name in OPTIONAL_TABLES and not Folder(self.spark, self.folder).glob(f"{name}.parquet"):
             raise KeyError(name)
         return self.spark.read.schema(schemas.ddl((TABLES | OPTIONAL_TABLES)[name])).parquet(self.path(name))

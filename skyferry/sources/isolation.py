@@ -15,6 +15,9 @@ from skyferry.functions.sql import text_array
 
 # What a fetch tells of each table that it has found rows of. A table may be listed once for each of its inputs.
 CONTENT = {"table_name": "string", "row_count": "bigint", "read_columns": "array<string>"}
+FAILURE = {"table_name": "string", "input": "string", "error_text": "string"}
+
+SPARK_ERRORS = (Py4JJavaError, PySparkException)
 
 _MESSAGE_LENGTH = 1000
 
@@ -66,7 +69,7 @@ def isolate[Input, Result](
             for batch, outcome in running:
                 try:
                     succeeded.append((batch, outcome.result()))
-                except (Py4JJavaError, PySparkException) as error:
+                except SPARK_ERRORS as error:
                     if (message := _fault_message(error, is_fault)) is None:
                         pool.shutdown(cancel_futures=True)
                         raise

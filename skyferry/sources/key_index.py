@@ -53,22 +53,33 @@ class KeyIndex:
 
     def read(self, years: Collection[int]) -> DataFrame:
         """The keys that these years of the store hold now, each with its key_hash."""
-        notes = self._folder.glob("*.json")
-        state = json.loads(self._folder.read_text(notes[-1])) if notes else {"buckets": 0}
+        number, buckets, segments = self._state()
         partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        if partitions > _OUTGROWN * state["buckets"]:
-            state = {"buckets": partitions, "segments": []}
-        table, noted = self._register(state["buckets"]), [_Segment(*entry) for entry in state["segments"]]
-
-        lacking = self._store.pieces({*years, *(segment.year for segment in noted)})
-        segments = [segment for segment in noted if lacking[segment.year].issuperset(segment.pieces)]
+        if partitions > _OUTGROWN * buckets:
+            buckets, segments = partitions, []
+        table, lacking = self._register(buckets), self._store.pieces(years)
         for segment in segments:
-            lacking[segment.year].difference_update(segment.pieces)
-        if pieces := {year: lacking[year] for year in years if lacking[year]}:
-            segments += self._write(table, state["buckets"], pieces)
-            self._folder.publish_text(f"{len(notes) + 1:012d}.json", json.dumps(state | {"segments": segments}))
+            lacking.get(segment.year, set()).difference_update(segment.pieces)
+        if pieces := {year: names for year, names in lacking.items() if names}:
+            segments += self._write(table, buckets, pieces)
+            self._folder.publish_text(f"{number + 1:012d}.json", json.dumps({"buckets": buckets, "segments": segments}))
         return self._scan(table, [segment.name for segment in segments if segment.year in years])
 
+    def unused_folders(self) -> list[str]:
+        """The segments that are no longer right, or were never finished."""
+        used = {segment.name for segment in self._state()[2]}
+        return [self._folder / name for name in self._folder.glob("*/segment=*") if name.partition("=")[2] not in used]
+
+    def _state(self) -> tuple[int, int, list[_Segment]]:
+        """The number of the latest note, its number of buckets, and those of its segments that are still right."""
+        if not (notes := self._folder.glob("*.json")):
+            return 0, 0, []
+        state = json.loads(self._folder.read_text(notes[-1]))
+        noted = [_Segment(*entry) for entry in state["segments"]]
+        pieces = self._store.pieces({segment.year for segment in noted})
+        right = [segment for segment in noted if pieces[segment.year].issuperset(segment.pieces)]
+        return int(notes[-1].removesuffix(".json")), state["buckets"], right
+
     def _register(self, buckets: int) -> str:
         """Spark knows of buckets only through its catalog, so every session enters the index there."""
         location = self._folder / f"buckets-{buckets}"

@@ -51,8 +51,7 @@ class SourceFiles:
         self.spark = spark
         self.path = Folder(spark, path).path
 
-    @cached_property
-    def rows(self) -> DataFrame:
+    def read(self) -> DataFrame:
         """All rows, with the usual columns and every further numeric one that any file has."""
         kinds, failed = self._sort_into_kinds([self.path])
         if failed:

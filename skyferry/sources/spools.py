@@ -23,11 +23,12 @@ from skyferry.functions.text import (
     whole_number,
 )
 from skyferry.functions.times import VALID_TIME
+from skyferry.operators.columns import code_of, shielded, shielded_name, value_columns
 from skyferry.operators.lookup import Lookup, expecting, join_lookup
-from skyferry.operators.normalize import ROW_CONTEXT, TABLE_CONTEXT, cells_to_facts, place_rows, value_columns
+from skyferry.operators.normalize import ROW_CONTEXT, TABLE_CONTEXT, cells_to_facts, place_rows
 from skyferry.operators.relational import aggregate, compute_once
 from skyferry.operators.screening import ACCEPTED, NAME_FAULT, identify
-from skyferry.schemas import KEY_HEADER, LEVEL_COLUMN, TIME_COLUMNS, VALUE_COLUMNS
+from skyferry.schemas import KEY_HEADER, LEVEL_COLUMN, SOURCE_ROW, TIME_COLUMNS, VALUE_COLUMNS
 from skyferry.settings import DEFAULTS, Settings
 from skyferry.sources.scratch import checkpoint
 from skyferry.sources.text_reader import TextFolder
@@ -182,8 +183,8 @@ def union_spools(lines: DataFrame, files: Lookup, catalogs: Catalogs) -> DataFra
 def spool_rows_by_name(lines: DataFrame, files: Lookup) -> DataFrame:
     """The data lines of the accepted files as the source rows that they were written from, with file_path.
 
-    There is a column for every name in any header. Unlike ``union_spools``, this takes the level from wherever its
-    column stands, as the source does.
+    There is a column for every name in any header; further ones are ``shielded``. Unlike ``union_spools``, this takes
+    the level from wherever its column stands, as the source does.
     """
     accepted = files.where(ACCEPTED)
     named = (LEVEL_COLUMN, *_value_columns_of(accepted.rows))
@@ -195,10 +196,11 @@ def spool_rows_by_name(lines: DataFrame, files: Lookup) -> DataFrame:
 
 
 def _value_columns_of(files: DataFrame) -> list[str]:
-    """The usual value columns, and the source's name for each further one that some file has among its ``columns``."""
-    known = [*_INTEGER_COLUMNS, *VALUE_COLUMNS, *map(str.lower, HEADINGS.values())]
+    """The usual value columns, and the shielded name of each further one that some file has among its ``columns``."""
+    known = [*SOURCE_ROW, *map(str.lower, HEADINGS.values())]
     names = files.selectExpr("explode(columns) AS name").selectExpr("lower(name) AS name").distinct()
-    return [*VALUE_COLUMNS, *sorted(name for (name,) in names.where(f"NOT {one_of('name', known)}").collect())]
+    further = names.where(f"NOT {one_of('name', known)}").collect()
+    return [*VALUE_COLUMNS, *sorted(shielded_name(name) for (name,) in further)]
 
 
 def _positions(columns: Iterable[str]) -> list[str]:
@@ -210,7 +212,7 @@ def _positions(columns: Iterable[str]) -> list[str]:
     def either_position(name: str) -> str:
         return f"coalesce({position(HEADINGS[name])}, {position(name)})" if name in HEADINGS else position(name)
 
-    return [f"{either_position(column.upper())} AS {quoted('at_' + column)}" for column in columns]
+    return [f"{either_position(code_of(column))} AS {quoted('at_' + column)}" for column in columns]
 
 
 def _number_at(column: str) -> str:
@@ -231,6 +233,7 @@ def write_spools(
     that knows table_name and line_count already may pass these ``counts``; then only their tables are written.
     Returns table_name, file_path and line_count of the spools with rows.
     """
+    rows = shielded(rows)
     names = [*_INTEGER_COLUMNS, *value_columns(rows)]
     tables = _spool_layouts(columns, names)
     if counts is None:
@@ -254,7 +257,7 @@ def write_spools(
 
 def _spool_layouts(columns: DataFrame, names: Sequence[str]) -> DataFrame:
     """Per table, its header and the ``indexes`` of its columns among the names; -1 for any other column."""
-    index = f"int(array_position({text_array(map(str.upper, names))}, column_name)) - 1"
+    index = f"int(array_position({text_array(map(code_of, names))}, column_name)) - 1"
     heading = f"decode(column_name, {commas(literal(name) for pair in HEADINGS.items() for name in pair)}, column_name)"
     layout = f"sort_array(collect_list(struct(column_no, {heading} AS heading, {index} AS index))) AS layout"
     return aggregate(columns, ["table_name"], layout).selectExpr(
@@ -262,10 +265,13 @@ def _spool_layouts(columns: DataFrame, names: Sequence[str]) -> DataFrame:
     )
 
 
-def read_written_spools(lines: DataFrame) -> DataFrame:
-    """Spools whose first line is their only header, unscreened, as source rows with file_path and header."""
-    headers = checkpoint(lines.where("line_no = 1").selectExpr("file_path", f"{tokens('line')} AS columns"))
-    values = _value_columns_of(headers)
+def read_written_spools(lines: DataFrame, columns: Sequence[str] = VALUE_COLUMNS) -> DataFrame:
+    """Spools whose first line is their only header, unscreened, as source rows with file_path and header.
+
+    Of the value ``columns``, further ones are ``shielded``.
+    """
+    headers = lines.where("line_no = 1").selectExpr("file_path", f"{tokens('line')} AS columns")
+    values = list(map(shielded_name, columns))
     positions = _positions([*_INTEGER_COLUMNS, *values])
     files = Lookup.of(headers.selectExpr("file_path", "array_join(columns, ' ') AS header", *positions))
     data = compute_once(lines.where("line_no > 1").selectExpr("file_path", _TOKENS), _NUMBERS)

@@ -96,6 +96,9 @@ class FactStore(Table):
             kept = union_all(distant, join_large(nearby, keys.rows, FACT_KEY, "anti"))
         self.replace(rows, runs.measures["years"], kept=kept)
 
+    def unused_folders(self) -> list[str]:
+        return [*super().unused_folders(), *self.keys.unused_folders()]
+
     def _in_partitions(self, partitions: Collection[int]) -> str:
         """Unlike a test of the year, these bounds reach the scan of adopted files."""
         return f"({' OR '.join(valid_in_years(*span) for span in consecutive(partitions)) or 'false'})"

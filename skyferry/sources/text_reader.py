@@ -12,7 +12,7 @@ was newest when it was asked for.
 import math
 import re
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property, partial
 from typing import Protocol
 
@@ -20,8 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyferry.functions.sql import literal, text_array
 from skyferry.operators.lookup import Lookup, expecting, join_lookup
-from skyferry.operators.relational import aggregate, union_all
-from skyferry.schemas import LINE
+from skyferry.operators.relational import aggregate, compute_once, empty, union_all
+from skyferry.schemas import LINE, ddl
+from skyferry.settings import rows_per_task
 from skyferry.sources.editions import NOTE_SUFFIX, Edition
 from skyferry.sources.filesystem import WORKBENCH, Folder, glob_escape
 from skyferry.sources.scratch import materialize
@@ -32,6 +33,13 @@ _USUAL_LINE_BYTES = 100
 _SCHEME_AND_HOST = "^[^/]*:(//[^/]*)?"
 _MODIFIED_AT = "TIMESTAMP_NTZ '1970-01-01' + modified_millis * INTERVAL '0.001' SECOND AS modified_at"
 
+# Spark numbers the rows of a task below this.
+_POSITIONS = 2**33
+
+# A number that orders the blocks of a file. All but the last are equally long.
+_BLOCK = f"""IF(_metadata.file_block_start + _metadata.file_block_length < _metadata.file_size,
+                _metadata.file_block_start DIV _metadata.file_block_length, {2**29}L) AS block"""
+
 
 class Lines(Protocol):
     """Text files, wherever they are kept. Results cover at least the files whose name matches the glob ``names``."""
@@ -141,10 +149,10 @@ class _Selection:
 
     def lines(self, numbered: bool) -> DataFrame:
         """The line table without the empty files, which Spark's scans skip."""
-        placed = self._scan().selectExpr("*", "monotonically_increasing_id() AS position")
+        placed = self._scan().selectExpr("*", f"monotonically_increasing_id() % {_POSITIONS} AS position")
         if numbered:
             return self._numbered(placed)
-        order = f"CAST(block AS decimal(17, 0)) * {2**63}BD + (position + 1) AS line_no"
+        order = f"block * {_POSITIONS} + position + 1 AS line_no"
         return self._in_force(placed.selectExpr(_name_within(self._folder), order, "line", _MODIFIED_AT))
 
     def summarize(self, measures: Sequence[str], columns: Sequence[str] = ()) -> DataFrame:
@@ -152,25 +160,26 @@ class _Selection:
         return self._in_force(files.selectExpr(_name_within(self._folder), "* EXCEPT (uri)"))
 
     def empty(self, zero_column: str) -> DataFrame:
-        return self.listing().where("bytes = 0").selectExpr("file_path", f"bytes AS {zero_column}", "modified_at")
+        """The empty files. Editions have none, so only loose files are listed."""
+        loose = replace(self, places=[place for place in self.places if not place.startswith(f"{EDITIONS}/")])
+        return loose.listing().where("bytes = 0").selectExpr("file_path", f"bytes AS {zero_column}", "modified_at")
 
     def listing(self) -> DataFrame:
         """Walk down the tree level by level. The folders that one level finds are dealt over the tasks of the next."""
-        spark, levels = self._folder.spark, []
+        spark, count = self._folder.spark, len(self.places)
 
-        def tasks(count: int) -> int:
+        def tasks() -> int:
             return max(1, min(math.ceil(count / _FOLDERS_PER_TASK), spark.sparkContext.defaultParallelism))
 
-        folders = spark.range(len(self.places), numPartitions=tasks(len(self.places))).selectExpr(
-            f"get({text_array(self.places)}, int(id)) AS name"
-        )
-        while True:
-            entries = folders.mapInArrow(partial(list_entries, self._folder.path), LISTED)
+        levels = [empty(spark, LISTED)]
+        name = f"get({text_array(self.places)}, int(id)) AS name"
+        folders = spark.range(count, numPartitions=tasks()).selectExpr(name)
+        while count:
+            entries = folders.mapInArrow(partial(list_entries, self._folder.path), ddl(LISTED))
             level = Lookup.of(entries, "count_if(is_folder) AS folders")
-            levels.append(level.rows.where("NOT is_folder"))
-            if not level.measures["folders"]:
-                break
-            folders = level.rows.where("is_folder").select("name").repartition(tasks(level.measures["folders"]))
+            count = level.measures["folders"]
+            folders = level.rows.where("is_folder").select("name").repartition(tasks())
+            levels.append(level.rows.where("NOT is_folder").coalesce(1 + level.row_count // rows_per_task(spark)))
         location = f"{literal(self._folder / '')} || name AS location"
         return self._in_force(union_all(*levels).selectExpr("name", "bytes", _MODIFIED_AT, location))
 
@@ -185,7 +194,7 @@ class _Selection:
             .text([glob_escape(self._folder / place) for place in self.places])
             .selectExpr(
                 "_metadata.file_path AS uri",
-                "_metadata.file_block_start AS block",
+                _BLOCK,
                 "unix_millis(_metadata.file_modification_time) AS modified_millis",
                 "value AS line",
             )
@@ -207,13 +216,15 @@ class _Selection:
 
     def _in_force(self, rows: DataFrame) -> DataFrame:
         """Exchange each row's ``name`` on disk for its file_path, and drop those of replaced and withdrawn files."""
-        home = f"IF(startswith(name, '{EDITIONS}/'), substring_index(name, '/', 2), NULL) AS found_in"
-        file_path = f"{literal(self.label + '/')} || IF(found_in IS NULL, name, substr(name, length(found_in) + 2))"
-        named = rows.selectExpr("*", home).selectExpr(f"{file_path} AS file_path", "* EXCEPT (name)")
+        label, kept = literal(f"{self.label}/"), ["file_path", *rows.drop("name").columns]
         if not self.edition.number or all(place.startswith(self.edition.home) for place in self.places):
-            return named.drop("found_in")
+            start = len(f"{self.edition.home}/") + 1 if self.edition.number else 1
+            return compute_once(rows, f"{label} || substr(name, {start}) AS file_path").select(*kept)
+        home = f"IF(startswith(name, '{EDITIONS}/'), substring_index(name, '/', 2), NULL)"
+        file_path = f"{label} || substr(name, coalesce(length({home}) + 2, 1)) AS file_path"
+        named = compute_once(rows, file_path, f"{home} AS found_in")
         listed = join_lookup(named, self._manifest, ["file_path"], "left")
-        return listed.where("IF(decided, found_in = home, found_in IS NULL)").drop("found_in", "home", "decided")
+        return listed.where("IF(decided, found_in = home, found_in IS NULL)").select(*kept)
 
     @cached_property
     def _manifest(self) -> Lookup:

@@ -22,7 +22,7 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 DRAFT = "file_path string, part bigint, draft string, bytes bigint"
-LISTED = "name string, is_folder boolean, bytes bigint, modified_millis bigint"
+LISTED = {"name": "string", "is_folder": "boolean", "bytes": "bigint", "modified_millis": "bigint"}
 
 # The subfolder that holds a folder's editions.
 EDITIONS = "_editions"

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skyferry.catalogs import Catalogs
 from skyferry.functions.sql import quoted
 from skyferry.functions.times import TIME_FAULT, VALID_YEAR
+from skyferry.operators.columns import shielded, unshielded
 from skyferry.operators.lookup import Lookup, join_lookup
 from skyferry.operators.normalize import (
     ROW_CONTEXT,
@@ -110,7 +111,8 @@ class RowNormalizer(StreamJob):
         Unlike ``dropDuplicates``, an aggregation merges copies before the shuffle, so a row that is repeated
         without end does not swamp a task. The clock is the batch's, and the same when a batch runs again.
         """
-        self.quarantine = self.table("quarantine", {**dict(stream.dtypes), "reason": "string"})
+        stream = shielded(stream)
+        self.quarantine.schema = dict(unshielded(stream.selectExpr("*", "'' AS reason")).dtypes)
         timed = stream.selectExpr("*", "current_timestamp() AS batch_time")
         seen = aggregate(timed, map(quoted, stream.columns), "min(batch_time) = max(batch_time) AS is_new")
         return seen.where("is_new").drop("is_new")
@@ -122,7 +124,7 @@ class RowNormalizer(StreamJob):
         placed = place_rows(rows.where("reason IS NULL"), self.catalogs, self.settings)
         cells = unpivot(placed, ["table_name", *ROW_CONTEXT], catalogued_columns(batch, self.catalogs))
         self.store.append(stamped(cells_to_facts(cells, self.catalogs, self.settings), origin="table_name"), step)
-        self.quarantine.append(rows.where("reason IS NOT NULL"), step)
+        self.quarantine.append(unshielded(rows.where("reason IS NOT NULL").drop(*TABLE_CONTEXT)), step)
 
     def result(self) -> DataFrame:
         return self.store.read().selectExpr("origin AS table_name", *FACT)

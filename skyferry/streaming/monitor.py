@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skyferry.catalogs import Catalogs
 from skyferry.functions.sql import commas
 from skyferry.functions.times import VALID_YEAR
+from skyferry.operators.columns import shielded
 from skyferry.operators.lookup import Lookup, join_lookup, key_ranges, with_keys_of
 from skyferry.operators.normalize import with_times
 from skyferry.operators.relational import aggregate, join_large, tally, union_all
@@ -119,7 +120,7 @@ class RunCompleteness(StreamJob):
         self.runs = self.table("runs", self.SCHEMA, cluster_by=["table_name"])
 
     def apply(self, batch: DataFrame, step: Step) -> None:
-        timed = with_times(batch).where("reference_time IS NOT NULL")
+        timed = with_times(shielded(batch)).where("reference_time IS NOT NULL")
         years = "collect_set(year(reference_time)) AS years"
         arrived = Lookup.of(aggregate(timed, self.SLOT, "count(*) AS row_count"), years, *key_ranges(self.RUN))
         append_delta(self.slots, arrived.rows, lambda slots: tally(self.SLOT, slots), step)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from skyferry.functions.sql import commas, quoted
 from skyferry.sources.scratch import scratch_path
 from skyferry.streaming.job import StreamJob
 
@@ -16,9 +17,8 @@ def replay(job: StreamJob, *tables: DataFrame, deliveries: int = 2) -> DataFrame
     for delivery in range(deliveries):
         streams = []
         for table, inbox in zip(tables, inboxes, strict=True):
-            lot = "file_path" if "file_path" in table.columns else "*"
-            lots = table.selectExpr("*", f"pmod(xxhash64({lot}), {deliveries}) AS delivery")
-            lots.where(f"delivery = {delivery}").drop("delivery").write.mode("append").parquet(inbox)
+            lot = "file_path" if "file_path" in table.columns else commas(map(quoted, table.columns))
+            table.where(f"pmod(xxhash64({lot}), {deliveries}) = {delivery}").write.mode("append").parquet(inbox)
             streams.append(spark.readStream.schema(table.schema).parquet(inbox))
         job.start(*streams).awaitTermination()
     return job.result()

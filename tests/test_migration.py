@@ -11,14 +11,14 @@ from skyferry.plans.migrate import Migration
 from skyferry.plans.replay import Replay
 from skyferry.plans.resume import ResumableMigration
 from skyferry.plans.year import migrate_year
-from skyferry.queries.migration import resume_migration
+from skyferry.queries.migration import load_staged_backlog, resume_migration
 from skyferry.queries.statements import statement
-from skyferry.schemas import FACT
+from skyferry.schemas import FACT, LINE, STORED_FACT
 from skyferry.settings import Settings
 from skyferry.sources.text_reader import TextFolder
-from tests.building import Crash, crashing_before_publish, files_in, put_file, texts_in, tuples
+from tests.building import Crash, crashing_before_publish, files_in, frame, put_file, texts_in, tuples
 from tests.comparison import assert_same_rows, duck, stated_result
-from tests.odd_rows import KEYS, load_line
+from tests.odd_rows import KEYS, fact, load_line, text_file
 
 
 def test_extraction_of_one_table_and_of_one_model(spark, archive, reports, tmp_path):
@@ -89,6 +89,28 @@ def test_register_follows_a_migration_between_two_replays(migration):
     assert tuples(replay.all_models(), "sum(added_count)", "sum(new_groups)") == [(0, 0)]
 
 
+def test_backlog_counts_each_fact_for_the_route_that_brought_it_first(spark, archive, tmp_path):
+    def load_line_of(day, parameter):
+        issued, valid = (f"2001-01-0{day}T0{hour}:00:00+00" for hour in (0, 6))
+        return f"9\t800001\t{issued}\t{valid}\t{valid}\t{parameter}\tmetres over ground\t1.5\t1.5\t"
+
+    warmth, header = "dry bulb temperature", "velda40\t1,2,3\t"
+    spool = text_file("out/b/VELDA1/VELDA1_800001.out", f"{KEYS} TT", "2001 1 3 6 6 1", "2001 1 4 6 6 2")
+    left_over = [load_line_of(4, warmth), load_line_of(5, warmth), load_line_of(5, "frost")]
+    load_files = text_file("load/a/VELDA1/VELDA1_1.load", header, *left_over)
+    load_files += text_file("load/a/VELDA1/VELDA1_2.load", header, load_line_of(5, "never loaded"), "cut")
+    tables = {name: archive[name] for name in archive if name.endswith("_catalog")} | {
+        "stored_facts": frame(spark, STORED_FACT, [fact(274.15)]),
+        "spool_lines": frame(spark, LINE, spool),
+        "load_lines": frame(spark, LINE, load_files),
+    }
+    for name, rows in tables.items():
+        rows.write.parquet(str(tmp_path / f"{name}.parquet"))
+    register = load_staged_backlog(spark, str(tmp_path))
+    counts = tuples(register, "value_parameter", "stored_before", "from_spools", "from_load_files", "fact_count")
+    assert counts == [(warmth, 1, 1, 1, 3), ("frost", 0, 0, 1, 1)]
+
+
 def test_replay_registers_groups_before_values_and_adds_each_once(spark, catalogs, store, reports, tmp_path):
     put_file(
         tmp_path / "load/b/VELDA1/VELDA1_1.load", "velda40\t1,2,3\t", load_line(), load_line(), load_line(level="1e+05")

@@ -11,6 +11,7 @@ from pyspark.errors import AnalysisException
 from skyferry.operators.stages import compare_spools_with_source
 from skyferry.plans.extract import Extraction
 from skyferry.plans.migrate import Conversion
+from skyferry.plans.verify import Verification
 from skyferry.queries import source as source_queries
 from skyferry.queries.migration import normalize_forecasts
 from skyferry.queries.staging import write_spools
@@ -18,6 +19,7 @@ from skyferry.queries.streams import stream_normalize_rows
 from skyferry.settings import OUTPUT_DIR, Settings
 from skyferry.sources.archive import Archive
 from skyferry.sources.isolation import SourceError, isolate
+from skyferry.sources.scratch import checkpoint
 from skyferry.sources.spools import spool_rows_by_name
 from skyferry.sources.store import Reports
 from skyferry.sources.text_reader import TextFolder
@@ -55,6 +57,10 @@ class Site:
         reports = Reports(str(self.path / "reports"))
         return Extraction(archive.source, archive.catalogs, spools, reports, Settings(**settings))
 
+    def verification(self, stored):
+        archive = Archive(self.spark, str(self.path))
+        return Verification(archive.source, stored, archive.catalogs, Reports(str(self.path / "reports")))
+
     def written(self, folder):
         return {name: (self.path / folder / name).stat().st_mtime_ns for name in files_in(self.path / folder)}
 
@@ -106,6 +112,25 @@ def test_column_of_only_some_files_reaches_every_job(spark, site, configure):
     assert tuples(compared, "same_lines", "changed_lines", "unknown_lines") == [(2, 1, 0)]
 
 
+def test_columns_may_have_the_names_of_working_columns(spark, site):
+    table, folder = "VELDA1_800001", str(site.path)
+    names = "cells code copies file_path header is_new line model placename reason station valid_time value".split()
+    site.list_columns([table], " ".join(names).upper())
+    site.put("0.parquet", table_name=[table], **{name: [float(number)] for number, name in enumerate(names)})
+    catalog = {"code": [name.upper() for name in names], "valueparametername": names}
+    pq.write_table(pa.table(catalog), site.path / "parameter_catalog.parquet")
+
+    for query in (normalize_forecasts, stream_normalize_rows):
+        assert tuples(query(spark, folder), "value", "value_parameter") == list(enumerate(names))
+    assert tuples(source_queries.dedupe_rows(spark, folder), "code", "`source:copies`", "copies") == [(1.0, 2.0, 1)]
+    assert tuples(write_spools(spark, folder), "file_path", "`source:header`") == [(3.0, 4.0)]
+    assert tuples(source_queries.account_for_cells(spark, folder), "fact_count") == [(len(names),)]
+    assert source_queries.profile_source_columns(spark, folder).count() == len(names)
+    for query in (source_queries.find_conflicting_rows, source_queries.quarantine_source_rows):
+        assert query(spark, folder).isEmpty()
+    assert site.verification(checkpoint(normalize_forecasts(spark, folder))).all_models().ok
+
+
 def test_files_may_differ_in_types_and_listed_columns_without_numbers_are_reported(site):
     site.list_columns(TABLES[:5], "SN GONE")
     for table, value in zip(TABLES, [120, 1.5, "deep", 2**40], strict=False):
@@ -170,6 +195,22 @@ def test_file_that_tells_nothing_is_reported_and_casts_doubt_on_every_table(site
     assert tuples(site.extraction().failed_tables()) == [(table, "extracted", 1) for table in TABLES[:2]]
 
 
+def test_verification_carries_on_past_what_it_cannot_read(spark, site):
+    sound, incomplete, spoiled = (f"{model}_800001" for model in ("KORVIK1", "ONDRA1", "VELDA1"))
+    site.list_columns([sound, incomplete, spoiled], "TT")
+    files = [site.put(f"{table}.parquet", table_name=[table], tt=[1.0]) for table in (sound, incomplete, spoiled)]
+    stored = checkpoint(normalize_forecasts(spark, str(site.path)).where(f"table_name != '{incomplete}'"))
+    spoil_last_column(files[2])
+    cut_off(site.put("other.parquet"))
+    verdict = site.verification(stored).all_models()
+    assert tuples(verdict.findings, "table_name", "check_name") == [
+        (incomplete, "presence"),
+        (spoiled, "unreadable"),
+        (None, "unreadable"),
+    ]
+    assert tuples(verdict.summary.where("grain = 'all'"), "table_count", "failed_tables") == [(4, 3)]
+
+
 def test_mistake_in_the_filter_is_raised_instead_of_failing_tables(site):
     site.list_columns(TABLES[:1], "TT")
     site.put("0.parquet", table_name=TABLES[:1], tt=[1.0])
