@@ -18,7 +18,7 @@ from skyferry.operators.columns import code_of, shielded, value_columns
 from skyferry.operators.lookup import Lookup, expecting, join_lookup, key_ranges, narrow_to
 from skyferry.operators.relational import aggregate, compute_once
 from skyferry.operators.screening import ACCEPTED, screen_tables
-from skyferry.schemas import FACT, FACT_KEY, LEVEL_COLUMN, RUN_KEY, TIME_COLUMNS
+from skyferry.schemas import FACT, FACT_KEY, RUN_KEY
 from skyferry.settings import DEFAULTS, Settings
 from skyferry.sources.archive import StackedSource
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from skyferry.catalogs import Catalogs
 from skyferry.functions.names import FileKind
+from skyferry.operators.lookup import Lookup, join_lookup
 from skyferry.operators.relational import aggregate, tally
 from skyferry.operators.screening import ACCEPTED
 from skyferry.operators.staging import staged_names
@@ -13,6 +14,7 @@ from skyferry.plans.extract import Extraction
 from skyferry.plans.migrate import Conversion
 from skyferry.settings import DEFAULTS, Settings
 from skyferry.sources.archive import Source
+from skyferry.sources.scratch import checkpoint
 from skyferry.sources.spools import staged_spools
 from skyferry.sources.store import FactStore, Reports, stamped
 from skyferry.sources.table import Step
@@ -30,7 +32,9 @@ def migrate_year(
 ) -> DataFrame:
     """Extract, convert and load the source rows of one year. Each stage reads the files that the one before wrote.
 
-    The files go below ``<staging>/<year>``. The store takes a year once; to load it anew, use ``reload_year``.
+    The files go below ``<staging>/<year>``. The store takes each table's year once, so a later run adds only tables
+    that could not be read or were rejected before; to load the others anew, use ``reload_year``.
+
     The report ``load_check`` compares each load file with the facts that the store holds from it. Returns,
     and writes as the report ``table_outcomes``, each table's status, rows_written and fact_count.
     """
@@ -46,15 +50,21 @@ def migrate_year(
 
     written = conversion.read_back(load_files)
     origin = f"'{year}/' || file_path"
-    store.append(stamped(written.facts(), origin), Step(f"year-{year}", 0))
 
-    # Hour 24 of 31 December is valid in the next year.
-    arrived = store.read([year, year + 1]).where(f"startswith(origin, '{year}/')")
-    checked = tally(
-        ["origin"],
-        written.files.rows.selectExpr(f"{origin} AS origin", "fact_count"),
-        aggregate(arrived, ["origin"], "count(*) AS stored_count"),
-    )
+    def arrived() -> DataFrame:
+        # Hour 24 of 31 December is valid in the next year.
+        facts = store.read([year, year + 1]).where(f"startswith(origin, '{year}/')")
+        return aggregate(facts, ["origin"], "count(*) AS stored_count")
+
+    step, facts = Step(f"year-{year}", store.last_step(f"year-{year}") + 1), stamped(written.facts(), origin)
+    if step.number:
+        # Later changes to the store may have replaced a file's facts under another origin.
+        late = checkpoint(join_lookup(facts, Lookup.of(arrived()), ["origin"], "anti"))
+        facts = store.mark_new(late).where("is_new")
+    if not step.number or not facts.isEmpty():
+        store.append(facts, step)
+
+    checked = tally(["origin"], written.files.rows.selectExpr(f"{origin} AS origin", "fact_count"), arrived())
     checked = reports.write("load_check", checked.selectExpr("*", "fact_count = stored_count AS ok"))
 
     converted = conversion.files.rows.selectExpr(

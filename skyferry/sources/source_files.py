@@ -25,7 +25,7 @@ from skyferry.sources.scratch import checkpoint
 FILES_PER_BATCH = 10_000
 
 _ATTEMPTS_AT_ONCE = 8
-_FILE_FAULT = re.compile(r"\[(FAILED_READ_FILE|CANNOT_READ_FILE_FOOTER|CANNOT_MERGE_|PARQUET_|CAST_OVERFLOW)")
+_FILE_FAULT = re.compile(r"\[(FAILED_READ_FILE|CANNOT_READ_FILE_FOOTER|CANNOT_MERGE_|PARQUET_|CAST_)")
 _TABLE_NAME = StructField("table_name", StringType())
 
 
@@ -38,7 +38,9 @@ class _Kind:
 
     @property
     def numeric(self) -> list[str]:
-        return [name for name, field in self.fields.items() if isinstance(field.dataType, NumericType)]
+        """The usual columns, which must give numbers whatever their type, and the further ones of a numeric type."""
+        columns = (name for name in self.fields if name != _TABLE_NAME.name)
+        return [name for name in columns if name in SOURCE_ROW or isinstance(self.fields[name].dataType, NumericType)]
 
     def agrees_with(self, other: "_Kind") -> bool:
         return all(field.dataType == other.fields.get(name, field).dataType for name, field in self.fields.items())

@@ -30,7 +30,6 @@ from skyferry.operators.relational import aggregate, compute_once
 from skyferry.operators.screening import ACCEPTED, NAME_FAULT, identify
 from skyferry.schemas import KEY_HEADER, LEVEL_COLUMN, SOURCE_ROW, TIME_COLUMNS, VALUE_COLUMNS
 from skyferry.settings import DEFAULTS, Settings
-from skyferry.sources.scratch import checkpoint
 from skyferry.sources.text_reader import TextFolder
 from skyferry.sources.text_writer import write_files
 

@@ -229,7 +229,8 @@ class _Selection:
     @cached_property
     def _manifest(self) -> Lookup:
         lines = expecting(f"bytes DIV {_USUAL_LINE_BYTES}")
-        return Lookup.of(self.edition.manifest().selectExpr("file_path", "home", "true AS decided", lines))
+        file_path = f"{literal(self.label)} || substr(file_path, instr(file_path, '/')) AS file_path"
+        return Lookup.of(self.edition.manifest().selectExpr(file_path, "home", "true AS decided", lines))
 
 
 def _name_within(folder: Folder) -> str:

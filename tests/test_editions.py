@@ -62,6 +62,7 @@ def test_all_readers_see_the_newest_edition_and_undecided_loose_files(publisher,
     assert tuples(folder.read_lines("M/*").where("line_no != 1"), "file_path", "line") == expected
     assert tuples(folder.read_lines(numbered=False), "file_path") == sorted([(path,) for path, _ in expected] * 2)
     assert tuples(folder.count_lines("M/*"), "file_path", "line_count") == [(path, 2) for path, _ in expected]
+    assert TextFolder(folder.spark, str(publisher.path), "other label").list_files().count() == len(expected)
     assert tuples(folder.edition.withdrawn(), "count(*)", "max(reason)") == [(2, "spoiled")]
     assert earlier_read.where("line = 'first'").count() == 3
     assert earlier_files.items() <= publisher.on_disk().items()

@@ -12,6 +12,7 @@ from skyferry.operators.stages import compare_spools_with_source
 from skyferry.plans.extract import Extraction
 from skyferry.plans.migrate import Conversion
 from skyferry.plans.verify import Verification
+from skyferry.plans.year import migrate_year
 from skyferry.queries import source as source_queries
 from skyferry.queries.migration import normalize_forecasts
 from skyferry.queries.staging import write_spools
@@ -143,6 +144,14 @@ def test_files_may_differ_in_types_and_listed_columns_without_numbers_are_report
     assert unread == [["GONE"], ["GONE"], ["GONE", "SN"], ["GONE"], []]
 
 
+def test_usual_column_of_texts_gives_numbers_or_fails_its_table(site):
+    site.list_columns(TABLES[:2], "TT")
+    for table, text in zip(TABLES, ["1.5", "warm"], strict=False):
+        site.put(f"{table}.parquet", table_name=[table], tt=[text])
+    assert tuples(site.extraction().all_models(), "status") == [("extracted",), ("failed",)]
+    assert [(site.path / "out" / name).read_text().split()[-1] for name in site.written("out")] == ["1.50"]
+
+
 @pytest.mark.parametrize("damage", [cut_off, spoil_last_column])
 def test_unreadable_table_fails_alone_and_only_it_is_fetched_later(site, damage):
     site.list_columns(TABLES, "TT")
@@ -195,6 +204,19 @@ def test_file_that_tells_nothing_is_reported_and_casts_doubt_on_every_table(site
     assert tuples(site.extraction().failed_tables()) == [(table, "extracted", 1) for table in TABLES[:2]]
 
 
+def test_year_takes_a_table_that_could_not_be_read_in_a_later_run(spark, site, store, reports):
+    tables = ["KORVIK1_800001", "VELDA1_800001"]
+    site.list_columns(tables, "TT")
+    for status, stored in [("failed", 1), ("loaded", 2)]:
+        files = [site.put(f"table_name={table}/0.parquet", tt=[1.0]) for table in tables]
+        if status == "failed":
+            cut_off(files[1])
+        archive = Archive(spark, str(site.path))
+        outcomes = migrate_year(archive.source, archive.catalogs, 2001, str(site.path), store, reports)
+        assert tuples(outcomes, "table_name", "status") == list(zip(tables, ["loaded", status]))
+        assert store.read().count() == stored
+
+
 def test_verification_carries_on_past_what_it_cannot_read(spark, site):
     sound, incomplete, spoiled = (f"{model}_800001" for model in ("KORVIK1", "ONDRA1", "VELDA1"))
     site.list_columns([sound, incomplete, spoiled], "TT")

@@ -1,7 +1,5 @@
 """Loads and batches of reads touch only what they need of the store. The facts are made up."""
 
-import pytest
-
 from skyferry.operators import slices
 from skyferry.operators.normalize import Normalization
 from skyferry.plans import maintain
