@@ -14,6 +14,7 @@ from skyferry.operators.screening import ACCEPTED
 from skyferry.operators.staging import models_without_files, staged_names
 from skyferry.schemas import FACT, KEY_HEADER
 from skyferry.settings import DEFAULTS, Settings
+from skyferry.sources.editions import starting_sink
 from skyferry.sources.filesystem import glob_escape
 from skyferry.sources.load_files import FACT_LINE, HEADER_LINE, LoadFiles
 from skyferry.sources.scratch import checkpoint
@@ -108,9 +109,10 @@ class Migration:
         return self.models(self.catalogs.models)
 
     def _migrate(self, lines: DataFrame) -> DataFrame:
-        conversion = Conversion(lines, self.catalogs, self.settings)
-        conversion.save_facts()
-        conversion.write_load_files(self.load_files)
+        with starting_sink(lines.sparkSession):
+            conversion = Conversion(lines, self.catalogs, self.settings)
+            conversion.save_facts()
+            conversion.write_load_files(self.load_files)
         status = f"IF({ACCEPTED}, '{'dry_run' if self.dry_run else 'loaded'}', status) AS status"
         files = conversion.files.rows.selectExpr("file_path", "table_name", status)
         facts = conversion.facts.selectExpr("file_path", "1L AS fact_count", "0L AS added_count")

@@ -82,12 +82,22 @@ class EditionWriter(DataSourceArrowWriter):
             return json.loads(file.read())["home"]
 
 
+class IdleWriter(DataSourceArrowWriter):
+    def write(self, batches: Iterator[pa.RecordBatch]) -> WriterCommitMessage:
+        return WriterCommitMessage()
+
+
 class EditionSink(DataSource):
-    """Takes the rows of a manifest, in which a new file has a ``draft`` instead of a ``home``."""
+    """Takes the rows of a manifest, in which a new file has a ``draft`` instead of a ``home``.
+
+    Without the option ``root`` it writes nothing.
+    """
 
     @classmethod
     def name(cls) -> str:
         return "skyferry_edition"
 
-    def writer(self, schema: StructType, overwrite: bool) -> EditionWriter:
+    def writer(self, schema: StructType, overwrite: bool) -> DataSourceArrowWriter:
+        if "root" not in self.options:
+            return IdleWriter()
         return EditionWriter(self.options["root"], self.options["home"], self.options["note"])

@@ -14,10 +14,12 @@ A folder takes one writer at a time.
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from skyferry.operators.relational import conform, empty, join_large, union_all
 from skyferry.schemas import ddl
@@ -65,16 +67,27 @@ class Edition:
 
     def succeed(self, changes: DataFrame, keep_others: bool) -> None:
         """Publish the next edition. ``changes`` has a file_path, and either a draft and its bytes or a reason."""
-        spark, name = self.folder.spark, f"{EDITIONS}/{self.number + 1:012d}"
+        name = f"{EDITIONS}/{self.number + 1:012d}"
         if keep_others and self.pieces:
             changes = union_all(changes, join_large(self.manifest(), changes, ["file_path"], "anti"))
-        spark.dataSource.register(EditionSink)
-        # Spark looks the source up in the session that is active in this thread, not in that of the rows.
-        spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
-        (
-            conform(changes, MANIFEST | {"draft": "string"})
-            .write.format(EditionSink.name())
-            .options(root=self.folder.path, home=f"{name}-{uuid.uuid4().hex}", note=name + NOTE_SUFFIX)
-            .mode("append")
-            .save()
-        )
+        rows = conform(changes, MANIFEST | {"draft": "string"})
+        _write(rows, root=self.folder.path, home=f"{name}-{uuid.uuid4().hex}", note=name + NOTE_SUFFIX)
+
+
+@contextmanager
+def starting_sink(spark: SparkSession) -> Iterator[None]:
+    """Around a job that will publish an edition: have Spark start the sink's helper processes meanwhile.
+
+    That takes some seconds once per session, for which the finished drafts would otherwise have to wait.
+    """
+    with ThreadPoolExecutor(1) as pool:
+        pool.submit(_write, empty(spark, MANIFEST))
+        yield
+
+
+def _write(rows: DataFrame, **options: str) -> None:
+    spark = rows.sparkSession
+    spark.dataSource.register(EditionSink)
+    # Spark looks the source up in the session that is active in this thread, not in that of the rows.
+    spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
+    rows.write.format(EditionSink.name()).options(**options).mode("append").save()

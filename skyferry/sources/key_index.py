@@ -2,7 +2,8 @@
 
 The keys lie in *segments*, each with those of some pieces of one year of the store. Pieces never change, so a segment
 is right for as long as all its pieces are part of the store. Whoever changes the store need not know of the index:
-before a year is used, it gets a new segment for the pieces that no right one covers.
+before a year is used, it gets a new segment for the pieces that no right one covers. Segments that are written
+together share a folder, with one file per bucket, in which their years follow each other.
 """
 
 import hashlib
@@ -14,9 +15,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyferry.functions.sql import commas, literal
+from skyferry.functions.sql import commas, literal, one_of
 from skyferry.operators.relational import empty
-from skyferry.schemas import FACT_KEY, RUN_KEY, ddl
+from skyferry.schemas import FACT_KEY, PLACE_KEY, ddl
 from skyferry.sources.filesystem import Folder
 from skyferry.sources.table import Table
 
@@ -29,7 +30,7 @@ _OUTGROWN = 4
 
 
 class _Segment(NamedTuple):
-    name: str
+    folder: str
     year: int
     pieces: list[str]
 
@@ -63,12 +64,12 @@ class KeyIndex:
         if pieces := {year: names for year, names in lacking.items() if names}:
             segments += self._write(table, buckets, pieces)
             self._folder.publish_text(f"{number + 1:012d}.json", json.dumps({"buckets": buckets, "segments": segments}))
-        return self._scan(table, [segment.name for segment in segments if segment.year in years])
+        return self._scan(table, [segment for segment in segments if segment.year in years])
 
     def unused_folders(self) -> list[str]:
-        """The segments that are no longer right, or were never finished."""
-        used = {segment.name for segment in self._state()[2]}
-        return [self._folder / name for name in self._folder.glob("*/segment=*") if name.partition("=")[2] not in used]
+        """The folders of which no segment is right any longer, or that were never finished."""
+        used = {segment.folder for segment in self._state()[2]}
+        return [self._folder / name for name in self._folder.glob("*/folder=*") if name.partition("=")[2] not in used]
 
     def _state(self) -> tuple[int, int, list[_Segment]]:
         """The number of the latest note, its number of buckets, and those of its segments that are still right."""
@@ -85,23 +86,28 @@ class KeyIndex:
         location = self._folder / f"buckets-{buckets}"
         table = f"skyferry_keys_{hashlib.sha256(location.encode()).hexdigest()[:24]}"
         self.spark.sql(
-            f"""CREATE TABLE IF NOT EXISTS {table} ({ddl(_COLUMNS)}, segment string) USING parquet
-                PARTITIONED BY (segment) CLUSTERED BY (key_hash) SORTED BY ({commas(RUN_KEY)}) INTO {buckets} BUCKETS
-                LOCATION {literal(location)}"""
+            f"""CREATE TABLE IF NOT EXISTS {table} ({ddl(_COLUMNS)}, year int, folder string) USING parquet
+                PARTITIONED BY (folder) CLUSTERED BY (key_hash) SORTED BY (year, {commas(PLACE_KEY)})
+                INTO {buckets} BUCKETS LOCATION {literal(location)}"""
         )
         return table
 
     def _write(self, table: str, buckets: int, pieces: dict[int, set[str]]) -> list[_Segment]:
-        """Write one file per year and bucket. Equal keys are merged first, so that none can swamp its bucket."""
-        suffix = f"-{uuid.uuid4().hex}"
-        segment = f"{self._store.partition_by} || '{suffix}' AS segment"
+        """Equal keys are merged first, so that none can swamp its bucket."""
+        folder = uuid.uuid4().hex
         keys = self._store.read_pieces(pieces).selectExpr(*FACT_KEY).distinct().selectExpr("*", _KEY_HASH)
-        keys.repartition(buckets, "key_hash").selectExpr("*", segment).write.insertInto(table)
-        return [_Segment(f"{year}{suffix}", year, sorted(names)) for year, names in pieces.items()]
+        placed = keys.repartition(buckets, "key_hash").selectExpr("*", self._store.partition_by, literal(folder))
+        placed.write.insertInto(table)
+        return [_Segment(folder, year, sorted(names)) for year, names in pieces.items()]
 
-    def _scan(self, table: str, names: list[str]) -> DataFrame:
-        if not names:
+    def _scan(self, table: str, segments: list[_Segment]) -> DataFrame:
+        if not segments:
             return empty(self.spark, _COLUMNS)
-        partitions = " ".join(f"PARTITION (segment = '{name}')" for name in names)
+        years: dict[str, list[int]] = {}
+        for segment in segments:
+            years.setdefault(segment.folder, []).append(segment.year)
+        partitions = " ".join(f"PARTITION (folder = '{folder}')" for folder in years)
         self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {partitions}")
-        return self.spark.table(table).where(F.col("segment").isin(names)).drop("segment")
+        wanted = " ".join(f"WHEN '{folder}' THEN {one_of('year', own)}" for folder, own in years.items())
+        reaching_the_scan = f"{one_of('folder', years)} AND {one_of('year', {segment.year for segment in segments})}"
+        return self.spark.table(table).where(f"{reaching_the_scan} AND CASE folder {wanted} END").select(*_COLUMNS)

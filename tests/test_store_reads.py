@@ -75,7 +75,7 @@ def test_keys_follow_every_change_of_the_store_also_in_other_sessions(spark, arc
         change()
         keys = FactStore(spark, store.folder.path).keys.read(years)
         assert_same_rows(keys.select(*FACT_KEY).distinct(), store.read(years).select(*FACT_KEY).distinct())
-    assert len(store.keys.unused_folders()) == len(store.folder.glob("keys/*/segment=*")) > 0
+    assert len(store.keys.unused_folders()) == len(store.folder.glob("keys/*/folder=*")) > 0
 
 
 def test_keys_with_equal_hashes_are_told_apart_and_null_matches_null(spark, store, monkeypatch):
