@@ -237,7 +237,7 @@ def _parser() -> argparse.ArgumentParser:
     query = commands.add_parser("query", help="Run a query on a folder of Parquet tables.")
     query.add_argument("name", choices=sorted(all_queries()), metavar="name")
     query.add_argument("data_dir")
-    query.add_argument("--keep-in", help="a new folder for the reports, files, models and store that the query writes")
+    query.add_argument("--keep-in", help="a folder for the reports, files, models and store that the query writes")
     return parser
 
 

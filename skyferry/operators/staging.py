@@ -8,7 +8,7 @@ from skyferry.catalogs import Catalogs
 from skyferry.functions.names import FILE_BATCH, FILE_FOLDER, FILE_TABLE, NUMERIC_STATION, FileKind, is_staged
 from skyferry.functions.sql import text_array
 from skyferry.operators.normalize import place_name
-from skyferry.operators.relational import aggregate, union_all
+from skyferry.operators.relational import aggregate, tally, union_all
 from skyferry.operators.screening import identify
 from skyferry.operators.slices import within_years
 from skyferry.settings import DEFAULTS, Settings
@@ -44,8 +44,8 @@ def files_by_model(files: DataFrame, models: Sequence[str]) -> DataFrame:
 
 def models_without_files(files: DataFrame, models: Sequence[str]) -> DataFrame:
     """The models, as tablemodelname, in whose folders none of the files lies."""
-    present = files.selectExpr(f"{FILE_FOLDER} AS tablemodelname").distinct()
-    return _model_names(files, models).join(present, "tablemodelname", "anti")
+    present = files.selectExpr(f"{FILE_FOLDER} AS tablemodelname", "1L AS files")
+    return tally(["tablemodelname"], _model_names(files, models), present).where("files = 0").drop("files")
 
 
 def _model_names(files: DataFrame, models: Sequence[str]) -> DataFrame:

@@ -114,7 +114,8 @@ class TextFolder:
         loose = [name for name in arrived if not name.startswith(f"{EDITIONS}/")]
         notes = [name for name in arrived if re.fullmatch(rf"{EDITIONS}/\d+{NOTE_SUFFIX}", name)]
         homes = {Edition.noted(self.folder, note).home for note in notes} & set(edition.homes)
-        lines = _Selection(edition, self.label, names, [*loose, *homes]).lines(numbered=True)
+        published = [f"{home}/{name}" for home in homes for name in self._found(f"{home}/", "*/*")]
+        lines = _Selection(edition, self.label, names, [*loose, *published]).lines(numbered=True)
         return union_all(lines, _Selection(edition, self.label, names, self._found("", "*")).empty("line_no"))
 
     def _select(self, names: str) -> "_Selection":

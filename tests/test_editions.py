@@ -116,7 +116,7 @@ def test_repeated_task_counts_once_and_a_late_abort_removes_nothing(publisher):
 def test_stream_takes_the_files_of_published_editions_only(spark, catalogs, tmp_path):
     publisher = Publisher(TextFolder(spark, str(tmp_path / "load"), "load"), tmp_path / "load")
     job = LoadUpsert(spark, str(tmp_path / "job"), catalogs)
-    name = "b/VELDA1/VELDA1_{}.load".format
+    name = "_redo/VELDA1/VELDA1_{}.load".format
     publisher.publish({name(place): load_line(place=place) for place in "12"})
     publisher.publish({}, withdrawn=[name(2)])
     put_file(tmp_path / "load/_editions/000000000003-killed" / name(9), "velda40\t1,2,3\t", load_line(place="9"))

@@ -75,6 +75,10 @@ def cut_off(file):
     file.write_bytes(file.read_bytes()[:-20])
 
 
+def empty_out(file):
+    file.write_bytes(b"")
+
+
 def spoil_last_column(file):
     """Leave the schema and all other columns readable."""
     group = pq.ParquetFile(file).metadata.row_group(0)
@@ -152,7 +156,7 @@ def test_usual_column_of_texts_gives_numbers_or_fails_its_table(site):
     assert [(site.path / "out" / name).read_text().split()[-1] for name in site.written("out")] == ["1.50"]
 
 
-@pytest.mark.parametrize("damage", [cut_off, spoil_last_column])
+@pytest.mark.parametrize("damage", [cut_off, empty_out, spoil_last_column])
 def test_unreadable_table_fails_alone_and_only_it_is_fetched_later(site, damage):
     site.list_columns(TABLES, "TT")
     files = {table: site.put(f"table_name={table}/0.parquet", tt=[1.0]) for table in TABLES}
