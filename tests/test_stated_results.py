@@ -29,7 +29,8 @@ def run_side_by_side(spark, data_dir, names):
 
 
 def selected(request, test_name):
-    return [item.callspec.params["name"] for item in request.session.items if item.originalname == test_name]
+    own = (item for item in request.session.items if item.path == request.path)
+    return [item.callspec.params["name"] for item in own if item.originalname == test_name]
 
 
 @pytest.fixture(scope="module")
