@@ -1,26 +1,27 @@
-"""Counting hashes over a whole corpus, in pieces whose size does not grow with it.
+"""A corpus and its hashes in pieces whose size does not grow with it.
 
 Documents are dealt into *blocks* and hashes into *buckets*, and there are more of each the larger the corpus is.
-A block reports each of its hashes once, however often it holds it, so a hash that is everywhere weighs no more than
-one entry per block. Each bucket adds up its reports and answers only for the hashes that recur.
+The texts stay in their blocks, which exchange messages; see ``polls`` for what they ask of the buckets.
 """
 
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyferry.llm.arrays import pack, per_entry, unpack
-
 BLOCK_BYTES = 4 * 2**20
 
 # What a row costs in a task besides its text.
 ROW_BYTES = 64
 
+# A task sends its hashes to at most 2 ** HOP_BITS others. Two such hops serve over 100 TB of text.
+HOP_BITS = 12
+
 _SMALLEST_USEFUL_BLOCK = 2**17
 
 
@@ -30,12 +31,20 @@ class Layout:
 
     blocks: int
     bucket_bits: int
+    hop_bits: int
 
     @classmethod
     def of(cls, spark: SparkSession, corpus_bytes: int, block_bytes: int) -> "Layout":
         busy_cores = min(spark.sparkContext.defaultParallelism, corpus_bytes // _SMALLEST_USEFUL_BLOCK)
         blocks = max(1, busy_cores, math.ceil(corpus_bytes / block_bytes))
-        return cls(blocks, max(0, round(math.log2(blocks / 2))))
+        return cls(blocks, max(0, round(math.log2(blocks / 2))), HOP_BITS)
+
+    @property
+    def hops(self) -> list[int]:
+        """For each hop on the way to a bucket, a mask of the bits of its number that it settles, the highest first."""
+        count = max(1, math.ceil(self.bucket_bits / self.hop_bits))
+        edges = (self.bucket_bits * left // count for left in range(count, -1, -1))
+        return [2**high - 2**low for high, low in pairwise(edges)]
 
     def block_of(self, *columns: str) -> Column:
         return F.pmod(F.xxhash64(*columns), F.lit(self.blocks)).cast("int").alias("block")
@@ -64,33 +73,3 @@ def visit_blocks(
 def sent_by(block: int, columns: dict[str, pa.Array]) -> pa.Table:
     rows = pa.table(columns)
     return rows.append_column("sender", pa.array(np.full(rows.num_rows, block, dtype=np.int32)))
-
-
-def count_recurring(texts: DataFrame, keys_of: Callable[[pa.Table], np.ndarray]) -> DataFrame:
-    """Messages that tell each block how often its keys occur in the corpus. ``corpus_counts`` reads them."""
-
-    def report(key, rows):
-        keys, counts = np.unique(keys_of(rows), return_counts=True)
-        packed = pack("bucket", keys >> 32, keys=keys.astype(np.uint32), counts=counts.astype(np.uint32))
-        return sent_by(key[0].as_py(), packed)
-
-    def answer(key, reports):
-        keys = unpack(reports["keys"], np.uint32)
-        which = np.unique(keys, return_inverse=True)[1]
-        totals = np.bincount(which, unpack(reports["counts"], np.uint32)).clip(max=2**32 - 1).astype(np.uint32)[which]
-        recurs = totals > 1
-        blocks = per_entry(reports["sender"], reports["keys"], np.uint32)
-        return sent_by(key[0].as_py(), pack("block", blocks[recurs], keys=keys[recurs], counts=totals[recurs]))
-
-    reported = texts.groupBy("block").applyInArrow(report, "bucket int, keys binary, counts binary, sender int")
-    return reported.groupBy("bucket").applyInArrow(answer, "block int, keys binary, counts binary, sender int")
-
-
-def corpus_counts(keys: np.ndarray, messages: pa.Table) -> np.ndarray:
-    """How often each of a block's keys occurs in the corpus."""
-    messages = messages.sort_by("sender")
-    buckets = per_entry(messages["sender"], messages["keys"], np.uint32).astype(np.int64)
-    recurring = np.append(buckets << 32 | unpack(messages["keys"], np.uint32), np.iinfo(np.int64).max)
-    counts = np.append(unpack(messages["counts"], np.uint32), 1)
-    places = np.searchsorted(recurring, keys)
-    return np.where(recurring[places] == keys, counts[places], 1)

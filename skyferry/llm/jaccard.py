@@ -21,8 +21,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyferry.llm.blocks import BLOCK_BYTES, ROW_BYTES, Layout, corpus_counts, count_recurring, visit_blocks
+from skyferry.llm.blocks import BLOCK_BYTES, ROW_BYTES, Layout, visit_blocks
 from skyferry.llm.frames import Carried, id_and_text, join_measured, join_spread
+from skyferry.llm.polls import corpus_counts, count_recurring
 from skyferry.llm.prefixes import Similarity, choose_prefixes, have_candidates, link_tile
 from skyferry.operators.components import least_connected_node
 from skyferry.operators.lookup import Lookup, join_lookup
@@ -119,7 +120,7 @@ class JaccardJoin:
             text = pc.if_else(pc.greater(chosen["matches"], 0), rows["text"], None)
             return pa.table({"doc_id": rows["doc_id"], "digest": rows["digest"], **chosen, "text": text})
 
-        return materialize(visit_blocks(texts, count_recurring(texts, tokens), describe, _SET))
+        return materialize(visit_blocks(texts, count_recurring(texts, layout, tokens), describe, _SET))
 
     @property
     def _linkable(self) -> DataFrame:

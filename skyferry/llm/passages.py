@@ -22,9 +22,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from skyferry.llm.arrays import bounds_of, changes, in_slices, pack, per_entry, unpack
-from skyferry.llm.blocks import BLOCK_BYTES, ROW_BYTES, Layout, corpus_counts, count_recurring, sent_by, visit_blocks
+from skyferry.llm.arrays import bounds_of, changes, in_slices
+from skyferry.llm.blocks import BLOCK_BYTES, ROW_BYTES, Layout, sent_by, visit_blocks
 from skyferry.llm.frames import LAST_ID, id_and_text
+from skyferry.llm.polls import Entries, Poll, corpus_counts, count_recurring
 from skyferry.llm.words import SECOND_HASH, Words
 
 # Passages are cut after this many windows, which bounds the depth of an automaton.
@@ -61,11 +62,8 @@ def remove_repeated_passages(
     steps = _Steps(layout, window, keep_spacing, automaton_bytes)
     texts = rows.select("*", layout.block_of("doc_id", "text"))
 
-    fingerprint_counts = count_recurring(texts, steps.fingerprints)
-    claims = visit_blocks(
-        texts, fingerprint_counts, steps.claim, "bucket int, hashes binary, ids binary, starts binary, sender int"
-    )
-    origins = claims.groupBy("bucket").applyInArrow(_settle_claims, "block int, hashes binary, origins binary")
+    fingerprint_counts, firsts = count_recurring(texts, layout, steps.fingerprints), _FirstOccurrences(layout)
+    origins = firsts.answers(visit_blocks(texts, fingerprint_counts, steps.claim, firsts.report_schema))
     orders = visit_blocks(texts, origins, steps.order, "block int, start int, length int, sender int")
     passages = visit_blocks(texts, orders, _cut_passages, "block int, first_id long, length int, passage binary")
     return visit_blocks(texts, passages, steps.remove, _RESULT)
@@ -111,8 +109,8 @@ class _Steps:
         starts = starts[np.unique(hashes[starts], return_index=True)[1]]
         buckets = self.layout.buckets(block.words.gram_hashes(self.window, SECOND_HASH)[starts])
         buckets, starts = np.divmod(np.sort(buckets << 32 | starts), 2**32)
-        claims = pack("bucket", buckets, hashes=hashes[starts], ids=block.id_at(starts), starts=starts.astype(np.int32))
-        return sent_by(number, claims)
+        claims = {"bucket": buckets, "key": hashes[starts], "value": number << 32 | starts, "id": block.id_at(starts)}
+        return _FirstOccurrences(self.layout).report(number, claims)
 
     def order(self, number: int, rows: pa.Table, answers: pa.Table) -> pa.Table:
         """The passages to fetch, as places in the blocks that have them first. Each window is in exactly one."""
@@ -123,7 +121,8 @@ class _Steps:
         first = np.full(len(distinct), len(block.words))
         np.minimum.at(first, which, starts)
         origins = number << 32 | first
-        origins[np.searchsorted(distinct, unpack(answers["hashes"], np.uint64))] = unpack(answers["origins"], np.int64)
+        elsewhere = _FirstOccurrences.read(answers)
+        origins[np.searchsorted(distinct, elsewhere["key"])] = elsewhere["value"]
         origins = origins[which]
         repeated = (origins >> 32 != number) | (block.id_at(first[which]) < block.id_at(starts))
         starts, origins = starts[repeated], origins[repeated]
@@ -177,22 +176,22 @@ class _Steps:
         )
 
 
-def _settle_claims(claims: pa.Table) -> pa.Table:
-    """Tell every block that claimed a window in vain where the window occurs first."""
-    hashes = unpack(claims["hashes"], np.uint64)
-    blocks = per_entry(claims["sender"], claims["hashes"], np.uint64).astype(np.int64)
-    own = blocks << 32 | unpack(claims["starts"], np.int32)
-    ids = unpack(claims["ids"], np.int64)
-    distinct, which = np.unique(hashes, return_inverse=True)
+class _FirstOccurrences(Poll):
+    """The origin of a window in the document with the least ``id``. Blocks that claimed it in vain are told."""
+
+    types = {"key": np.uint64, "value": np.int64, "id": np.int64}
+
+    def merge(self, entries: Entries, which: np.ndarray) -> Entries:
+        def least(values: np.ndarray) -> np.ndarray:
+            per_window = np.full(which.max() + 1, LAST_ID)
+            np.minimum.at(per_window, which, values)
+            return per_window
 
-    def least(values: np.ndarray) -> np.ndarray:
-        per_window = np.full(len(distinct), LAST_ID)
-        np.minimum.at(per_window, which, values)
-        return per_window[which]
+        ids = least(entries["id"])
+        return {"value": least(np.where(entries["id"] == ids[which], entries["value"], LAST_ID)), "id": ids}
 
-    origins = least(np.where(ids == least(ids), own, LAST_ID))
-    lost = origins != own
-    return pa.table(pack("block", blocks[lost], hashes=hashes[lost], origins=origins[lost]))
+    def is_news(self, reported: np.ndarray, outcome: np.ndarray) -> np.ndarray:
+        return outcome != reported
 
 
 def _cut_passages(_: int, rows: pa.Table, orders: pa.Table) -> pa.Table:

@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from skyferry.llm import blocks
 from skyferry.llm.frames import LAST_ID
 from skyferry.llm.passages import remove_repeated_passages
 from tests.llm.corpus import ODD_TEXTS, edited, frame, in_any_order, invented_words, numbered, runs, words_of
@@ -48,6 +49,13 @@ def test_removed_words_are_those_of_a_dictionary(spark, window, sizes):
     assert in_any_order(found) == in_any_order(by_dictionary(rows, window))
 
 
+def test_relays_between_blocks_and_buckets_change_nothing(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "HOP_BITS", 3)
+    size = sum(len(text or "") for _, text in corpus())
+    assert len(blocks.Layout.of(spark, size, size // 30).hops) == 2
+    test_removed_words_are_those_of_a_dictionary(spark, 13, {"block_bytes": size // 30})
+
+
 def test_the_rest_keeps_its_spacing(spark):
     rows = [(1, " a b\nc "), (2, "Title\n\na  b c\tend\n"), (3, "x\ta b c\n"), (4, "a b"), (5, "c d"), (6, None)]
     cleaned = remove_repeated_passages(frame(spark, rows), window=3)
