@@ -103,6 +103,12 @@ def within_ranges(rows: DataFrame, measures: Mapping[str, Any], keys: Schema) ->
     return rows
 
 
+def has_hot_key(rows: DataFrame, keys: Iterable[str]) -> bool:
+    """Whether some key seems to have more rows than one task should take. This scans the rows but shuffles few."""
+    counts = _sampled_counts(rows, list(keys))
+    return counts.where(f"{_EXPECTED} > {rows_per_task(rows.sparkSession)}").count() > 0
+
+
 def _join_splitting_hot_keys(rows: DataFrame, table: DataFrame, hot: DataFrame, keys: list[str], how: str) -> DataFrame:
     """Deal the rows of each hot key into shares, and give every share a copy of the key's lookup rows.
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyferry.functions.sql import commas, literal, one_of
+from skyferry.operators.lookup import has_hot_key
 from skyferry.operators.relational import empty
 from skyferry.schemas import FACT_KEY, PLACE_KEY, ddl
 from skyferry.sources.filesystem import Folder
@@ -93,9 +94,11 @@ class KeyIndex:
         return table
 
     def _write(self, table: str, buckets: int, pieces: dict[int, set[str]]) -> list[_Segment]:
-        """Equal keys are merged first, so that none can swamp its bucket."""
+        """The keys are shuffled once, into their buckets. Only if one would swamp its bucket are they merged first."""
         folder = uuid.uuid4().hex
-        keys = self._store.read_pieces(pieces).selectExpr(*FACT_KEY).distinct().selectExpr("*", _KEY_HASH)
+        keys = self._store.read_pieces(pieces).selectExpr(*FACT_KEY, _KEY_HASH)
+        if has_hot_key(keys, ["key_hash"]):
+            keys = keys.distinct()
         placed = keys.repartition(buckets, "key_hash").selectExpr("*", self._store.partition_by, literal(folder))
         placed.write.insertInto(table)
         return [_Segment(folder, year, sorted(names)) for year, names in pieces.items()]

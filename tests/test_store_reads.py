@@ -86,6 +86,20 @@ def test_keys_with_equal_hashes_are_told_apart_and_null_matches_null(spark, stor
     assert tuples(store.keys.unstored(frame(spark, FACT, facts), store.keys.read([2001])), "value") == [(3.0,), (4.0,)]
 
 
+def test_a_flood_of_one_key_does_not_reach_its_bucket(spark, store, configure):
+    configure(ROWS_PER_TASK, 50)
+    others = [fact(1.0, placename=str(number)) for number in range(200)]
+    store.append(frame(spark, STORED_FACT, [fact(1.0, placename="flood")] * 100 + others))
+    assert store.keys.read([2001]).count() == 201
+
+
+def test_keys_that_are_stored_twice_keep_out_their_facts_and_no_others(spark, store):
+    stored, new = fact(1.0, placename="stored"), fact(2.0, placename="new")
+    store.append(frame(spark, STORED_FACT, [stored, stored]))
+    unstored = store.keys.unstored(frame(spark, FACT, [stored, new, new]), store.keys.read([2001]))
+    assert tuples(unstored, "value") == [(2.0,), (2.0,)]
+
+
 def test_load_with_a_run_too_large_for_one_task_gives_the_same_store(archive, filled_store, configure, data_dir):
     configure(ROWS_PER_TASK, 2)
     maintain.load_facts(filled_store, Normalization(archive.source, archive.catalogs), dry_run=False)
