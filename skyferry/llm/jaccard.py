@@ -127,7 +127,7 @@ class JaccardJoin:
         return self._sets.where("matches > 0").withColumn("weight", F.col("n_shingles") + _DOCUMENT_WEIGHT)
 
     def _matched_on_rare_tokens(self) -> DataFrame:
-        """cell, doc_id and weight for both sides of each pair that has enough matches among its rare tokens."""
+        """The entries of ``_cells`` for both sides of each pair that has enough matches among its rare tokens."""
         postings = self._linkable.selectExpr(
             "struct(doc_id, n_shingles, n_recurring, matches) AS holder", "explode(slice(prefix, 1, n_rare)) AS token"
         )
@@ -146,25 +146,27 @@ class JaccardJoin:
             aggregate(possible, ["a", "b"], "sum(tokens) AS shared", "min(cell) AS cell")
             .where("shared >= least(a.matches, b.matches)")
             .selectExpr("cell", "inline(array(a, b))")
-            .selectExpr("cell", "doc_id", f"n_shingles + {_DOCUMENT_WEIGHT} AS weight")
+            .selectExpr("cell", "doc_id", f"n_shingles + {_DOCUMENT_WEIGHT} AS weight", "0 AS skipped")
         )
 
     def _gathered_on_frequent_tokens(self) -> DataFrame:
-        """cell, doc_id and weight for the holders of each frequent token that is in two prefixes or more.
+        """The entries of ``_cells`` for the holders of each frequent token that is in two prefixes or more.
 
         The holder with the longest prefix names the cell, so that the tokens of one family mostly share theirs.
         """
         postings = self._linkable.selectExpr(
             "doc_id", "weight", "size(prefix) AS length", "slice(prefix, n_rare + 1, size(prefix)) AS tokens"
-        ).selectExpr("doc_id", "weight", "length", "explode(tokens) AS token")
+        ).selectExpr("doc_id", "weight", "length", "posexplode(tokens) AS (skipped, token)")
         cells = aggregate(postings, ["token"], "max(struct(length, doc_id)).doc_id AS cell", "count(*) AS holders")
         return join_spread(postings, cells.where("holders > 1"), ["token"], ["doc_id"]).select(
-            "cell", "doc_id", "weight"
+            "cell", "doc_id", "weight", "skipped"
         )
 
     @cached_property
     def _cells(self) -> DataFrame:
-        return materialize(union_all(self._matched_on_rare_tokens(), self._gathered_on_frequent_tokens()).distinct())
+        """cell, doc_id, weight, and how many frequent tokens of the prefix are ``skipped`` before one leads there."""
+        entries = union_all(self._matched_on_rare_tokens(), self._gathered_on_frequent_tokens())
+        return materialize(aggregate(entries, ["cell", "doc_id", "weight"], "min(skipped) AS skipped"))
 
     @cached_property
     def _large_cells(self) -> Lookup:
@@ -173,7 +175,7 @@ class JaccardJoin:
 
     @property
     def _in_parts(self) -> DataFrame:
-        """cell, doc_id, weight, the number of ``parts`` of the cell and the document's ``part``."""
+        """The entries of ``_cells`` with the number of ``parts`` of the cell and the document's ``part``."""
         cells = join_lookup(self._cells, self._large_cells, ["cell"], "left").fillna({"parts": 1})
         return cells.selectExpr("*", "int(pmod(xxhash64(cell, doc_id), parts)) AS part")
 
@@ -219,11 +221,17 @@ class JaccardJoin:
         )
 
     def _candidates(self, cells: DataFrame, tiles: Column) -> DataFrame:
-        """cell, tile, doc_id and label of the members of each tile that its prefixes leave a partner for."""
-        similarity = self._similarity
-        prefixes = self._linkable.select("doc_id", "n_shingles", "n_recurring", "matches", "prefix")
+        """cell, tile, doc_id and label of the members of each tile that its prefixes leave a partner for.
+
+        A pair needs to be found only in the cell of the first frequent token that it shares, and no match comes from
+        the frequent tokens before that one, so these stay behind. The others travel as 32-bit hashes, which can only
+        add matches.
+        """
+        similarity, described = self._similarity, ["doc_id", "n_shingles", "n_recurring", "matches"]
+        prefixes = self._linkable.selectExpr(*described, "n_rare", "transform(prefix, token -> hash(token)) AS prefix")
+        needed = F.expr("slice(prefix, 1, n_rare) || slice(prefix, n_rare + skipped + 1, size(prefix))")
         tiled = cells.join(prefixes.hint("merge"), "doc_id").select(
-            "cell", F.explode(tiles).alias("tile"), "label", *prefixes.columns
+            "cell", F.explode(tiles).alias("tile"), "label", *described, needed.alias("prefix")
         )
 
         def screen(tile):

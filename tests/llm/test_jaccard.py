@@ -79,6 +79,17 @@ def test_texts_stay_put_where_frequent_tokens_are_shared_by_chance(spark):
     assert in_any_order(join.components().collect()) == all_components(rows, 3, 0.9)
 
 
+def test_no_link_is_lost_with_the_tokens_that_stay_behind(spark):
+    chance = random.Random(5)
+    texts = [invented_words(chance, 120, vocabulary=9) for _ in range(90)]
+    texts += [edited(chance, words, chance.randrange(2, 8)) for words in texts]
+    rows = numbered(chance, [" ".join(words) for words in texts])
+    join, expected = JaccardJoin(frame(spark, rows), 3, 0.8, rare_holders=14), all_links(rows, 3, 0.8)
+    assert 10 < len(expected) < 90 and join._cells.where("skipped > 0").count() > 10 * len(rows)
+    assert join._linkable.where("n_rare BETWEEN 1 AND matches - 1").count() > 10
+    assert in_any_order(join.links().collect()) == in_any_order((*pair, value) for pair, value in expected.items())
+
+
 def test_links_between_representatives_are_those_of_all_pairs(spark):
     rows = corpus()
     join = JaccardJoin(frame(spark, rows), 3, 0.8, **TINY_PIECES)
