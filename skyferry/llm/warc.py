@@ -1,7 +1,8 @@
 """Writing pages to web archives and reading archives back, with segmented records put together again.
 
-Tasks stream the files, so none needs to fit in memory. Segments of one record may lie in different files. They alone
-are shuffled, grouped by the id of their origin and ordered by their number; whole records never leave their task.
+Tasks stream the files, so none needs to fit in memory, and parse each once into a table in the shared folder. Segments
+of one record may lie in different files. They alone are shuffled, grouped by the id of their origin and ordered by
+their number.
 """
 
 import base64
@@ -11,7 +12,7 @@ import io
 import re
 import uuid
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from itertools import chain, groupby
@@ -59,6 +60,7 @@ _SEGMENT = pa.schema(
         "payload": pa.binary(),
     }
 )
+_RECORD_OR_SEGMENT = pa.unify_schemas([RECORD, _SEGMENT])
 _BATCH_BYTES = 2**22
 
 
@@ -112,11 +114,10 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """
     listing = spark.read.options(pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup="true")
     files = listing.format("binaryFile").load(path).select("path")
-    record = from_arrow_schema(RECORD)
-    whole = files.mapInArrow(lambda batches: _batches(_whole_records(batches), RECORD), record)
-    segments = files.mapInArrow(lambda batches: _batches(_segments(batches), _SEGMENT), from_arrow_schema(_SEGMENT))
+    parsed = materialize(_map_rows(files, _records_and_segments, _RECORD_OR_SEGMENT))
+    segments = parsed.where("origin IS NOT NULL").select(*_SEGMENT.names)
     ordered = segments.repartition("origin").sortWithinPartitions("origin", "number")
-    return whole.union(ordered.mapInArrow(lambda batches: _batches(_reassembled(batches), RECORD), record))
+    return parsed.where("origin IS NULL").select(*RECORD.names).union(_map_rows(ordered, _reassembled, RECORD))
 
 
 @dataclass(frozen=True)
@@ -204,6 +205,10 @@ def _batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch
     yield pa.RecordBatch.from_pylist(held, schema)
 
 
+def _map_rows(rows: DataFrame, change: Callable[[Iterator[dict]], Iterator[dict]], schema: pa.Schema) -> DataFrame:
+    return rows.mapInArrow(lambda batches: _batches(change(_rows(batches)), schema), from_arrow_schema(schema))
+
+
 def _file_records(file: str) -> Iterator[tuple[dict[str, str], bytes]]:
     filesystem, path = open_folder(file)
     with filesystem.open_input_stream(path, compression=None) as stream:
@@ -216,35 +221,31 @@ def _file_records(file: str) -> Iterator[tuple[dict[str, str], bytes]]:
             raise Damaged("bad_compression") from error
 
 
-def _whole_records(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-    for file in map(itemgetter("path"), _rows(batches)):
+def _records_and_segments(files: Iterable[dict]) -> Iterator[dict]:
+    """Whole records and faults as they are finally reported, and the segments, which alone have an ``origin``."""
+    for file in map(itemgetter("path"), files):
         try:
             for fields, block in _file_records(file):
                 if "warc-segment-number" not in fields:
                     yield _logical_record(file, fields, [block])
-                elif not _origin(fields):
+                elif _origin(fields):
+                    yield _segment(file, fields, block)
+                else:
                     yield _logical_record(file, fields, [block], "missing_segment")
         except Damaged as damage:
             yield {"file": file, "fault": str(damage)}
 
 
-def _segments(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-    for file in map(itemgetter("path"), _rows(batches)):
-        try:
-            for fields, block in _file_records(file):
-                if "warc-segment-number" in fields and _origin(fields):
-                    segment = number(fields, "warc-segment-number")
-                    yield {
-                        "origin": _origin(fields),
-                        "number": segment,
-                        "total_length": number(fields, "warc-segment-total-length"),
-                        "file": file,
-                        "fields": fields if segment == 1 else None,
-                        "payload": block,
-                    }
-        except Damaged:
-            # The pass over whole records reports the file.
-            continue
+def _segment(file: str, fields: dict[str, str], block: bytes) -> dict:
+    place = number(fields, "warc-segment-number")
+    return {
+        "origin": _origin(fields),
+        "number": place,
+        "total_length": number(fields, "warc-segment-total-length"),
+        "file": file,
+        "fields": fields if place == 1 else None,
+        "payload": block,
+    }
 
 
 def _origin(fields: dict[str, str]) -> str | None:
@@ -252,9 +253,9 @@ def _origin(fields: dict[str, str]) -> str | None:
     return fields.get("warc-segment-origin-id") or fields.get("warc-record-id")
 
 
-def _reassembled(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+def _reassembled(rows: Iterable[dict]) -> Iterator[dict]:
     """Join the segments of each origin, which arrive in order."""
-    for origin, segments in groupby(_rows(batches), itemgetter("origin")):
+    for origin, segments in groupby(rows, itemgetter("origin")):
         blocks, heads, total_length, fault = {}, [], None, None
         for segment in segments:
             if blocks.setdefault(segment["number"], segment["payload"]) != segment["payload"]:

@@ -94,6 +94,14 @@ def test_hand_written_segments_are_joined_and_damage_is_named(spark, tmp_path):
     )
 
 
+def test_each_archive_is_parsed_once(spark, tmp_path):
+    archive = tmp_path / "a.warc"
+    archive.write_bytes(b"".join([record(b"whole"), *segments("<split>")]))
+    records = read_warc(spark, str(tmp_path))
+    archive.write_bytes(b"overwritten, so that another pass would report a fault")
+    assert {(row.payload, row.fault) for row in records.collect()} == {(b"whole", None), (b"Hello, archive!", None)}
+
+
 def test_segments_without_an_origin_are_reported_one_by_one(spark, tmp_path):
     strays = [record(b"x", f"WARC-Segment-Number: {number}", "WARC-Segment-Total-Length: 2") for number in (1, 2, 2)]
     (tmp_path / "strays.warc").write_bytes(b"".join(strays))
