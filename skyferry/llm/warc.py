@@ -29,7 +29,7 @@ from skyferry.llm.warc_format import Damaged, number
 from skyferry.operators.lookup import Lookup
 from skyferry.operators.relational import aggregate
 from skyferry.sources.filesystem import Folder
-from skyferry.sources.scratch import checkpoint, materialize
+from skyferry.sources.scratch import checkpoint, materialize, scratch_path
 from skyferry.sources.text_tasks import open_folder
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -114,7 +114,10 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """
     listing = spark.read.options(pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup="true")
     files = listing.format("binaryFile").load(path).select("path")
-    parsed = materialize(_map_rows(files, _records_and_segments, _RECORD_OR_SEGMENT))
+    rows, table = _map_rows(files, _records_and_segments, _RECORD_OR_SEGMENT), scratch_path(spark, "records")
+    # Whatever the session's codec, the payloads should take no more room than they do in the archives.
+    rows.write.parquet(table, compression="zstd")
+    parsed = spark.read.schema(rows.schema).parquet(table)
     segments = parsed.where("origin IS NOT NULL").select(*_SEGMENT.names)
     ordered = segments.repartition("origin").sortWithinPartitions("origin", "number")
     return parsed.where("origin IS NULL").select(*RECORD.names).union(_map_rows(ordered, _reassembled, RECORD))
