@@ -6,6 +6,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyferry.functions.sql import text_array
 from skyferry.llm.cosine_join import CosineJoin
 from skyferry.llm.decontamination import find_contamination
 from skyferry.llm.filter_audit import FilterAudit
@@ -15,7 +16,7 @@ from skyferry.llm.lines import remove_repeated_lines
 from skyferry.llm.mixing import mix_sources
 from skyferry.llm.neighbours import VectorIndex
 from skyferry.llm.passages import remove_repeated_passages
-from skyferry.llm.secrets import BY_FORM, BY_RANDOMNESS, find_secrets
+from skyferry.llm.secrets import BY_FORM, BY_RANDOMNESS, KINDS, find_secrets
 from skyferry.llm.sharding import assign_shards
 from skyferry.llm.toxicity import learn_lexicon, score_toxicity
 from skyferry.llm.warc import read_warc, write_warc
@@ -64,10 +65,15 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:stop``, with counts and a digest of those found by their form."""
+    """Each document's secrets as ``kind:start:stop``, with counts and a digest of those found by their form.
+
+    A span is a whole match, so that of an assignment begins at its keyword.
+    """
 
     def listed(secrets: str) -> str:
-        return f"array_join(transform({secrets}, it -> concat_ws(':', it.kind, it.start, it.stop)), ',')"
+        order = f"it.match_start, array_position({text_array(kind.name for kind in KINDS)}, it.kind)"
+        span = "concat_ws(':', it.kind, it.match_start, it.stop)"
+        return f"array_join(sort_array(transform({secrets}, it -> struct({order}, {span} AS span))).span, ',')"
 
     by_form = f"filter(secrets, it -> it.kind != '{BY_RANDOMNESS.name}')"
     return find_secrets(read_table(spark, data_dir, "documents")).selectExpr(

@@ -48,15 +48,18 @@ def find_secrets(documents: DataFrame, false_discovery_rate: float = 0.05) -> Da
     it a discovery under the procedure of Benjamini and Hochberg, applied to all tokens of the corpus that have about
     the same length, so that a flood of long words raises the bar only for tokens as short as they are.
 
+    ``match_start`` is where the whole match begins: for an assignment at its keyword, otherwise at ``start``.
+
     A null or empty text has no secrets, and texts of any length are taken whole. Rows equal in id and text give one
     row, and a null id is an id like any other. Other columns are ignored; an empty table gives an empty result.
     """
     found = materialize(_matches(id_and_text(documents)))
     judged = found.join(F.broadcast(_discovery_levels(found, false_discovery_rate)), "length_class", "left")
     counts = f"kind < {len(BY_FORM)} OR level >= discovery_level"
-    listed = f"sort_array(collect_list(struct(start, kind, stop, encoding, p_value)) FILTER (WHERE {counts}))"
+    fields = "start, kind, stop, encoding, p_value, match_start"
+    listed = f"sort_array(collect_list(struct({fields})) FILTER (WHERE {counts}))"
     name = f"{text_array(kind.name for kind in KINDS)}[it.kind]"
-    secret = f"struct({name} AS kind, it.start, it.stop, it.encoding, it.p_value)"
+    secret = f"struct({name} AS kind, it.start, it.stop, it.encoding, it.p_value, it.match_start)"
     return aggregate(judged, _DOCUMENT, f"transform({listed}, it -> {secret}) AS secrets").drop("edition")
 
 
@@ -69,7 +72,7 @@ def _matches(texts: DataFrame) -> DataFrame:
         pairs = f"arrays_zip(split(text, {pattern}), regexp_extract_all(text, {pattern}, 0))"
         step = (
             f"struct({number} AS kind, place, length(pair.`0`) + length(pair.`1`) AS step,"
-            f" regexp_extract(pair.`1`, {pattern}, {kind.group}) AS secret)"
+            f" length(pair.`1`) AS match_length, regexp_extract(pair.`1`, {pattern}, {kind.group}) AS secret)"
         )
         return f"if(text RLIKE {pattern}, transform({pairs}, (pair, place) -> {step}), array())"
 
@@ -85,6 +88,7 @@ def _matches(texts: DataFrame) -> DataFrame:
         *_DOCUMENT,
         f"if(length >= array({commas(kind.min_length for kind in KINDS)})[kind], kind, NULL) AS kind",
         "stop - length AS start",
+        "stop - match_length AS match_start",
         "stop",
         "encoding",
         "p_value",

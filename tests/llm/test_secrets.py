@@ -24,9 +24,9 @@ BY_FORM = [
 NAME_PARTS = "get user account manager default request handler factory service index name value read file".split()
 
 
-def by_patterns(text):
+def by_patterns(text, whole_matches=False):
     found = (
-        (match.start(group), number, kind, match.end(group))
+        (match.start(0 if whole_matches else group), number, kind, match.end(group))
         for number, (kind, pattern, group, least) in enumerate(BY_FORM)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
