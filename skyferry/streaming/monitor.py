@@ -6,14 +6,14 @@ from skyferry.catalogs import Catalogs
 from skyferry.functions.sql import commas
 from skyferry.functions.times import VALID_YEAR
 from skyferry.operators.columns import shielded
-from skyferry.operators.lookup import Lookup, join_lookup, key_ranges, with_keys_of
+from skyferry.operators.lookup import Lookup, join_lookup, key_ranges, with_keys_of, within_ranges
 from skyferry.operators.normalize import with_times
 from skyferry.operators.relational import aggregate, join_large, tally, union_all
 from skyferry.schemas import FACT_KEY, LINE, PLACE_KEY, RUN_KEY
 from skyferry.sources.load_files import LoadFiles
-from skyferry.sources.scratch import checkpoint
+from skyferry.sources.scratch import materialize
 from skyferry.sources.store import runs_of
-from skyferry.sources.table import Step
+from skyferry.sources.table import Step, Table
 from skyferry.streaming.job import StreamJob, append_delta, merge_into
 
 
@@ -22,6 +22,10 @@ def _period(time: str, length: str) -> str:
     return f"(({time} - TIMESTAMP_NTZ '0001-01-01') DIV {length})"
 
 
+def _of_runs(table: Table, runs: Lookup) -> DataFrame:
+    return with_keys_of(table.read(runs.measures["years"]), runs, RUN_KEY)
+
+
 class LoadProgress(StreamJob):
     """Count the facts that each provider has stored in each clock hour, with the valid times that they cover."""
 
@@ -147,7 +151,8 @@ class LoadConfirmation(StreamJob):
     A fact is confirmed by a write of its key within ``DEADLINE`` after its file was written. Writes are cut
     down to the first and last in each period of that length: a deadline spans two periods, and is met if the
     last write of the one or the first write of the other lies inside. Facts and writes are thus never paired
-    one by one, however often a key occurs on both sides.
+    one by one, however often a key occurs on both sides. Every write is kept for files that come late, but only
+    those that a fact may be waiting for are compared.
     """
 
     DEADLINE = "INTERVAL 14 DAYS"
@@ -168,12 +173,8 @@ class LoadConfirmation(StreamJob):
         self.writes.append(batch.where("stored_at IS NOT NULL"), step)
 
         runs = runs_of(union_all(self.staged.last_written(), self.writes.last_written()))
-        staged, confirmed, writes = (
-            with_keys_of(table.read(runs.measures["years"]), runs, RUN_KEY)
-            for table in (self.staged, self.confirmed, self.writes)
-        )
-        waiting = checkpoint(join_large(staged, confirmed, fact, "anti"))
-        self.confirmed.append(self._met_deadline(waiting, writes), step)
+        waiting = materialize(join_large(_of_runs(self.staged, runs), _of_runs(self.confirmed, runs), fact, "anti"))
+        self.confirmed.append(self._met_deadline(waiting, self._timely_writes(waiting)), step)
 
     def result(self) -> DataFrame:
         """Per good load file with facts: how many it has, how many are confirmed, and whether that is all."""
@@ -183,6 +184,19 @@ class LoadConfirmation(StreamJob):
             self.confirmed.read().selectExpr("file_path", "copies AS confirmed_count"),
         ).selectExpr("*", "fact_count = confirmed_count AS ok")
 
+    def _timely_writes(self, waiting: DataFrame) -> DataFrame:
+        """The writes to runs that have waiting facts, from the first of a run's files to the last of its deadlines."""
+        spans = aggregate(
+            waiting,
+            [*RUN_KEY, f"{VALID_YEAR} AS year"],
+            "min(modified_at) AS opens",
+            f"max(modified_at) + {self.DEADLINE} AS closes",
+        )
+        runs = Lookup.of(spans, "collect_set(year) AS years", *key_ranges(RUN_KEY))
+        writes = within_ranges(self.writes.read(runs.measures["years"]), runs.measures, RUN_KEY)
+        awaited = join_lookup(writes.selectExpr("*", f"{VALID_YEAR} AS year"), runs, [*RUN_KEY, "year"])
+        return awaited.where("stored_at BETWEEN opens AND closes").selectExpr(*self.WRITES)
+
     def _met_deadline(self, waiting: DataFrame, writes: DataFrame) -> DataFrame:
         periods = aggregate(
             writes,
