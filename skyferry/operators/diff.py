@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyferry.functions.times import VALID_YEAR
+from skyferry.operators.gathering import RUN, Volume, gather
 from skyferry.operators.lookup import Lookup, join_lookup
 from skyferry.operators.normalize import Normalization
 from skyferry.operators.ranking import number_rows
@@ -44,7 +45,7 @@ def diff_facts(normalization: Normalization, stored: DataFrame) -> DataFrame:
         return f"abs({extreme}(IF(is_expected, value, NULL)) - {extreme}(IF(is_expected, NULL, value)))"
 
     keys = aggregate(
-        both_sides(normalization.traced_facts(), normalization.own_part_of(stored)),
+        _by_run(both_sides(normalization.traced_facts(), normalization.own_part_of(stored)), normalization, stored),
         FACT_KEY,
         "count_if(is_expected) AS expected_count",
         "count_if(NOT is_expected) AS fact_count",
@@ -67,6 +68,11 @@ def diff_facts(normalization: Normalization, stored: DataFrame) -> DataFrame:
     return union_all(suspects.rows.where("problem != 'undecided'"), _keys_with_distant_pairs(sides))
 
 
+def _by_run(sides: DataFrame, normalization: Normalization, stored: DataFrame) -> DataFrame:
+    """Let the expected and the stored facts of each run meet in one task."""
+    return gather(sides, RUN, normalization.volume + Volume.of(stored, RUN))
+
+
 def _tolerance(normalization: Normalization) -> str:
     """The tolerance is given in source units: in metres, 0.01 would hide ten millimetres of rain."""
     return f"abs(factor) * {normalization.settings.tolerance!r}D AS tolerance"
