@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame
 from skyferry.catalogs import Catalogs
 from skyferry.functions.sql import literal
 from skyferry.functions.times import VALID_YEAR
+from skyferry.operators.gathering import RUN, gather
 from skyferry.operators.lookup import Lookup, join_lookup
 from skyferry.operators.normalize import place_name
 from skyferry.operators.relational import aggregate, conform, union_all
-from skyferry.schemas import FACT_KEY, LEVEL_KEY, PARAMETER
+from skyferry.schemas import FACT_KEY, LEVEL_KEY, PARAMETER, PLACE_KEY
 from skyferry.settings import DEFAULTS, Settings
 from skyferry.sources.catalog_files import LEVELS, PARAMETERS
 from skyferry.sources.store import FactStore, Reports
@@ -40,12 +41,12 @@ def rename_places(store: FactStore, catalogs: Catalogs, reports: Reports) -> Dat
     """
     geometry = place_name(Settings(place_by_geometry=True))
     stations = catalogs.stations.selectExpr("station AS placename", f"{geometry} AS new_name")
-    listed = store.read().join(stations, "placename")
+    counted = aggregate(store.read(), [*PLACE_KEY, f"{VALID_YEAR} AS year"], "count(*) AS facts")
     places = Lookup.of(
-        aggregate(listed, ["placename", "new_name", f"{VALID_YEAR} AS year"], "count(*) AS facts"),
+        counted.join(stations.selectExpr("*", "true AS listed"), "placename", "left"),
         "collect_set(IF(new_name IS NULL, NULL, year)) AS years",
     )
-    unnamed = aggregate(places.rows.where("new_name IS NULL"), ["placename"], "sum(facts) AS fact_count")
+    unnamed = aggregate(places.rows.where("listed AND new_name IS NULL"), ["placename"], "sum(facts) AS fact_count")
     reports.write("stations_without_geometry", unnamed)
 
     years = places.measures["years"]
@@ -55,7 +56,14 @@ def rename_places(store: FactStore, catalogs: Catalogs, reports: Reports) -> Dat
         "coalesce(new_name, placename) AS placename",
         f"IF(new_name IS NULL, change, '{_RENAMED}' || placename) AS change",
     )
-    at_stake = join_lookup(renamed, places.select("new_name AS placename").distinct(), ["placename"], "semi")
+    # Keys can clash only where several places of one provider and namespace come to share a name.
+    names = aggregate(
+        places.rows,
+        ["dataprovider", "namespace", "coalesce(new_name, placename) AS name"],
+        "count(DISTINCT placename) AS old_names",
+    )
+    merging = Lookup.of(names.where("old_names > 1").selectExpr("dataprovider", "namespace", "name AS placename"))
+    at_stake = gather(join_lookup(renamed, merging, PLACE_KEY, "semi"), RUN)
     keys = aggregate(at_stake, FACT_KEY, "sort_array(collect_set(old_placename)) AS old_placenames")
     clashes = reports.write("clashing_keys", keys.where("size(old_placenames) > 1"))
     if years:

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyferry.operators.lookup import Lookup, join_lookup
+from skyferry.operators.gathering import mark_keys
+from skyferry.operators.lookup import Lookup
 from skyferry.plans import maintain, restate
 from skyferry.queries.workspace import Workspace
 from skyferry.schemas import FACT, FACT_KEY, STORED_FACT
@@ -49,10 +50,9 @@ def rename_places_by_geometry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the store's places by geometry instead of station id, and return it with old names and clashing keys."""
     work = Workspace(spark, data_dir)
     store = work.store_copy()
-    clashes = restate.rename_places(store, work.catalogs, work.reports).selectExpr(*FACT_KEY, "true AS clash")
-    return join_lookup(store.read(), Lookup.of(clashes), FACT_KEY, "left").selectExpr(
-        *STORED_FACT, f"{restate.OLD_PLACENAME} AS old_placename", "clash IS NOT NULL AS clash"
-    )
+    clashes = restate.rename_places(store, work.catalogs, work.reports).selectExpr(*FACT_KEY)
+    renamed = store.read().selectExpr(*STORED_FACT, f"{restate.OLD_PLACENAME} AS old_placename")
+    return mark_keys(renamed, Lookup.of(clashes), "clash")
 
 
 def restate_store(spark: SparkSession, data_dir: str) -> DataFrame:
