@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame
 from skyferry.catalogs import Catalogs
 from skyferry.functions.sql import commas
 from skyferry.functions.times import VALID_YEAR
+from skyferry.operators.gathering import gather
 from skyferry.operators.lookup import Lookup, expecting, join_lookup
 from skyferry.operators.ranking import number_rows
 from skyferry.operators.relational import aggregate, join_large
 from skyferry.schemas import FACT_KEY, LEVEL_KEY
-from skyferry.sources.scratch import checkpoint
+from skyferry.sources.scratch import checkpoint, materialize
 
 # Stations are neighbours if they lie in the same cell of a grid this many degrees wide.
 NEIGHBOURHOOD_DEGREES = 5
@@ -57,6 +58,7 @@ _LEVEL_UNKNOWN = "(level_parameter IS NOT NULL AND level_from IS NULL)"
 
 def rank_suspect_series(stored: DataFrame, catalogs: Catalogs) -> DataFrame:
     """One row per series with its ``rank``, a ``score`` from 0 to 1, the likeliest fault, and the evidence."""
+    stored = gather(stored, [*_LOAD, "value_parameter"])
     keys = aggregate(stored, FACT_KEY, "count(*) AS copies", "avg(value) AS value")
     hours = aggregate(
         keys,
@@ -66,7 +68,7 @@ def rank_suspect_series(stored: DataFrame, catalogs: Catalogs) -> DataFrame:
         "count(*) AS keys",
         "count_if(copies > 1) AS repeated",
     )
-    hours = _mark_plausible(checkpoint(hours.selectExpr("*", f"{VALID_YEAR} AS valid_year")))
+    hours = _mark_plausible(materialize(hours.selectExpr("*", f"{VALID_YEAR} AS valid_year")))
     series = aggregate(
         hours,
         _SERIES,
@@ -113,7 +115,7 @@ def _echoes(stored: DataFrame) -> DataFrame:
     greatest value is passed over, since it may be a ceiling that is seldom reached elsewhere.
     """
     own, value = [*_LOAD, *_QUANTITY], [*_HABIT, "value"]
-    counts = checkpoint(aggregate(stored, [*own, "value"], "double(count(DISTINCT valid_from)) AS hours"))
+    counts = materialize(aggregate(stored, [*own, "value"], "double(count(DISTINCT valid_from)) AS hours"))
     pairs = aggregate(counts.where("hours > 1"), value, "sum(hours * (hours - 1)) AS pairs", "count(*) AS loads")
     totals = Lookup.of(aggregate(pairs, _HABIT, "sum(pairs) AS total"))
     natural = join_lookup(pairs, totals, _HABIT).where(f"pairs >= {BOUND_SHARE} * total AND loads > 1")
@@ -135,11 +137,24 @@ def _echoes(stored: DataFrame) -> DataFrame:
     )
 
 
+def _by_hour(hours: DataFrame, *area: str) -> DataFrame:
+    """Prepare for ``_same_hour``. Series stay whole, so that summing them up afterwards leaves little to shuffle."""
+    gathered = gather(hours, [*area, "value_parameter", "valid_year"])
+    return gathered.selectExpr("*", f"xxhash64({commas([*area, *_HOUR])}) AS hour_hash")
+
+
+def _same_hour(*area: str) -> str:
+    """A window with one row per provider and place of an area. The hash only spares its sort most comparisons."""
+    return f"OVER (PARTITION BY hour_hash, valid_year, {commas([*_HOUR, *area])})"
+
+
 def _without_provider_bias(hours: DataFrame) -> DataFrame:
     """Take out how far each provider usually lies from the consensus, as the median over its places and years."""
-    meeting = ["placename", *_HOUR]
-    consensus = aggregate(hours, meeting, "avg(value) AS consensus", "count(*) AS providers").where("providers > 1")
-    series = aggregate(join_large(hours, consensus, meeting), _SERIES, "avg(value - consensus) AS offset")
+    meeting = _same_hour("placename")
+    met = _by_hour(hours, "placename").selectExpr(
+        "*", f"avg(value) {meeting} AS consensus", f"count(*) {meeting} AS providers"
+    )
+    series = aggregate(met.where("providers > 1"), _SERIES, "avg(value - consensus) AS offset")
     usual = Lookup.of(aggregate(series, _HABIT, "percentile_approx(offset, 0.5) AS offset"))
     return join_lookup(hours, usual, _HABIT, "left").selectExpr(
         "* EXCEPT (value, offset)", "value - coalesce(offset, 0) AS value"
@@ -155,15 +170,12 @@ def _shifts(hours: DataFrame, catalogs: Catalogs) -> DataFrame:
         "station AS placename",
         f"floor(lat / {NEIGHBOURHOOD_DEGREES}) * 1000 + floor(lon / {NEIGHBOURHOOD_DEGREES}) AS cell",
     )
-    places = aggregate(hours, ["placename", *_HOUR], "sum(value) AS place_sum", "count(*) AS place_count")
-    places = places.join(cells, "placename", "left")
-    areas = aggregate(
-        places.where("cell IS NOT NULL"),
-        ["cell", *_HOUR],
-        "sum(place_sum) AS area_sum",
-        "sum(place_count) AS area_count",
+    located = hours.join(cells, "placename", "left").selectExpr("*", "IF(cell IS NULL, placename, NULL) AS lone_place")
+    area, place = _same_hour("cell", "lone_place"), _same_hour("cell", "lone_place", "placename")
+    places = _by_hour(located, "cell", "lone_place").selectExpr(
+        "*", f"sum(value) {place} AS place_sum", f"count(*) {place} AS place_count"
     )
-    peers = join_large(hours, join_large(places, areas, ["cell", *_HOUR], "left"), ["placename", *_HOUR]).selectExpr(
+    peers = places.selectExpr("*", f"sum(value) {area} AS area_sum", f"count(*) {area} AS area_count").selectExpr(
         *_SERIES,
         """stack(2, 'providers', value - try_divide(place_sum - value, place_count - 1),
                     'stations', value - try_divide(area_sum - place_sum, area_count - place_count))
