@@ -16,7 +16,7 @@ from skyferry.schemas import FACT, KEY_HEADER
 from skyferry.settings import DEFAULTS, Settings
 from skyferry.sources.editions import starting_sink
 from skyferry.sources.filesystem import glob_escape
-from skyferry.sources.load_files import FACT_LINE, HEADER_LINE, LoadFiles
+from skyferry.sources.load_files import FACT_LINE, HEADER_LINE, LoadFiles, without_other_facts
 from skyferry.sources.scratch import checkpoint
 from skyferry.sources.spools import screen_spools, spool_facts, staged_spools
 from skyferry.sources.store import FactStore, Reports, stamped
@@ -64,12 +64,18 @@ class Conversion:
             withdrawn=files.rows.where(f"NOT {ACCEPTED}").selectExpr("file_path", "status AS reason"),
         )
 
-    def read_back(self, load_files: TextFolder) -> LoadFiles:
-        """The load files of the accepted spools as they are on disk, each under the path of its spool."""
+    def read_back(self, load_files: TextFolder, parameters: Sequence[str] | None = None) -> LoadFiles:
+        """The load files of the accepted spools as they are on disk, each under the path of its spool.
+
+        If only some ``parameters`` are wanted, the facts of others are checked but may be left out and not counted.
+        """
         spools = self.files.where(ACCEPTED).select(
             "file_path AS spool", f"{counterpart_path(FileKind.LOAD)} AS file_path", expecting(_MOST_FACTS)
         )
-        lines = join_lookup(load_files.read_lines(self._load_file_names, numbered=False), spools, ["file_path"])
+        lines = load_files.read_lines(self._load_file_names, numbered=False)
+        if parameters is not None:
+            lines = without_other_facts(lines, parameters)
+        lines = join_lookup(lines, spools, ["file_path"])
         return LoadFiles(lines.selectExpr("spool AS file_path", "line_no", "line", "modified_at"))
 
 

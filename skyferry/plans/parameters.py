@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 
 from skyferry.catalogs import Catalogs
 from skyferry.functions.names import FILE_TABLE, FileKind
+from skyferry.functions.sql import text_array
+from skyferry.operators.lookup import expecting, join_lookup
 from skyferry.operators.relational import union_all
 from skyferry.operators.staging import staged_names
 from skyferry.plans.extract import Extraction
@@ -45,10 +47,13 @@ def migrate_parameters(
 
     # A load file has no codes, and a new parameter may share its name and level with an old one.
     new = catalogs.with_parameters(parameters)
-    written = conversion.read_back(load_files).facts().join(new.parameters, "value_parameter", "semi")
-    from_new_columns = checkpoint(spool_facts(lines, conversion.files, new, settings).select("file_path", *FACT))
+    new_names = [name for (name,) in new.parameters.select("value_parameter").dropna().distinct().collect()]
+    written = conversion.read_back(load_files, new_names).facts().join(new.parameters, "value_parameter", "semi")
+    files = conversion.files.where(f"arrays_overlap(columns, {text_array(new.codes)})")
+    their_lines = join_lookup(lines, files.select("file_path", expecting("data_lines")), ["file_path"], "semi")
+    from_new_columns = checkpoint(spool_facts(their_lines, files, new, settings).select("file_path", *FACT))
     chosen = written.select("file_path", *FACT).intersectAll(from_new_columns)
     facts = checkpoint(chosen.selectExpr(f"{FILE_TABLE} AS table_name", *FACT))
-    marked = store.mark_new(facts).withColumnRenamed("is_new", "added")
+    marked = store.mark_new(facts, new_names).withColumnRenamed("is_new", "added")
     store.append(stamped(marked.where("added"), origin="table_name"))
     return marked
