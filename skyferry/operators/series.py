@@ -6,6 +6,7 @@ from skyferry.catalogs import Catalogs
 from skyferry.functions.sql import commas, one_of
 from skyferry.functions.times import iso_text, whole_hours
 from skyferry.functions.units import TO_SOURCE_UNIT
+from skyferry.operators.gathering import RUN, gather
 from skyferry.operators.lookup import Lookup, join_lookup
 from skyferry.operators.relational import aggregate, join_on, union_all
 from skyferry.schemas import FACT_KEY, LEVEL_KEY, VALUE_COLUMNS
@@ -25,7 +26,7 @@ def current_values(stored: DataFrame) -> DataFrame:
 
 def compact(stored: DataFrame) -> DataFrame:
     """``current_values``, with the number of rows and of different values that each key had."""
-    values = aggregate(stored, [*FACT_KEY, "value"], "max(stored_at) AS stored_at", "count(*) AS copies")
+    values = aggregate(gather(stored, RUN), [*FACT_KEY, "value"], "max(stored_at) AS stored_at", "count(*) AS copies")
     keys = aggregate(
         values, FACT_KEY, f"{_NEWEST} AS newest", "sum(copies) AS row_count", "count(*) AS distinct_values"
     )
