@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pytest
 
+from skyferry.settings import ROWS_PER_TASK
 from skyferry.sources.table import Step, Table
 from tests.building import Crash, crashing_before_publish, files_in, frame, tuples
 
@@ -50,3 +51,17 @@ def test_adopted_files_are_read_in_place_and_never_changed(spark, table, tmp_pat
     assert files_in(tmp_path / "old") == before
     with pytest.raises(ValueError, match="already holds"):
         table.adopt(str(tmp_path / "old"))
+
+
+def test_kept_rows_are_sorted_in_tasks_of_bounded_size(spark, table, tmp_path, configure):
+    configure("spark.sql.files.minPartitionNum", 1)
+    configure(ROWS_PER_TASK, 5000)
+    rows = spark.range(60_000, numPartitions=30).selectExpr("1 AS year", "string(id) AS name")
+    rows.write.parquet(str(tmp_path / "old"))
+    table.adopt(str(tmp_path / "old"))
+    settings = spark.conf.getAll
+    table.replace(frame(spark, SCHEMA, [(1, "new")]), [1], kept=table.read([1]))
+    files = table.read().selectExpr("input_file_name() AS file").groupBy("file").count()
+    [(total, largest)] = tuples(files, "sum(count)", "max(count)")
+    assert total == 60_001 and largest <= 5000
+    assert spark.conf.getAll == settings
