@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyferry.functions.sql import commas
 from skyferry.functions.times import VALID_YEAR
 from skyferry.operators.gathering import RUN, Volume, gather
 from skyferry.operators.lookup import Lookup, join_lookup
@@ -134,16 +135,18 @@ def learn_conversions(normalization: Normalization, stored: DataFrame) -> DataFr
         normalization.own_part_of(stored).selectExpr(*FACT_KEY, "value AS y"),
     )
     pairs = aggregate(
-        sides,
+        _by_run(sides, normalization, stored),
         FACT_KEY,
         "count(x) = 1 AND count(y) = 1 AS paired",
         *(f"max({name}) AS {name}" for name in [*column, "x", "y"]),
     ).where("paired")
+    # The least few values of each run tell as well as all of them whether a column has enough different ones.
+    rank = f"dense_rank() OVER (PARTITION BY {commas(RUN)}, table_name, code ORDER BY x) AS rank"
     fits = aggregate(
-        pairs,
+        pairs.selectExpr("*", rank),
         column,
         "count(*) AS pair_count",
-        "count(DISTINCT x) AS distinct_values",
+        f"count(DISTINCT IF(rank <= {MIN_DISTINCT_FOR_FIT}, x, NULL)) AS distinct_values",
         "regr_slope(y, x) AS unit_scale",
         "regr_intercept(y, x) AS unit_offset",
     )
