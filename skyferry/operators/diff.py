@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from skyferry.functions.sql import commas
 from skyferry.functions.times import VALID_YEAR
-from skyferry.operators.gathering import RUN, Volume, gather
+from skyferry.operators.gathering import RUN, Volume, gather, with_fact_keys
 from skyferry.operators.lookup import Lookup, join_lookup
 from skyferry.operators.normalize import Normalization
 from skyferry.operators.ranking import number_rows
 from skyferry.operators.relational import aggregate, join_on, tally, union_all
 from skyferry.schemas import FACT, FACT_KEY
+from skyferry.sources.table import sortable_tasks
 
 # The standard error of an estimated share is then at most 0.005.
 SAMPLE_SIZE = 10_000
@@ -46,7 +47,7 @@ def diff_facts(normalization: Normalization, stored: DataFrame) -> DataFrame:
         return f"abs({extreme}(IF(is_expected, value, NULL)) - {extreme}(IF(is_expected, NULL, value)))"
 
     keys = aggregate(
-        _by_run(both_sides(normalization.traced_facts(), normalization.own_part_of(stored)), normalization, stored),
+        both_sides(*_expected_and_stored(normalization, stored)),
         FACT_KEY,
         "count_if(is_expected) AS expected_count",
         "count_if(NOT is_expected) AS fact_count",
@@ -61,17 +62,32 @@ def diff_facts(normalization: Normalization, stored: DataFrame) -> DataFrame:
                       WHEN outer_gap >= loosest THEN 'value'
                       WHEN IF(fact_count <= 2, outer_gap, spread) >= tightest THEN 'undecided' END"""
     problems = keys.selectExpr(*FACT_KEY, f"{problem} AS problem", "expected_count", "fact_count")
-    suspects = Lookup.of(problems.where("problem IS NOT NULL"), "count_if(problem = 'undecided') AS undecided")
+    with sortable_tasks(stored.sparkSession):
+        suspects = Lookup.of(problems.where("problem IS NOT NULL"), "count_if(problem = 'undecided') AS undecided")
     if not suspects.measures["undecided"]:
         return suspects.rows
     undecided = Lookup.of(suspects.rows.where("problem = 'undecided'").selectExpr(*FACT_KEY))
-    sides = both_sides(normalization.facts_with_keys(undecided), join_lookup(stored, undecided, FACT_KEY, "semi"))
+    sides = both_sides(normalization.facts_with_keys(undecided), with_fact_keys(stored.selectExpr(*FACT), undecided))
     return union_all(suspects.rows.where("problem != 'undecided'"), _keys_with_distant_pairs(sides))
 
 
-def _by_run(sides: DataFrame, normalization: Normalization, stored: DataFrame) -> DataFrame:
-    """Let the expected and the stored facts of each run meet in one task."""
-    return gather(sides, RUN, normalization.volume + Volume.of(stored, RUN))
+def _expected_and_stored(normalization: Normalization, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both sides partitioned alike, so that in their union the facts of each run meet in one task.
+
+    The source travels once, as wide rows. Its repeats are dropped and its facts are made where they are compared.
+    """
+    volume = _volume(normalization, stored)
+    found = normalization.own_part_of(stored).selectExpr(*FACT)
+    return normalization.traced_facts(lambda rows: _by_run(rows, volume)), _by_run(found, volume)
+
+
+def _volume(normalization: Normalization, stored: DataFrame) -> Volume:
+    return normalization.volume + Volume.of(stored, RUN)
+
+
+def _by_run(rows: DataFrame, volume: Volume) -> DataFrame:
+    """Send the rows of one side or of both to their run's task. The volume is that of both sides."""
+    return gather(rows, RUN, volume)
 
 
 def _tolerance(normalization: Normalization) -> str:
@@ -135,7 +151,7 @@ def learn_conversions(normalization: Normalization, stored: DataFrame) -> DataFr
         normalization.own_part_of(stored).selectExpr(*FACT_KEY, "value AS y"),
     )
     pairs = aggregate(
-        _by_run(sides, normalization, stored),
+        _by_run(sides, _volume(normalization, stored)),
         FACT_KEY,
         "count(x) = 1 AND count(y) = 1 AS paired",
         *(f"max({name}) AS {name}" for name in [*column, "x", "y"]),

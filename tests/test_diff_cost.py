@@ -1,10 +1,16 @@
 """Source and store are compared run by run."""
 
+import pytest
+
 from skyferry.operators import diff
+from skyferry.operators.gathering import with_fact_keys
+from skyferry.operators.lookup import Lookup
 from skyferry.operators.normalize import Normalization
+from skyferry.schemas import FACT_KEY
+from skyferry.settings import BROADCAST_BYTES
 from skyferry.sources.archive import Archive
 from tests.comparison import assert_same_rows
-from tests.metering import metered
+from tests.metering import metered, regular_facts
 
 
 def test_comparing_by_run_shuffles_fewer_bytes_than_by_key(spark, larger_data_dir, configure, monkeypatch):
@@ -18,3 +24,22 @@ def test_comparing_by_run_shuffles_fewer_bytes_than_by_key(spark, larger_data_di
         expected = diff.diff_facts(normalization, archive["stored_facts"])
     assert_same_rows(found, expected)
     assert by_run["bytes"] < 0.8 * by_key["bytes"]
+
+
+def test_source_is_shuffled_as_rows_and_not_as_facts(spark, larger_data_dir):
+    archive = Archive(spark, larger_data_dir)
+    normalization, stored = Normalization(archive.source, archive.catalogs), archive["stored_facts"]
+    with metered(spark) as work:
+        diff.diff_facts(normalization, stored).write.format("noop").mode("append").save()
+    assert work["shuffled"] < normalization.own_part_of(stored).count() + normalization.facts().count()
+
+
+@pytest.mark.parametrize(("broadcast_bytes", "most_shuffled"), [(10_000, 2_000), (0, 22_000)])
+def test_keys_beyond_a_broadcast_are_found_by_run(spark, configure, broadcast_bytes, most_shuffled):
+    configure(BROADCAST_BYTES, broadcast_bytes)
+    stored, wanted = regular_facts(spark, 20_000), "placename = '3' AND value < 3"
+    keys = Lookup.of(stored.where(wanted).selectExpr(*FACT_KEY))
+    with metered(spark) as work:
+        found = with_fact_keys(stored, keys).localCheckpoint()
+    assert_same_rows(found, stored.where(wanted))
+    assert work["shuffled"] < most_shuffled
