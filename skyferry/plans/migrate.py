@@ -8,17 +8,18 @@ from pyspark.sql import DataFrame
 from skyferry.catalogs import Catalogs
 from skyferry.functions.names import FileKind, counterpart_path
 from skyferry.functions.sql import literal
+from skyferry.functions.times import utc_text
 from skyferry.operators.lookup import Lookup, expecting, join_lookup
-from skyferry.operators.relational import tally
+from skyferry.operators.relational import compute_once, tally
 from skyferry.operators.screening import ACCEPTED
 from skyferry.operators.staging import models_without_files, staged_names
 from skyferry.schemas import FACT, KEY_HEADER
 from skyferry.settings import DEFAULTS, Settings
 from skyferry.sources.editions import starting_sink
 from skyferry.sources.filesystem import glob_escape
-from skyferry.sources.load_files import FACT_LINE, HEADER_LINE, LoadFiles, without_other_facts
+from skyferry.sources.load_files import FACT_FIELDS, HEADER_LINE, LoadFiles, formatted, without_other_facts
 from skyferry.sources.scratch import checkpoint
-from skyferry.sources.spools import screen_spools, spool_facts, staged_spools
+from skyferry.sources.spools import facts_of_rows, placed_spool_rows, screen_spools, staged_spools
 from skyferry.sources.store import FactStore, Reports, stamped
 from skyferry.sources.text_reader import Lines, TextFolder
 from skyferry.sources.text_writer import write_edition
@@ -32,13 +33,18 @@ class Conversion:
     def __init__(self, lines: DataFrame, catalogs: Catalogs, settings: Settings = DEFAULTS):
         catalogs.check()
         self.settings = settings
+        self._catalogs = catalogs
         self._load_file_names = staged_names(FileKind.LOAD, catalogs.models)
         self.files = Lookup.of(screen_spools(lines, catalogs, settings))
-        self.facts = spool_facts(lines, self.files, catalogs, settings).selectExpr("file_path", *FACT)
+        self._rows = placed_spool_rows(lines, self.files, catalogs, settings)
+
+    @property
+    def facts(self) -> DataFrame:
+        return facts_of_rows(self._rows, self._catalogs, self.settings).selectExpr("file_path", *FACT)
 
     def save_facts(self) -> None:
-        """Convert now and keep the result, for a job that uses the facts more than once."""
-        self.facts = checkpoint(self.facts)
+        """Parse now and keep the result, one row to a spool line, for a job that uses the facts more than once."""
+        self._rows = checkpoint(self._rows)
 
     def rejected(self) -> DataFrame:
         return self.files.rows.where(f"NOT {ACCEPTED}").selectExpr("file_path", "table_name", "status AS reason")
@@ -59,7 +65,7 @@ class Conversion:
         write_edition(
             load_files,
             files.where(ACCEPTED).select("spool", "file_path", f"{HEADER_LINE} AS header", line_count),
-            self.facts.selectExpr("file_path AS spool", f"{FACT_LINE} AS line"),
+            self._fact_lines(),
             ["spool"],
             withdrawn=files.rows.where(f"NOT {ACCEPTED}").selectExpr("file_path", "status AS reason"),
         )
@@ -78,6 +84,12 @@ class Conversion:
         lines = join_lookup(lines, spools, ["file_path"])
         return LoadFiles(lines.selectExpr("spool AS file_path", "line_no", "line", "modified_at"))
 
+    def _fact_lines(self) -> DataFrame:
+        """The facts of a spool line share their times, so these are formatted once for all of them."""
+        timed = compute_once(self._rows, f"{utc_text('reference_time')} AS issued", f"{utc_text('valid_time')} AS due")
+        line = formatted(FACT_FIELDS, reference_time="issued", valid_from="due", valid_to="due")
+        return facts_of_rows(timed, self._catalogs, self.settings).selectExpr("file_path AS spool", f"{line} AS line")
+
 
 @dataclass(frozen=True)
 class Migration:

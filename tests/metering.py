@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 @contextmanager
 def metered(spark: SparkSession) -> Iterator[Counter]:
-    """After the block, the counter holds the rows that its jobs have ``shuffled`` and ``written``, and ``bytes``."""
+    """After the block, the counter holds the rows ``read``, ``shuffled`` and ``written``, and shuffled ``bytes``."""
     context, tag, totals = spark.sparkContext, uuid.uuid4().hex, Counter()
     context.addJobTag(tag)
     try:
@@ -24,7 +24,10 @@ def metered(spark: SparkSession) -> Iterator[Counter]:
     known = filter(context.statusTracker().getStageInfo, {stage for job in jobs for stage in job.stageIds})
     for stage in map(scala.statusStore().lastStageAttempt, known):
         totals.update(
-            shuffled=stage.shuffleWriteRecords(), bytes=stage.shuffleWriteBytes(), written=stage.outputRecords()
+            read=stage.inputRecords(),
+            shuffled=stage.shuffleWriteRecords(),
+            bytes=stage.shuffleWriteBytes(),
+            written=stage.outputRecords(),
         )
 
 
