repair_store: reuse what the comparison has already read

Symptom: After comparing, the repair went back to source and store for the same runs, converted and shuffled every broken key's facts again, and looked in the store for keys known to be missing.
Evidence: With 7.6 million stored facts it scanned the store 6 times and the source 5 times, read 60,253,905 rows, shuffled 503 MB and took 375 CPU seconds in 61 stages.
Fix: Take a key's only fact from the comparison, fetch the other facts once, and let one scan of the damaged runs serve both pairing and rewriting. Missing keys are only added, so a year that just lacks facts is not rewritten.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2573 -> 2435 s, shuffle 5.61 -> 3.20 GB, spill 0.00 -> 0.00 GB, read 3.53 -> 2.97 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 373 -> 373 MB; at 6 GB of input CPU 13021 -> 9790 s, shuffle 35.45 -> 20.20 GB, spill 0.00 -> 0.00 GB, read 18.22 -> 18.06 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 419 -> 612 MB; with hot keys, at 1 GB of input CPU 2801 -> 2192 s, shuffle 5.21 -> 3.05 GB, spill 0.00 -> 0.00 GB, read 3.58 -> 3.00 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 373 -> 373 MB.

@@ -7,7 +7,7 @@ from skyferry.functions.sql import commas
 from skyferry.functions.times import VALID_YEAR
 from skyferry.operators.gathering import RUN, Volume, gather, with_fact_keys
 from skyferry.operators.lookup import Lookup, join_lookup
-from skyferry.operators.normalize import Normalization
+from skyferry.operators.normalize import TABLE_HASH, Normalization
 from skyferry.operators.ranking import number_rows
 from skyferry.operators.relational import aggregate, join_on, tally, union_all
 from skyferry.schemas import FACT, FACT_KEY
@@ -18,6 +18,9 @@ SAMPLE_SIZE = 10_000
 
 MIN_DISTINCT_FOR_FIT = 5
 
+DIFFERENCE = (*FACT_KEY, "problem", "expected_count", "fact_count")
+COUNT_UNDECIDED = "count_if(problem = 'undecided') AS undecided"
+
 
 def compare_counts(normalization: Normalization, stored: DataFrame) -> DataFrame:
     """Expected and stored facts per provider, place, year, parameter and level."""
@@ -30,45 +33,62 @@ def compare_counts(normalization: Normalization, stored: DataFrame) -> DataFrame
     ).selectExpr("*", "fact_count - expected_count AS difference", "fact_count = expected_count AS ok")
 
 
-def diff_facts(normalization: Normalization, stored: DataFrame) -> DataFrame:
+def diff_facts(
+    normalization: Normalization, stored: DataFrame, suspects: Lookup | None = None, expected: DataFrame | None = None
+) -> DataFrame:
     """The fact keys that are 'missing', 'extra', or differ in 'count' or 'value', with both sides' counts.
 
     Values are paired in ascending order. One aggregation of both sides settles nearly every key from its
     extremes; only keys with three or more values on each side, not all close, are ranked and paired.
+
+    A caller that has saved ``suspect_keys``, measured by ``COUNT_UNDECIDED``, may pass these ``suspects``. Then
+    ``stored`` need only hold the rows of the undecided ones, and their traced facts may be given among ``expected``.
     """
+    if suspects is None:
+        keys = suspect_keys(normalization, stored).selectExpr(*DIFFERENCE)
+        with sortable_tasks(stored.sparkSession):
+            suspects = Lookup.of(keys, COUNT_UNDECIDED)
+    if not suspects.measures["undecided"]:
+        return suspects.rows
+    undecided = Lookup.of(suspects.rows.where("problem = 'undecided'").selectExpr(*FACT_KEY))
+    expected = normalization.facts_with_keys(undecided) if expected is None else with_fact_keys(expected, undecided)
+    sides = _both_sides(normalization, expected, with_fact_keys(stored.selectExpr(*FACT), undecided))
+    return union_all(suspects.rows.where("problem != 'undecided'"), _keys_with_distant_pairs(sides))
 
-    def both_sides(expected: DataFrame, found: DataFrame) -> DataFrame:
-        return union_all(
-            expected.selectExpr(*FACT, "true AS is_expected", _tolerance(normalization)),
-            found.selectExpr(*FACT, "false AS is_expected"),
-        )
 
-    def gap(extreme: str) -> str:
-        return f"abs({extreme}(IF(is_expected, value, NULL)) - {extreme}(IF(is_expected, NULL, value)))"
+def suspect_keys(normalization: Normalization, stored: DataFrame) -> DataFrame:
+    """The first step of ``diff_facts``, in which a key whose values have yet to be paired is 'undecided'.
 
+    Where expected_count is 1, ``value`` and ``table_hash`` are those of the source's fact.
+    """
+    low, high = (f"{extreme}(IF(is_expected, value, NULL))" for extreme in ("min", "max"))
+    stored_low, stored_high = (f"{extreme}(IF(is_expected, NULL, value))" for extreme in ("min", "max"))
     keys = aggregate(
-        both_sides(*_expected_and_stored(normalization, stored)),
+        _both_sides(normalization, *_expected_and_stored(normalization, stored)),
         FACT_KEY,
         "count_if(is_expected) AS expected_count",
         "count_if(NOT is_expected) AS fact_count",
-        f"greatest({gap('min')}, {gap('max')}) AS outer_gap",
-        "max(value) - min(value) AS spread",
+        f"greatest(abs({low} - {stored_low}), abs({high} - {stored_high})) AS outer_gap",
+        f"greatest({high}, {stored_high}) - least({low}, {stored_low}) AS spread",
         "min(tolerance) AS tightest",
         "max(tolerance) AS loosest",
+        f"{low} AS expected_value",
+        "max(table_hash) AS table_hash",
     )
     problem = """CASE WHEN fact_count = 0 THEN 'missing'
                       WHEN expected_count = 0 THEN 'extra'
                       WHEN fact_count != expected_count THEN 'count'
                       WHEN outer_gap >= loosest THEN 'value'
                       WHEN IF(fact_count <= 2, outer_gap, spread) >= tightest THEN 'undecided' END"""
-    problems = keys.selectExpr(*FACT_KEY, f"{problem} AS problem", "expected_count", "fact_count")
-    with sortable_tasks(stored.sparkSession):
-        suspects = Lookup.of(problems.where("problem IS NOT NULL"), "count_if(problem = 'undecided') AS undecided")
-    if not suspects.measures["undecided"]:
-        return suspects.rows
-    undecided = Lookup.of(suspects.rows.where("problem = 'undecided'").selectExpr(*FACT_KEY))
-    sides = both_sides(normalization.facts_with_keys(undecided), with_fact_keys(stored.selectExpr(*FACT), undecided))
-    return union_all(suspects.rows.where("problem != 'undecided'"), _keys_with_distant_pairs(sides))
+    problems = keys.selectExpr("*", f"{problem} AS problem").where("problem IS NOT NULL")
+    return problems.selectExpr(*DIFFERENCE, "expected_value AS value", "table_hash")
+
+
+def _both_sides(normalization: Normalization, expected: DataFrame, found: DataFrame) -> DataFrame:
+    return union_all(
+        expected.selectExpr(*FACT, "true AS is_expected", _tolerance(normalization), TABLE_HASH),
+        found.selectExpr(*FACT, "false AS is_expected"),
+    )
 
 
 def _expected_and_stored(normalization: Normalization, stored: DataFrame) -> tuple[DataFrame, DataFrame]:

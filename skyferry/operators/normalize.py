@@ -30,6 +30,9 @@ ROW_CONTEXT = ("dataprovider", "placename", "reference_time", "valid_time", "lev
 
 AFTER_START = "reference_time > CAST(fromtime AS timestamp_ntz)"
 
+# Stands in for table_name in an aggregate, where a text would make Spark sort all the rows.
+TABLE_HASH = "xxhash64(table_name) AS table_hash"
+
 
 def catalogued_columns(rows: DataFrame, catalogs: Catalogs) -> list[str]:
     """The value columns whose name, in upper case, is a code of the parameter catalog."""
@@ -157,6 +160,13 @@ class Normalization:
         in_namespace = stored.where(f"namespace = {literal(self.settings.namespace)}")
         return join_lookup(in_namespace, places, ["dataprovider", "placename"], "semi")
 
+    def with_table_name(self, facts: DataFrame) -> DataFrame:
+        """Add table_name to facts that have its ``TABLE_HASH``. It is null should two tables of a place share that."""
+        identity = ["dataprovider", f"{place_name(self.settings)} AS placename", TABLE_HASH]
+        only_table = "IF(count(*) = 1, max(table_name), NULL) AS table_name"
+        tables = Lookup.of(aggregate(self.tables.rows.where(ACCEPTED), identity, only_table))
+        return join_lookup(facts, tables, ["dataprovider", "placename", "table_hash"], "left")
+
     def account_for_cells(self) -> DataFrame:
         """Per table with rows, where its catalogued values go: rejected, repeated, too early, or into facts."""
         distinct = with_times(count_copies(self._rows)).selectExpr("*", f"{self._filled_cells()} AS cells")

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from skyferry.catalogs import Catalogs
 from skyferry.functions.sql import literal
 from skyferry.functions.times import VALID_YEAR
-from skyferry.operators.diff import diff_facts
+from skyferry.operators.diff import COUNT_UNDECIDED, DIFFERENCE, diff_facts, suspect_keys
+from skyferry.operators.gathering import with_fact_keys
 from skyferry.operators.lookup import Lookup, join_lookup, within_ranges
 from skyferry.operators.normalize import AFTER_START, Normalization
 from skyferry.operators.relational import aggregate, empty, join_large, tally, union_all
@@ -16,6 +17,7 @@ from skyferry.settings import DEFAULTS, Settings, rows_per_task
 from skyferry.sources.load_files import newest_per_key
 from skyferry.sources.scratch import checkpoint
 from skyferry.sources.store import FactStore, stamped
+from skyferry.sources.table import sortable_tasks
 
 
 def load_facts(store: FactStore, normalization: Normalization, dry_run: bool = True) -> DataFrame:
@@ -52,11 +54,34 @@ def upsert_facts(store: FactStore, facts: DataFrame) -> None:
 def repair_store(store: FactStore, normalization: Normalization) -> DataFrame:
     """Store anew every key that is missing or has the wrong number of rows or wrong values; return these keys.
 
-    Keys that the source does not explain may be another writer's, and stay.
+    Keys that the source does not explain may be another writer's, and stay. A year that only lacks facts is appended
+    to, not rewritten.
     """
-    broken = Lookup.of(diff_facts(normalization, store.read()).where("problem != 'extra'"))
-    store.replace_keys(broken, stamped(normalization.facts_with_keys(broken), "table_name", "'repaired'"))
-    return broken.rows
+    keys = suspect_keys(normalization, store.read()).where("problem != 'extra'")
+    with sortable_tasks(store.spark):
+        suspects = Lookup.of(keys, "count_if(problem = 'missing') AS missing")
+    missing = suspects.rows.where("problem = 'missing'").selectExpr(*DIFFERENCE)
+    if not suspects.row_count:
+        return missing
+
+    # The comparison gives a key's fact if it has only one. Just the facts of other keys are fetched from the source.
+    named, complete = normalization.with_table_name(suspects.rows), "(expected_count = 1 AND table_name IS NOT NULL)"
+    incomplete = Lookup.of(named.where(f"NOT {complete}").selectExpr(*FACT_KEY, "problem"))
+    fetched = checkpoint(normalization.facts_with_keys(incomplete))
+
+    doubtful = Lookup.of(suspects.rows.where("problem != 'missing'").selectExpr(*DIFFERENCE), COUNT_UNDECIDED)
+    stored = store.read_around(doubtful) if doubtful.measures["undecided"] else store.read()
+    wrong = Lookup.of(diff_facts(normalization, stored, doubtful, fetched))
+
+    # Only keys with several facts can have been undecided.
+    wanted = union_all(incomplete.rows.where("problem != 'undecided'"), wrong.rows.where("expected_count > 1"))
+    facts = union_all(named.where(complete), with_fact_keys(fetched, Lookup.of(wanted.selectExpr(*FACT_KEY))))
+    repairs = stamped(facts, "table_name", "'repaired'")
+    if wrong.row_count:
+        store.replace_keys(wrong, repairs, around=stored)
+    elif suspects.measures["missing"]:
+        store.append(repairs)
+    return union_all(missing, wrong.rows)
 
 
 def compact_store(store: FactStore) -> None:

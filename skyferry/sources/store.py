@@ -107,12 +107,23 @@ class FactStore(Table):
         fresh = sift(facts, known_runs, RUN_KEY, "anti").selectExpr("*", "true AS is_new")
         return union_all(fresh, compared(sift(facts, known_runs, RUN_KEY)))
 
-    def replace_keys(self, keys: Lookup, rows: DataFrame) -> None:
+    def read_around(self, keys: Lookup) -> DataFrame:
+        """Stored rows that include all of the keys' runs in their years, to be looked at before ``replace_keys``.
+
+        Where that would need a scan of its own to pick out these runs, they are saved, so that one scan serves both.
+        """
+        runs = runs_of(keys.rows)
+        stored = self.read(runs.measures["years"])
+        if keys.fits_broadcast or not runs.fits_broadcast:
+            return stored
+        return checkpoint(with_keys_of(stored, runs, RUN_KEY))
+
+    def replace_keys(self, keys: Lookup, rows: DataFrame, around: DataFrame | None = None) -> None:
         """Put rows in the place of all stored rows that have one of the fact keys, in one step.
 
         Only the years of the keys are rewritten, and they are scanned twice at most unless a run is too large for
         one task. If the keys are too many to broadcast but their runs are not, only the stored rows of these runs are
-        shuffled to meet them.
+        shuffled to meet them. They are taken from ``around``, if a caller has ``read_around`` these keys or more.
         """
         runs = runs_of(keys.rows)
         if not runs.row_count:
@@ -123,7 +134,8 @@ class FactStore(Table):
         elif not runs.fits_broadcast:
             kept = mark_keys(stored, keys, "replaced").where("NOT replaced")
         else:
-            nearby, distant = with_keys_of(stored, runs, RUN_KEY), join_lookup(stored, runs, RUN_KEY, "anti")
+            around = stored if around is None else around.where(self._in_partitions(runs.measures["years"]))
+            nearby, distant = with_keys_of(around, runs, RUN_KEY), join_lookup(stored, runs, RUN_KEY, "anti")
             # Adaptive execution splits a hot key here.
             kept = union_all(distant, join_large(nearby, keys.rows, FACT_KEY, "anti"))
         self.replace(rows, runs.measures["years"], kept=kept)
