@@ -6,10 +6,11 @@ from skyferry.catalogs import Catalogs
 from skyferry.functions.sql import commas
 from skyferry.functions.times import VALID_YEAR
 from skyferry.operators.columns import shielded
-from skyferry.operators.lookup import Lookup, join_lookup, key_ranges, with_keys_of, within_ranges
+from skyferry.operators.lookup import Lookup, join_lookup, key_ranges, sift, with_keys_of, within_ranges
 from skyferry.operators.normalize import with_times
 from skyferry.operators.relational import aggregate, join_large, tally, union_all
 from skyferry.schemas import FACT_KEY, LINE, PLACE_KEY, RUN_KEY
+from skyferry.settings import rows_per_task
 from skyferry.sources.load_files import LoadFiles
 from skyferry.sources.scratch import materialize
 from skyferry.sources.store import runs_of
@@ -167,14 +168,15 @@ class LoadConfirmation(StreamJob):
         self.confirmed = self.table("confirmed", self.STAGED, VALID_YEAR, PLACE_KEY)
 
     def apply(self, batch: DataFrame, step: Step) -> None:
-        fact = ["file_path", "modified_at", *FACT_KEY]
+        fact, staged_years = ["file_path", "modified_at", *FACT_KEY], self.staged.written_partitions()
         files = LoadFiles.staged(batch.where("file_path IS NOT NULL").selectExpr(*LINE), self.models)
         self.staged.append(aggregate(files.facts(), fact, "count(*) AS copies"), step)
         self.writes.append(batch.where("stored_at IS NOT NULL"), step)
 
-        runs = runs_of(union_all(self.staged.last_written(), self.writes.last_written()))
+        # New facts name their own runs. Those of the new writes serve only to find facts that were staged earlier.
+        runs = runs_of(union_all(self.staged.last_written(), self.writes.last_written_to(staged_years)))
         waiting = materialize(join_large(_of_runs(self.staged, runs), _of_runs(self.confirmed, runs), fact, "anti"))
-        self.confirmed.append(self._met_deadline(waiting, self._timely_writes(waiting)), step)
+        self.confirmed.append(self._met_deadline(waiting, self._awaited_runs(waiting)), step)
 
     def result(self) -> DataFrame:
         """Per good load file with facts: how many it has, how many are confirmed, and whether that is all."""
@@ -184,22 +186,27 @@ class LoadConfirmation(StreamJob):
             self.confirmed.read().selectExpr("file_path", "copies AS confirmed_count"),
         ).selectExpr("*", "fact_count = confirmed_count AS ok")
 
-    def _timely_writes(self, waiting: DataFrame) -> DataFrame:
-        """The writes to runs that have waiting facts, from the first of a run's files to the last of its deadlines."""
+    def _awaited_runs(self, waiting: DataFrame) -> Lookup:
+        """The runs that have waiting facts, each open from the first of its files to the last of its deadlines."""
         spans = aggregate(
             waiting,
             [*RUN_KEY, f"{VALID_YEAR} AS year"],
             "min(modified_at) AS opens",
             f"max(modified_at) + {self.DEADLINE} AS closes",
+            "count(*) AS run_size",
         )
-        runs = Lookup.of(spans, "collect_set(year) AS years", *key_ranges(RUN_KEY))
+        largest = "coalesce(max(run_size), 0) AS largest"
+        return Lookup.of(spans, "collect_set(year) AS years", largest, *key_ranges(RUN_KEY))
+
+    def _timely_writes(self, runs: Lookup) -> DataFrame:
+        """The writes to the awaited runs while these are open."""
         writes = within_ranges(self.writes.read(runs.measures["years"]), runs.measures, RUN_KEY)
         awaited = join_lookup(writes.selectExpr("*", f"{VALID_YEAR} AS year"), runs, [*RUN_KEY, "year"])
         return awaited.where("stored_at BETWEEN opens AND closes").selectExpr(*self.WRITES)
 
-    def _met_deadline(self, waiting: DataFrame, writes: DataFrame) -> DataFrame:
+    def _met_deadline(self, waiting: DataFrame, runs: Lookup) -> DataFrame:
         periods = aggregate(
-            writes,
+            self._timely_writes(runs),
             [*FACT_KEY, f"{_period('stored_at', self.DEADLINE)} AS period"],
             "min(stored_at) AS first_write",
             "max(stored_at) AS last_write",
@@ -207,8 +214,21 @@ class LoadConfirmation(StreamJob):
         first = _period("modified_at", self.DEADLINE)
         probes = waiting.selectExpr("*", f"explode(array({first}, {first} + 1)) AS period")
         return (
-            join_lookup(probes, Lookup.of(periods), [*FACT_KEY, "period"])
+            self._with_writes(probes, Lookup.of(periods), runs.measures["largest"])
             .where(f"last_write >= modified_at AND first_write <= modified_at + {self.DEADLINE}")
             .selectExpr(*self.STAGED)
             .distinct()
         )
+
+    def _with_writes(self, probes: DataFrame, periods: Lookup, largest_run: int) -> DataFrame:
+        """Join by key and period. If that takes a shuffle, probes whose run has no write in their period stay out."""
+        key, run = [*FACT_KEY, "period"], [*RUN_KEY, "period"]
+        if periods.fits_broadcast:
+            return join_lookup(probes, periods, key)
+        written = Lookup.of(periods.rows.selectExpr(*run).distinct())
+        if written.hashes_fit_broadcast:
+            probes = sift(probes, written, run)
+        # No key has more probes than its run has facts, so only a run this large is worth a search for hot keys.
+        if largest_run > rows_per_task(self.spark):
+            return join_lookup(probes, periods, key)
+        return join_large(probes, periods.rows, key)

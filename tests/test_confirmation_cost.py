@@ -1,12 +1,19 @@
 """Confirming loads compares only the writes that a staged fact may be waiting for."""
 
+from datetime import timedelta
+
+import pytest
+
 from skyferry.operators.relational import union_all
-from skyferry.schemas import LINE
+from skyferry.schemas import LEVEL_KEY, LINE, STORED_FACT
+from skyferry.settings import BROADCAST_BYTES, ROWS_PER_TASK
 from skyferry.sources.table import Step
 from skyferry.streaming.monitor import LoadConfirmation
 from tests.building import frame, tuples
 from tests.metering import metered, regular_facts
-from tests.odd_rows import load_line, text_file
+from tests.odd_rows import WRITTEN, fact, load_line, text_file
+
+HEADER = "velda40\t1,2,3\t"
 
 
 def test_writes_that_nothing_waits_for_are_shuffled_only_to_be_kept(spark, catalogs, tmp_path):
@@ -17,3 +24,27 @@ def test_writes_that_nothing_waits_for_are_shuffled_only_to_be_kept(spark, catal
     assert work["shuffled"] < 12_000
     assert job.writes.read().count() == 10_000
     assert tuples(job.result(), "fact_count", "confirmed_count") == [(1, 0)]
+
+
+def test_writes_to_years_without_staged_facts_are_not_read_back(spark, catalogs, tmp_path):
+    job = LoadConfirmation(spark, str(tmp_path / "job"), catalogs)
+    file = text_file("load/b/VELDA1/VELDA1_1.load", HEADER, load_line(valid="2002-01-03T06:00:00+00"))
+    with metered(spark) as work:
+        job.apply(union_all(frame(spark, LINE, file), regular_facts(spark, 10_000)), Step("test", 0))
+    assert work["read"] < 11_000
+
+
+@pytest.mark.parametrize("rows_per_task", [1, 1_000])
+def test_shuffled_facts_are_confirmed_despite_nulls_and_repeats(spark, catalogs, tmp_path, configure, rows_per_task):
+    job = LoadConfirmation(spark, str(tmp_path / "job"), catalogs)
+    configure(BROADCAST_BYTES, 200)
+    configure(ROWS_PER_TASK, rows_per_task)
+    # Made up for the test: writes at both ends of the deadline and just outside, and repeats on both sides.
+    deadline, second = timedelta(days=14), timedelta(seconds=1)
+    delays = [(1.0, 0 * second), (1.0, deadline), (2.0, deadline), (3.0, deadline + second), (3.0, -second)]
+    writes = [fact(1.0, level_from=level, level_to=level, stored_at=WRITTEN + delay) for level, delay in delays]
+    writes += [fact(1.0, **dict.fromkeys(LEVEL_KEY))] * 2
+    lines = [*(load_line(level=level) for level in "1123"), load_line(level="NA").replace("metres over ground", "NA")]
+    file = text_file("load/b/VELDA1/VELDA1_1.load", HEADER, *lines)
+    job.apply(union_all(frame(spark, LINE, file), frame(spark, STORED_FACT, writes)), Step("test", 0))
+    assert tuples(job.result(), "fact_count", "confirmed_count") == [(5, 4)]
