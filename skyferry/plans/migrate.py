@@ -70,15 +70,19 @@ class Conversion:
             withdrawn=files.rows.where(f"NOT {ACCEPTED}").selectExpr("file_path", "status AS reason"),
         )
 
-    def read_back(self, load_files: TextFolder, parameters: Sequence[str] | None = None) -> LoadFiles:
+    def read_back(
+        self, load_files: TextFolder, parameters: Sequence[str] | None = None, models: Sequence[str] | None = None
+    ) -> LoadFiles:
         """The load files of the accepted spools as they are on disk, each under the path of its spool.
 
         If only some ``parameters`` are wanted, the facts of others are checked but may be left out and not counted.
+        If only some ``models`` are, the files of others are not opened.
         """
         spools = self.files.where(ACCEPTED).select(
             "file_path AS spool", f"{counterpart_path(FileKind.LOAD)} AS file_path", expecting(_MOST_FACTS)
         )
-        lines = load_files.read_lines(self._load_file_names, numbered=False)
+        names = self._load_file_names if models is None else staged_names(FileKind.LOAD, models)
+        lines = load_files.read_lines(names, numbered=False)
         if parameters is not None:
             lines = without_other_facts(lines, parameters)
         lines = join_lookup(lines, spools, ["file_path"])

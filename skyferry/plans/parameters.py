@@ -1,13 +1,14 @@
 """Catching up on source columns that were left behind because no catalog row named them."""
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
 from skyferry.catalogs import Catalogs
-from skyferry.functions.names import FILE_TABLE, FileKind
+from skyferry.functions.names import FILE_FOLDER, FILE_TABLE, FileKind
 from skyferry.functions.sql import text_array
-from skyferry.operators.lookup import expecting, join_lookup
+from skyferry.operators.lookup import Lookup, expecting, join_lookup
 from skyferry.operators.relational import union_all
 from skyferry.operators.staging import staged_names
 from skyferry.plans.extract import Extraction
@@ -38,9 +39,7 @@ def migrate_parameters(
     """
     spools, load_files = (TextFolder(store.spark, f"{staging}/{kind}", kind) for kind in FileKind)
     extracted = Extraction(source, catalogs, spools, reports, replace(settings, row_filter=None)).all_models()
-    names = staged_names(FileKind.SPOOL, catalogs.models)
-    lines = staged_spools(spools.read_lines(names, numbered=False), catalogs.models)
-    conversion = Conversion(lines, catalogs.with_more_parameters(parameters), settings)
+    conversion = Conversion(_spool_lines(spools, catalogs.models), catalogs.with_more_parameters(parameters), settings)
     skipped = extracted.where("status != 'extracted'").selectExpr("table_name", "status AS reason")
     reports.write("rejected_tables", union_all(skipped, conversion.rejected().drop("file_path")))
     conversion.write_load_files(load_files)
@@ -48,8 +47,13 @@ def migrate_parameters(
     # A load file has no codes, and a new parameter may share its name and level with an old one.
     new = catalogs.with_parameters(parameters)
     new_names = [name for (name,) in new.parameters.select("value_parameter").dropna().distinct().collect()]
-    written = conversion.read_back(load_files, new_names).facts().join(new.parameters, "value_parameter", "semi")
-    files = conversion.files.where(f"arrays_overlap(columns, {text_array(new.codes)})")
+    # Only a spool with a new column gives facts to load, so the files of models without one are not read again.
+    with_new_column = conversion.files.rows.where(f"arrays_overlap(columns, {text_array(new.codes)})")
+    files = Lookup.of(with_new_column, f"collect_set({FILE_FOLDER}) AS models")
+    models = files.measures["models"]
+    read_back = conversion.read_back(load_files, new_names, models)
+    written = read_back.facts().join(new.parameters, "value_parameter", "semi")
+    lines = _spool_lines(spools, models)
     their_lines = join_lookup(lines, files.select("file_path", expecting("data_lines")), ["file_path"], "semi")
     from_new_columns = checkpoint(spool_facts(their_lines, files, new, settings).select("file_path", *FACT))
     chosen = written.select("file_path", *FACT).intersectAll(from_new_columns)
@@ -57,3 +61,7 @@ def migrate_parameters(
     marked = store.mark_new(facts, new_names).withColumnRenamed("is_new", "added")
     store.append(stamped(marked.where("added"), origin="table_name"))
     return marked
+
+
+def _spool_lines(spools: TextFolder, models: Sequence[str]) -> DataFrame:
+    return staged_spools(spools.read_lines(staged_names(FileKind.SPOOL, models), numbered=False), models)
